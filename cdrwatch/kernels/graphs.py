@@ -1,0 +1,17 @@
+"""Connected components of an edge list that fits in memory."""
+
+import numpy as np
+
+
+def lowest_connected(sources: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct nodes, and for each the lowest node that a chain of edges leads to."""
+    nodes, places = np.unique(np.concatenate([sources, targets]), return_inverse=True)
+    ends = places.reshape(2, -1)
+    parent = np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(grandparent := parent[parent], parent):
+            parent = grandparent
+        ends = parent[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return nodes, nodes[parent]
