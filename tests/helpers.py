@@ -1,6 +1,5 @@
 """Comparing DataFrames with DuckDB, and building small tables."""
 
-import importlib
 import os
 from pathlib import Path
 
@@ -11,15 +10,38 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from cdrwatch.plans import common_sql
 from cdrwatch.sources.warehouse import SCHEMAS
 
 RELATIVE_TOLERANCE = 1e-9
+ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
 
 
 def data_folder(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def arrow_table(name: str, rows: list[tuple]) -> pa.Table:
+    """Rows with the schema of the stored table of that name."""
+    schema = pa.schema((column, ARROW_TYPES[kind]) for column, kind in map(str.split, SCHEMAS[name].split(",")))
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
+def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
+    """Store each table as a folder of three files that interleave its rows."""
+    for name, rows in tables.items():
+        (folder / f"{name}.parquet").mkdir()
+        for part in range(3):
+            pq.write_table(arrow_table(name, rows[part::3]), folder / f"{name}.parquet" / f"part-{part}.parquet")
+    return str(folder)
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run DuckDB SQL with the folder's tables as views."""
     with duckdb.connect() as connection:
@@ -29,6 +51,33 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def expected_rows(name: str, folder: str) -> pd.DataFrame:
+    """The `records`, `lines`, `messages`, `scored`, `live` or `results` of a folder, worked out by DuckDB."""
+    tables = [common_sql.SCORED_RECORDS, common_sql.LINES, common_sql.SCORED_MESSAGES, common_sql.RESULTS]
+    return run_sql(f"WITH {', '.join(tables)} SELECT * FROM {name} ORDER BY 1", folder).to_pandas()
+
+
+def brute_force_nearest(points, centres) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's nearest centre, the first on ties, and the squared distance, by trying every centre."""
+    points, centres = np.asarray(points, dtype=float), np.asarray(centres, dtype=float)
+    distances = np.column_stack([((points - centre) ** 2).sum(axis=1) for centre in centres])
+    return distances.argmin(axis=1), distances.min(axis=1)
+
+
+def plain_kmeans_cost(points, k: int) -> float:
+    """The cost of textbook k-means++ followed by Lloyd's iteration until nothing moves."""
+    points, rng = np.asarray(points, dtype=float), np.random.default_rng(0)
+    centres = [points[rng.integers(len(points))]]
+    errors = ((points - centres[0]) ** 2).sum(axis=1)
+    while len(centres) < k and errors.sum() > 0:
+        centres.append(points[rng.choice(len(points), p=errors / errors.sum())])
+        errors = np.minimum(errors, ((points - centres[-1]) ** 2).sum(axis=1))
+    previous = None
+    while not np.array_equal(chosen := brute_force_nearest(points, centres)[0], previous):
+        centres, previous = pd.DataFrame(points).groupby(chosen).mean().to_numpy(), chosen
+    return brute_force_nearest(points, centres)[1].sum()
+
+
 def _sorted(table: pa.Table) -> pa.Table:
     """Sorted by the exact columns first, so that floating-point noise can't change the order."""
     exact = [field.name for field in table.schema if not pa.types.is_floating(field.type) and not pa.types.is_nested(field.type)]
