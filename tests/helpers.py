@@ -1,6 +1,7 @@
 """Comparing DataFrames with DuckDB, and building small tables."""
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -27,6 +28,19 @@ def data_folder(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+@contextmanager
+def session_settings(spark, settings: dict):
+    """Change SQL settings for the length of a block."""
+    previous = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in previous.items():
+            spark.conf.set(key, value)
+
+
 def arrow_table(name: str, rows: list[tuple]) -> pa.Table:
     """Rows with the schema of the stored table of that name."""
     schema = pa.schema((column, ARROW_TYPES[kind]) for column, kind in map(str.split, SCHEMAS[name].split(",")))

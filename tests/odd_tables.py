@@ -112,7 +112,7 @@ def _records(rng: random.Random) -> list[tuple]:
 def _lines(rng: random.Random, records: list[tuple]) -> list[tuple]:
     corrections = [_line((*record[1:4], 1.0, 2.0, None, None, 3.0)) for record in records[:12] if record[2]]
     files = {
-        "cdr-2024-04-01.txt": [*BAD_LINES, *corrections, *corrections[:2], *(_line(_record(rng, APRIL_1, 1)) for _ in range(250))],
+        "cdr-2024-04-01.txt": [*BAD_LINES, *corrections, *corrections[:2], *(_line(_record(rng, APRIL_1, 1)) for _ in range(900))],
         "cdr-2024-04-02 (nothing valid).txt": BAD_LINES[:5],
         "cdr-2024-04-03=100%.txt": [*corrections[5:], *UNUSUAL_LINES[:4]],
     }
