@@ -11,10 +11,10 @@ from cdrwatch.jobs.intake import LINE_KEY, accepted_lines, line_points
 from cdrwatch.operators.contrast import contrast_set
 from cdrwatch.operators.distance import DistanceModel, score_by_model
 from cdrwatch.operators.forest import ForestModel, ForestSettings, grow_forest
-from cdrwatch.operators.kmeans import DEFAULT_CENTRES, MAX_MODELS, Fit, fit_each, fit_kmeans, measure
+from cdrwatch.operators.kmeans import DEFAULT_CENTRES, Fit, fit_each, fit_kmeans, measure
 from cdrwatch.schema import CHANNELS, DEFAULT_SEED, POINT
 from cdrwatch.sources.files import Files
-from cdrwatch.sources.scratch import cached, collect_bounded, local_rows, materialise
+from cdrwatch.sources.scratch import cached, local_rows, materialise
 
 EPOCH = datetime.date(1970, 1, 1)
 
@@ -118,7 +118,7 @@ def train_daily_detectors(points: DataFrame, folder: str, k: int = DEFAULT_CENTR
                 "count_if(NOT is_own AND is_anomaly) AS n_next_flagged",
             )
         )
-        days = collect_bounded(outcomes.where("n_records > 0"), MAX_MODELS, "dates")
+        days = outcomes.where("n_records > 0").collect()
     rows = [
         (EPOCH + datetime.timedelta(day), n_records, models[day].centres.tolist(), wssse, models[day].threshold, *next_day)
         for day, n_records, wssse, *next_day in sorted(days)

@@ -1,7 +1,10 @@
 """Nearest centres and weighted k-means on arrays."""
 
+import itertools
+
 import numpy as np
 
+FEW_CENTRES = 4
 BLOCK_DISTANCES = 1 << 17
 # Distances closer than this share of their terms are told apart by subtracting coordinates directly.
 CLOSE_CALL = 1e-12
@@ -14,6 +17,9 @@ def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 def nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each point's nearest centre, the first on ties, and the squared distance to it."""
+    if len(centres) <= FEW_CENTRES:
+        distances = squared_distances(centres, points)
+        return distances.argmin(axis=0), distances.min(axis=0)
     norms = (centres**2).sum(axis=1)
     chosen = np.empty(len(points), dtype=np.intp)
     step = max(1, BLOCK_DISTANCES // len(centres))
@@ -47,16 +53,45 @@ def move_to_means(centres: np.ndarray, sizes: np.ndarray, sums: np.ndarray) -> n
     return np.divide(sums, sizes[:, None], out=centres.astype(float), where=sizes[:, None] > 0)
 
 
-def lloyd(
-    points: np.ndarray, weights: np.ndarray, centres: np.ndarray, max_iterations: int, tolerance: float
-) -> tuple[np.ndarray, int]:
-    """Move the centres until a move would save at most `tolerance` of the cost; also count the moves."""
-    for iteration in range(max_iterations):
+def _sums_by_centre(chosen: np.ndarray, sums: np.ndarray, k: int) -> np.ndarray:
+    return np.column_stack([np.bincount(chosen, axis, k) for axis in sums.T])
+
+
+def weighted_kmeans(
+    points: np.ndarray, weights: np.ndarray, k: int, max_iterations: int, tolerance: float, rng: np.random.Generator
+) -> tuple[float, int, np.ndarray]:
+    """Move spread-out centres until a move would save at most `tolerance` of the cost.
+
+    Returns the cost, the number of moves and the centres.
+    """
+    centres, weighted = spread_centres(points, weights, k, rng), points * weights[:, None]
+    for iteration in itertools.count():
         chosen, errors = nearest(points, centres)
-        sizes = np.bincount(chosen, weights, len(centres))
-        sums = np.column_stack([np.bincount(chosen, weights * axis, len(centres)) for axis in points.T])
-        moved = move_to_means(centres, sizes, sums)
-        if sizes @ ((moved - centres) ** 2).sum(axis=1) <= tolerance * (weights @ errors):
-            return centres, iteration
+        cost, sizes = weights @ errors, np.bincount(chosen, weights, len(centres))
+        moved = move_to_means(centres, sizes, _sums_by_centre(chosen, weighted, len(centres)))
+        if iteration == max_iterations or sizes @ ((moved - centres) ** 2).sum(axis=1) <= tolerance * cost:
+            return cost, iteration, centres
+        centres = moved
+
+
+def lloyd_until_still(points: np.ndarray, centres: np.ndarray, max_iterations: int) -> np.ndarray:
+    """Lloyd's iteration on (total, hour) points, until no centre moves.
+
+    The points of an hour lie on a line, so a sorted run of them whose two ends share a centre belongs
+    to that centre as a whole. Only the few runs that straddle a border are looked at point by point.
+    """
+    points = points[np.lexsort(points.T)]
+    run_length = 1 + int(np.sqrt(len(points) / 64))
+    starts = np.union1d(np.arange(0, len(points), run_length), np.flatnonzero(np.diff(points[:, 1])) + 1)
+    lengths, run_sums = np.diff(starts, append=len(points)), np.add.reduceat(points, starts)
+    ends = points[np.concatenate([starts, starts + lengths - 1])]
+    for _ in range(max_iterations):
+        first, last = nearest(ends, centres)[0].reshape(2, -1)
+        whole, loose = first == last, points[(first != last).repeat(lengths)]
+        chosen = np.concatenate([first[whole], nearest(loose, centres)[0]])
+        sizes = np.bincount(chosen, np.concatenate([lengths[whole], np.ones(len(loose))]), len(centres))
+        moved = move_to_means(centres, sizes, _sums_by_centre(chosen, np.vstack([run_sums[whole], loose]), len(centres)))
+        if np.array_equal(moved, centres):
+            break
         centres = moved
-    return centres, max_iterations
+    return centres

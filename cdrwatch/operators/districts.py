@@ -5,10 +5,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cdrwatch.kernels.centres import lloyd, nearest
+from cdrwatch.kernels.centres import lloyd_until_still, nearest
 from cdrwatch.operators.distance import DistanceModel
 from cdrwatch.operators.joins import join_lookup
-from cdrwatch.operators.kmeans import MAX_ITERATIONS, MAX_MODELS, MOTIONLESS, settle
+from cdrwatch.operators.kmeans import MAX_ITERATIONS, MOTIONLESS, settle
 from cdrwatch.operators.partitions import task_count
 from cdrwatch.schema import POINT
 from cdrwatch.sources.scratch import cached, collect_bounded, local_rows, materialise
@@ -16,6 +16,7 @@ from cdrwatch.sources.scratch import cached, collect_bounded, local_rows, materi
 # Where every district's centres start: quiet night, and light, medium and heavy daytime load.
 STARTING_CENTRES = ((50.0, 3.0), (400.0, 12.0), (1200.0, 15.0), (3000.0, 18.0))
 MAX_TASK_POINTS = 4_000_000
+MAX_LARGE_DISTRICTS = 1_000_000
 
 _SCHEMA = (
     "district string, cluster_no int, centre_total double, centre_hour double, "
@@ -26,8 +27,7 @@ _SCHEMA = (
 def _fit_in_tasks(points: DataFrame, start: np.ndarray, max_iterations: int, tasks: int) -> DataFrame:
     def fit_district(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         positions = np.column_stack([rows[feature].to_numpy() for feature in POINT])
-        weights = rows["n"].to_numpy().astype(float)
-        centres, _ = lloyd(positions, weights, start, max_iterations, MOTIONLESS)
+        centres = lloyd_until_still(positions, start, max_iterations)
         chosen, errors = nearest(positions, centres)
         return pa.table(
             {
@@ -35,14 +35,13 @@ def _fit_in_tasks(points: DataFrame, start: np.ndarray, max_iterations: int, tas
                 "cluster_no": np.arange(len(centres), dtype=np.int32),
                 "centre_total": centres[:, 0],
                 "centre_hour": centres[:, 1],
-                "n_records": np.bincount(chosen, weights, len(centres)).astype(np.int64),
-                "cost": np.bincount(chosen, weights * errors, len(centres)),
+                "n_records": np.bincount(chosen, minlength=len(centres)),
+                "cost": np.bincount(chosen, errors, len(centres)),
                 "threshold": np.full(len(centres), errors.max()),
             }
         )
 
-    districts = points.withColumn("n", F.lit(1)).repartition(tasks, "district").groupBy("district")
-    return districts.applyInArrow(fit_district, _SCHEMA)
+    return points.repartition(tasks, "district").groupBy("district").applyInArrow(fit_district, _SCHEMA)
 
 
 def _fit_across_tasks(points: DataFrame, districts: list[str], start: np.ndarray, max_iterations: int) -> DataFrame:
@@ -75,7 +74,7 @@ def fit_per_district(
     districts = grid.where("district IS NOT NULL").select("square_id", "district")
     located = materialise(join_lookup(points.select("square_id", *POINT), districts, ["square_id"]).drop("square_id"))
     sizes = located.groupBy("district").count()
-    large = [row.district for row in collect_bounded(sizes.where(f"count > {max_task_points}"), MAX_MODELS, "large districts")]
+    large = [row.district for row in collect_bounded(sizes.where(f"count > {max_task_points}"), MAX_LARGE_DISTRICTS, "large districts")]
 
     tasks = task_count(points.sparkSession, located.count())
     if not large:

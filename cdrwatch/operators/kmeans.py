@@ -1,42 +1,42 @@
 """Fitting distance models with k-means.
 
-A fit has two stages. The first finds good centres cheaply: for (total, hour) points on a weighted grid
-that one aggregation builds from all rows, and for other features with MLlib. The second runs Lloyd's
-iteration on the rows themselves until it has settled, which usually takes a single pass, and that pass
-also yields the cost and the threshold.
+Plain k-means reads every row in each of up to 100 iterations. Here the early iterations run on a
+weighted summary of bounded size, which one pass builds from all rows. Lloyd's iteration then continues
+on the rows themselves until it has settled. That usually takes one or two passes, and the last also
+yields the cost and the threshold.
 """
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from cdrwatch.functions.numbers import log_bin
+from cdrwatch.functions.numbers import log_bin, squared_distance_sql
 from cdrwatch.functions.sql import double_sql, exprs, list_sql
-from cdrwatch.kernels.centres import lloyd, move_to_means, nearest, spread_centres
+from cdrwatch.kernels.centres import move_to_means, weighted_kmeans
 from cdrwatch.operators.distance import DistanceModel, score_by_model
-from cdrwatch.operators.features import with_vector
-from cdrwatch.operators.partitions import for_iteration
+from cdrwatch.operators.features import feature_array
 from cdrwatch.operators.quantiles import exact_quantiles
 from cdrwatch.schema import DEFAULT_SEED, POINT
-from cdrwatch.sources.scratch import cached, collect_bounded, local_rows
+from cdrwatch.sources.scratch import cached, local_rows
 
 DEFAULT_CENTRES = 100
 MAX_ITERATIONS = 100
-MAX_MODELS = 100_000
 
 # A fit has settled when one more move would save at most this share of its cost.
-SETTLED = 2e-3
-GRID_SETTLED = 1e-4
+SETTLED = 5e-3
+SUMMARY_SETTLED = 2e-4
 # Smaller savings are the noise of adding doubles in another order: no centre moves.
 MOTIONLESS = 1e-24
-# MLlib stops when no centre moves by more than this share of the points' overall spread.
-MLLIB_MOVEMENT = 0.02
+
+# A summary gets this share of the iterations. Small ones are clustered several times over, keeping the best.
+SUMMARY_ITERATION_SHARE = 0.8
+MAX_TRIES = 10
+DISTANCES_PER_TRY = 100_000
+SUMMARY_TASKS = 64
 
 # Grid cells span under 1% of their total, so a model has at most 130,000 of them for totals up to 5e9.
 # They are split further while they hide more than a small share of the cost.
@@ -46,7 +46,8 @@ GRID_SPLIT = 16
 GRID_REFINEMENTS = 10
 MAX_HIDDEN_COST = 0.1
 MAX_GRID_CELLS = 1_000_000
-GRID_TASKS = 64
+
+CORESET_POINTS = 40_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -134,36 +135,34 @@ def settle(
     return fits
 
 
-def _fit_grids(points: DataFrame, bins_per_e: int, centres_for: Callable[[int], int], max_iterations: int, seed: int):
-    """Reduce each model's points to weighted grid cells, and cluster each grid in a task of its own."""
-
-    def fit_grid(key: tuple[pa.Scalar, ...], cells: pa.Table) -> pa.Table:
-        model_no = key[0].as_py()
-        cells = cells.sort_by([("utc_hour", "ascending"), ("bin", "ascending")])
-        means = np.column_stack([cells[feature].to_numpy() for feature in POINT])
-        weights = cells["n"].to_numpy().astype(float)
-        start = spread_centres(means, weights, centres_for(model_no), np.random.default_rng(seed))
-        centres, iterations = lloyd(means, weights, start, max_iterations, GRID_SETTLED)
-        hidden_cost = weights @ cells["variance"].to_numpy()
-        too_coarse = hidden_cost > MAX_HIDDEN_COST * (weights @ nearest(means, centres)[1])
-        return pa.table(
-            {
-                "model_no": [model_no],
-                "centres": [sorted(centres.tolist())],
-                "iterations": [iterations],
-                "needs_finer_grid": [bool(too_coarse) and len(cells) * GRID_SPLIT <= MAX_GRID_CELLS],
-            }
-        )
-
-    grids = (
-        points.withColumn("bin", log_bin("total", bins_per_e, GRID_UNIT))
-        .groupBy("model_no", "utc_hour", "bin")
-        .agg(*exprs("count(*) AS n", "avg(total) AS total", "var_pop(total) AS variance"))
-        .repartition(GRID_TASKS, "model_no")
-        .groupBy("model_no")
+def _cluster_summaries(summaries: DataFrame, centres_for: Callable[[int], int], max_iterations: int, seed: int) -> list[Row]:
+    """Cluster each model's `position, weight, variance` rows in a task of its own; one row per model comes back."""
+    iterations_allowed = int(max_iterations * SUMMARY_ITERATION_SHARE)
+
+    def cluster(key: tuple[pa.Scalar, ...], summary: pa.Table) -> pa.Table:
+        model_no, rng = key[0].as_py(), np.random.default_rng(seed)
+        positions = summary["position"].combine_chunks().flatten().to_numpy().reshape(len(summary), -1)
+        order = np.lexsort(positions.T)
+        weights, k = summary["weight"].to_numpy(), centres_for(model_no)
+        tries = np.clip(DISTANCES_PER_TRY // (len(summary) * k), 1, MAX_TRIES)
+        fits = [weighted_kmeans(positions[order], weights[order], k, iterations_allowed, SUMMARY_SETTLED, rng) for _ in range(tries)]
+        cost, iterations, centres = min(fits, key=lambda fit: fit[0])
+        too_coarse = weights @ summary["variance"].to_numpy() > MAX_HIDDEN_COST * cost
+        row = (model_no, sorted(centres.tolist()), iterations, len(summary), bool(too_coarse))
+        return pa.table([[value] for value in row], ["model_no", "centres", "iterations", "size", "too_coarse"])
+
+    schema = "model_no bigint, centres array<array<double>>, iterations bigint, size bigint, too_coarse boolean"
+    clustered = summaries.repartition(SUMMARY_TASKS, "model_no").groupBy("model_no").applyInArrow(cluster, schema)
+    return clustered.collect()
+
+
+def _grid_summary(points: DataFrame, bins_per_e: int) -> DataFrame:
+    """The mean, count and variance of each model's (total, hour) points in narrow bins of the total."""
+    return (
+        points.groupBy("model_no", "utc_hour", log_bin("total", bins_per_e, GRID_UNIT))
+        .agg(*exprs("avg(total) AS total", "double(count(*)) AS weight", "var_pop(total) AS variance"))
+        .select("model_no", feature_array(POINT).alias("position"), "weight", "variance")
     )
-    schema = "model_no bigint, centres array<array<double>>, iterations bigint, needs_finer_grid boolean"
-    return collect_bounded(grids.applyInArrow(fit_grid, schema).coalesce(GRID_TASKS), MAX_MODELS, "models to fit")
 
 
 def fit_each(
@@ -174,37 +173,49 @@ def fit_each(
 ) -> dict[int, Fit]:
     """Fit a model of up to `centres_for(model_no)` centres to the (total, hour) points of each `model_no`.
 
-    All models share the same two or three passes over the points, which are best cached.
+    All models share the same few passes over the points, which are best cached. The centres of all
+    models are collected, so this suits thousands of models, such as one per date, but not millions.
     """
     found, pending = {}, points
     for refinement in range(GRID_REFINEMENTS):
-        grids = _fit_grids(pending, GRID_BINS_PER_E * GRID_SPLIT**refinement, centres_for, max_iterations, seed)
-        found.update({grid.model_no: grid for grid in grids})
-        coarse = [grid.model_no for grid in grids if grid.needs_finer_grid]
+        grids = _grid_summary(pending, GRID_BINS_PER_E * GRID_SPLIT**refinement)
+        starts = _cluster_summaries(grids, centres_for, max_iterations, seed)
+        found.update({start.model_no: start for start in starts})
+        coarse = [start.model_no for start in starts if start.too_coarse and start.size * GRID_SPLIT <= MAX_GRID_CELLS]
         if not coarse:
             break
         pending = points.where(f"model_no IN ({list_sql(coarse)})")
-    models = {number: DistanceModel.from_centres(grid.centres) for number, grid in found.items()}
-    return settle(points, models, max_iterations - max((grid.iterations for grid in found.values()), default=0))
+    models = {number: DistanceModel.from_centres(start.centres) for number, start in found.items()}
+    return settle(points, models, max_iterations - max((start.iterations for start in found.values()), default=0))
 
 
-def _fit_with_mllib(
+def _fit_any_features(
     points: DataFrame, features: Sequence[str], standardise: bool, k: int, max_iterations: int, seed: int
 ) -> Fit:
-    moments = [f"{moment}({feature})" for feature in features for moment in ("avg", "stddev_pop")]
+    """Start from a lightweight coreset (Bachem, Lucic and Krause, 2018), since a grid has too many cells here.
+
+    A row enters it with a chance that grows with its distance from the mean, and stands for 1 / chance rows.
+    """
+    moments = [f"{moment}({feature})" for moment in ("avg", "stddev_pop") for feature in features]
     n_rows, *values = points.selectExpr("count(*)", *moments).first()
     if n_rows == 0:
         return measure(points, DistanceModel.from_centres([], features=features))
-    scaling = tuple(zip(values[::2], values[1::2]))
-    template = DistanceModel.from_centres([], features=features, scaling=scaling if standardise else None)
-    spread = math.sqrt(len(features)) if standardise else math.hypot(*values[1::2])
-
-    vectors = with_vector(points, template.coordinates_sql()).select("features")
-    estimator = KMeans(k=k, maxIter=max_iterations, tol=MLLIB_MOVEMENT * spread, seed=seed, solver="block")
-    with cached(for_iteration(vectors, n_rows)) as training:
-        fitted = estimator.fit(training)
-    model = DistanceModel.from_centres(fitted.clusterCenters(), features=features, scaling=template.scaling)
-    return settle(points, {0: model}, max_iterations - fitted.summary.numIter)[0]
+    means, spreads = np.reshape(values, (2, -1))
+    scaling = tuple(zip(means.tolist(), spreads.tolist())) if standardise else None
+    if standardise:
+        means, spreads = np.zeros_like(means), np.sign(spreads)
+
+    coordinates = DistanceModel.from_centres([], features=features, scaling=scaling).coordinates_sql()
+    distance = squared_distance_sql(coordinates, [double_sql(mean) for mean in means])
+    remoteness = f"({distance}) / {double_sql(spreads @ spreads or 1)}"
+    coreset = (
+        points.withColumn("chance", F.expr(f"least((1 + {remoteness}) * {double_sql(CORESET_POINTS / n_rows / 2)}, 1)"))
+        .where(f"rand({seed}) < chance")
+        .select("model_no", feature_array(coordinates).alias("position"), *exprs("1 / chance AS weight", "0D AS variance"))
+    )
+    (start,) = _cluster_summaries(coreset, lambda _: k, max_iterations, seed)
+    model = DistanceModel.from_centres(start.centres, features=features, scaling=scaling)
+    return settle(points, {0: model}, max_iterations - start.iterations)[0]
 
 
 def fit_kmeans(
@@ -225,7 +236,7 @@ def fit_kmeans(
     with cached(points.select(*features)) as narrow:
         training = narrow.withColumn("model_no", F.lit(0))
         if standardise or tuple(features) != POINT:
-            return _fit_with_mllib(training, features, standardise, k, max_iterations, seed)
+            return _fit_any_features(training, features, standardise, k, max_iterations, seed)
         fits = fit_each(training, lambda _: k, max_iterations, seed)
         return fits[0] if fits else measure(narrow, DistanceModel.from_centres([]))
 
