@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cdrwatch.functions.sql import exprs
-from cdrwatch.jobs.intake import LINE_KEY, accepted_lines, line_points
-from cdrwatch.operators.contrast import contrast_set
+from cdrwatch.jobs.intake import accepted_lines, line_points
 from cdrwatch.operators.distance import DistanceModel, score_by_model
 from cdrwatch.operators.forest import ForestModel, ForestSettings, grow_forest
 from cdrwatch.operators.kmeans import DEFAULT_CENTRES, Fit, fit_each, fit_kmeans, measure
@@ -61,7 +60,7 @@ def train_forest_detector(
     Writes `model`, `scores` and `rejects` under the folder. Class 0 counts the anomalies.
     """
     with accepted_lines(line_points(lines), POINT, f"{folder}/rejects") as points:
-        model = grow_forest(contrast_set(points, POINT, LINE_KEY, seed).rows, settings, seed)
+        model = grow_forest(points, settings, seed)
         model.save(lines.sparkSession, f"{folder}/model")
         scores = materialise(model.score(points).drop("votes_0"), f"{folder}/scores")
     return ForestRun(model, scores, dict(scores.groupBy("prediction").count().collect()))

@@ -5,27 +5,32 @@ that learns to tell them from real rows calls a real row synthetic when its comb
 rare, such as a daytime load at night.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml import Estimator, Transformer
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cdrwatch.functions.sql import double_sql
+from cdrwatch.functions.draws import draw_index
+from cdrwatch.functions.sql import double_sql, list_sql
 from cdrwatch.operators.features import with_vector
-from cdrwatch.operators.forest import ANOMALY_CUTOFF
+from cdrwatch.operators.intervals import quantile_cuts, with_interval
 from cdrwatch.operators.numbering import number_rows
-from cdrwatch.operators.partitions import for_iteration
+from cdrwatch.operators.partitions import for_iteration, task_count
 from cdrwatch.operators.sampling import resample_columns
 from cdrwatch.schema import DEFAULT_SEED, POINT
 from cdrwatch.sources.scratch import cached, local_rows, materialise
 
 REAL = 1
 SYNTHETIC = 0
+ANOMALY_CUTOFF = 0.5
+
+Cuts = Mapping[str, np.ndarray]
 
 
 class ContrastSet(NamedTuple):
@@ -58,39 +63,89 @@ def contrast_set(
     return ContrastSet(both.drop("row_no"), numbered.n_rows)
 
 
+def bin_columns(cuts: Cuts) -> list[str]:
+    return [f"{feature}_bin" for feature in cuts]
+
+
+def with_bins(rows: DataFrame, cuts: Cuts) -> DataFrame:
+    """Add `<feature>_bin`, the interval that each feature falls in."""
+    for feature, name in zip(cuts, bin_columns(cuts)):
+        rows = with_interval(rows, feature, cuts[feature], name)
+    return rows
+
+
+def contrast_cells(rows: DataFrame, cuts: Cuts, seed: int = DEFAULT_SEED) -> ContrastSet:
+    """The contrast set for a classifier that sees only bins: `<feature>_bin..., label, weight`, a row per cell.
+
+    There is still one synthetic row for each real one, each feature drawn on its own. But a draw needs
+    only the bin of the row it hits, which the sizes of the bins tell, so nothing is joined and only
+    counts are shuffled. The cuts must be values of their features, as quantiles are.
+    """
+    spark, bins = rows.sparkSession, bin_columns(cuts)
+    weight = F.expr("count(*) AS weight")
+    real = materialise(with_bins(rows.select(*cuts), cuts).groupBy(*bins).agg(weight))
+    margins = real.selectExpr(f"posexplode(array({list_sql(bins)}))", "weight").groupBy("pos", "col").sum("weight")
+    positions, _, sizes = (column.to_numpy() for column in margins.toArrow().sort_by("col").columns)
+    n_real = int(sizes[positions == 0].sum())
+
+    draws = spark.range(n_real, numPartitions=task_count(spark, n_real))
+    draws = draws.withColumns({feature: draw_index("id", max(n_real, 1), seed, feature) for feature in cuts})
+    last_rows = {feature: sizes[positions == place].cumsum()[:-1] - 1.0 for place, feature in enumerate(cuts)}
+    synthetic = with_bins(draws, last_rows).groupBy(*bins).agg(weight)
+    return ContrastSet(with_label(real, REAL).unionByName(with_label(synthetic, SYNTHETIC)), n_real)
+
+
 @dataclass(frozen=True)
 class ContrastModel:
-    """A fitted classifier with its features; `classifier` is None if there was nothing to train on."""
+    """A fitted classifier with its features and their cuts, if binned. Without training rows there is no classifier."""
 
     classifier: Transformer | None
     features: tuple[str, ...]
+    cuts: Cuts | None = None
 
     def score(self, rows: DataFrame, cutoff: float = ANOMALY_CUTOFF) -> DataFrame:
         """Add `score`, the probability of being synthetic, and `is_anomaly` from `cutoff` up."""
         if self.classifier is None:
             scored = rows.withColumn("score", F.expr("double(NULL)"))
         else:
-            classified = self.classifier.transform(with_vector(rows, self.features))
+            inputs = (with_bins(rows, self.cuts), bin_columns(self.cuts)) if self.cuts else (rows, self.features)
+            classified = self.classifier.transform(with_vector(*inputs))
             scored = classified.select(*rows.columns, vector_to_array("probability")[SYNTHETIC].alias("score"))
         return scored.withColumn("is_anomaly", F.expr(f"coalesce(score >= {double_sql(cutoff)}, false)"))
 
 
 @dataclass(frozen=True)
 class ContrastDetector:
-    """Trains any `spark.ml` classifier or pipeline that turns `features` and `label` into `probability`."""
+    """Trains any `spark.ml` classifier or pipeline that turns `features` and `label` into `probability`.
+
+    With `bins`, each feature is cut into that many quantile bins and the classifier, which must take a
+    `weightCol`, trains on one weighted row per cell. Training then stops growing with the data.
+    """
 
     classifier: Estimator
     features: tuple[str, ...] = POINT
+    bins: int | None = None
     key: tuple[str, ...] = ("record_id",)
     seed: int = DEFAULT_SEED
 
     def fit(self, rows: DataFrame) -> ContrastModel:
-        labelled, n_real = contrast_set(rows, self.features, self.key, self.seed)
-        if n_real == 0:
-            return ContrastModel(None, self.features)
-        spread = for_iteration(labelled.select("label", *self.features), 2 * n_real)
-        with cached(with_vector(spread, self.features).select("label", "features")) as training:
-            return ContrastModel(self.classifier.fit(training), self.features)
+        if self.bins is None:
+            labelled, n_real = contrast_set(rows, self.features, self.key, self.seed)
+            return ContrastModel(_train(self.classifier, labelled, self.features, 2 * n_real), self.features)
+        cuts = quantile_cuts(rows, self.features, self.bins)
+        cells, n_real = contrast_cells(rows, cuts, self.seed)
+        weighted = self.classifier.copy({self.classifier.getParam("weightCol"): "weight"})
+        most_cells = 2 * min(n_real, self.bins ** len(self.features))
+        return ContrastModel(_train(weighted, cells, bin_columns(cuts), most_cells), self.features, cuts)
+
+
+def _train(classifier: Estimator, labelled: DataFrame, features: Sequence[str], n_rows: int) -> Transformer | None:
+    if n_rows == 0:
+        return None
+    targets = [name for name in ("label", "weight") if name in labelled.columns]
+    spread = for_iteration(labelled.select(*targets, *features), n_rows)
+    with cached(with_vector(spread, features).select(*targets, "features")) as training:
+        return classifier.fit(training)
 
 
 def holdout_check(detector: ContrastDetector, training: DataFrame, test: DataFrame) -> DataFrame:

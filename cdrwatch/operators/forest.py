@@ -14,13 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdrwatch.functions.sql import array_sql, double_sql, exprs
+from cdrwatch.functions.sql import double_sql
 from cdrwatch.kernels.trees import grown_tree_surface, stored_tree_surface
-from cdrwatch.operators.intervals import with_interval
-from cdrwatch.schema import DEFAULT_SEED, HOURS_PER_DAY
+from cdrwatch.operators.contrast import ANOMALY_CUTOFF, contrast_cells
+from cdrwatch.operators.intervals import quantile_cuts, with_interval
+from cdrwatch.schema import DEFAULT_SEED, HOURS_PER_DAY, POINT
 from cdrwatch.sources.scratch import collect_bounded
 
-ANOMALY_CUTOFF = 0.5
 MAX_STORED_NODES = 2_000_000
 MAX_INTERVALS = 100_000
 MAX_GROWING_TASKS = 64
@@ -39,11 +39,6 @@ class ForestSettings:
             raise ValueError(f"A forest needs trees, a depth from 0, and 2 to {MAX_INTERVALS:,} bins: {self}")
 
 
-def _with_total_interval(points: DataFrame, upper_totals: np.ndarray) -> DataFrame:
-    """A total that equals a split belongs to the interval below it."""
-    return with_interval(points, "total", np.nextafter(upper_totals[:-1], np.inf), "_interval")
-
-
 @dataclass(frozen=True, eq=False)
 class ForestModel:
     """`votes_0[i, hour]` sums the trees' votes for class 0 over totals up to `upper_totals[i]`, the last infinite."""
@@ -86,7 +81,7 @@ class ForestModel:
         if len(self.upper_totals) <= MAX_INTERVALS:
             grid = F.broadcast(grid)
         return (
-            _with_total_interval(points, self.upper_totals)
+            with_interval(points, "total", self.upper_totals[:-1], "_interval")
             .join(grid, "_interval", "left")
             .selectExpr(*(f"`{name}`" for name in points.columns), "hourly_votes_0[utc_hour] AS votes_0")
             .selectExpr("*", f"votes_0 / {self.n_trees} AS score")
@@ -104,46 +99,35 @@ class ForestModel:
         return cls(np.array(upper_totals), np.array(votes_0), n_trees[0])
 
 
-def _quantile_bins(real: DataFrame, max_bins: int) -> np.ndarray:
-    """The upper ends of up to `max_bins` intervals that each hold about as many totals."""
-    shares = array_sql((place / max_bins for place in range(1, max_bins)), "double")
-    (cuts,) = real.selectExpr(f"percentile_approx(total, {shares}, {max_bins})").first()
-    return np.append(np.unique(cuts or []), np.inf)
-
-
-def grow_forest(labelled: DataFrame, settings: ForestSettings = ForestSettings(), seed: int = DEFAULT_SEED) -> ForestModel:
-    """Train a Gini random forest on `total, utc_hour, label` rows, label 1 being real and 0 synthetic.
+def grow_forest(points: DataFrame, settings: ForestSettings = ForestSettings(), seed: int = DEFAULT_SEED) -> ForestModel:
+    """Train a Gini random forest to tell the points from as many synthetic ones.
 
-    One aggregation counts the rows of each label in at most `max_bins` x 24 cells, and the trees grow
-    in parallel tasks from those counts. Drawing Poisson(n) rows for a cell of n is the usual bootstrap
-    of a Poisson(1) weight per row, so this is the forest that the rows themselves would give. Its cost
-    doesn't grow with depth times rows, which makes 30 levels on 10,000 bins a matter of seconds.
+    Spark counts both kinds in at most `max_bins` x 24 cells, and the trees grow from those counts in
+    parallel tasks. Drawing Poisson(n) rows for a cell of n is the usual bootstrap of a Poisson(1)
+    weight per row, so this is the forest that the rows themselves would give. MLlib reads all rows for
+    every level of the trees and doesn't finish 30 levels on 10,000 bins; here they take seconds.
     """
-    spark = labelled.sparkSession
-    upper_totals = _quantile_bins(labelled.where("label = 1"), settings.max_bins)
-    shape = (len(upper_totals), HOURS_PER_DAY)
-    histogram = (
-        _with_total_interval(labelled, upper_totals)
-        .groupBy("_interval", "utc_hour")
-        .agg(*exprs("count_if(label = 0) AS synthetic", "count_if(label = 1) AS real"))
-        .toArrow()
-        .sort_by([("_interval", "ascending"), ("utc_hour", "ascending")])
-    )
-    shared = spark.sparkContext.broadcast(np.array([column.to_numpy() for column in histogram.columns]))
+    spark = points.sparkSession
+    cuts = quantile_cuts(points, POINT, settings.max_bins)
+    shape = tuple(len(cuts[feature]) + 1 for feature in POINT)
+    *bins, weights, labels = (column.to_numpy() for column in contrast_cells(points, cuts, seed).rows.toArrow().columns)
+    histogram = np.zeros((2, *shape), dtype=np.int64)
+    histogram[labels, *bins] = weights
+    shared = spark.sparkContext.broadcast(histogram)
 
     def grow_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells, counts = np.split(shared.value, 2)
         votes = np.zeros(shape)
         for tree_no in (number for batch in batches for number in batch["id"].to_pylist()):
-            synthetic, real = np.random.default_rng([seed, tree_no]).poisson(counts).astype(float)
-            drawn = np.flatnonzero(synthetic + real)
-            if len(drawn):
-                weights = np.stack([synthetic, synthetic + real]).take(drawn, axis=1)
-                votes += grown_tree_surface(cells.take(drawn, axis=1), weights, shape, settings.max_depth)
+            synthetic, real = np.random.default_rng([seed, tree_no]).poisson(shared.value).astype(float)
+            cells = np.nonzero(synthetic + real)
+            if len(cells[0]):
+                counts = np.stack([synthetic[cells], (synthetic + real)[cells]])
+                votes += grown_tree_surface(np.stack(cells), counts, shape, settings.max_depth)
         yield pa.record_batch({"votes": [votes.tobytes()]})
 
     tasks = min(settings.trees, spark.sparkContext.defaultParallelism, MAX_GROWING_TASKS)
-    surfaces = spark.range(settings.trees, numPartitions=tasks).mapInArrow(grow_trees, "votes binary").collect()
+    surfaces = spark.range(settings.trees, numPartitions=tasks).mapInArrow(grow_trees, "votes binary").toArrow()
     shared.unpersist()
-    votes_0 = sum(np.frombuffer(row.votes).reshape(shape) for row in surfaces)
-    return ForestModel(upper_totals, votes_0.round(VOTE_DECIMALS).clip(0, settings.trees) + 0.0, settings.trees)
+    votes_0 = sum(np.frombuffer(surface).reshape(shape) for surface in surfaces["votes"].to_pylist())
+    by_hour = votes_0[:, cuts["utc_hour"].searchsorted(np.arange(HOURS_PER_DAY))]
+    return ForestModel(np.append(cuts["total"], np.inf), np.abs(by_hour.round(VOTE_DECIMALS)), settings.trees)

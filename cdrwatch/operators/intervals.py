@@ -1,4 +1,6 @@
-"""Locating values among sorted cuts."""
+"""Cutting a column's range into intervals, and locating values among the cuts."""
+
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -6,21 +8,39 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cdrwatch.functions.sql import array_sql, double_sql
+
+MAX_COMPARED_CUTS = 32
 # Bucketizer stays in the JVM but is sent its cuts one call at a time, which takes seconds for thousands.
 MAX_BUCKETIZER_CUTS = 1_000
+MIN_SKETCH_ACCURACY = 1_000
+
+
+def quantile_cuts(rows: DataFrame, columns: Sequence[str], intervals: int) -> dict[str, np.ndarray]:
+    """For each column, values of it that cut its range into up to so many intervals of about as many rows."""
+    if intervals < 2:
+        return dict.fromkeys(columns, np.empty(0))
+    shares = array_sql((place / intervals for place in range(1, intervals)), "double")
+    accuracy = max(intervals, MIN_SKETCH_ACCURACY)
+    found = rows.selectExpr(*(f"percentile_approx(double({column}), {shares}, {accuracy})" for column in columns)).first()
+    return {column: np.unique(cuts or []) for column, cuts in zip(columns, found)}
 
 
 def with_interval(rows: DataFrame, value: str, cuts: np.ndarray, name: str) -> DataFrame:
-    """Add `name`: how many of the finite, distinct, ascending `cuts` are at or below the value."""
-    if len(cuts) == 0:
-        return rows.withColumn(name, F.lit(0))
+    """Add `name`: how many of the finite, distinct, ascending `cuts` lie below the value.
+
+    A value equal to a cut belongs to the interval that ends there.
+    """
+    if len(cuts) <= MAX_COMPARED_CUTS:
+        return rows.withColumn(name, F.expr(" + ".join(["0", *(f"int({value} > {double_sql(cut)})" for cut in cuts)])))
     if len(cuts) <= MAX_BUCKETIZER_CUTS:
-        bucketizer = Bucketizer(splits=[-np.inf, *cuts, np.inf], inputCol=value, outputCol="_bucket")
-        return bucketizer.transform(rows).withColumn(name, F.expr("int(_bucket)")).drop("_bucket")
+        splits = [-np.inf, *np.nextafter(cuts, np.inf), np.inf]
+        bucketed = Bucketizer(splits=splits, inputCol=value, outputCol="_bucket").transform(rows)
+        return bucketed.withColumn(name, F.expr("int(_bucket)")).drop("_bucket")
 
     @F.arrow_udf("int")
     def locate(values: pa.Array) -> pa.Array:
-        places = cuts.searchsorted(values.to_numpy(zero_copy_only=False), "right")
+        places = cuts.searchsorted(values.to_numpy(zero_copy_only=False))
         return pa.array(places, pa.int32(), mask=values.is_null().to_numpy(zero_copy_only=False))
 
     return rows.withColumn(name, locate(value))

@@ -14,11 +14,12 @@ from cdrwatch.sources.coordinates import parse_coordinates
 from cdrwatch.sources.scratch import scratch_folder
 from cdrwatch.sources.table import Table
 from cdrwatch.streaming import feed, learning, monitoring, scoring
-from cdrwatch.streaming.replay import by_file, by_position, replay
+from cdrwatch.streaming.replay import as_file_stream, by_file, by_position, replay
 from cdrwatch.streaming.runs import Run, finish
 from cdrwatch.streaming.topics import Topic
 
-REPLAY_BATCHES = 3
+# Three batches let the retraining job swap its model twice.
+RETRAIN_BATCHES = 3
 
 
 class CatchUp:
@@ -32,10 +33,6 @@ class CatchUp:
         self.results = Topic("parquet", f"{self.folder}/results")
 
 
-def _in_order(inputs: Inputs, table: str, position: str) -> DataFrame:
-    return by_position(inputs.table(table), position, REPLAY_BATCHES)
-
-
 def score_live_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid live message with its error and flag, and the JSON published for it."""
     inputs, job = Inputs(spark, data_dir), CatchUp(spark, "score")
@@ -59,9 +56,10 @@ def detect_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every valid line of the daily files, fed through live scoring one file at a time."""
+    """Every valid line of the daily files, fed through live scoring in batches of a bounded number of files."""
     inputs, job = Inputs(spark, data_dir), CatchUp(spark, "backfill")
-    replay(by_file(inputs.table("cdr_lines")), lambda lines: scoring.backfill(lines, inputs.model, job.results, job.rejects, job.run))
+    lines = as_file_stream(inputs.table("cdr_lines"), f"{job.folder}/files", spark.sparkContext.defaultParallelism)
+    finish(scoring.backfill(lines, inputs.model, job.results, job.rejects, job.run))
     ddl = "line_id bigint, file_name string, square_id bigint, time_ms bigint, cluster_no int, error double, is_anomaly boolean"
     return job.results.published(spark, ddl)
 
@@ -97,7 +95,7 @@ def stream_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid live messages, numbered without gaps across batches and restarts."""
     job = CatchUp(spark, "sequence")
-    messages = _in_order(Inputs(spark, data_dir), "cdr_messages", "message_id")
+    messages = by_position(Inputs(spark, data_dir).table("cdr_messages"), "message_id")
     replay(messages, lambda stream: feed.number_messages(stream, job.table, job.run))
     return feed.sequence_table(spark, job.table).read().select("message_id", "seq", "square_id", "time_ms")
 
@@ -105,7 +103,7 @@ def stream_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each live record once, under its first message, however often its producer sent it."""
     job = CatchUp(spark, "first-occurrences")
-    messages = _in_order(Inputs(spark, data_dir), "cdr_messages", "message_id")
+    messages = by_position(Inputs(spark, data_dir).table("cdr_messages"), "message_id")
     replay(messages, lambda stream: feed.first_occurrences(stream, job.table, job.run))
     return feed.first_occurrences_table(spark, job.table).read().drop("utc_date", "batch_id")
 
@@ -114,7 +112,7 @@ def dashboard_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every result message decoded, numbered and given a placeholder position on the map."""
     inputs, job = Inputs(spark, data_dir), CatchUp(spark, "feed")
     placeholders = Placeholders.load(parse_coordinates(inputs.table("coordinate_lines")))
-    results = _in_order(inputs, "result_messages", "result_id")
+    results = by_position(inputs.table("result_messages"), "result_id")
     replay(results, lambda stream: feed.dashboard_feed(stream, placeholders, job.table, job.run))
     return feed.feed_table(spark, job.table).read().drop("payload", "batch_id")
 
@@ -122,7 +120,7 @@ def dashboard_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's final view: the eleven newest results on the map, seven of them in the table."""
     job = CatchUp(spark, "latest")
-    results = _in_order(Inputs(spark, data_dir), "result_messages", "result_id")
+    results = by_position(Inputs(spark, data_dir).table("result_messages"), "result_id")
     replay(results, lambda stream: feed.latest_results(stream, job.table, job.run))
     return feed.latest_table(spark, job.table).read().drop("batch_id", "view_no")
 
@@ -173,7 +171,7 @@ def stream_retrain_and_swap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid live message scored once, each batch after the first by a model fitted to the batch before."""
     inputs, job = Inputs(spark, data_dir), CatchUp(spark, "retrain")
     replay(
-        _in_order(inputs, "cdr_messages", "message_id"),
+        by_position(inputs.table("cdr_messages"), "message_id", RETRAIN_BATCHES),
         lambda stream: learning.retrain_and_swap(stream, inputs.model, job.table, job.run, every_batches=1, history_batches=1),
     )
     return learning.retrained_scores_table(spark, job.table).read().drop("payload")

@@ -148,15 +148,15 @@ def union_real_synthetic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contrast_detector(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive scored by a decision tree that tells real from synthetic rows on all channels and the hour."""
-    rows = Inputs(spark, data_dir).points().select("record_id", *CHANNELS)
-    tree = DecisionTreeClassifier(maxDepth=10, minInstancesPerNode=25, seed=DEFAULT_SEED)
-    return ContrastDetector(tree, CHANNELS).fit(rows).score(rows).select("record_id", "score", "is_anomaly")
+    """The archive scored by a classifier trained on the labelled rows themselves, without binning them first."""
+    points = Inputs(spark, data_dir).points().select("record_id", *POINT)
+    tree = DecisionTreeClassifier(maxDepth=8, minInstancesPerNode=25, seed=DEFAULT_SEED)
+    return ContrastDetector(tree).fit(points).score(points)
 
 
 def forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A forest of 50 trees grown on the archive, as its votes for each interval of total and each hour."""
-    return grow_forest(contrast_set(Inputs(spark, data_dir).points()).rows).intervals(spark)
+    return grow_forest(Inputs(spark, data_dir).points()).intervals(spark)
 
 
 def count_scored(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,8 +65,10 @@ def _numbering(table: Table, order: str, complete: Callable[[DataFrame], DataFra
         if next_seq is None:
             next_seq = table.read().where(f"batch_id < {batch_id}").count() if batch_id else 0
         with cached(batch), temporary_folder(table.spark, "numbering") as folder:
-            numbered, n_rows = number_rows(batch, [order], "seq", next_seq, f"{folder}/rows")
-            table.replace_partitions(complete(numbered).withColumn("batch_id", F.lit(batch_id)))
+            # Copies of a redelivered message may take their numbers in any order, so many tasks can share them.
+            rows = batch.withColumn("_task", F.spark_partition_id())
+            numbered, n_rows = number_rows(rows, [order, "_task"], "seq", next_seq, f"{folder}/rows")
+            table.replace_partitions(complete(numbered.drop("_task")).withColumn("batch_id", F.lit(batch_id)))
         next_seq += n_rows
 
     return append

@@ -1,26 +1,29 @@
 """Feeding a stored table to a streaming job in a set order, to rebuild its outputs from history."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cdrwatch.functions.sql import list_sql
+from cdrwatch.operators.intervals import quantile_cuts, with_interval
 from cdrwatch.sources.files import Files
 from cdrwatch.sources.scratch import collect_bounded, local_rows, temporary_folder
 from cdrwatch.streaming.runs import finish
 
 MAX_DELIVERIES = 100_000
+MAX_DELIVERY_ROWS = 1_000_000_000
+# Parquet files are split between tasks by row group, and a delivery may be only a few files.
+ROW_GROUP_BYTES = 4 * 2**20
 
 StartJob = Callable[[DataFrame], Sequence[StreamingQuery]]
 
 
-def by_position(rows: DataFrame, position: str, deliveries: int) -> DataFrame:
-    """Add `delivery`, cutting the rows into about equal, ascending ranges of the `position` column."""
-    shares = list_sql(f"{number / deliveries}D" for number in range(1, deliveries))
-    cuts = rows.selectExpr(f"percentile_approx({position}, array({shares}), 100)").first()[0] if shares else None
-    return rows.withColumn("delivery", F.expr(" + ".join(["0", *(f"int({position} > {cut}L)" for cut in cuts or [])])))
+def by_position(rows: DataFrame, position: str, min_deliveries: int = 2) -> DataFrame:
+    """Add `delivery`, cutting the rows into ascending ranges of `position` that are about equal and of bounded size."""
+    deliveries = max(min_deliveries, math.ceil(rows.count() / MAX_DELIVERY_ROWS))
+    return with_interval(rows, position, quantile_cuts(rows, [position], deliveries)[position], "delivery")
 
 
 def by_file(lines: DataFrame) -> DataFrame:
@@ -30,6 +33,17 @@ def by_file(lines: DataFrame) -> DataFrame:
     return lines.join(F.broadcast(numbers), "file_name")
 
 
+def _write_split_by(rows: DataFrame, column: str, folder: str) -> None:
+    rows.write.option("parquet.block.size", ROW_GROUP_BYTES).partitionBy(column).parquet(folder)
+
+
+def as_file_stream(lines: DataFrame, folder: str, files_per_batch: int) -> DataFrame:
+    """Lay stored lines out under `folder` by their `file_name`, and stream those files so many at a time."""
+    _write_split_by(lines.withColumn("file", F.col("file_name")), "file", folder)
+    reader = lines.sparkSession.readStream.schema(lines.schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(f"{folder}/file=*/*.parquet")
+
+
 def replay(rows: DataFrame, start_job: StartJob) -> None:
     """Hand the rows, unchanged, to a job as one batch per `delivery`, in ascending order.
 
@@ -39,7 +53,7 @@ def replay(rows: DataFrame, start_job: StartJob) -> None:
     spark = rows.sparkSession
     files = Files(spark)
     with temporary_folder(spark, "replay") as folder:
-        rows.write.partitionBy("delivery").parquet(f"{folder}/waiting")
+        _write_split_by(rows, "delivery", f"{folder}/waiting")
         stream = spark.readStream.schema(rows.drop("delivery").schema).parquet(f"{folder}/inbox/*")
         names = (name.partition("=") for name in files.names(f"{folder}/waiting"))
         for delivery in sorted(int(number) for column, _, number in names if column == "delivery"):

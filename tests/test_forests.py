@@ -6,8 +6,9 @@ import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 
 from cdrwatch.kernels.trees import grown_tree_surface
-from cdrwatch.operators.contrast import ContrastDetector, contrast_set, holdout_check
+from cdrwatch.operators.contrast import ContrastDetector, contrast_cells, holdout_check
 from cdrwatch.operators.forest import ForestModel, ForestSettings, grow_forest
+from cdrwatch.operators.intervals import quantile_cuts
 from cdrwatch.plans import forests, steps
 from cdrwatch.plans.inputs import HOLDOUT_START_MS, Inputs
 from cdrwatch.schema import CHANNELS
@@ -80,7 +81,7 @@ def test_another_classifier(spark, request, data):
 
 
 def test_a_daytime_load_at_night_looks_synthetic(spark, odd, tmp_path):
-    forest = grow_forest(contrast_set(odd.points()).rows, ForestSettings(trees=20, max_depth=8, max_bins=64))
+    forest = grow_forest(odd.points(), ForestSettings(trees=20, max_depth=8, max_bins=64))
     forest.save(spark, f"{tmp_path}/forest")
     probes = local_rows(spark, [(80.0, 3), (10.0, 3), (80.0, 14)], "total double, utc_hour int")
     scored = forest.score(probes)
@@ -91,8 +92,7 @@ def test_a_daytime_load_at_night_looks_synthetic(spark, odd, tmp_path):
 
 def test_the_same_seed_grows_the_same_forest(odd):
     def votes(partitions, seed):
-        labelled = contrast_set(odd.points().repartition(partitions), seed=seed).rows
-        return grow_forest(labelled, ForestSettings(trees=5), seed).votes_0
+        return grow_forest(odd.points().repartition(partitions), ForestSettings(trees=5), seed).votes_0
 
     np.testing.assert_allclose(votes(1, seed=1), votes(5, seed=1))
     assert not np.allclose(votes(1, seed=1), votes(1, seed=2))
@@ -146,7 +146,18 @@ def test_feature_importance(spark, sample_folder):
     assert rows.importance.is_monotonic_decreasing and rows.importance.sum() == pytest.approx(1)
 
 
-def test_detector_on_all_channels(spark, sample_folder):
+def test_detector_on_unbinned_rows(spark, sample_folder):
     scored = steps.contrast_detector(spark, sample_folder).toPandas()
     assert sorted(scored.record_id) == expected_rows("records", sample_folder).record_id.tolist()
-    assert scored.score.mean() < 0.4
+    assert_rare_combinations_score_higher(scored)
+
+
+@pytest.mark.parametrize("bins", [4, 100, 2_000])
+def test_synthetic_cells_keep_the_margins_and_lose_the_dependence(spark, bins):
+    n_rows = 60_000
+    rows = spark.range(n_rows).selectExpr("greatest(id, 20000) AS a", "int(id < 15000) AS b")
+    cells, n_real = contrast_cells(rows, quantile_cuts(rows, ["a", "b"], bins))
+    counts = cells.toPandas().pivot_table("weight", "a_bin", ["label", "b_bin"], "sum", fill_value=0)
+    assert n_real == counts[0].to_numpy().sum() == counts[1].to_numpy().sum() == n_rows
+    independent = np.outer(counts[1].sum(axis=1), counts[1].sum(axis=0)) / n_rows
+    assert np.abs((counts[0] - independent).cumsum()).max(axis=None) < 2 * np.sqrt(n_rows)

@@ -7,12 +7,14 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from cdrwatch.operators import sampling
 from cdrwatch.operators.components import connected_components
 from cdrwatch.operators.hotspots import hotspots
 from cdrwatch.operators.joins import join_lookup
 from cdrwatch.operators.numbering import number_rows
 from cdrwatch.operators.quantiles import exact_quantiles
 from cdrwatch.plans import review_sql
+from cdrwatch.schema import CHANNELS
 from cdrwatch.sources.scratch import collect_bounded
 from tests.helpers import assert_same_rows, run_sql, session_settings
 
@@ -40,6 +42,12 @@ def test_numbering_splits_a_value_that_holds_most_rows(spark):
     assert_same_rows(numbered, expected)
 
 
+def test_resampling_by_shuffle_draws_the_same_rows_as_by_broadcast(odd, monkeypatch):
+    by_broadcast = sampling.marginal_resample(odd.points(), CHANNELS, ["record_id"])
+    monkeypatch.setattr(sampling, "MAX_BROADCAST_ROWS", 0)
+    assert_same_rows(sampling.marginal_resample(odd.points(), CHANNELS, ["record_id"]), by_broadcast)
+
+
 def test_quantiles_are_exact_for_crowded_and_repeated_values(spark):
     rng = np.random.default_rng(1)
     groups = {
