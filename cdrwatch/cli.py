@@ -91,10 +91,11 @@ def train_forest(
     trees=ForestSettings.trees,
     max_depth=ForestSettings.max_depth,
     max_bins=ForestSettings.max_bins,
+    min_leaf_rows=ForestSettings.min_leaf_rows,
     seed=DEFAULT_SEED,
 ):
     """Train the forest detector on daily text files, classify them, and count each class."""
-    settings = ForestSettings(trees, max_depth, max_bins)
+    settings = ForestSettings(trees, max_depth, max_bins, min_leaf_rows)
     result = training.train_forest_detector(read_line_files(spark, files), folder, settings, seed)
     anomalous, normal = (result.class_counts.get(label, 0) for label in (0, 1))
     print(f"{result.n_scored} lines scored: {anomalous} in class 0 (anomalous), {normal} in class 1")

@@ -33,7 +33,7 @@ def stored_tree_surface(nodes: Mapping[int, Node], upper_totals: np.ndarray) ->
     return surface
 
 
-def _best_splits(values: np.ndarray, counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def _best_splits(values: np.ndarray, counts: np.ndarray, sizes: np.ndarray, min_leaf_rows: int) -> np.ndarray:
     """Per node, the best split on one feature: its Gini gain, its boundary and the cells left of it.
 
     The cells come node after node, sorted by `values` within each; `counts` holds their synthetic
@@ -45,7 +45,9 @@ def _best_splits(values: np.ndarray, counts: np.ndarray, sizes: np.ndarray) -> n
     before = running[:, starts] - counts[:, starts]
     left_synthetic, left_rows = running - before.repeat(sizes, axis=1)
     synthetic, rows = (running[:, ends - 1] - before).repeat(sizes, axis=1)
-    gain = (left_synthetic * rows - synthetic * left_rows) ** 2 / np.maximum(left_rows * (rows - left_rows), 1)
+    right_rows = rows - left_rows
+    gain = (left_synthetic * rows - synthetic * left_rows) ** 2 / np.maximum(left_rows * right_rows, 1)
+    gain *= np.minimum(left_rows, right_rows) >= min_leaf_rows
     gain[:-1] *= values[:-1] != values[1:]
     best = np.maximum.reduceat(gain, starts)
     hits = np.flatnonzero(gain == best.repeat(sizes))
@@ -54,7 +56,9 @@ def _best_splits(values: np.ndarray, counts: np.ndarray, sizes: np.ndarray) -> n
     return np.stack([best, boundary, last_left + 1 - starts])
 
 
-def grown_tree_surface(cells: np.ndarray, counts: np.ndarray, shape: tuple[int, int], max_depth: int) -> np.ndarray:
+def grown_tree_surface(
+    cells: np.ndarray, counts: np.ndarray, shape: tuple[int, int], max_depth: int, min_leaf_rows: int
+) -> np.ndarray:
     """The share of synthetic rows in each leaf of a Gini tree, grown one level at a time.
 
     `cells` holds the interval and the hour of each occupied cell, and `counts` its synthetic rows
@@ -66,7 +70,7 @@ def grown_tree_surface(cells: np.ndarray, counts: np.ndarray, shape: tuple[int,
     corners = np.zeros((shape[0] + 1, shape[1] + 1))
     for depth in range(max_depth + 1):
         ordered = [counts.take(order, axis=1) for order in orders]
-        splits = [_best_splits(cells[axis][orders[axis]], ordered[axis], sizes) for axis in (0, 1)]
+        splits = [_best_splits(cells[axis][orders[axis]], ordered[axis], sizes, min_leaf_rows) for axis in (0, 1)]
         on_hour = splits[1][0] > splits[0][0]
         gain, boundary, left_sizes = np.where(on_hour, splits[1], splits[0])
         leaf = (gain == 0) | (depth == max_depth)

@@ -30,9 +30,14 @@ VOTE_DECIMALS = 9
 
 @dataclass(frozen=True)
 class ForestSettings:
+    """The forest scores the rows that it was trained on. Leaves of single rows would learn those by
+    heart, the rare ones first, and then call them normal; `min_leaf_rows` prevents that.
+    """
+
     trees: int = 50
     max_depth: int = 30
     max_bins: int = 10_000
+    min_leaf_rows: int = 20
 
     def __post_init__(self):
         if self.trees < 1 or self.max_depth < 0 or not 2 <= self.max_bins <= MAX_INTERVALS:
@@ -122,7 +127,7 @@ def grow_forest(points: DataFrame, settings: ForestSettings = ForestSettings(),
             cells = np.nonzero(synthetic + real)
             if len(cells[0]):
                 counts = np.stack([synthetic[cells], (synthetic + real)[cells]])
-                votes += grown_tree_surface(np.stack(cells), counts, shape, settings.max_depth)
+                votes += grown_tree_surface(np.stack(cells), counts, shape, settings.max_depth, settings.min_leaf_rows)
         yield pa.record_batch({"votes": [votes.tobytes()]})
 
     tasks = min(settings.trees, spark.sparkContext.defaultParallelism, MAX_GROWING_TASKS)

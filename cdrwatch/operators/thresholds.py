@@ -48,7 +48,7 @@ def per_cluster(history: DataFrame, live: DataFrame, model: DistanceModel, basis
     )
     counts = (
         live.select("cluster_no", "error")
-        .join(F.broadcast(thresholds), "cluster_no")
+        .join(F.broadcast(thresholds), "cluster_no", "left")
         .groupBy("cluster_no")
         .agg(*exprs("count(*) AS n_live", "count_if(error > threshold) AS n_flagged"))
     )

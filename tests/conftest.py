@@ -45,6 +45,11 @@ def larger_folder():
     return data_folder("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def largest_folder():
+    return data_folder("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd(spark, odd_folder):
     return Inputs(spark, odd_folder)

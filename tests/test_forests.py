@@ -16,7 +16,7 @@ from cdrwatch.sources.scratch import local_rows
 from tests.helpers import assert_same_rows, expected_rows
 
 
-def plain_tree(cells, counts, box, depth, surface):
+def plain_tree(cells, counts, box, depth, min_leaf_rows, surface):
     """Grow a Gini tree by trying every split of every node, and paint its leaves."""
 
     def impurity(rows):
@@ -30,26 +30,27 @@ def plain_tree(cells, counts, box, depth, surface):
         for boundary in (values[:-1] + values[1:]) // 2 + 1:
             left = cells[axis] < boundary
             gain = impurity(inside) - impurity(inside & left) - impurity(inside & ~left)
-            if gain > best_gain + 1e-9:
+            smaller_side = min(counts[1, inside & left].sum(), counts[1, inside & ~left].sum())
+            if gain > best_gain + 1e-9 and smaller_side >= min_leaf_rows:
                 best_gain, best = gain, (axis, boundary)
     if best is None:
         surface[slice(*box[0]), slice(*box[1])] = counts[0, inside].sum() / counts[1, inside].sum()
         return
     axis, boundary = best
     for side in [(box[axis][0], boundary), (boundary, box[axis][1])]:
-        plain_tree(cells, counts, [*box[:axis], side, *box[axis + 1 :]], depth - 1, surface)
+        plain_tree(cells, counts, [*box[:axis], side, *box[axis + 1 :]], depth - 1, min_leaf_rows, surface)
 
 
-@pytest.mark.parametrize("max_depth", [0, 1, 4, 30])
+@pytest.mark.parametrize(("max_depth", "min_leaf_rows"), [(0, 1), (1, 1), (4, 1), (30, 1), (30, 20)])
 @pytest.mark.parametrize("seed", range(3))
-def test_trees_equal_those_of_trying_every_split(seed, max_depth):
+def test_trees_equal_those_of_trying_every_split(seed, max_depth, min_leaf_rows):
     rng, shape = np.random.default_rng(seed), (40, 24)
     cells = np.array(np.unravel_index(np.sort(rng.choice(40 * 24, 150, replace=False)), shape))
     rows = rng.integers(1, 6, 150)
     counts = np.array([rng.binomial(rows, 0.5), rows], dtype=float)
     expected = np.zeros(shape)
-    plain_tree(cells, counts, [(0, 40), (0, 24)], max_depth, expected)
-    np.testing.assert_allclose(grown_tree_surface(cells, counts, shape, max_depth), expected, atol=1e-12)
+    plain_tree(cells, counts, [(0, 40), (0, 24)], max_depth, min_leaf_rows, expected)
+    np.testing.assert_allclose(grown_tree_surface(cells, counts, shape, max_depth, min_leaf_rows), expected, atol=1e-12)
 
 
 def assert_rare_combinations_score_higher(scored: pd.DataFrame):
@@ -58,10 +59,10 @@ def assert_rare_combinations_score_higher(scored: pd.DataFrame):
     decile = pd.qcut(scored.total.rank(method="first"), 10, labels=False)
     expected_size = scored.groupby("utc_hour").score.transform("size") / 10
     fullness = scored.groupby([decile, "utc_hour"]).score.transform("size") / expected_size
-    assert scored.score[fullness < 0.5].mean() >= 1.15 * scored.score[fullness > 1].mean()
+    assert scored.score[fullness < 0.5].mean() >= 1.25 * scored.score[fullness >= 0.5].mean()
 
 
-@pytest.mark.parametrize("data", ["odd_folder", "sample_folder", "larger_folder"])
+@pytest.mark.parametrize("data", ["odd_folder", "sample_folder", "larger_folder", "largest_folder"])
 def test_forest_on_daily_files(spark, request, data):
     folder = request.getfixturevalue(data)
     scored = forests.train_forest_detector(spark, folder).toPandas().sort_values("line_id")
