@@ -14,7 +14,8 @@ from cdrwatch.jobs import exports, intake, training
 from cdrwatch.operators.dashboard import CITY_POOL, WIDE_POOL, Placeholders
 from cdrwatch.operators.distance import DistanceModel
 from cdrwatch.operators.forest import ForestModel, ForestSettings
-from cdrwatch.operators.kmeans import DEFAULT_CENTRES, Fit
+from cdrwatch.operators.kmeans import DEFAULT_CENTRES
+from cdrwatch.operators.lloyd import Fit
 from cdrwatch.plans.catalog import named_queries
 from cdrwatch.plans.inputs import Inputs
 from cdrwatch.schema import DEFAULT_SEED
@@ -38,8 +39,15 @@ def _report(fit: Fit) -> None:
     print(f"{len(fit.sizes)} centres on {fit.n_rows} records: cost {fit.cost:.6g}, threshold {fit.max_error:.6g}")
 
 
-def _messages(spark: SparkSession, source: str, id_column: str = "message_id") -> DataFrame:
-    return Topic.parse(source).read(spark, id_column)
+def _messages(spark: SparkSession, source: str) -> DataFrame:
+    return Topic.parse(source).read(spark)
+
+
+def _messages_with_ids(spark: SparkSession, source: str, id_column: str = "message_id") -> DataFrame:
+    topic = Topic.parse(source)
+    if topic.format == "text":
+        raise SystemExit("This job needs message ids, which text files lack; use a kafka:// or parquet: source")
+    return topic.read(spark, id_column)
 
 
 @command
@@ -135,7 +143,8 @@ def export_forest(spark, data_dir, forest):
 @command
 def score_archive(spark, data_dir, model, table, *, where="true"):
     """Score the archive, or the records that match --where, into a table. Covered dates are replaced whole."""
-    exports.score_archive(Inputs(spark, data_dir).table("cdr_records").where(where), DistanceModel.load(spark, model), table)
+    records = Inputs(spark, data_dir).table("cdr_records").where(where)
+    exports.score_archive(records, DistanceModel.load(spark, model), table)
 
 
 @command
@@ -160,7 +169,8 @@ def export_map(spark, data_dir, folder):
 @command
 def score(spark, run, source, sink, model, rejects):
     """Score live messages with a saved model and publish each as JSON."""
-    return scoring.score_live(_messages(spark, source), DistanceModel.load(spark, model), Topic.parse(sink), rejects, run)
+    loaded = DistanceModel.load(spark, model)
+    return scoring.score_live(_messages(spark, source), loaded, Topic.parse(sink), rejects, run)
 
 
 @command
@@ -188,7 +198,8 @@ def detect(spark, run, files, source, sink, model, rejects):
 def retrain(spark, run, source, model, folder, *, sink="", every_batches=720, history_batches=17_280):
     """Score live messages, starting with MODEL and retraining on recent ones as the stream runs."""
     initial, topic = DistanceModel.load(spark, model), Topic.parse(sink) if sink else None
-    return learning.retrain_and_swap(_messages(spark, source), initial, folder, run, every_batches, history_batches, topic)
+    messages = _messages_with_ids(spark, source)
+    return learning.retrain_and_swap(messages, initial, folder, run, every_batches, history_batches, topic)
 
 
 @command
@@ -201,7 +212,8 @@ def backfill(spark, run, files, sink, model, rejects, *, files_per_batch=1):
 @command
 def preview(spark, run, files, model):
     """Print the first ten scored lines of each text file as it arrives."""
-    return scoring.preview(stream_line_files(spark, files), DistanceModel.load(spark, model), lambda rows, _: rows.show(), run)
+    loaded = DistanceModel.load(spark, model)
+    return scoring.preview(stream_line_files(spark, files), loaded, lambda rows, _: rows.show(), run)
 
 
 @command
@@ -219,13 +231,13 @@ def quarantine(spark, run, source, table):
 @command
 def sequence(spark, run, source, table):
     """Number the valid live messages without gaps."""
-    return feed.number_messages(_messages(spark, source), table, run)
+    return feed.number_messages(_messages_with_ids(spark, source), table, run)
 
 
 @command
 def drop_repeats(spark, run, source, table):
     """Keep each live record once."""
-    return feed.first_occurrences(_messages(spark, source), table, run)
+    return feed.first_occurrences(_messages_with_ids(spark, source), table, run)
 
 
 @command
@@ -233,13 +245,13 @@ def dashboard(spark, run, source, wide_positions, city_positions, table, *, sink
     """Turn the result topic into numbered dashboard messages with placeholder positions."""
     lines = read_coordinate_files(spark, {WIDE_POOL: wide_positions, CITY_POOL: city_positions})
     placeholders, topic = Placeholders.load(parse_coordinates(lines)), Topic.parse(sink) if sink else None
-    return feed.dashboard_feed(_messages(spark, source, "result_id"), placeholders, table, run, topic)
+    return feed.dashboard_feed(_messages_with_ids(spark, source, "result_id"), placeholders, table, run, topic)
 
 
 @command
 def latest(spark, run, source, table):
     """Keep the newest eleven messages of the result topic."""
-    return feed.latest_results(_messages(spark, source, "result_id"), table, run)
+    return feed.latest_results(_messages_with_ids(spark, source, "result_id"), table, run)
 
 
 @command
@@ -264,7 +276,7 @@ def incidents(spark, run, source, model, table):
 @command
 def square_status(spark, run, source, model, table):
     """Keep each square's latest state."""
-    return monitoring.square_status(_messages(spark, source), DistanceModel.load(spark, model), table, run)
+    return monitoring.square_status(_messages_with_ids(spark, source), DistanceModel.load(spark, model), table, run)
 
 
 @command

@@ -23,6 +23,12 @@ def draw_index(key: str, size: int | str, seed: int, purpose: str) -> Column:
     return F.expr(f"pmod({_hash_sql(key, seed, purpose)}, {size})")
 
 
+def spread_index(key: str, size: int | str, seed: int, purpose: str) -> Column:
+    """An index from 0 to `size` - 1 for a whole-number key. Runs of consecutive keys cover all indexes evenly."""
+    offset = f"pmod({_hash_sql(f'{key} div {size}', seed, purpose)}, {size})"
+    return F.expr(f"(pmod({key}, {size}) + {offset}) % {size}")
+
+
 def draw_uniform(key: str, seed: int, purpose: str) -> Column:
     """A uniform draw from [0, 1)."""
     return F.expr(f"shiftrightunsigned({_hash_sql(key, seed, purpose)}, 11) / {double_sql(2**53)}")

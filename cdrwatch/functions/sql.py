@@ -8,9 +8,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def exprs(*texts: str) -> list[Column]:
-    """Turn SQL texts such as `"count(*) AS n"` into columns for `agg` or `orderBy`."""
-    return [F.expr(text) for text in texts]
+def named(**expressions: str) -> list[Column]:
+    """Columns for `agg`, `groupBy` or `select`, as in `named(n_records="count(*)")`."""
+    return [F.expr(f"{text} AS {name}") for name, text in expressions.items()]
+
+
+def struct_sql(**members: object) -> str:
+    """A struct with these named members."""
+    return f"struct({list_sql(f'{text} AS {name}' for name, text in members.items())})"
 
 
 def double_sql(value: float) -> str:
@@ -20,10 +25,15 @@ def double_sql(value: float) -> str:
 
 
 def list_sql(values: Iterable[object]) -> str:
-    """Column names or numbers, separated by commas."""
+    """Column names, expressions or numbers, separated by commas."""
     return ", ".join(str(value) for value in values)
 
 
 def array_sql(values: Iterable, kind: str) -> str:
     """A constant array of numbers or of lists of them, which parses quickly however long it is."""
     return f"from_json('{json.dumps(list(values))}', 'array<{kind}>')"
+
+
+def quoted(columns: Iterable[str]) -> list[str]:
+    """A caller's column names, safe to use in SQL text."""
+    return ["`" + name.replace("`", "``") + "`" for name in columns]

@@ -3,21 +3,19 @@
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdrwatch.functions.clock import utc_date
 from cdrwatch.operators.features import fill_missing, usable_records, with_point
 from cdrwatch.operators.quality import keep_newest_source
-from cdrwatch.schema import FIELDS, RECORD_DDL
+from cdrwatch.schema import FIELDS, ddl
 from cdrwatch.sources.files import Files
-from cdrwatch.sources.lines import parse_lines
-from cdrwatch.sources.scratch import cached, collect_bounded
+from cdrwatch.sources.lines import file_names, parse_lines
+from cdrwatch.sources.scratch import cached
 from cdrwatch.sources.table import Table
 
 LINE_KEY = ("file_name", "line_id")
-MERGED_SCHEMA = f"file_name string, origin_id bigint, {RECORD_DDL}, utc_date date"
-MAX_FILES_PER_MERGE = 100_000
 
 
 @contextmanager
@@ -50,13 +48,18 @@ def load_files(lines: DataFrame, table_path: str, rejects_path: str) -> DataFram
     return table.read()
 
 
+def merged_table(spark: SparkSession, path: str) -> Table:
+    """The archive with files merged into it. Archived rows have no `file_name`."""
+    return Table(spark, path, ddl("file_name", "origin_id", *FIELDS, "utc_date"), ("utc_date",))
+
+
 def store_archive(records: DataFrame, table_path: str) -> None:
     """Start a merged table from the usable archived records, unless an earlier run has done so."""
     spark = records.sparkSession
     files, marker = Files(spark), f"{table_path}/_archive_stored"
     if not files.exists(marker):
         rows = usable_records(records).selectExpr("string(NULL) AS file_name", "record_id AS origin_id", *FIELDS)
-        Table(spark, table_path, MERGED_SCHEMA, ("utc_date",)).replace_partitions(rows.withColumn("utc_date", utc_date()))
+        merged_table(spark, table_path).replace_partitions(rows.withColumn("utc_date", utc_date()))
         files.write_text(marker, "")
 
 
@@ -66,10 +69,9 @@ def merge_files(lines: DataFrame, table_path: str, rejects_path: str) -> DataFra
     Each (square, time, country) keeps all rows of its newest source: the greatest file name, or the
     archive if no file has it. The order of merges doesn't matter, and neither does repeating one.
     """
-    table = Table(lines.sparkSession, table_path, MERGED_SCHEMA, ("utc_date",))
+    table = merged_table(lines.sparkSession, table_path)
     with accepted_lines(fill_missing(parse_lines(lines)), FIELDS, rejects_path) as valid:
         incoming = valid.withColumnRenamed("line_id", "origin_id").withColumn("utc_date", utc_date())
-        names = [row.file_name for row in collect_bounded(valid.select("file_name").distinct(), MAX_FILES_PER_MERGE, "files")]
-        from_other_source = F.isnull("file_name") | ~F.col("file_name").isin(names)
+        from_other_source = F.isnull("file_name") | ~F.col("file_name").isin(file_names(valid))
         table.merge(incoming, lambda stored, new: keep_newest_source(stored.where(from_other_source).unionByName(new)))
     return table.read().selectExpr("coalesce(file_name, 'archive') AS origin", "origin_id", *FIELDS)

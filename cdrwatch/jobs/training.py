@@ -3,14 +3,15 @@
 import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdrwatch.functions.sql import exprs
+from cdrwatch.functions.sql import named
 from cdrwatch.jobs.intake import accepted_lines, line_points
 from cdrwatch.operators.distance import DistanceModel, score_by_model
 from cdrwatch.operators.forest import ForestModel, ForestSettings, grow_forest
-from cdrwatch.operators.kmeans import DEFAULT_CENTRES, Fit, fit_each, fit_kmeans, measure
+from cdrwatch.operators.kmeans import DEFAULT_CENTRES, fit_each, fit_kmeans
+from cdrwatch.operators.lloyd import Fit, measure
 from cdrwatch.schema import CHANNELS, DEFAULT_SEED, POINT
 from cdrwatch.sources.files import Files
 from cdrwatch.sources.scratch import cached, local_rows, materialise
@@ -44,7 +45,9 @@ def train_distance_detector(
     return fit
 
 
-def train_channel_detector(points: DataFrame, model_path: str, k: int = DEFAULT_CENTRES, seed: int = DEFAULT_SEED) -> Fit:
+def train_channel_detector(
+    points: DataFrame, model_path: str, k: int = DEFAULT_CENTRES, seed: int = DEFAULT_SEED
+) -> Fit:
     """Fit k-means to the five activities and the hour in standard units, and save it with its scaling."""
     _refuse_taken(points, model_path)
     fit = fit_kmeans(points, k, CHANNELS, standardise=True, seed=seed)
@@ -86,8 +89,12 @@ def refine_detector(points: DataFrame, start: DistanceModel, folder: str, iterat
     return fit
 
 
-def _saved_daily_models(points: DataFrame, folder: str) -> dict[int, DistanceModel]:
-    spark, models = points.sparkSession, {}
+def _date_of(day: int) -> datetime.date:
+    return EPOCH + datetime.timedelta(day)
+
+
+def _saved_daily_models(spark: SparkSession, folder: str) -> dict[int, DistanceModel]:
+    models = {}
     for name in Files(spark).names(folder):
         if name.startswith("utc_date=") and DistanceModel.is_saved(spark, f"{folder}/{name}"):
             date = datetime.date.fromisoformat(name.removeprefix("utc_date="))
@@ -95,36 +102,33 @@ def _saved_daily_models(points: DataFrame, folder: str) -> dict[int, DistanceMod
     return models
 
 
-def train_daily_detectors(points: DataFrame, folder: str, k: int = DEFAULT_CENTRES, seed: int = DEFAULT_SEED) -> DataFrame:
+def train_daily_detectors(
+    points: DataFrame, folder: str, k: int = DEFAULT_CENTRES, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Fit and save a detector for each date that has none yet, and test each date's on the day after.
 
     All dates are fitted in the same passes. Each model lies in `folder/utc_date=<date>`.
     """
     spark = points.sparkSession
-    models = _saved_daily_models(points, folder)
+    models = _saved_daily_models(spark, folder)
     with cached(points.selectExpr("unix_date(utc_date) AS model_no", *POINT)) as daily:
         untrained = daily.where(~F.col("model_no").isin(list(models)))
         for day, fit in fit_each(untrained, lambda _: k, seed=seed).items():
             models[day] = fit.detector()
-            models[day].save(spark, f"{folder}/utc_date={EPOCH + datetime.timedelta(day)}")
+            models[day].save(spark, f"{folder}/utc_date={_date_of(day)}")
 
         trials = daily.selectExpr(*POINT, "stack(2, model_no, true, model_no - 1, false) AS (model_no, is_own)")
-        outcomes = score_by_model(trials, models).groupBy("model_no").agg(
-            *exprs(
-                "count_if(is_own) AS n_records",
-                "sum(IF(is_own, error, 0)) AS wssse",
-                "count_if(NOT is_own) AS n_next",
-                "count_if(NOT is_own AND is_anomaly) AS n_next_flagged",
-            )
+        outcomes = named(
+            n_records="count_if(is_own)",
+            wssse="sum(IF(is_own, error, 0))",
+            n_next="count_if(NOT is_own)",
+            n_next_flagged="count_if(NOT is_own AND is_anomaly)",
         )
-        days = outcomes.where("n_records > 0").collect()
+        days = score_by_model(trials, models).groupBy("model_no").agg(*outcomes).where("n_records > 0").collect()
     rows = [
-        (EPOCH + datetime.timedelta(day), n_records, models[day].centres.tolist(), wssse, models[day].threshold, *next_day)
+        (_date_of(day), n_records, models[day].centres.tolist(), wssse, models[day].threshold, *next_day)
         for day, n_records, wssse, *next_day in sorted(days)
     ]
-    return local_rows(
-        spark,
-        rows,
-        "utc_date date, n_records bigint, centres array<array<double>>, wssse double, threshold double, "
-        "n_next bigint, n_next_flagged bigint",
-    )
+    schema = """utc_date date, n_records bigint, centres array<array<double>>, wssse double, threshold double,
+                n_next bigint, n_next_flagged bigint"""
+    return local_rows(spark, rows, schema)

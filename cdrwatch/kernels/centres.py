@@ -90,7 +90,8 @@ def lloyd_until_still(points: np.ndarray, centres: np.ndarray, max_iterations: i
         whole, loose = first == last, points[(first != last).repeat(lengths)]
         chosen = np.concatenate([first[whole], nearest(loose, centres)[0]])
         sizes = np.bincount(chosen, np.concatenate([lengths[whole], np.ones(len(loose))]), len(centres))
-        moved = move_to_means(centres, sizes, _sums_by_centre(chosen, np.vstack([run_sums[whole], loose]), len(centres)))
+        sums = _sums_by_centre(chosen, np.vstack([run_sums[whole], loose]), len(centres))
+        moved = move_to_means(centres, sizes, sums)
         if np.array_equal(moved, centres):
             break
         centres = moved

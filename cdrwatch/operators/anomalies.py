@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from cdrwatch.functions.clock import floor_time
 from cdrwatch.functions.messages import marker_color
-from cdrwatch.functions.sql import exprs, list_sql
+from cdrwatch.functions.sql import list_sql, named, struct_sql
 from cdrwatch.operators.joins import join_lookup
 from cdrwatch.schema import ACTIVITIES, DEFAULT_SEED, SLOT_MS
 from cdrwatch.sources.scratch import materialise
 
-COUNTS = ("count(*) AS n_records", "count_if(is_anomaly) AS n_flagged")
-# The least of these structs has the largest error, and the lowest id on ties.
-WORST_RECORD = "struct(-error AS negated_error, record_id)"
+COUNTS = {"n_records": "count(*)", "n_flagged": "count_if(is_anomaly)"}
+SUBTOTALS = {"n_records": "sum(n_records)", "n_flagged": "sum(n_flagged)", "activity": "sum(activity)"}
+FLAG_RATE = "n_flagged / n_records AS flag_rate"
 # Theta sketches of 2^14 entries are exact up to that size and within about 1% beyond it.
 SKETCH_SIZE_LOG = 14
 
@@ -30,17 +30,12 @@ def top_per_day(scored: DataFrame, n: int = 20) -> DataFrame:
 def rollup(scored: DataFrame) -> DataFrame:
     """Counts by date, hour and country (`depth` 3), with subtotals down to the grand total (`depth` 0)."""
     levels = ("utc_date", "utc_hour", "country")
-    finest = scored.groupBy(*levels).agg(*exprs(*COUNTS, "sum(total) AS activity", "max(error) AS max_error"))
     return (
-        finest.rollup(*levels)
-        .agg(
-            *exprs(
-                f"{len(levels)} - bit_count(grouping_id()) AS depth",
-                *(f"sum({name}) AS {name}" for name in ("n_records", "n_flagged", "activity")),
-                "max(max_error) AS max_error",
-            )
-        )
-        .selectExpr("depth", *levels, "n_records", "n_flagged", "n_flagged / n_records AS flag_rate", "activity", "max_error")
+        scored.groupBy(*levels)
+        .agg(*named(**COUNTS, activity="sum(total)", max_error="max(error)"))
+        .rollup(*levels)
+        .agg(*named(depth=f"{len(levels)} - bit_count(grouping_id())", **SUBTOTALS, max_error="max(max_error)"))
+        .selectExpr("depth", *levels, *COUNTS, FLAG_RATE, "activity", "max_error")
     )
 
 
@@ -50,16 +45,18 @@ def rank_squares(scored: DataFrame, grid: DataFrame) -> DataFrame:
     Places come from how many squares have each count, so a huge district is never sorted in one task.
     Squares without a district are ranked together.
     """
-    days_flagged = "int(count(DISTINCT IF(is_anomaly, utc_date, NULL))) AS days_flagged"
+    days_flagged = "int(count(DISTINCT IF(is_anomaly, utc_date, NULL)))"
     squares = materialise(
         scored.groupBy("square_id")
-        .agg(*exprs(*COUNTS, days_flagged, "max(error) AS max_error"))
+        .agg(*named(**COUNTS, days_flagged=days_flagged, max_error="max(error)"))
         .join(grid.select("square_id", "district"), "square_id", "left")
-    ).selectExpr("*", "struct(district, n_flagged) AS standing")
-    at_least_as_high = "sum(count) OVER (PARTITION BY standing.district ORDER BY standing.n_flagged DESC)"
-    places = squares.groupBy("standing").count().selectExpr("standing", f"int({at_least_as_high} - count + 1) AS place")
-    return join_lookup(squares, places, ["standing"]).selectExpr(
-        "square_id", "district", "n_records", "n_flagged", "n_flagged / n_records AS flag_rate", "days_flagged", "max_error", "place"
+    )
+    # Inside a struct, null districts equal one another in the join.
+    standings = squares.withColumn("standing", F.struct("district", "n_flagged"))
+    level_or_above = "sum(count) OVER (PARTITION BY standing.district ORDER BY standing.n_flagged DESC)"
+    places = standings.groupBy("standing").count().selectExpr("standing", f"int({level_or_above} - count + 1) AS place")
+    return join_lookup(standings, places, ["standing"]).selectExpr(
+        "square_id", "district", *COUNTS, FLAG_RATE, "days_flagged", "max_error", "place"
     )
 
 
@@ -72,19 +69,20 @@ def episodes(scored: DataFrame) -> DataFrame:
     return (
         scored.where("is_anomaly")
         .groupBy("square_id", floor_time("time_ms", SLOT_MS).alias("slot_ms"))
-        .agg(*exprs("count(*) AS n_flagged", f"min({WORST_RECORD}) AS worst"))
+        .agg(*named(n_flagged="count(*)", peak="min(struct(-error AS negated_error, record_id))"))
         .withColumn("run", F.expr(run))
         .groupBy("square_id", "run")
-        .agg(*exprs("min(slot_ms) AS start_ms", "int(count(*)) AS n_slots", "sum(n_flagged) AS n_flagged", "min(worst) AS worst"))
-        .selectExpr(
-            "square_id",
-            "start_ms",
-            f"start_ms + n_slots * {SLOT_MS}L AS end_ms",
-            "n_slots",
-            "n_flagged",
-            "-worst.negated_error AS max_error",
-            "worst.record_id AS peak_record_id",
+        .agg(
+            *named(
+                start_ms="min(slot_ms)",
+                end_ms=f"max(slot_ms) + {SLOT_MS}",
+                n_slots="int(count(*))",
+                n_flagged="sum(n_flagged)",
+                max_error="-min(peak).negated_error",
+                peak_record_id="min(peak).record_id",
+            )
         )
+        .drop("run")
     )
 
 
@@ -92,11 +90,11 @@ def heatmap(scored: DataFrame, grid: DataFrame, tile_sizes: Sequence[int] = (1,
     """Counts and activity per map tile at each tile size. Squares that aren't in the grid are left out."""
     return (
         scored.groupBy("square_id")
-        .agg(*exprs(*COUNTS, "sum(total) AS activity"))
+        .agg(*named(**COUNTS, activity="sum(total)"))
         .join(grid.select("square_id", "grid_x", "grid_y"), "square_id")
-        .selectExpr("*", f"explode(array({list_sql(tile_sizes)})) AS tile_size")
-        .groupBy(*exprs("tile_size", "int(floor(grid_x / tile_size)) AS tile_x", "int(floor(grid_y / tile_size)) AS tile_y"))
-        .agg(*exprs("count(*) AS n_squares", *(f"sum({name}) AS {name}" for name in ("n_records", "n_flagged", "activity"))))
+        .withColumn("tile_size", F.expr(f"explode(array({list_sql(tile_sizes)}))"))
+        .groupBy("tile_size", *named(tile_x="int(floor(grid_x / tile_size))", tile_y="int(floor(grid_y / tile_size))"))
+        .agg(*named(n_squares="count(*)", **SUBTOTALS))
         .withColumn("color", marker_color("n_flagged > 0"))
     )
 
@@ -106,18 +104,20 @@ def explain(scored: DataFrame) -> DataFrame:
 
     Its peers are the unflagged records of the same square and hour of the day; without any, the mean is 0.
     """
-    keys = ["square_id", "utc_hour"]
-    means = [f"coalesce(avg(IF(is_anomaly, NULL, {name})), 0) AS usual_{name}" for name in ACTIVITIES]
-    peers = scored.groupBy(*keys).agg(*exprs(*COUNTS, *means)).where("n_flagged > 0")
-    excesses = [f"{name} - usual_{name}" for name in ACTIVITIES]
-    choices = [
-        f"WHEN {difference} = excess THEN struct('{name}' AS channel, {name} AS observed, usual_{name} AS usual)"
-        for name, difference in zip(ACTIVITIES, excesses)
-    ]
+    keys = ("square_id", "utc_hour")
+    usual = {f"usual_{name}": f"coalesce(avg(IF(is_anomaly, NULL, {name})), 0)" for name in ACTIVITIES}
+    peers = materialise(scored.groupBy(*keys).agg(*named(**COUNTS, **usual)).where("n_flagged > 0"))
+    flagged = scored.where("is_anomaly").select("record_id", *keys, *ACTIVITIES)
+
+    greatest_excess = f"greatest({list_sql(f'{name} - usual_{name}' for name in ACTIVITIES)})"
+    first_with_it = " ".join(
+        f"WHEN {name} - usual_{name} = excess THEN {struct_sql(channel=repr(name), observed=name, usual=mean)}"
+        for name, mean in zip(ACTIVITIES, usual)
+    )
     return (
-        join_lookup(scored.where("is_anomaly").select("record_id", *keys, *ACTIVITIES), materialise(peers), keys)
-        .selectExpr("*", "n_records - n_flagged AS n_peers", f"greatest({list_sql(excesses)}) AS excess")
-        .selectExpr("*", f"CASE {' '.join(choices)} END AS leading")
+        join_lookup(flagged, peers, keys)
+        .selectExpr("*", "n_records - n_flagged AS n_peers", f"{greatest_excess} AS excess")
+        .selectExpr("*", f"CASE {first_with_it} END AS leading")
         .select("record_id", *keys, "n_peers", "leading.*", "excess")
     )
 
@@ -128,35 +128,51 @@ def network_reach(scored: DataFrame, trailing_days: int = 7) -> DataFrame:
     Each date's sketch of flagged squares is merged into the following dates', so records are read once.
     Theta sketches depend only on the set of values, not on their order or repeats.
     """
-    sketched = {"squares": "square_id", "sources": "xxhash64(square_id, country)", "flagged_squares": "IF(is_anomaly, square_id, NULL)"}
-    own_date = [f"max(IF(days_later = 0, {name}, NULL)) AS {name}" for name in ("n_records", *sketched)]
+
+    def sketch(value: str) -> str:
+        return f"theta_sketch_agg({value}, {SKETCH_SIZE_LOG})"
+
+    days = scored.groupBy("utc_date").agg(
+        *named(
+            n_records="count(*)",
+            squares=f"theta_sketch_estimate({sketch('square_id')})",
+            sources=f"theta_sketch_estimate({sketch('xxhash64(square_id, country)')})",
+            flagged=sketch("IF(is_anomaly, square_id, NULL)"),
+        )
+    )
+    own_figures = {name: f"max(IF(days_later = 0, {name}, NULL))" for name in ("n_records", "squares", "sources")}
     return (
-        scored.groupBy("utc_date")
-        .agg(*exprs("count(*) AS n_records", *(f"theta_sketch_agg({value}, {SKETCH_SIZE_LOG}) AS {name}" for name, value in sketched.items())))
-        .selectExpr("utc_date", "n_records", "flagged_squares AS sketch", *(f"theta_sketch_estimate({name}) AS {name}" for name in sketched))
-        .selectExpr("*", f"explode(sequence(0, {trailing_days - 1})) AS days_later")
-        .groupBy(F.expr("date_add(utc_date, days_later) AS utc_date"))
-        .agg(*exprs(*own_date, f"theta_sketch_estimate(theta_union_agg(sketch, {SKETCH_SIZE_LOG})) AS flagged_squares_week"))
+        days.withColumn("days_later", F.expr(f"explode(sequence(0, {trailing_days - 1}))"))
+        .groupBy(*named(utc_date="date_add(utc_date, days_later)"))
+        .agg(
+            *named(
+                **own_figures,
+                flagged_squares="max(IF(days_later = 0, theta_sketch_estimate(flagged), NULL))",
+                flagged_squares_week=f"theta_sketch_estimate(theta_union_agg(flagged, {SKETCH_SIZE_LOG}))",
+            )
+        )
         .where("n_records IS NOT NULL")
     )
 
 
-def daily_rate_intervals(scored: DataFrame, resamples: int = 200, level: float = 0.95, seed: int = DEFAULT_SEED) -> DataFrame:
+def daily_rate_intervals(
+    scored: DataFrame, resamples: int = 200, level: float = 0.95, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Each date's share of flagged records, with a percentile bootstrap interval `rate_low` to `rate_high`.
 
     Among n records drawn with replacement, the number flagged is Binomial(n, rate). Resamples are drawn
     in that form from the date's counts, so their cost doesn't grow with the records.
     """
-    days = scored.groupBy("utc_date").agg(*exprs(*COUNTS)).selectExpr("*", "n_flagged / n_records AS flag_rate")
+    days = scored.groupBy("utc_date").agg(*named(**COUNTS)).selectExpr("*", FLAG_RATE)
     tails = [(1 - level) / 2, (1 + level) / 2]
 
     def add_intervals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bounds = np.empty((2, len(batch)))
+            low, high = np.empty((2, len(batch)))
             for place, day in enumerate(batch.to_pylist()):
                 rng = np.random.default_rng([seed, day["utc_date"].toordinal()])
                 rates = rng.binomial(day["n_records"], day["flag_rate"], resamples) / day["n_records"]
-                bounds[:, place] = np.quantile(rates, tails)
-            yield batch.append_column("rate_low", pa.array(bounds[0])).append_column("rate_high", pa.array(bounds[1]))
+                low[place], high[place] = np.quantile(rates, tails)
+            yield batch.append_column("rate_low", pa.array(low)).append_column("rate_high", pa.array(high))
 
     return days.mapInArrow(add_intervals, f"{days.schema.toDDL()}, rate_low double, rate_high double")

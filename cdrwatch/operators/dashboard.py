@@ -8,17 +8,16 @@ from pyspark.sql import functions as F
 
 from cdrwatch.functions.activity import channel_totals
 from cdrwatch.functions.clock import clock_label
-from cdrwatch.functions.draws import draw_index
+from cdrwatch.functions.draws import spread_index
 from cdrwatch.functions.messages import HIGHLIGHT_COLOR, geojson_point, marker_color
 from cdrwatch.functions.numbers import is_finite_sql, round_significant
-from cdrwatch.operators.joins import join_lookup
+from cdrwatch.operators.joins import MAX_BROADCAST_ROWS, join_lookup
 from cdrwatch.schema import DEFAULT_SEED
 from cdrwatch.sources.scratch import collect_bounded, local_rows
 
 # The map opens on the whole country for its first messages, and then stays on the city.
 WIDE_POOL, CITY_POOL = "wide", "city"
 WIDE_MESSAGES = 39
-MAX_PLACEHOLDERS = 500_000
 
 
 def activity_table(results: DataFrame, time_zone: str = "UTC") -> DataFrame:
@@ -47,27 +46,27 @@ def map_features(flagged: DataFrame, grid: DataFrame, key: str = "result_id") ->
 class Placeholders:
     """Stand-in map positions, for networks whose squares' real positions may not be shown."""
 
-    positions: list[tuple[str, int, float, float]]
+    positions: DataFrame
     pool_sizes: Counter
 
     @classmethod
     def load(cls, coordinates: DataFrame) -> "Placeholders":
-        """Read `pool, line_no, lat, lon` and number each pool's positions without gaps."""
-        rows = collect_bounded(coordinates.select("pool", "line_no", "lat", "lon"), MAX_PLACEHOLDERS, "positions")
+        """Read `pool, line_no, lat, lon` once, and number each pool's positions without gaps."""
+        rows = collect_bounded(coordinates.select("pool", "line_no", "lat", "lon"), MAX_BROADCAST_ROWS, "positions")
         positions, sizes = [], Counter()
         for pool, _, lat, lon in sorted(rows):
             positions.append((pool, sizes[pool], lat, lon))
             sizes[pool] += 1
-        return cls(positions, sizes)
+        schema = "pool string, _choice bigint, lat double, lon double"
+        return cls(local_rows(coordinates.sparkSession, positions, schema), sizes)
 
     def locate(self, rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
         """Add `pool` by the row's `seq`, and the `lat` and `lon` that its square always has in that pool."""
-        wide_size, city_size = (max(self.pool_sizes[pool], 1) for pool in (WIDE_POOL, CITY_POOL))
-        positions = local_rows(rows.sparkSession, self.positions, "pool string, _choice bigint, lat double, lon double")
-        chosen = rows.withColumns(
-            {
-                "pool": F.expr(f"IF(seq < {WIDE_MESSAGES}, '{WIDE_POOL}', '{CITY_POOL}')"),
-                "_choice": draw_index("square_id", f"IF(seq < {WIDE_MESSAGES}, {wide_size}, {city_size})", seed, "position"),
-            }
+        is_early = f"seq < {WIDE_MESSAGES}"
+        pool_size = f"greatest(IF({is_early}, {self.pool_sizes[WIDE_POOL]}, {self.pool_sizes[CITY_POOL]}), 1)"
+        return (
+            rows.withColumn("pool", F.expr(f"IF({is_early}, '{WIDE_POOL}', '{CITY_POOL}')"))
+            .withColumn("_choice", spread_index("coalesce(square_id, 0)", pool_size, seed, "position"))
+            .join(F.broadcast(self.positions), ["pool", "_choice"], "left")
+            .select(*rows.columns, "pool", "lat", "lon")
         )
-        return chosen.join(F.broadcast(positions), ["pool", "_choice"], "left").select(*rows.columns, "pool", "lat", "lon")

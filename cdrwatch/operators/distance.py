@@ -2,7 +2,7 @@
 
 import json
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -10,27 +10,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdrwatch.functions.numbers import squared_distance_sql
-from cdrwatch.functions.sql import double_sql, list_sql
+from cdrwatch.functions.sql import double_sql
 from cdrwatch.kernels.centres import nearest
 from cdrwatch.operators.features import feature_array
-from cdrwatch.operators.intervals import with_interval
-from cdrwatch.schema import HOURS_PER_DAY, POINT
+from cdrwatch.operators.shortlists import Centres, Shortlists
+from cdrwatch.schema import POINT
 from cdrwatch.sources.files import Files
 
 MODEL_FILE = "model.json"
 VERDICT = ("cluster_no", "error", "threshold", "is_anomaly")
 
-# The shortlist table: how finely totals are cut, and the sizes beyond which it is no longer worth using.
-FIRST_CUTS = 128
-CUT_REFINEMENTS = 3
-USUAL_SHORTLIST = 4
-MAX_SHORTLIST = 16
-MAX_SHORTLIST_CENTRES = 4_000
-MAX_SHORTLIST_MODELS = 64
-# A centre leaves a shortlist only when it loses by more than floating-point error could explain.
-CLEAR_LOSS = 1 + 1e-12
-FAR_TOTAL = 1e10
+Scaling = tuple[tuple[float, float], ...]
+
+
+def coordinates_sql(features: Sequence[str], scaling: Scaling | None) -> list[str]:
+    """A row's position: its features, in standard units if scaled. Scaling turns a constant feature into 0."""
+    if scaling is None:
+        return list(features)
+    return [
+        f"({feature} - {double_sql(mean)}) / {double_sql(spread)}" if spread else "0D"
+        for feature, (mean, spread) in zip(features, scaling)
+    ]
 
 
 @dataclass(frozen=True, eq=False)
@@ -44,27 +44,24 @@ class DistanceModel:
     cluster_nos: np.ndarray
     threshold: float = math.inf
     features: tuple[str, ...] = POINT
-    scaling: tuple[tuple[float, float], ...] | None = None
+    scaling: Scaling | None = None
 
     @classmethod
-    def from_centres(cls, centres, threshold: float = math.inf, features=POINT, scaling=None) -> "DistanceModel":
+    def from_centres(
+        cls,
+        centres: Sequence[Sequence[float]],
+        threshold: float = math.inf,
+        features: Sequence[str] = POINT,
+        scaling: Scaling | None = None,
+    ) -> "DistanceModel":
         """A model whose clusters are numbered from 0 in the order given."""
         positions = np.array(centres, dtype=float).reshape(-1, len(features))
         return cls(positions, np.arange(len(positions), dtype=np.int32), threshold, tuple(features), scaling)
 
     @property
-    def is_plain(self) -> bool:
-        """Whether the model works on unscaled (total, utc_hour) points."""
-        return self.features == POINT and self.scaling is None
-
-    def coordinates_sql(self) -> list[str]:
-        """A row's position among the centres. Scaling turns a constant feature into 0."""
-        if self.scaling is None:
-            return list(self.features)
-        return [
-            f"({feature} - {double_sql(mean)}) / {double_sql(spread)}" if spread else "0D"
-            for feature, (mean, spread) in zip(self.features, self.scaling)
-        ]
+    def coordinates(self) -> list[str]:
+        """SQL for a row's position among the centres."""
+        return coordinates_sql(self.features, self.scaling)
 
     def with_threshold(self, threshold: float) -> "DistanceModel":
         return replace(self, threshold=threshold)
@@ -86,6 +83,7 @@ class DistanceModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "DistanceModel":
+        """Read a saved model back, exactly."""
         document = json.loads(Files(spark).read_text(f"{folder}/{MODEL_FILE}"))
         threshold = math.inf if document["threshold"] is None else document["threshold"]
         scaling = document["scaling"] and tuple(map(tuple, document["scaling"]))
@@ -104,125 +102,46 @@ def score_by_model(points: DataFrame, models: Mapping[int, DistanceModel], model
     `is_anomaly`, which needs an error strictly above it. A row without a model gets nulls and isn't
     flagged. All models must share their features and scaling.
     """
-    models = {number: model for number, model in models.items() if len(model.centres)}
-    if not models:
-        scored = points.selectExpr("*", "int(NULL) AS cluster_no", "double(NULL) AS error", "double(NULL) AS threshold")
-    elif shortlists := _Shortlists.build(models):
-        scored = shortlists.score(points, model_no)
+    centres = {
+        number: Centres(model.centres, model.cluster_nos, model.threshold)
+        for number, model in models.items()
+        if len(model.centres)
+    }
+    if centres:
+        coordinates = next(iter(models.values())).coordinates
+        if tuple(coordinates) == POINT and (shortlists := Shortlists.build(centres)):
+            scored = shortlists.score(points, model_no)
+        else:
+            scored = _score_against_all_centres(points, coordinates, centres, model_no)
     else:
-        scored = _score_against_all_centres(points, models, model_no)
+        scored = points.selectExpr("*", "int(NULL) AS cluster_no", "double(NULL) AS error", "double(NULL) AS threshold")
     return scored.withColumn("is_anomaly", F.expr("coalesce(error > threshold, false)"))
 
 
-def with_verdicts(points: DataFrame, models: Mapping[str, DistanceModel]) -> DataFrame:
+def with_verdicts(points: DataFrame, models: Mapping[object, DistanceModel]) -> DataFrame:
     """Score every row with every model in one pass; each model's columns end in `_<its key>`."""
     for suffix, model in models.items():
         points = model.score(points).withColumnsRenamed({name: f"{name}_{suffix}" for name in VERDICT})
     return points
 
 
-def _possible_winners(centres: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-    """For each (interval of total, hour, centre), whether that centre can be the nearest there.
-
-    The difference between two centres' errors is linear in the total, so a centre that loses to the
-    same rival at both ends of an interval loses throughout it.
-    """
-    far = max(FAR_TOTAL, 4 * np.abs(centres).max())
-    ends = np.concatenate([[-far], cuts, [far]])
-    errors = (ends[:, None, None] - centres[:, 0]) ** 2 + (np.arange(HOURS_PER_DAY)[:, None] - centres[:, 1]) ** 2
-    winners = errors.argmin(axis=2)[..., None]
-
-    def loses(at: slice, to: slice) -> np.ndarray:
-        return errors[at] > np.take_along_axis(errors[at], winners[to], axis=2) * CLEAR_LOSS
-
-    low, high = slice(None, -1), slice(1, None)
-    return ~((loses(low, low) & loses(high, low)) | (loses(low, high) & loses(high, high)))
-
-
-@dataclass(frozen=True)
-class _Shortlists:
-    """The few centres that can be nearest in each cell of the (total, hour) plane.
-
-    Joining points to their cell and comparing some four distances instead of a hundred gives exactly
-    the same result, in generated JVM code.
-    """
-
-    cuts: np.ndarray
-    width: int
-    table: pa.Table
-
-    @classmethod
-    def build(cls, models: Mapping[int, DistanceModel]) -> "_Shortlists | None":
-        """The table for these models, or None if they don't suit one or it would be too large."""
-        centres = [model.centres for model in models.values()]
-        if len(models) > MAX_SHORTLIST_MODELS or sum(map(len, centres)) > MAX_SHORTLIST_CENTRES:
-            return None
-        if not all(model.is_plain for model in models.values()):
-            return None
-
-        totals = np.unique(np.concatenate(centres)[:, 0])
-        cuts = np.unique(totals[np.linspace(0, len(totals) - 1, FIRST_CUTS).astype(int)])
-        for refinements_left in range(CUT_REFINEMENTS, -1, -1):
-            possible = [_possible_winners(positions, cuts) for positions in centres]
-            widths = np.max([mask.sum(axis=2).max(axis=1) for mask in possible], axis=0)
-            crowded = widths[1:-1] > USUAL_SHORTLIST
-            if not (refinements_left and crowded.any()):
-                break
-            cuts = np.union1d(cuts, ((cuts[:-1] + cuts[1:]) / 2)[crowded])
-        width = max(int(widths.max()), USUAL_SHORTLIST)
-        if width > MAX_SHORTLIST:
-            return None
-        tables = [cls._rows(number, model, mask, width) for (number, model), mask in zip(models.items(), possible)]
-        return cls(cuts, width, pa.concat_tables(tables))
-
-    @staticmethod
-    def _rows(model_no: int, model: DistanceModel, possible: np.ndarray, width: int) -> pa.Table:
-        """One row per cell, its shortlist in order of cluster number and padded with the last entry."""
-        possible = possible.reshape(-1, len(model.centres))
-        listed, counts = np.nonzero(possible)[1], possible.sum(axis=1)
-        columns = {
-            "_cell": model_no * len(possible) + np.arange(len(possible)),
-            "threshold": np.full(len(possible), float(model.threshold)),
-        }
-        for place in range(width):
-            chosen = listed[counts.cumsum() - counts + np.minimum(place, counts - 1)]
-            columns[f"_cluster_{place}"] = model.cluster_nos[chosen].astype(np.int32)
-            columns[f"_total_{place}"], columns[f"_hour_{place}"] = model.centres[chosen].T
-        return pa.table(columns)
-
-    def score(self, points: DataFrame, model_no: str) -> DataFrame:
-        kept = [f"`{name}`" for name in points.columns]
-        places = range(self.width)
-        cell = f"(bigint({model_no}) * {len(self.cuts) + 1} + _interval) * {HOURS_PER_DAY} + utc_hour"
-        errors = [f"{squared_distance_sql(POINT, [f'_total_{n}', f'_hour_{n}'])} AS _error_{n}" for n in places]
-        least = f"least({list_sql(f'_error_{n}' for n in places)})"
-        winner = " ".join(f"WHEN _error_{n} = error THEN _cluster_{n}" for n in places)
-        shortlists = F.broadcast(points.sparkSession.createDataFrame(self.table))
-        return (
-            with_interval(points, "total", self.cuts, "_interval")
-            .join(shortlists, F.expr(f"_cell = {cell}"), "left")
-            .selectExpr("*", *errors)
-            .selectExpr("*", f"{least} AS error")
-            .selectExpr(*kept, f"CASE {winner} END AS cluster_no", "error", "threshold")
-        )
-
-
-def _score_against_all_centres(points: DataFrame, models: Mapping[int, DistanceModel], model_no: str) -> DataFrame:
-    """Compare Arrow batches with every centre, for any features and any number of models."""
-    coordinates = next(iter(models.values())).coordinates_sql()
+def _score_against_all_centres(
+    points: DataFrame, coordinates: Sequence[str], models: Mapping[int, Centres], model_no: str
+) -> DataFrame:
+    """Compare Arrow batches with every centre, which works for any features and any number of models."""
 
     @F.arrow_udf("cluster_no int, error double, threshold double")
     def verdict(model_nos: pa.Array, vectors: pa.Array) -> pa.Array:
         numbers = model_nos.to_numpy(zero_copy_only=False)
         positions = vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(coordinates))
-        cluster_nos, errors, thresholds = np.zeros((3, len(positions)))
-        known = np.zeros(len(positions), dtype=bool)
+        cluster_nos = np.zeros(len(positions), dtype=np.int32)
+        errors, thresholds = np.full((2, len(positions)), np.nan)
         for number in models.keys() & set(np.unique(numbers)):
             model, rows = models[number], numbers == number
-            chosen, errors[rows] = nearest(positions[rows], model.centres)
-            cluster_nos[rows], thresholds[rows], known[rows] = model.cluster_nos[chosen], model.threshold, True
-        columns = [cluster_nos.astype(np.int32), errors, thresholds]
-        return pa.StructArray.from_arrays([pa.array(column, mask=~known) for column in columns], VERDICT[:3])
+            chosen, errors[rows] = nearest(positions[rows], model.positions)
+            cluster_nos[rows], thresholds[rows] = model.cluster_nos[chosen], model.threshold
+        columns = [pa.array(column, mask=np.isnan(errors)) for column in (cluster_nos, errors, thresholds)]
+        return pa.StructArray.from_arrays(columns, ["cluster_no", "error", "threshold"])
 
     scored = points.withColumn("_verdict", verdict(F.expr(f"bigint({model_no})"), feature_array(coordinates)))
     return scored.selectExpr("*", "_verdict.*").drop("_verdict")

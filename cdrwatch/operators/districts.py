@@ -1,5 +1,7 @@
 """A small distance detector for every district."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -7,37 +9,35 @@ from pyspark.sql import functions as F
 
 from cdrwatch.kernels.centres import lloyd_until_still, nearest
 from cdrwatch.operators.distance import DistanceModel
-from cdrwatch.operators.joins import join_lookup
-from cdrwatch.operators.kmeans import MAX_ITERATIONS, MOTIONLESS, settle
+from cdrwatch.operators.joins import MAX_BROADCAST_ROWS, join_lookup
+from cdrwatch.operators.kmeans import MAX_ITERATIONS
+from cdrwatch.operators.lloyd import settle
 from cdrwatch.operators.partitions import task_count
 from cdrwatch.schema import POINT
 from cdrwatch.sources.scratch import cached, collect_bounded, local_rows, materialise
 
-# Where every district's centres start: quiet night, and light, medium and heavy daytime load.
+# Where every district's centres start: a quiet night, and light, medium and heavy daytime loads.
 STARTING_CENTRES = ((50.0, 3.0), (400.0, 12.0), (1200.0, 15.0), (3000.0, 18.0))
 MAX_TASK_POINTS = 4_000_000
-MAX_LARGE_DISTRICTS = 1_000_000
 
-_SCHEMA = (
-    "district string, cluster_no int, centre_total double, centre_hour double, "
-    "n_records bigint, cost double, threshold double"
-)
+_SCHEMA = """district string, cluster_no int, centre_total double, centre_hour double,
+             n_records bigint, cost double, threshold double"""
 
 
 def _fit_in_tasks(points: DataFrame, start: np.ndarray, max_iterations: int, tasks: int) -> DataFrame:
     def fit_district(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         positions = np.column_stack([rows[feature].to_numpy() for feature in POINT])
-        centres = lloyd_until_still(positions, start, max_iterations)
+        centres, k = lloyd_until_still(positions, start, max_iterations), len(start)
         chosen, errors = nearest(positions, centres)
         return pa.table(
             {
-                "district": pa.repeat(key[0], len(centres)),
-                "cluster_no": np.arange(len(centres), dtype=np.int32),
+                "district": pa.repeat(key[0], k),
+                "cluster_no": np.arange(k, dtype=np.int32),
                 "centre_total": centres[:, 0],
                 "centre_hour": centres[:, 1],
-                "n_records": np.bincount(chosen, minlength=len(centres)),
-                "cost": np.bincount(chosen, errors, len(centres)),
-                "threshold": np.full(len(centres), errors.max()),
+                "n_records": np.bincount(chosen, minlength=k),
+                "cost": np.bincount(chosen, errors, minlength=k),
+                "threshold": np.full(k, errors.max()),
             }
         )
 
@@ -47,9 +47,9 @@ def _fit_in_tasks(points: DataFrame, start: np.ndarray, max_iterations: int, tas
 def _fit_across_tasks(points: DataFrame, districts: list[str], start: np.ndarray, max_iterations: int) -> DataFrame:
     spark = points.sparkSession
     numbers = local_rows(spark, enumerate(districts), "model_no int, district string")
+    models = dict.fromkeys(range(len(districts)), DistanceModel.from_centres(start))
     with cached(points.join(F.broadcast(numbers), "district").select("model_no", *POINT)) as numbered:
-        models = dict.fromkeys(range(len(districts)), DistanceModel.from_centres(start))
-        fits = settle(numbered, models, max_iterations, MOTIONLESS)
+        fits = settle(numbered, models, max_iterations)
     rows = [
         (districts[number], cluster_no, *centre, int(fit.sizes[cluster_no]), fit.costs[cluster_no], fit.max_error)
         for number, fit in fits.items()
@@ -61,23 +61,22 @@ def _fit_across_tasks(points: DataFrame, districts: list[str], start: np.ndarray
 def fit_per_district(
     points: DataFrame,
     grid: DataFrame,
-    start=STARTING_CENTRES,
+    start: Sequence[Sequence[float]] = STARTING_CENTRES,
     max_iterations: int = MAX_ITERATIONS,
     max_task_points: int = MAX_TASK_POINTS,
 ) -> DataFrame:
     """Run Lloyd's iteration for each district until no centre moves; one row per district and centre.
 
-    `threshold` is the district's largest error. A district of ordinary size is fitted inside one task,
-    so all its iterations cost one shuffle. Larger ones are fitted together, one pass per iteration.
+    `threshold` is the district's largest error. Districts are counted first. One of ordinary size is
+    fitted inside a task, so all its iterations cost one shuffle. Larger ones stay spread over the
+    cluster and are fitted together, with a pass per iteration.
     """
-    start = np.array(start, dtype=float)
+    centres = np.array(start, dtype=float)
     districts = grid.where("district IS NOT NULL").select("square_id", "district")
-    located = materialise(join_lookup(points.select("square_id", *POINT), districts, ["square_id"]).drop("square_id"))
-    sizes = located.groupBy("district").count()
-    large = [row.district for row in collect_bounded(sizes.where(f"count > {max_task_points}"), MAX_LARGE_DISTRICTS, "large districts")]
+    located = materialise(join_lookup(points, districts, ["square_id"]).select("district", *POINT))
+    oversized = located.groupBy("district").count().where(f"count > {max_task_points}")
+    large = [row.district for row in collect_bounded(oversized, MAX_BROADCAST_ROWS, "large districts")]
 
     tasks = task_count(points.sparkSession, located.count())
-    if not large:
-        return _fit_in_tasks(located, start, max_iterations, tasks)
-    ordinary = _fit_in_tasks(located.where(~F.col("district").isin(large)), start, max_iterations, tasks)
-    return ordinary.unionByName(_fit_across_tasks(located, large, start, max_iterations))
+    fitted = _fit_in_tasks(located.where(~F.col("district").isin(large)), centres, max_iterations, tasks)
+    return fitted.unionByName(_fit_across_tasks(located, large, centres, max_iterations)) if large else fitted

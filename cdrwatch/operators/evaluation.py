@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cdrwatch.functions.sql import exprs, list_sql
+from cdrwatch.functions.sql import list_sql, named, struct_sql
 from cdrwatch.kernels.centres import squared_distances
 from cdrwatch.operators.distance import DistanceModel, with_verdicts
 from cdrwatch.operators.features import with_point
@@ -15,33 +15,45 @@ from cdrwatch.operators.forest import ForestModel
 from cdrwatch.schema import POINT
 from cdrwatch.sources.scratch import local_rows
 
+SPIKE_BOOSTS = (256, 1_024, 4_096, 65_536)
+SPIKE_ONE_IN = 97
+
 
 def model_costs(points: DataFrame, models: Mapping[str, DistanceModel]) -> DataFrame:
-    """Per model, from one pass: its summed error, its worst record, and the rows its threshold flags."""
-    scored = with_verdicts(points.select("record_id", *POINT), {str(n): model for n, model in enumerate(models.values())})
+    """Per model, from one pass: its summed error, its worst record, and the rows that its threshold flags."""
+    numbered = dict(enumerate(models.values()))
     summaries = [
-        f"""struct({n} AS model_no, {len(model.centres)} AS n_centres, count(*) AS n_records, sum(error_{n}) AS wssse,
-                   max(error_{n}) AS max_error, min(struct(-error_{n}, record_id)).record_id AS worst_record_id,
-                   count_if(is_anomaly_{n}) AS n_flagged)"""
-        for n, model in enumerate(models.values())
+        struct_sql(
+            n_centres=len(model.centres),
+            n_records="count(*)",
+            wssse=f"sum(error_{number})",
+            max_error=f"max(error_{number})",
+            worst_record_id=f"min(struct(-error_{number}, record_id)).record_id",
+            n_flagged=f"count_if(is_anomaly_{number})",
+        )
+        for number, model in numbered.items()
     ]
-    rows = scored.selectExpr(f"array({list_sql(summaries)}) AS models").selectExpr("inline(models)")
-    return rows.select(F.get(F.lit(list(models)), "model_no").alias("model_name"), *rows.columns[1:])
+    return (
+        with_verdicts(points.select("record_id", *POINT), numbered)
+        .selectExpr(f"array({list_sql(summaries)}) AS summaries")
+        .selectExpr("posexplode(summaries) AS (number, summary)")
+        .select(F.get(F.lit(list(models)), "number").alias("model_name"), "summary.*")
+    )
 
 
 def compare_models(points: DataFrame, v1: DistanceModel, v2: DistanceModel) -> DataFrame:
     """For each pair of clusters, the rows that move from one to the other, with their flags and costs."""
     return (
         with_verdicts(points.select(*POINT), {"v1": v1, "v2": v2})
-        .groupBy(*exprs("cluster_no_v1 AS cluster_v1", "cluster_no_v2 AS cluster_v2"))
+        .groupBy(*named(cluster_v1="cluster_no_v1", cluster_v2="cluster_no_v2"))
         .agg(
-            *exprs(
-                "count(*) AS n_records",
-                "count_if(is_anomaly_v1 AND is_anomaly_v2) AS n_both",
-                "count_if(is_anomaly_v1 AND NOT is_anomaly_v2) AS n_v1_only",
-                "count_if(is_anomaly_v2 AND NOT is_anomaly_v1) AS n_v2_only",
-                "sum(error_v1) AS cost_v1",
-                "sum(error_v2) AS cost_v2",
+            *named(
+                n_records="count(*)",
+                n_both="count_if(is_anomaly_v1 AND is_anomaly_v2)",
+                n_v1_only="count_if(is_anomaly_v1 AND NOT is_anomaly_v2)",
+                n_v2_only="count_if(is_anomaly_v2 AND NOT is_anomaly_v1)",
+                cost_v1="sum(error_v1)",
+                cost_v2="sum(error_v2)",
             )
         )
     )
@@ -53,12 +65,12 @@ def detector_agreement(points: DataFrame, model: DistanceModel, forest: ForestMo
         forest.score(model.score(points.select(*POINT)))
         .groupBy("utc_hour")
         .agg(
-            *exprs(
-                "count(*) AS n_records",
-                "count_if(is_anomaly AND prediction = 0) AS n_both",
-                "count_if(is_anomaly AND prediction = 1) AS n_distance_only",
-                "count_if(NOT is_anomaly AND prediction = 0) AS n_forest_only",
-                "count_if(NOT is_anomaly AND prediction = 1) AS n_neither",
+            *named(
+                n_records="count(*)",
+                n_both="count_if(is_anomaly AND prediction = 0)",
+                n_distance_only="count_if(is_anomaly AND prediction = 1)",
+                n_forest_only="count_if(NOT is_anomaly AND prediction = 0)",
+                n_neither="count_if(NOT is_anomaly AND prediction = 1)",
             )
         )
     )
@@ -68,30 +80,38 @@ def daily_class_counts(classified: DataFrame) -> DataFrame:
     """Per date and `prediction`, the rows and their share of the date."""
     return (
         classified.groupBy("utc_date", "prediction")
-        .agg(F.expr("count(*) AS n_records"))
+        .agg(*named(n_records="count(*)"))
         .selectExpr("*", "sum(n_records) OVER (PARTITION BY utc_date) AS n_scored")
         .selectExpr("*", "n_records / n_scored AS share")
     )
 
 
 def cluster_profile(scored: DataFrame, model: DistanceModel) -> DataFrame:
-    """For each centre, empty ones included: its size, squares, mean point, errors and commonest country."""
-    sums = {"n": "count(*)", "totals": "sum(total)", "hours": "sum(utc_hour)", "errors": "sum(error)", "worst": "max(error)"}
-    # Each record is counted once under its square and once under its country, which doubles sums and counts alike.
-    profiles = (
-        scored.groupingSets([["cluster_no", "square_id"], ["cluster_no", "country"]], "cluster_no", "square_id", "country")
-        .agg(*exprs("grouping(country) = 0 AS by_country", *(f"{value} AS {name}" for name, value in sums.items())))
-        .groupBy("cluster_no")
-        .agg(
-            *exprs(
-                "sum(IF(by_country, n, 0)) AS n_records",
-                "count_if(NOT by_country) AS n_squares",
-                "sum(totals) / sum(n) AS mean_total",
-                "sum(hours) / sum(n) AS mean_hour",
-                "sum(errors) / sum(n) AS mean_error",
-                "max(worst) AS max_error",
-                "min(IF(by_country, struct(-n, country), NULL)).country AS top_country",
-            )
+    """For each centre, empty ones included: its size, squares, mean point, errors and commonest country.
+
+    One pass counts each record once under its square and once under its country. That doubles sums
+    and counts alike, so the means aren't affected.
+    """
+    groupings = [["cluster_no", "square_id"], ["cluster_no", "country"]]
+    parts = scored.groupingSets(groupings, "cluster_no", "square_id", "country").agg(
+        *named(
+            by_country="grouping(country) = 0",
+            n="count(*)",
+            totals="sum(total)",
+            hours="sum(utc_hour)",
+            errors="sum(error)",
+            max_error="max(error)",
+        )
+    )
+    profiles = parts.groupBy("cluster_no").agg(
+        *named(
+            n_records="sum(IF(by_country, n, 0))",
+            n_squares="count_if(NOT by_country)",
+            mean_total="sum(totals) / sum(n)",
+            mean_hour="sum(hours) / sum(n)",
+            mean_error="sum(errors) / sum(n)",
+            max_error="max(max_error)",
+            top_country="min(IF(by_country, struct(-n, country), NULL)).country",
         )
     )
     centres = local_rows(scored.sparkSession, zip(model.cluster_nos.tolist()), "cluster_no int")
@@ -107,15 +127,15 @@ def cluster_drift(history: DataFrame, live: DataFrame) -> DataFrame:
     sizes = dict(history.groupBy("cluster_no").count().collect())
     n_history = sum(sizes.values())
     shares = [(number, size / n_history) for number, size in sizes.items()]
-    usual = local_rows(live.sparkSession, shares, "cluster_no int, usual_share double")
+    one_per_centre = local_rows(live.sparkSession, shares, "cluster_no int, usual_share double")
     drift = "least(sum(greatest(share - coalesce(usual_share, 0), 0)), 1)" if sizes else "double(NULL)"
     return (
         live.groupBy("utc_date", "cluster_no")
-        .agg(*exprs("count(*) AS n", "sum(error) AS cost"))
+        .agg(*named(n="count(*)", cost="sum(error)"))
         .selectExpr("*", "n / sum(n) OVER (PARTITION BY utc_date) AS share")
-        .join(F.broadcast(usual), "cluster_no", "left")
+        .join(F.broadcast(one_per_centre), "cluster_no", "left")
         .groupBy("utc_date")
-        .agg(*exprs("sum(n) AS n_messages", "sum(cost) / sum(n) AS mean_error", f"{drift} AS drift"))
+        .agg(*named(n_messages="sum(n)", mean_error="sum(cost) / sum(n)", drift=drift))
     )
 
 
@@ -123,16 +143,18 @@ def silhouette(scored: DataFrame) -> DataFrame:
     """The mean silhouette under squared distances for each non-empty cluster, and `overall`.
 
     A point's mean squared distance to a cluster is its squared distance to the cluster's mean plus the
-    cluster's variance, so two passes do instead of all pairs of rows.
+    cluster's variance, so two passes do instead of all pairs of rows. Each collects a row per centre.
     """
-    moments = ("count(*)", "var_pop(total) + var_pop(utc_hour)", "avg(total)", "avg(utc_hour)")
-    clusters = np.array(sorted(scored.groupBy("cluster_no").agg(*exprs(*moments)).collect()), dtype=float).reshape(-1, 5)
-    numbers, sizes, variances, means = clusters[:, 0], clusters[:, 1], clusters[:, 2], clusters[:, 3:]
+    moments = named(
+        size="count(*)", variance="var_pop(total) + var_pop(utc_hour)", total="avg(total)", hour="avg(utc_hour)"
+    )
+    clusters = scored.groupBy("cluster_no").agg(*moments).toArrow().sort_by("cluster_no")
+    numbers, sizes, variances, *axes = (column.to_numpy() for column in clusters.columns)
+    means = np.column_stack(axes)
 
     @F.arrow_udf("double")
     def width(cluster_no: pa.Array, total: pa.Array, hour: pa.Array) -> pa.Array:
-        own = numbers.searchsorted(cluster_no.to_numpy())
-        rows = np.arange(len(own))
+        rows, own = np.arange(len(cluster_no)), numbers.searchsorted(cluster_no.to_numpy())
         distances = squared_distances(np.column_stack([total.to_numpy(), hour.to_numpy()]), means) + variances
         inside = distances[rows, own] * sizes[own] / np.maximum(sizes[own] - 1, 1)
         distances[rows, own] = np.inf
@@ -141,31 +163,31 @@ def silhouette(scored: DataFrame) -> DataFrame:
         defined = (sizes[own] > 1) & np.isfinite(outside) & (larger > 0)
         return pa.array(np.divide(outside - inside, larger, out=np.zeros(len(own)), where=defined))
 
-    # The window runs in one task, over one row per centre.
-    return (
-        scored.withColumn("width", width("cluster_no", *POINT))
-        .groupBy("cluster_no")
-        .agg(*exprs("count(*) AS n_records", "avg(width) AS silhouette"))
-        .selectExpr("*", "sum(n_records * silhouette) OVER () / sum(n_records) OVER () AS overall")
-    )
+    widths = scored.groupBy("cluster_no").agg(F.count("*"), F.avg(width("cluster_no", *POINT))).collect()
+    overall = sum(size * mean for _, size, mean in widths) / max(sizes.sum(), 1)
+    schema = "cluster_no int, n_records bigint, silhouette double, overall double"
+    return local_rows(scored.sparkSession, [(*cluster, overall) for cluster in widths], schema)
 
 
 def spike_recall(
-    records: DataFrame, model: DistanceModel, boosts: Sequence[int] = (256, 1_024, 4_096, 65_536), one_in: int = 97
+    records: DataFrame, model: DistanceModel, boosts: Sequence[int] = SPIKE_BOOSTS, one_in: int = SPIKE_ONE_IN
 ) -> DataFrame:
     """A drill: add each boost to the internet activity of every `one_in`-th record id, and count what is caught.
 
-    All records are scored; those left alone give the rate of false alarms to set against the recall.
+    All records are scored; those left alone give the false alarms to set against the recall.
     """
-    trials = records.selectExpr("*", f"explode(IF(record_id % {one_in} = 0, array({list_sql(boosts)}), array(NULL))) AS boost")
-    scored = model.score(with_point(trials.withColumn("internet", F.expr("internet + coalesce(boost, 0)"))))
+    boost = f"explode(IF(record_id % {one_in} = 0, array({list_sql(boosts)}), array(NULL)))"
+    trials = records.withColumn("boost", F.expr(boost)).withColumn("internet", F.expr("internet + coalesce(boost, 0)"))
     outcomes = [
-        f"struct({boost} AS boost, count_if(boost = {boost}) AS n_planted, count_if(boost = {boost} AND is_anomaly) AS n_caught)"
-        for boost in boosts
+        struct_sql(
+            boost=size,
+            n_planted=f"count_if(boost = {size})",
+            n_caught=f"count_if(boost = {size} AND is_anomaly)",
+            recall=f"avg(IF(boost = {size}, int(is_anomaly), NULL))",
+            n_others="count_if(boost IS NULL)",
+            n_others_flagged="count_if(boost IS NULL AND is_anomaly)",
+        )
+        for size in boosts
     ]
-    others = ("count_if(boost IS NULL) AS n_others", "count_if(boost IS NULL AND is_anomaly) AS n_others_flagged")
-    return (
-        scored.selectExpr(f"array({list_sql(outcomes)}) AS outcomes", *others)
-        .selectExpr("inline(outcomes)", "n_others", "n_others_flagged")
-        .selectExpr("boost", "n_planted", "n_caught", "try_divide(n_caught, n_planted) AS recall", "n_others", "n_others_flagged")
-    )
+    scored = model.score(with_point(trials))
+    return scored.selectExpr(f"array({list_sql(outcomes)}) AS outcomes").selectExpr("inline(outcomes)")

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdrwatch.functions.sql import double_sql
+from cdrwatch.functions.sql import double_sql, quoted
 from cdrwatch.kernels.trees import grown_tree_surface, stored_tree_surface
 from cdrwatch.operators.contrast import ANOMALY_CUTOFF, contrast_cells
 from cdrwatch.operators.intervals import quantile_cuts, with_interval
@@ -88,7 +88,7 @@ class ForestModel:
         return (
             with_interval(points, "total", self.upper_totals[:-1], "_interval")
             .join(grid, "_interval", "left")
-            .selectExpr(*(f"`{name}`" for name in points.columns), "hourly_votes_0[utc_hour] AS votes_0")
+            .selectExpr(*quoted(points.columns), "hourly_votes_0[utc_hour] AS votes_0")
             .selectExpr("*", f"votes_0 / {self.n_trees} AS score")
             .selectExpr("*", f"int(score < {double_sql(cutoff)}) AS prediction")
         )
@@ -104,7 +104,9 @@ class ForestModel:
         return cls(np.array(upper_totals), np.array(votes_0), n_trees[0])
 
 
-def grow_forest(points: DataFrame, settings: ForestSettings = ForestSettings(), seed: int = DEFAULT_SEED) -> ForestModel:
+def grow_forest(
+    points: DataFrame, settings: ForestSettings = ForestSettings(), seed: int = DEFAULT_SEED
+) -> ForestModel:
     """Train a Gini random forest to tell the points from as many synthetic ones.
 
     Spark counts both kinds in at most `max_bins` x 24 cells, and the trees grow from those counts in

@@ -3,15 +3,14 @@
 import itertools
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cdrwatch.functions.clock import floor_time_sql
-from cdrwatch.functions.sql import exprs, list_sql
+from cdrwatch.functions.sql import list_sql, named, struct_sql
 from cdrwatch.operators.components import MAX_TASK_EDGES, connected_components
 from cdrwatch.schema import SLOT_MS
 from cdrwatch.sources.scratch import materialise
 
-CELL = ("x", "y", "slot")
+CELL = ["x", "y", "slot"]
 # Half of a cell's 26 neighbours; the other half reach it from their side.
 FORWARD_STEPS = [step for step in itertools.product((-1, 0, 1), repeat=len(CELL)) if step > (0, 0, 0)]
 
@@ -24,35 +23,34 @@ def hotspots(scored: DataFrame, grid: DataFrame, max_task_edges: int = MAX_TASK_
     """
     parts = materialise(
         scored.where("is_anomaly")
-        .groupBy("square_id", F.expr(f"{floor_time_sql('time_ms', SLOT_MS)} div {SLOT_MS} AS slot"))
+        .groupBy("square_id", *named(slot=f"{floor_time_sql('time_ms', SLOT_MS)} div {SLOT_MS}"))
         .agg(
-            *exprs(
-                "min(record_id) AS first_record_id",
-                "count(*) AS n_records",
-                "min(time_ms) AS first_ms",
-                "max(time_ms) AS last_ms",
-                "max(error) AS max_error",
+            *named(
+                first_record_id="min(record_id)",
+                n_records="count(*)",
+                first_ms="min(time_ms)",
+                last_ms="max(time_ms)",
+                max_error="max(error)",
             )
         )
         .join(grid.selectExpr("square_id", "bigint(grid_x) AS x", "bigint(grid_y) AS y"), "square_id")
     )
-    cells = parts.groupBy(*CELL).agg(F.expr("min(first_record_id) AS node"))
-    neighbours = list_sql(f"struct(x + {dx} AS x, y + {dy} AS y, slot + {dt} AS slot)" for dx, dy, dt in FORWARD_STEPS)
-    edges = cells.selectExpr("node AS source", f"inline(array({neighbours}))").join(
-        cells.withColumnRenamed("node", "target"), list(CELL)
-    )
+    cells = parts.groupBy(*CELL).agg(*named(node="min(first_record_id)"))
+    neighbours = [struct_sql(x=f"x + {dx}", y=f"y + {dy}", slot=f"slot + {dt}") for dx, dy, dt in FORWARD_STEPS]
+    probes = cells.selectExpr("node AS source", f"inline(array({list_sql(neighbours)}))")
+    edges = probes.join(cells.withColumnRenamed("node", "target"), CELL)
     labelled = cells.join(connected_components(edges, max_task_edges), "node", "left")
     return (
-        parts.join(labelled, list(CELL))
-        .groupBy(F.expr("coalesce(component, node) AS hotspot"))
+        parts.join(labelled, CELL)
+        .groupBy(*named(hotspot="coalesce(component, node)"))
         .agg(
-            *exprs(
-                "min(first_record_id) AS hotspot_id",
-                "sum(n_records) AS n_records",
-                "count(DISTINCT square_id) AS n_squares",
-                "min(first_ms) AS first_ms",
-                "max(last_ms) AS last_ms",
-                "max(max_error) AS max_error",
+            *named(
+                hotspot_id="min(first_record_id)",
+                n_records="sum(n_records)",
+                n_squares="count(DISTINCT square_id)",
+                first_ms="min(first_ms)",
+                last_ms="max(last_ms)",
+                max_error="max(max_error)",
             )
         )
         .drop("hotspot")

@@ -22,8 +22,8 @@ def quantile_cuts(rows: DataFrame, columns: Sequence[str], intervals: int) -> di
         return dict.fromkeys(columns, np.empty(0))
     shares = array_sql((place / intervals for place in range(1, intervals)), "double")
     accuracy = max(intervals, MIN_SKETCH_ACCURACY)
-    found = rows.selectExpr(*(f"percentile_approx(double({column}), {shares}, {accuracy})" for column in columns)).first()
-    return {column: np.unique(cuts or []) for column, cuts in zip(columns, found)}
+    sketches = [f"percentile_approx(double({column}), {shares}, {accuracy}) AS {column}" for column in columns]
+    return {column: np.unique(cuts or []) for column, cuts in rows.selectExpr(*sketches).first().asDict().items()}
 
 
 def with_interval(rows: DataFrame, value: str, cuts: np.ndarray, name: str) -> DataFrame:

@@ -1,38 +1,36 @@
 """Fitting distance models with k-means.
 
-Plain k-means reads every row in each of up to 100 iterations. Here the early iterations run on a
-weighted summary of bounded size, which one pass builds from all rows. Lloyd's iteration then continues
-on the rows themselves until it has settled. That usually takes one or two passes, and the last also
-yields the cost and the threshold.
+Plain k-means, MLlib's included, reads every row in each of up to 100 iterations. Here the early
+iterations run on a weighted summary of bounded size, which one pass builds from all rows. Lloyd's
+iteration then continues on the rows themselves until it has settled. That usually takes one or two
+passes, and the last also yields the cost and the threshold.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cdrwatch.functions.numbers import log_bin, squared_distance_sql
-from cdrwatch.functions.sql import double_sql, exprs, list_sql
-from cdrwatch.kernels.centres import move_to_means, weighted_kmeans
-from cdrwatch.operators.distance import DistanceModel, score_by_model
+from cdrwatch.functions.sql import double_sql, list_sql, named
+from cdrwatch.kernels.centres import weighted_kmeans
+from cdrwatch.operators.distance import DistanceModel, coordinates_sql
 from cdrwatch.operators.features import feature_array
-from cdrwatch.operators.quantiles import exact_quantiles
+from cdrwatch.operators.lloyd import Fit, measure, settle
 from cdrwatch.schema import DEFAULT_SEED, POINT
 from cdrwatch.sources.scratch import cached, local_rows
 
 DEFAULT_CENTRES = 100
 MAX_ITERATIONS = 100
 
-# A fit has settled when one more move would save at most this share of its cost.
-SETTLED = 5e-3
-SUMMARY_SETTLED = 2e-4
-# Smaller savings are the noise of adding doubles in another order: no centre moves.
-MOTIONLESS = 1e-24
+# Iterations stop once another would save at most this share of the cost.
+ROWS_TOLERANCE = 5e-3
+SUMMARY_TOLERANCE = 2e-4
 
-# A summary gets this share of the iterations. Small ones are clustered several times over, keeping the best.
+# A summary gets this share of the iterations. Small ones are clustered several times, keeping the best.
 SUMMARY_ITERATION_SHARE = 0.8
 MAX_TRIES = 10
 DISTANCES_PER_TRY = 100_000
@@ -49,173 +47,105 @@ MAX_GRID_CELLS = 1_000_000
 
 CORESET_POINTS = 40_000
 
+CentreCount = Callable[[int], int]
 
-@dataclass(frozen=True, eq=False)
-class Fit:
-    """A model and, for each of its centres, the count, errors and coordinate sums of the nearest rows."""
-
-    model: DistanceModel
-    sizes: np.ndarray
-    costs: np.ndarray
-    max_errors: np.ndarray
-    sums: np.ndarray
-
-    @property
-    def n_rows(self) -> int:
-        return int(self.sizes.sum())
-
-    @property
-    def cost(self) -> float:
-        """The within-set sum of squared errors."""
-        return float(self.costs.sum())
-
-    @property
-    def max_error(self) -> float:
-        return float(self.max_errors.max(initial=0.0))
-
-    def detector(self) -> DistanceModel:
-        """The model with the largest error as its threshold, so that it flags none of these rows."""
-        return self.model.with_threshold(self.max_error)
-
-    def moved(self) -> DistanceModel:
-        """The model with each centre at the mean of its rows; a centre without rows stays."""
-        return replace(self.model, centres=move_to_means(self.model.centres, self.sizes, self.sums))
-
-    def has_settled(self, tolerance: float) -> bool:
-        saving = self.sizes @ ((self.moved().centres - self.model.centres) ** 2).sum(axis=1)
-        return saving <= tolerance * self.cost
-
-    def clusters(self, spark: SparkSession) -> DataFrame:
-        """One row per centre: `cluster_no, centre, n_records, cost, max_error`."""
-        columns = {
-            "cluster_no": pa.array(self.model.cluster_nos, pa.int32()),
-            "centre": pa.array(self.model.centres.tolist(), pa.list_(pa.float64())),
-            "n_records": self.sizes,
-            "cost": self.costs,
-            "max_error": self.max_errors,
-        }
-        return spark.createDataFrame(pa.table(columns))
-
-
-def summarise_clusters(scored: DataFrame, models: Mapping[int, DistanceModel], model_no: str) -> dict[int, Fit]:
-    """Sum up rows that the models have scored. One row per centre is collected."""
-    fits = {}
-    for number, model in models.items():
-        k = len(model.centres)
-        fits[number] = Fit(model, np.zeros(k, np.int64), np.zeros(k), np.zeros(k), np.zeros(model.centres.shape))
-    if not fits:
-        return fits
-    sums = [f"sum({axis})" for axis in next(iter(models.values())).coordinates_sql()]
-    clusters = scored.groupBy(F.expr(f"{model_no} AS _model_no"), "cluster_no")
-    for number, cluster_no, *totals in clusters.agg(*exprs("count(*)", "sum(error)", "max(error)", *sums)).collect():
-        if cluster_no is not None:
-            fit = fits[number]
-            place = fit.model.cluster_nos.searchsorted(cluster_no)
-            fit.sizes[place], fit.costs[place], fit.max_errors[place], *fit.sums[place] = totals
-    return fits
-
-
-def measure(points: DataFrame, model: DistanceModel) -> Fit:
-    """Assign all points to the model's centres, in one pass."""
-    return summarise_clusters(model.score(points), {0: model}, "0")[0]
-
-
-def settle(
-    points: DataFrame, models: Mapping[int, DistanceModel], max_iterations: int, tolerance: float = SETTLED
-) -> dict[int, Fit]:
-    """Run Lloyd's iteration for several models at once, each on the points with its `model_no`."""
-    fits: dict[int, Fit] = {}
-    for _ in range(max_iterations + 1):
-        if not models:
-            break
-        own_points = points.where(f"model_no IN ({list_sql(models)})") if fits else points
-        latest = summarise_clusters(score_by_model(own_points, models), models, "model_no")
-        fits.update(latest)
-        models = {number: fit.moved() for number, fit in latest.items() if not fit.has_settled(tolerance)}
-    return fits
+
+class _Start(NamedTuple):
+    """The centres found on one model's summary."""
+
+    centres: list[list[float]]
+    iterations: int
+    wants_finer_grid: bool
 
 
-def _cluster_summaries(summaries: DataFrame, centres_for: Callable[[int], int], max_iterations: int, seed: int) -> list[Row]:
-    """Cluster each model's `position, weight, variance` rows in a task of its own; one row per model comes back."""
-    iterations_allowed = int(max_iterations * SUMMARY_ITERATION_SHARE)
+def _cluster_summaries(summaries: DataFrame, k_of: CentreCount, max_iterations: int, seed: int) -> dict[int, _Start]:
+    """Cluster the `position, weight, variance` rows of each `model_no` in a task of its own."""
+    allowed = int(max_iterations * SUMMARY_ITERATION_SHARE)
 
     def cluster(key: tuple[pa.Scalar, ...], summary: pa.Table) -> pa.Table:
-        model_no, rng = key[0].as_py(), np.random.default_rng(seed)
-        positions = summary["position"].combine_chunks().flatten().to_numpy().reshape(len(summary), -1)
-        order = np.lexsort(positions.T)
-        weights, k = summary["weight"].to_numpy(), centres_for(model_no)
-        tries = np.clip(DISTANCES_PER_TRY // (len(summary) * k), 1, MAX_TRIES)
-        fits = [weighted_kmeans(positions[order], weights[order], k, iterations_allowed, SUMMARY_SETTLED, rng) for _ in range(tries)]
-        cost, iterations, centres = min(fits, key=lambda fit: fit[0])
-        too_coarse = weights @ summary["variance"].to_numpy() > MAX_HIDDEN_COST * cost
-        row = (model_no, sorted(centres.tolist()), iterations, len(summary), bool(too_coarse))
-        return pa.table([[value] for value in row], ["model_no", "centres", "iterations", "size", "too_coarse"])
-
-    schema = "model_no bigint, centres array<array<double>>, iterations bigint, size bigint, too_coarse boolean"
-    clustered = summaries.repartition(SUMMARY_TASKS, "model_no").groupBy("model_no").applyInArrow(cluster, schema)
-    return clustered.collect()
+        model_no, size = key[0].as_py(), len(summary)
+        positions = summary["position"].combine_chunks().flatten().to_numpy().reshape(size, -1)
+        weights = summary["weight"].to_numpy()
+        hidden_cost = weights @ summary["variance"].to_numpy()
+
+        order, k, rng = np.lexsort(positions.T), k_of(model_no), np.random.default_rng(seed)
+        tries = [
+            weighted_kmeans(positions[order], weights[order], k, allowed, SUMMARY_TOLERANCE, rng)
+            for _ in range(np.clip(DISTANCES_PER_TRY // (size * k), 1, MAX_TRIES))
+        ]
+        cost, iterations, centres = min(tries, key=lambda outcome: outcome[0])
+        wants_finer_grid = bool(hidden_cost > MAX_HIDDEN_COST * cost) and size * GRID_SPLIT <= MAX_GRID_CELLS
+        start = _Start(sorted(centres.tolist()), iterations, wants_finer_grid)
+        return pa.Table.from_pylist([{"model_no": model_no, **start._asdict()}])
+
+    schema = "model_no bigint, centres array<array<double>>, iterations bigint, wants_finer_grid boolean"
+    starts = summaries.repartition(SUMMARY_TASKS, "model_no").groupBy("model_no").applyInArrow(cluster, schema)
+    return {model_no: _Start(*start) for model_no, *start in starts.collect()}
 
 
 def _grid_summary(points: DataFrame, bins_per_e: int) -> DataFrame:
     """The mean, count and variance of each model's (total, hour) points in narrow bins of the total."""
     return (
         points.groupBy("model_no", "utc_hour", log_bin("total", bins_per_e, GRID_UNIT))
-        .agg(*exprs("avg(total) AS total", "double(count(*)) AS weight", "var_pop(total) AS variance"))
+        .agg(*named(total="avg(total)", weight="double(count(*))", variance="var_pop(total)"))
         .select("model_no", feature_array(POINT).alias("position"), "weight", "variance")
     )
 
 
+def _coreset_summary(
+    points: DataFrame, coordinates: Sequence[str], mean: np.ndarray, variance: float, n_rows: int, seed: int
+) -> DataFrame:
+    """A lightweight coreset (Bachem, Lucic and Krause, 2018), for features too many for a grid.
+
+    A row enters it with a chance that grows with its distance from the mean, and stands for 1 / chance rows.
+    """
+    distance = squared_distance_sql(coordinates, [double_sql(value) for value in mean])
+    importance = f"(1 + ({distance}) / {double_sql(variance or 1)}) / 2"
+    return (
+        points.withColumn("chance", F.expr(f"least({importance} * {double_sql(CORESET_POINTS / n_rows)}, 1)"))
+        .where(f"rand({seed}) < chance")
+        .select("model_no", feature_array(coordinates).alias("position"), *named(weight="1 / chance", variance="0D"))
+    )
+
+
 def fit_each(
-    points: DataFrame,
-    centres_for: Callable[[int], int],
-    max_iterations: int = MAX_ITERATIONS,
-    seed: int = DEFAULT_SEED,
+    points: DataFrame, k_of: CentreCount, max_iterations: int = MAX_ITERATIONS, seed: int = DEFAULT_SEED
 ) -> dict[int, Fit]:
-    """Fit a model of up to `centres_for(model_no)` centres to the (total, hour) points of each `model_no`.
+    """Fit a model of up to `k_of(model_no)` centres to the (total, hour) points of each `model_no`.
 
-    All models share the same few passes over the points, which are best cached. The centres of all
-    models are collected, so this suits thousands of models, such as one per date, but not millions.
+    All models share the same few passes over the points, which are best cached. Their centres are
+    collected, so this suits thousands of models, such as one per date, but not millions.
     """
-    found, pending = {}, points
+    starts, pending = {}, points
     for refinement in range(GRID_REFINEMENTS):
         grids = _grid_summary(pending, GRID_BINS_PER_E * GRID_SPLIT**refinement)
-        starts = _cluster_summaries(grids, centres_for, max_iterations, seed)
-        found.update({start.model_no: start for start in starts})
-        coarse = [start.model_no for start in starts if start.too_coarse and start.size * GRID_SPLIT <= MAX_GRID_CELLS]
-        if not coarse:
+        starts.update(_cluster_summaries(grids, k_of, max_iterations, seed))
+        too_coarse = [number for number, start in starts.items() if start.wants_finer_grid]
+        if not too_coarse:
             break
-        pending = points.where(f"model_no IN ({list_sql(coarse)})")
-    models = {number: DistanceModel.from_centres(start.centres) for number, start in found.items()}
-    return settle(points, models, max_iterations - max((start.iterations for start in found.values()), default=0))
+        pending = points.where(f"model_no IN ({list_sql(too_coarse)})")
+    models = {number: DistanceModel.from_centres(start.centres) for number, start in starts.items()}
+    iterations_used = max((start.iterations for start in starts.values()), default=0)
+    return settle(points, models, max_iterations - iterations_used, ROWS_TOLERANCE)
 
 
 def _fit_any_features(
     points: DataFrame, features: Sequence[str], standardise: bool, k: int, max_iterations: int, seed: int
-) -> Fit:
-    """Start from a lightweight coreset (Bachem, Lucic and Krause, 2018), since a grid has too many cells here.
-
-    A row enters it with a chance that grows with its distance from the mean, and stands for 1 / chance rows.
-    """
+) -> dict[int, Fit]:
     moments = [f"{moment}({feature})" for moment in ("avg", "stddev_pop") for feature in features]
     n_rows, *values = points.selectExpr("count(*)", *moments).first()
     if n_rows == 0:
-        return measure(points, DistanceModel.from_centres([], features=features))
-    means, spreads = np.reshape(values, (2, -1))
-    scaling = tuple(zip(means.tolist(), spreads.tolist())) if standardise else None
+        return {}
+    mean, spread = np.reshape(values, (2, -1))
+    scaling = None
     if standardise:
-        means, spreads = np.zeros_like(means), np.sign(spreads)
+        scaling = tuple(zip(mean.tolist(), spread.tolist()))
+        mean, spread = np.zeros_like(mean), np.sign(spread)
 
-    coordinates = DistanceModel.from_centres([], features=features, scaling=scaling).coordinates_sql()
-    distance = squared_distance_sql(coordinates, [double_sql(mean) for mean in means])
-    remoteness = f"({distance}) / {double_sql(spreads @ spreads or 1)}"
-    coreset = (
-        points.withColumn("chance", F.expr(f"least((1 + {remoteness}) * {double_sql(CORESET_POINTS / n_rows / 2)}, 1)"))
-        .where(f"rand({seed}) < chance")
-        .select("model_no", feature_array(coordinates).alias("position"), *exprs("1 / chance AS weight", "0D AS variance"))
-    )
-    (start,) = _cluster_summaries(coreset, lambda _: k, max_iterations, seed)
+    coreset = _coreset_summary(points, coordinates_sql(features, scaling), mean, spread @ spread, n_rows, seed)
+    start = _cluster_summaries(coreset, lambda _: k, max_iterations, seed)[0]
     model = DistanceModel.from_centres(start.centres, features=features, scaling=scaling)
-    return settle(points, {0: model}, max_iterations - start.iterations)[0]
+    return settle(points, {0: model}, max_iterations - start.iterations, ROWS_TOLERANCE)
 
 
 def fit_kmeans(
@@ -235,10 +165,11 @@ def fit_kmeans(
         raise ValueError(f"k must be at least 1, not {k}")
     with cached(points.select(*features)) as narrow:
         training = narrow.withColumn("model_no", F.lit(0))
-        if standardise or tuple(features) != POINT:
-            return _fit_any_features(training, features, standardise, k, max_iterations, seed)
-        fits = fit_each(training, lambda _: k, max_iterations, seed)
-        return fits[0] if fits else measure(narrow, DistanceModel.from_centres([]))
+        if tuple(features) == POINT and not standardise:
+            fits = fit_each(training, lambda _: k, max_iterations, seed)
+        else:
+            fits = _fit_any_features(training, features, standardise, k, max_iterations, seed)
+        return fits.get(0) or measure(narrow, DistanceModel.from_centres([], features=features))
 
 
 def elbow(
@@ -251,37 +182,10 @@ def elbow(
     rows, previous = [], None
     for k in sorted(ks):
         if fit := fits.get(k):
-            gain = previous and previous.cost - fit.cost
+            gain = previous.cost - fit.cost if previous else None
             rows.append((k, fit.n_rows, fit.model.centres.tolist(), fit.cost, fit.max_error, gain))
         else:
             rows.append((k, 0, [], None, None, None))
         previous = fit
     schema = "k int, n_records bigint, centres array<array<double>>, wssse double, max_error double, gain double"
     return local_rows(points.sparkSession, rows, schema)
-
-
-def fit_trimmed(points: DataFrame, start: DistanceModel, iterations: int = 5, kept_basis_points: int = 9_900) -> DataFrame:
-    """Move the centres while ignoring the rows with the largest errors (trimmed k-means).
-
-    Each iteration cuts at the exact error quantile `kept_basis_points` and moves each centre to the
-    mean of its rows at or below the cut. Returns one row per centre with `n_kept`, `n_trimmed` and
-    the final cut as `threshold`.
-    """
-    model = start
-    with cached(points.select(*POINT)) as narrow:
-        for iteration in range(iterations + 1):
-            with cached(model.score(narrow).select(*POINT, "cluster_no", "error")) as scored:
-                quantile = exact_quantiles(scored, "error", [kept_basis_points]).get((0, kept_basis_points))
-                cut = quantile and quantile.value
-                is_trimmed = f"int(error > {double_sql(cut or 0.0)})"
-                kept, trimmed = summarise_clusters(scored, {0: model, 1: model}, is_trimmed).values()
-            if iteration < iterations:
-                model = kept.moved()
-    rows = [
-        (cluster_no, *centre, n_kept, n_trimmed, cut)
-        for cluster_no, centre, n_kept, n_trimmed in zip(
-            model.cluster_nos.tolist(), model.centres.tolist(), kept.sizes.tolist(), trimmed.sizes.tolist()
-        )
-    ]
-    schema = "cluster_no int, centre_total double, centre_hour double, n_kept bigint, n_trimmed bigint, threshold double"
-    return local_rows(points.sparkSession, rows, schema)

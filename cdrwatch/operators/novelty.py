@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cdrwatch.functions.sql import array_sql, exprs
+from cdrwatch.functions.sql import array_sql, named
 from cdrwatch.operators.distance import DistanceModel
 from cdrwatch.operators.features import feature_array
 from cdrwatch.operators.kmeans import DEFAULT_CENTRES, fit_kmeans
@@ -24,15 +24,16 @@ def most_novel(
     """The `n` later points furthest from any centre of the earlier ones, with their `place` and the `centres`."""
     model = fit_kmeans(earlier, k, seed=seed).detector()
     top = model.score(later).where("error IS NOT NULL").orderBy(F.desc("error"), "record_id").limit(n)
-    return top.selectExpr("row_number() OVER (ORDER BY error DESC, record_id) AS place", "*", f"{centres_sql(model)} AS centres")
+    place = "row_number() OVER (ORDER BY error DESC, record_id)"
+    return top.select("*", *named(place=place, centres=centres_sql(model)))
 
 
 def daily_rhythms(points: DataFrame) -> DataFrame:
     """For each square with a positive summed total, the share of it that falls in each hour of the day."""
-    hourly = [f"sum(IF(utc_hour = {hour}, total, 0)) AS {share}" for hour, share in enumerate(HOURLY_SHARES)]
+    hourly = {share: f"sum(IF(utc_hour = {hour}, total, 0))" for hour, share in enumerate(HOURLY_SHARES)}
     return (
         points.groupBy("square_id")
-        .agg(*exprs("sum(total) AS activity", *hourly))
+        .agg(*named(activity="sum(total)", **hourly))
         .where("activity > 0")
         .selectExpr("square_id", *(f"{share} / activity AS {share}" for share in HOURLY_SHARES))
     )

@@ -4,10 +4,9 @@ Results carry no record id, so the two are matched on the values of their eight
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cdrwatch.functions.clock import utc_date
-from cdrwatch.functions.sql import exprs
+from cdrwatch.functions.sql import named
 from cdrwatch.operators.joins import join_lookup
 from cdrwatch.schema import FIELDS
 from cdrwatch.sources.scratch import materialise
@@ -29,7 +28,7 @@ def join_scores(records: DataFrame, results: DataFrame) -> DataFrame:
     scores = materialise(
         results.where(f"whole AND error IS NOT NULL AND {_HAS_ALL_FIELDS}")
         .groupBy(*FIELDS)
-        .agg(*exprs("count(*) AS n_results", "max(result_id) AS result_id", "max_by(error, result_id) AS error"))
+        .agg(*named(n_results="count(*)", result_id="max(result_id)", error="max_by(error, result_id)"))
     )
     return join_lookup(_within_times_of(records, scores), scores, FIELDS)
 
@@ -42,13 +41,13 @@ def reconcile(records: DataFrame, results: DataFrame) -> DataFrame:
         .selectExpr(*FIELDS, "true AS whole", "true AS is_record")
         .unionByName(published.selectExpr("*", "false AS is_record"))
         .groupBy(*FIELDS, "whole")
-        .agg(*exprs("count_if(is_record) AS n_records", "count_if(NOT is_record) AS n_results"))
+        .agg(*named(n_records="count_if(is_record)", n_results="count_if(NOT is_record)"))
         .selectExpr("time_ms", "0L AS n_records", "n_results", "least(n_records, n_results) AS n_matched")
     )
     archived = records.selectExpr("time_ms", "1L AS n_records", "0L AS n_results", "0L AS n_matched")
     return (
         archived.unionByName(matched)
         .groupBy(utc_date().alias("utc_date"))
-        .agg(*exprs(*(f"sum({count}) AS {count}" for count in ("n_records", "n_results", "n_matched"))))
+        .agg(*named(n_records="sum(n_records)", n_results="sum(n_results)", n_matched="sum(n_matched)"))
         .selectExpr("*", "n_records - n_matched AS n_unpublished", "n_results - n_matched AS n_surplus")
     )

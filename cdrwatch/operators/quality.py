@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cdrwatch.functions.activity import total_activity
 from cdrwatch.functions.clock import floor_time, utc_date
-from cdrwatch.functions.sql import exprs
+from cdrwatch.functions.sql import named
 from cdrwatch.operators.joins import join_lookup
 from cdrwatch.schema import ACTIVITIES, FIELDS, HOUR_MS, IDENTITY, SLOT_MS
 from cdrwatch.sources.lines import parse_lines
@@ -15,21 +16,17 @@ REJECT_REASONS = ("no_time", "field_count", "bad_number")
 
 def file_quality(lines: DataFrame) -> DataFrame:
     """Per file, its lines by class; over the valid ones, empty activities, repeated texts and the time range."""
-    texts = lines.groupBy("file_name", "line_text").agg(F.expr("count(*) AS copies"))
+    texts = parse_lines(lines.groupBy("file_name", "line_text").agg(*named(copies="count(*)")))
     blanks = " + ".join(f"int({name} IS NULL)" for name in ACTIVITIES)
-    return (
-        parse_lines(texts)
-        .groupBy("file_name")
-        .agg(
-            *exprs(
-                "sum(copies) AS n_lines",
-                "sum(IF(reason IS NULL, copies, 0)) AS n_valid",
-                *(f"sum(IF(reason = '{reason}', copies, 0)) AS n_{reason}" for reason in REJECT_REASONS),
-                f"sum(IF(reason IS NULL, copies * ({blanks}), 0)) AS n_blanks",
-                "sum(IF(reason IS NULL, copies - 1, 0)) AS n_repeats",
-                "min(IF(reason IS NULL, time_ms, NULL)) AS first_ms",
-                "max(IF(reason IS NULL, time_ms, NULL)) AS last_ms",
-            )
+    return texts.groupBy("file_name").agg(
+        *named(
+            n_lines="sum(copies)",
+            n_valid="sum(IF(reason IS NULL, copies, 0))",
+            **{f"n_{reason}": f"sum(IF(reason = '{reason}', copies, 0))" for reason in REJECT_REASONS},
+            n_blanks=f"sum(IF(reason IS NULL, copies * ({blanks}), 0))",
+            n_repeats="sum(IF(reason IS NULL, copies - 1, 0))",
+            first_ms="min(IF(reason IS NULL, time_ms, NULL))",
+            last_ms="max(IF(reason IS NULL, time_ms, NULL))",
         )
     )
 
@@ -39,32 +36,28 @@ def drop_repeats(records: DataFrame, key: str = "record_id") -> DataFrame:
 
     Null equals only null, NaN equals NaN, and -0.0 equals 0.0.
     """
-    sets = records.groupBy(*FIELDS).agg(*exprs(f"min({key}) AS {key}", "count(*) AS copies"))
+    sets = records.groupBy(*FIELDS).agg(F.min(key).alias(key), *named(copies="count(*)"))
     return sets.select(key, *FIELDS, "copies")
 
 
 def keep_newest_source(rows: DataFrame) -> DataFrame:
     """Of each (square, time, country), keep the rows with the greatest `file_name`; null is the oldest."""
-    newest = rows.where("file_name IS NOT NULL").groupBy(*IDENTITY).agg(F.expr("max(file_name) AS _newest"))
+    newest = rows.where("file_name IS NOT NULL").groupBy(*IDENTITY).agg(*named(_newest="max(file_name)"))
     joined = join_lookup(rows, materialise(newest), IDENTITY, "left")
     return joined.where("file_name <=> _newest").select(*rows.columns)
 
 
 def slot_activity(records: DataFrame) -> DataFrame:
     """Sum filled records over all countries for each square and 10-minute slot."""
-    sums = (
-        records.withColumn("slot_ms", floor_time("time_ms", SLOT_MS))
-        .groupBy("square_id", "slot_ms")
-        .agg(
-            *exprs(
-                "count(*) AS n_records",
-                "int(count(DISTINCT country)) AS n_countries",
-                "sum(sms_in + sms_out) AS sms",
-                "sum(call_in + call_out) AS calls",
-                "sum(internet) AS internet",
-                f"sum({' + '.join(ACTIVITIES)}) AS total",
-            )
-        )
+    sums = records.groupBy("square_id", floor_time("time_ms", SLOT_MS).alias("slot_ms")).agg(
+        *named(
+            n_records="count(*)",
+            n_countries="int(count(DISTINCT country))",
+            sms="sum(sms_in + sms_out)",
+            calls="sum(call_in + call_out)",
+            internet="sum(internet)",
+        ),
+        F.sum(total_activity()).alias("total"),
     )
     return sums.withColumn("utc_date", utc_date("slot_ms"))
 
@@ -78,7 +71,7 @@ def coverage_gaps(records: DataFrame, min_gap_ms: int = 12 * HOUR_MS) -> DataFra
     return (
         records.where("square_id IS NOT NULL AND time_ms IS NOT NULL")
         .groupBy("square_id", floor_time("time_ms", min_gap_ms).alias("period_ms"))
-        .agg(*exprs("min(time_ms) AS first_ms", "max(time_ms) AS last_ms"))
+        .agg(*named(first_ms="min(time_ms)", last_ms="max(time_ms)"))
         .selectExpr(
             "square_id",
             "lag(last_ms) OVER (PARTITION BY square_id ORDER BY period_ms) AS before_ms",
@@ -95,6 +88,6 @@ def heavy_sources(records: DataFrame, one_in: int = 1_000) -> DataFrame:
     The counts are exact: partial aggregation leaves one row per source and task, and unlike a
     frequent-items sketch it needs no single task to merge them.
     """
-    sources = records.groupBy("square_id", "country").agg(F.expr("count(*) AS n_estimate"))
+    sources = records.groupBy("square_id", "country").agg(*named(n_estimate="count(*)"))
     totalled = sources.withColumn("n_total", sources.agg(F.sum("n_estimate")).scalar())
     return totalled.where(f"n_estimate * {one_in} >= n_total")

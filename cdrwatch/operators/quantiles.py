@@ -4,11 +4,11 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cdrwatch.functions.numbers import log_bin
-from cdrwatch.functions.sql import exprs, list_sql
+from cdrwatch.functions.sql import list_sql, named
 from cdrwatch.sources.scratch import collect_bounded
 
 BASIS = 10_000
@@ -23,7 +23,7 @@ class Quantile(NamedTuple):
     n_above: int
 
 
-def _holding_bins(histogram: DataFrame) -> list:
+def _holding_bins(histogram: DataFrame) -> list[Row]:
     """For each quantile, the bin that holds its rank, with `n_below` moved up to that bin."""
     cumulative = "sum(n) OVER (PARTITION BY group_no, basis_points ORDER BY bin)"
     found = (
@@ -46,7 +46,7 @@ def exact_quantiles(
     """
     values = rows.selectExpr(f"bigint({group_no}) AS group_no", f"{value} AS value")
     values = values.withColumn("coarse_bin", log_bin("value", COARSE_BINS_PER_E))
-    summary = exprs("count(*) AS n", "min(value) AS low", "max(value) AS high")
+    summary = named(n="count(*)", low="min(value)", high="max(value)")
     bins = _holding_bins(
         values.groupBy("group_no", "coarse_bin")
         .agg(*summary)
@@ -67,6 +67,6 @@ def exact_quantiles(
         bins = _holding_bins(
             values.join(F.broadcast(ranges), ["group_no", "coarse_bin"])
             .where("value BETWEEN low AND high")
-            .groupBy("group_no", "basis_points", "coarse_bin", "n_values", "n_below", F.expr(f"{fine_bin} AS bin"))
+            .groupBy("group_no", "basis_points", "coarse_bin", "n_values", "n_below", *named(bin=fine_bin))
             .agg(*summary)
         )

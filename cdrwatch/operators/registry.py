@@ -1,7 +1,7 @@
 """Named distance models, kept in two tables, and the choice of the one in force."""
 
+from collections import defaultdict
 from dataclasses import dataclass
-from itertools import groupby
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -26,17 +26,18 @@ class Registry:
         """Read `model_name, valid_from, threshold` and `model_name, cluster_no, centre_total, centre_hour`."""
         headers = models.selectExpr("model_name", "unix_micros(valid_from) AS valid_from", "threshold")
         rows = collect_bounded(headers.unionByName(centres, allowMissingColumns=True), MAX_REGISTRY_ROWS, "centres")
-        header_of = {row.model_name: row for row in rows if row.cluster_no is None}
-        positions = sorted(
-            (row.model_name, row.cluster_no, row.centre_total, row.centre_hour)
-            for row in rows
-            if row.cluster_no is not None and row.model_name in header_of
-        )
-        loaded = {}
-        for name, members in groupby(positions, key=lambda position: position[0]):
-            _, cluster_nos, *axes = zip(*members)
-            loaded[name] = DistanceModel(np.column_stack(axes), np.array(cluster_nos, np.int32), header_of[name].threshold)
-        return cls(loaded, {name: header_of[name].valid_from for name in loaded})
+        centres_of = defaultdict(list)
+        for row in rows:
+            if row.cluster_no is not None:
+                centres_of[row.model_name].append((row.cluster_no, row.centre_total, row.centre_hour))
+
+        registry = cls({}, {})
+        for row in rows:
+            if row.cluster_no is None and row.model_name in centres_of:
+                members = np.array(sorted(centres_of[row.model_name]))
+                model = DistanceModel(members[:, 1:], members[:, 0].astype(np.int32), row.threshold)
+                registry.models[row.model_name], registry.valid_from[row.model_name] = model, row.valid_from
+        return registry
 
     def __getitem__(self, name: str) -> DistanceModel:
         if name not in self.models:
@@ -49,8 +50,11 @@ class Registry:
         Adds `model_name` to the verdict columns; all are empty before the first model.
         """
         newest_first = sorted(self.models, key=lambda name: (self.valid_from[name], name), reverse=True)
-        choices = [f"IF(unix_micros({at}) >= {self.valid_from[name]}L, {n}, NULL)" for n, name in enumerate(newest_first)]
+        choices = [
+            f"IF(unix_micros({at}) >= {self.valid_from[name]}L, {number}, NULL)"
+            for number, name in enumerate(newest_first)
+        ]
         chosen = points.withColumn("_model_no", F.expr(f"coalesce({list_sql([*choices, 'int(NULL)'])})"))
-        scored = score_by_model(chosen, {n: self.models[name] for n, name in enumerate(newest_first)}, "_model_no")
+        scored = score_by_model(chosen, dict(enumerate(self.models[name] for name in newest_first)), "_model_no")
         names = F.lit(newest_first).cast("array<string>")
         return scored.withColumn("model_name", F.get(names, "_model_no")).drop("_model_no")

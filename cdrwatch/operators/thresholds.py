@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cdrwatch.functions.sql import double_sql, exprs, list_sql
+from cdrwatch.functions.sql import double_sql, list_sql, named, struct_sql
 from cdrwatch.operators.distance import DistanceModel
 from cdrwatch.operators.joins import join_lookup
 from cdrwatch.operators.quantiles import BASIS, exact_quantiles
 from cdrwatch.sources.scratch import cached, local_rows, materialise
 
+SWEEP_LEVELS = (9_000, 9_900, 9_990, 9_999, BASIS)
+HOURLY_LEVELS = (5_000, 9_000, 9_900, 9_990)
 # Sketch ranks are off by at most n / SKETCH_ACCURACY.
 SKETCH_ACCURACY = 10_000
 
@@ -22,7 +24,7 @@ def above_history(history: DataFrame, live: DataFrame) -> DataFrame:
 
 def per_square(history: DataFrame) -> DataFrame:
     """Each square's largest error, as `square_id, threshold`."""
-    return history.groupBy("square_id").agg(F.expr("max(error) AS threshold"))
+    return history.groupBy("square_id").agg(*named(threshold="max(error)"))
 
 
 def flag_by_square(live: DataFrame, thresholds: DataFrame) -> DataFrame:
@@ -30,7 +32,7 @@ def flag_by_square(live: DataFrame, thresholds: DataFrame) -> DataFrame:
     own = thresholds.selectExpr("square_id", "threshold AS _own")
     return (
         join_lookup(live, own, ["square_id"], "left")
-        .withColumns({"threshold": F.expr("coalesce(_own, threshold)"), "own_history": F.expr("_own IS NOT NULL")})
+        .withColumns({"threshold": F.coalesce("_own", "threshold"), "own_history": F.isnotnull("_own")})
         .withColumn("is_anomaly", F.expr("error > threshold"))
         .drop("_own")
     )
@@ -40,59 +42,73 @@ def per_cluster(history: DataFrame, live: DataFrame, model: DistanceModel, basis
     """For each centre, an exact error quantile of its history as `threshold`, and the live rows above it."""
     with cached(history.select("cluster_no", "error")) as errors:
         quantiles = exact_quantiles(errors, "error", [basis_points], "cluster_no")
-    found = [(number, quantiles.get((number, basis_points))) for number in model.cluster_nos.tolist()]
-    thresholds = local_rows(
+    cuts = {number: quantiles.get((number, basis_points)) for number in model.cluster_nos.tolist()}
+    one_per_centre = local_rows(
         history.sparkSession,
-        [(number, cut.n_values, cut.value) if cut else (number, 0, None) for number, cut in found],
+        [(number, cut.n_values, cut.value) if cut else (number, 0, None) for number, cut in cuts.items()],
         "cluster_no int, n_history bigint, threshold double",
     )
     counts = (
         live.select("cluster_no", "error")
-        .join(F.broadcast(thresholds), "cluster_no", "left")
+        .join(F.broadcast(one_per_centre), "cluster_no", "left")
         .groupBy("cluster_no")
-        .agg(*exprs("count(*) AS n_live", "count_if(error > threshold) AS n_flagged"))
+        .agg(*named(n_live="count(*)", n_flagged="count_if(error > threshold)"))
     )
-    return thresholds.join(counts, "cluster_no", "left").fillna(0, ["n_live", "n_flagged"])
+    return one_per_centre.join(counts, "cluster_no", "left").fillna(0, ["n_live", "n_flagged"])
 
 
-def sweep(history: DataFrame, live: DataFrame, basis_points: Sequence[int] = (9_000, 9_900, 9_990, 9_999, BASIS)) -> DataFrame:
+def sweep(history: DataFrame, live: DataFrame, basis_points: Sequence[int] = SWEEP_LEVELS) -> DataFrame:
     """For each exact error quantile of the history, how many historic and live rows lie above it."""
     with cached(history.select("error")) as errors:
         quantiles = exact_quantiles(errors, "error", basis_points)
     if not quantiles:
-        return local_rows(live.sparkSession, [], "basis_points int, threshold double, n_history_above bigint, n_live_above bigint")
-    rows = [
-        f"""struct({level} AS basis_points, {double_sql(cut.value)} AS threshold, {cut.n_above}L AS n_history_above,
-                   count_if(error > {double_sql(cut.value)}) AS n_live_above)"""
+        schema = "basis_points int, threshold double, n_history_above bigint, n_live_above bigint"
+        return local_rows(live.sparkSession, [], schema)
+    levels = [
+        struct_sql(
+            basis_points=level,
+            threshold=double_sql(cut.value),
+            n_history_above=f"{cut.n_above}L",
+            n_live_above=f"count_if(error > {double_sql(cut.value)})",
+        )
         for (_, level), cut in sorted(quantiles.items())
     ]
-    return live.selectExpr(f"array({list_sql(rows)}) AS levels").selectExpr("inline(levels)")
+    return live.selectExpr(f"array({list_sql(levels)}) AS levels").selectExpr("inline(levels)")
 
 
 def rolling_backtest(scored: DataFrame, lookbacks: Sequence[int] = (1, 7)) -> DataFrame:
     """For each date and lookback, the rows that the largest error of the calendar days before would flag."""
-    days = scored.groupBy("utc_date").agg(*exprs("count(*) AS n_records", "max(error) AS max_error"))
-    earlier = "OVER (ORDER BY unix_date(utc_date) RANGE BETWEEN {} PRECEDING AND 1 PRECEDING)"
-    # The window runs in one task, over one row per date.
-    days = materialise(days.selectExpr("*", *(f"max(max_error) {earlier.format(n)} AS threshold_{n}" for n in lookbacks)))
-    rows = [f"struct({n} AS lookback_days, threshold_{n} AS threshold, n_records, max_error, flagged_{n} AS n_flagged)" for n in lookbacks]
+    largest = scored.groupBy("utc_date").agg(*named(error="max(error)"))
+    # Each date's largest error is handed on to the dates that look back on it.
+    thresholds = materialise(
+        largest.withColumn("days_later", F.expr(f"explode(sequence(1, {max(lookbacks)}))"))
+        .groupBy(*named(utc_date="date_add(utc_date, days_later)"))
+        .agg(*named(**{f"threshold_{days}": f"max(IF(days_later <= {days}, error, NULL))" for days in lookbacks}))
+    )
+    outcomes = [
+        struct_sql(
+            lookback_days=days,
+            threshold=f"max(threshold_{days})",
+            n_records="count(*)",
+            max_error="max(error)",
+            n_flagged=f"count_if(error > threshold_{days})",
+        )
+        for days in lookbacks
+    ]
     return (
-        join_lookup(scored.select("utc_date", "error"), days, ["utc_date"])
+        join_lookup(scored.select("utc_date", "error"), thresholds, ["utc_date"], "left")
         .groupBy("utc_date")
-        .agg(
-            *exprs(*(f"first({name}) AS {name}" for name in days.columns[1:])),
-            *exprs(*(f"count_if(error > threshold_{n}) AS flagged_{n}" for n in lookbacks)),
-        )
-        .selectExpr("utc_date", f"inline(array({list_sql(rows)}))")
+        .agg(*named(outcomes=f"array({list_sql(outcomes)})"))
+        .selectExpr("utc_date", "inline(outcomes)")
     )
 
 
-def hourly_quantiles(scored: DataFrame, basis_points: Sequence[int] = (5_000, 9_000, 9_900, 9_990)) -> DataFrame:
+def hourly_quantiles(scored: DataFrame, basis_points: Sequence[int] = HOURLY_LEVELS) -> DataFrame:
     """Estimated error quantiles for each hour of the day, from one pass and one sketch per hour."""
     shares = list_sql(double_sql(level / BASIS) for level in basis_points)
     return (
         scored.groupBy("utc_hour")
-        .agg(*exprs("count(*) AS n_records", f"percentile_approx(error, array({shares}), {SKETCH_ACCURACY}) AS errors"))
+        .agg(*named(n_records="count(*)", errors=f"percentile_approx(error, array({shares}), {SKETCH_ACCURACY})"))
         .selectExpr("utc_hour", "n_records", "posexplode(errors) AS (place, error_at)")
         .selectExpr("utc_hour", f"array({list_sql(basis_points)})[place] AS basis_points", "n_records", "error_at")
     )

@@ -8,14 +8,14 @@ from cdrwatch.operators import quality
 from cdrwatch.operators.features import feature_array
 from cdrwatch.operators.numbering import number_rows
 from cdrwatch.plans.inputs import Inputs
+from cdrwatch.plans.outputs import Outputs
 from cdrwatch.schema import FIELDS, POINT
-from cdrwatch.sources.scratch import scratch_folder
 
 
 def load_cdr_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily files' valid lines, loaded into a typed table stored by UTC date and read back."""
-    folder = scratch_folder(spark, "load")
-    loaded = intake.load_files(Inputs(spark, data_dir).table("cdr_lines"), f"{folder}/records", f"{folder}/rejects")
+    out = Outputs(spark)
+    loaded = intake.load_files(Inputs(spark, data_dir).table("cdr_lines"), out.table, out.rejects)
     return loaded.select("line_id", "file_name", *FIELDS, "utc_date")
 
 
@@ -26,14 +26,14 @@ def file_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_corrected_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive after the daily files, with their late lines and corrections, are merged into a copy of it."""
-    inputs, folder = Inputs(spark, data_dir), scratch_folder(spark, "merge")
-    intake.store_archive(inputs.table("cdr_records"), f"{folder}/records")
-    return intake.merge_files(inputs.table("cdr_lines"), f"{folder}/records", f"{folder}/rejects")
+    inputs, out = Inputs(spark, data_dir), Outputs(spark)
+    intake.store_archive(inputs.table("cdr_records"), out.table)
+    return intake.merge_files(inputs.table("cdr_lines"), out.table, out.rejects)
 
 
 def drop_repeated_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive without records that were loaded more than once, and how many `copies` each had."""
-    return exports.deduplicate_archive(Inputs(spark, data_dir).table("cdr_records"), f"{scratch_folder(spark, 'distinct')}/records")
+    return exports.deduplicate_archive(Inputs(spark, data_dir).table("cdr_records"), Outputs(spark).table)
 
 
 def extract_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def row_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def square_slot_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity summed over all countries for each square and 10-minute slot, stored by date and read back."""
     records = Inputs(spark, data_dir).table("cdr_records")
-    return exports.sum_slots(records, f"{scratch_folder(spark, 'slots')}/sums").drop("utc_date")
+    return exports.sum_slots(records, Outputs(spark).table).drop("utc_date")
 
 
 def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cdrwatch.functions.sql import double_sql
 from cdrwatch.jobs import training
-from cdrwatch.operators import districts, kmeans, novelty
+from cdrwatch.operators import districts, kmeans, lloyd, novelty
 from cdrwatch.plans.inputs import Inputs
+from cdrwatch.plans.outputs import Outputs
 from cdrwatch.schema import POINT
-from cdrwatch.sources.scratch import scratch_folder
 
 CENTRE_COLUMNS = ("cluster_no", "centre[0] AS centre_total", "centre[1] AS centre_hour")
 ELBOW_KS = (10, 25, 50, 100, 200)
@@ -15,8 +15,8 @@ ELBOW_KS = (10, 25, 50, 100, 200)
 
 def train_kmeans_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save 100 centres from the daily files; one row per centre, with the model's cost and threshold."""
-    folder = scratch_folder(spark, "kmeans")
-    fit = training.train_distance_detector(Inputs(spark, data_dir).table("cdr_lines"), f"{folder}/model", f"{folder}/rejects")
+    out = Outputs(spark)
+    fit = training.train_distance_detector(Inputs(spark, data_dir).table("cdr_lines"), out.model, out.rejects)
     return fit.clusters(spark).selectExpr(
         *CENTRE_COLUMNS,
         "n_records AS n_lines",
@@ -30,7 +30,7 @@ def train_kmeans_detector(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_channel_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save 100 centres on all five channels and the hour, scaled alike so that internet doesn't dominate."""
-    fit = training.train_channel_detector(Inputs(spark, data_dir).points(), scratch_folder(spark, "channels"))
+    fit = training.train_channel_detector(Inputs(spark, data_dir).points(), Outputs(spark).model)
     return fit.clusters(spark).selectExpr("*", f"{double_sql(fit.max_error)} AS threshold", f"{fit.n_rows}L AS n_total")
 
 
@@ -42,14 +42,15 @@ def kmeans_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
 def kmeans_refine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The production model's centres after ten iterations on the archive, keeping their cluster numbers."""
     inputs = Inputs(spark, data_dir)
-    fit = training.refine_detector(inputs.points(), inputs.model, scratch_folder(spark, "refine"))
+    fit = training.refine_detector(inputs.points(), inputs.model, Outputs(spark).model)
     return fit.clusters(spark).selectExpr(*CENTRE_COLUMNS, "n_records", "cost", "max_error")
 
 
 def kmeans_trimmed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The production model's centres after five iterations that ignore the worst 1% of the archive."""
     inputs = Inputs(spark, data_dir)
-    return kmeans.fit_trimmed(inputs.points(), inputs.model)
+    clusters = lloyd.fit_trimmed(inputs.points(), inputs.model)
+    return clusters.selectExpr(*CENTRE_COLUMNS, "n_records AS n_kept", "n_trimmed", "threshold")
 
 
 def kmeans_per_district(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +61,7 @@ def kmeans_per_district(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_daily_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """A saved detector for each date of the archive, and how many of the next day's records it flags."""
-    return training.train_daily_detectors(Inputs(spark, data_dir).points(), scratch_folder(spark, "daily"))
+    return training.train_daily_detectors(Inputs(spark, data_dir).points(), Outputs(spark).model)
 
 
 def novel_records_top(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,173 +5,161 @@ Jobs that don't depend on order read a table's files directly. The others get it
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cdrwatch.functions.sql import array_sql
 from cdrwatch.operators.dashboard import Placeholders
-from cdrwatch.operators.distance import DistanceModel
+from cdrwatch.operators.distance import VERDICT, DistanceModel
+from cdrwatch.operators.novelty import centres_sql
 from cdrwatch.plans.inputs import Inputs
-from cdrwatch.schema import POINT, RECORD_DDL
+from cdrwatch.plans.outputs import Outputs
+from cdrwatch.schema import FIELDS, POINT, ddl
 from cdrwatch.sources.coordinates import parse_coordinates
-from cdrwatch.sources.scratch import scratch_folder
 from cdrwatch.sources.table import Table
 from cdrwatch.streaming import feed, learning, monitoring, scoring
 from cdrwatch.streaming.replay import as_file_stream, by_file, by_position, replay
-from cdrwatch.streaming.runs import Run, finish
-from cdrwatch.streaming.topics import Topic
+from cdrwatch.streaming.runs import finish
 
 # Three batches let the retraining job swap its model twice.
 RETRAIN_BATCHES = 3
 
 
-class CatchUp:
-    """Fresh locations for one run of a streaming job."""
-
-    def __init__(self, spark: SparkSession, name: str):
-        self.folder = scratch_folder(spark, name)
-        self.run = Run(f"{self.folder}/checkpoint", until_caught_up=True)
-        self.table = f"{self.folder}/table"
-        self.rejects = f"{self.folder}/rejects"
-        self.results = Topic("parquet", f"{self.folder}/results")
-
-
 def score_live_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid live message with its error and flag, and the JSON published for it."""
-    inputs, job = Inputs(spark, data_dir), CatchUp(spark, "score")
-    finish(scoring.score_live(inputs.stream("cdr_messages"), inputs.model, job.results, job.rejects, job.run))
-    published = job.results.published(spark, f"message_id bigint, {RECORD_DDL}, error double, is_anomaly boolean, payload string")
+    inputs, out = Inputs(spark, data_dir), Outputs(spark)
+    finish(scoring.score_live(inputs.stream("cdr_messages"), inputs.model, out.results, out.rejects, out.run))
+    published = out.published("message_id", *FIELDS, "error", "is_anomaly", "payload")
     return published.withColumnRenamed("payload", "result_json")
 
 
 def detect_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the daily files, save the model, load it again and flag the live messages with it."""
-    inputs, job = Inputs(spark, data_dir), CatchUp(spark, "detect")
-    lines, messages, model_path = inputs.table("cdr_lines"), inputs.stream("cdr_messages"), f"{job.folder}/model"
-    finish(learning.train_and_score(lines, messages, model_path, job.results, job.rejects, job.run))
-    model = DistanceModel.load(spark, model_path)
-    ddl = "message_id bigint, total double, utc_hour int, cluster_no int, error double, threshold double, is_anomaly boolean"
-    centres = [
-        f"get({array_sql(axis.tolist(), 'double')}, cluster_no) AS {name}"
-        for name, axis in zip(("centre_total", "centre_hour"), model.centres.T)
-    ]
-    return job.results.published(spark, ddl).selectExpr("message_id", *POINT, *centres, "error", "threshold", "is_anomaly")
+    inputs, out = Inputs(spark, data_dir), Outputs(spark)
+    lines, messages = inputs.table("cdr_lines"), inputs.stream("cdr_messages")
+    finish(learning.train_and_score(lines, messages, out.model, out.results, out.rejects, out.run))
+    centre = f"get({centres_sql(DistanceModel.load(spark, out.model))}, cluster_no)"
+    return out.published("message_id", *POINT, *VERDICT).selectExpr(
+        "message_id", *POINT, f"{centre}[0] AS centre_total", f"{centre}[1] AS centre_hour", *VERDICT[1:]
+    )
 
 
 def backfill_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid line of the daily files, fed through live scoring in batches of a bounded number of files."""
-    inputs, job = Inputs(spark, data_dir), CatchUp(spark, "backfill")
-    lines = as_file_stream(inputs.table("cdr_lines"), f"{job.folder}/files", spark.sparkContext.defaultParallelism)
-    finish(scoring.backfill(lines, inputs.model, job.results, job.rejects, job.run))
-    ddl = "line_id bigint, file_name string, square_id bigint, time_ms bigint, cluster_no int, error double, is_anomaly boolean"
-    return job.results.published(spark, ddl)
+    inputs, out = Inputs(spark, data_dir), Outputs(spark)
+    lines = as_file_stream(inputs.table("cdr_lines"), f"{out.folder}/files", spark.sparkContext.defaultParallelism)
+    finish(scoring.backfill(lines, inputs.model, out.results, out.rejects, out.run))
+    return out.published("line_id", "file_name", "square_id", "time_ms", "cluster_no", "error", "is_anomaly")
 
 
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live messages that can't be scored, each with its reason."""
-    job = CatchUp(spark, "quarantine")
-    finish(scoring.quarantine(Inputs(spark, data_dir).stream("cdr_messages"), job.rejects, job.run))
-    return Table(spark, job.rejects, "message_id bigint, reason string, n_fields int, payload string").read()
+    out = Outputs(spark)
+    finish(scoring.quarantine(Inputs(spark, data_dir).stream("cdr_messages"), out.rejects, out.run))
+    return Table(spark, out.rejects, ddl("message_id", "reason", "n_fields", "payload")).read()
 
 
 def stream_forest_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid live message scored by the stored forest, which also catches daytime loads at night."""
-    inputs, job = Inputs(spark, data_dir), CatchUp(spark, "forest-score")
-    finish(scoring.score_live_with_forest(inputs.stream("cdr_messages"), inputs.forest(), job.results, job.rejects, job.run))
-    return job.results.published(spark, "message_id bigint, square_id bigint, time_ms bigint, score double, is_anomaly boolean")
+    inputs, out = Inputs(spark, data_dir), Outputs(spark)
+    messages = inputs.stream("cdr_messages")
+    finish(scoring.score_live_with_forest(messages, inputs.forest(), out.results, out.rejects, out.run))
+    return out.published("message_id", "square_id", "time_ms", "score", "is_anomaly")
 
 
 def stream_model_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid live message scored by the stored model that was in force when it arrived."""
-    inputs, job = Inputs(spark, data_dir), CatchUp(spark, "rollover")
-    finish(scoring.score_live_with_rollover(inputs.stream("cdr_messages"), inputs.load_registry, job.results, job.rejects, job.run))
-    return job.results.published(spark, "message_id bigint, model_name string, cluster_no int, error double, is_anomaly boolean")
+    inputs, out = Inputs(spark, data_dir), Outputs(spark)
+    messages = inputs.stream("cdr_messages")
+    finish(scoring.score_live_with_rollover(messages, inputs.load_registry, out.results, out.rejects, out.run))
+    return out.published("message_id", "model_name", "cluster_no", "error", "is_anomaly")
 
 
 def stream_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten scored lines of every batch, each daily file being one batch."""
-    inputs, job = Inputs(spark, data_dir), CatchUp(spark, "preview")
-    replay(by_file(inputs.table("cdr_lines")), lambda lines: scoring.preview(lines, inputs.model, job.results.publish_batch, job.run))
-    return job.results.published(spark, "file_name string, row_no int, line_id bigint, square_id bigint, time_ms bigint, error double")
+    inputs, out = Inputs(spark, data_dir), Outputs(spark)
+    files = by_file(inputs.table("cdr_lines"))
+    replay(files, lambda lines: scoring.preview(lines, inputs.model, out.results.publish_batch, out.run))
+    return out.published("file_name", "row_no", "line_id", "square_id", "time_ms", "error")
 
 
 def stream_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid live messages, numbered without gaps across batches and restarts."""
-    job = CatchUp(spark, "sequence")
+    out = Outputs(spark)
     messages = by_position(Inputs(spark, data_dir).table("cdr_messages"), "message_id")
-    replay(messages, lambda stream: feed.number_messages(stream, job.table, job.run))
-    return feed.sequence_table(spark, job.table).read().select("message_id", "seq", "square_id", "time_ms")
+    replay(messages, lambda stream: feed.number_messages(stream, out.table, out.run))
+    return feed.sequence_table(spark, out.table).read().select("message_id", "seq", "square_id", "time_ms")
 
 
 def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each live record once, under its first message, however often its producer sent it."""
-    job = CatchUp(spark, "first-occurrences")
+    out = Outputs(spark)
     messages = by_position(Inputs(spark, data_dir).table("cdr_messages"), "message_id")
-    replay(messages, lambda stream: feed.first_occurrences(stream, job.table, job.run))
-    return feed.first_occurrences_table(spark, job.table).read().drop("utc_date", "batch_id")
+    replay(messages, lambda stream: feed.first_occurrences(stream, out.table, out.run))
+    return feed.first_occurrences_table(spark, out.table).read().drop("utc_date", "batch_id")
 
 
 def dashboard_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every result message decoded, numbered and given a placeholder position on the map."""
-    inputs, job = Inputs(spark, data_dir), CatchUp(spark, "feed")
+    inputs, out = Inputs(spark, data_dir), Outputs(spark)
     placeholders = Placeholders.load(parse_coordinates(inputs.table("coordinate_lines")))
     results = by_position(inputs.table("result_messages"), "result_id")
-    replay(results, lambda stream: feed.dashboard_feed(stream, placeholders, job.table, job.run))
-    return feed.feed_table(spark, job.table).read().drop("payload", "batch_id")
+    replay(results, lambda stream: feed.dashboard_feed(stream, placeholders, out.table, out.run))
+    return feed.feed_table(spark, out.table).read().drop("payload", "batch_id")
 
 
 def stream_latest_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's final view: the eleven newest results on the map, seven of them in the table."""
-    job = CatchUp(spark, "latest")
+    out = Outputs(spark)
     results = by_position(Inputs(spark, data_dir).table("result_messages"), "result_id")
-    replay(results, lambda stream: feed.latest_results(stream, job.table, job.run))
-    return feed.latest_table(spark, job.table).read().drop("batch_id", "view_no")
+    replay(results, lambda stream: feed.latest_results(stream, out.table, out.run))
+    return feed.latest_table(spark, out.table).read().drop("batch_id", "view_no")
 
 
 def stream_hourly_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages, anomalies and activity for each square and hour of the live topic."""
-    inputs, job = Inputs(spark, data_dir), CatchUp(spark, "hourly")
-    finish(monitoring.hourly_anomalies(inputs.stream("cdr_messages"), inputs.model, job.table, job.run))
-    return monitoring.hourly_table(spark, job.table).read().drop("batch_id", "utc_date")
+    inputs, out = Inputs(spark, data_dir), Outputs(spark)
+    finish(monitoring.hourly_anomalies(inputs.stream("cdr_messages"), inputs.model, out.table, out.run))
+    return monitoring.hourly_table(spark, out.table).read().drop("batch_id", "utc_date")
 
 
 def stream_district_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding hours in which a district has at least three live anomalies."""
-    inputs, job = Inputs(spark, data_dir), CatchUp(spark, "alerts")
-    finish(monitoring.district_alerts(inputs.stream("cdr_messages"), inputs.model, inputs.table("grid_squares"), job.table, job.run))
-    return monitoring.alerts_table(spark, job.table).read().drop("utc_date")
+    inputs, out = Inputs(spark, data_dir), Outputs(spark)
+    messages, grid = inputs.stream("cdr_messages"), inputs.table("grid_squares")
+    finish(monitoring.district_alerts(messages, inputs.model, grid, out.table, out.run))
+    return monitoring.alerts_table(spark, out.table).read().drop("utc_date")
 
 
 def stream_alert_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each square's live anomalies grouped into incidents, so that one surge raises one alert."""
-    inputs, job = Inputs(spark, data_dir), CatchUp(spark, "incidents")
-    finish(monitoring.incidents(inputs.stream("cdr_messages"), inputs.model, job.table, job.run))
-    return monitoring.incidents_table(spark, job.table).read().drop("batch_id", "bucket")
+    inputs, out = Inputs(spark, data_dir), Outputs(spark)
+    finish(monitoring.incidents(inputs.stream("cdr_messages"), inputs.model, out.table, out.run))
+    return monitoring.incidents_table(spark, out.table).read().drop("batch_id", "bucket")
 
 
 def stream_square_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each square's latest live message and running counts, for the live map."""
-    inputs, job = Inputs(spark, data_dir), CatchUp(spark, "status")
-    finish(monitoring.square_status(inputs.stream("cdr_messages"), inputs.model, job.table, job.run))
-    return monitoring.status_table(spark, job.table).read().drop("bucket")
+    inputs, out = Inputs(spark, data_dir), Outputs(spark)
+    finish(monitoring.square_status(inputs.stream("cdr_messages"), inputs.model, out.table, out.run))
+    return monitoring.status_table(spark, out.table).read().drop("bucket")
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live topic's volume, bad messages and delay for each hour of arrival."""
-    job = CatchUp(spark, "health")
-    finish(monitoring.feed_health(Inputs(spark, data_dir).stream("cdr_messages"), job.table, job.run))
-    return monitoring.health_table(spark, job.table).read().drop("utc_date")
+    out = Outputs(spark)
+    finish(monitoring.feed_health(Inputs(spark, data_dir).stream("cdr_messages"), out.table, out.run))
+    return monitoring.health_table(spark, out.table).read().drop("utc_date")
 
 
 def stream_centre_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The production model's centres and weights after each daily file has been folded in."""
-    inputs, job = Inputs(spark, data_dir), CatchUp(spark, "centres")
-    replay(by_file(inputs.table("cdr_lines")), lambda lines: learning.update_centres(lines, inputs.model, job.table, job.run))
-    return learning.centres_table(spark, job.table).read().drop("batch_id")
+    inputs, out = Inputs(spark, data_dir), Outputs(spark)
+    files = by_file(inputs.table("cdr_lines"))
+    replay(files, lambda lines: learning.update_centres(lines, inputs.model, out.table, out.run))
+    return learning.centres_table(spark, out.table).read().drop("batch_id")
 
 
 def stream_retrain_and_swap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid live message scored once, each batch after the first by a model fitted to the batch before."""
-    inputs, job = Inputs(spark, data_dir), CatchUp(spark, "retrain")
-    replay(
-        by_position(inputs.table("cdr_messages"), "message_id", RETRAIN_BATCHES),
-        lambda stream: learning.retrain_and_swap(stream, inputs.model, job.table, job.run, every_batches=1, history_batches=1),
-    )
-    return learning.retrained_scores_table(spark, job.table).read().drop("payload")
+    inputs, out = Inputs(spark, data_dir), Outputs(spark)
+    messages = by_position(inputs.table("cdr_messages"), "message_id", RETRAIN_BATCHES)
+    schedule = {"every_batches": 1, "history_batches": 1}
+    replay(messages, lambda stream: learning.retrain_and_swap(stream, inputs.model, out.table, out.run, **schedule))
+    return learning.retrained_scores_table(spark, out.table).read().drop("payload")

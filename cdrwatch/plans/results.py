@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from cdrwatch.jobs import exports
 from cdrwatch.operators import published
 from cdrwatch.plans.inputs import Inputs
-from cdrwatch.sources.scratch import scratch_folder
+from cdrwatch.plans.outputs import Outputs
 
 
 def decode_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result topic as a typed table with one row per result, however its keys and numbers are spelled."""
-    return exports.store_results(Inputs(spark, data_dir).table("result_messages"), f"{scratch_folder(spark, 'results')}/typed")
+    return exports.store_results(Inputs(spark, data_dir).table("result_messages"), Outputs(spark).table)
 
 
 def join_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,10 +29,10 @@ def reconcile_published_results(spark: SparkSession, data_dir: str) -> DataFrame
 def activity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's table: clock time, and SMS, call and internet activity to three significant digits."""
     messages = Inputs(spark, data_dir).table("result_messages")
-    return exports.store_activity_report(messages, f"{scratch_folder(spark, 'activity')}/report")
+    return exports.store_activity_report(messages, Outputs(spark).table)
 
 
 def map_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published results as GeoJSON points at their squares' positions, red for anomalies and blue otherwise."""
-    inputs, folder = Inputs(spark, data_dir), scratch_folder(spark, "map")
-    return exports.export_map_features(inputs.table("result_messages"), inputs.table("grid_squares"), f"{folder}/features")
+    inputs, out = Inputs(spark, data_dir), Outputs(spark)
+    return exports.export_map_features(inputs.table("result_messages"), inputs.table("grid_squares"), out.table)

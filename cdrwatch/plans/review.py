@@ -6,13 +6,13 @@ from cdrwatch.jobs import exports
 from cdrwatch.operators import anomalies
 from cdrwatch.operators.hotspots import hotspots
 from cdrwatch.plans.inputs import Inputs
-from cdrwatch.sources.scratch import scratch_folder
+from cdrwatch.plans.outputs import Outputs
 
 
 def score_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable record's cluster, error and flag, stored by UTC date and read back."""
     inputs = Inputs(spark, data_dir)
-    return exports.score_archive(inputs.table("cdr_records"), inputs.model, f"{scratch_folder(spark, 'scored')}/records")
+    return exports.score_archive(inputs.table("cdr_records"), inputs.model, Outputs(spark).table)
 
 
 def top_anomalies_per_day(spark: SparkSession, data_dir: str) -> DataFrame:

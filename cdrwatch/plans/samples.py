@@ -6,14 +6,14 @@ from cdrwatch.jobs import exports
 from cdrwatch.operators import sampling
 from cdrwatch.operators.contrast import contrast_set
 from cdrwatch.plans.inputs import Inputs
+from cdrwatch.plans.outputs import Outputs
 from cdrwatch.schema import CHANNELS, POINT
-from cdrwatch.sources.scratch import scratch_folder
 
 
 def bootstrap_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each archived row is drawn into a sample with replacement of about the archive's size."""
     records = Inputs(spark, data_dir).table("cdr_records")
-    return exports.draw_sample(records, f"{scratch_folder(spark, 'bootstrap')}/sample").select("record_id", "copies")
+    return exports.draw_sample(records, Outputs(spark).table).select("record_id", "copies")
 
 
 def marginal_resample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,20 +7,19 @@ from pyspark.sql import functions as F
 
 from cdrwatch.functions import activity, clock, numbers
 from cdrwatch.functions.messages import result_json
-from cdrwatch.functions.sql import double_sql, exprs
-from cdrwatch.operators import dashboard, features, kmeans, sampling
+from cdrwatch.functions.sql import double_sql, named
+from cdrwatch.operators import dashboard, features, kmeans, lloyd, sampling
 from cdrwatch.operators.contrast import ContrastDetector, contrast_set
 from cdrwatch.operators.distance import DistanceModel
 from cdrwatch.operators.forest import grow_forest
 from cdrwatch.operators.numbering import number_rows
 from cdrwatch.plans.clustering import CENTRE_COLUMNS
 from cdrwatch.plans.inputs import Inputs
-from cdrwatch.plans.live import CatchUp
+from cdrwatch.plans.outputs import Outputs
 from cdrwatch.schema import CHANNELS, DEFAULT_SEED, FIELDS, POINT
 from cdrwatch.sources.coordinates import parse_coordinates
 from cdrwatch.sources.lines import first_line_sql, split_fields_sql
 from cdrwatch.sources.results import decode_results
-from cdrwatch.sources.scratch import scratch_folder
 from cdrwatch.streaming import scoring
 from cdrwatch.streaming.feed import MAP_ROWS
 from cdrwatch.streaming.runs import finish
@@ -48,7 +47,8 @@ def fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def utc_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived row's hour of the day in UTC, null without a time."""
-    return Inputs(spark, data_dir).table("cdr_records").select("record_id", "time_ms", clock.utc_hour().alias("utc_hour"))
+    records = Inputs(spark, data_dir).table("cdr_records")
+    return records.select("record_id", "time_ms", clock.utc_hour().alias("utc_hour"))
 
 
 def total_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,8 +111,8 @@ def flag_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _save_calibrated(inputs: Inputs) -> str:
-    folder = scratch_folder(inputs.spark, "model")
-    kmeans.measure(inputs.points(), inputs.model).detector().save(inputs.spark, folder)
+    folder = Outputs(inputs.spark).model
+    lloyd.measure(inputs.points(), inputs.model).detector().save(inputs.spark, folder)
     return folder
 
 
@@ -125,10 +125,11 @@ def model_save(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily files' valid lines, scored by a model that was saved with the archive's largest error and loaded again."""
+    """The daily files' valid lines, scored by a model saved with the archive's largest error and loaded again."""
     inputs = Inputs(spark, data_dir)
     model = DistanceModel.load(spark, _save_calibrated(inputs))
-    return model.score(scoring.file_points(inputs.table("cdr_lines"))).select("line_id", "cluster_no", "error", "is_anomaly")
+    scored = model.score(scoring.file_points(inputs.table("cdr_lines")))
+    return scored.select("line_id", "cluster_no", "error", "is_anomaly")
 
 
 def join_sampled_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +145,7 @@ def label_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_real_synthetic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joint training set by label and hour: real activity follows the hour, synthetic activity doesn't."""
     labelled = contrast_set(Inputs(spark, data_dir).points()).rows
-    return labelled.groupBy("label", "utc_hour").agg(*exprs("count(*) AS n_rows", "avg(total) AS mean_total"))
+    return labelled.groupBy("label", "utc_hour").agg(*named(n_rows="count(*)", mean_total="avg(total)"))
 
 
 def contrast_detector(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +163,8 @@ def forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many archived records the stored forest classifies, and how many as anomalies."""
     inputs = Inputs(spark, data_dir)
-    return inputs.forest().score(inputs.points()).selectExpr("count(prediction) AS n_scored", "count_if(prediction = 0) AS n_anomalies")
+    classified = inputs.forest().score(inputs.points())
+    return classified.selectExpr("count(prediction) AS n_scored", "count_if(prediction = 0) AS n_anomalies")
 
 
 def encode_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,12 +174,14 @@ def encode_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable record's SMS, call and internet activity, both directions together."""
-    return Inputs(spark, data_dir).records().withColumns(activity.channel_totals()).select("record_id", "sms", "calls", "internet")
+    records = Inputs(spark, data_dir).records()
+    return records.withColumns(activity.channel_totals()).select("record_id", "sms", "calls", "internet")
 
 
 def round_significant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable record's total as the dashboard would show it, to three significant digits."""
-    return Inputs(spark, data_dir).points().select("record_id", "total", numbers.round_significant("total").alias("shown"))
+    points = Inputs(spark, data_dir).points()
+    return points.select("record_id", "total", numbers.round_significant("total").alias("shown"))
 
 
 def clock_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,22 +210,22 @@ def latest_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every live message as the streaming jobs receive it: id and payload, without its key."""
-    job = CatchUp(spark, "source")
-    finish([job.results.publish_stream(Inputs(spark, data_dir).stream("cdr_messages").drop("message_key"), job.run, "copy")])
-    return job.results.published(spark, "message_id bigint, payload string")
+    messages, out = Inputs(spark, data_dir).stream("cdr_messages"), Outputs(spark)
+    finish([out.results.publish_stream(messages.drop("message_key"), out.run, "copy")])
+    return out.published("message_id", "payload")
 
 
 def stream_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid live message's point, cluster and error, computed on the stream."""
-    inputs, job = Inputs(spark, data_dir), CatchUp(spark, "stream-score")
+    inputs, out = Inputs(spark, data_dir), Outputs(spark)
     scored = inputs.model.score(scoring.message_points(inputs.stream("cdr_messages")))
-    finish([job.results.publish_stream(scored, job.run, "scores")])
-    return job.results.published(spark, "message_id bigint, total double, utc_hour int, cluster_no int, error double")
+    finish([out.results.publish_stream(scored, out.run, "scores")])
+    return out.published("message_id", *POINT, "cluster_no", "error")
 
 
 def stream_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a subscriber gets: the live topic scored, published as lines of JSON, and decoded again."""
-    inputs, job = Inputs(spark, data_dir), CatchUp(spark, "sink")
-    topic = Topic("text", f"{job.folder}/json")
-    finish(scoring.score_live(inputs.stream("cdr_messages"), inputs.model, topic, job.rejects, job.run))
+    inputs, out = Inputs(spark, data_dir), Outputs(spark)
+    topic = Topic("text", out.table)
+    finish(scoring.score_live(inputs.stream("cdr_messages"), inputs.model, topic, out.rejects, out.run))
     return decode_results(spark.read.text(topic.location).toDF("payload")).select(*FIELDS, "error", "is_anomaly")

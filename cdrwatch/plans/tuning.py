@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cdrwatch.jobs import exports
 from cdrwatch.operators import evaluation, thresholds
 from cdrwatch.plans.inputs import CANDIDATE_MODEL, HOLDOUT_START_MS, Inputs
-from cdrwatch.sources.scratch import scratch_folder
+from cdrwatch.plans.outputs import Outputs
 
 
 def model_cost_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def flag_live_against_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def square_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid live message, flagged against the largest error in its own square's history."""
     inputs = Inputs(spark, data_dir)
-    table = exports.store_square_thresholds(inputs.table("cdr_records"), inputs.model, f"{scratch_folder(spark, 'squares')}/thresholds")
+    table = exports.store_square_thresholds(inputs.table("cdr_records"), inputs.model, Outputs(spark).table)
     flagged = thresholds.flag_by_square(inputs.live_scored(), table)
     return flagged.select("message_id", "square_id", "error", "threshold", "own_history", "is_anomaly")
 

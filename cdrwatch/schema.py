@@ -1,4 +1,4 @@
-"""The call detail record and the feature sets derived from it."""
+"""The call detail record, the feature sets derived from it, and the types of stored columns."""
 
 # The eight fields of a record with their types, in the order of a line of text.
 FIELD_TYPES = {
@@ -14,7 +14,6 @@ FIELD_TYPES = {
 FIELDS = tuple(FIELD_TYPES)
 IDENTITY = FIELDS[:3]
 ACTIVITIES = FIELDS[3:]
-RECORD_DDL = ", ".join(f"{name} {kind}" for name, kind in FIELD_TYPES.items())
 
 # The two features that both detectors use by default, and the wider set that keeps channels apart.
 POINT = ("total", "utc_hour")
@@ -27,3 +26,20 @@ HOUR_MS = 60 * MINUTE_MS
 DAY_MS = HOURS_PER_DAY * HOUR_MS
 
 DEFAULT_SEED = 42
+
+# A column has the same type in every table that holds it.
+_COLUMNS_BY_TYPE = {
+    "bigint": """record_id line_id message_id result_id origin_id batch_id seq weight hour_ms start_ms first_ms last_ms
+                 last_flagged_ms max_delay_ms n_messages n_flagged n_squares n_invalid n_late n_early""",
+    "int": "utc_hour cluster_no row_no n_fields bucket view_no",
+    "double": "total sms calls activity error max_error threshold score centre_total centre_hour lat lon",
+    "boolean": "is_anomaly in_table",
+    "string": "file_name payload reason model_name district pool",
+    "date": "utc_date",
+}
+COLUMN_TYPES = FIELD_TYPES | {name: kind for kind, names in _COLUMNS_BY_TYPE.items() for name in names.split()}
+
+
+def ddl(*columns: str) -> str:
+    """The schema of a table with these columns."""
+    return ", ".join(f"{name} {COLUMN_TYPES[name]}" for name in columns)

@@ -13,10 +13,10 @@ from cdrwatch.sources.lines import read_line_files
 def read_coordinate_files(spark: SparkSession, pools: Mapping[str, str]) -> DataFrame:
     """The lines of one file per named pool, as `pool, line_no, line_text` with `line_no` from 0."""
     lists = [
-        read_line_files(spark, path).select(F.lit(pool).alias("pool"), F.expr("int(line_id - 1) AS line_no"), "line_text")
+        read_line_files(spark, path).withColumns({"pool": F.lit(pool), "line_no": F.expr("int(line_id - 1)")})
         for pool, path in pools.items()
     ]
-    return reduce(DataFrame.unionByName, lists)
+    return reduce(DataFrame.unionByName, lists).select("pool", "line_no", "line_text")
 
 
 def parse_coordinates(lines: DataFrame) -> DataFrame:

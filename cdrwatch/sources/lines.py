@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdrwatch.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN, is_finite_sql
-from cdrwatch.functions.sql import exprs, list_sql
+from cdrwatch.functions.sql import list_sql, named, quoted
 from cdrwatch.schema import ACTIVITIES, FIELD_TYPES, FIELDS, IDENTITY
+from cdrwatch.sources.scratch import collect_bounded
+
+MAX_FILE_NAMES = 100_000
 
 _FIELD_PATTERNS = [INTEGER_PATTERN] * len(IDENTITY) + [DECIMAL_PATTERN] * len(ACTIVITIES)
 _LINE_PATTERN = r"\A" + r"\t".join(f"(?:{pattern})?" for pattern in _FIELD_PATTERNS) + r"\z"
@@ -43,7 +46,7 @@ def number_file_lines(lines: DataFrame) -> DataFrame:
     lines_before = "sum(n_lines) OVER (PARTITION BY block_file ORDER BY block_start) - n_lines"
     blocks = (
         placed.groupBy(*BLOCK_COLUMNS)
-        .agg(*exprs("count(*) AS n_lines", "min(_place) AS first_place"))
+        .agg(*named(n_lines="count(*)", first_place="min(_place)"))
         .selectExpr(*BLOCK_COLUMNS, f"{lines_before} - first_place AS shift")
     )
     # One row per block of the scan: no more than Spark already holds to plan it.
@@ -52,6 +55,11 @@ def number_file_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def file_names(lines: DataFrame) -> list[str]:
+    """The names of the files that the lines are from, in byte order."""
+    return sorted(name for (name,) in collect_bounded(lines.select("file_name").distinct(), MAX_FILE_NAMES, "files"))
+
+
 def first_line_sql(payload: str) -> str:
     """The text before the first CR or LF; a null payload is empty."""
     return f"substring_index(substring_index(coalesce({payload}, ''), '\n', 1), '\r', 1)"
@@ -88,7 +96,7 @@ def parse_lines(lines: DataFrame, line: str = "line_text") -> DataFrame:
         lines.selectExpr("*", f"{line} AS _line")
         .selectExpr("*", f"{split_fields_sql('_line')} AS _fields", f"_line RLIKE r'{_LINE_PATTERN}' AS _shaped")
         .selectExpr("*", *casts)
-        .selectExpr(*(f"`{name}`" for name in lines.columns), f"inline(array({parsed}))")
+        .selectExpr(*quoted(lines.columns), f"inline(array({parsed}))")
     )
 
 

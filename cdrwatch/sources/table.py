@@ -45,6 +45,11 @@ class Table:
         """The rows with these values in the first partition column, without looking into other folders."""
         return self._read(self._stored_folders(values))
 
+    def stored_partitions(self) -> list[str]:
+        """The values of the first partition column that have a folder, as they are spelled there."""
+        prefix = f"{self.partition_by[0]}="
+        return [name.removeprefix(prefix) for name in Files(self.spark).names(self.path) if name.startswith(prefix)]
+
     def partitions_of(self, rows: DataFrame) -> list[str | None]:
         """The values that the rows have in the first partition column, as text."""
         values = rows.selectExpr(f"string({self.partition_by[0]})").distinct()
@@ -105,8 +110,8 @@ class Table:
         return self.merge(changes, combine_once)
 
     def _stored_folders(self, values: Sequence[object]) -> list[str]:
-        wanted = {f"{self.partition_by[0]}={NULL_PARTITION if value is None else value}" for value in values}
-        return [f"{self.path}/{name}" for name in Files(self.spark).names(self.path) if name in wanted]
+        wanted = {NULL_PARTITION if value is None else str(value) for value in values}
+        return [f"{self.path}/{self.partition_by[0]}={value}" for value in self.stored_partitions() if value in wanted]
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema)

@@ -4,10 +4,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cdrwatch.schema import RECORD_DDL
+from cdrwatch.schema import FIELDS, ddl
 
 SCHEMAS = {
-    "cdr_records": f"record_id bigint, {RECORD_DDL}",
+    "cdr_records": ddl("record_id", *FIELDS),
     "cdr_lines": "line_id bigint, file_name string, line_text string",
     "cdr_messages": "message_id bigint, arrived_at timestamp, message_key string, payload string",
     "result_messages": "result_id bigint, published_at timestamp, payload string",

@@ -16,44 +16,43 @@ from cdrwatch.operators.dashboard import Placeholders
 from cdrwatch.operators.features import valid_records
 from cdrwatch.operators.numbering import number_rows
 from cdrwatch.operators.quality import drop_repeats
-from cdrwatch.schema import ACTIVITIES, FIELDS, HOUR_MS, RECORD_DDL
+from cdrwatch.schema import ACTIVITIES, FIELDS, HOUR_MS, ddl
 from cdrwatch.sources.lines import parse_messages
 from cdrwatch.sources.results import decode_results
 from cdrwatch.sources.scratch import cached, collect_bounded, temporary_folder
 from cdrwatch.sources.table import MAX_TOUCHED_PARTITIONS, Table
-from cdrwatch.streaming.runs import Run
+from cdrwatch.streaming.runs import Handler, Run
 from cdrwatch.streaming.topics import Topic
 
 # The dashboard keeps this many of the newest results on the map, and fewer of them in its table.
 MAP_ROWS = 11
 TABLE_ROWS = 7
 
-_FEED_DDL = f"seq bigint, result_id bigint, square_id bigint, time_ms bigint, {', '.join(f'{a} double' for a in ACTIVITIES)}"
+_FEED_VALUES = ("result_id", "square_id", "time_ms", *ACTIVITIES, "is_anomaly")
+_VIEW_VALUES = ("result_id", "time_ms", "sms", "calls", "internet", "is_anomaly")
 
 
 def sequence_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, f"message_id bigint, seq bigint, {RECORD_DDL}, batch_id bigint", ("batch_id",))
+    return Table(spark, path, ddl("message_id", "seq", *FIELDS, "batch_id"), ("batch_id",))
 
 
 def feed_table(spark: SparkSession, path: str) -> Table:
-    ddl = f"{_FEED_DDL}, is_anomaly boolean, pool string, lat double, lon double, payload string, batch_id bigint"
-    return Table(spark, path, ddl, ("batch_id",))
+    return Table(spark, path, ddl("seq", *_FEED_VALUES, "pool", "lat", "lon", "payload", "batch_id"), ("batch_id",))
 
 
 def latest_table(spark: SparkSession, path: str) -> Table:
-    ddl = "seq bigint, result_id bigint, time_ms bigint, sms double, calls double, internet double, is_anomaly boolean"
-    return Table(spark, path, f"{ddl}, in_table boolean, batch_id bigint, view_no int", ("view_no",))
+    return Table(spark, path, ddl("seq", *_VIEW_VALUES, "in_table", "batch_id", "view_no"), ("view_no",))
 
 
 def first_occurrences_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, f"message_id bigint, {RECORD_DDL}, utc_date date, batch_id bigint", ("utc_date", "batch_id"))
+    return Table(spark, path, ddl("message_id", *FIELDS, "utc_date", "batch_id"), ("utc_date", "batch_id"))
 
 
 def _valid_messages(messages: DataFrame) -> DataFrame:
     return valid_records(parse_messages(messages)).select("message_id", *FIELDS)
 
 
-def _numbering(table: Table, order: str, complete: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+def _numbering(table: Table, order: str, complete: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> Handler:
     """A batch handler that numbers rows by `seq` and stores `complete(numbered rows)` under the batch's id.
 
     On start the next number is the row count of the earlier batches, so a replay gets the same numbers.
@@ -77,7 +76,7 @@ def _numbering(table: Table, order: str, complete: Callable[[DataFrame], DataFra
 def number_messages(messages: DataFrame, table_path: str, run: Run) -> list[StreamingQuery]:
     """Append the valid messages to a table with `seq`, which counts from 0 across batches and restarts."""
     table = sequence_table(messages.sparkSession, table_path)
-    return [run.each_batch("sequence", _valid_messages(messages), _numbering(table, "message_id", lambda rows: rows))]
+    return [run.each_batch("sequence", _valid_messages(messages), _numbering(table, "message_id"))]
 
 
 def dashboard_feed(
@@ -88,8 +87,12 @@ def dashboard_feed(
     With a topic, each batch's JSON is also published there.
     """
     table = feed_table(results.sparkSession, table_path)
-    decoded = decode_results(results).select("result_id", "square_id", "time_ms", *ACTIVITIES, "is_anomaly")
-    append = _numbering(table, "result_id", lambda rows: placeholders.locate(rows).withColumn("payload", dashboard_json()))
+    decoded = decode_results(results).select(*_FEED_VALUES)
+
+    def place(numbered: DataFrame) -> DataFrame:
+        return placeholders.locate(numbered).withColumn("payload", dashboard_json())
+
+    append = _numbering(table, "result_id", place)
 
     def append_and_publish(batch: DataFrame, batch_id: int) -> None:
         append(batch, batch_id)
@@ -102,7 +105,7 @@ def dashboard_feed(
 def latest_results(results: DataFrame, table_path: str, run: Run) -> list[StreamingQuery]:
     """Keep the newest results in a small table. Of each batch, only the rows that can be shown are decoded."""
     table = latest_table(results.sparkSession, table_path)
-    shown = ("result_id", "time_ms", "sms", "calls", "internet", "is_anomaly", "view_no")
+    shown = (*_VIEW_VALUES, "view_no")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         n_rows = batch.count()
@@ -144,4 +147,5 @@ def first_occurrences(messages: DataFrame, table_path: str, run: Run) -> list[St
             new = drop_repeats(batch, "message_id").drop("copies").join(seen, list(FIELDS), "left_anti")
             table.replace_partitions(new.withColumns({"utc_date": utc_date(), "batch_id": F.lit(batch_id)}))
 
-    return [run.each_batch("first_occurrences", _valid_messages(messages).withColumn("utc_date", utc_date()), append_new)]
+    dated = _valid_messages(messages).withColumn("utc_date", utc_date())
+    return [run.each_batch("first_occurrences", dated, append_new)]

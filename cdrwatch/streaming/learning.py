@@ -10,34 +10,35 @@ from pyspark.sql.streaming import StreamingQuery
 from cdrwatch.functions.messages import result_json
 from cdrwatch.jobs.training import train_distance_detector
 from cdrwatch.kernels.centres import move_to_means
-from cdrwatch.operators.distance import DistanceModel
-from cdrwatch.operators.kmeans import fit_kmeans, measure
-from cdrwatch.schema import DEFAULT_SEED, POINT
+from cdrwatch.operators.distance import VERDICT, DistanceModel
+from cdrwatch.operators.kmeans import fit_kmeans
+from cdrwatch.operators.lloyd import measure
+from cdrwatch.schema import DEFAULT_SEED, POINT, ddl
 from cdrwatch.sources.files import Files
-from cdrwatch.sources.scratch import collect_bounded, local_rows
+from cdrwatch.sources.lines import file_names
+from cdrwatch.sources.scratch import local_rows
 from cdrwatch.sources.table import Table
 from cdrwatch.streaming.runs import Run
 from cdrwatch.streaming.scoring import file_points, message_points, quarantine, score_live
 from cdrwatch.streaming.topics import Topic
 
-MAX_FILES_PER_BATCH = 1_000
 INITIAL_MODEL = "initial"
 
 
 def centres_table(spark: SparkSession, path: str) -> Table:
-    ddl = "file_name string, cluster_no int, centre_total double, centre_hour double, weight bigint, batch_id bigint"
-    return Table(spark, path, ddl, ("batch_id",))
+    schema = ddl("file_name", "cluster_no", "centre_total", "centre_hour", "weight", "batch_id")
+    return Table(spark, path, schema, ("batch_id",))
 
 
 def retrained_scores_table(spark: SparkSession, folder: str) -> Table:
-    ddl = "message_id bigint, total double, utc_hour int, model_name string, cluster_no int, error double"
-    return Table(spark, f"{folder}/scores", f"{ddl}, threshold double, is_anomaly boolean, payload string, batch_id bigint", ("batch_id",))
+    schema = ddl("message_id", *POINT, "model_name", *VERDICT, "payload", "batch_id")
+    return Table(spark, f"{folder}/scores", schema, ("batch_id",))
 
 
 def train_and_score(
     lines: DataFrame, messages: DataFrame, model_path: str, results: Topic, rejects_folder: str, run: Run
 ) -> list[StreamingQuery]:
-    """The whole detector: train on the lines unless a model is saved already, then flag the stream with the saved one."""
+    """The whole detector: train on the lines unless a model is saved already, then flag the stream with it."""
     spark = messages.sparkSession
     if not DistanceModel.is_saved(spark, model_path):
         train_distance_detector(lines, model_path, f"{rejects_folder}/lines")
@@ -46,8 +47,7 @@ def train_and_score(
 
 def _centres_before(table: Table, batch_id: int, start: DistanceModel) -> tuple[DistanceModel, np.ndarray]:
     """The centres and weights that the last batch before this one saved, or the starting ones."""
-    saved = [int(name.removeprefix("batch_id=")) for name in Files(table.spark).names(table.path) if name.startswith("batch_id=")]
-    earlier = [number for number in saved if number < batch_id]
+    earlier = [number for number in map(int, table.stored_partitions()) if number < batch_id]
     if not earlier:
         return start, np.ones(len(start.centres), dtype=np.int64)
     rows = table.read_partitions([max(earlier)]).orderBy(F.desc("file_name"), "cluster_no").take(len(start.centres))
@@ -66,9 +66,8 @@ def update_centres(lines: DataFrame, start: DistanceModel, table_path: str, run:
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         model, weights = _centres_before(table, batch_id, start)
-        names = collect_bounded(batch.select("file_name").distinct(), MAX_FILES_PER_BATCH, "files in a batch")
         rows = []
-        for (name,) in sorted(names):
+        for name in file_names(batch):
             fit = measure(file_points(batch.where(F.col("file_name") == name)), model)
             sums = weights[:, None] * model.centres + fit.sums
             weights = weights + fit.sizes
@@ -101,9 +100,11 @@ def retrain_and_swap(
     table = retrained_scores_table(spark, folder)
     k = len(initial.centres)
 
-    def saved_models() -> list[str]:
-        names = Files(spark).names(f"{folder}/models")
-        return [name for name in names if DistanceModel.is_saved(spark, f"{folder}/models/{name}")]
+    def newest_model() -> tuple[str, DistanceModel]:
+        for name in reversed(Files(spark).names(f"{folder}/models")):
+            if DistanceModel.is_saved(spark, f"{folder}/models/{name}"):
+                return name, DistanceModel.load(spark, f"{folder}/models/{name}")
+        return INITIAL_MODEL, initial
 
     def retrain(batch_id: int) -> None:
         path = f"{folder}/models/from-batch-{batch_id:012d}"
@@ -121,10 +122,7 @@ def retrain_and_swap(
         if batch_id and batch_id % every_batches == 0:
             retrain(batch_id)
             in_use = None
-        if in_use is None:
-            newest = max(saved_models(), default=None)
-            in_use = (newest, DistanceModel.load(spark, f"{folder}/models/{newest}")) if newest else (INITIAL_MODEL, initial)
-        name, model = in_use
+        name, model = in_use = in_use or newest_model()
         scored = model.score(points).withColumns({"model_name": F.lit(name), "batch_id": F.lit(batch_id)})
         scored = scored.withColumn("payload", result_json("error", "is_anomaly", "model_name"))
         table.replace_partitions(scored.select(*table.columns))

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cdrwatch.functions.clock import floor_time, utc_date
-from cdrwatch.functions.sql import exprs
+from cdrwatch.functions.sql import named
 from cdrwatch.operators.distance import DistanceModel
 from cdrwatch.operators.joins import join_lookup
-from cdrwatch.schema import HOUR_MS, MINUTE_MS, SLOT_MS
+from cdrwatch.schema import HOUR_MS, MINUTE_MS, SLOT_MS, ddl
 from cdrwatch.sources.lines import parse_messages
 from cdrwatch.sources.table import Combine, Table
 from cdrwatch.streaming.runs import Run
@@ -32,38 +32,39 @@ _SQUARE_BUCKET = f"int(pmod(xxhash64(square_id), {SQUARE_BUCKETS}))"
 
 
 def hourly_table(spark: SparkSession, path: str) -> Table:
-    ddl = "square_id bigint, hour_ms bigint, n_messages bigint, n_flagged bigint, activity double, max_error double"
-    return Table(spark, path, f"{ddl}, batch_id bigint, utc_date date", ("utc_date",))
+    schema = ddl("square_id", "hour_ms", "n_messages", "n_flagged", "activity", "max_error", "batch_id", "utc_date")
+    return Table(spark, path, schema, ("utc_date",))
 
 
 def alerts_table(spark: SparkSession, folder: str) -> Table:
-    ddl = "district string, start_ms bigint, n_flagged bigint, n_squares bigint, max_error double, utc_date date"
-    return Table(spark, f"{folder}/alerts", ddl, ("utc_date",))
+    schema = ddl("district", "start_ms", "n_flagged", "n_squares", "max_error", "utc_date")
+    return Table(spark, f"{folder}/alerts", schema, ("utc_date",))
 
 
 def _window_squares_table(spark: SparkSession, folder: str) -> Table:
-    ddl = "district string, start_ms bigint, square_id bigint, n_flagged bigint, max_error double"
-    return Table(spark, f"{folder}/window_squares", f"{ddl}, batch_id bigint, utc_date date", ("utc_date",))
+    schema = ddl("district", "start_ms", "square_id", "n_flagged", "max_error", "batch_id", "utc_date")
+    return Table(spark, f"{folder}/window_squares", schema, ("utc_date",))
 
 
 def incidents_table(spark: SparkSession, path: str) -> Table:
-    ddl = "square_id bigint, first_ms bigint, last_ms bigint, n_flagged bigint, max_error double"
-    return Table(spark, path, f"{ddl}, batch_id bigint, bucket int", ("bucket",))
+    schema = ddl("square_id", "first_ms", "last_ms", "n_flagged", "max_error", "batch_id", "bucket")
+    return Table(spark, path, schema, ("bucket",))
 
 
 def status_table(spark: SparkSession, path: str) -> Table:
-    latest = "square_id bigint, message_id bigint, time_ms bigint, error double, is_anomaly boolean"
-    return Table(spark, path, f"{latest}, n_messages bigint, n_flagged bigint, last_flagged_ms bigint, bucket int", ("bucket",))
+    latest = ("message_id", "time_ms", "error", "is_anomaly")
+    schema = ddl("square_id", *latest, "n_messages", "n_flagged", "last_flagged_ms", "bucket")
+    return Table(spark, path, schema, ("bucket",))
 
 
 def health_table(spark: SparkSession, path: str) -> Table:
-    ddl = "hour_ms bigint, n_messages bigint, n_invalid bigint, n_late bigint, n_early bigint, max_delay_ms bigint"
-    return Table(spark, path, f"{ddl}, utc_date date", ("utc_date",))
+    schema = ddl("hour_ms", "n_messages", "n_invalid", "n_late", "n_early", "max_delay_ms", "utc_date")
+    return Table(spark, path, schema, ("utc_date",))
 
 
 def _totals(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, str]) -> DataFrame:
     """Reduce each measure column with its function, such as `sum` or `max`."""
-    return rows.groupBy(*keys).agg(*exprs(*(f"{function}({name}) AS {name}" for name, function in measures.items())))
+    return rows.groupBy(*keys).agg(*named(**{name: f"{function}({name})" for name, function in measures.items()}))
 
 
 def _adding(keys: Sequence[str], measures: Mapping[str, str]) -> Combine:
@@ -83,7 +84,7 @@ def hourly_anomalies(messages: DataFrame, model: DistanceModel, table_path: str,
     counted = (
         model.score(message_points(messages))
         .withColumn("hour_ms", floor_time("time_ms", HOUR_MS))
-        .selectExpr(*keys, "1L AS n_messages", "bigint(is_anomaly) AS n_flagged", "total AS activity", "error AS max_error")
+        .select(*keys, *named(n_messages="1L", n_flagged="bigint(is_anomaly)", activity="total", max_error="error"))
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -92,7 +93,9 @@ def hourly_anomalies(messages: DataFrame, model: DistanceModel, table_path: str,
     return [run.each_batch("hourly", counted, merge)]
 
 
-def district_alerts(messages: DataFrame, model: DistanceModel, grid: DataFrame, folder: str, run: Run) -> list[StreamingQuery]:
+def district_alerts(
+    messages: DataFrame, model: DistanceModel, grid: DataFrame, folder: str, run: Run
+) -> list[StreamingQuery]:
     """Keep one row in `folder/alerts` for each district and sliding hour with at least three anomalies.
 
     Windows start every ten minutes. Counts are kept per square and window, below the alert level too,
@@ -144,10 +147,14 @@ def incidents(messages: DataFrame, model: DistanceModel, table_path: str, run: R
         return join_incidents(stored.unionByName(new)).withColumn("bucket", F.expr(_SQUARE_BUCKET))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spans = (
-            batch.groupBy("square_id", floor_time("time_ms", INCIDENT_GAP_MS).alias("period_ms"))
-            .agg(*exprs("min(time_ms) AS first_ms", "max(time_ms) AS last_ms", "sum(n_flagged) AS n_flagged", "max(max_error) AS max_error"))
-            .withColumn("bucket", F.expr(_SQUARE_BUCKET))
+        spans = batch.groupBy("square_id", floor_time("time_ms", INCIDENT_GAP_MS).alias("period_ms")).agg(
+            *named(
+                first_ms="min(time_ms)",
+                last_ms="max(time_ms)",
+                n_flagged="sum(n_flagged)",
+                max_error="max(max_error)",
+                bucket=_SQUARE_BUCKET,
+            )
         )
         table.merge_batch(spans.drop("period_ms"), batch_id, join)
 
@@ -161,11 +168,11 @@ def square_status(messages: DataFrame, model: DistanceModel, table_path: str, ru
         model.score(message_points(messages))
         .groupBy("square_id")
         .agg(
-            *exprs(
-                "max(struct(time_ms, message_id, error, is_anomaly)) AS latest",
-                "count(*) AS n_messages",
-                "count_if(is_anomaly) AS n_flagged",
-                "max(IF(is_anomaly, time_ms, NULL)) AS last_flagged_ms",
+            *named(
+                latest="max(struct(time_ms, message_id, error, is_anomaly))",
+                n_messages="count(*)",
+                n_flagged="count_if(is_anomaly)",
+                last_flagged_ms="max(IF(is_anomaly, time_ms, NULL))",
             )
         )
         .selectExpr("*", "latest.*", f"{_SQUARE_BUCKET} AS bucket")
@@ -182,12 +189,12 @@ def feed_health(messages: DataFrame, table_path: str, run: Run) -> list[Streamin
         .withColumn("delay_ms", F.expr("IF(reason IS NULL, unix_millis(arrived_at) - time_ms, NULL)"))
         .groupBy(floor_time("unix_millis(arrived_at)", HOUR_MS).alias("hour_ms"))
         .agg(
-            *exprs(
-                "count(*) AS n_messages",
-                "count(reason) AS n_invalid",
-                f"count_if(delay_ms > {LATE_MS}) AS n_late",
-                "count_if(delay_ms < 0) AS n_early",
-                "max(delay_ms) AS max_delay_ms",
+            *named(
+                n_messages="count(*)",
+                n_invalid="count(reason)",
+                n_late=f"count_if(delay_ms > {LATE_MS})",
+                n_early="count_if(delay_ms < 0)",
+                max_delay_ms="max(delay_ms)",
             )
         )
         .withColumn("utc_date", utc_date("hour_ms"))

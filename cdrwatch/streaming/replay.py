@@ -9,10 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cdrwatch.operators.intervals import quantile_cuts, with_interval
 from cdrwatch.sources.files import Files
-from cdrwatch.sources.scratch import collect_bounded, local_rows, temporary_folder
+from cdrwatch.sources.lines import file_names
+from cdrwatch.sources.scratch import local_rows, temporary_folder
 from cdrwatch.streaming.runs import finish
 
-MAX_DELIVERIES = 100_000
 MAX_DELIVERY_ROWS = 1_000_000_000
 # Parquet files are split between tasks by row group, and a delivery may be only a few files.
 ROW_GROUP_BYTES = 4 * 2**20
@@ -28,8 +28,7 @@ def by_position(rows: DataFrame, position: str, min_deliveries: int = 2) -> Data
 
 def by_file(lines: DataFrame) -> DataFrame:
     """Add `delivery`: one for each `file_name`, in byte order of the names."""
-    names = sorted(row.file_name for row in collect_bounded(lines.select("file_name").distinct(), MAX_DELIVERIES, "files"))
-    numbers = local_rows(lines.sparkSession, enumerate(names), "delivery int, file_name string")
+    numbers = local_rows(lines.sparkSession, enumerate(file_names(lines)), "delivery int, file_name string")
     return lines.join(F.broadcast(numbers), "file_name")
 
 

@@ -8,6 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 POLL_SECONDS = 1
 
+Handler = Callable[[DataFrame, int], None]
+
 
 @dataclass(frozen=True)
 class Run:
@@ -24,9 +26,7 @@ class Run:
         trigger = {"availableNow": True} if self.until_caught_up else {"processingTime": self.interval}
         return writer.option("checkpointLocation", f"{self.checkpoint}/{name}").trigger(**trigger).start()
 
-    def each_batch(
-        self, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
-    ) -> StreamingQuery:
+    def each_batch(self, name: str, stream: DataFrame, handle: Handler, mode: str = "append") -> StreamingQuery:
         """Call `handle(rows, batch_id)` for each batch. After a stop, the last batch may come again."""
         return self.start(name, stream.writeStream.outputMode(mode).foreachBatch(handle))
 

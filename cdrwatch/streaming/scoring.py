@@ -12,7 +12,7 @@ from cdrwatch.operators.features import valid_records, with_point
 from cdrwatch.operators.forest import ForestModel
 from cdrwatch.operators.registry import Registry
 from cdrwatch.sources.lines import BLOCK_COLUMNS, number_file_lines, parse_lines, parse_messages
-from cdrwatch.streaming.runs import Run
+from cdrwatch.streaming.runs import Handler, Run
 from cdrwatch.streaming.topics import Topic
 
 PREVIEW_ROWS = 10
@@ -38,7 +38,9 @@ def quarantine(messages: DataFrame, rejects_path: str, run: Run) -> list[Streami
     return [_keep_rejects(messages, parse_messages(messages), rejects_path, run)]
 
 
-def score_live(messages: DataFrame, model: DistanceModel, results: Topic, rejects_path: str, run: Run) -> list[StreamingQuery]:
+def score_live(
+    messages: DataFrame, model: DistanceModel, results: Topic, rejects_path: str, run: Run
+) -> list[StreamingQuery]:
     """Publish every valid message, anomalous or not, as JSON with its error and flag."""
     scored = model.score(message_points(messages)).withColumn("payload", result_json())
     return [results.publish_stream(scored, run, "scores"), *quarantine(messages, rejects_path, run)]
@@ -68,7 +70,9 @@ def score_live_with_rollover(
     return [run.each_batch("scores", message_points(messages), publish), *quarantine(messages, rejects_path, run)]
 
 
-def backfill(lines: DataFrame, model: DistanceModel, results: Topic, rejects_path: str, run: Run) -> list[StreamingQuery]:
+def backfill(
+    lines: DataFrame, model: DistanceModel, results: Topic, rejects_path: str, run: Run
+) -> list[StreamingQuery]:
     """Score a stream of archived files like live messages. The checkpoint remembers which files are done."""
     lines = lines.drop(*BLOCK_COLUMNS)
     scored = model.score(file_points(lines)).withColumn("payload", result_json())
@@ -76,13 +80,14 @@ def backfill(lines: DataFrame, model: DistanceModel, results: Topic, rejects_pat
 
 
 def preview(
-    lines: DataFrame, model: DistanceModel, show: Callable[[DataFrame, int], None], run: Run, n: int = PREVIEW_ROWS
+    lines: DataFrame, model: DistanceModel, show: Handler, run: Run, n: int = PREVIEW_ROWS
 ) -> list[StreamingQuery]:
     """Pass each batch's first `n` valid lines, scored and numbered by `row_no`, to `show`."""
 
     def show_first(batch: DataFrame, batch_id: int) -> None:
         numbered = batch if "line_id" in batch.columns else number_file_lines(batch)
         first = file_points(numbered).orderBy("file_name", "line_id").limit(n)
-        show(model.score(first.selectExpr("row_number() OVER (ORDER BY file_name, line_id) - 1 AS row_no", "*")), batch_id)
+        ranked = first.selectExpr("row_number() OVER (ORDER BY file_name, line_id) - 1 AS row_no", "*")
+        show(model.score(ranked), batch_id)
 
     return [run.each_batch("preview", lines, show_first)]

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cdrwatch.schema import ddl
 from cdrwatch.sources.table import Table
 from cdrwatch.streaming.runs import Run
 
@@ -40,7 +41,8 @@ class Topic:
         """Read `kafka://host:port/topic?option=value`, `parquet:<folder>`, `text:<folder>` or a text folder."""
         if address.startswith("kafka://"):
             url = urlsplit(address)
-            return cls("kafka", url.path.strip("/"), {"kafka.bootstrap.servers": url.netloc, **dict(parse_qsl(url.query))})
+            options = {"kafka.bootstrap.servers": url.netloc, **dict(parse_qsl(url.query))}
+            return cls("kafka", url.path.strip("/"), options)
         prefix, _, folder = address.partition(":")
         return cls(prefix, folder) if prefix in FILE_FORMATS else cls("text", address)
 
@@ -50,13 +52,15 @@ class Topic:
         if self.format == "kafka":
             return from_kafka(reader.option("subscribe", self.location).load(), id_column)
         if self.format == "text":
-            return reader.load(self.location).selectExpr("_metadata.file_modification_time AS arrived_at", "value AS payload")
+            lines = reader.load(self.location)
+            return lines.selectExpr("_metadata.file_modification_time AS arrived_at", "value AS payload")
         return reader.schema(f"{id_column} bigint, arrived_at timestamp, payload string").load(self.location)
 
     def publish_stream(self, messages: DataFrame, run: Run, name: str) -> StreamingQuery:
         """Start publishing a stream that has a `payload` column."""
         target = {"topic" if self.format == "kafka" else "path": self.location}
-        return run.start(name, self._carried(messages).writeStream.format(self.format).options(**self.options, **target))
+        writer = self._carried(messages).writeStream.format(self.format)
+        return run.start(name, writer.options(**self.options, **target))
 
     def publish_batch(self, messages: DataFrame, batch_id: int) -> None:
         """Publish one batch. In a folder, a replayed batch replaces its own files."""
@@ -67,9 +71,9 @@ class Topic:
         writer = carried.withColumn("batch_id", F.lit(batch_id)).write.partitionBy("batch_id")
         writer.save(self.location, self.format, "overwrite", partitionOverwriteMode="dynamic", **self.options)
 
-    def published(self, spark: SparkSession, ddl: str) -> DataFrame:
+    def published(self, spark: SparkSession, *columns: str) -> DataFrame:
         """Read these columns of everything published to a Parquet folder."""
-        return Table(spark, self.location, ddl).read().drop("batch_id")
+        return Table(spark, self.location, ddl(*columns)).read().select(*columns)
 
     def _carried(self, messages: DataFrame) -> DataFrame:
         return messages if self.format == "parquet" else messages.selectExpr("payload AS value")

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from cdrwatch.jobs import training
-from cdrwatch.operators import districts, kmeans
+from cdrwatch.operators import districts, kmeans, lloyd
 from cdrwatch.operators.distance import DistanceModel
 from cdrwatch.plans import clustering, clustering_sql, live, steps
 from cdrwatch.plans.inputs import HOLDOUT_START_MS
@@ -162,7 +162,7 @@ def test_refining_resumes_from_its_last_iteration(spark, odd, tmp_path, monkeypa
         passes.append(model)
         if len(passes) == 3:
             raise KeyboardInterrupt
-        return kmeans.measure(points, model)
+        return lloyd.measure(points, model)
 
     monkeypatch.setattr(training, "measure", measure_or_stop)
     with pytest.raises(KeyboardInterrupt):

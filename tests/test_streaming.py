@@ -127,7 +127,7 @@ def test_scores_and_rejects_are_written_once(spark, odd, run, path, tmp_path):
     results, rejects = Topic("parquet", path), f"{tmp_path}/rejects"
     messages = by_position(odd.table("cdr_messages"), "message_id", 2)
     replay_with_crashes(messages, lambda stream: scoring.score_live(stream, odd.model, results, rejects, run), run)
-    published = results.published(spark, "message_id bigint").toPandas().message_id
+    published = results.published(spark, "message_id").toPandas().message_id
     assert sorted(published) == expected_rows("messages", odd.folder).message_id.tolist()
     assert_matches_sql(spark.read.parquet(rejects), live_sql.QUARANTINE_MESSAGES, odd.folder)
 
