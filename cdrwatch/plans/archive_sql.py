@@ -51,7 +51,8 @@ SELECT record_id, time_ms, row_number() OVER (ORDER BY time_ms NULLS LAST, recor
 
 SQUARE_SLOT_ACTIVITY = f"""
 WITH {RECORDS}
-SELECT square_id, time_ms // 600000 * 600000 AS slot_ms, count(*) AS n_records, count(DISTINCT country)::INT AS n_countries,
+SELECT square_id, time_ms // 600000 * 600000 AS slot_ms, count(*) AS n_records,
+       count(DISTINCT country)::INT AS n_countries,
        sum(sms_in + sms_out) AS sms, sum(call_in + call_out) AS calls, sum(internet) AS internet, sum(total) AS total
 FROM records GROUP BY 1, 2
 """

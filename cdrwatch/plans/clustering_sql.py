@@ -1,12 +1,13 @@
 """What the fits that start from given centres return, in DuckDB SQL."""
 
-from cdrwatch.plans.common_sql import RECORDS, ERROR, assigned, centres_of
+from cdrwatch.plans.common_sql import ERROR, RECORDS, assigned, centres_of
 
 
 def _moved(name: str, centres: str, members: str) -> str:
     return f"""
 {name} AS MATERIALIZED (
-    SELECT cluster_no, coalesce(avg(total), centre_total) AS centre_total, coalesce(avg(utc_hour), centre_hour) AS centre_hour
+    SELECT cluster_no, coalesce(avg(total), centre_total) AS centre_total,
+           coalesce(avg(utc_hour), centre_hour) AS centre_hour
     FROM {centres} c LEFT JOIN {members} USING (cluster_no)
     GROUP BY cluster_no, c.centre_total, c.centre_hour
 )"""
@@ -22,9 +23,14 @@ def _cut(name: str, members: str) -> str:
 
 _START = f"{RECORDS}, points AS MATERIALIZED (SELECT total, utc_hour FROM records), centres_0 AS {centres_of('v1')}"
 
+
+def _iteration(n: int) -> str:
+    members = assigned(f"members_{n}", "points", f"centres_{n}")
+    return ",".join([members, _moved(f"centres_{n + 1}", f"centres_{n}", f"members_{n}")])
+
+
 KMEANS_REFINE = f"""
-WITH {_START},
-{",".join(assigned(f"members_{n}", "points", f"centres_{n}") + "," + _moved(f"centres_{n + 1}", f"centres_{n}", f"members_{n}") for n in range(10))},
+WITH {_START}, {",".join(_iteration(n) for n in range(10))},
 {assigned("members", "points", "centres_10")}
 SELECT cluster_no, centre_total, centre_hour, count(error) AS n_records,
        coalesce(sum(error), 0) AS cost, coalesce(max(error), 0) AS max_error
@@ -48,10 +54,12 @@ FROM centres_5 LEFT JOIN members_5 USING (cluster_no), cut_5 GROUP BY ALL
 KMEANS_PER_DISTRICT = f"""
 WITH RECURSIVE {RECORDS},
 points AS MATERIALIZED (
-    SELECT record_id, district, total, utc_hour FROM records JOIN grid_squares USING (square_id) WHERE district IS NOT NULL
+    SELECT record_id, district, total, utc_hour FROM records JOIN grid_squares USING (square_id)
+    WHERE district IS NOT NULL
 ),
 history AS (
-    SELECT 0 AS iteration, district, cluster_no, centre_total::DOUBLE AS centre_total, centre_hour::DOUBLE AS centre_hour, true AS moved
+    SELECT 0 AS iteration, district, cluster_no, centre_total::DOUBLE AS centre_total,
+           centre_hour::DOUBLE AS centre_hour, true AS moved
     FROM (SELECT DISTINCT district FROM points),
          (VALUES (0, 50, 3), (1, 400, 12), (2, 1200, 15), (3, 3000, 18)) starts(cluster_no, centre_total, centre_hour)
     UNION ALL

@@ -30,7 +30,8 @@ def _parsed(name: str, table: str, line: str) -> str:
         for n, kind in enumerate(["BIGINT", "BIGINT", "INT"], 1)
     )
     decimals = "".join(
-        f"\n AND (f[{n}] = '' OR (regexp_full_match(f[{n}], {DECIMAL}) AND coalesce(isfinite(try_cast(f[{n}] AS DOUBLE)), false)))"
+        f"\n AND (f[{n}] = '' OR (regexp_full_match(f[{n}], {DECIMAL})"
+        f" AND coalesce(isfinite(try_cast(f[{n}] AS DOUBLE)), false)))"
         for n in range(4, 9)
     )
     return f"""
@@ -87,7 +88,7 @@ def scored(name: str, points: str, model_name: str = "v1") -> str:
 
 
 def voted(name: str, points: str) -> str:
-    """`points` with the stored forest's `votes_0`, `score` and `prediction`, by walking every tree. Needs `WITH RECURSIVE`."""
+    """`points` with `votes_0`, `score` and `prediction`, by walking every stored tree. Needs `WITH RECURSIVE`."""
     return f"""
 {name}_walk AS (
     SELECT total, utc_hour, tree_no, node_no, feature, split_at, vote
@@ -96,7 +97,8 @@ def voted(name: str, points: str) -> str:
     SELECT w.total, w.utc_hour, n.*
     FROM {name}_walk w JOIN forest_nodes n
       ON n.tree_no = w.tree_no
-     AND n.node_no = 2 * w.node_no + (CASE w.feature WHEN 'total' THEN w.total WHEN 'utc_hour' THEN w.utc_hour END > w.split_at)::INT
+     AND n.node_no = 2 * w.node_no
+         + (CASE w.feature WHEN 'total' THEN w.total WHEN 'utc_hour' THEN w.utc_hour END > w.split_at)::INT
 ),
 {name} AS (
     SELECT p.*, votes_0, votes_0 / n_trees AS score, (2 * votes_0 < n_trees)::INT AS prediction
@@ -113,11 +115,13 @@ SCORED_LINES = f"{LINES}, {scored('scored_lines', 'lines')}"
 SCORED_MESSAGES = f"{MESSAGES}, {scored('live', 'messages')}"
 
 _NUMBER_KEYS = ("square_id", "time", "country", "sms_in", "sms_out", "call_in", "call_out", "internet", "error")
+_NUMBER_COLUMNS = [f"max(number) FILTER (key = '{key}' AND isfinite(number)) AS \"{key}\"" for key in _NUMBER_KEYS]
 
 # `numbers` has each result's values as given; `results` floors the square, the time and the country.
 RESULTS = f"""
 objects AS MATERIALIZED (
-    SELECT result_id, CASE WHEN json_valid(payload) THEN CASE WHEN json_type(payload) = 'OBJECT' THEN payload END END AS object
+    SELECT result_id,
+           CASE WHEN json_valid(payload) THEN CASE WHEN json_type(payload) = 'OBJECT' THEN payload END END AS object
     FROM (SELECT DISTINCT result_id, payload FROM result_messages)
 ),
 members AS (
@@ -129,16 +133,18 @@ members AS (
 ),
 numbers AS MATERIALIZED (
     SELECT result_id, any_value(object IS NOT NULL) AS readable,
-           {", ".join(f'''max(number) FILTER (key = '{key}' AND isfinite(number)) AS "{key}"''' for key in _NUMBER_KEYS)},
+           {", ".join(_NUMBER_COLUMNS)},
            coalesce(bool_or(key IN ('isanomaly', 'is_anomaly') AND value::VARCHAR = 'true'), false) AS is_anomaly
     FROM objects LEFT JOIN (
-        SELECT *, CASE WHEN regexp_full_match(value ->> '$', {DECIMAL}) THEN try_cast(value ->> '$' AS DOUBLE) END AS number
+        SELECT *, CASE WHEN regexp_full_match(value ->> '$', {DECIMAL})
+                       THEN try_cast(value ->> '$' AS DOUBLE) END AS number
         FROM members
     ) USING (result_id)
     GROUP BY result_id
 ),
 results AS (
-    SELECT result_id, readable, try_cast(floor(square_id) AS BIGINT) AS square_id, try_cast(floor("time") AS BIGINT) AS time_ms,
+    SELECT result_id, readable, try_cast(floor(square_id) AS BIGINT) AS square_id,
+           try_cast(floor("time") AS BIGINT) AS time_ms,
            try_cast(floor(country) AS INT) AS country, {ACTIVITIES}, error, is_anomaly
     FROM numbers
 )"""

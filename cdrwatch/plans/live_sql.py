@@ -1,15 +1,6 @@
 """What the streaming jobs have written once they have caught up, in DuckDB SQL."""
 
-from cdrwatch.plans.common_sql import (
-    FIELDS,
-    LINES,
-    MESSAGES,
-    RESULTS,
-    SCORED_LINES,
-    SCORED_MESSAGES,
-    ERROR,
-    voted,
-)
+from cdrwatch.plans.common_sql import ERROR, FIELDS, LINES, MESSAGES, RESULTS, SCORED_LINES, SCORED_MESSAGES, voted
 
 BACKFILL_ARCHIVE_STREAM = f"""
 WITH {SCORED_LINES}
@@ -29,7 +20,8 @@ SELECT message_id, square_id, time_ms, score, prediction = 0 AS is_anomaly FROM
 STREAM_MODEL_ROLLOVER = f"""
 WITH {MESSAGES},
 chosen AS (
-    SELECT message_id, total, utc_hour, model_name, threshold FROM messages LEFT JOIN kmeans_models ON valid_from <= arrived_at
+    SELECT message_id, total, utc_hour, model_name, threshold FROM messages
+    LEFT JOIN kmeans_models ON valid_from <= arrived_at
     QUALIFY row_number() OVER (PARTITION BY message_id ORDER BY valid_from DESC, model_name DESC) = 1
 )
 SELECT message_id, model_name, cluster_no, {ERROR} AS error, coalesce(error > threshold, false) AS is_anomaly
@@ -39,7 +31,8 @@ QUALIFY row_number() OVER (PARTITION BY message_id ORDER BY error, cluster_no) =
 
 STREAM_PREVIEW = f"""
 WITH {SCORED_LINES}
-SELECT file_name, (row_number() OVER (PARTITION BY file_name ORDER BY line_id) - 1)::INT AS row_no, line_id, square_id, time_ms, error
+SELECT file_name, (row_number() OVER (PARTITION BY file_name ORDER BY line_id) - 1)::INT AS row_no, line_id,
+       square_id, time_ms, error
 FROM scored_lines QUALIFY row_no < 10
 """
 
@@ -55,7 +48,8 @@ SELECT min(message_id) AS message_id, {FIELDS} FROM messages GROUP BY {FIELDS}
 
 STREAM_LATEST_RECORDS = f"""
 WITH {RESULTS}
-SELECT row_number() OVER (ORDER BY result_id) - 1 AS seq, result_id, time_ms, sms_in + sms_out AS sms, call_in + call_out AS calls,
+SELECT row_number() OVER (ORDER BY result_id) - 1 AS seq, result_id, time_ms, sms_in + sms_out AS sms,
+       call_in + call_out AS calls,
        internet, is_anomaly, seq >= count(*) OVER () - 7 AS in_table
 FROM result_messages JOIN results USING (result_id)
 QUALIFY seq >= count(*) OVER () - 11
@@ -63,7 +57,8 @@ QUALIFY seq >= count(*) OVER () - 11
 
 STREAM_HOURLY_ANOMALIES = f"""
 WITH {SCORED_MESSAGES}
-SELECT square_id, time_ms // 3600000 * 3600000 AS hour_ms, count(*) AS n_messages, count(*) FILTER (is_anomaly) AS n_flagged,
+SELECT square_id, time_ms // 3600000 * 3600000 AS hour_ms, count(*) AS n_messages,
+       count(*) FILTER (is_anomaly) AS n_flagged,
        sum(total) AS activity, max(error) AS max_error
 FROM live GROUP BY 1, 2
 """
@@ -80,7 +75,8 @@ GROUP BY 1, 2 HAVING n_flagged >= 3
 STREAM_ALERT_SESSIONS = f"""
 WITH {SCORED_MESSAGES},
 steps AS (
-    SELECT *, time_ms - lag(time_ms) OVER (PARTITION BY square_id ORDER BY time_ms) > 1800000 AS is_break FROM live WHERE is_anomaly
+    SELECT *, time_ms - lag(time_ms) OVER (PARTITION BY square_id ORDER BY time_ms) > 1800000 AS is_break FROM live
+    WHERE is_anomaly
 )
 SELECT square_id, min(time_ms) AS first_ms, max(time_ms) AS last_ms, count(*) AS n_flagged, max(error) AS max_error
 FROM (SELECT *, count(*) FILTER (is_break) OVER (PARTITION BY square_id ORDER BY time_ms) AS incident_no FROM steps)
@@ -90,7 +86,8 @@ GROUP BY square_id, incident_no
 STREAM_SQUARE_STATUS = f"""
 WITH {SCORED_MESSAGES}
 SELECT square_id, message_id, time_ms, error, is_anomaly, count(*) OVER square AS n_messages,
-       count(*) FILTER (is_anomaly) OVER square AS n_flagged, max(time_ms) FILTER (is_anomaly) OVER square AS last_flagged_ms
+       count(*) FILTER (is_anomaly) OVER square AS n_flagged,
+       max(time_ms) FILTER (is_anomaly) OVER square AS last_flagged_ms
 FROM live WINDOW square AS (PARTITION BY square_id)
 QUALIFY row_number() OVER (PARTITION BY square_id ORDER BY time_ms DESC, message_id DESC) = 1
 """
@@ -98,17 +95,21 @@ QUALIFY row_number() OVER (PARTITION BY square_id ORDER BY time_ms DESC, message
 STREAM_FEED_HEALTH = f"""
 WITH {MESSAGES}
 SELECT arrived_ms // 3600000 * 3600000 AS hour_ms, count(*) AS n_messages, count(reason) AS n_invalid,
-       count(*) FILTER (delay_ms > 1200000) AS n_late, count(*) FILTER (delay_ms < 0) AS n_early, max(delay_ms) AS max_delay_ms
-FROM (SELECT reason, epoch_us(arrived_at) // 1000 AS arrived_ms, CASE WHEN reason IS NULL THEN arrived_ms - time_ms END AS delay_ms
+       count(*) FILTER (delay_ms > 1200000) AS n_late, count(*) FILTER (delay_ms < 0) AS n_early,
+       max(delay_ms) AS max_delay_ms
+FROM (SELECT reason, epoch_us(arrived_at) // 1000 AS arrived_ms,
+    CASE WHEN reason IS NULL THEN arrived_ms - time_ms END AS delay_ms
       FROM parsed_messages)
 GROUP BY 1
 """
 
 STREAM_CENTRE_UPDATES = f"""
 WITH RECURSIVE {LINES},
-files AS MATERIALIZED (SELECT file_name, row_number() OVER (ORDER BY file_name) AS file_no FROM cdr_lines GROUP BY file_name),
+files AS MATERIALIZED (SELECT file_name, row_number() OVER (ORDER BY file_name) AS file_no FROM cdr_lines
+    GROUP BY file_name),
 history AS (
-    SELECT 0::BIGINT AS file_no, cluster_no, centre_total, centre_hour, 1::BIGINT AS weight FROM model_centres WHERE model_name = 'v1'
+    SELECT 0::BIGINT AS file_no, cluster_no, centre_total, centre_hour, 1::BIGINT AS weight FROM model_centres
+    WHERE model_name = 'v1'
     UNION ALL
     SELECT file_no + 1, cluster_no,
            coalesce((weight * centre_total + totals) / (weight + m), centre_total),

@@ -16,10 +16,12 @@ RECONCILE_PUBLISHED_RESULTS = f"""
 WITH {RECORDS}, {RESULTS},
 both_sides AS (
     SELECT {FIELDS}, 1 AS is_record FROM records
-    UNION ALL SELECT * FROM (SELECT square_id, "time", country, {ACTIVITIES}, 0 FROM numbers) WHERE COLUMNS(*) IS NOT NULL
+    UNION ALL SELECT * FROM (SELECT square_id, "time", country, {ACTIVITIES}, 0 FROM numbers)
+    WHERE COLUMNS(*) IS NOT NULL
 ),
 contents AS (SELECT time_ms, sum(is_record) AS a, sum(1 - is_record) AS b FROM both_sides GROUP BY {FIELDS})
-SELECT DATE '1970-01-01' + floor(time_ms / 86400000)::INT AS utc_date, sum(a)::BIGINT AS n_records, sum(b)::BIGINT AS n_results,
+SELECT DATE '1970-01-01' + floor(time_ms / 86400000)::INT AS utc_date, sum(a)::BIGINT AS n_records,
+       sum(b)::BIGINT AS n_results,
        sum(least(a, b))::BIGINT AS n_matched, n_records - n_matched AS n_unpublished, n_results - n_matched AS n_surplus
 FROM contents GROUP BY 1
 """

@@ -24,7 +24,8 @@ FROM scored GROUP BY ROLLUP (utc_date, utc_hour, country) HAVING n_records > 0
 
 SQUARE_ANOMALY_RANKING = f"""
 WITH {SCORED_RECORDS}
-SELECT square_id, district, count(*) AS n_records, count(*) FILTER (is_anomaly) AS n_flagged, n_flagged / n_records AS flag_rate,
+SELECT square_id, district, count(*) AS n_records, count(*) FILTER (is_anomaly) AS n_flagged,
+       n_flagged / n_records AS flag_rate,
        (count(DISTINCT utc_date) FILTER (is_anomaly))::INT AS days_flagged, max(error) AS max_error,
        (rank() OVER (PARTITION BY district ORDER BY n_flagged DESC))::INT AS place
 FROM scored LEFT JOIN grid_squares USING (square_id) GROUP BY square_id, district
@@ -33,10 +34,12 @@ FROM scored LEFT JOIN grid_squares USING (square_id) GROUP BY square_id, distric
 ANOMALY_EPISODES = f"""
 WITH {SCORED_RECORDS},
 flagged AS (
-    SELECT *, time_ms // 600000 AS slot, slot - dense_rank() OVER (PARTITION BY square_id ORDER BY time_ms // 600000) AS run
+    SELECT *, time_ms // 600000 AS slot,
+           slot - dense_rank() OVER (PARTITION BY square_id ORDER BY time_ms // 600000) AS run
     FROM scored WHERE is_anomaly
 )
-SELECT square_id, min(slot) * 600000 AS start_ms, (max(slot) + 1) * 600000 AS end_ms, count(DISTINCT slot)::INT AS n_slots,
+SELECT square_id, min(slot) * 600000 AS start_ms, (max(slot) + 1) * 600000 AS end_ms,
+       count(DISTINCT slot)::INT AS n_slots,
        count(*) AS n_flagged, max(error) AS max_error, first(record_id ORDER BY error DESC, record_id) AS peak_record_id
 FROM flagged GROUP BY square_id, run
 """
@@ -78,8 +81,10 @@ channels AS (
            unnest(string_split('{ACTIVITIES}', ', ')) AS channel, unnest([{ACTIVITIES}]) AS observed
     FROM scored
 ),
-peers AS (SELECT square_id, utc_hour, channel, count(*) AS n, avg(observed) AS mean FROM channels WHERE NOT is_anomaly GROUP BY ALL)
-SELECT record_id, square_id, utc_hour, coalesce(n, 0) AS n_peers, channel, observed, coalesce(mean, 0) AS usual, observed - usual AS excess
+peers AS (SELECT square_id, utc_hour, channel, count(*) AS n, avg(observed) AS mean FROM channels WHERE NOT is_anomaly
+    GROUP BY ALL)
+SELECT record_id, square_id, utc_hour, coalesce(n, 0) AS n_peers, channel, observed, coalesce(mean, 0) AS usual,
+       observed - usual AS excess
 FROM channels LEFT JOIN peers USING (square_id, utc_hour, channel)
 WHERE is_anomaly
 QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY excess DESC, channel_no) = 1

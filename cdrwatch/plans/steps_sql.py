@@ -72,10 +72,14 @@ ROUND_SIGNIFICANT = f"WITH {RECORDS} SELECT record_id, total, {significant('tota
 
 CLOCK_LABEL = """
 SELECT record_id, hour(utc) || ':' || minute(utc) AS utc_clock, hour(local) || ':' || minute(local) AS local_clock
-FROM (SELECT record_id, epoch_ms(time_ms) AS utc, timezone('Europe/Berlin', timezone('UTC', utc)) AS local FROM cdr_records)
+FROM (SELECT record_id, epoch_ms(time_ms) AS utc, timezone('Europe/Berlin', timezone('UTC', utc)) AS local
+    FROM cdr_records)
 """
 
-LATEST_RECORDS = f"WITH {RECORDS} SELECT record_id, {FIELDS} FROM records ORDER BY time_ms DESC, record_id DESC LIMIT 11"
+LATEST_RECORDS = f"""
+WITH {RECORDS}
+SELECT record_id, {FIELDS} FROM records ORDER BY time_ms DESC, record_id DESC LIMIT 11
+"""
 
 STREAM_SOURCE = "SELECT message_id, payload FROM cdr_messages"
 

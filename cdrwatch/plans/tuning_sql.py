@@ -15,7 +15,8 @@ WITH {RECORDS},
 errors AS (SELECT model_name, record_id, min({ERROR}) AS error FROM records, model_centres GROUP BY ALL)
 SELECT model_name, (SELECT count(*)::INT FROM model_centres c WHERE c.model_name = m.model_name) AS n_centres,
        count(record_id) AS n_records, sum(error) AS wssse, max(error) AS max_error,
-       first(record_id ORDER BY error DESC, record_id) AS worst_record_id, count(*) FILTER (error > threshold) AS n_flagged
+       first(record_id ORDER BY error DESC, record_id) AS worst_record_id,
+       count(*) FILTER (error > threshold) AS n_flagged
 FROM kmeans_models m LEFT JOIN errors USING (model_name) GROUP BY model_name
 """
 
@@ -34,7 +35,8 @@ WITH {SCORED_RECORDS},
 countries AS (SELECT cluster_no, country, count(*) AS n FROM scored GROUP BY ALL)
 SELECT cluster_no, count(record_id) AS n_records, count(DISTINCT square_id) AS n_squares,
        avg(total) AS mean_total, avg(utc_hour) AS mean_hour, avg(error) AS mean_error, max(error) AS max_error,
-       (SELECT first(country ORDER BY n DESC, country) FROM countries t WHERE t.cluster_no = c.cluster_no) AS top_country
+       (SELECT first(country ORDER BY n DESC, country) FROM countries t
+           WHERE t.cluster_no = c.cluster_no) AS top_country
 FROM {centres_of("v1")} c LEFT JOIN scored USING (cluster_no) GROUP BY cluster_no
 """
 
@@ -62,8 +64,10 @@ days AS (SELECT utc_date, count(*) AS n_messages, avg(error) AS mean_error FROM
 then_counts AS (SELECT cluster_no, count(*) AS n_then FROM scored GROUP BY ALL),
 now_counts AS (SELECT utc_date, cluster_no, count(*) AS n_now FROM live GROUP BY ALL)
 SELECT utc_date, n_messages, mean_error,
-       sum(abs(coalesce(n_now, 0) / n_messages - coalesce(n_then, 0) / (SELECT nullif(count(*), 0) FROM scored))) / 2 AS drift
-FROM days CROSS JOIN {centres_of("v1")} LEFT JOIN then_counts USING (cluster_no) LEFT JOIN now_counts USING (utc_date, cluster_no)
+       sum(abs(coalesce(n_now, 0) / n_messages
+               - coalesce(n_then, 0) / (SELECT nullif(count(*), 0) FROM scored))) / 2 AS drift
+FROM days CROSS JOIN {centres_of("v1")} LEFT JOIN then_counts USING (cluster_no)
+LEFT JOIN now_counts USING (utc_date, cluster_no)
 GROUP BY utc_date, n_messages, mean_error
 """
 
@@ -98,9 +102,11 @@ FROM live LEFT JOIN (SELECT square_id, max(error) AS largest FROM scored GROUP B
 CLUSTER_THRESHOLDS = f"""
 WITH {SCORED_RECORDS}, {SCORED_MESSAGES},
 cuts AS (
-    SELECT cluster_no, count(*) AS n, list(error ORDER BY error)[(99 * count(*) + 99) // 100] AS cut FROM scored GROUP BY cluster_no
+    SELECT cluster_no, count(*) AS n, list(error ORDER BY error)[(99 * count(*) + 99) // 100] AS cut FROM scored
+    GROUP BY cluster_no
 )
-SELECT cluster_no, coalesce(n, 0) AS n_history, cut AS threshold, count(message_id) AS n_live, count(*) FILTER (error > cut) AS n_flagged
+SELECT cluster_no, coalesce(n, 0) AS n_history, cut AS threshold, count(message_id) AS n_live,
+       count(*) FILTER (error > cut) AS n_flagged
 FROM {centres_of("v1")} LEFT JOIN cuts USING (cluster_no) LEFT JOIN live USING (cluster_no) GROUP BY cluster_no, n, cut
 """
 
@@ -119,9 +125,11 @@ WITH {SCORED_RECORDS},
 days AS (SELECT utc_date, max(error) AS largest FROM scored GROUP BY utc_date),
 cuts AS (
     SELECT utc_date, lookback_days,
-           (SELECT max(largest) FROM days e WHERE e.utc_date BETWEEN d.utc_date - lookback_days AND d.utc_date - 1) AS cut
+           (SELECT max(largest) FROM days e
+               WHERE e.utc_date BETWEEN d.utc_date - lookback_days AND d.utc_date - 1) AS cut
     FROM days d, (VALUES (1), (7)) lookbacks(lookback_days)
 )
-SELECT utc_date, lookback_days, cut AS threshold, count(*) AS n_records, max(error) AS max_error, count(*) FILTER (error > cut) AS n_flagged
+SELECT utc_date, lookback_days, cut AS threshold, count(*) AS n_records, max(error) AS max_error,
+       count(*) FILTER (error > cut) AS n_flagged
 FROM cuts JOIN scored USING (utc_date) GROUP BY utc_date, lookback_days, cut
 """

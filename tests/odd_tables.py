@@ -31,7 +31,9 @@ BAD_LINES = [
     f"٤\t{APRIL_1}\t39\t1\t1\t1\t1\t1",
     *(
         f"4\t{APRIL_1}\t39\t1\t1\t1\t1\t{bad}"
-        for bad in ["abc", "NaN", "-Infinity", "1e999", "12,5", "1.2.3", ".", "-", "1e", "1d", "0x10", '"1"', "1 ", "1\x85"]
+        for bad in [
+            "abc", "NaN", "-Infinity", "1e999", "12,5", "1.2.3", ".", "-", "1e", "1d", "0x10", '"1"', "1 ", "1\x85"
+        ]
     ),
     "x" * 50_000,
     f"4\t{APRIL_1}\t39\t1\t1\t1\t1\t{'9' * 50_000}x",
@@ -59,7 +61,8 @@ ODD_PAYLOADS = [
     "{'square_id': 1}",
     '{"square_id": 1, "is_anomaly": TRUE}',
     ' {"square_id": 1, "SQUARE_ID": "2.9", "Square_Id": -2.5}\n',
-    '{"sms_in": 1, "SMS_IN": null, "sms_out": "n/a", "call_in": "1e999", "call_out": true, "internet": [1], "error": " 1"}',
+    '{"sms_in": 1, "SMS_IN": null, "sms_out": "n/a", "call_in": "1e999",'
+    ' "call_out": true, "internet": [1], "error": " 1"}',
     '{"meta": {"error": 5, "is_anomaly": true}, "note": "say \\"true\\"", "\\u0054ime": "1711785600000.0"}',
     '{"is_anomaly": "true", "square_id": 2}',
     '{"is_anomaly": 1, "square_id": 2}',
@@ -67,7 +70,8 @@ ODD_PAYLOADS = [
     '{"is_anomaly": true, "IS_ANOMALY": false, "square_id": 2}',
     '{"square_id": 1e19, "country": 3e9, "error": "-1.5E2"}',
     '{"sms_in": 0.3125, "sms_out": 0, "call_in": 1245, "call_out": 0, "internet": 1.005, "time": 1711782000000}',
-    '{"sms_in": -0.3125, "sms_out": 0, "call_in": 999.5, "call_out": 0, "internet": 0.00001235, "time": 1711806000999.9}',
+    '{"sms_in": -0.3125, "sms_out": 0, "call_in": 999.5, "call_out": 0,'
+    ' "internet": 0.00001235, "time": 1711806000999.9}',
 ]
 
 
@@ -92,18 +96,26 @@ def _line(record: tuple) -> str:
 
 
 def _records(rng: random.Random) -> list[tuple]:
-    records = [_record(rng, MARCH_22, 2) for _ in range(500)] + [_record(rng, MARCH_22 + 3 * DAY_MS, 3) for _ in range(700)]
+    records = [_record(rng, MARCH_22, 2) for _ in range(500)]
+    records += [_record(rng, MARCH_22 + 3 * DAY_MS, 3) for _ in range(700)]
     midnight = MARCH_22 + DAY_MS
     # A surge that wanders across squares and midnight, lone spikes, and spikes off the grid or without peers.
-    records += [_spike(square_id, midnight + (step - 3) * SLOT_MS) for step, square_id in enumerate([1, 1, 2, 2, 6, 7, 12])]
+    records += [
+        _spike(square_id, midnight + (step - 3) * SLOT_MS) for step, square_id in enumerate([1, 1, 2, 2, 6, 7, 12])
+    ]
     records += [_spike(1, midnight - 3 * SLOT_MS), _spike(4, midnight), _spike(99, midnight), _spike(77, midnight)]
     records += [(5, midnight + 9 * HOUR_MS, 28, 900.0, 900.0, 0.0, 0.0, 900.0)]
     # On the production model's threshold, and halfway between two centres.
     records += [_spike(3, MARCH_22 + 12 * HOUR_MS, 220.0), _spike(3, MARCH_22 + 3 * HOUR_MS, 10.0)]
-    records += [(8, midnight, 28, bad, 1.0, None, None, None) for bad in (math.nan, math.nan, math.inf, -math.inf, -40.0)]
+    records += [
+        (8, midnight, 28, bad, 1.0, None, None, None) for bad in (math.nan, math.nan, math.inf, -math.inf, -40.0)
+    ]
     records += [(8, midnight, 28, zero, None, None, None, None) for zero in (0.0, -0.0, None)]
     records += [(None, None, None, *[None] * 5), (8, None, 28, *[1.0] * 5), (2**40, midnight - 1, -1, *[0.25] * 5)]
-    records += [(50, MARCH_22 + hours * HOUR_MS + extra, 28, *[1.0] * 5) for hours, extra in [(1, 0), (13, 0), (25, -1), (60, 0)]]
+    records += [
+        (50, MARCH_22 + hours * HOUR_MS + extra, 28, *[1.0] * 5)
+        for hours, extra in [(1, 0), (13, 0), (25, -1), (60, 0)]
+    ]
     records += records[:30] + [records[0]] * 40
     rng.shuffle(records)
     return [(97 * place if place % 9 == 0 else 1_000_003 + 5 * place, *record) for place, record in enumerate(records)]
@@ -112,7 +124,9 @@ def _records(rng: random.Random) -> list[tuple]:
 def _lines(rng: random.Random, records: list[tuple]) -> list[tuple]:
     corrections = [_line((*record[1:4], 1.0, 2.0, None, None, 3.0)) for record in records[:12] if record[2]]
     files = {
-        "cdr-2024-04-01.txt": [*BAD_LINES, *corrections, *corrections[:2], *(_line(_record(rng, APRIL_1, 1)) for _ in range(900))],
+        "cdr-2024-04-01.txt": [
+            *BAD_LINES, *corrections, *corrections[:2], *(_line(_record(rng, APRIL_1, 1)) for _ in range(900))
+        ],
         "cdr-2024-04-02 (nothing valid).txt": BAD_LINES[:5],
         "cdr-2024-04-03=100%.txt": [*corrections[5:], *UNUSUAL_LINES[:4]],
     }
@@ -128,18 +142,26 @@ def _messages(rng: random.Random) -> list[tuple]:
     timed += [(noon, _line(_spike(1, noon))), (noon + HOUR_MS, _line(_spike(1, noon + HOUR_MS, 9_000.0)))]
     timed += [(noon + 30 * HOUR_MS, _line(_spike(1, noon + 30 * MINUTE_MS)))]
     timed += [(noon, _line(_spike(2, noon + offset))) for offset in (0, 30 * MINUTE_MS, HOUR_MS + 1)]
-    timed += [(noon, _line(_spike(square_id, APRIL_6 + DAY_MS + 5 * MINUTE_MS))) for square_id in (1, 2, 2, 11, 11, 11, 99)]
+    timed += [
+        (noon, _line(_spike(square_id, APRIL_6 + DAY_MS + 5 * MINUTE_MS))) for square_id in (1, 2, 2, 11, 11, 11, 99)
+    ]
     timed += [(arrived + rng.choice([1, DAY_MS]), line) for arrived, line in timed[:25]]
     endings = ["", "\n", "\r\n", "\rignored", "\nsecond\tline"]
     rows = [(_at(arrived), rng.choice([None, "key"]), line + rng.choice(endings)) for arrived, line in timed]
-    rows += [(_at(noon), None, None), (_at(noon), None, f"\n{UNUSUAL_LINES[0]}"), (_at(APRIL_6 - 9 * HOUR_MS), None, "lone junk")]
+    rows += [
+        (_at(noon), None, None),
+        (_at(noon), None, f"\n{UNUSUAL_LINES[0]}"),
+        (_at(APRIL_6 - 9 * HOUR_MS), None, "lone junk"),
+    ]
     return [(10**14 + 7 * place, *row) for place, row in enumerate(sorted(rows, key=lambda row: row[0]))]
 
 
 def _results(rng: random.Random, records: list[tuple]) -> list[tuple]:
     payloads = list(ODD_PAYLOADS)
     for _, square_id, time_ms, country, *activities in [*records[:150], *records[:10]]:
-        numbers = [float(square_id or 0), time_ms, float(country or 0), *(value or 0.0 for value in activities), rng.random()]
+        numbers = [
+            float(square_id or 0), time_ms, float(country or 0), *(value or 0.0 for value in activities), rng.random()
+        ]
         members = dict(zip(["square_id", "time", "country", *ACTIVITIES, "error"], numbers))
         if rng.random() < 0.05:
             members["square_id"] += 0.5
@@ -155,17 +177,29 @@ def build() -> dict[str, list[tuple]]:
     """The rows of every stored table."""
     rng = random.Random(7)
     records = _records(rng)
-    grid = [(n, (n - 1) % 4 - 2, (n - 1) // 4 - 1, -41 + n / 64, 28 + n / 32, "north" if n < 7 else "North") for n in range(1, 11)]
+    grid = [
+        (n, (n - 1) % 4 - 2, (n - 1) // 4 - 1, -41 + n / 64, 28 + n / 32, "north" if n < 7 else "North")
+        for n in range(1, 11)
+    ]
     grid += [(11, 0, 1, None, 28.0, None), (12, 1, 1, math.nan, 28.0, None), (HOT_SQUARE, 1, 1, -40.0, 29.0, "")]
     centres = {
-        "v1": [(0, 15.0, 3.0), (1, 5.0, 3.0), (2, 60.0, 12.0), (4, 60.0, 12.0), (7, 110.0, 18.5), (8, 170.0, 12.0), (9, -900.0, 0.0)],
+        "v1": [
+            (0, 15.0, 3.0),
+            (1, 5.0, 3.0),
+            (2, 60.0, 12.0),
+            (4, 60.0, 12.0),
+            (7, 110.0, 18.5),
+            (8, 170.0, 12.0),
+            (9, -900.0, 0.0),
+        ],
         "v2": [(0, 80.0, 14.0), (1, 8.0, 3.0), (2, 5_000.0, 0.0)],
         "v3": [(0, 50.0, 12.0)],
     }
     # Tree 1 lacks a child, tree 2 a split, tree 3 a feature; tree 3's other nodes can't be reached.
     forest = [(0, 1, "total", 20.0, 1), (0, 2, "utc_hour", 6.0, 1), (0, 3, "utc_hour", 6.5, 1)]
     forest += [(0, 4, None, None, 1), (0, 5, None, None, 0), (0, 6, None, None, 0), (0, 7, None, None, 1)]
-    forest += [(1, 1, "total", 0.0, 0), (1, 3, "total", 64.0, 0), (1, 6, "total", 100.0, 0), (1, 12, None, None, 1), (1, 13, None, None, 0)]
+    forest += [(1, 1, "total", 0.0, 0), (1, 3, "total", 64.0, 0), (1, 6, "total", 100.0, 0)]
+    forest += [(1, 12, None, None, 1), (1, 13, None, None, 0)]
     forest += [(2, 1, "total", -math.inf, 0), (2, 2, None, None, 0), (2, 3, "utc_hour", None, 1), (2, 6, None, None, 0)]
     forest += [(3, 1, None, 5.0, 0), (3, 2, None, None, 1), (3, 2**40, "total", 1.0, 1)]
     return {

@@ -72,9 +72,19 @@ def test_detect_trains_once_and_flags_nothing_that_it_trained_on(spark, days, od
     assert (tmp_path / "model/model.json").read_text() == trained
 
 
-def test_backfill_takes_a_bounded_number_of_matching_files_and_later_only_new_ones(spark, days, model, odd_folder, tmp_path):
+def test_backfill_takes_a_bounded_number_of_matching_files_and_later_only_new_ones(
+    spark, days, model, odd_folder, tmp_path
+):
     (days / "notes.md").write_text("1\t0\t28\t1\t1\t1\t1\t1\n")
-    arguments = ("backfill", days / "cdr-*.txt", tmp_path / "sink", model, tmp_path / "rejects", "--checkpoint", tmp_path / "checkpoint")
+    arguments = (
+        "backfill",
+        days / "cdr-*.txt",
+        tmp_path / "sink",
+        model,
+        tmp_path / "rejects",
+        "--checkpoint",
+        tmp_path / "checkpoint",
+    )
     run(*arguments, "--files-per-batch", 2)
     assert len(list((tmp_path / "checkpoint/scores/commits").glob("[0-9]"))) == 2
     (days / "cdr-2024-04-09.txt").write_text("1\t0\t28\t1\t1\t1\t1\t1\nbad\n")

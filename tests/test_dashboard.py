@@ -31,7 +31,9 @@ def test_archive_json(spark, odd_folder):
 
 
 @pytest.mark.parametrize(
-    ("query", "source", "key"), [(results.map_features, "results", "result_id"), (steps.geojson_features, "scored", "record_id")]
+    ("query", "source", "key"), [
+        (results.map_features, "results", "result_id"), (steps.geojson_features, "scored", "record_id")
+    ]
 )
 def test_map_features(spark, odd_folder, query, source, key):
     grid = run_sql("SELECT * FROM grid_squares WHERE isfinite(lat) AND isfinite(lon)", odd_folder).to_pandas()
@@ -81,6 +83,15 @@ def test_squares_spread_evenly_and_an_empty_pool_gives_no_position(spark):
 
 
 def test_three_significant_digits(spark):
-    cases = {0.3125: 0.313, -0.3125: -0.313, 1245.0: 1250.0, 0.0: 0.0, 1.005: 1.01, 999.5: 1000.0, 1.2349e-300: 1.23e-300, None: None}
+    cases = {
+        0.3125: 0.313,
+        -0.3125: -0.313,
+        1245.0: 1250.0,
+        0.0: 0.0,
+        1.005: 1.01,
+        999.5: 1000.0,
+        1.2349e-300: 1.23e-300,
+        None: None,
+    }
     shown = local_rows(spark, zip(cases), "x double").select("x", round_significant("x"))
     assert dict(shown.collect()) == cases

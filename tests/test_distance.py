@@ -31,7 +31,9 @@ def points_around(centres) -> np.ndarray:
 
 
 def frame(spark, points, **columns):
-    table = {"place": np.arange(len(points)), "total": points[:, 0], "utc_hour": points[:, 1].astype(np.int32), **columns}
+    table = {
+        "place": np.arange(len(points)), "total": points[:, 0], "utc_hour": points[:, 1].astype(np.int32), **columns
+    }
     return spark.createDataFrame(pa.table(table))
 
 
@@ -78,7 +80,9 @@ def test_hours_and_dates_are_utc(spark):
 
 def test_a_saved_model_loads_back_exactly_and_is_never_replaced(spark, tmp_path):
     scaling = ((0.1, 2.0), (5.0, 0.0), (1 / 3, 1e-9))
-    model = DistanceModel(RNG.normal(size=(3, 3)), np.array([0, 4, 9]), 1 / 7, ("sms_in", "internet", "utc_hour"), scaling)
+    model = DistanceModel(
+        RNG.normal(size=(3, 3)), np.array([0, 4, 9]), 1 / 7, ("sms_in", "internet", "utc_hour"), scaling
+    )
     model.save(spark, str(tmp_path))
     loaded = DistanceModel.load(spark, str(tmp_path))
     assert (loaded.threshold, loaded.features, loaded.scaling) == (model.threshold, model.features, scaling)

@@ -19,7 +19,9 @@ def folder(request):
 def test_hourly_error_quantiles(spark, folder):
     hours = dict(list(expected_rows("scored", folder).groupby("utc_hour").error))
     rows = tuning.approx_error_quantiles(spark, folder).collect()
-    assert sorted(row[:2] for row in rows) == [(hour, level) for hour in hours for level in (5_000, 9_000, 9_900, 9_990)]
+    assert sorted(row[:2] for row in rows) == [
+        (hour, level) for hour in hours for level in (5_000, 9_000, 9_900, 9_990)
+    ]
     for hour, level, n_records, error_at in rows:
         errors, share = hours[hour], level / 10_000
         assert n_records == len(errors)
@@ -45,7 +47,9 @@ def test_distinct_squares_are_exact_while_few(spark, folder):
 
 
 def test_distinct_squares_are_close_when_many_and_ignore_repeats(spark):
-    columns = ("date_add(DATE '2024-03-01', int(id % 2)) AS utc_date", "id AS square_id", "28 AS country", "true AS is_anomaly")
+    columns = (
+        "date_add(DATE '2024-03-01', int(id % 2)) AS utc_date", "id AS square_id", "28 AS country", "true AS is_anomaly"
+    )
     scored = spark.range(400_000).selectExpr(*columns)
     estimates = anomalies.network_reach(scored).drop("n_records")
     second_day = estimates.where("utc_date = '2024-03-02'").first()

@@ -34,7 +34,9 @@ def test_a_salted_join_gives_the_plain_joins_rows_and_spreads_hot_keys(spark, ho
 
 
 def test_numbering_splits_a_value_that_holds_most_rows(spark):
-    rows = spark.range(20_000, numPartitions=5).selectExpr("-id AS id", "IF(id % 10 = 0, NULL, IF(id % 3 = 0, id, 7)) AS time")
+    rows = spark.range(20_000, numPartitions=5).selectExpr(
+        "-id AS id", "IF(id % 10 = 0, NULL, IF(id % 3 = 0, id, 7)) AS time"
+    )
     with session_settings(spark, MANY_SMALL_TASKS):
         numbered, n_rows = number_rows(rows, [F.asc_nulls_last("time"), "id"], start=100)
     assert len(numbered.inputFiles()) == 8 and n_rows == 20_000
@@ -57,7 +59,9 @@ def test_quantiles_are_exact_for_crowded_and_repeated_values(spark):
         3: np.array([-2.0]),
         4: -rng.lognormal(0, 2, 999),
     }
-    table = pa.table({"group": np.repeat(list(groups), list(map(len, groups.values()))), "x": np.concatenate(list(groups.values()))})
+    table = pa.table(
+        {"group": np.repeat(list(groups), list(map(len, groups.values()))), "x": np.concatenate(list(groups.values()))}
+    )
     levels = [1, 5_000, 9_900, 10_000]
     expected = {}
     for number, values in groups.items():

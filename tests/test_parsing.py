@@ -108,7 +108,11 @@ def test_damaged_results_against_plain_python(spark):
 
 
 def test_large_ids_keep_every_digit(spark):
-    texts = ['{"square_id": 9007199254740993}', '{"square_id": "9223372036854775807.5"}', '{"square_id": 9223372036854775808}']
+    texts = [
+        '{"square_id": 9007199254740993}',
+        '{"square_id": "9223372036854775807.5"}',
+        '{"square_id": 9223372036854775808}',
+    ]
     rows = decode_results(payloads(spark, texts)).orderBy("place").collect()
     assert [row.square_id for row in rows] == [2**53 + 1, 2**63 - 1, None]
 
@@ -120,7 +124,9 @@ def test_lines_are_numbered_within_their_files(spark, tmp_path, block_bytes):
         (tmp_path / name).write_text("\r\n".join(lines))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
         rows = read_line_files(spark, str(tmp_path)).collect()
-    assert sorted(map(tuple, rows)) == sorted((n, name, line) for name in files for n, line in enumerate(files[name], 1))
+    assert sorted(map(tuple, rows)) == sorted(
+        (n, name, line) for name in files for n, line in enumerate(files[name], 1)
+    )
 
 
 def test_coordinate_files(spark, tmp_path):

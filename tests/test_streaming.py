@@ -83,7 +83,9 @@ def test_scored_tables_survive_replays_and_late_messages(spark, odd, run, path,
     ids=["health", "sequence", "first occurrences"],
 )
 def test_message_tables_survive_replays_and_a_batch_without_valid_messages(spark, odd, run, path, job, table, sql):
-    messages = odd.table("cdr_messages").selectExpr("*", "int(sign(message_id % 10000) + message_id % 10000 div 2000) AS delivery")
+    messages = odd.table("cdr_messages").selectExpr(
+        "*", "int(sign(message_id % 10000) + message_id % 10000 div 2000) AS delivery"
+    )
     replay_with_crashes(messages, lambda stream: job(stream, path, run), run)
     assert_matches_sql(table(spark, path).read(), sql, odd.folder)
 
@@ -106,15 +108,23 @@ def test_the_latest_view_keeps_older_rows_when_a_batch_is_small(spark, odd, run,
 def test_the_dashboard_feed_publishes_each_message_once(spark, odd, run, path, tmp_path):
     placeholders = Placeholders.load(parse_coordinates(odd.table("coordinate_lines")))
     results, topic = odd.table("result_messages"), Topic("text", f"{tmp_path}/topic")
-    replay_with_crashes(by_position(results, "result_id", 2), lambda stream: feed.dashboard_feed(stream, placeholders, path, run, topic), run)
+    replay_with_crashes(
+        by_position(results, "result_id", 2),
+        lambda stream: feed.dashboard_feed(stream, placeholders, path, run, topic),
+        run,
+    )
     rows = feed.feed_table(spark, path).read().orderBy("seq").collect()
-    published = sorted((json.loads(row.value) for row in spark.read.text(topic.location).collect()), key=lambda message: message["seq"])
+    published = sorted(
+        (json.loads(row.value) for row in spark.read.text(topic.location).collect()), key=lambda message: message["seq"]
+    )
     assert [row.seq for row in rows] == list(range(results.count()))
     assert published == [{key: row["time_ms" if key == "time" else key] for key in published[0]} for row in rows]
 
 
 def test_centre_updates_are_applied_once(spark, odd, run, path):
-    replay_with_crashes(by_file(odd.table("cdr_lines")), lambda lines: learning.update_centres(lines, odd.model, path, run), run)
+    replay_with_crashes(
+        by_file(odd.table("cdr_lines")), lambda lines: learning.update_centres(lines, odd.model, path, run), run
+    )
     assert_matches_sql(learning.centres_table(spark, path).read(), live_sql.STREAM_CENTRE_UPDATES, odd.folder)
 
 
@@ -138,7 +148,9 @@ def test_a_model_added_while_running_takes_over(spark, odd, path, tmp_path):
     registry = Registry({"old": odd.model}, {"old": 0})
     messages = arrow_table("cdr_messages", build()["cdr_messages"])
     run = Run(f"{tmp_path}/checkpoint", interval="100 milliseconds")
-    queries = scoring.score_live_with_rollover(Topic("parquet", str(inbox)).read(spark), lambda: registry, results, f"{tmp_path}/rejects", run)
+    queries = scoring.score_live_with_rollover(
+        Topic("parquet", str(inbox)).read(spark), lambda: registry, results, f"{tmp_path}/rejects", run
+    )
     try:
         for batch_id, rows in enumerate([messages[:200], messages[200:]]):
             pq.write_table(rows, tmp_path / "next.parquet")
@@ -152,7 +164,9 @@ def test_a_model_added_while_running_takes_over(spark, odd, path, tmp_path):
         for query in queries:
             query.stop()
     published = spark.read.parquet(path).select("batch_id", "model_name", "payload").collect()
-    assert {(row.batch_id, row.model_name, json.loads(row.payload)["model_name"]) for row in published} == {(0, "old", "old"), (1, "new", "new")}
+    assert {
+        (row.batch_id, row.model_name, json.loads(row.payload)["model_name"]) for row in published
+    } == {(0, "old", "old"), (1, "new", "new")}
 
 
 def test_retraining_swaps_models_between_batches_and_loses_nothing(spark, odd, run, path):
@@ -166,7 +180,9 @@ def test_retraining_swaps_models_between_batches_and_loses_nothing(spark, odd, r
     retrained, points = DistanceModel.load(spark, f"{path}/models/{name}"), scores[["total", "utc_hour"]]
     errors = brute_force_nearest(points, retrained.centres)[1]
     assert retrained.threshold == errors[scores.batch_id < 2].max()
-    np.testing.assert_array_equal(scores.error, np.where(scores.batch_id < 2, brute_force_nearest(points, odd.model.centres)[1], errors))
+    np.testing.assert_array_equal(
+        scores.error, np.where(scores.batch_id < 2, brute_force_nearest(points, odd.model.centres)[1], errors)
+    )
     assert (scores.is_anomaly == (scores.error > scores.threshold)).all()
 
 
@@ -183,7 +199,10 @@ def test_a_failing_query_stops_the_others(spark, odd, tmp_path):
         raise RuntimeError("no room left")
 
     run = Run(f"{tmp_path}/checkpoint")
-    queries = [*scoring.quarantine(odd.stream("cdr_messages"), f"{tmp_path}/rejects", run), run.each_batch("failing", odd.stream("cdr_messages"), fail)]
+    queries = [
+        *scoring.quarantine(odd.stream("cdr_messages"), f"{tmp_path}/rejects", run),
+        run.each_batch("failing", odd.stream("cdr_messages"), fail),
+    ]
     with pytest.raises(StreamingQueryException, match="no room left"):
         finish(queries)
     assert not any(query.isActive for query in queries)
