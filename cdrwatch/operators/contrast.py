@@ -5,6 +5,7 @@ that learns to tell them from real rows calls a real row synthetic when its comb
 rare, such as a daytime load at night.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -20,6 +21,7 @@ from cdrwatch.functions.draws import draw_index
 from cdrwatch.functions.sql import double_sql, list_sql
 from cdrwatch.operators.features import with_vector
 from cdrwatch.operators.intervals import quantile_cuts, with_interval
+from cdrwatch.operators.joins import MAX_BROADCAST_ROWS
 from cdrwatch.operators.numbering import number_rows
 from cdrwatch.operators.partitions import for_iteration, task_count
 from cdrwatch.operators.sampling import resample_columns
@@ -107,12 +109,28 @@ class ContrastModel:
         """Add `score`, the probability of being synthetic, and `is_anomaly` from `cutoff` up."""
         if self.classifier is None:
             scored = rows.withColumn("score", F.expr("double(NULL)"))
+        elif self.cuts is None:
+            scored = self._classify(rows, self.features)
         else:
-            inputs = (with_bins(rows, self.cuts), bin_columns(self.cuts)) if self.cuts else (rows, self.features)
-            classified = self.classifier.transform(with_vector(*inputs))
-            scored = classified.select(*rows.columns, vector_to_array("probability")[SYNTHETIC].alias("score"))
+            scored = self._classify_binned(with_bins(rows, self.cuts)).select(*rows.columns, "score")
         return scored.withColumn("is_anomaly", F.expr(f"coalesce(score >= {double_sql(cutoff)}, false)"))
 
+    def _classify(self, rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
+        classified = self.classifier.transform(with_vector(rows, inputs))
+        return classified.select(*rows.columns, vector_to_array("probability")[SYNTHETIC].alias("score"))
+
+    def _classify_binned(self, rows: DataFrame) -> DataFrame:
+        """Rows in the same bins score alike, so if the cells are few, each is classified once and looked up."""
+        bins, sizes = bin_columns(self.cuts), [len(cuts) + 1 for cuts in self.cuts.values()]
+        if math.prod(sizes) > MAX_BROADCAST_ROWS:
+            return self._classify(rows, bins)
+        strides = [math.prod(sizes[:place]) for place in range(len(sizes))]
+        bins_of_cell = [f"id div {stride} % {size} AS {name}" for name, stride, size in zip(bins, strides, sizes)]
+        cell_of_bins = " + ".join(f"{name} * {stride}L" for name, stride in zip(bins, strides))
+        cells = rows.sparkSession.range(math.prod(sizes)).selectExpr("id AS _cell", *bins_of_cell)
+        scores = self._classify(cells, bins).select("_cell", "score")
+        return rows.join(F.broadcast(scores), F.expr(f"_cell = {cell_of_bins}"), "left")
+
 
 @dataclass(frozen=True)
 class ContrastDetector:

@@ -2,13 +2,17 @@
 
 from pyspark.sql import SparkSession
 
-# Capturing a Python call site for each column expression costs more than building the expression.
 SETTINGS = {
     "spark.ui.enabled": "false",
+    # Capturing a Python call site for each column expression costs more than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(app_name: str = "cdrwatch") -> SparkSession:
     """Return the running session or start one; master, memory and partitions come from spark-submit."""
-    return SparkSession.builder.appName(app_name).config(map=SETTINGS).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map=SETTINGS).getOrCreate()
+    # Left unset, the blocks that files are cut into would change as executors come and go.
+    if spark.conf.get("spark.sql.files.minPartitionNum", None) is None:
+        spark.conf.set("spark.sql.files.minPartitionNum", spark.conf.get("spark.sql.shuffle.partitions"))
+    return spark

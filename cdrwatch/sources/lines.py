@@ -12,6 +12,9 @@ MAX_FILE_NAMES = 100_000
 
 _FIELD_PATTERNS = [INTEGER_PATTERN] * len(IDENTITY) + [DECIMAL_PATTERN] * len(ACTIVITIES)
 _LINE_PATTERN = r"\A" + r"\t".join(f"(?:{pattern})?" for pattern in _FIELD_PATTERNS) + r"\z"
+# A line with a time and only numbers too short to overflow is valid, which this tells without reading them.
+_SHORT_DECIMAL = r"-?[0-9]{1,99}+(?:\.[0-9]++)?(?:[eE][+-]?[0-9]{1,2}+)?"
+_SURELY_VALID = rf"\A[0-9]{{0,18}}+\t[0-9]{{1,18}}+\t[0-9]{{0,9}}+(?:\t(?:{_SHORT_DECIMAL})?){{{len(ACTIVITIES)}}}+\z"
 
 # Large files are read in blocks; these columns tell which part of which file a line is from.
 BLOCK_COLUMNS = ("block_file", "block_start")
@@ -40,19 +43,22 @@ def stream_line_files(spark: SparkSession, path: str, files_per_batch: int = 1)
 def number_file_lines(lines: DataFrame) -> DataFrame:
     """Replace the block columns with `line_id`, counted from 1 in each file, without shuffling the lines.
 
-    The lines must come straight from a file scan, where one task reads each block in order.
+    The lines must come straight from a file scan, where one task reads each block in order. They are
+    scanned twice, and both scans must cut the files alike. Spark sizes small inputs' blocks by the number
+    of cores, so set `spark.sql.files.minPartitionNum` where executors come and go; a mismatch is an error.
     """
     placed = lines.withColumn("_place", F.monotonically_increasing_id())
     lines_before = "sum(n_lines) OVER (PARTITION BY block_file ORDER BY block_start) - n_lines"
     blocks = (
         placed.groupBy(*BLOCK_COLUMNS)
         .agg(*named(n_lines="count(*)", first_place="min(_place)"))
-        .selectExpr(*BLOCK_COLUMNS, f"{lines_before} - first_place AS shift")
+        .selectExpr("*", f"{lines_before} AS lines_before")
     )
+    line_id = """IF(_place - first_place BETWEEN 0 AND n_lines - 1, lines_before + _place - first_place + 1,
+                    raise_error('The files were cut into blocks differently by two scans'))"""
     # One row per block of the scan: no more than Spark already holds to plan it.
-    return placed.join(F.broadcast(blocks), list(BLOCK_COLUMNS)).selectExpr(
-        "_place + shift + 1 AS line_id", "file_name", "line_text"
-    )
+    numbered = placed.join(F.broadcast(blocks), list(BLOCK_COLUMNS), "left")
+    return numbered.selectExpr(f"{line_id} AS line_id", "file_name", "line_text")
 
 
 def file_names(lines: DataFrame) -> list[str]:
@@ -100,6 +106,12 @@ def parse_lines(lines: DataFrame, line: str = "line_text") -> DataFrame:
     )
 
 
+def invalid_lines(lines: DataFrame, line: str = "line_text") -> DataFrame:
+    """The rows whose line is invalid, unchanged, with `reason` and `n_fields`. Only doubtful lines are parsed."""
+    doubtful = lines.where(f"NOT {line} RLIKE r'{_SURELY_VALID}'")
+    return parse_lines(doubtful, line).where("reason IS NOT NULL").select(*lines.columns, "reason", "n_fields")
+
+
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Parse the first line of each message's `payload`; later lines are ignored."""
     return parse_lines(messages, first_line_sql("payload"))

@@ -4,21 +4,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cdrwatch.functions.messages import json_key
-from cdrwatch.functions.numbers import finite_or_null, floor_to_integer, read_decimal
+from cdrwatch.functions.numbers import DECIMAL_PATTERN, finite_or_null, floor_to_integer
+from cdrwatch.functions.sql import named
 from cdrwatch.schema import ACTIVITIES, FIELD_TYPES, FIELDS, IDENTITY
 
 _NUMBERS = (*FIELDS, "error")
 _FLAG_KEYS = ("is_anomaly", "isanomaly")
 
+# Nearly every result is a flat object of numbers and flags, whose members can be found without parsing it.
+_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_FLAT_MEMBER = rf'"\w++": ?(?:{_JSON_NUMBER}|"{_JSON_NUMBER}"|true|false)'
+_FLAT_OBJECT = rf"\A\{{{_FLAT_MEMBER}(?:, ?{_FLAT_MEMBER})*+\}}\z"
+
 # A map of strings keeps repeated keys in order, but shows JSON true and "true" alike, so the quoted
 # one is changed first. The parser ignores text after the first value; inside an array it can't.
 _PARSED = """from_json(concat('[', replace(payload, '"true"', '"quoted"'), ',null]'),
                        'array<map<string, string>>', map('allowSingleQuotes', 'false'))"""
-_MEMBERS = "IF(size(_parsed) = 2 AND _parsed[1] IS NULL, _parsed[0], NULL)"
+
+
+def _with_members(messages: DataFrame) -> DataFrame:
+    """Add `_members`, the top-level members of the payload's object as `,key:value,key:value` in lower case.
+
+    Values other than decimals and flags are left empty. A payload that isn't one object gives null.
+    """
+    of_flat = """replace(replace(btrim(payload, '{}'), '"'), ' ')"""
+    of_parsed = rf"""array_join(
+        transform(filter(map_entries(_parsed[0]), member -> member.key RLIKE r'\A\w++\z'),
+                  member -> concat(member.key, ':',
+                                   IF(member.value RLIKE r'\A(?:true|{DECIMAL_PATTERN})\z', member.value, ''))),
+        ',')"""
+    members = f"CASE WHEN _is_flat THEN {of_flat} WHEN size(_parsed) = 2 AND _parsed[1] IS NULL THEN {of_parsed} END"
+    return (
+        messages.selectExpr("*", f"payload RLIKE r'{_FLAT_OBJECT}' AS _is_flat")
+        .selectExpr("*", f"IF(_is_flat, NULL, {_PARSED}) AS _parsed")
+        .selectExpr("*", f"concat(',', lower({members})) AS _members")
+    )
 
 
 def _last_value_sql(key: str) -> str:
-    return f"get(_values, int(array_position(_keys, '{key}')) - 1)"
+    """The value of the key's last member; empty if it has none."""
+    return f"substring_index(substring_index(_members, ',{key}:', -1), ',', 1)"
 
 
 def decode_results(messages: DataFrame) -> DataFrame:
@@ -30,23 +55,13 @@ def decode_results(messages: DataFrame) -> DataFrame:
     `is_anomaly` needs JSON true under the key `is_anomaly` or `IsAnomaly`.
     """
     kept = [name for name in messages.columns if name != "payload"]
+    texts = {f"_{name}": _last_value_sql(json_key(name)) for name in _NUMBERS}
     flagged = " OR ".join(f"{_last_value_sql(key)} <=> 'true'" for key in _FLAG_KEYS)
+    numbers = {name: f"IF(_{name} IN ('', 'true', 'false'), NULL, double(_{name}))" for name in _NUMBERS}
     return (
-        messages.selectExpr(*kept, f"{_PARSED} AS _parsed")
-        .selectExpr(*kept, f"{_MEMBERS} AS _members")
-        .selectExpr(
-            *kept,
-            "_members IS NOT NULL AS readable",
-            "reverse(transform(map_keys(_members), key -> lower(key))) AS _keys",
-            "reverse(map_values(_members)) AS _values",
-        )
-        .selectExpr(
-            *kept,
-            "readable",
-            f"{flagged} AS is_anomaly",
-            *(f"{_last_value_sql(json_key(name))} AS _{name}" for name in _NUMBERS),
-        )
-        .withColumns({name: read_decimal(f"_{name}") for name in _NUMBERS})
+        _with_members(messages)
+        .select(*kept, *named(readable="_members IS NOT NULL", is_anomaly=flagged, **texts))
+        .select("*", *named(**numbers))
         .withColumns(
             {
                 **{name: floor_to_integer(name, f"_{name}", FIELD_TYPES[name]) for name in IDENTITY},

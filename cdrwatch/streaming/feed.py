@@ -12,11 +12,13 @@ from pyspark.sql.streaming import StreamingQuery
 from cdrwatch.functions.activity import channel_totals
 from cdrwatch.functions.clock import utc_date
 from cdrwatch.functions.messages import dashboard_json
+from cdrwatch.functions.sql import named
 from cdrwatch.operators.dashboard import Placeholders
 from cdrwatch.operators.features import valid_records
+from cdrwatch.operators.joins import MAX_BROADCAST_ROWS
 from cdrwatch.operators.numbering import number_rows
 from cdrwatch.operators.quality import drop_repeats
-from cdrwatch.schema import ACTIVITIES, FIELDS, HOUR_MS, ddl
+from cdrwatch.schema import ACTIVITIES, FIELDS, ddl
 from cdrwatch.sources.lines import parse_messages
 from cdrwatch.sources.results import decode_results
 from cdrwatch.sources.scratch import cached, collect_bounded, temporary_folder
@@ -132,20 +134,24 @@ def latest_results(results: DataFrame, table_path: str, run: Run) -> list[Stream
 def first_occurrences(messages: DataFrame, table_path: str, run: Run) -> list[StreamingQuery]:
     """Append each distinct record once, under its lowest `message_id`, however late a repeat comes.
 
-    A repeat has the time of its original, so the table itself serves as the memory, and only the hours
-    that a batch touches are compared. A state store would have to hold every record ever seen.
+    A repeat has the time of its original, so the table itself serves as the memory, and only the dates
+    that a batch touches are read. A state store would have to hold every record ever seen.
     """
     table = first_occurrences_table(messages.sparkSession, table_path)
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        hour_no = f"time_ms div {HOUR_MS}"
-        with cached(batch):
-            touched = batch.selectExpr("string(utc_date)", hour_no).distinct()
-            hours = collect_bounded(touched, MAX_TOUCHED_PARTITIONS, "hours in a batch")
-            seen = table.read_partitions(sorted({date for date, _ in hours}, key=str)).where(f"batch_id < {batch_id}")
-            seen = seen.where(F.expr(hour_no).isin([hour for _, hour in hours]))
-            new = drop_repeats(batch, "message_id").drop("copies").join(seen, list(FIELDS), "left_anti")
-            table.replace_partitions(new.withColumns({"utc_date": utc_date(), "batch_id": F.lit(batch_id)}))
-
-    dated = _valid_messages(messages).withColumn("utc_date", utc_date())
-    return [run.each_batch("first_occurrences", dated, append_new)]
+        with cached(drop_repeats(batch, "message_id").drop("copies").withColumn("utc_date", utc_date())) as records:
+            days = records.groupBy("utc_date").agg(*named(n="count(*)", first="min(time_ms)", last="max(time_ms)"))
+            days = collect_bounded(days, MAX_TOUCHED_PARTITIONS, "dates in a batch")
+            if not days:
+                return
+            first, last = min(day.first for day in days), max(day.last for day in days)
+            seen = table.read_partitions([day.utc_date for day in days])
+            seen = seen.where(f"batch_id < {batch_id} AND time_ms BETWEEN {first} AND {last}")
+            if sum(day.n for day in days) <= MAX_BROADCAST_ROWS:
+                # The usual case: the history is only scanned, and just its few matches are shuffled.
+                seen = seen.join(F.broadcast(records), list(FIELDS), "left_semi")
+            new = records.join(seen, list(FIELDS), "left_anti")
+            table.replace_partitions(new.withColumn("batch_id", F.lit(batch_id)))
+
+    return [run.each_batch("first_occurrences", _valid_messages(messages), append_new)]

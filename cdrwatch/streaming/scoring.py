@@ -11,7 +11,14 @@ from cdrwatch.operators.distance import DistanceModel
 from cdrwatch.operators.features import valid_records, with_point
 from cdrwatch.operators.forest import ForestModel
 from cdrwatch.operators.registry import Registry
-from cdrwatch.sources.lines import BLOCK_COLUMNS, number_file_lines, parse_lines, parse_messages
+from cdrwatch.sources.lines import (
+    BLOCK_COLUMNS,
+    first_line_sql,
+    invalid_lines,
+    number_file_lines,
+    parse_lines,
+    parse_messages,
+)
 from cdrwatch.streaming.runs import Handler, Run
 from cdrwatch.streaming.topics import Topic
 
@@ -28,14 +35,13 @@ def file_points(lines: DataFrame) -> DataFrame:
     return with_point(valid_records(parse_lines(lines).drop("line_text")))
 
 
-def _keep_rejects(raw: DataFrame, parsed: DataFrame, path: str, run: Run) -> StreamingQuery:
-    rejects = parsed.where("reason IS NOT NULL").select(*raw.columns, "reason", "n_fields")
+def _keep_rejects(rejects: DataFrame, path: str, run: Run) -> StreamingQuery:
     return run.start("rejects", rejects.writeStream.format("parquet").option("path", path))
 
 
 def quarantine(messages: DataFrame, rejects_path: str, run: Run) -> list[StreamingQuery]:
     """Append each message that can't be scored to a rejects table, whole, with `reason` and `n_fields`."""
-    return [_keep_rejects(messages, parse_messages(messages), rejects_path, run)]
+    return [_keep_rejects(invalid_lines(messages, first_line_sql("payload")), rejects_path, run)]
 
 
 def score_live(
@@ -76,7 +82,7 @@ def backfill(
     """Score a stream of archived files like live messages. The checkpoint remembers which files are done."""
     lines = lines.drop(*BLOCK_COLUMNS)
     scored = model.score(file_points(lines)).withColumn("payload", result_json())
-    return [results.publish_stream(scored, run, "scores"), _keep_rejects(lines, parse_lines(lines), rejects_path, run)]
+    return [results.publish_stream(scored, run, "scores"), _keep_rejects(invalid_lines(lines), rejects_path, run)]
 
 
 def preview(

@@ -5,17 +5,19 @@ import math
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 
-from cdrwatch.operators import sampling
+from cdrwatch.operators import contrast, sampling
 from cdrwatch.operators.components import connected_components
 from cdrwatch.operators.hotspots import hotspots
 from cdrwatch.operators.joins import join_lookup
 from cdrwatch.operators.numbering import number_rows
 from cdrwatch.operators.quantiles import exact_quantiles
-from cdrwatch.plans import review_sql
+from cdrwatch.plans import live, live_sql, review_sql
 from cdrwatch.schema import CHANNELS
 from cdrwatch.sources.scratch import collect_bounded
+from cdrwatch.streaming import feed
 from tests.helpers import assert_same_rows, run_sql, session_settings
 
 MANY_SMALL_TASKS = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -50,6 +52,20 @@ def test_resampling_by_shuffle_draws_the_same_rows_as_by_broadcast(odd, monkeypa
     assert_same_rows(sampling.marginal_resample(odd.points(), CHANNELS, ["record_id"]), by_broadcast)
 
 
+def test_classifying_each_row_gives_the_scores_of_looking_up_its_cell(odd, monkeypatch):
+    points = odd.points().select("record_id", *CHANNELS)
+    model = contrast.ContrastDetector(DecisionTreeClassifier(maxDepth=7), CHANNELS, bins=4).fit(points)
+    looked_up = model.score(points).toArrow()
+    monkeypatch.setattr(contrast, "MAX_BROADCAST_ROWS", 0)
+    assert len(looked_up["score"].unique()) > 10
+    assert_same_rows(model.score(points), looked_up)
+
+
+def test_repeats_are_dropped_from_batches_too_large_to_broadcast(spark, odd_folder, monkeypatch):
+    monkeypatch.setattr(feed, "MAX_BROADCAST_ROWS", 0)
+    assert_same_rows(live.stream_drop_repeats(spark, odd_folder), run_sql(live_sql.STREAM_DROP_REPEATS, odd_folder))
+
+
 def test_quantiles_are_exact_for_crowded_and_repeated_values(spark):
     rng = np.random.default_rng(1)
     groups = {

@@ -6,13 +6,15 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from cdrwatch.plans.inputs import Inputs
 from cdrwatch.schema import FIELDS
 from cdrwatch.sources.coordinates import parse_coordinates, read_coordinate_files
-from cdrwatch.sources.lines import parse_messages, read_line_files
+from cdrwatch.sources.lines import first_line_sql, invalid_lines, parse_messages, read_line_files
 from cdrwatch.sources.results import decode_results
 from cdrwatch.sources.scratch import local_rows
-from tests.helpers import session_settings
+from tests.helpers import assert_same_rows, session_settings
 from tests.odd_tables import ODD_PAYLOADS
 
 DECIMAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
@@ -74,6 +76,14 @@ def test_damaged_lines_against_plain_python(spark):
         assert [row[name] for name in FIELDS] == typed
 
 
+def test_the_quick_check_lets_no_invalid_line_pass(spark):
+    lines = ["999999999999999999\t1712361600000\t999999999\t0.5\t\t1e30\t-9.7E-04\t7", "\t1\t\t\t\t\t\t"]
+    lines += [f"1\t1\t1\t\t\t\t\t{'9' * digits}e{power}" for digits in (99, 210, 309) for power in (0, 99, 308)]
+    texts = list(mutations(lines, "\t\n\r 019+-.eE", 5_000))
+    rejected = invalid_lines(payloads(spark, texts), first_line_sql("payload")).select("place", "reason").collect()
+    assert dict(rejected) == {place: reason for place, text in enumerate(texts) if (reason := plain_reason(text))}
+
+
 def plain_result(payload):
     try:
         pairs = json.loads(payload, object_pairs_hook=tuple, parse_int=float)
@@ -107,6 +117,12 @@ def test_damaged_results_against_plain_python(spark):
     assert [(text, tuple(row)) for text, row in zip(texts, rows) if tuple(row) != plain_result(text)] == []
 
 
+def test_flat_results_decode_as_the_json_parser_reads_them(spark, sample_folder):
+    messages = Inputs(spark, sample_folder).table("result_messages")
+    indented = messages.withColumn("payload", F.concat(F.lit("\n  "), "payload"))
+    assert_same_rows(decode_results(messages), decode_results(indented))
+
+
 def test_large_ids_keep_every_digit(spark):
     texts = [
         '{"square_id": 9007199254740993}',
@@ -124,9 +140,8 @@ def test_lines_are_numbered_within_their_files(spark, tmp_path, block_bytes):
         (tmp_path / name).write_text("\r\n".join(lines))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
         rows = read_line_files(spark, str(tmp_path)).collect()
-    assert sorted(map(tuple, rows)) == sorted(
-        (n, name, line) for name in files for n, line in enumerate(files[name], 1)
-    )
+    expected = [(n, name, line) for name in files for n, line in enumerate(files[name], 1)]
+    assert sorted(map(tuple, rows)) == sorted(expected)
 
 
 def test_coordinate_files(spark, tmp_path):
