@@ -22,6 +22,7 @@ from cdrwatch.schema import DEFAULT_SEED
 from cdrwatch.session import build_session
 from cdrwatch.sources.coordinates import parse_coordinates, read_coordinate_files
 from cdrwatch.sources.lines import read_line_files, stream_line_files
+from cdrwatch.sources.mllib import read_mllib_centres
 from cdrwatch.streaming import feed, learning, monitoring, scoring
 from cdrwatch.streaming.runs import Run, finish
 from cdrwatch.streaming.topics import Topic
@@ -128,6 +129,19 @@ def refine(spark, data_dir, model, folder, *, iterations=10):
     _report(training.refine_detector(Inputs(spark, data_dir).points(), start, folder, iterations))
 
 
+@command
+def import_model(spark, mllib_model, files, model):
+    """Adopt k-means centres of (total, hour) that MLlib saved, taking the threshold from daily text files."""
+    centres = DistanceModel.from_centres(read_mllib_centres(spark, mllib_model))
+    _report(training.calibrate_detector(read_line_files(spark, files), centres, model, f"{model}/rejects"))
+
+
+@command
+def set_threshold(spark, model, threshold, new_model):
+    """Save a copy of a model that flags errors above THRESHOLD."""
+    DistanceModel.load(spark, model).with_threshold(float(threshold)).save(spark, new_model)
+
+
 @command
 def export_model(spark, data_dir, name, model):
     """Save a model from the stored tables as a model folder, for the commands that take one."""

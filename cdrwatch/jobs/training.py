@@ -29,8 +29,8 @@ class ForestRun(NamedTuple):
         return sum(self.class_counts.values())
 
 
-def _refuse_taken(points: DataFrame, model_path: str) -> None:
-    if DistanceModel.is_saved(points.sparkSession, model_path):
+def _refuse_taken(spark: SparkSession, model_path: str) -> None:
+    if DistanceModel.is_saved(spark, model_path):
         raise FileExistsError(f"{model_path} already holds a model")
 
 
@@ -38,18 +38,27 @@ def train_distance_detector(
     lines: DataFrame, model_path: str, rejects_path: str, k: int = DEFAULT_CENTRES, seed: int = DEFAULT_SEED
 ) -> Fit:
     """Fit k-means to the valid lines' points, and save the centres with the largest error as threshold."""
-    _refuse_taken(lines, model_path)
+    _refuse_taken(lines.sparkSession, model_path)
     with accepted_lines(line_points(lines), POINT, rejects_path) as points:
         fit = fit_kmeans(points, k, seed=seed)
     fit.detector().save(lines.sparkSession, model_path)
     return fit
 
 
+def calibrate_detector(lines: DataFrame, model: DistanceModel, model_path: str, rejects_path: str) -> Fit:
+    """Save given centres as a new model, with the valid lines' largest error as its threshold."""
+    _refuse_taken(lines.sparkSession, model_path)
+    with accepted_lines(line_points(lines), model.features, rejects_path) as points:
+        fit = measure(points, model)
+    fit.detector().save(lines.sparkSession, model_path)
+    return fit
+
+
 def train_channel_detector(
     points: DataFrame, model_path: str, k: int = DEFAULT_CENTRES, seed: int = DEFAULT_SEED
 ) -> Fit:
     """Fit k-means to the five activities and the hour in standard units, and save it with its scaling."""
-    _refuse_taken(points, model_path)
+    _refuse_taken(points.sparkSession, model_path)
     fit = fit_kmeans(points, k, CHANNELS, standardise=True, seed=seed)
     fit.detector().save(points.sparkSession, model_path)
     return fit

@@ -55,6 +55,8 @@ class DistanceModel:
         scaling: Scaling | None = None,
     ) -> "DistanceModel":
         """A model whose clusters are numbered from 0 in the order given."""
+        if any(len(centre) != len(features) for centre in centres):
+            raise ValueError(f"Each centre needs one coordinate for each of {', '.join(features)}")
         positions = np.array(centres, dtype=float).reshape(-1, len(features))
         return cls(positions, np.arange(len(positions), dtype=np.int32), threshold, tuple(features), scaling)
 

@@ -9,7 +9,7 @@ from tests.helpers import data_folder, write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session whose time zone is far from UTC and off the hour, so that nothing can lean on it."""
+    """A session that retries a failed task once, in a time zone so far from UTC that nothing can lean on it."""
     settings = {
         **SETTINGS,
         "spark.sql.shuffle.partitions": "8",
@@ -17,7 +17,7 @@ def spark():
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    session = SparkSession.builder.master("local[*, 2]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -94,11 +94,8 @@ def plain_kmeans_cost(points, k: int) -> float:
 
 def _sorted(table: pa.Table) -> pa.Table:
     """Sorted by the exact columns first, so that floating-point noise can't change the order."""
-    exact = [
-        field.name
-        for field in table.schema if not pa.types.is_floating(field.type) and not pa.types.is_nested(field.type)
-    ]
     floating = [field.name for field in table.schema if pa.types.is_floating(field.type)]
+    exact = [field.name for field in table.schema if field.name not in floating and not pa.types.is_nested(field.type)]
     return table.sort_by([(name, "ascending") for name in exact + floating])
 
 

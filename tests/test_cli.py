@@ -5,9 +5,13 @@ import os
 from itertools import groupby
 
 import pytest
+from pyspark.ml.clustering import KMeans
+from pyspark.mllib.clustering import KMeansModel as RddKMeansModel
 
 from cdrwatch.cli import COMMANDS, build_parser, main
 from cdrwatch.operators.distance import DistanceModel
+from cdrwatch.operators.features import with_vector
+from cdrwatch.streaming.scoring import file_points
 from tests.helpers import brute_force_nearest, expected_rows
 from tests.odd_tables import build
 
@@ -52,6 +56,30 @@ def test_train_kmeans(spark, days, odd_folder, tmp_path, capsys):
     assert all((days / row.file_name).read_text().split("\n")[row.line_id - 1] == row.line_text for row in rejects)
 
 
+@pytest.mark.parametrize("api", ["dataframe", "rdd"])
+def test_a_model_saved_by_mllib_is_adopted(spark, odd, days, tmp_path, api):
+    points = with_vector(file_points(odd.table("cdr_lines")))
+    trained = KMeans(k=5, seed=1).fit(points)
+    if api == "dataframe":
+        trained.save(f"{tmp_path}/mllib")
+    else:
+        RddKMeansModel(trained.clusterCenters()).save(spark.sparkContext, f"{tmp_path}/mllib")
+    run("import-model", tmp_path / "mllib", days, tmp_path / "model")
+    scored = DistanceModel.load(spark, f"{tmp_path}/model").score(trained.transform(points)).toPandas()
+    assert (scored.cluster_no == scored.prediction).all() and set(scored.threshold) == {scored.error.max()}
+
+
+def test_set_threshold(spark, model, tmp_path):
+    run("set-threshold", model, 12.5, tmp_path / "strict")
+    old, new = (DistanceModel.load(spark, str(folder)) for folder in (model, tmp_path / "strict"))
+    assert (old.threshold, new.threshold, new.centres.tolist()) == (2_500, 12.5, old.centres.tolist())
+
+
+def test_a_job_that_needs_ids_refuses_text_files(days, tmp_path, once):
+    with pytest.raises(SystemExit, match="needs message ids"):
+        run("sequence", days, tmp_path / "table", *once)
+
+
 def test_train_forest_and_score_with_it(spark, days, odd_folder, tmp_path, once, capsys):
     run("train-forest", days, tmp_path / "forest", "--trees", 5)
     scores = spark.read.parquet(f"{tmp_path}/forest/scores").toPandas()
@@ -72,19 +100,10 @@ def test_detect_trains_once_and_flags_nothing_that_it_trained_on(spark, days, od
     assert (tmp_path / "model/model.json").read_text() == trained
 
 
-def test_backfill_takes_a_bounded_number_of_matching_files_and_later_only_new_ones(
-    spark, days, model, odd_folder, tmp_path
-):
+def test_backfill_takes_a_few_matching_files_per_batch_and_each_once(spark, days, model, odd_folder, tmp_path):
     (days / "notes.md").write_text("1\t0\t28\t1\t1\t1\t1\t1\n")
-    arguments = (
-        "backfill",
-        days / "cdr-*.txt",
-        tmp_path / "sink",
-        model,
-        tmp_path / "rejects",
-        "--checkpoint",
-        tmp_path / "checkpoint",
-    )
+    locations = (days / "cdr-*.txt", tmp_path / "sink", model, tmp_path / "rejects")
+    arguments = ("backfill", *locations, "--checkpoint", tmp_path / "checkpoint")
     run(*arguments, "--files-per-batch", 2)
     assert len(list((tmp_path / "checkpoint/scores/commits").glob("[0-9]"))) == 2
     (days / "cdr-2024-04-09.txt").write_text("1\t0\t28\t1\t1\t1\t1\t1\nbad\n")

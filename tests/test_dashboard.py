@@ -31,9 +31,8 @@ def test_archive_json(spark, odd_folder):
 
 
 @pytest.mark.parametrize(
-    ("query", "source", "key"), [
-        (results.map_features, "results", "result_id"), (steps.geojson_features, "scored", "record_id")
-    ]
+    ("query", "source", "key"),
+    [(results.map_features, "results", "result_id"), (steps.geojson_features, "scored", "record_id")],
 )
 def test_map_features(spark, odd_folder, query, source, key):
     grid = run_sql("SELECT * FROM grid_squares WHERE isfinite(lat) AND isfinite(lon)", odd_folder).to_pandas()

@@ -28,9 +28,8 @@ def assert_good_fit(points, centres, k):
 
 def assert_clusters_describe(points, centres, clusters, size_column):
     cluster_nos, errors = brute_force_nearest(points, centres)
-    truth = pd.Series(errors).groupby(cluster_nos).agg(["size", "sum", "max"]).reindex(
-        range(len(centres)), fill_value=0
-    )
+    truth = pd.Series(errors).groupby(cluster_nos).agg(["size", "sum", "max"])
+    truth = truth.reindex(range(len(centres)), fill_value=0)
     assert clusters.cluster_no.tolist() == list(range(len(centres)))
     np.testing.assert_allclose(clusters[[size_column, "cost", "max_error"]], truth, rtol=1e-9, atol=1e-12)
 
@@ -82,9 +81,8 @@ def test_novel_records(spark, folder):
     threshold = brute_force_nearest(earlier[POINT], rows[0].centres)[1].max()
     ranked = sorted(zip(-brute_force_nearest(later[POINT], rows[0].centres)[1], later.record_id))[:20]
     assert [(row.place, row.record_id, row.error, row.threshold, row.is_anomaly) for row in rows] == [
-        (
-            place, record_id, -negated, threshold, -negated > threshold
-        ) for place, (negated, record_id) in enumerate(ranked, 1)
+        (place, record_id, -negated, threshold, -negated > threshold)
+        for place, (negated, record_id) in enumerate(ranked, 1)
     ]
 
 
@@ -129,9 +127,8 @@ def test_a_saved_channel_model_flags_none_of_its_training_rows(spark, odd, tmp_p
 
 def test_square_profiles(spark, folder):
     records = expected_rows("records", folder)
-    sums = records.pivot_table(
-        "total", "square_id", "utc_hour", "sum", fill_value=0
-    ).reindex(columns=range(24), fill_value=0)
+    sums = records.pivot_table("total", "square_id", "utc_hour", "sum", fill_value=0)
+    sums = sums.reindex(columns=range(24), fill_value=0)
     profiles = sums[sums.sum(axis=1) > 0].apply(lambda hours: hours / hours.sum(), axis=1)
     rows = clustering.square_profile_clusters(spark, folder).toPandas().sort_values("square_id")
     assert rows.square_id.tolist() == profiles.index.tolist() and rows.cluster_no.between(0, 7).all()

@@ -23,9 +23,8 @@ def test_a_line_is_split_once(spark, sample_folder, capsys):
 
 
 def test_scans_read_only_what_they_need(spark, sample_folder, capsys):
-    assert "ReadSchema: struct<square_id:bigint,time_ms:bigint>" in plan_of(
-        spark, sample_folder, "coverage_gaps", capsys
-    )
+    two_columns = "ReadSchema: struct<square_id:bigint,time_ms:bigint>"
+    assert two_columns in plan_of(spark, sample_folder, "coverage_gaps", capsys)
     assert "GreaterThanOrEqual(time_ms" in plan_of(spark, sample_folder, "planted_spike_recall", capsys)
     assert "LessThanOrEqual(time_ms" in plan_of(spark, sample_folder, "join_scores", capsys)
 

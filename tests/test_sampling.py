@@ -25,9 +25,8 @@ def assert_resampled(synthetic: pd.DataFrame, real: pd.DataFrame, features):
     for feature in features:
         drawn, values = np.sort(synthetic[feature]), np.sort(real[feature])
         assert np.isin(drawn, values).all()
-        assert np.abs(
-            drawn.searchsorted(values, "right") - values.searchsorted(values, "right")
-        ).max() / len(real) <= 2 * tolerance
+        rank_shifts = drawn.searchsorted(values, "right") - values.searchsorted(values, "right")
+        assert np.abs(rank_shifts).max() / len(real) <= 2 * tolerance
     correlations = synthetic.rank().corr().to_numpy()
     assert np.abs(correlations - np.eye(len(correlations))).max() <= 4 * tolerance
 
@@ -77,9 +76,8 @@ def test_bootstrap_sample(spark, folder):
     copies = samples.bootstrap_sample(spark, folder).toPandas().copies
     assert abs(copies.sum() - len(copies)) <= 4 * math.sqrt(len(copies))
     for count in range(4):
-        assert (copies == count).mean() == pytest.approx(
-            1 / math.e / math.factorial(count), abs=2 / math.sqrt(len(copies))
-        )
+        chance = 1 / math.e / math.factorial(count)
+        assert (copies == count).mean() == pytest.approx(chance, abs=2 / math.sqrt(len(copies)))
 
 
 @pytest.mark.parametrize("fraction", [0.01, 2.5, 40.0])

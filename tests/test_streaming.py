@@ -164,9 +164,8 @@ def test_a_model_added_while_running_takes_over(spark, odd, path, tmp_path):
         for query in queries:
             query.stop()
     published = spark.read.parquet(path).select("batch_id", "model_name", "payload").collect()
-    assert {
-        (row.batch_id, row.model_name, json.loads(row.payload)["model_name"]) for row in published
-    } == {(0, "old", "old"), (1, "new", "new")}
+    models = {(row.batch_id, row.model_name, json.loads(row.payload)["model_name"]) for row in published}
+    assert models == {(0, "old", "old"), (1, "new", "new")}
 
 
 def test_retraining_swaps_models_between_batches_and_loses_nothing(spark, odd, run, path):
