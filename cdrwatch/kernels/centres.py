@@ -80,7 +80,10 @@ def lloyd_until_still(points: np.ndarray, centres: np.ndarray, max_iterations: i
     The points of an hour lie on a line, so a sorted run of them whose two ends share a centre belongs
     to that centre as a whole. Only the few runs that straddle a border are looked at point by point.
     """
-    points = points[np.lexsort(points.T)]
+    totals, hours = points.T
+    distinct_hours, counts = np.unique(hours, return_counts=True)
+    in_order = np.concatenate([np.sort(totals[hours == hour]) for hour in distinct_hours])
+    points = np.column_stack([in_order, distinct_hours.repeat(counts)])
     run_length = 1 + int(np.sqrt(len(points) / 64))
     starts = np.union1d(np.arange(0, len(points), run_length), np.flatnonzero(np.diff(points[:, 1])) + 1)
     lengths, run_sums = np.diff(starts, append=len(points)), np.add.reduceat(points, starts)

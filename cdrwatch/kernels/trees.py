@@ -33,64 +33,60 @@ def stored_tree_surface(nodes: Mapping[int, Node], upper_totals: np.ndarray) ->
     return surface
 
 
-def _best_splits(values: np.ndarray, counts: np.ndarray, sizes: np.ndarray, min_leaf_rows: int) -> np.ndarray:
-    """Per node, the best split on one feature: its Gini gain, its boundary and the cells left of it.
+def _best_splits(sums: np.ndarray, lows: np.ndarray, highs: np.ndarray, min_leaf_rows: int) -> np.ndarray:
+    """For each box from `lows` up to `highs`: the Gini gain and boundary of its best split on the first axis,
+    and its share of synthetic rows.
 
-    The cells come node after node, sorted by `values` within each; `counts` holds their synthetic
-    rows and all their rows.
+    `sums[:, i, j]` counts the synthetic rows and all rows in the cells before (i, j).
     """
-    ends = sizes.cumsum()
-    starts = ends - sizes
-    running = counts.cumsum(axis=1)
-    before = running[:, starts] - counts[:, starts]
-    left_synthetic, left_rows = running - before.repeat(sizes, axis=1)
-    synthetic, rows = (running[:, ends - 1] - before).repeat(sizes, axis=1)
+    sizes = highs[0] - lows[0]
+    starts = sizes.cumsum() - sizes
+    boundaries = np.arange(sizes.sum()) + (lows[0] + 1 - starts).repeat(sizes)
+
+    def rows_before(first_axis: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        flat, line = sums.reshape(2, -1), first_axis * sums.shape[2]
+        return flat.take(line + high, axis=1) - flat.take(line + low, axis=1)
+
+    left = rows_before(boundaries, lows[1].repeat(sizes), highs[1].repeat(sizes))
+    left -= rows_before(lows[0], lows[1], highs[1]).repeat(sizes, axis=1)
+    whole = left[:, starts + sizes - 1]
+    (left_synthetic, left_rows), (synthetic, rows) = left, whole.repeat(sizes, axis=1)
     right_rows = rows - left_rows
     gain = (left_synthetic * rows - synthetic * left_rows) ** 2 / np.maximum(left_rows * right_rows, 1)
     gain *= np.minimum(left_rows, right_rows) >= min_leaf_rows
-    gain[:-1] *= values[:-1] != values[1:]
+
     best = np.maximum.reduceat(gain, starts)
     hits = np.flatnonzero(gain == best.repeat(sizes))
-    last_left = hits[hits.searchsorted(starts)]
-    boundary = (values[last_left] + values.take(last_left + 1, mode="clip")) // 2 + 1
-    return np.stack([best, boundary, last_left + 1 - starts])
+    first_hit = hits[hits.searchsorted(starts)]
+    # Boundaries with only empty cells between them split the rows alike; the middle one is taken.
+    alike = np.add.reduceat(left_rows == left_rows[first_hit].repeat(sizes), starts, dtype=int)
+    return np.stack([best, boundaries[first_hit] + alike // 2, whole[0] / np.maximum(whole[1], 1)])
 
 
-def grown_tree_surface(
-    cells: np.ndarray, counts: np.ndarray, shape: tuple[int, int], max_depth: int, min_leaf_rows: int
-) -> np.ndarray:
-    """The share of synthetic rows in each leaf of a Gini tree, grown one level at a time.
+def grown_tree_surface(synthetic: np.ndarray, real: np.ndarray, max_depth: int, min_leaf_rows: int) -> np.ndarray:
+    """The share of synthetic rows in each cell's leaf of a Gini tree, given each cell's rows of both kinds.
 
-    `cells` holds the interval and the hour of each occupied cell, and `counts` its synthetic rows
-    and all its rows.
+    A node is a box of cells, so running sums give its counts at once. The tree grows a level at a time.
     """
-    orders = [values.argsort(kind="stable") for values in cells]
-    sizes = np.array([cells.shape[1]])
-    lows, highs = np.zeros((2, 1), dtype=int), np.array(shape)[:, None]
-    corners = np.zeros((shape[0] + 1, shape[1] + 1))
+    sums = np.pad(np.stack([synthetic, synthetic + real]), [(0, 0), (1, 0), (1, 0)]).cumsum(1, float).cumsum(2)
+    hour_first = sums.swapaxes(1, 2).copy()
+    lows, highs = np.zeros((2, 1), dtype=int), np.array(real.shape)[:, None]
+    corners = np.zeros(sums.shape[1:])
     for depth in range(max_depth + 1):
-        ordered = [counts.take(order, axis=1) for order in orders]
-        splits = [_best_splits(cells[axis][orders[axis]], ordered[axis], sizes, min_leaf_rows) for axis in (0, 1)]
-        on_hour = splits[1][0] > splits[0][0]
-        gain, boundary, left_sizes = np.where(on_hour, splits[1], splits[0])
-        leaf = (gain == 0) | (depth == max_depth)
+        by_total = _best_splits(sums, lows, highs, min_leaf_rows)
+        by_hour = _best_splits(hour_first, lows[::-1], highs[::-1], min_leaf_rows)
+        on_hour = by_hour[0] > by_total[0]
+        gain, boundary, share = np.where(on_hour, by_hour, by_total)
 
-        synthetic, rows = np.add.reduceat(ordered[0], sizes.cumsum() - sizes, axis=1)[:, leaf]
+        leaf = (gain == 0) | (depth == max_depth)
         for interval, hour, sign in [(lows, lows, 1), (highs, lows, -1), (lows, highs, -1), (highs, highs, 1)]:
-            np.add.at(corners, (interval[0, leaf], hour[1, leaf]), sign * synthetic / rows)
+            np.add.at(corners, (interval[0, leaf], hour[1, leaf]), sign * share[leaf])
         if leaf.all():
             break
 
-        # Listing all left children and then all right ones keeps each node's cells together and sorted.
-        stays = (~leaf).repeat(sizes)
-        goes_left = np.empty(cells.shape[1], dtype=bool)
-        goes_left[orders[0]] = cells[on_hour.repeat(sizes).astype(int), orders[0]] < boundary.repeat(sizes)
-        kept = [order[stays] for order in orders]
-        orders = [np.concatenate([order[goes_left[order]], order[~goes_left[order]]]) for order in kept]
-        sizes = np.concatenate([left_sizes[~leaf], (sizes - left_sizes)[~leaf]]).astype(int)
-        split_axis = np.stack([~on_hour, on_hour])
+        on_axis, boundary = np.stack([~on_hour, on_hour]), boundary.astype(int)
         lows, highs = (
-            np.hstack([lows[:, ~leaf], np.where(split_axis, boundary, lows)[:, ~leaf]]).astype(int),
-            np.hstack([np.where(split_axis, boundary, highs)[:, ~leaf], highs[:, ~leaf]]).astype(int),
+            np.hstack([lows[:, ~leaf], np.where(on_axis, boundary, lows)[:, ~leaf]]),
+            np.hstack([np.where(on_axis, boundary, highs)[:, ~leaf], highs[:, ~leaf]]),
         )
     return corners.cumsum(axis=0).cumsum(axis=1)[:-1, :-1]

@@ -125,11 +125,8 @@ def grow_forest(
     def grow_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         votes = np.zeros(shape)
         for tree_no in (number for batch in batches for number in batch["id"].to_pylist()):
-            synthetic, real = np.random.default_rng([seed, tree_no]).poisson(shared.value).astype(float)
-            cells = np.nonzero(synthetic + real)
-            if len(cells[0]):
-                counts = np.stack([synthetic[cells], (synthetic + real)[cells]])
-                votes += grown_tree_surface(np.stack(cells), counts, shape, settings.max_depth, settings.min_leaf_rows)
+            synthetic, real = np.random.default_rng([seed, tree_no]).poisson(shared.value)
+            votes += grown_tree_surface(synthetic, real, settings.max_depth, settings.min_leaf_rows)
         yield pa.record_batch({"votes": [votes.tobytes()]})
 
     tasks = min(settings.trees, spark.sparkContext.defaultParallelism, MAX_GROWING_TASKS)

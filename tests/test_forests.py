@@ -50,7 +50,9 @@ def test_trees_equal_those_of_trying_every_split(seed, max_depth, min_leaf_rows)
     counts = np.array([rng.binomial(rows, 0.5), rows], dtype=float)
     expected = np.zeros(shape)
     plain_tree(cells, counts, [(0, 40), (0, 24)], max_depth, min_leaf_rows, expected)
-    np.testing.assert_allclose(grown_tree_surface(cells, counts, shape, max_depth, min_leaf_rows), expected, atol=1e-12)
+    synthetic, real = np.zeros((2, *shape))
+    synthetic[*cells], real[*cells] = counts[0], counts[1] - counts[0]
+    np.testing.assert_allclose(grown_tree_surface(synthetic, real, max_depth, min_leaf_rows), expected, atol=1e-12)
 
 
 def assert_rare_combinations_score_higher(scored: pd.DataFrame):
