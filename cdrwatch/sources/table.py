@@ -91,7 +91,11 @@ class Table:
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Make the changes the current rows of their keys. Applying them twice does no harm."""
-        self.merge(changes, lambda stored, new: stored.join(new, list(keys), "left_anti").unionByName(new))
+
+        def replace_rows(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return self._in_few_files(stored.join(new, list(keys), "left_anti").unionByName(new))
+
+        self.merge(changes, replace_rows)
 
     def merge_batch(self, changes: DataFrame, batch_id: int, combine: Combine) -> list[str | None]:
         """Merge a stream's batch exactly once, for a `combine` that adds to the stored rows.
@@ -105,10 +109,15 @@ class Table:
             # No more rows than partitions touched, and those have been counted.
             reached = stored.where(f"batch_id >= {batch_id}").select(partition).distinct()
             fresh = new.join(F.broadcast(reached), partition, "left_anti")
-            return combine(stored.drop("batch_id"), fresh).withColumn("batch_id", F.expr(f"{batch_id}L"))
+            combined = combine(stored.drop("batch_id"), fresh)
+            return self._in_few_files(combined.withColumn("batch_id", F.expr(f"{batch_id}L")))
 
         return self.merge(changes, combine_once)
 
+    def _in_few_files(self, rows: DataFrame) -> DataFrame:
+        """Gather each partition's rows, or every task would write a file to each. Large partitions are split."""
+        return rows.hint("rebalance", *self.partition_by)
+
     def _stored_folders(self, values: Sequence[object]) -> list[str]:
         wanted = {NULL_PARTITION if value is None else str(value) for value in values}
         return [f"{self.path}/{self.partition_by[0]}={value}" for value in self.stored_partitions() if value in wanted]

@@ -140,18 +140,18 @@ def first_occurrences(messages: DataFrame, table_path: str, run: Run) -> list[St
     table = first_occurrences_table(messages.sparkSession, table_path)
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        with cached(drop_repeats(batch, "message_id").drop("copies").withColumn("utc_date", utc_date())) as records:
-            days = records.groupBy("utc_date").agg(*named(n="count(*)", first="min(time_ms)", last="max(time_ms)"))
-            days = collect_bounded(days, MAX_TOUCHED_PARTITIONS, "dates in a batch")
+        with cached(batch):
+            extent = named(n_rows="count(*)", first_ms="min(time_ms)", last_ms="max(time_ms)")
+            days = collect_bounded(batch.groupBy(utc_date()).agg(*extent), MAX_TOUCHED_PARTITIONS, "dates in a batch")
             if not days:
                 return
-            first, last = min(day.first for day in days), max(day.last for day in days)
-            seen = table.read_partitions([day.utc_date for day in days])
-            seen = seen.where(f"batch_id < {batch_id} AND time_ms BETWEEN {first} AND {last}")
-            if sum(day.n for day in days) <= MAX_BROADCAST_ROWS:
+            dates, sizes, firsts, lasts = zip(*days)
+            seen = table.read_partitions(dates)
+            seen = seen.where(f"batch_id < {batch_id} AND time_ms BETWEEN {min(firsts)} AND {max(lasts)}")
+            if sum(sizes) <= MAX_BROADCAST_ROWS:
                 # The usual case: the history is only scanned, and just its few matches are shuffled.
-                seen = seen.join(F.broadcast(records), list(FIELDS), "left_semi")
-            new = records.join(seen, list(FIELDS), "left_anti")
-            table.replace_partitions(new.withColumn("batch_id", F.lit(batch_id)))
+                seen = seen.join(F.broadcast(batch), list(FIELDS), "left_semi")
+            new = drop_repeats(batch, "message_id").drop("copies").join(seen, list(FIELDS), "left_anti")
+            table.replace_partitions(new.withColumns({"utc_date": utc_date(), "batch_id": F.lit(batch_id)}))
 
     return [run.each_batch("first_occurrences", _valid_messages(messages), append_new)]

@@ -48,6 +48,16 @@ def test_a_replayed_batch_fills_in_only_the_partitions_it_had_not_reached(spark,
     assert dict(table.read().select("key", "n").collect()) == {1: 1, 2: 1}
 
 
+def test_merges_leave_one_file_in_each_small_partition(spark, tmp_path):
+    table = Table(spark, str(tmp_path), COUNTS, ("part",))
+    for batch_id in range(2):
+        table.merge_batch(counts(spark, *range(100)), batch_id, add)
+    assert len(table.read().inputFiles()) == 2
+    table.upsert(counts(spark, *range(50)).withColumn("batch_id", F.expr("2L")), ["key"])
+    assert len(table.read().inputFiles()) == 2
+    assert dict(table.read().groupBy("n").count().collect()) == {1: 50, 2: 50}
+
+
 def test_loading_files_again_adds_no_rows(spark, odd, tmp_path):
     lines, table, rejects = odd.table("cdr_lines"), f"{tmp_path}/table", f"{tmp_path}/rejects"
     intake.load_files(lines.where("line_id % 2 = 0 AND file_name LIKE '%01.txt'"), table, rejects)
