@@ -2,9 +2,11 @@
 
 A command's positional parameters are its arguments and its keyword parameters are its options.
 A SOURCE or SINK is `kafka://host:port/topic`, `parquet:<folder>` or a folder of text files.
+The SINK `console:` shows the first ten messages of each batch.
 """
 
 import argparse
+import datetime
 import inspect
 from collections.abc import Callable, Sequence
 
@@ -76,6 +78,13 @@ def load(spark, files, table, rejects):
     intake.load_files(read_line_files(spark, files), table, rejects)
 
 
+@command
+def archive(spark, files, data_dir, rejects):
+    """Add daily text files to the archive that the named queries read. Lines that it holds already are skipped."""
+    n_added = intake.archive_files(read_line_files(spark, files), Inputs(spark, data_dir).path("cdr_records"), rejects)
+    print(f"{n_added} records added")
+
+
 @command
 def merge(spark, files, table, rejects, *, data_dir=""):
     """Merge daily text files and their corrections into a table, first started from --data-dir's archive."""
@@ -142,6 +151,14 @@ def set_threshold(spark, model, threshold, new_model):
     DistanceModel.load(spark, model).with_threshold(float(threshold)).save(spark, new_model)
 
 
+@command
+def register_model(spark, model, data_dir, name, *, valid_from=""):
+    """Add a saved model to the stored tables. It scores live messages from now, or from an ISO time (UTC if bare)."""
+    start = datetime.datetime.fromisoformat(valid_from) if valid_from else datetime.datetime.now(datetime.UTC)
+    start = start.replace(tzinfo=start.tzinfo or datetime.UTC)
+    training.register_detector(Inputs(spark, data_dir), name, DistanceModel.load(spark, model), start)
+
+
 @command
 def export_model(spark, data_dir, name, model):
     """Save a model from the stored tables as a model folder, for the commands that take one."""
@@ -161,6 +178,13 @@ def score_archive(spark, data_dir, model, table, *, where="true"):
     exports.score_archive(records, DistanceModel.load(spark, model), table)
 
 
+@command
+def classify_archive(spark, data_dir, forest, table, *, where="true"):
+    """Classify the archive, or the records that match --where, with a saved forest. Covered dates are replaced."""
+    records = Inputs(spark, data_dir).table("cdr_records").where(where)
+    exports.classify_archive(records, ForestModel.load(spark, forest), table)
+
+
 @command
 def sample(spark, data_dir, table, *, fraction=1.0, seed=DEFAULT_SEED):
     """Write a sample of the archive, drawn with replacement."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cdrwatch.functions.clock import utc_date
 from cdrwatch.operators.features import fill_missing, usable_records, with_point
+from cdrwatch.operators.numbering import number_rows
 from cdrwatch.operators.quality import keep_newest_source
 from cdrwatch.schema import FIELDS, ddl
 from cdrwatch.sources.files import Files
@@ -48,6 +49,20 @@ def load_files(lines: DataFrame, table_path: str, rejects_path: str) -> DataFram
     return table.read()
 
 
+def archive_files(lines: DataFrame, archive_path: str, rejects_path: str) -> int:
+    """Append the valid lines that the archive doesn't hold yet, and count them.
+
+    Their record ids continue from the archive's highest, in order of file name and line.
+    """
+    table = Table(lines.sparkSession, archive_path, ddl("record_id", *FIELDS, *LINE_KEY))
+    (next_id,) = table.read().selectExpr("coalesce(max(record_id) + 1, 0)").first()
+    with accepted_lines(parse_lines(lines), FIELDS, rejects_path) as valid:
+        loaded = table.read().where(F.col("file_name").isin(file_names(valid)))
+        records, n_added = number_rows(valid.join(loaded, list(LINE_KEY), "left_anti"), LINE_KEY, "record_id", next_id)
+    table.append(records.select(*table.columns))
+    return n_added
+
+
 def merged_table(spark: SparkSession, path: str) -> Table:
     """The archive with files merged into it. Archived rows have no `file_name`."""
     return Table(spark, path, ddl("file_name", "origin_id", *FIELDS, "utc_date"), ("utc_date",))

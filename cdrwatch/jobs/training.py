@@ -1,6 +1,7 @@
 """Training detectors and saving them."""
 
 import datetime
+import math
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from cdrwatch.operators.lloyd import Fit, measure
 from cdrwatch.schema import CHANNELS, DEFAULT_SEED, POINT
 from cdrwatch.sources.files import Files
 from cdrwatch.sources.scratch import cached, local_rows, materialise
+from cdrwatch.sources.table import Table
+from cdrwatch.sources.warehouse import SCHEMAS, Warehouse
 
 EPOCH = datetime.date(1970, 1, 1)
 
@@ -54,6 +57,22 @@ def calibrate_detector(lines: DataFrame, model: DistanceModel, model_path: str,
     return fit
 
 
+def register_detector(warehouse: Warehouse, name: str, model: DistanceModel, valid_from: datetime.datetime) -> None:
+    """Add a model to the stored tables under a new name, for the reports and for live scoring from `valid_from` on.
+
+    Its centres are written first, and readers only see a model once its own row follows.
+    """
+    if model.features != POINT or model.scaling or not math.isfinite(model.threshold) or not len(model.centres):
+        raise ValueError("The stored tables hold only models with a threshold and unscaled (total, hour) centres")
+    spark = warehouse.spark
+    centres, models = (Table(spark, warehouse.path(t), SCHEMAS[t]) for t in ("model_centres", "kmeans_models"))
+    if centres.read().where(F.col("model_name") == name).take(1):
+        raise ValueError(f"The name {name!r} is taken")
+    rows = [(name, number, *centre) for number, centre in zip(model.cluster_nos.tolist(), model.centres.tolist())]
+    centres.append(local_rows(spark, rows, centres.schema).coalesce(1))
+    models.append(local_rows(spark, [(name, valid_from, model.threshold)], models.schema))
+
+
 def train_channel_detector(
     points: DataFrame, model_path: str, k: int = DEFAULT_CENTRES, seed: int = DEFAULT_SEED
 ) -> Fit:

@@ -28,8 +28,13 @@ class Warehouse:
     spark: SparkSession
     folder: str
 
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        """The table with exactly its own columns, whatever else its files hold or its folders are named by."""
+        columns = [column.split()[0] for column in SCHEMAS[name].split(",")]
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name)).selectExpr(*columns)
 
     def stream(self, name: str) -> DataFrame:
         """The table's files as a stream, in batches of bounded size and in no particular order."""

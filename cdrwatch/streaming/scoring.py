@@ -20,9 +20,7 @@ from cdrwatch.sources.lines import (
     parse_messages,
 )
 from cdrwatch.streaming.runs import Handler, Run
-from cdrwatch.streaming.topics import Topic
-
-PREVIEW_ROWS = 10
+from cdrwatch.streaming.topics import PREVIEW_ROWS, Topic
 
 
 def message_points(messages: DataFrame) -> DataFrame:

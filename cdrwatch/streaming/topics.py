@@ -1,4 +1,4 @@
-"""Where messages come from and go to: a Kafka topic, or a folder of text or Parquet files."""
+"""Where messages come from and go to: a Kafka topic, a folder of text or Parquet files, or the console."""
 
 from dataclasses import dataclass, field
 from urllib.parse import parse_qsl, urlsplit
@@ -11,8 +11,9 @@ from cdrwatch.schema import ddl
 from cdrwatch.sources.table import Table
 from cdrwatch.streaming.runs import Run
 
-FILE_FORMATS = ("text", "parquet")
+PREFIXES = ("text", "parquet", "console")
 KAFKA_PARTITION_BITS = 12
+PREVIEW_ROWS = 10
 
 
 def from_kafka(records: DataFrame, id_column: str = "message_id") -> DataFrame:
@@ -29,7 +30,8 @@ class Topic:
     """A stream of messages, each a `payload` of text.
 
     Kafka and text folders carry only the payload. Parquet folders also keep the columns beside it.
-    Files are written exactly once; Kafka may get a batch again after a failure.
+    Files are written exactly once; Kafka may get a batch again after a failure. The console shows
+    the first few payloads of each batch.
     """
 
     format: str
@@ -38,13 +40,13 @@ class Topic:
 
     @classmethod
     def parse(cls, address: str) -> "Topic":
-        """Read `kafka://host:port/topic?option=value`, `parquet:<folder>`, `text:<folder>` or a text folder."""
+        """Read `kafka://host:port/topic?option=value`, `console:`, `parquet:<folder>` or `[text:]<folder>`."""
         if address.startswith("kafka://"):
             url = urlsplit(address)
             options = {"kafka.bootstrap.servers": url.netloc, **dict(parse_qsl(url.query))}
             return cls("kafka", url.path.strip("/"), options)
-        prefix, _, folder = address.partition(":")
-        return cls(prefix, folder) if prefix in FILE_FORMATS else cls("text", address)
+        prefix, colon, folder = address.partition(":")
+        return cls(prefix, folder) if colon and prefix in PREFIXES else cls("text", address)
 
     def read(self, spark: SparkSession, id_column: str = "message_id") -> DataFrame:
         """The stream of `id_column, arrived_at, payload`. Lines of text files have no id."""
@@ -58,6 +60,9 @@ class Topic:
 
     def publish_stream(self, messages: DataFrame, run: Run, name: str) -> StreamingQuery:
         """Start publishing a stream that has a `payload` column."""
+        if self.format == "console":
+            # Spark's own console sink would collect each whole batch to show a few rows.
+            return run.each_batch(name, messages, self.publish_batch)
         target = {"topic" if self.format == "kafka" else "path": self.location}
         writer = self._carried(messages).writeStream.format(self.format)
         return run.start(name, writer.options(**self.options, **target))
@@ -65,11 +70,13 @@ class Topic:
     def publish_batch(self, messages: DataFrame, batch_id: int) -> None:
         """Publish one batch. In a folder, a replayed batch replaces its own files."""
         carried = self._carried(messages)
-        if self.format == "kafka":
+        if self.format == "console":
+            carried.show(PREVIEW_ROWS, truncate=False)
+        elif self.format == "kafka":
             carried.write.format("kafka").options(**self.options, topic=self.location).save()
-            return
-        writer = carried.withColumn("batch_id", F.lit(batch_id)).write.partitionBy("batch_id")
-        writer.save(self.location, self.format, "overwrite", partitionOverwriteMode="dynamic", **self.options)
+        else:
+            writer = carried.withColumn("batch_id", F.lit(batch_id)).write.partitionBy("batch_id")
+            writer.save(self.location, self.format, "overwrite", partitionOverwriteMode="dynamic", **self.options)
 
     def published(self, spark: SparkSession, *columns: str) -> DataFrame:
         """Read these columns of everything published to a Parquet folder."""

@@ -11,8 +11,11 @@ from pyspark.mllib.clustering import KMeansModel as RddKMeansModel
 from cdrwatch.cli import COMMANDS, build_parser, main
 from cdrwatch.operators.distance import DistanceModel
 from cdrwatch.operators.features import with_vector
+from cdrwatch.plans import forests_sql
+from cdrwatch.plans.inputs import Inputs
+from cdrwatch.schema import FIELDS
 from cdrwatch.streaming.scoring import file_points
-from tests.helpers import brute_force_nearest, expected_rows
+from tests.helpers import assert_same_rows, brute_force_nearest, expected_rows, run_sql
 from tests.odd_tables import build
 
 
@@ -121,6 +124,44 @@ def test_load_and_merge(spark, days, odd_folder, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/merged").count() == spark.read.parquet(f"{tmp_path}/expected").count()
 
 
+def test_from_daily_files_to_a_report(spark, days, model, odd_folder, tmp_path, capsys):
+    data_dir, lines = tmp_path / "network", expected_rows("lines", odd_folder)
+    for pattern in ("*01.txt", "*", "*"):
+        run("archive", days / pattern, data_dir, tmp_path / "rejects")
+    assert capsys.readouterr().out.endswith("\n0 records added\n")
+    records = Inputs(spark, str(data_dir)).records().orderBy("record_id").toPandas()
+    assert records.record_id.tolist() == list(range(len(lines)))
+    assert records[list(FIELDS)].equals(lines[list(FIELDS)])
+
+    run("register-model", model, data_dir, "v1")
+    run("query", "kmeans_cost", data_dir, "--output", tmp_path / "cost")
+    errors = brute_force_nearest(lines[["total", "utc_hour"]], DistanceModel.load(spark, str(model)).centres)[1]
+    assert tuple(spark.read.parquet(f"{tmp_path}/cost").first()) == pytest.approx((len(lines), errors.sum()))
+
+
+def test_registered_models_keep_their_numbers_threshold_and_start(spark, odd, model, tmp_path):
+    run("register-model", model, tmp_path, "bare", "--valid-from", "1970-01-01T00:00:01")
+    run("register-model", model, tmp_path, "zoned", "--valid-from", "1970-01-01T02:00:02+02:00")
+    with pytest.raises(ValueError, match="taken"):
+        run("register-model", model, tmp_path, "bare")
+    registry = Inputs(spark, str(tmp_path)).registry
+    assert registry.valid_from == {"bare": 1_000_000, "zoned": 2_000_000}
+    assert_same_rows(registry["bare"].score(odd.points()), odd.scored())
+
+
+def test_classify_archive(spark, odd_folder, tmp_path):
+    run("export-forest", odd_folder, tmp_path / "forest")
+    run("classify-archive", odd_folder, tmp_path / "forest", tmp_path / "classified")
+    columns = ["record_id", "score", "prediction"]
+    expected = run_sql(forests_sql.FOREST_PREDICT, odd_folder).select(columns)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/classified").select(*columns), expected)
+
+
+def test_the_console_shows_ten_messages_of_a_batch(days, model, tmp_path, once, capsys):
+    run("score", days, "console:", model, tmp_path / "rejects", *once)
+    assert capsys.readouterr().out.count('"is_anomaly"') == 10
+
+
 def test_preview_prints_each_batch(days, model, once, capsys):
     run("preview", days, model, *once)
     assert capsys.readouterr().out.count("|row_no|") == 3

@@ -212,6 +212,7 @@ def test_topic_addresses():
     assert Topic.parse("kafka://a:9092,b:9092/calls?startingOffsets=earliest") == Topic("kafka", "calls", servers)
     assert Topic.parse("parquet:hdfs://host/calls") == Topic("parquet", "hdfs://host/calls")
     assert Topic.parse("hdfs://host/calls") == Topic("text", "hdfs://host/calls")
+    assert Topic.parse("parquet") == Topic("text", "parquet")
 
 
 def test_kafka_records_become_messages_with_distinct_ordered_ids(spark):
