@@ -138,7 +138,8 @@ class TemplateIndex:
         for template, hits in candidates:
             in_text = word_ends.searchsorted(hits.sum(axis=1), "right")
             offsets = in_text - template.word_ends.searchsorted(hits[:, 1], "right")
-            found = align(template.words, words, range(offsets.min() - BAND_WORDS, offsets.max() + BAND_WORDS + 1))
+            band = min(BAND_WORDS, len(template.words) // 2)
+            found = align(template.words, words, range(offsets.min() - band, offsets.max() + band + 1))
             if found.matched_words >= self._needed_coverage(template) * len(template.words):
                 aligned.append((found.matched_words - len(template.words) + found.score, found, template))
 
