@@ -82,11 +82,12 @@ def read_records(chunks: Iterable[bytes]) -> Iterator[Record]:
             record = Record(header_fields(head[1]), b"") if head else None
             length = record.number("content-length") if record else None
             if length is None or length < 0:
-                if not skipping and data[: data.index(BLANK_LINE)].strip():
+                restart = data.find(b"WARC/1.", 1)
+                skipped = restart if restart > 0 else data.index(BLANK_LINE) + len(BLANK_LINE)
+                if not skipping and data[:skipped].strip():
                     skipping = True
                     yield Record({}, b"", "no record header")
-                restart = data.find(b"WARC/1.", 1)
-                del data[: restart if restart > 0 else data.index(BLANK_LINE) + len(BLANK_LINE)]
+                del data[:skipped]
             elif len(data) >= (wanted := head.end() + length):
                 yield record._replace(block=bytes(data[head.end() : wanted]))
                 del data[:wanted]
