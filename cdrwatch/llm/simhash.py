@@ -265,7 +265,12 @@ def drop_near_duplicates(
     """
     identity = F.struct(column(doc_id).isNull().alias("unnamed"), column(doc_id), F.xxhash64(whole_text(text)))
     prints = docs.select(identity.alias("id"), fingerprint(whole_text(text), shingle_words).alias("node"))
-    keepers = group_fingerprints(prints, max_distance).where("id = component_id").select("id")
-    kept = join_lookup(pack(docs, id=identity), materialise(keepers.distinct()), ["id"], "left_semi")
-    first = F.row_number().over(Window.partitionBy("id").orderBy(F.to_json("row"))) == 1
-    return kept.withColumn("first", first).where("first").select("row.*")
+    rows = pack(docs, id=identity)
+    keepers = materialise(group_fingerprints(prints, max_distance).where("id = component_id").groupBy("id").count())
+    kept = join_lookup(rows, keepers.where("count = 1").drop("count"), ["id"], "left_semi").select("row.*")
+    if (repeated := keepers.where("count > 1").drop("count")).isEmpty():
+        return kept
+    # Spark cuts each task's rows down to the first of each id before this window's shuffle.
+    place = F.row_number().over(Window.partitionBy("id").orderBy(F.xxhash64(F.to_json("row"))))
+    firsts = join_lookup(rows, repeated, ["id"], "left_semi").withColumn("place", place).where("place = 1")
+    return kept.union(firsts.select("row.*"))
