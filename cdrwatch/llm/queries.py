@@ -46,7 +46,8 @@ def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's host, path, rule and verdict. A page without a rule is blocked if an alias of it is."""
     pages = read_table(spark, data_dir, "pages")
-    rules, aliases = url_filters.rule_table(spark, URL_RULES), url_filters.declared_aliases(pages)
+    rules = url_filters.rule_table(spark, URL_RULES)
+    aliases = url_filters.declared_aliases(pages).union(url_filters.implied_aliases(pages))
     return url_filters.judge_urls(pages.select("page_id", "url"), rules, aliases).drop("url")
 
 

@@ -20,6 +20,10 @@ ADDRESS = r"://([^/?#]*)([^?#]*)([^#]*)"
 HEAD_TAG = r"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script|\z)|(<(?:link|meta)\b[^>]*)"
 CANONICAL = r"""(?is)^<link(?=.*\srel\s*=\s*["']?canonical\b).*?\shref\s*=\s*["']?\s*([^\s"']+)"""
 REFRESH = r"""(?is)^<meta(?=.*\shttp-equiv\s*=\s*["']?refresh\b).*?[;,]\s*url\s*=\s*["']?([^\s"']+)"""
+# Parts of an address that don't change which page it leads to.
+HOST_DRESSING = r"^(?:[^@]*@)?(?:(?:www|m)\.(?=[^.]+\.[^.]))?|\.?(?::80|:443)?\z"
+INDEX_PAGE = r"(?<=/)index\.html?\z"
+TRACKING_PARAMETER = r"^(?:(?:utm_\w+|fbclid|gclid)=|\z)"
 # Names in the domain name system are no longer than this, and have no more labels.
 MAX_HOST_LABELS = 127
 MAX_BROADCAST_RULES = 50_000
@@ -70,6 +74,24 @@ def declared_aliases(pages: DataFrame, url: str = "url", html: str = "html") ->
     return found.select("source", target.alias("target"))
 
 
+def implied_aliases(pages: DataFrame, url: str = "url") -> DataFrame:
+    """The `source, target` redirects that servers make by convention: from an address to its plain spelling.
+
+    That has no user, default port, final dot, `www.` or `m.` in its host, no dot segments or index page in its
+    path, and no tracking parameters. Several of these would otherwise slip past a rule.
+    """
+    host, path, query = (F.regexp_extract("source", ADDRESS, group) for group in (1, 2, 3))
+    parameters = F.filter(F.split(F.substr(query, F.lit(2)), "&"), lambda each: ~each.rlike(TRACKING_PARAMETER))
+    plain = F.concat(
+        F.lit("https://"),
+        F.regexp_replace(ascii_lower(host), HOST_DRESSING, ""),
+        F.regexp_replace(_without_dot_segments(F.when(path == "", "/").otherwise(path)), INDEX_PAGE, ""),
+        F.regexp_replace(F.concat(F.lit("?"), F.array_join(parameters, "&")), r"^\?\z", ""),
+    )
+    addresses = pages.select(column(url).alias("source")).where(F.col("source").contains("://"))
+    return addresses.select("source", plain.alias("target"))
+
+
 def _matching_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     """The longest `rule` that fits each address that has one, and whether it `allows`. Of equals, one that allows."""
     listed = rules.where(F.col("verdict").isin(ALLOW, BLOCK)).select(
@@ -98,7 +120,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, aliases: DataFrame, url: str
     """
     rows = pack(pages, **_address(column(url)))
     ends = [F.struct(*(v.alias(k) for k, v in _address(F.col(end)).items())).alias(end) for end in ("source", "target")]
-    links = materialise(aliases.select(*ends))
+    links = materialise(aliases.select(*ends)).where("source.node != target.node")
     addresses = rows.drop("row").union(links.select("source.*")).union(links.select("target.*"))
     ruled = materialise(_matching_rules(addresses.where("node IS NOT NULL"), rules))
 

@@ -74,6 +74,20 @@ def test_links_resolve_as_in_a_browser(spark):
     assert sorted(url_filters.declared_aliases(pages).collect()) == sorted(expected)
 
 
+def test_other_spellings_of_a_blocked_address_are_its_aliases(spark, tmp_path):
+    plain = {
+        "http://A.net": "https://a.net/",
+        "http://me@www.a.net.:80/x/index.html?utm_source=feed#top": "https://a.net/x/",
+        "http://m.example.com/en/../de/?a=1&gclid=2&b": "https://example.com/de/?a=1&b",
+        "http://www.io:8080/?": "https://www.io:8080/",
+    }
+    pages = table(spark, [(no, url, None) for no, url in enumerate([*plain, None, "a.net"])], PAGES)
+    assert dict(url_filters.implied_aliases(pages).collect()) == plain
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    judged_pages = queries.filter_urls(spark, str(tmp_path)).orderBy("page_id").select("rule", "verdict")
+    assert judged_pages.collect() == [(None, "block")] * 3 + [(None, "allow")] * 3
+
+
 def test_the_query_matches_sql(spark, larger_folder):
     expected = run_sql(queries_sql.URL_RULE_MATCHES, larger_folder)
     assert_same_rows(queries.filter_urls(spark, larger_folder).select(*expected.column_names), expected)
