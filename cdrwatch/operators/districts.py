@@ -49,7 +49,7 @@ def _fit_across_tasks(points: DataFrame, districts: list[str], start: np.ndarray
     numbers = local_rows(spark, enumerate(districts), "model_no int, district string")
     models = dict.fromkeys(range(len(districts)), DistanceModel.from_centres(start))
     with cached(points.join(F.broadcast(numbers), "district").select("model_no", *POINT)) as numbered:
-        fits = settle(numbered, models, max_iterations)
+        fits = settle(numbered, models, max_iterations, tolerances={})
     rows = [
         (districts[number], cluster_no, *centre, int(fit.sizes[cluster_no]), fit.costs[cluster_no], fit.max_error)
         for number, fit in fits.items()

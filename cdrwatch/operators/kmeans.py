@@ -1,12 +1,13 @@
 """Fitting distance models with k-means.
 
 Plain k-means, MLlib's included, reads every row in each of up to 100 iterations. Here the early
-iterations run on a weighted summary of bounded size, which one pass builds from all rows. Lloyd's
-iteration then continues on the rows themselves until it has settled. That usually takes one or two
-passes, and the last also yields the cost and the threshold.
+iterations run on a summary of bounded size: cells that each hold the mean and the count of their rows,
+with every row in one of them. Lloyd's iteration then continues on the rows themselves until it has
+settled, and its last pass also yields the cost and the threshold.
 """
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from typing import NamedTuple
 
 import numpy as np
@@ -14,26 +15,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cdrwatch.functions.numbers import log_bin, squared_distance_sql
-from cdrwatch.functions.sql import double_sql, list_sql, named
+from cdrwatch.functions.draws import draw_uniform
+from cdrwatch.functions.numbers import log_bin
+from cdrwatch.functions.sql import list_sql, named
 from cdrwatch.kernels.centres import weighted_kmeans
-from cdrwatch.operators.distance import DistanceModel, coordinates_sql
+from cdrwatch.operators.distance import DistanceModel
 from cdrwatch.operators.features import feature_array
 from cdrwatch.operators.lloyd import Fit, measure, settle
 from cdrwatch.schema import DEFAULT_SEED, POINT
-from cdrwatch.sources.scratch import cached, local_rows
+from cdrwatch.sources.scratch import cached, collect_bounded, local_rows
 
 DEFAULT_CENTRES = 100
 MAX_ITERATIONS = 100
+RESTARTS = 1
+MAX_MODELS = 10_000
 
-# Iterations stop once another would save at most this share of the cost.
+# Iterations stop once another would save at most this share of the cost. Rows get the tighter tolerance
+# wherever their summary hides a good part of the cost.
 ROWS_TOLERANCE = 5e-3
+TIGHT_ROWS_TOLERANCE = 5e-4
 SUMMARY_TOLERANCE = 2e-4
 
-# A summary gets this share of the iterations. Small ones are clustered several times, keeping the best.
+# A summary gets this share of the iterations.
 SUMMARY_ITERATION_SHARE = 0.8
-MAX_TRIES = 10
-DISTANCES_PER_TRY = 100_000
 SUMMARY_TASKS = 64
 
 # Grid cells span under 1% of their total, so a model has at most 130,000 of them for totals up to 5e9.
@@ -45,7 +49,9 @@ GRID_REFINEMENTS = 10
 MAX_HIDDEN_COST = 0.1
 MAX_GRID_CELLS = 1_000_000
 
-CORESET_POINTS = 40_000
+# Other features are summed up around candidates: so many rounds of so many for each centre.
+CANDIDATE_ROUNDS = 3
+CANDIDATES_PER_CENTRE = 4
 
 CentreCount = Callable[[int], int]
 
@@ -55,11 +61,14 @@ class _Start(NamedTuple):
 
     centres: list[list[float]]
     iterations: int
-    wants_finer_grid: bool
+    n_cells: int
+    is_coarse: bool
 
 
-def _cluster_summaries(summaries: DataFrame, k_of: CentreCount, max_iterations: int, seed: int) -> dict[int, _Start]:
-    """Cluster the `position, weight, variance` rows of each `model_no` in a task of its own."""
+def _cluster_summaries(
+    summaries: DataFrame, k_of: CentreCount, max_iterations: int, restarts: int, seed: int
+) -> dict[int, _Start]:
+    """Cluster the `position, weight, variance` rows of each `model_no` in a task of its own, best of `restarts`."""
     allowed = int(max_iterations * SUMMARY_ITERATION_SHARE)
 
     def cluster(key: tuple[pa.Scalar, ...], summary: pa.Table) -> pa.Table:
@@ -71,16 +80,17 @@ def _cluster_summaries(summaries: DataFrame, k_of: CentreCount, max_iterations:
         order, k, rng = np.lexsort(positions.T), k_of(model_no), np.random.default_rng(seed)
         tries = [
             weighted_kmeans(positions[order], weights[order], k, allowed, SUMMARY_TOLERANCE, rng)
-            for _ in range(np.clip(DISTANCES_PER_TRY // (size * k), 1, MAX_TRIES))
+            for _ in range(restarts)
         ]
         cost, iterations, centres = min(tries, key=lambda outcome: outcome[0])
-        wants_finer_grid = bool(hidden_cost > MAX_HIDDEN_COST * cost) and size * GRID_SPLIT <= MAX_GRID_CELLS
-        start = _Start(sorted(centres.tolist()), iterations, wants_finer_grid)
+        start = _Start(sorted(centres.tolist()), iterations, size, bool(hidden_cost > MAX_HIDDEN_COST * cost))
         return pa.Table.from_pylist([{"model_no": model_no, **start._asdict()}])
 
-    schema = "model_no bigint, centres array<array<double>>, iterations bigint, wants_finer_grid boolean"
+    schema = "model_no bigint, centres array<array<double>>, iterations bigint, n_cells bigint, is_coarse boolean"
     starts = summaries.repartition(SUMMARY_TASKS, "model_no").groupBy("model_no").applyInArrow(cluster, schema)
-    return {model_no: _Start(*start) for model_no, *start in starts.collect()}
+    # Sorted, the bounded collect is one job instead of a growing series of them.
+    collected = collect_bounded(starts.orderBy("model_no"), MAX_MODELS, "models")
+    return {model_no: _Start(*start) for model_no, *start in collected}
 
 
 def _grid_summary(points: DataFrame, bins_per_e: int) -> DataFrame:
@@ -92,60 +102,69 @@ def _grid_summary(points: DataFrame, bins_per_e: int) -> DataFrame:
     )
 
 
-def _coreset_summary(
-    points: DataFrame, coordinates: Sequence[str], mean: np.ndarray, variance: float, n_rows: int, seed: int
-) -> DataFrame:
-    """A lightweight coreset (Bachem, Lucic and Krause, 2018), for features too many for a grid.
+def _candidate_summary(points: DataFrame, at_mean: DistanceModel, k: int, seed: int) -> DataFrame:
+    """The mean, count and variance of the points nearest each candidate, for features too many for a grid.
 
-    A row enters it with a chance that grows with its distance from the mean, and stands for 1 / chance rows.
+    As in k-means|| (Bahmani et al., 2012), each round adds the distinct points that win a race in which
+    a point's speed is the cost that the candidates so far leave it with.
     """
-    distance = squared_distance_sql(coordinates, [double_sql(value) for value in mean])
-    importance = f"(1 + ({distance}) / {double_sql(variance or 1)}) / 2"
-    return (
-        points.withColumn("chance", F.expr(f"least({importance} * {double_sql(CORESET_POINTS / n_rows)}, 1)"))
-        .where(f"rand({seed}) < chance")
-        .select("model_no", feature_array(coordinates).alias("position"), *named(weight="1 / chance", variance="0D"))
-    )
+    model = at_mean
+    with cached(points.groupBy(*model.features).count()) as distinct:
+        for number in range(CANDIDATE_ROUNDS):
+            luck = draw_uniform(list_sql(model.features), seed, f"candidates {number}")
+            runners = model.score(distinct).where("error > 0")
+            timed = runners.select(-F.log1p(-luck) / F.expr("count * error"), feature_array(model.coordinates))
+            winners = timed.toDF("time", "position").orderBy("time").take(CANDIDATES_PER_CENTRE * k)
+            candidates = [*model.centres.tolist(), *(row.position for row in winners)]
+            model = DistanceModel.from_centres(candidates, features=model.features, scaling=model.scaling)
+    fit = measure(points, model)
+    cells = zip(fit.moved().centres.tolist(), fit.sizes.tolist(), fit.costs.tolist())
+    rows = [(0, position, size, cost / size) for position, size, cost in cells if size]
+    return local_rows(points.sparkSession, rows, "model_no int, position array<double>, weight double, variance double")
 
 
 def fit_each(
-    points: DataFrame, k_of: CentreCount, max_iterations: int = MAX_ITERATIONS, seed: int = DEFAULT_SEED
+    points: DataFrame,
+    k_of: CentreCount,
+    max_iterations: int = MAX_ITERATIONS,
+    seed: int = DEFAULT_SEED,
+    restarts: int = RESTARTS,
 ) -> dict[int, Fit]:
     """Fit a model of up to `k_of(model_no)` centres to the (total, hour) points of each `model_no`.
 
     All models share the same few passes over the points, which are best cached. Their centres are
-    collected, so this suits thousands of models, such as one per date, but not millions.
+    collected, so more than `MAX_MODELS` are an error. Where a grid can't be made fine enough, the
+    rows make up for it with more iterations.
     """
     starts, pending = {}, points
     for refinement in range(GRID_REFINEMENTS):
         grids = _grid_summary(pending, GRID_BINS_PER_E * GRID_SPLIT**refinement)
-        starts.update(_cluster_summaries(grids, k_of, max_iterations, seed))
-        too_coarse = [number for number, start in starts.items() if start.wants_finer_grid]
-        if not too_coarse:
+        starts.update(_cluster_summaries(grids, k_of, max_iterations, restarts, seed))
+        splittable = [no for no, s in starts.items() if s.is_coarse and s.n_cells * GRID_SPLIT <= MAX_GRID_CELLS]
+        if not splittable:
             break
-        pending = points.where(f"model_no IN ({list_sql(too_coarse)})")
+        pending = points.where(f"model_no IN ({list_sql(splittable)})")
     models = {number: DistanceModel.from_centres(start.centres) for number, start in starts.items()}
+    tolerances = {no: TIGHT_ROWS_TOLERANCE if start.is_coarse else ROWS_TOLERANCE for no, start in starts.items()}
     iterations_used = max((start.iterations for start in starts.values()), default=0)
-    return settle(points, models, max_iterations - iterations_used, ROWS_TOLERANCE)
+    return settle(points, models, max_iterations - iterations_used, tolerances)
 
 
 def _fit_any_features(
-    points: DataFrame, features: Sequence[str], standardise: bool, k: int, max_iterations: int, seed: int
+    points: DataFrame, features: Sequence[str], standardise: bool, k: int, max_iterations: int, restarts: int, seed: int
 ) -> dict[int, Fit]:
     moments = [f"{moment}({feature})" for moment in ("avg", "stddev_pop") for feature in features]
     n_rows, *values = points.selectExpr("count(*)", *moments).first()
     if n_rows == 0:
         return {}
-    mean, spread = np.reshape(values, (2, -1))
-    scaling = None
-    if standardise:
-        scaling = tuple(zip(mean.tolist(), spread.tolist()))
-        mean, spread = np.zeros_like(mean), np.sign(spread)
-
-    coreset = _coreset_summary(points, coordinates_sql(features, scaling), mean, spread @ spread, n_rows, seed)
-    start = _cluster_summaries(coreset, lambda _: k, max_iterations, seed)[0]
+    mean, spread = np.reshape(values, (2, -1)).tolist()
+    scaling = tuple(zip(mean, spread)) if standardise else None
+    at_mean = DistanceModel.from_centres([[0.0] * len(mean) if scaling else mean], features=features, scaling=scaling)
+
+    summary = _candidate_summary(points, at_mean, k, seed)
+    start = _cluster_summaries(summary, lambda _: k, max_iterations, restarts, seed)[0]
     model = DistanceModel.from_centres(start.centres, features=features, scaling=scaling)
-    return settle(points, {0: model}, max_iterations - start.iterations, ROWS_TOLERANCE)
+    return settle(points, {0: model}, max_iterations - start.iterations, {0: TIGHT_ROWS_TOLERANCE})
 
 
 def fit_kmeans(
@@ -155,20 +174,23 @@ def fit_kmeans(
     standardise: bool = False,
     max_iterations: int = MAX_ITERATIONS,
     seed: int = DEFAULT_SEED,
+    restarts: int = RESTARTS,
+    is_cached: bool = False,
 ) -> Fit:
     """Fit up to `k` centres to all points; fewer result from fewer distinct points, none from no points.
 
     With `standardise`, each feature is scaled to mean 0 and standard deviation 1, and the model
-    remembers how.
+    remembers how. The summary is clustered `restarts` times, and the rows go on from the best outcome.
+    The points are cached for the fit unless the caller says that they are.
     """
-    if k < 1:
-        raise ValueError(f"k must be at least 1, not {k}")
-    with cached(points.select(*features)) as narrow:
+    if k < 1 or restarts < 1 or max_iterations < 0:
+        raise ValueError(f"Can't fit {k} centres in {restarts} restarts of {max_iterations} iterations")
+    with (nullcontext if is_cached else cached)(points.select(*features)) as narrow:
         training = narrow.withColumn("model_no", F.lit(0))
         if tuple(features) == POINT and not standardise:
-            fits = fit_each(training, lambda _: k, max_iterations, seed)
+            fits = fit_each(training, lambda _: k, max_iterations, seed, restarts)
         else:
-            fits = _fit_any_features(training, features, standardise, k, max_iterations, seed)
+            fits = _fit_any_features(training, features, standardise, k, max_iterations, restarts, seed)
         return fits.get(0) or measure(narrow, DistanceModel.from_centres([], features=features))
 
 

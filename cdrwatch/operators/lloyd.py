@@ -8,11 +8,14 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 
-from cdrwatch.functions.sql import double_sql, list_sql, named
+from cdrwatch.functions.numbers import squared_distance_sql
+from cdrwatch.functions.sql import array_sql, double_sql, list_sql, named
 from cdrwatch.kernels.centres import move_to_means
 from cdrwatch.operators.distance import DistanceModel, score_by_model
+from cdrwatch.operators.features import with_vector
 from cdrwatch.operators.quantiles import exact_quantiles
 from cdrwatch.schema import POINT
 from cdrwatch.sources.scratch import cached
@@ -93,10 +96,28 @@ def measure(points: DataFrame, model: DistanceModel) -> Fit:
     return _summarise(model.score(points), {0: model}, "0")[0]
 
 
+def measure_exported(points: DataFrame, folder: str) -> Fit:
+    """The same for an exported model, with the centres that MLlib loads and the assignments that it makes."""
+    loaded = KMeansModel.load(folder)
+    model = replace(DistanceModel.load(points.sparkSession, folder), centres=np.array(loaded.clusterCenters()))
+    centres = array_sql(model.centres.tolist(), "array<double>")
+    centre = [f"_centre[{axis}]" for axis in range(len(model.features))]
+    scored = (
+        loaded.transform(with_vector(points, model.coordinates))
+        .selectExpr("*", f"{centres}[prediction] AS _centre")
+        .selectExpr("*", f"{squared_distance_sql(model.coordinates, centre)} AS error")
+        .selectExpr("*", f"{array_sql(model.cluster_nos.tolist(), 'int')}[prediction] AS cluster_no")
+    )
+    return _summarise(scored, {0: model}, "0")[0]
+
+
 def settle(
-    points: DataFrame, models: Mapping[int, DistanceModel], max_iterations: int, tolerance: float = MOTIONLESS
+    points: DataFrame, models: Mapping[int, DistanceModel], max_iterations: int, tolerances: Mapping[int, float]
 ) -> dict[int, Fit]:
-    """Iterate several models at once, each on the points with its `model_no`, until each has settled."""
+    """Iterate several models at once, each on the points with its `model_no`, until each has settled.
+
+    A model without a tolerance goes on until nothing moves.
+    """
     fits: dict[int, Fit] = {}
     for _ in range(max_iterations + 1):
         if not models:
@@ -104,7 +125,7 @@ def settle(
         own_points = points.where(f"model_no IN ({list_sql(models)})") if fits else points
         latest = _summarise(score_by_model(own_points, models), models, "model_no")
         fits.update(latest)
-        models = {number: fit.moved() for number, fit in latest.items() if not fit.has_settled(tolerance)}
+        models = {no: fit.moved() for no, fit in latest.items() if not fit.has_settled(tolerances.get(no, MOTIONLESS))}
     return fits
 
 

@@ -39,10 +39,10 @@ def daily_rhythms(points: DataFrame) -> DataFrame:
     )
 
 
-def cluster_rhythms(points: DataFrame, k: int = 8, seed: int = DEFAULT_SEED) -> DataFrame:
+def cluster_rhythms(points: DataFrame, k: int = 8, seed: int = DEFAULT_SEED, restarts: int = 10) -> DataFrame:
     """Group squares by daily rhythm; `error` is how far a square's `profile` lies from its group's `centre`."""
     rhythms = materialise(daily_rhythms(points))
-    model = fit_kmeans(rhythms, k, HOURLY_SHARES, seed=seed).model
+    model = fit_kmeans(rhythms, k, HOURLY_SHARES, seed=seed, restarts=restarts).model
     return model.score(rhythms).select(
         "square_id",
         feature_array(HOURLY_SHARES).alias("profile"),
