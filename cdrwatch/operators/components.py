@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cdrwatch.kernels.graphs import lowest_connected
+from cdrwatch.operators.joins import join_lookup
 from cdrwatch.sources.scratch import materialise
 
 MAX_TASK_EDGES = 2_000_000
@@ -22,9 +23,10 @@ def _representatives(edges: DataFrame, step: int) -> DataFrame:
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in `column` by their labels, where they have one."""
+    """Replace the nodes in `column` by their stored labels, where they have one. A giant component is salted."""
     renamed = labels.selectExpr(f"node AS {column}", "component AS _label")
-    return rows.join(renamed, column, "left").withColumn(column, F.coalesce("_label", column)).drop("_label")
+    labelled = join_lookup(rows, renamed, [column], "left")
+    return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
 def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
@@ -43,5 +45,5 @@ def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES)
 
     labels = edges.groupBy().applyInArrow(_finish_in_task, "node bigint, component bigint")
     for step in reversed(steps):
-        labels = _relabel(step, "component", labels)
+        labels = _relabel(step, "component", materialise(labels))
     return labels.select("node", "component")

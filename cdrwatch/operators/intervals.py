@@ -8,22 +8,36 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cdrwatch.functions.sql import array_sql, double_sql
+from cdrwatch.functions.numbers import log_bin
+from cdrwatch.functions.sql import double_sql, list_sql, named
 
 MAX_COMPARED_CUTS = 32
 # Bucketizer stays in the JVM but is sent its cuts one call at a time, which takes seconds for thousands.
 MAX_BUCKETIZER_CUTS = 1_000
-MIN_SKETCH_ACCURACY = 1_000
+# The histogram behind the cuts has this many bins for each interval and factor of e, down to values of this size.
+BINS_PER_INTERVAL = 0.5
+MIN_BINS_PER_E = 256
+SMALLEST_VALUE = 1e-3
 
 
 def quantile_cuts(rows: DataFrame, columns: Sequence[str], intervals: int) -> dict[str, np.ndarray]:
-    """For each column, values of it that cut its range into up to so many intervals of about as many rows."""
-    if intervals < 2:
-        return dict.fromkeys(columns, np.empty(0))
-    shares = array_sql((place / intervals for place in range(1, intervals)), "double")
-    accuracy = max(intervals, MIN_SKETCH_ACCURACY)
-    sketches = [f"percentile_approx(double({column}), {shares}, {accuracy}) AS {column}" for column in columns]
-    return {column: np.unique(cuts or []) for column, cuts in rows.selectExpr(*sketches).first().asDict().items()}
+    """For each column, values of it that cut its range into up to so many intervals of about as many rows.
+
+    They are read off a logarithmic histogram, whose size doesn't depend on the number of rows or tasks, and are
+    the same under any partitioning. A column with no more values than intervals, such as the hour, keeps them all.
+    """
+    values = rows.selectExpr(f"posexplode(array({list_sql(f'double({name})' for name in columns)})) AS (place, value)")
+    bins = log_bin("value", max(MIN_BINS_PER_E, int(BINS_PER_INTERVAL * intervals)), SMALLEST_VALUE)
+    histogram = values.dropna().groupBy("place", bins.alias("bin")).agg(*named(high="max(value)", n="count(*)"))
+    places, highs, counts = (c.to_numpy() for c in histogram.drop("bin").toArrow().sort_by("high").columns)
+
+    def cuts(place: int) -> np.ndarray:
+        ends, through = highs[places == place], counts[places == place].cumsum()
+        if len(ends) > intervals:
+            ends = np.unique(ends[through.searchsorted(through[-1] * np.arange(1, intervals + 1) / intervals)])
+        return ends[:-1]
+
+    return {name: cuts(place) for place, name in enumerate(columns)}
 
 
 def with_interval(rows: DataFrame, value: str, cuts: np.ndarray, name: str) -> DataFrame:

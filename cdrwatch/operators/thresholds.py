@@ -13,8 +13,6 @@ from cdrwatch.sources.scratch import cached, local_rows, materialise
 
 SWEEP_LEVELS = (9_000, 9_900, 9_990, 9_999, BASIS)
 HOURLY_LEVELS = (5_000, 9_000, 9_900, 9_990)
-# Sketch ranks are off by at most n / SKETCH_ACCURACY.
-SKETCH_ACCURACY = 10_000
 
 
 def above_history(history: DataFrame, live: DataFrame) -> DataFrame:
@@ -104,11 +102,8 @@ def rolling_backtest(scored: DataFrame, lookbacks: Sequence[int] = (1, 7)) -> Da
 
 
 def hourly_quantiles(scored: DataFrame, basis_points: Sequence[int] = HOURLY_LEVELS) -> DataFrame:
-    """Estimated error quantiles for each hour of the day, from one pass and one sketch per hour."""
-    shares = list_sql(double_sql(level / BASIS) for level in basis_points)
-    return (
-        scored.groupBy("utc_hour")
-        .agg(*named(n_records="count(*)", errors=f"percentile_approx(error, array({shares}), {SKETCH_ACCURACY})"))
-        .selectExpr("utc_hour", "n_records", "posexplode(errors) AS (place, error_at)")
-        .selectExpr("utc_hour", f"array({list_sql(basis_points)})[place] AS basis_points", "n_records", "error_at")
-    )
+    """Error quantiles for each hour of the day. Histograms make them exact at less than a sketch per task costs."""
+    with cached(scored.select("utc_hour", "error")) as errors:
+        quantiles = exact_quantiles(errors, "error", basis_points, "utc_hour")
+    rows = [(hour, level, found.n_values, found.value) for (hour, level), found in sorted(quantiles.items())]
+    return local_rows(scored.sparkSession, rows, "utc_hour int, basis_points int, n_records bigint, error_at double")

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from cdrwatch.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN, is_finite_sql
 from cdrwatch.functions.sql import list_sql, named, quoted
+from cdrwatch.operators.joins import join_lookup
 from cdrwatch.schema import ACTIVITIES, FIELD_TYPES, FIELDS, IDENTITY
-from cdrwatch.sources.scratch import collect_bounded
+from cdrwatch.sources.scratch import collect_bounded, materialise
 
 MAX_FILE_NAMES = 100_000
 
@@ -40,14 +41,16 @@ def stream_line_files(spark: SparkSession, path: str, files_per_batch: int = 1)
     return files.selectExpr(*_FILE_COLUMNS)
 
 
-def number_file_lines(lines: DataFrame) -> DataFrame:
-    """Replace the block columns with `line_id`, counted from 1 in each file, without shuffling the lines.
+def number_file_lines(lines: DataFrame, blocks_path: str | None = None) -> DataFrame:
+    """Replace the block columns with `line_id`, counted from 1 in each file.
+
+    The blocks' sizes are stored, at `blocks_path` if given. Unless they are too many to broadcast, no line is shuffled.
 
     The lines must come straight from a file scan, where one task reads each block in order. They are
     scanned twice, and both scans must cut the files alike. Spark sizes small inputs' blocks by the number
     of cores, so set `spark.sql.files.minPartitionNum` where executors come and go; a mismatch is an error.
     """
-    placed = lines.withColumn("_place", F.monotonically_increasing_id())
+    placed = lines.withColumns({"_place": F.monotonically_increasing_id(), "block_file": F.xxhash64("block_file")})
     lines_before = "sum(n_lines) OVER (PARTITION BY block_file ORDER BY block_start) - n_lines"
     blocks = (
         placed.groupBy(*BLOCK_COLUMNS)
@@ -56,8 +59,7 @@ def number_file_lines(lines: DataFrame) -> DataFrame:
     )
     line_id = """IF(_place - first_place BETWEEN 0 AND n_lines - 1, lines_before + _place - first_place + 1,
                     raise_error('The files were cut into blocks differently by two scans'))"""
-    # One row per block of the scan: no more than Spark already holds to plan it.
-    numbered = placed.join(F.broadcast(blocks), list(BLOCK_COLUMNS), "left")
+    numbered = join_lookup(placed, materialise(blocks, blocks_path), BLOCK_COLUMNS, "left")
     return numbered.selectExpr(f"{line_id} AS line_id", "file_name", "line_text")
 
 
