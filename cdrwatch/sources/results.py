@@ -16,10 +16,14 @@ _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _FLAT_MEMBER = rf'"\w++": ?(?:{_JSON_NUMBER}|"{_JSON_NUMBER}"|true|false)'
 _FLAT_OBJECT = rf"\A\{{{_FLAT_MEMBER}(?:, ?{_FLAT_MEMBER})*+\}}\z"
 
-# A map of strings keeps repeated keys in order, but shows JSON true and "true" alike, so the quoted
-# one is changed first. The parser ignores text after the first value; inside an array it can't.
-_PARSED = """from_json(concat('[', replace(payload, '"true"', '"quoted"'), ',null]'),
-                       'array<map<string, string>>', map('allowSingleQuotes', 'false'))"""
+# A map of strings keeps repeated keys in order, but shows JSON true and "true" alike, so every spelling of the
+# quoted one is changed first. The parser ignores text after the first value, so the payload goes into an array
+# that must end with its own digest, which no payload can hold.
+_QUOTED_TRUE = '"' + "".join(rf"(?:{letter}|\\u{ord(letter):04x})" for letter in "true") + '"'
+_PARSED = f"""from_json(
+    concat('[', regexp_replace(payload, r'{_QUOTED_TRUE}', '"quoted"'), ',{{"end":"', sha2(payload, 256), '"}}]'),
+    'array<map<string, string>>', map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
+_IS_ONE_VALUE = "size(_parsed) = 2 AND _parsed[1]['end'] = sha2(payload, 256)"
 
 
 def _with_members(messages: DataFrame) -> DataFrame:
@@ -33,7 +37,7 @@ def _with_members(messages: DataFrame) -> DataFrame:
                   member -> concat(member.key, ':',
                                    IF(member.value RLIKE r'\A(?:true|{DECIMAL_PATTERN})\z', member.value, ''))),
         ',')"""
-    members = f"CASE WHEN _is_flat THEN {of_flat} WHEN size(_parsed) = 2 AND _parsed[1] IS NULL THEN {of_parsed} END"
+    members = f"CASE WHEN _is_flat THEN {of_flat} WHEN {_IS_ONE_VALUE} THEN {of_parsed} END"
     return (
         messages.selectExpr("*", f"payload RLIKE r'{_FLAT_OBJECT}' AS _is_flat")
         .selectExpr("*", f"IF(_is_flat, NULL, {_PARSED}) AS _parsed")

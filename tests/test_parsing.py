@@ -84,9 +84,13 @@ def test_the_quick_check_lets_no_invalid_line_pass(spark):
     assert dict(rejected) == {place: reason for place, text in enumerate(texts) if (reason := plain_reason(text))}
 
 
+def refuse_constant(name):
+    raise ValueError(f"{name} is not JSON")
+
+
 def plain_result(payload):
     try:
-        pairs = json.loads(payload, object_pairs_hook=tuple, parse_int=float)
+        pairs = json.loads(payload, object_pairs_hook=tuple, parse_int=float, parse_constant=refuse_constant)
     except (TypeError, ValueError):
         pairs = None
     members = {key.lower(): value for key, value in pairs} if isinstance(pairs, tuple) else {}
@@ -117,6 +121,18 @@ def test_damaged_results_against_plain_python(spark):
     assert [(text, tuple(row)) for text, row in zip(texts, rows) if tuple(row) != plain_result(text)] == []
 
 
+def test_a_payload_cannot_pass_for_what_it_is_not(spark):
+    cases = {
+        '{"sms_in":1},null] junk': (False, None, False),
+        '{"sms_in":1},{"end":""}] junk': (False, None, False),
+        '{"sms_in":NaN,"sms_out":2}': (False, None, False),
+        '{"sms_in":1,"is_anomaly":"\\u0074rue"}': (True, 1.0, False),
+        '{"sms_in":1,"note":"\\u0074rue","is_anomaly":true}': (True, 1.0, True),
+    }
+    decoded = decode_results(payloads(spark, list(cases))).orderBy("place")
+    assert decoded.select("readable", "sms_in", "is_anomaly").collect() == list(cases.values())
+
+
 def test_flat_results_decode_as_the_json_parser_reads_them(spark, sample_folder):
     messages = Inputs(spark, sample_folder).table("result_messages")
     indented = messages.withColumn("payload", F.concat(F.lit("\n  "), "payload"))
