@@ -2,6 +2,7 @@
 
 import datetime
 import math
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +10,14 @@ from pyspark.sql import functions as F
 
 from cdrwatch.functions.sql import named
 from cdrwatch.jobs.intake import accepted_lines, line_points
+from cdrwatch.operators.contrast import ContrastModel
 from cdrwatch.operators.distance import DistanceModel, score_by_model
-from cdrwatch.operators.forest import ForestModel, ForestSettings, grow_forest
-from cdrwatch.operators.kmeans import DEFAULT_CENTRES, fit_each, fit_kmeans
+from cdrwatch.operators.forest import ForestModel, ForestSettings, feature_forest, grow_forest
+from cdrwatch.operators.kmeans import DEFAULT_CENTRES, MAX_MODELS, fit_each, fit_kmeans
 from cdrwatch.operators.lloyd import Fit, measure
 from cdrwatch.schema import CHANNELS, DEFAULT_SEED, POINT
 from cdrwatch.sources.files import Files
-from cdrwatch.sources.scratch import cached, local_rows, materialise
+from cdrwatch.sources.scratch import cached, collect_bounded, local_rows, materialise
 from cdrwatch.sources.table import Table
 from cdrwatch.sources.warehouse import SCHEMAS, Warehouse
 
@@ -38,12 +40,15 @@ def _refuse_taken(spark: SparkSession, model_path: str) -> None:
 
 
 def train_distance_detector(
-    lines: DataFrame, model_path: str, rejects_path: str, k: int = DEFAULT_CENTRES, seed: int = DEFAULT_SEED
+    lines: DataFrame, model_path: str, rejects_path: str, k: int = DEFAULT_CENTRES, seed: int = DEFAULT_SEED, **settings
 ) -> Fit:
-    """Fit k-means to the valid lines' points, and save the centres with the largest error as threshold."""
+    """Fit k-means to the valid lines' points, and save the centres with the largest error as threshold.
+
+    Further `settings`, such as `max_iterations` and `restarts`, are those of `fit_kmeans`.
+    """
     _refuse_taken(lines.sparkSession, model_path)
     with accepted_lines(line_points(lines), POINT, rejects_path) as points:
-        fit = fit_kmeans(points, k, seed=seed)
+        fit = fit_kmeans(points, k, seed=seed, is_cached=True, **settings)
     fit.detector().save(lines.sparkSession, model_path)
     return fit
 
@@ -97,6 +102,23 @@ def train_forest_detector(
     return ForestRun(model, scores, dict(scores.groupBy("prediction").count().collect()))
 
 
+def train_feature_forest(
+    lines: DataFrame,
+    model_path: str,
+    rejects_path: str,
+    features: Sequence[str] = CHANNELS,
+    settings: ForestSettings = ForestSettings(),
+    seed: int = DEFAULT_SEED,
+) -> ContrastModel:
+    """Train a forest to tell these features of the valid lines from synthetic ones, and save it with their names."""
+    if ContrastModel.is_saved(lines.sparkSession, model_path):
+        raise FileExistsError(f"{model_path} already holds a model")
+    with accepted_lines(line_points(lines), features, rejects_path) as points:
+        model = feature_forest(features, settings, seed).fit(points)
+    model.save(lines.sparkSession, model_path)
+    return model
+
+
 def refine_detector(points: DataFrame, start: DistanceModel, folder: str, iterations: int = 10) -> Fit:
     """Refresh a model with Lloyd's iteration from its own centres, so that cluster numbers keep their meaning.
 
@@ -152,7 +174,8 @@ def train_daily_detectors(
             n_next="count_if(NOT is_own)",
             n_next_flagged="count_if(NOT is_own AND is_anomaly)",
         )
-        days = score_by_model(trials, models).groupBy("model_no").agg(*outcomes).where("n_records > 0").collect()
+        tested = score_by_model(trials, models).groupBy("model_no").agg(*outcomes).where("n_records > 0")
+        days = collect_bounded(tested, MAX_MODELS, "dates")
     rows = [
         (_date_of(day), n_records, models[day].centres.tolist(), wssse, models[day].threshold, *next_day)
         for day, n_records, wssse, *next_day in sorted(days)

@@ -5,16 +5,17 @@ that learns to tell them from real rows calls a real row synthetic when its comb
 rare, such as a daytime load at night.
 """
 
+import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml import Estimator, Transformer
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdrwatch.functions.draws import draw_index
@@ -26,11 +27,13 @@ from cdrwatch.operators.numbering import number_rows
 from cdrwatch.operators.partitions import for_iteration, task_count
 from cdrwatch.operators.sampling import resample_columns
 from cdrwatch.schema import DEFAULT_SEED, POINT
+from cdrwatch.sources.files import Files
 from cdrwatch.sources.scratch import cached, local_rows, materialise
 
 REAL = 1
 SYNTHETIC = 0
 ANOMALY_CUTOFF = 0.5
+MODEL_FILE = "contrast.json"
 
 Cuts = Mapping[str, np.ndarray]
 
@@ -50,8 +53,9 @@ def contrast_set(
     key: Sequence[str] = ("record_id",),
     seed: int = DEFAULT_SEED,
     trace: bool = False,
+    fraction: float = 1.0,
 ) -> ContrastSet:
-    """All real rows with `label` 1, and as many synthetic ones with `label` 0 and a null key.
+    """All real rows with `label` 1, and `fraction` times as many synthetic ones with `label` 0 and a null key.
 
     The `key` columns identify a row. With `trace`, `<feature>_from` holds the last key column of the
     row that each value came from.
@@ -60,7 +64,7 @@ def contrast_set(
     real = numbered.rows
     if trace:
         real = real.selectExpr("*", *(f"{key[-1]} AS {feature}_from" for feature in features))
-    synthetic = resample_columns(numbered, features, seed=seed, source=key[-1] if trace else None)
+    synthetic = resample_columns(numbered, features, fraction, seed, key[-1] if trace else None)
     both = with_label(real, REAL).unionByName(with_label(synthetic, SYNTHETIC), allowMissingColumns=True)
     return ContrastSet(both.drop("row_no"), numbered.n_rows)
 
@@ -76,25 +80,37 @@ def with_bins(rows: DataFrame, cuts: Cuts) -> DataFrame:
     return rows
 
 
-def contrast_cells(rows: DataFrame, cuts: Cuts, seed: int = DEFAULT_SEED) -> ContrastSet:
-    """The contrast set for a classifier that sees only bins: `<feature>_bin..., label, weight`, a row per cell.
+def _synthetic_bins(cells: DataFrame, cuts: Cuts, seed: int, fraction: float) -> ContrastSet:
+    """The bins of synthetic rows for real rows that are counted as `<feature>_bin..., weight`.
 
-    There is still one synthetic row for each real one, each feature drawn on its own. But a draw needs
-    only the bin of the row it hits, which the sizes of the bins tell, so nothing is joined and only
-    counts are shuffled. The cuts must be values of their features, as quantiles are.
+    Each feature is still drawn on its own. But a draw needs only the bin of the row it hits, which the
+    sizes of the bins tell, so nothing is joined. The cuts must be values of their features, as quantiles are.
     """
-    spark, bins = rows.sparkSession, bin_columns(cuts)
-    weight = F.expr("count(*) AS weight")
-    real = materialise(with_bins(rows.select(*cuts), cuts).groupBy(*bins).agg(weight))
-    margins = real.selectExpr(f"posexplode(array({list_sql(bins)}))", "weight").groupBy("pos", "col").sum("weight")
+    spark, bins = cells.sparkSession, bin_columns(cuts)
+    margins = cells.selectExpr(f"posexplode(array({list_sql(bins)}))", "weight").groupBy("pos", "col").sum("weight")
     positions, _, sizes = (column.to_numpy() for column in margins.toArrow().sort_by("col").columns)
     n_real = int(sizes[positions == 0].sum())
 
-    draws = spark.range(n_real, numPartitions=task_count(spark, n_real))
+    n_synthetic = round(n_real * fraction)
+    draws = spark.range(n_synthetic, numPartitions=task_count(spark, n_synthetic))
     draws = draws.withColumns({feature: draw_index("id", max(n_real, 1), seed, feature) for feature in cuts})
     last_rows = {feature: sizes[positions == place].cumsum()[:-1] - 1.0 for place, feature in enumerate(cuts)}
-    synthetic = with_bins(draws, last_rows).groupBy(*bins).agg(weight)
-    return ContrastSet(with_label(real, REAL).unionByName(with_label(synthetic, SYNTHETIC)), n_real)
+    return ContrastSet(with_label(with_bins(draws, last_rows).select(*bins), SYNTHETIC), n_real)
+
+
+def contrast_cells(rows: DataFrame, cuts: Cuts, seed: int = DEFAULT_SEED, fraction: float = 1.0) -> ContrastSet:
+    """The contrast set for a classifier that sees only bins: `<feature>_bin..., weight, label`, a row per cell."""
+    bins, weight = bin_columns(cuts), F.expr("count(*) AS weight")
+    real = materialise(with_bins(rows.select(*cuts), cuts).groupBy(*bins).agg(weight))
+    synthetic, n_real = _synthetic_bins(real, cuts, seed, fraction)
+    return ContrastSet(with_label(real, REAL).unionByName(synthetic.groupBy(*bins, "label").agg(weight)), n_real)
+
+
+def contrast_bins(rows: DataFrame, cuts: Cuts, seed: int = DEFAULT_SEED, fraction: float = 1.0) -> ContrastSet:
+    """The same as `<feature>_bin..., label`, a row per row, for a classifier that draws its own samples of them."""
+    real = materialise(with_bins(rows.select(*cuts), cuts).select(*bin_columns(cuts)))
+    synthetic, n_real = _synthetic_bins(real.withColumn("weight", F.lit(1)), cuts, seed, fraction)
+    return ContrastSet(with_label(real, REAL).unionByName(synthetic), n_real)
 
 
 @dataclass(frozen=True)
@@ -104,6 +120,35 @@ class ContrastModel:
     classifier: Transformer | None
     features: tuple[str, ...]
     cuts: Cuts | None = None
+    n_real: int = 0
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model into a folder that doesn't hold one yet. It counts as saved once its last file is there."""
+        if self.is_saved(spark, folder):
+            raise FileExistsError(f"{folder} already holds a model")
+        files, classifier = Files(spark), None
+        if self.classifier:
+            classifier = files.new_folder(folder, "classifier").path.rpartition("/")[2] + "/model"
+            PipelineModel([self.classifier]).save(f"{folder}/{classifier}")
+        cuts = self.cuts and {feature: values.tolist() for feature, values in self.cuts.items()}
+        document = {"classifier": classifier, "features": self.features, "cuts": cuts, "n_real": self.n_real}
+        files.write_text(f"{folder}/{MODEL_FILE}", json.dumps(document))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ContrastModel":
+        saved = json.loads(Files(spark).read_text(f"{folder}/{MODEL_FILE}"))
+        classifier = saved["classifier"] and PipelineModel.load(f"{folder}/{saved['classifier']}").stages[0]
+        cuts = saved["cuts"] and {feature: np.array(values) for feature, values in saved["cuts"].items()}
+        return cls(classifier, tuple(saved["features"]), cuts, saved["n_real"])
+
+    @staticmethod
+    def is_saved(spark: SparkSession, folder: str) -> bool:
+        return Files(spark).exists(f"{folder}/{MODEL_FILE}")
+
+    @staticmethod
+    def rows_trained_on(spark: SparkSession, folder: str) -> int:
+        """The number of real rows behind a saved model, without loading its classifier."""
+        return json.loads(Files(spark).read_text(f"{folder}/{MODEL_FILE}"))["n_real"]
 
     def score(self, rows: DataFrame, cutoff: float = ANOMALY_CUTOFF) -> DataFrame:
         """Add `score`, the probability of being synthetic, and `is_anomaly` from `cutoff` up."""
@@ -136,8 +181,9 @@ class ContrastModel:
 class ContrastDetector:
     """Trains any `spark.ml` classifier or pipeline that turns `features` and `label` into `probability`.
 
-    With `bins`, each feature is cut into that many quantile bins and the classifier, which must take a
-    `weightCol`, trains on one weighted row per cell. Training then stops growing with the data.
+    With `bins`, each feature is cut into that many quantile bins. If `weighted`, the classifier, which must
+    then take a `weightCol`, trains on one row per cell, and training stops growing with the data. An ensemble
+    must not be weighted, or it would draw whole cells where it should draw rows.
     """
 
     classifier: Estimator
@@ -145,16 +191,21 @@ class ContrastDetector:
     bins: int | None = None
     key: tuple[str, ...] = ("record_id",)
     seed: int = DEFAULT_SEED
+    fraction: float = 1.0
+    weighted: bool = True
 
     def fit(self, rows: DataFrame) -> ContrastModel:
         if self.bins is None:
-            labelled, n_real = contrast_set(rows, self.features, self.key, self.seed)
-            return ContrastModel(_train(self.classifier, labelled, self.features, 2 * n_real), self.features)
+            labelled, n_real = contrast_set(rows, self.features, self.key, self.seed, fraction=self.fraction)
+            classifier = _train(self.classifier, labelled, self.features, 2 * n_real)
+            return ContrastModel(classifier, self.features, None, n_real)
         cuts = quantile_cuts(rows, self.features, self.bins)
-        cells, n_real = contrast_cells(rows, cuts, self.seed)
-        weighted = self.classifier.copy({self.classifier.getParam("weightCol"): "weight"})
-        most_cells = 2 * min(n_real, self.bins ** len(self.features))
-        return ContrastModel(_train(weighted, cells, bin_columns(cuts), most_cells), self.features, cuts)
+        labelled, n_real = (contrast_cells if self.weighted else contrast_bins)(rows, cuts, self.seed, self.fraction)
+        classifier, n_rows = self.classifier, 2 * n_real
+        if self.weighted:
+            classifier = classifier.copy({classifier.getParam("weightCol"): "weight"})
+            n_rows = min(n_rows, 2 * self.bins ** len(self.features))
+        return ContrastModel(_train(classifier, labelled, bin_columns(cuts), n_rows), self.features, cuts, n_real)
 
 
 def _train(classifier: Estimator, labelled: DataFrame, features: Sequence[str], n_rows: int) -> Transformer | None:

@@ -6,17 +6,18 @@ and training needs only the number of rows in each cell.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdrwatch.functions.sql import double_sql, quoted
 from cdrwatch.kernels.trees import grown_tree_surface, stored_tree_surface
-from cdrwatch.operators.contrast import ANOMALY_CUTOFF, contrast_cells
+from cdrwatch.operators.contrast import ANOMALY_CUTOFF, ContrastDetector, contrast_cells
 from cdrwatch.operators.intervals import quantile_cuts, with_interval
 from cdrwatch.schema import DEFAULT_SEED, HOURS_PER_DAY, POINT
 from cdrwatch.sources.scratch import collect_bounded
@@ -32,16 +33,23 @@ VOTE_DECIMALS = 9
 class ForestSettings:
     """The forest scores the rows that it was trained on. Leaves of single rows would learn those by
     heart, the rare ones first, and then call them normal; `min_leaf_rows` prevents that.
+
+    There are `fraction` synthetic rows for each real one. Only `feature_forest` uses `min_leaf_share`,
+    the least share of all rows in a leaf, which bounds the size of its trees for any number of rows.
     """
 
     trees: int = 50
     max_depth: int = 30
     max_bins: int = 10_000
     min_leaf_rows: int = 20
+    fraction: float = 1.0
+    min_leaf_share: float = 0.005
 
     def __post_init__(self):
         if self.trees < 1 or self.max_depth < 0 or not 2 <= self.max_bins <= MAX_INTERVALS:
             raise ValueError(f"A forest needs trees, a depth from 0, and 2 to {MAX_INTERVALS:,} bins: {self}")
+        if self.fraction <= 0 or not 0 < self.min_leaf_share < 0.5:
+            raise ValueError(f"A forest needs synthetic rows, and leaves of under half the rows: {self}")
 
 
 @dataclass(frozen=True, eq=False)
@@ -104,10 +112,31 @@ class ForestModel:
         return cls(np.array(upper_totals), np.array(votes_0), n_trees[0])
 
 
+def feature_forest(
+    features: Sequence[str], settings: ForestSettings = ForestSettings(), seed: int = DEFAULT_SEED
+) -> ContrastDetector:
+    """A detector that trains MLlib's Gini forest on any features, each tree on its own bootstrap of all the rows.
+
+    No split can set fewer rows apart than a leaf holds, so features get no finer bins than that: with the
+    default settings 200, which keeps all 24 hours and the last half percent of each tail apart.
+    """
+    bins = min(settings.max_bins, round(1 / settings.min_leaf_share))
+    forest = RandomForestClassifier(
+        numTrees=settings.trees,
+        impurity="gini",
+        maxDepth=settings.max_depth,
+        maxBins=bins,
+        minInstancesPerNode=settings.min_leaf_rows,
+        minWeightFractionPerNode=settings.min_leaf_share,
+        seed=seed,
+    )
+    return ContrastDetector(forest, tuple(features), bins, seed=seed, fraction=settings.fraction, weighted=False)
+
+
 def grow_forest(
     points: DataFrame, settings: ForestSettings = ForestSettings(), seed: int = DEFAULT_SEED
 ) -> ForestModel:
-    """Train a Gini random forest to tell the points from as many synthetic ones.
+    """Train a Gini random forest to tell the points from synthetic ones.
 
     Spark counts both kinds in at most `max_bins` x 24 cells, and the trees grow from those counts in
     parallel tasks. Drawing Poisson(n) rows for a cell of n is the usual bootstrap of a Poisson(1)
@@ -117,7 +146,8 @@ def grow_forest(
     spark = points.sparkSession
     cuts = quantile_cuts(points, POINT, settings.max_bins)
     shape = tuple(len(cuts[feature]) + 1 for feature in POINT)
-    *bins, weights, labels = (column.to_numpy() for column in contrast_cells(points, cuts, seed).rows.toArrow().columns)
+    cells = contrast_cells(points, cuts, seed, settings.fraction).rows
+    *bins, weights, labels = (column.to_numpy() for column in cells.toArrow().columns)
     histogram = np.zeros((2, *shape), dtype=np.int64)
     histogram[labels, *bins] = weights
     shared = spark.sparkContext.broadcast(histogram)
