@@ -4,22 +4,21 @@ Jobs that don't depend on order read a table's files directly. The others get it
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cdrwatch.operators.contrast import ContrastModel
 from cdrwatch.operators.dashboard import Placeholders
 from cdrwatch.operators.distance import VERDICT, DistanceModel
 from cdrwatch.operators.novelty import centres_sql
 from cdrwatch.plans.inputs import Inputs
 from cdrwatch.plans.outputs import Outputs
-from cdrwatch.schema import FIELDS, POINT, ddl
+from cdrwatch.schema import CHANNELS, DAY_MS, FIELDS, POINT, ddl
 from cdrwatch.sources.coordinates import parse_coordinates
 from cdrwatch.sources.table import Table
 from cdrwatch.streaming import feed, learning, monitoring, scoring
-from cdrwatch.streaming.replay import as_file_stream, by_file, by_position, replay
+from cdrwatch.streaming.replay import as_file_stream, by_arrival, by_file, by_position, replay
 from cdrwatch.streaming.runs import finish
 
-# Three batches let the retraining job swap its model twice.
-RETRAIN_BATCHES = 3
-
 
 def score_live_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid live message with its error and flag, and the JSON published for it."""
@@ -40,6 +39,15 @@ def detect_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def forest_detect_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the forest on all channels and the hour of the daily files, save it, load it and flag the live messages."""
+    inputs, out = Inputs(spark, data_dir), Outputs(spark)
+    lines, messages = inputs.table("cdr_lines"), inputs.stream("cdr_messages")
+    finish(learning.train_forest_and_score(lines, messages, out.model, out.results, out.rejects, out.run))
+    flagged = out.published("message_id", *CHANNELS, "score", "is_anomaly")
+    return flagged.withColumn("n_trained", F.lit(ContrastModel.rows_trained_on(spark, out.model)).cast("long"))
+
+
 def backfill_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid line of the daily files, fed through live scoring in batches of a bounded number of files."""
     inputs, out = Inputs(spark, data_dir), Outputs(spark)
@@ -92,7 +100,7 @@ def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     out = Outputs(spark)
     messages = by_position(Inputs(spark, data_dir).table("cdr_messages"), "message_id")
     replay(messages, lambda stream: feed.first_occurrences(stream, out.table, out.run))
-    return feed.first_occurrences_table(spark, out.table).read().drop("utc_date", "batch_id")
+    return feed.first_occurrences_table(spark, out.table).read().drop("hour_ms", "batch_id")
 
 
 def dashboard_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +124,8 @@ def stream_hourly_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages, anomalies and activity for each square and hour of the live topic."""
     inputs, out = Inputs(spark, data_dir), Outputs(spark)
     finish(monitoring.hourly_anomalies(inputs.stream("cdr_messages"), inputs.model, out.table, out.run))
-    return monitoring.hourly_table(spark, out.table).read().drop("batch_id", "utc_date")
+    counts = "n_messages", "n_flagged", "activity", "max_error"
+    return monitoring.hourly_table(spark, out.table).read().select("square_id", "hour_ms", *counts)
 
 
 def stream_district_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,14 +133,14 @@ def stream_district_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, out = Inputs(spark, data_dir), Outputs(spark)
     messages, grid = inputs.stream("cdr_messages"), inputs.table("grid_squares")
     finish(monitoring.district_alerts(messages, inputs.model, grid, out.table, out.run))
-    return monitoring.alerts_table(spark, out.table).read().drop("utc_date")
+    return monitoring.alerts_table(spark, out.table).read().drop("hour_ms")
 
 
 def stream_alert_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each square's live anomalies grouped into incidents, so that one surge raises one alert."""
     inputs, out = Inputs(spark, data_dir), Outputs(spark)
     finish(monitoring.incidents(inputs.stream("cdr_messages"), inputs.model, out.table, out.run))
-    return monitoring.incidents_table(spark, out.table).read().drop("batch_id", "bucket")
+    return monitoring.incidents_table(spark, out.table).read().drop("batch_id", "utc_date")
 
 
 def stream_square_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,9 +166,9 @@ def stream_centre_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_retrain_and_swap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every valid live message scored once, each batch after the first by a model fitted to the batch before."""
+    """Every valid live message scored once, by a model fitted to the messages that arrived the day before."""
     inputs, out = Inputs(spark, data_dir), Outputs(spark)
-    messages = by_position(inputs.table("cdr_messages"), "message_id", RETRAIN_BATCHES)
-    schedule = {"every_batches": 1, "history_batches": 1}
+    messages = by_arrival(inputs.table("cdr_messages"), DAY_MS)
+    schedule = {"period_ms": DAY_MS, "history_periods": 1}
     replay(messages, lambda stream: learning.retrain_and_swap(stream, inputs.model, out.table, out.run, **schedule))
-    return learning.retrained_scores_table(spark, out.table).read().drop("payload")
+    return learning.retrained_scores_table(spark, out.table).read().drop("payload", "batch_id")

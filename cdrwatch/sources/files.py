@@ -50,6 +50,12 @@ class Files:
             stream.close()
         self.move(draft, path)
 
+    def pin_text(self, path: str, text: str) -> str:
+        """The text of a file, which is first created with this text if it doesn't exist."""
+        if not self.exists(path):
+            self.write_text(path, text)
+        return self.read_text(path)
+
     def move(self, source: str, target: str) -> None:
         system, located = self._locate(target)
         system.mkdirs(located.getParent())

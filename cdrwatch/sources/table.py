@@ -1,6 +1,8 @@
 """Partitioned Parquet tables that jobs can write again without losing or repeating rows."""
 
-from collections.abc import Callable, Sequence
+import json
+import re
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +13,9 @@ from cdrwatch.sources.files import Files
 from cdrwatch.sources.scratch import cached, collect_bounded
 
 MAX_TOUCHED_PARTITIONS = 100_000
+# How Spark spells a partition's value in the name of its folder.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+ESCAPED_IN_NAMES = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -20,7 +24,8 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 class Table:
     """A plain Parquet folder with one writer at a time; any Parquet reader can read it.
 
-    Merges work on the first partition column, which holds dates or whole numbers.
+    Merges work on the first partition column, which holds dates or whole numbers. They find their
+    partitions by path and never list the table, so their cost doesn't grow with its history.
     """
 
     spark: SparkSession
@@ -41,14 +46,14 @@ class Table:
         """All rows; none if nothing has been written yet."""
         return self._read([self.path] if Files(self.spark).exists(self.path) else [])
 
-    def read_partitions(self, values: Sequence[object]) -> DataFrame:
-        """The rows with these values in the first partition column, without looking into other folders."""
+    def read_partitions(self, values: Iterable[object]) -> DataFrame:
+        """The rows with these values in the first partition column, or these tuples in the first few."""
         return self._read(self._stored_folders(values))
 
-    def stored_partitions(self) -> list[str]:
-        """The values of the first partition column that have a folder, as they are spelled there."""
-        prefix = f"{self.partition_by[0]}="
-        return [name.removeprefix(prefix) for name in Files(self.spark).names(self.path) if name.startswith(prefix)]
+    def read_last_before(self, number: int) -> DataFrame:
+        """The rows of the highest partition below this number, in a table whose partitions count up from 0."""
+        stored = (self._stored_folders([earlier]) for earlier in reversed(range(number)))
+        return self._read(next(filter(None, stored), []))
 
     def partitions_of(self, rows: DataFrame) -> list[str | None]:
         """The values that the rows have in the first partition column, as text."""
@@ -65,30 +70,40 @@ class Table:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self.partition_by).parquet(self.path)
 
+    def replace_owned(self, rows: DataFrame, owners: DataFrame) -> None:
+        """Make the rows all that the table holds for the `owners`, whose columns are partition columns.
+
+        A partition of theirs in which none of the rows falls is emptied first.
+        """
+        if Files(self.spark).exists(self.path):
+            owned = self.read().select(*self.partition_by).distinct().join(owners.distinct(), owners.columns, "semi")
+            left_behind = owned.select(*self.partition_by).subtract(rows.select(*self.partition_by))
+            self._empty(map(tuple, collect_bounded(left_behind, MAX_TOUCHED_PARTITIONS, "partitions to empty")))
+        self.replace_partitions(rows)
+
     def merge(self, changes: DataFrame, combine: Combine) -> list[str | None]:
         """Rewrite the partitions that the changes touch as `combine(stored rows, changes)`, and name them.
 
         Spark replaces a partition by deleting it and moving the new one in. The merged rows are
         therefore staged first, and a merge that was cut off is finished by the next one.
         """
-        files = Files(self.spark)
-        self._finish_interrupted_merge(files)
+        self._finish_interrupted_merge()
         with cached(changes):
             touched = self.partitions_of(changes)
-            if not touched:
-                return touched
-            stored = self._stored_folders(touched)
-            merged = combine(self._read(stored), changes)
-            if not stored:
-                self.replace_partitions(merged)
-                return touched
-            staged = files.new_folder(f"{self.path}/_staged", "merge")
-            merged.write.parquet(f"{staged.path}/rows")
-        files.write_text(f"{staged.path}/ready", "")
-        self._publish(files, staged.path)
-        staged.remove()
+            if stored := self._stored_folders(touched):
+                self._stage_and_publish(combine(self._read(stored), changes))
+            elif touched:
+                self.replace_partitions(combine(self._read([]), changes))
         return touched
 
+    def rework_batch(self, partitions: Sequence[str | None], batch_id: int, rework: Callable) -> None:
+        """Replace these partitions by `rework(their rows)` exactly once, where rows may move between them."""
+        self._finish_interrupted_merge()
+        stored = self.read_partitions(partitions)
+        if stored.where(f"batch_id >= {batch_id}").isEmpty():
+            reworked = rework(stored.drop("batch_id")).withColumn("batch_id", F.expr(f"{batch_id}L"))
+            self._stage_and_publish(self._in_few_files(reworked), partitions)
+
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Make the changes the current rows of their keys. Applying them twice does no harm."""
 
@@ -118,9 +133,19 @@ class Table:
         """Gather each partition's rows, or every task would write a file to each. Large partitions are split."""
         return rows.hint("rebalance", *self.partition_by)
 
-    def _stored_folders(self, values: Sequence[object]) -> list[str]:
-        wanted = {NULL_PARTITION if value is None else str(value) for value in values}
-        return [f"{self.path}/{self.partition_by[0]}={value}" for value in self.stored_partitions() if value in wanted]
+    def _stored_folders(self, values: Iterable[object]) -> list[str]:
+        def name(column: str, value: object) -> str:
+            text = NULL_PARTITION if value in (None, "") else str(value)
+            return f"{column}={ESCAPED_IN_NAMES.sub(lambda found: f'%{ord(found[0]):02X}', text)}"
+
+        levels = (value if isinstance(value, tuple) else (value,) for value in values)
+        folders = {"/".join([self.path, *map(name, self.partition_by, level)]) for level in levels}
+        return sorted(filter(Files(self.spark).exists, folders))
+
+    def _empty(self, values: Iterable[object]) -> None:
+        """Replace partitions with no rows, which `replace_partitions` can't say."""
+        for folder in self._stored_folders(values):
+            self._read([]).drop(*self.partition_by).write.parquet(folder, "overwrite")
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema)
@@ -128,11 +153,23 @@ class Table:
             return reader.parquet().limit(0)
         return reader.option("basePath", self.path).parquet(*folders)
 
+    def _stage_and_publish(self, rows: DataFrame, may_be_vacated: Sequence[str | None] = ()) -> None:
+        files = Files(self.spark)
+        staged = files.new_folder(f"{self.path}/_staged", "merge")
+        rows.write.parquet(f"{staged.path}/rows")
+        files.write_text(f"{staged.path}/ready", json.dumps(may_be_vacated))
+        self._publish(files, staged.path)
+        staged.remove()
+
     def _publish(self, files: Files, staged: str) -> None:
-        self.replace_partitions(self.spark.read.schema(self.schema).parquet(f"{staged}/rows"))
+        rows = self.spark.read.schema(self.schema).parquet(f"{staged}/rows")
+        self.replace_partitions(rows)
+        if may_be_vacated := json.loads(files.read_text(f"{staged}/ready") or "[]"):
+            self._empty(set(may_be_vacated) - set(self.partitions_of(rows)))
         files.write_text(f"{staged}/published", "")
 
-    def _finish_interrupted_merge(self, files: Files) -> None:
+    def _finish_interrupted_merge(self) -> None:
+        files = Files(self.spark)
         for name in files.names(f"{self.path}/_staged"):
             staged = f"{self.path}/_staged/{name}"
             marks = files.names(staged)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cdrwatch.functions.activity import channel_totals
-from cdrwatch.functions.clock import utc_date
+from cdrwatch.functions.clock import floor_time
 from cdrwatch.functions.messages import dashboard_json
 from cdrwatch.functions.sql import named
 from cdrwatch.operators.dashboard import Placeholders
@@ -18,7 +18,7 @@ from cdrwatch.operators.features import valid_records
 from cdrwatch.operators.joins import MAX_BROADCAST_ROWS
 from cdrwatch.operators.numbering import number_rows
 from cdrwatch.operators.quality import drop_repeats
-from cdrwatch.schema import ACTIVITIES, FIELDS, ddl
+from cdrwatch.schema import ACTIVITIES, FIELDS, HOUR_MS, ddl
 from cdrwatch.sources.lines import parse_messages
 from cdrwatch.sources.results import decode_results
 from cdrwatch.sources.scratch import cached, collect_bounded, temporary_folder
@@ -47,7 +47,7 @@ def latest_table(spark: SparkSession, path: str) -> Table:
 
 
 def first_occurrences_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, ddl("message_id", *FIELDS, "utc_date", "batch_id"), ("utc_date", "batch_id"))
+    return Table(spark, path, ddl("message_id", *FIELDS, "hour_ms", "batch_id"), ("hour_ms", "batch_id"))
 
 
 def _valid_messages(messages: DataFrame) -> DataFrame:
@@ -57,14 +57,14 @@ def _valid_messages(messages: DataFrame) -> DataFrame:
 def _numbering(table: Table, order: str, complete: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> Handler:
     """A batch handler that numbers rows by `seq` and stores `complete(numbered rows)` under the batch's id.
 
-    On start the next number is the row count of the earlier batches, so a replay gets the same numbers.
+    On start the next number follows the last earlier batch's, so a replay gets the same numbers.
     """
     next_seq = None
 
     def append(batch: DataFrame, batch_id: int) -> None:
         nonlocal next_seq
         if next_seq is None:
-            next_seq = table.read().where(f"batch_id < {batch_id}").count() if batch_id else 0
+            (next_seq,) = table.read_last_before(batch_id).selectExpr("coalesce(max(seq) + 1, 0)").first()
         with cached(batch), temporary_folder(table.spark, "numbering") as folder:
             # Copies of a redelivered message may take their numbers in any order, so many tasks can share them.
             rows = batch.withColumn("_task", F.spark_partition_id())
@@ -78,6 +78,7 @@ def _numbering(table: Table, order: str, complete: Callable[[DataFrame], DataFra
 def number_messages(messages: DataFrame, table_path: str, run: Run) -> list[StreamingQuery]:
     """Append the valid messages to a table with `seq`, which counts from 0 across batches and restarts."""
     table = sequence_table(messages.sparkSession, table_path)
+    run.claim(table.spark, sequence=[table_path])
     return [run.each_batch("sequence", _valid_messages(messages), _numbering(table, "message_id"))]
 
 
@@ -89,6 +90,7 @@ def dashboard_feed(
     With a topic, each batch's JSON is also published there.
     """
     table = feed_table(results.sparkSession, table_path)
+    run.claim(table.spark, feed=[table_path, *(topic.folders if topic else ())])
     decoded = decode_results(results).select(*_FEED_VALUES)
 
     def place(numbered: DataFrame) -> DataFrame:
@@ -107,6 +109,7 @@ def dashboard_feed(
 def latest_results(results: DataFrame, table_path: str, run: Run) -> list[StreamingQuery]:
     """Keep the newest results in a small table. Of each batch, only the rows that can be shown are decoded."""
     table = latest_table(results.sparkSession, table_path)
+    run.claim(table.spark, latest=[table_path])
     shown = (*_VIEW_VALUES, "view_no")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -134,24 +137,27 @@ def latest_results(results: DataFrame, table_path: str, run: Run) -> list[Stream
 def first_occurrences(messages: DataFrame, table_path: str, run: Run) -> list[StreamingQuery]:
     """Append each distinct record once, under its lowest `message_id`, however late a repeat comes.
 
-    A repeat has the time of its original, so the table itself serves as the memory, and only the dates
+    A repeat has the time of its original, so the table itself serves as the memory, and only the hours
     that a batch touches are read. A state store would have to hold every record ever seen.
     """
     table = first_occurrences_table(messages.sparkSession, table_path)
+    run.claim(table.spark, first_occurrences=[table_path])
+    hour = floor_time("time_ms", HOUR_MS)
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             extent = named(n_rows="count(*)", first_ms="min(time_ms)", last_ms="max(time_ms)")
-            days = collect_bounded(batch.groupBy(utc_date()).agg(*extent), MAX_TOUCHED_PARTITIONS, "dates in a batch")
-            if not days:
+            touched = collect_bounded(batch.groupBy(hour).agg(*extent), MAX_TOUCHED_PARTITIONS, "hours in a batch")
+            if not touched:
                 return
-            dates, sizes, firsts, lasts = zip(*days)
-            seen = table.read_partitions(dates)
+            hours, sizes, firsts, lasts = zip(*touched)
+            seen = table.read_partitions(hours)
             seen = seen.where(f"batch_id < {batch_id} AND time_ms BETWEEN {min(firsts)} AND {max(lasts)}")
             if sum(sizes) <= MAX_BROADCAST_ROWS:
                 # The usual case: the history is only scanned, and just its few matches are shuffled.
                 seen = seen.join(F.broadcast(batch), list(FIELDS), "left_semi")
             new = drop_repeats(batch, "message_id").drop("copies").join(seen, list(FIELDS), "left_anti")
-            table.replace_partitions(new.withColumns({"utc_date": utc_date(), "batch_id": F.lit(batch_id)}))
+            placed = new.withColumns({"hour_ms": hour, "batch_id": F.lit(batch_id)})
+            table.replace_partitions(placed.hint("rebalance", "hour_ms"))
 
     return [run.each_batch("first_occurrences", _valid_messages(messages), append_new)]

@@ -1,25 +1,28 @@
 """Training the distance detector for a stream, and keeping it current while the stream runs."""
 
 from dataclasses import replace
+from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cdrwatch.functions.clock import floor_time
 from cdrwatch.functions.messages import result_json
-from cdrwatch.jobs.training import train_distance_detector
+from cdrwatch.jobs.training import train_distance_detector, train_feature_forest
 from cdrwatch.kernels.centres import move_to_means
+from cdrwatch.operators.contrast import ContrastModel
 from cdrwatch.operators.distance import VERDICT, DistanceModel
 from cdrwatch.operators.kmeans import fit_kmeans
 from cdrwatch.operators.lloyd import measure
-from cdrwatch.schema import DEFAULT_SEED, POINT, ddl
+from cdrwatch.schema import DEFAULT_SEED, HOUR_MS, HOURS_PER_DAY, POINT, ddl
 from cdrwatch.sources.files import Files
 from cdrwatch.sources.lines import file_names
-from cdrwatch.sources.scratch import local_rows
+from cdrwatch.sources.scratch import cached, local_rows
 from cdrwatch.sources.table import Table
 from cdrwatch.streaming.runs import Run
-from cdrwatch.streaming.scoring import file_points, message_points, quarantine, score_live
+from cdrwatch.streaming.scoring import file_points, message_points, quarantine, score_live, score_live_with_forest
 from cdrwatch.streaming.topics import Topic
 
 INITIAL_MODEL = "initial"
@@ -31,8 +34,8 @@ def centres_table(spark: SparkSession, path: str) -> Table:
 
 
 def retrained_scores_table(spark: SparkSession, folder: str) -> Table:
-    schema = ddl("message_id", *POINT, "model_name", *VERDICT, "payload", "batch_id")
-    return Table(spark, f"{folder}/scores", schema, ("batch_id",))
+    schema = ddl("message_id", *POINT, "model_name", *VERDICT, "payload", "start_ms", "batch_id")
+    return Table(spark, f"{folder}/scores", schema, ("start_ms", "batch_id"))
 
 
 def train_and_score(
@@ -45,12 +48,24 @@ def train_and_score(
     return score_live(messages, DistanceModel.load(spark, model_path), results, f"{rejects_folder}/messages", run)
 
 
+def train_forest_and_score(
+    lines: DataFrame, messages: DataFrame, model_path: str, results: Topic, rejects_folder: str, run: Run
+) -> list[StreamingQuery]:
+    """The same with a forest on all channels and the hour. Without valid lines there is none, and nothing starts."""
+    spark = messages.sparkSession
+    if not ContrastModel.is_saved(spark, model_path):
+        train_feature_forest(lines, model_path, f"{rejects_folder}/lines")
+    forest = ContrastModel.load(spark, model_path)
+    if forest.classifier is None:
+        return []
+    return score_live_with_forest(messages, forest, results, f"{rejects_folder}/messages", run)
+
+
 def _centres_before(table: Table, batch_id: int, start: DistanceModel) -> tuple[DistanceModel, np.ndarray]:
     """The centres and weights that the last batch before this one saved, or the starting ones."""
-    earlier = [number for number in map(int, table.stored_partitions()) if number < batch_id]
-    if not earlier:
+    rows = table.read_last_before(batch_id).orderBy(F.desc("file_name"), "cluster_no").take(len(start.centres))
+    if not rows:
         return start, np.ones(len(start.centres), dtype=np.int64)
-    rows = table.read_partitions([max(earlier)]).orderBy(F.desc("file_name"), "cluster_no").take(len(start.centres))
     centres = np.array([(row.centre_total, row.centre_hour) for row in rows])
     return replace(start, centres=centres), np.array([row.weight for row in rows])
 
@@ -63,6 +78,7 @@ def update_centres(lines: DataFrame, start: DistanceModel, table_path: str, run:
     replaying it doesn't apply it twice.
     """
     table = centres_table(lines.sparkSession, table_path)
+    run.claim(table.spark, centres=[table_path])
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         model, weights = _centres_before(table, batch_id, start)
@@ -84,49 +100,47 @@ def retrain_and_swap(
     initial: DistanceModel,
     folder: str,
     run: Run,
-    every_batches: int = 720,
-    history_batches: int = 17_280,
+    period_ms: int = HOUR_MS,
+    history_periods: int = HOURS_PER_DAY,
     topic: Topic | None = None,
     seed: int = DEFAULT_SEED,
 ) -> list[StreamingQuery]:
-    """Score every valid message once, switching every so many batches to a model fitted to the recent ones.
+    """Score every valid message once, with a model fitted to the messages that arrived in the periods before its own.
 
-    The defaults retrain hourly on the last day at one batch in five seconds. Models change between
-    batches, while new messages wait in the source. Each is saved under `folder/models` before its first
-    use, so a restart scores a replayed batch with the same one. Until there are as many recent messages
-    as centres, the model in use stays. Scores go to `folder/scores`, and to the topic if there is one.
+    The defaults retrain hourly on the last day. The schedule follows arrival times alone, so neither
+    the volume nor the borders of batches change a score. New messages wait in the source during a fit.
+    Each model is saved under `folder/models` before its first use, so a restart scores a replayed batch
+    with the same one. While there are fewer recent messages than centres, the model in use stays.
+    Scores go to `folder/scores`, and to the topic if there is one.
     """
     spark = messages.sparkSession
-    table = retrained_scores_table(spark, folder)
+    table, models = retrained_scores_table(spark, folder), f"{folder}/models"
+    run.claim(spark, scores=[table.path, models, *(topic.folders if topic else ())], rejects=[f"{folder}/rejects"])
     k = len(initial.centres)
 
-    def newest_model() -> tuple[str, DistanceModel]:
-        for name in reversed(Files(spark).names(f"{folder}/models")):
-            if DistanceModel.is_saved(spark, f"{folder}/models/{name}"):
-                return name, DistanceModel.load(spark, f"{folder}/models/{name}")
+    @lru_cache(maxsize=2)
+    def model_of(start_ms: int) -> tuple[str, DistanceModel]:
+        name = f"from-{start_ms:015d}"
+        if not DistanceModel.is_saved(spark, f"{models}/{name}"):
+            recent = table.read_partitions(range(start_ms - history_periods * period_ms, start_ms, period_ms))
+            if (fit := fit_kmeans(recent, k, seed=seed)).n_rows >= k:
+                fit.detector().save(spark, f"{models}/{name}")
+        for saved in reversed(Files(spark).names(models)):
+            if "from-" < saved <= name and DistanceModel.is_saved(spark, f"{models}/{saved}"):
+                return saved, DistanceModel.load(spark, f"{models}/{saved}")
         return INITIAL_MODEL, initial
 
-    def retrain(batch_id: int) -> None:
-        path = f"{folder}/models/from-batch-{batch_id:012d}"
-        if DistanceModel.is_saved(spark, path):
-            return
-        recent = table.read_partitions(range(max(0, batch_id - history_batches), batch_id))
-        fit = fit_kmeans(recent.select(*POINT), k, seed=seed)
-        if fit.n_rows >= k:
-            fit.detector().save(spark, path)
-
-    in_use: tuple[str, DistanceModel] | None = None
-
-    def score(points: DataFrame, batch_id: int) -> None:
-        nonlocal in_use
-        if batch_id and batch_id % every_batches == 0:
-            retrain(batch_id)
-            in_use = None
-        name, model = in_use = in_use or newest_model()
-        scored = model.score(points).withColumns({"model_name": F.lit(name), "batch_id": F.lit(batch_id)})
-        scored = scored.withColumn("payload", result_json("error", "is_anomaly", "model_name"))
-        table.replace_partitions(scored.select(*table.columns))
+    def score(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            periods = sorted(map(int, table.partitions_of(batch)))
+            for start_ms in periods:
+                name, model = model_of(start_ms)
+                scored = model.score(batch.where(F.col("start_ms") == start_ms))
+                scored = scored.withColumns({"model_name": F.lit(name), "batch_id": F.lit(batch_id)})
+                scored = scored.withColumn("payload", result_json("error", "is_anomaly", "model_name"))
+                table.replace_partitions(scored.select(*table.columns))
         if topic:
-            topic.publish_batch(table.read_partitions([batch_id]), batch_id)
+            topic.publish_batch(table.read_partitions((start_ms, batch_id) for start_ms in periods), batch_id)
 
-    return [run.each_batch("scores", message_points(messages), score), *quarantine(messages, f"{folder}/rejects", run)]
+    points = message_points(messages).withColumn("start_ms", floor_time("unix_millis(arrived_at)", period_ms))
+    return [run.each_batch("scores", points, score), *quarantine(messages, f"{folder}/rejects", run)]

@@ -15,40 +15,40 @@ from cdrwatch.functions.clock import floor_time, utc_date
 from cdrwatch.functions.sql import named
 from cdrwatch.operators.distance import DistanceModel
 from cdrwatch.operators.joins import join_lookup
-from cdrwatch.schema import HOUR_MS, MINUTE_MS, SLOT_MS, ddl
+from cdrwatch.schema import DAY_MS, HOUR_MS, MINUTE_MS, SLOT_MS, ddl
+from cdrwatch.sources.files import Files
 from cdrwatch.sources.lines import parse_messages
+from cdrwatch.sources.scratch import cached
 from cdrwatch.sources.table import Combine, Table
 from cdrwatch.streaming.runs import Run
 from cdrwatch.streaming.scoring import message_points
 
-# Tables keyed by square are split into this many partitions; it can't change once a table is written.
 SQUARE_BUCKETS = 16
 LATE_MS = 2 * SLOT_MS
 ALERT_WINDOW_MS = HOUR_MS
 ALERT_MIN_FLAGGED = 3
 INCIDENT_GAP_MS = 30 * MINUTE_MS
 
-_SQUARE_BUCKET = f"int(pmod(xxhash64(square_id), {SQUARE_BUCKETS}))"
-
 
 def hourly_table(spark: SparkSession, path: str) -> Table:
-    schema = ddl("square_id", "hour_ms", "n_messages", "n_flagged", "activity", "max_error", "batch_id", "utc_date")
-    return Table(spark, path, schema, ("utc_date",))
+    schema = ddl("square_id", "n_messages", "n_flagged", "activity", "max_error", "batch_id", "hour_ms")
+    return Table(spark, path, schema, ("hour_ms",))
 
 
 def alerts_table(spark: SparkSession, folder: str) -> Table:
-    schema = ddl("district", "start_ms", "n_flagged", "n_squares", "max_error", "utc_date")
-    return Table(spark, f"{folder}/alerts", schema, ("utc_date",))
+    schema = ddl("district", "start_ms", "n_flagged", "n_squares", "max_error", "hour_ms")
+    return Table(spark, f"{folder}/alerts", schema, ("hour_ms",))
 
 
 def _window_squares_table(spark: SparkSession, folder: str) -> Table:
-    schema = ddl("district", "start_ms", "square_id", "n_flagged", "max_error", "batch_id", "utc_date")
-    return Table(spark, f"{folder}/window_squares", schema, ("utc_date",))
+    schema = ddl("district", "start_ms", "square_id", "n_flagged", "max_error", "batch_id", "hour_ms")
+    return Table(spark, f"{folder}/window_squares", schema, ("hour_ms",))
 
 
 def incidents_table(spark: SparkSession, path: str) -> Table:
-    schema = ddl("square_id", "first_ms", "last_ms", "n_flagged", "max_error", "batch_id", "bucket")
-    return Table(spark, path, schema, ("bucket",))
+    """Incidents by the date on which they began. The few that last over a day have no date, and lie together."""
+    schema = ddl("square_id", "first_ms", "last_ms", "n_flagged", "max_error", "batch_id", "utc_date")
+    return Table(spark, path, schema, ("utc_date",))
 
 
 def status_table(spark: SparkSession, path: str) -> Table:
@@ -79,7 +79,8 @@ def _flagged(messages: DataFrame, model: DistanceModel) -> DataFrame:
 def hourly_anomalies(messages: DataFrame, model: DistanceModel, table_path: str, run: Run) -> list[StreamingQuery]:
     """Keep each square's messages, anomalies, activity and largest error per hour of record time."""
     table = hourly_table(messages.sparkSession, table_path)
-    keys = ("utc_date", "square_id", "hour_ms")
+    run.claim(table.spark, hourly=[table_path])
+    keys = ("square_id", "hour_ms")
     measures = {"n_messages": "sum", "n_flagged": "sum", "activity": "sum", "max_error": "max"}
     counted = (
         model.score(message_points(messages))
@@ -102,9 +103,10 @@ def district_alerts(
     which keeps the number of distinct squares exact.
     """
     spark = messages.sparkSession
+    run.claim(spark, district_alerts=[folder])
     counts, alerts = _window_squares_table(spark, folder), alerts_table(spark, folder)
     districts = grid.where("district IS NOT NULL").select("square_id", "district")
-    window = ("utc_date", "district", "start_ms")
+    window = ("hour_ms", "district", "start_ms")
     measures = {"n_flagged": "sum", "max_error": "max"}
     starts = f"explode(sequence(slot_ms - {ALERT_WINDOW_MS - SLOT_MS}, slot_ms, {SLOT_MS}L))"
 
@@ -113,14 +115,14 @@ def district_alerts(
         changes = (
             join_lookup(slots, districts, ["square_id"])
             .withColumn("start_ms", F.expr(starts))
-            .withColumn("utc_date", utc_date("start_ms"))
+            .withColumn("hour_ms", floor_time("start_ms", HOUR_MS))
             .drop("slot_ms")
         )
-        dates = counts.merge_batch(changes, batch_id, _adding([*window, "square_id"], measures))
-        # Counts only grow, so no date loses all its alerts; and they can be derived again after any stop.
-        current = counts.read_partitions(dates).withColumn("n_squares", F.lit(1))
+        hours = counts.merge_batch(changes, batch_id, _adding([*window, "square_id"], measures))
+        # Counts only grow, so no hour loses all its alerts; and they can be derived again after any stop.
+        current = counts.read_partitions(hours).withColumn("n_squares", F.lit(1))
         raised = _totals(current, window, {"n_squares": "sum", **measures}).where(f"n_flagged >= {ALERT_MIN_FLAGGED}")
-        alerts.replace_partitions(raised)
+        alerts.replace_partitions(raised.hint("rebalance", "hour_ms"))
 
     return [run.each_batch("district_alerts", _flagged(messages, model), merge)]
 
@@ -139,31 +141,39 @@ def incidents(messages: DataFrame, model: DistanceModel, table_path: str, run: R
     """Keep each square's incidents: flagged messages at most 30 minutes apart. A late one may join two.
 
     Messages within the same half hour always share an incident, so they are reduced to one span first
-    and the window sees at most 48 new rows a day for a square.
+    and the window sees at most 48 new rows a day for a square. A batch rewrites only the dates on which
+    an incident within reach of its spans can have begun, and the long incidents.
     """
     table = incidents_table(messages.sparkSession, table_path)
-
-    def join(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return join_incidents(stored.unionByName(new)).withColumn("bucket", F.expr(_SQUARE_BUCKET))
+    run.claim(table.spark, incidents=[table_path])
+    reach = f"array(first_ms - {INCIDENT_GAP_MS + DAY_MS}, first_ms - {INCIDENT_GAP_MS}, last_ms + {INCIDENT_GAP_MS})"
+    measures = named(first_ms="min(time_ms)", last_ms="max(time_ms)", n_flagged="count(*)", max_error="max(max_error)")
+    date = F.when(F.expr(f"last_ms - first_ms <= {DAY_MS}"), utc_date("first_ms"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spans = batch.groupBy("square_id", floor_time("time_ms", INCIDENT_GAP_MS).alias("period_ms")).agg(
-            *named(
-                first_ms="min(time_ms)",
-                last_ms="max(time_ms)",
-                n_flagged="sum(n_flagged)",
-                max_error="max(max_error)",
-                bucket=_SQUARE_BUCKET,
-            )
-        )
-        table.merge_batch(spans.drop("period_ms"), batch_id, join)
+        periods = batch.groupBy("square_id", floor_time("time_ms", INCIDENT_GAP_MS).alias("period_ms")).agg(*measures)
+        with cached(periods.drop("period_ms")) as spans:
+
+            def join(stored: DataFrame) -> DataFrame:
+                return join_incidents(stored.drop("utc_date").unionByName(spans)).withColumn("utc_date", date)
+
+            within_reach = spans.selectExpr(f"explode({reach}) AS time_ms").withColumn("utc_date", utc_date())
+            if dates := table.partitions_of(within_reach):
+                table.rework_batch([*dates, None], batch_id, join)
 
     return [run.each_batch("incidents", _flagged(messages, model), merge)]
 
 
-def square_status(messages: DataFrame, model: DistanceModel, table_path: str, run: Run) -> list[StreamingQuery]:
-    """Keep each square's latest message by record time, then id, with its running counts."""
+def square_status(
+    messages: DataFrame, model: DistanceModel, table_path: str, run: Run, buckets: int = SQUARE_BUCKETS
+) -> list[StreamingQuery]:
+    """Keep each square's latest message by record time, then id, with its running counts.
+
+    A batch rewrites the `buckets` of squares that it touches. A table keeps the number that it began with.
+    """
     table = status_table(messages.sparkSession, table_path)
+    run.claim(table.spark, square_status=[table_path])
+    buckets = int(Files(table.spark).pin_text(f"{table_path}/_buckets", str(buckets)))
     status = (
         model.score(message_points(messages))
         .groupBy("square_id")
@@ -175,7 +185,7 @@ def square_status(messages: DataFrame, model: DistanceModel, table_path: str, ru
                 last_flagged_ms="max(IF(is_anomaly, time_ms, NULL))",
             )
         )
-        .selectExpr("*", "latest.*", f"{_SQUARE_BUCKET} AS bucket")
+        .selectExpr("*", "latest.*", f"int(pmod(xxhash64(square_id), {buckets})) AS bucket")
         .drop("latest")
     )
     return [run.each_batch("square_status", status, lambda changed, _: table.upsert(changed, ["square_id"]), "update")]
@@ -184,6 +194,7 @@ def square_status(messages: DataFrame, model: DistanceModel, table_path: str, ru
 def feed_health(messages: DataFrame, table_path: str, run: Run) -> list[StreamingQuery]:
     """Keep the volume, invalid messages and delays for each hour of arrival. A delay is arrival minus record time."""
     table = health_table(messages.sparkSession, table_path)
+    run.claim(table.spark, feed_health=[table_path])
     health = (
         parse_messages(messages)
         .withColumn("delay_ms", F.expr("IF(reason IS NULL, unix_millis(arrived_at) - time_ms, NULL)"))

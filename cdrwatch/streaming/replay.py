@@ -3,11 +3,13 @@
 import math
 from collections.abc import Callable, Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cdrwatch.operators.intervals import quantile_cuts, with_interval
+from cdrwatch.operators.intervals import with_interval
+from cdrwatch.operators.quantiles import BASIS, exact_quantiles
 from cdrwatch.sources.files import Files
 from cdrwatch.sources.lines import file_names
 from cdrwatch.sources.scratch import local_rows, temporary_folder
@@ -21,9 +23,19 @@ StartJob = Callable[[DataFrame], Sequence[StreamingQuery]]
 
 
 def by_position(rows: DataFrame, position: str, min_deliveries: int = 2) -> DataFrame:
-    """Add `delivery`, cutting the rows into ascending ranges of `position` that are about equal and of bounded size."""
+    """Add `delivery`, cutting the rows into ascending ranges of `position` that are about equal and of bounded size.
+
+    The number of deliveries grows with the rows, so this suits only jobs whose results don't depend on it.
+    """
     deliveries = max(min_deliveries, math.ceil(rows.count() / MAX_DELIVERY_ROWS))
-    return with_interval(rows, position, quantile_cuts(rows, [position], deliveries)[position], "delivery")
+    levels = sorted({BASIS * number // deliveries for number in range(1, deliveries)}) or [BASIS]
+    cuts = np.unique([found.value for found in exact_quantiles(rows, f"double({position})", levels).values()])
+    return with_interval(rows, position, cuts, "delivery")
+
+
+def by_arrival(messages: DataFrame, period_ms: int) -> DataFrame:
+    """Add `delivery`: one for each period in which messages arrived."""
+    return messages.withColumn("delivery", F.floor(F.unix_millis("arrived_at") / period_ms))
 
 
 def by_file(lines: DataFrame) -> DataFrame:

@@ -1,12 +1,16 @@
 """Starting streaming queries and waiting for them."""
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cdrwatch.sources.files import Files
+
 POLL_SECONDS = 1
+WRITER_FILE = "_writer"
 
 Handler = Callable[[DataFrame, int], None]
 
@@ -22,6 +26,29 @@ class Run:
     until_caught_up: bool = False
     interval: str = "5 seconds"
 
+    def claim(self, spark: SparkSession, **outputs: Sequence[str]) -> None:
+        """Tie the folders that each named query writes to its checkpoint, before any query starts.
+
+        Batches are told apart by numbers that start again at 0 under a new checkpoint, so a folder that
+        another checkpoint wrote would lose rows. Such a folder is refused and left as it is.
+        """
+        files, marks = Files(spark), {}
+        for name, folders in outputs.items():
+            writer = files.pin_text(f"{self.checkpoint}/{name}/{WRITER_FILE}", uuid.uuid4().hex)
+            for folder in folders:
+                marks[mark := f"{folder}/{WRITER_FILE}"] = writer
+                if files.exists(mark):
+                    is_own = files.read_text(mark) == writer
+                else:
+                    is_own = files.exists(f"{self.checkpoint}/{name}/offsets") or not files.names(folder)
+                if not is_own:
+                    raise FileExistsError(
+                        f"{folder} wasn't written under the checkpoint {self.checkpoint}. "
+                        "Resume with the checkpoint that wrote it, or write to a new folder."
+                    )
+        for mark, writer in marks.items():
+            files.pin_text(mark, writer)
+
     def start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"availableNow": True} if self.until_caught_up else {"processingTime": self.interval}
         return writer.option("checkpointLocation", f"{self.checkpoint}/{name}").trigger(**trigger).start()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cdrwatch.functions.messages import result_json
+from cdrwatch.operators.contrast import ANOMALY_CUTOFF, ContrastModel
 from cdrwatch.operators.distance import DistanceModel
 from cdrwatch.operators.features import valid_records, with_point
 from cdrwatch.operators.forest import ForestModel
@@ -19,6 +20,7 @@ from cdrwatch.sources.lines import (
     parse_lines,
     parse_messages,
 )
+from cdrwatch.sources.scratch import temporary_folder
 from cdrwatch.streaming.runs import Handler, Run
 from cdrwatch.streaming.topics import PREVIEW_ROWS, Topic
 
@@ -39,6 +41,7 @@ def _keep_rejects(rejects: DataFrame, path: str, run: Run) -> StreamingQuery:
 
 def quarantine(messages: DataFrame, rejects_path: str, run: Run) -> list[StreamingQuery]:
     """Append each message that can't be scored to a rejects table, whole, with `reason` and `n_fields`."""
+    run.claim(messages.sparkSession, rejects=[rejects_path])
     return [_keep_rejects(invalid_lines(messages, first_line_sql("payload")), rejects_path, run)]
 
 
@@ -46,15 +49,17 @@ def score_live(
     messages: DataFrame, model: DistanceModel, results: Topic, rejects_path: str, run: Run
 ) -> list[StreamingQuery]:
     """Publish every valid message, anomalous or not, as JSON with its error and flag."""
+    run.claim(messages.sparkSession, scores=results.folders, rejects=[rejects_path])
     scored = model.score(message_points(messages)).withColumn("payload", result_json())
     return [results.publish_stream(scored, run, "scores"), *quarantine(messages, rejects_path, run)]
 
 
 def score_live_with_forest(
-    messages: DataFrame, forest: ForestModel, results: Topic, rejects_path: str, run: Run
+    messages: DataFrame, forest: ForestModel | ContrastModel, results: Topic, rejects_path: str, run: Run
 ) -> list[StreamingQuery]:
     """Publish every valid message as JSON with the forest's score and flag."""
-    scored = forest.score(message_points(messages)).withColumn("is_anomaly", F.expr("prediction = 0"))
+    run.claim(messages.sparkSession, scores=results.folders, rejects=[rejects_path])
+    scored = forest.score(message_points(messages)).withColumn("is_anomaly", F.col("score") >= ANOMALY_CUTOFF)
     published = scored.withColumn("payload", result_json("score", "is_anomaly"))
     return [results.publish_stream(published, run, "scores"), *quarantine(messages, rejects_path, run)]
 
@@ -66,6 +71,7 @@ def score_live_with_rollover(
 
     The registry is read for every batch, so a model added to it takes over without a stop.
     """
+    run.claim(messages.sparkSession, scores=results.folders, rejects=[rejects_path])
 
     def publish(points: DataFrame, batch_id: int) -> None:
         scored = load_registry().score_in_force(points)
@@ -78,6 +84,7 @@ def backfill(
     lines: DataFrame, model: DistanceModel, results: Topic, rejects_path: str, run: Run
 ) -> list[StreamingQuery]:
     """Score a stream of archived files like live messages. The checkpoint remembers which files are done."""
+    run.claim(lines.sparkSession, scores=results.folders, rejects=[rejects_path])
     lines = lines.drop(*BLOCK_COLUMNS)
     scored = model.score(file_points(lines)).withColumn("payload", result_json())
     return [results.publish_stream(scored, run, "scores"), _keep_rejects(invalid_lines(lines), rejects_path, run)]
@@ -89,9 +96,10 @@ def preview(
     """Pass each batch's first `n` valid lines, scored and numbered by `row_no`, to `show`."""
 
     def show_first(batch: DataFrame, batch_id: int) -> None:
-        numbered = batch if "line_id" in batch.columns else number_file_lines(batch)
-        first = file_points(numbered).orderBy("file_name", "line_id").limit(n)
-        ranked = first.selectExpr("row_number() OVER (ORDER BY file_name, line_id) - 1 AS row_no", "*")
-        show(model.score(ranked), batch_id)
+        with temporary_folder(batch.sparkSession, "preview") as folder:
+            numbered = batch if "line_id" in batch.columns else number_file_lines(batch, f"{folder}/blocks")
+            first = file_points(numbered).orderBy("file_name", "line_id").limit(n)
+            ranked = first.selectExpr("row_number() OVER (ORDER BY file_name, line_id) - 1 AS row_no", "*")
+            show(model.score(ranked), batch_id)
 
     return [run.each_batch("preview", lines, show_first)]

@@ -48,6 +48,11 @@ class Topic:
         prefix, colon, folder = address.partition(":")
         return cls(prefix, folder) if colon and prefix in PREFIXES else cls("text", address)
 
+    @property
+    def folders(self) -> list[str]:
+        """The folder that holds the messages, if one does."""
+        return [] if self.format in ("kafka", "console") else [self.location]
+
     def read(self, spark: SparkSession, id_column: str = "message_id") -> DataFrame:
         """The stream of `id_column, arrived_at, payload`. Lines of text files have no id."""
         reader = spark.readStream.format(self.format).options(**self.options)

@@ -14,8 +14,11 @@ from cdrwatch.operators.dashboard import Placeholders
 from cdrwatch.operators.distance import DistanceModel
 from cdrwatch.operators.registry import Registry
 from cdrwatch.plans import live, live_sql
+from cdrwatch.schema import DAY_MS, MINUTE_MS
 from cdrwatch.sources.coordinates import parse_coordinates
+from cdrwatch.sources.files import Files
 from cdrwatch.sources.scratch import local_rows
+from cdrwatch.sources.warehouse import SCHEMAS
 from cdrwatch.streaming import feed, learning, monitoring, scoring
 from cdrwatch.streaming.replay import by_file, by_position, replay
 from cdrwatch.streaming.runs import Run, finish
@@ -168,31 +171,109 @@ def test_a_model_added_while_running_takes_over(spark, odd, path, tmp_path):
     assert models == {(0, "old", "old"), (1, "new", "new")}
 
 
-def test_retraining_swaps_models_between_batches_and_loses_nothing(spark, odd, run, path):
-    messages = by_position(odd.table("cdr_messages"), "message_id", 4)
-    replay_with_crashes(messages, lambda stream: learning.retrain_and_swap(stream, odd.model, path, run, 2, 2), run)
+def test_retraining_follows_arrival_times_whatever_the_batches_and_loses_nothing(spark, odd, run, path):
+    messages = by_position(odd.table("cdr_messages"), "message_id", 3)
+    schedule = {"period_ms": DAY_MS, "history_periods": 1}
+    replay_with_crashes(messages, lambda s: learning.retrain_and_swap(s, odd.model, path, run, **schedule), run)
     scores = learning.retrained_scores_table(spark, path).read().toPandas()
     assert sorted(scores.message_id) == expected_rows("messages", odd.folder).message_id.tolist()
-    (name,) = (folder.name for folder in Path(path, "models").iterdir())
-    assert set(zip(scores.batch_id, scores.model_name)) == {(0, "initial"), (1, "initial"), (2, name), (3, name)}
-
-    retrained, points = DistanceModel.load(spark, f"{path}/models/{name}"), scores[["total", "utc_hour"]]
-    errors = brute_force_nearest(points, retrained.centres)[1]
-    assert retrained.threshold == errors[scores.batch_id < 2].max()
-    np.testing.assert_array_equal(
-        scores.error, np.where(scores.batch_id < 2, brute_force_nearest(points, odd.model.centres)[1], errors)
-    )
-    assert (scores.is_anomaly == (scores.error > scores.threshold)).all()
+    assert scores.model_name.nunique() == 3 and (scores.is_anomaly == (scores.error > scores.threshold)).all()
+
+    model = odd.model
+    for start_ms, day in scores.groupby("start_ms"):
+        before = scores[scores.start_ms == start_ms - DAY_MS][["total", "utc_hour"]]
+        if len(before) >= len(odd.model.centres):
+            model = DistanceModel.load(spark, f"{path}/models/{day.model_name.iloc[0]}")
+            assert model.threshold == brute_force_nearest(before, model.centres)[1].max()
+        np.testing.assert_array_equal(day.error, brute_force_nearest(day[["total", "utc_hour"]], model.centres)[1])
 
 
 def test_retraining_on_the_sample_data_lowers_the_error(spark, larger_folder):
     scores = live.stream_retrain_and_swap(spark, larger_folder).toPandas().sort_values("message_id", ignore_index=True)
     unchanged = expected_rows("live", larger_folder)
-    assert scores.message_id.tolist() == unchanged.message_id.tolist() and scores.model_name.nunique() == 3
+    assert scores.message_id.tolist() == unchanged.message_id.tolist() and scores.model_name.nunique() >= 3
     swapped = scores.model_name != "initial"
     assert scores.error[swapped].mean() < unchanged.error[swapped].mean()
 
 
+def table_jobs(odd, path):
+    """Every job that writes to folders, with the table that it reads and its further arguments."""
+    placeholders = Placeholders.load(parse_coordinates(odd.table("coordinate_lines")))
+    model, grid, topic, rejects = odd.model, odd.table("grid_squares"), Topic("parquet", path), f"{path}-rejects"
+    scored = (monitoring.hourly_anomalies, monitoring.incidents, monitoring.square_status, learning.retrain_and_swap)
+    plain = (monitoring.feed_health, feed.number_messages, feed.first_occurrences, scoring.quarantine)
+    return [
+        *(("cdr_messages", job, (model, path)) for job in scored),
+        *(("cdr_messages", job, (path,)) for job in plain),
+        ("cdr_messages", monitoring.district_alerts, (model, grid, path)),
+        ("cdr_messages", scoring.score_live, (model, topic, rejects)),
+        ("cdr_messages", scoring.score_live_with_forest, (odd.forest(), topic, rejects)),
+        ("cdr_messages", scoring.score_live_with_rollover, (odd.load_registry, topic, rejects)),
+        ("cdr_lines", scoring.backfill, (model, topic, rejects)),
+        ("cdr_lines", learning.update_centres, (model, path)),
+        ("result_messages", feed.dashboard_feed, (placeholders, path)),
+        ("result_messages", feed.latest_results, (path,)),
+    ]
+
+
+@pytest.mark.parametrize("number", range(16))
+def test_another_checkpoint_is_refused_and_leaves_the_table_alone(spark, odd, run, path, tmp_path, number):
+    source, job, arguments = table_jobs(odd, path)[number]
+    rows = odd.table(source)
+    rows.limit(3).write.parquet(f"{tmp_path}/first")
+    finish(job(spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/first"), *arguments, run))
+
+    def contents():
+        return {file: file.read_bytes() for file in Path(path).rglob("*") if file.is_file()}
+
+    written = contents()
+    with pytest.raises(FileExistsError, match="wasn't written under the checkpoint"):
+        job(odd.stream(source), *arguments, Run(f"{tmp_path}/other", until_caught_up=True))
+    assert contents() == written and not spark.streams.active
+
+
+@pytest.mark.parametrize(
+    ("job", "history", "sql"),
+    [
+        (monitoring.hourly_anomalies, "hour_ms={}", live_sql.STREAM_HOURLY_ANOMALIES),
+        (monitoring.incidents, "utc_date={}-01-01", live_sql.STREAM_ALERT_SESSIONS),
+        (feed.first_occurrences, "hour_ms={}/batch_id=0", live_sql.STREAM_DROP_REPEATS),
+        (feed.number_messages, "batch_id={}", live_sql.STREAM_SEQUENCE),
+    ],
+    ids=["hourly", "incidents", "first occurrences", "sequence"],
+)
+def test_a_batch_neither_lists_nor_reads_nor_rewrites_history(spark, odd, run, path, monkeypatch, job, history, sql):
+    # The history's files are deliberately no Parquet, so that reading any of them fails the job.
+    old_files = [Path(path, history.format(number), "old.parquet") for number in range(3_000, 6_000)]
+    arguments = (path, run) if job.__module__ == feed.__name__ else (odd.model, path, run)
+    listed, names = [], Files.names
+
+    def start_with_history(stream):
+        if Path(path).exists():
+            monkeypatch.setattr(Files, "names", lambda files, folder: listed.append(folder) or names(files, folder))
+            for file in old_files:
+                file.parent.mkdir(parents=True)
+                file.write_text("old")
+        return job(stream, *arguments)
+
+    replay(by_position(odd.table("cdr_messages"), "message_id", 2), start_with_history)
+    assert path not in listed and all(file.read_text() == "old" for file in old_files)
+    assert_matches_sql(spark.read.parquet(path, pathGlobFilter="part-*"), sql, odd.folder)
+
+
+def test_late_messages_join_incidents_across_dates_and_leave_no_old_rows(spark, odd, run, path):
+    def spikes(times, delivery):
+        return [(no, None, None, f"1\t{time}\t1\t9e6\t\t\t\t", delivery) for no, time in enumerate(times)]
+
+    times = range(APRIL_6, APRIL_6 + 4 * DAY_MS, 30 * MINUTE_MS)
+    batches = [times[150:], times[:20], times[60:100], times[20:60], times[100:150], [times[-1] + DAY_MS]]
+    rows = [row for delivery, batch in enumerate(batches) for row in spikes(batch, delivery)]
+    messages = local_rows(spark, rows, f"{SCHEMAS['cdr_messages']}, delivery int")
+    replay(messages, lambda stream: monitoring.incidents(stream, odd.model, path, run))
+    stored = monitoring.incidents_table(spark, path).read().select("first_ms", "last_ms", "n_flagged")
+    assert sorted(stored.collect()) == [(times[0], times[-1], len(times)), (*batches[-1], *batches[-1], 1)]
+
+
 def test_a_failing_query_stops_the_others(spark, odd, tmp_path):
     def fail(batch, batch_id):
         raise RuntimeError("no room left")
