@@ -5,6 +5,7 @@ exist yet, so no job here overwrites a folder that it is merely pointed at.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cdrwatch.operators import dashboard, quality, sampling, thresholds
 from cdrwatch.operators.distance import DistanceModel
@@ -18,7 +19,7 @@ from cdrwatch.sources.table import Table
 
 def _store_by_date(rows: DataFrame, path: str) -> DataFrame:
     table = Table.like(rows, path, "utc_date")
-    table.replace_partitions(rows)
+    table.replace_partitions(rows.hint("rebalance", "utc_date"))
     return table.read()
 
 
@@ -61,7 +62,9 @@ def store_results(messages: DataFrame, path: str) -> DataFrame:
     """Add the result messages that the typed table doesn't hold yet, and return that table."""
     decoded = distinct_results(messages).drop("whole")
     table = Table.like(decoded, path)
-    table.append(decoded.join(table.read().select("result_id"), "result_id", "left_anti"))
+    first, last = messages.selectExpr("min(result_id)", "max(result_id)").first()
+    within_reach = table.read().where(F.col("result_id").between(first, last)).select("result_id")
+    table.append(decoded.join(within_reach, "result_id", "left_anti"))
     return table.read()
 
 

@@ -2,18 +2,20 @@
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdrwatch.functions.clock import utc_date
+from cdrwatch.functions.sql import named
 from cdrwatch.operators.features import fill_missing, usable_records, with_point
 from cdrwatch.operators.numbering import number_rows
 from cdrwatch.operators.quality import keep_newest_source
 from cdrwatch.schema import FIELDS, ddl
 from cdrwatch.sources.files import Files
-from cdrwatch.sources.lines import file_names, parse_lines
-from cdrwatch.sources.scratch import cached
+from cdrwatch.sources.lines import file_names, parse_lines, read_line_files
+from cdrwatch.sources.scratch import cached, local_rows
 from cdrwatch.sources.table import Table
 
 LINE_KEY = ("file_name", "line_id")
@@ -23,15 +25,31 @@ LINE_KEY = ("file_name", "line_id")
 def accepted_lines(parsed: DataFrame, columns: Sequence[str], rejects_path: str) -> Iterator[DataFrame]:
     """Write the invalid parsed lines to a rejects table, and lend out `columns` of the valid ones.
 
-    Lines are parsed once for both. Rejects are stored by file, so a rerun replaces that file's.
+    Lines are parsed once for both. Rejects are stored by file, so a rerun replaces that file's, even by none.
     """
     narrow = parsed.selectExpr(*LINE_KEY, *columns, "reason", "IF(reason IS NULL, NULL, line_text) AS line_text")
     with cached(narrow):
         rejects = narrow.where("reason IS NOT NULL").select("line_id", "line_text", "reason", "file_name")
-        Table.like(rejects, rejects_path, "file_name").replace_partitions(rejects)
+        Table.like(rejects, rejects_path, "file_name").replace_owned(rejects, narrow.select("file_name"))
         yield narrow.where("reason IS NULL").select(*LINE_KEY, *columns)
 
 
+def read_files_for(spark: SparkSession, pattern: str, table_path: str) -> DataFrame:
+    """The lines of text files that are bound for a table, which knows each file by its name alone.
+
+    The table notes where each name came from. A file of the same name from elsewhere is refused, as
+    it would replace or be mistaken for the other; the same file may be mended and read again.
+    """
+    known = Table(spark, f"{table_path}/_files/paths", "file_name string, path string")
+    paths = spark.read.text(pattern).inputFiles()
+    offered = local_rows(spark, ((unquote(path.rpartition("/")[2]), path) for path in paths), known.schema)
+    places = offered.union(known.read()).groupBy("file_name").agg(*named(first="min(path)", last="max(path)"))
+    if clash := places.where("first != last").first():
+        raise ValueError(f"{clash.first} and {clash.last} have the same name; rename one of them")
+    known.append(offered.subtract(known.read()).coalesce(1))
+    return read_line_files(spark, pattern)
+
+
 def line_points(lines: DataFrame) -> DataFrame:
     """All lines, parsed and filled; the valid ones have a point."""
     return with_point(fill_missing(parse_lines(lines)))
@@ -40,12 +58,12 @@ def line_points(lines: DataFrame) -> DataFrame:
 def load_files(lines: DataFrame, table_path: str, rejects_path: str) -> DataFrame:
     """Load the valid lines into a typed table stored by UTC date and file, and return that table.
 
-    Empty fields stay null. Loading a file again replaces its own rows, so it adds none.
+    Empty fields stay null. Loading a file again, mended or not, replaces all its rows and rejects.
     """
     with accepted_lines(parse_lines(lines), FIELDS, rejects_path) as valid:
         records = valid.withColumn("utc_date", utc_date())
         table = Table.like(records, table_path, "utc_date", "file_name")
-        table.replace_partitions(records)
+        table.replace_owned(records, lines.select("file_name"))
     return table.read()
 
 
@@ -69,12 +87,15 @@ def merged_table(spark: SparkSession, path: str) -> Table:
 
 
 def store_archive(records: DataFrame, table_path: str) -> None:
-    """Start a merged table from the usable archived records, unless an earlier run has done so."""
+    """Merge the usable archived records into the table as its oldest source, unless an earlier run has done so."""
     spark = records.sparkSession
     files, marker = Files(spark), f"{table_path}/_archive_stored"
     if not files.exists(marker):
         rows = usable_records(records).selectExpr("string(NULL) AS file_name", "record_id AS origin_id", *FIELDS)
-        merged_table(spark, table_path).replace_partitions(rows.withColumn("utc_date", utc_date()))
+        merged_table(spark, table_path).merge(
+            rows.withColumn("utc_date", utc_date()),
+            lambda stored, new: keep_newest_source(stored.where("file_name IS NOT NULL").unionByName(new)),
+        )
         files.write_text(marker, "")
 
 

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from cdrwatch.jobs import exports, intake
 from cdrwatch.plans import archive_sql, results_sql
+from cdrwatch.schema import DAY_MS
 from cdrwatch.sources.scratch import local_rows, shared_folder, temporary_folder
 from cdrwatch.sources.table import Table
+from cdrwatch.sources.warehouse import SCHEMAS
 from tests.helpers import assert_same_rows, run_sql
 
 COUNTS = "key int, n bigint, batch_id bigint, part int"
@@ -78,6 +80,38 @@ def test_files_merge_alike_in_any_order_and_twice(odd, tmp_path):
     assert_same_rows(merged, run_sql(archive_sql.MERGE_CORRECTED_FILES, odd.folder))
 
 
+def test_a_mended_file_replaces_all_its_rows_and_rejects(spark, tmp_path):
+    def load(name, *times):
+        lines = [(no, name, f"1\t{time}\t1\t\t\t\t\t") for no, time in enumerate(times)]
+        table = intake.load_files(local_rows(spark, lines, SCHEMAS["cdr_lines"]), f"{tmp_path}/table", rejects)
+        return sorted(table.select("file_name", "line_id", "time_ms").collect())
+
+    rejects = f"{tmp_path}/rejects"
+    load("other", DAY_MS, "bad")
+    load("a: 100%", 0, "bad", DAY_MS)
+    assert load("a: 100%", 0, 1, 2) == [*(("a: 100%", no, no) for no in range(3)), ("other", 0, DAY_MS)]
+    assert spark.read.parquet(rejects).select("file_name", "line_id").collect() == [("other", 1)]
+
+
+def test_a_file_of_the_same_name_from_another_folder_is_refused(spark, tmp_path):
+    for folder in ("north", "south"):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "cdr.txt").write_text("1\t0\t1\t\t\t\t\t\n")
+    for _ in range(2):
+        assert intake.read_files_for(spark, f"{tmp_path}/north", f"{tmp_path}/table").count() == 1
+    for files, table in (("south", "table"), ("*th", "new")):
+        with pytest.raises(ValueError, match="same name"):
+            intake.read_files_for(spark, f"{tmp_path}/{files}", f"{tmp_path}/{table}")
+
+
+def test_the_archive_can_be_stored_after_a_merge(spark, odd, tmp_path):
+    lines, table = odd.table("cdr_lines"), f"{tmp_path}/table"
+    intake.merge_files(lines, table, f"{tmp_path}/rejects")
+    intake.store_archive(odd.table("cdr_records"), table)
+    merged = intake.merge_files(lines.limit(0), table, f"{tmp_path}/rejects")
+    assert_same_rows(merged, run_sql(archive_sql.MERGE_CORRECTED_FILES, odd.folder))
+
+
 def test_scoring_a_date_again_replaces_that_date_only(odd, tmp_path):
     records, path = odd.table("cdr_records"), f"{tmp_path}/scored"
     before = exports.score_archive(records, odd.model, path).toPandas()
