@@ -12,19 +12,22 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cdrwatch.jobs import exports, intake, training
+from cdrwatch.jobs import exports, intake, promotion, training
+from cdrwatch.operators import kmeans
+from cdrwatch.operators.contrast import ContrastModel
 from cdrwatch.operators.dashboard import CITY_POOL, WIDE_POOL, Placeholders
 from cdrwatch.operators.distance import DistanceModel
 from cdrwatch.operators.forest import ForestModel, ForestSettings
-from cdrwatch.operators.kmeans import DEFAULT_CENTRES
+from cdrwatch.operators.kmeans import DEFAULT_CENTRES, MAX_ITERATIONS, RESTARTS
 from cdrwatch.operators.lloyd import Fit
 from cdrwatch.plans.catalog import named_queries
-from cdrwatch.plans.inputs import Inputs
-from cdrwatch.schema import DEFAULT_SEED
+from cdrwatch.plans.clustering import ELBOW_KS
+from cdrwatch.plans.inputs import Inputs, option_key, utc_time
+from cdrwatch.schema import DEFAULT_SEED, MINUTE_MS
 from cdrwatch.session import build_session
 from cdrwatch.sources.coordinates import parse_coordinates, read_coordinate_files
 from cdrwatch.sources.lines import read_line_files, stream_line_files
-from cdrwatch.sources.mllib import read_mllib_centres
+from cdrwatch.sources.mllib import read_mllib_centres, write_mllib_model
 from cdrwatch.streaming import feed, learning, monitoring, scoring
 from cdrwatch.streaming.runs import Run, finish
 from cdrwatch.streaming.topics import Topic
@@ -61,10 +64,16 @@ def queries():
 
 
 @command
-def query(spark, name, data_dir, *, output=""):
-    """Run a named query on a folder of stored tables; show its rows, or write them to a new Parquet table."""
+def query(spark, name, data_dir, *, output="", model="", candidate="", holdout_start=""):
+    """Run a named query on a folder of stored tables; show its rows, or write them to a new Parquet table.
+
+    Reports use the stored --model (v1), compare it with --candidate (v2), and hold out from --holdout-start on.
+    """
     if name not in named_queries():
         raise SystemExit(f"No query named {name!r}; see the `queries` command")
+    for option, value in {"model": model, "candidate": candidate, "holdout_start": holdout_start}.items():
+        if value:
+            spark.conf.set(option_key(option), value)
     rows = named_queries()[name](spark, data_dir)
     if output:
         rows.write.parquet(output)
@@ -75,29 +84,56 @@ def query(spark, name, data_dir, *, output=""):
 @command
 def load(spark, files, table, rejects):
     """Validate daily text files and load them into a typed table stored by date."""
-    intake.load_files(read_line_files(spark, files), table, rejects)
+    intake.load_files(intake.read_files_for(spark, files, table), table, rejects)
 
 
 @command
 def archive(spark, files, data_dir, rejects):
     """Add daily text files to the archive that the named queries read. Lines that it holds already are skipped."""
-    n_added = intake.archive_files(read_line_files(spark, files), Inputs(spark, data_dir).path("cdr_records"), rejects)
-    print(f"{n_added} records added")
+    table = Inputs(spark, data_dir).path("cdr_records")
+    print(f"{intake.archive_files(intake.read_files_for(spark, files, table), table, rejects)} records added")
 
 
 @command
 def merge(spark, files, table, rejects, *, data_dir=""):
-    """Merge daily text files and their corrections into a table, first started from --data-dir's archive."""
+    """Merge daily text files and their corrections into a table, with --data-dir's archive as the oldest source."""
+    lines = intake.read_files_for(spark, files, table)
     if data_dir:
         intake.store_archive(Inputs(spark, data_dir).table("cdr_records"), table)
-    intake.merge_files(read_line_files(spark, files), table, rejects)
+    intake.merge_files(lines, table, rejects)
 
 
 @command
-def train_kmeans(spark, files, model, *, k=DEFAULT_CENTRES, seed=DEFAULT_SEED, rejects=""):
+def train_kmeans(
+    spark,
+    files,
+    model,
+    *,
+    k=DEFAULT_CENTRES,
+    max_iterations=MAX_ITERATIONS,
+    restarts=RESTARTS,
+    seed=DEFAULT_SEED,
+    rejects="",
+):
     """Train the distance detector on daily text files and save it. Rejects go to MODEL/rejects by default."""
-    lines = read_line_files(spark, files)
-    _report(training.train_distance_detector(lines, model, rejects or f"{model}/rejects", k, seed))
+    lines, settings = read_line_files(spark, files), {"max_iterations": max_iterations, "restarts": restarts}
+    _report(training.train_distance_detector(lines, model, rejects or f"{model}/rejects", k, seed, **settings))
+
+
+@command
+def elbow(spark, data_dir, *, ks=",".join(map(str, ELBOW_KS)), max_iterations=MAX_ITERATIONS, seed=DEFAULT_SEED):
+    """Show the archive's cost for each of several numbers of centres."""
+    candidates = sorted({int(k) for k in ks.split(",")})
+    costs = kmeans.elbow(Inputs(spark, data_dir).points(), candidates, max_iterations, seed)
+    costs.drop("centres").show(len(candidates))
+
+
+@command
+def promote(spark, files, data_dir, rejects, *, k=DEFAULT_CENTRES, max_iterations=MAX_ITERATIONS, seed=DEFAULT_SEED):
+    """Train on daily text files, and register the model if it fits the newest file better than the current one."""
+    lines, inputs = read_line_files(spark, files), Inputs(spark, data_dir)
+    for trial in promotion.promote_if_better(lines, inputs, rejects, k, max_iterations, seed):
+        print(f"{trial.role} {trial.name}: cost {trial.holdout_cost:.6g}{', chosen' * trial.chosen}")
 
 
 @command
@@ -106,15 +142,27 @@ def train_forest(
     files,
     folder,
     *,
+    features="",
     trees=ForestSettings.trees,
     max_depth=ForestSettings.max_depth,
     max_bins=ForestSettings.max_bins,
     min_leaf_rows=ForestSettings.min_leaf_rows,
+    fraction=ForestSettings.fraction,
+    min_leaf_share=ForestSettings.min_leaf_share,
     seed=DEFAULT_SEED,
 ):
-    """Train the forest detector on daily text files, classify them, and count each class."""
-    settings = ForestSettings(trees, max_depth, max_bins, min_leaf_rows)
-    result = training.train_forest_detector(read_line_files(spark, files), folder, settings, seed)
+    """Train the forest detector on daily text files into FOLDER/model.
+
+    On total and hour, it then classifies the files and counts each class. --features lists other columns to use.
+    """
+    settings = ForestSettings(trees, max_depth, max_bins, min_leaf_rows, fraction, min_leaf_share)
+    lines = read_line_files(spark, files)
+    if features:
+        paths = f"{folder}/model", f"{folder}/rejects"
+        model = training.train_feature_forest(lines, *paths, features.split(","), settings, seed)
+        print(f"Trained on {model.n_real} lines")
+        return
+    result = training.train_forest_detector(lines, folder, settings, seed)
     anomalous, normal = (result.class_counts.get(label, 0) for label in (0, 1))
     print(f"{result.n_scored} lines scored: {anomalous} in class 0 (anomalous), {normal} in class 1")
 
@@ -154,8 +202,7 @@ def set_threshold(spark, model, threshold, new_model):
 @command
 def register_model(spark, model, data_dir, name, *, valid_from=""):
     """Add a saved model to the stored tables. It scores live messages from now, or from an ISO time (UTC if bare)."""
-    start = datetime.datetime.fromisoformat(valid_from) if valid_from else datetime.datetime.now(datetime.UTC)
-    start = start.replace(tzinfo=start.tzinfo or datetime.UTC)
+    start = utc_time(valid_from) if valid_from else datetime.datetime.now(datetime.UTC)
     training.register_detector(Inputs(spark, data_dir), name, DistanceModel.load(spark, model), start)
 
 
@@ -165,6 +212,13 @@ def export_model(spark, data_dir, name, model):
     Inputs(spark, data_dir).registry[name].save(spark, model)
 
 
+@command
+def export_mllib(spark, model, folder, *, data_dir=""):
+    """Write a model folder, or the model of that name in --data-dir's tables, so that MLlib can load it."""
+    found = Inputs(spark, data_dir).registry[model] if data_dir else DistanceModel.load(spark, model)
+    write_mllib_model(spark, found, folder)
+
+
 @command
 def export_forest(spark, data_dir, forest):
     """Save the forest from the stored tables as a forest folder."""
@@ -214,7 +268,7 @@ def score(spark, run, source, sink, model, rejects):
 @command
 def score_forest(spark, run, source, sink, forest, rejects):
     """Score live messages with a saved forest and publish each as JSON."""
-    loaded = ForestModel.load(spark, forest)
+    loaded = (ContrastModel if ContrastModel.is_saved(spark, forest) else ForestModel).load(spark, forest)
     return scoring.score_live_with_forest(_messages(spark, source), loaded, Topic.parse(sink), rejects, run)
 
 
@@ -233,11 +287,11 @@ def detect(spark, run, files, source, sink, model, rejects):
 
 
 @command
-def retrain(spark, run, source, model, folder, *, sink="", every_batches=720, history_batches=17_280):
+def retrain(spark, run, source, model, folder, *, sink="", every_minutes=60, history_periods=24):
     """Score live messages, starting with MODEL and retraining on recent ones as the stream runs."""
     initial, topic = DistanceModel.load(spark, model), Topic.parse(sink) if sink else None
     messages = _messages_with_ids(spark, source)
-    return learning.retrain_and_swap(messages, initial, folder, run, every_batches, history_batches, topic)
+    return learning.retrain_and_swap(messages, initial, folder, run, every_minutes * MINUTE_MS, history_periods, topic)
 
 
 @command
@@ -312,9 +366,10 @@ def incidents(spark, run, source, model, table):
 
 
 @command
-def square_status(spark, run, source, model, table):
+def square_status(spark, run, source, model, table, *, buckets=monitoring.SQUARE_BUCKETS):
     """Keep each square's latest state."""
-    return monitoring.square_status(_messages_with_ids(spark, source), DistanceModel.load(spark, model), table, run)
+    messages = _messages_with_ids(spark, source)
+    return monitoring.square_status(messages, DistanceModel.load(spark, model), table, run, buckets)
 
 
 @command

@@ -44,12 +44,16 @@ class Registry:
             raise KeyError(f"No model {name!r} among {sorted(self.models)}")
         return self.models[name]
 
+    def newest_first(self) -> list[str]:
+        """The names by the time from which they are valid, then by name, both descending."""
+        return sorted(self.models, key=lambda name: (self.valid_from[name], name), reverse=True)
+
     def score_in_force(self, points: DataFrame, at: str = "arrived_at") -> DataFrame:
         """Score each row with the latest model valid at its time `at`, the greatest name on ties.
 
         Adds `model_name` to the verdict columns; all are empty before the first model.
         """
-        newest_first = sorted(self.models, key=lambda name: (self.valid_from[name], name), reverse=True)
+        newest_first = self.newest_first()
         choices = [
             f"IF(unix_micros({at}) >= {self.valid_from[name]}L, {number}, NULL)"
             for number, name in enumerate(newest_first)

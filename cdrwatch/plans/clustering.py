@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cdrwatch.functions.sql import double_sql
-from cdrwatch.jobs import training
+from cdrwatch.jobs import promotion, training
 from cdrwatch.operators import districts, kmeans, lloyd, novelty
 from cdrwatch.plans.inputs import Inputs
 from cdrwatch.plans.outputs import Outputs
 from cdrwatch.schema import POINT
+from cdrwatch.sources.mllib import write_mllib_model
+from cdrwatch.sources.scratch import cached, local_rows
 
 CENTRE_COLUMNS = ("cluster_no", "centre[0] AS centre_total", "centre[1] AS centre_hour")
 ELBOW_KS = (10, 25, 50, 100, 200)
@@ -39,6 +41,41 @@ def kmeans_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
     return kmeans.elbow(Inputs(spark, data_dir).points(), ELBOW_KS)
 
 
+def promote_retrained_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A newly trained model and the newest stored one, tried on the newest daily file, and which is chosen.
+
+    A chosen candidate is registered in a copy of the model tables; the `promote` command does it in place.
+    """
+    inputs, out = Inputs(spark, data_dir), Outputs(spark)
+    copy = Inputs(spark, out.table)
+    for name in ("kmeans_models", "model_centres"):
+        inputs.table(name).write.parquet(copy.path(name))
+    rows = [
+        (role, model.centres.tolist(), model.threshold, *outcome)
+        for role, _, model, *outcome in promotion.promote_if_better(inputs.table("cdr_lines"), copy, out.rejects)
+    ]
+    schema = """role string, centres array<array<double>>, threshold double, n_holdout bigint, holdout_cost double,
+                n_flagged bigint, chosen boolean"""
+    return local_rows(spark, rows, schema)
+
+
+def export_kmeans_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored model exported for MLlib, and its centres and cost on the archive as MLlib reads them back."""
+    inputs, out, rows = Inputs(spark, data_dir), Outputs(spark), []
+    with cached(inputs.points().select(*POINT)) as points:
+        for number, (name, model) in enumerate(inputs.registry.models.items()):
+            write_mllib_model(spark, model, folder := f"{out.model}/{number}")
+            fit = lloyd.measure_exported(points, folder)
+            centres = zip(fit.model.cluster_nos.tolist(), fit.model.centres.tolist(), fit.sizes.tolist())
+            rows += [
+                (name, cluster_no, centre_no, *centre, fit.model.threshold, size, fit.n_rows, fit.cost)
+                for centre_no, (cluster_no, centre, size) in enumerate(centres)
+            ]
+    schema = """model_name string, cluster_no int, centre_no int, centre_total double, centre_hour double,
+                threshold double, n_assigned bigint, n_records bigint, wssse double"""
+    return local_rows(spark, rows, schema)
+
+
 def kmeans_refine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The production model's centres after ten iterations on the archive, keeping their cluster numbers."""
     inputs = Inputs(spark, data_dir)

@@ -13,10 +13,19 @@ from cdrwatch.sources.results import distinct_results
 from cdrwatch.sources.warehouse import Warehouse
 from cdrwatch.streaming.scoring import message_points
 
-PRODUCTION_MODEL = "v1"
-CANDIDATE_MODEL = "v2"
-# Checks on unseen data train on the records before this time and test on the rest.
-HOLDOUT_START_MS = int(datetime.datetime(2024, 3, 25, tzinfo=datetime.UTC).timestamp() * 1000)
+# What the named queries use unless the session sets `spark.cdrwatch.<option>`. Checks on unseen data train on
+# the records before the holdout's start and test on the rest.
+OPTIONS = {"model": "v1", "candidate": "v2", "holdout_start": "2024-03-25"}
+
+
+def option_key(name: str) -> str:
+    return f"spark.cdrwatch.{name}"
+
+
+def utc_time(text: str) -> datetime.datetime:
+    """An ISO date or time, in UTC unless it says otherwise."""
+    time = datetime.datetime.fromisoformat(text)
+    return time.replace(tzinfo=time.tzinfo or datetime.UTC)
 
 
 class Inputs(Warehouse):
@@ -29,9 +38,20 @@ class Inputs(Warehouse):
     def registry(self) -> Registry:
         return self.load_registry()
 
+    def option(self, name: str) -> str:
+        return self.spark.conf.get(option_key(name), OPTIONS[name])
+
     @property
     def model(self) -> DistanceModel:
-        return self.registry[PRODUCTION_MODEL]
+        return self.registry[self.option("model")]
+
+    @property
+    def candidate(self) -> DistanceModel:
+        return self.registry[self.option("candidate")]
+
+    @property
+    def holdout_start_ms(self) -> int:
+        return round(utc_time(self.option("holdout_start")).timestamp() * 1000)
 
     def forest(self) -> ForestModel:
         return ForestModel.from_nodes(self.table("forest_nodes"))
@@ -46,8 +66,8 @@ class Inputs(Warehouse):
 
     def holdout(self) -> tuple[DataFrame, DataFrame]:
         """The archive's points before the holdout period, and those in it."""
-        points = self.points()
-        return points.where(f"time_ms < {HOLDOUT_START_MS}"), points.where(f"time_ms >= {HOLDOUT_START_MS}")
+        points, start_ms = self.points(), self.holdout_start_ms
+        return points.where(f"time_ms < {start_ms}"), points.where(f"time_ms >= {start_ms}")
 
     def scored(self) -> DataFrame:
         """The archive's usable records, scored with the production model."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cdrwatch.jobs import exports
 from cdrwatch.operators import evaluation, thresholds
-from cdrwatch.plans.inputs import CANDIDATE_MODEL, HOLDOUT_START_MS, Inputs
+from cdrwatch.plans.inputs import Inputs
 from cdrwatch.plans.outputs import Outputs
 
 
@@ -17,7 +17,7 @@ def model_cost_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """How records and alerts would move if the candidate model replaced the production one."""
     inputs = Inputs(spark, data_dir)
-    return evaluation.compare_models(inputs.points(), inputs.model, inputs.registry[CANDIDATE_MODEL])
+    return evaluation.compare_models(inputs.points(), inputs.model, inputs.candidate)
 
 
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def cluster_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def planted_spike_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many spikes of four sizes, planted in the holdout period, the production model catches."""
     inputs = Inputs(spark, data_dir)
-    return evaluation.spike_recall(inputs.records().where(f"time_ms >= {HOLDOUT_START_MS}"), inputs.model)
+    return evaluation.spike_recall(inputs.records().where(f"time_ms >= {inputs.holdout_start_ms}"), inputs.model)
 
 
 def flag_live_against_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,17 @@
-"""K-means models that were trained and saved with MLlib."""
+"""K-means models in the format in which MLlib saves and loads them."""
 
-from pyspark.ml.functions import vector_to_array
+import json
+import time
+
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import SparkSession
 
-from cdrwatch.sources.scratch import collect_bounded
+from cdrwatch.operators.distance import DistanceModel
+from cdrwatch.sources.files import Files
+from cdrwatch.sources.scratch import collect_bounded, local_rows
 
 MAX_CENTRES = 1_000_000
+MODEL_CLASS = "org.apache.spark.ml.clustering.KMeansModel"
 
 
 def read_mllib_centres(spark: SparkSession, folder: str) -> list[list[float]]:
@@ -13,3 +19,26 @@ def read_mllib_centres(spark: SparkSession, folder: str) -> list[list[float]]:
     saved = spark.read.parquet(f"{folder}/data").toDF("cluster_no", "centre")
     rows = collect_bounded(saved.select("cluster_no", vector_to_array("centre")), MAX_CENTRES, "centres")
     return [centre for _, centre in sorted(rows)]
+
+
+def write_mllib_model(spark: SparkSession, model: DistanceModel, folder: str) -> None:
+    """Write a new folder that `pyspark.ml.clustering.KMeansModel.load` reads, with the centres numbered from 0.
+
+    MLlib has no place for the threshold, the feature names and their scaling. They lie beside its files
+    in `model.json`, which also makes the folder a model for this library's own commands.
+    """
+    if not len(model.centres):
+        raise ValueError("A model without centres can't be exported")
+    centres = local_rows(spark, enumerate(model.centres.tolist()), "clusterIdx int, centre array<double>")
+    vectors = centres.select("clusterIdx", array_to_vector("centre").alias("clusterCenter"))
+    vectors.coalesce(1).write.parquet(f"{folder}/data")
+    metadata = {
+        "class": MODEL_CLASS,
+        "timestamp": int(time.time() * 1000),
+        "sparkVersion": spark.version,
+        "uid": "KMeans_exported",
+        "paramMap": {"k": max(len(model.centres), 2)},
+        "defaultParamMap": {"featuresCol": "features", "predictionCol": "prediction", "distanceMeasure": "euclidean"},
+    }
+    Files(spark).write_text(f"{folder}/metadata/part-00000", json.dumps(metadata))
+    model.save(spark, folder)

@@ -15,6 +15,7 @@ from cdrwatch.plans import common_sql
 from cdrwatch.sources.warehouse import SCHEMAS
 
 RELATIVE_TOLERANCE = 1e-9
+HOLDOUT_START_MS = int(pd.Timestamp("2024-03-25", tz="UTC").timestamp()) * 1000
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -25,6 +26,8 @@ ARROW_TYPES = {
 
 
 def data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

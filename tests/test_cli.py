@@ -12,10 +12,10 @@ from cdrwatch.cli import COMMANDS, build_parser, main
 from cdrwatch.operators.distance import DistanceModel
 from cdrwatch.operators.features import with_vector
 from cdrwatch.plans import forests_sql
-from cdrwatch.plans.inputs import Inputs
+from cdrwatch.plans.inputs import Inputs, option_key
 from cdrwatch.schema import FIELDS
 from cdrwatch.streaming.scoring import file_points
-from tests.helpers import assert_same_rows, brute_force_nearest, expected_rows, run_sql
+from tests.helpers import assert_same_rows, brute_force_nearest, expected_rows, run_sql, write_tables
 from tests.odd_tables import build
 
 
@@ -178,3 +178,25 @@ def test_every_command_has_help_and_streams_default_to_five_seconds(capsys):
     assert (forest.trees, forest.max_depth, forest.max_bins) == (50, 30, 10_000)
     run("queries")
     assert "train_kmeans_detector: " in capsys.readouterr().out
+
+
+def test_a_report_can_use_a_third_model(spark, days, tmp_path):
+    (tmp_path / "data").mkdir()
+    data = write_tables(tmp_path / "data", build())
+    run("train-kmeans", days, tmp_path / "model", "--k", 3, "--max-iterations", 5, "--restarts", 2)
+    run("register-model", tmp_path / "model", data, "third")
+    try:
+        run("query", "kmeans_score", data, "--model", "third", "--output", tmp_path / "report")
+    finally:
+        spark.conf.unset(option_key("model"))
+    centres = DistanceModel.load(spark, f"{tmp_path}/model").centres
+    errors = brute_force_nearest(expected_rows("records", data)[["total", "utc_hour"]], centres)[1]
+    assert sorted(spark.read.parquet(f"{tmp_path}/report").toPandas().error) == sorted(errors)
+
+
+def test_a_forest_on_chosen_features_scores_the_live_topic(spark, days, odd_folder, tmp_path, once):
+    settings = "--features", "internet,sms_in,utc_hour", "--trees", 3, "--max-depth", 3, "--fraction", 0.5
+    run("train-forest", days, tmp_path / "forest", *settings)
+    run("score-forest", days, tmp_path / "results", tmp_path / "forest/model", tmp_path / "rejects", *once)
+    results = published(spark, tmp_path / "results")
+    assert len(results) == len(expected_rows("lines", odd_folder)) and len({row["score"] for row in results}) > 1

@@ -6,14 +6,14 @@ import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 
 from cdrwatch.kernels.trees import grown_tree_surface
-from cdrwatch.operators.contrast import ContrastDetector, contrast_cells, holdout_check
-from cdrwatch.operators.forest import ForestModel, ForestSettings, grow_forest
+from cdrwatch.operators.contrast import ContrastDetector, ContrastModel, contrast_cells, holdout_check
+from cdrwatch.operators.forest import ForestModel, ForestSettings, feature_forest, grow_forest
 from cdrwatch.operators.intervals import quantile_cuts
-from cdrwatch.plans import forests, steps
-from cdrwatch.plans.inputs import HOLDOUT_START_MS, Inputs
+from cdrwatch.plans import forests, live, steps
+from cdrwatch.plans.inputs import Inputs
 from cdrwatch.schema import CHANNELS
 from cdrwatch.sources.scratch import local_rows
-from tests.helpers import assert_same_rows, expected_rows
+from tests.helpers import HOLDOUT_START_MS, assert_same_rows, expected_rows
 
 
 def plain_tree(cells, counts, box, depth, min_leaf_rows, surface):
@@ -164,3 +164,36 @@ def test_synthetic_cells_keep_the_margins_and_lose_the_dependence(spark, bins):
     assert n_real == counts[0].to_numpy().sum() == counts[1].to_numpy().sum() == n_rows
     independent = np.outer(counts[1].sum(axis=1), counts[1].sum(axis=0)) / n_rows
     assert np.abs((counts[0] - independent).cumsum()).max(axis=None) < 2 * np.sqrt(n_rows)
+
+
+def test_a_large_forest_is_the_same_under_two_partitionings(spark, largest_folder):
+    points = Inputs(spark, largest_folder).points()
+    first, second = (grow_forest(points.repartition(n), ForestSettings(trees=2)) for n in (3, 8))
+    np.testing.assert_array_equal(first.upper_totals, second.upper_totals)
+    np.testing.assert_allclose(first.votes_0, second.votes_0)
+
+
+def test_the_synthetic_fraction_sets_the_number_of_synthetic_rows(odd):
+    points = odd.points()
+    cells, n_real = contrast_cells(points, quantile_cuts(points, CHANNELS, 3), fraction=0.5)
+    assert dict(cells.groupBy("label").sum("weight").collect()) == {1: n_real, 0: round(n_real / 2)}
+
+
+def test_a_feature_forest_keeps_hours_and_tails_ignores_noise_and_survives_saving(spark, larger_folder, tmp_path):
+    points = Inputs(spark, larger_folder).points().selectExpr("*", "double(pmod(xxhash64(record_id), 1000)) AS noise")
+    model = feature_forest(("noise", *CHANNELS), ForestSettings(trees=8, max_depth=8)).fit(points)
+    assert model.classifier.featureImportances.toArray().argmin() == 0
+    assert model.cuts["utc_hour"].tolist() == list(range(23))
+    assert 0 < points.where(f"internet > {model.cuts['internet'][-1]}").count() <= 0.005 * model.n_real
+    model.save(spark, str(tmp_path))
+    assert_same_rows(ContrastModel.load(spark, str(tmp_path)).score(points), model.score(points))
+
+
+def test_the_saved_channel_forest_flags_busy_messages_without_internet(spark, larger_folder):
+    scored = live.forest_detect_end_to_end(spark, larger_folder).toPandas().sort_values("message_id")
+    columns = ["message_id", *CHANNELS]
+    np.testing.assert_array_equal(scored[columns], expected_rows("messages", larger_folder)[columns])
+    assert set(scored.n_trained) == {len(expected_rows("lines", larger_folder))}
+    assert (scored.is_anomaly == (scored.score >= 0.5)).all() and scored.score.mean() < 0.4
+    unusual = (scored.internet == 0) & (scored[list(CHANNELS[:4])].sum(axis=1) > 20)
+    assert unusual.sum() >= 20 and scored.score[unusual].mean() >= 1.8 * scored.score[~unusual].mean()

@@ -3,14 +3,25 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import KMeansModel
 
-from cdrwatch.jobs import training
+from cdrwatch.jobs import promotion, training
 from cdrwatch.operators import districts, kmeans, lloyd
 from cdrwatch.operators.distance import DistanceModel
 from cdrwatch.plans import clustering, clustering_sql, live, steps
-from cdrwatch.plans.inputs import HOLDOUT_START_MS
+from cdrwatch.plans.inputs import Inputs
 from cdrwatch.schema import CHANNELS, POINT
-from tests.helpers import assert_same_rows, brute_force_nearest, expected_rows, plain_kmeans_cost, run_sql
+from cdrwatch.sources.mllib import write_mllib_model
+from tests.helpers import (
+    HOLDOUT_START_MS,
+    assert_same_rows,
+    brute_force_nearest,
+    expected_rows,
+    plain_kmeans_cost,
+    run_sql,
+    write_tables,
+)
+from tests.odd_tables import build
 
 POINT = list(POINT)
 ALLOWED_COST_RATIO = 1.25
@@ -180,3 +191,60 @@ def test_refining_resumes_from_its_last_iteration(spark, odd, tmp_path, monkeypa
 def test_large_districts_are_fitted_across_tasks_with_the_same_result(odd, odd_folder, max_task_points):
     fitted = districts.fit_per_district(odd.points(), odd.table("grid_squares"), max_task_points=max_task_points)
     assert_same_rows(fitted, run_sql(clustering_sql.KMEANS_PER_DISTRICT, odd_folder))
+
+
+def test_every_row_shapes_a_fit_of_six_features_under_any_partitioning(spark, largest_folder):
+    values = expected_rows("records", largest_folder)[list(CHANNELS)]
+    scaled, points = (values - values.mean()) / values.std(ddof=0), Inputs(spark, largest_folder).points()
+    fit, again = (kmeans.fit_kmeans(points.repartition(n), 12, CHANNELS, standardise=True) for n in (4, 7))
+    assert fit.n_rows == len(values) > 100_000 and fit.has_settled(kmeans.TIGHT_ROWS_TOLERANCE)
+    assert_good_fit(scaled, fit.model.centres, 12)
+    np.testing.assert_allclose(again.model.centres, fit.model.centres, atol=1e-6)
+
+
+def test_rows_make_up_for_a_grid_that_cannot_be_refined(odd, monkeypatch):
+    monkeypatch.setattr(kmeans, "GRID_BINS_PER_E", 1)
+    monkeypatch.setattr(kmeans, "MAX_GRID_CELLS", 1)
+    assert kmeans.fit_kmeans(odd.points(), 20).has_settled(kmeans.TIGHT_ROWS_TOLERANCE)
+
+
+def test_a_candidate_is_tried_on_the_newest_file_alone(spark, sample_folder):
+    lines = expected_rows("lines", sample_folder)
+    newest = lines.file_name == lines.file_name.max()
+    trials = clustering.promote_retrained_model(spark, sample_folder).toPandas().set_index("role")
+    for trial in trials.itertuples():
+        errors = brute_force_nearest(lines[newest][POINT], np.stack(trial.centres))[1]
+        assert (trial.n_holdout, trial.n_flagged) == (newest.sum(), (errors > trial.threshold).sum())
+        assert trial.holdout_cost == pytest.approx(errors.sum())
+        assert trial.chosen == (trial.Index == trials.holdout_cost.idxmin())
+    centres = np.stack(trials.centres["candidate"])
+    assert_good_fit(lines[~newest][POINT], centres, 100)
+    assert trials.threshold["candidate"] == brute_force_nearest(lines[~newest][POINT], centres)[1].max()
+
+
+def test_only_a_better_candidate_is_registered_and_only_once(spark, tmp_path):
+    tables = build()
+    tables["model_centres"] = [(name, no, total + 1e4, hour) for name, no, total, hour in tables["model_centres"]]
+    inputs = Inputs(spark, write_tables(tmp_path, tables))
+    before = set(inputs.load_registry().models)
+
+    def promote(k):
+        return promotion.promote_if_better(inputs.table("cdr_lines"), inputs, f"{tmp_path}/rejects", k)[1]
+
+    better, repeated, worse = promote(20), promote(20), promote(1)
+    assert (better.chosen, repeated.chosen, worse.chosen) == (True, False, False)
+    registry = inputs.load_registry()
+    assert set(registry.models) == before | {better.name} and registry.newest_first()[0] == better.name
+    assert registry[better.name].threshold == better.model.threshold
+
+
+def test_mllib_loads_exported_models(spark, odd, tmp_path):
+    write_mllib_model(spark, odd.model, f"{tmp_path}/exported")
+    np.testing.assert_array_equal(KMeansModel.load(f"{tmp_path}/exported").clusterCenters(), odd.model.centres)
+    points = expected_rows("records", odd.folder)[POINT]
+    for name, rows in clustering.export_kmeans_models(spark, odd.folder).toPandas().groupby("model_name"):
+        stored = odd.registry[name]
+        np.testing.assert_array_equal(rows.sort_values("centre_no")[["centre_total", "centre_hour"]], stored.centres)
+        assert rows.n_assigned.sum() == rows.n_records.max() == len(points)
+        assert set(rows.threshold) == {stored.threshold}
+        assert rows.wssse.unique() == pytest.approx([brute_force_nearest(points, stored.centres)[1].sum()])

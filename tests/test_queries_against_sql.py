@@ -37,4 +37,5 @@ def test_without_rows(spark, empty_folder, name):
     if sql_of(name):
         assert_same_rows(rows, run_sql(sql_of(name), empty_folder))
     else:
-        assert rows.num_rows == {"kmeans_elbow": 5, "forest_fit": 1}.get(name, 0)
+        n_centres = run_sql("SELECT * FROM model_centres", empty_folder).num_rows
+        assert rows.num_rows == {"kmeans_elbow": 5, "forest_fit": 1, "export_kmeans_models": n_centres}.get(name, 0)
