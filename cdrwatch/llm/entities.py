@@ -17,7 +17,8 @@ PATTERNS = {
     for kind, pattern in {
         "secret": rf"""(?i:{SECRET_NAMES})["']?\s{{0,3}}[=:]\s{{0,3}}"""
         r"""(?:["'](?P<value>[^\s"']{6,256})["']|(?=[\w+/-]{0,255}[0-9])(?P<value>[\w+/-]{8,256}))""",
-        "key": r"\b(?:AKIA|gh[pousr]_|sk-|xox[abp]-)(?=[\w-]{0,255}[0-9])(?P<value>[0-9A-Za-z][\w-]{15,255})",
+        "key": r"\bA[KS]IA(?P<value>[0-9A-Z]{16})\b"
+        r"|\b(?:gh[pousr]_|xox[abp]-|sk-(?=[\w-]{0,255}[0-9]))(?P<value>[0-9A-Za-z][\w-]{15,255})",
         "email": r"(?<![\w.%+-])[.%+-]*+(?P<value>\w[\w.%+-]{0,127}+@(?:[\w-]{1,63}+\.){1,8}\p{L}{2,24})",
         "iban": r"\b(?P<value>[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9]{1,3})?)\b",
         "ipv6": r"(?<![\w:])(?P<value>(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4})(?![\w:])",
@@ -36,7 +37,7 @@ NAME = regex.compile(
 CAPITALISED_WORD = regex.compile(rf"\b{CAPITALISED}\b")
 
 # A text that holds none of this holds no entity. The pattern also suits Arrow, which tries it on whole batches.
-TRIGGER = rf"[0-9@=:]|\p{{Lu}}\p{{Ll}}+ \p{{Lu}}|(?:{TITLES})\. \p{{Lu}}"
+TRIGGER = rf"[0-9@=:]|A[KS]IA|gh[pousr]_|xox[abp]-|\p{{Lu}}\p{{Ll}}+ \p{{Lu}}|(?:{TITLES})\. \p{{Lu}}"
 
 # Endings that show a surname's gender. They stay, so that relatives keep one stem.
 GENDERED_ENDING = regex.compile(r"(?<=\p{L}{2})(?:[оеё]ва?|ина?|[сц]к(?:ий|ая)|sk[ia]|ov[aá]?|ο[ςυ]|ης?|ας?)$")
