@@ -163,10 +163,10 @@ def scan_licenses(
     its template's words that it holds. A long template needs `min_coverage`, a short notice all its words. Of equally
     good matches, the first license by name wins. Null and empty texts have none; repeated rows are scanned one by one.
     """
-    index = docs.sparkSession.sparkContext.broadcast(TemplateIndex(templates or standard_templates(), min_coverage))
+    index = TemplateIndex(templates or standard_templates(), min_coverage)
 
     def scan(texts: pa.Array) -> list[list[dict]]:
-        return [index.value.scan(each) for each in objects(texts)]
+        return [index.scan(each) for each in objects(texts)]
 
     matched = docs.withColumn("matches", text_function(lambda: scan, MATCHES)(whole_text(text).cast("binary")))
     return matched.withColumn("licenses", F.array_sort(F.array_distinct("matches.license")))

@@ -221,11 +221,11 @@ def link_fingerprints(
     """`source, target` edges that connect distinct, stored `node` fingerprints just as all their links would."""
     if not 0 <= max_distance < BITS:
         raise ValueError(f"The distance must be from 0 to {BITS - 1} bits, not {max_distance}")
-    estimates = nodes.sparkSession.sparkContext.broadcast(CandidateEstimates.gather(nodes, max_distance, n_partitions))
+    estimates = CandidateEstimates.gather(nodes, max_distance, n_partitions)
 
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _entries(batch["node"].to_numpy(), estimates.value)
+            yield from _entries(batch["node"].to_numpy(), estimates)
 
     entries = nodes.select("node").mapInArrow(enter, "bucket bigint, node bigint, listed boolean, probes boolean")
     return compare_in_tiles(
