@@ -28,13 +28,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def token_digests(docs: DataFrame) -> DataFrame:
-    """Encode and decode each document, and keep what it takes to compare both results with another tokenizer's."""
+def token_digests(docs: DataFrame, *more: str) -> DataFrame:
+    """Encode and decode each document. Keeps digests of both results, and any `more` columns of `round_trip`."""
     return pieces.round_trip(docs, PieceModel.load(TOKENIZER)).select(
         "doc_id",
         (F.length("packed_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        *more,
     )
 
 

@@ -33,7 +33,8 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark):
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))
-    assert result.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"] and result.collect() == []
+    assert result.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "packed_ids"]
+    assert result.collect() == []
 
 
 @pytest.mark.parametrize("query", [queries.filter_urls, queries.judge_quality, queries.mix_sources])
