@@ -1,10 +1,16 @@
-"""From raw documents to training tokens, in five stages that each hand a stored table to the next."""
+"""From raw documents to training tokens, in five stages that each hand a stored table to the next.
+
+Run it as `python corpus_pipeline.py DATA_DIR OUTPUT`, or the same through spark-submit.
+"""
+
+import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdrwatch.llm import mixing, pii, quality, queries, simhash
 from cdrwatch.llm.columns import pack
+from cdrwatch.session import build_session
 from cdrwatch.sources.scratch import materialise
 
 
@@ -35,8 +41,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row, copies included, its token count and the digests of its ids and decoded text. Null is empty."""
-    return queries.token_digests(docs)
+    """Give each row, copies included, its token ids, and digests of them and of their decoded text. Null is empty."""
+    return queries.token_digests(docs, "packed_ids")
 
 
 STAGES = [
@@ -54,3 +60,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialise(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn a folder's documents.parquet into training tokens.")
+    parser.add_argument("data_dir")
+    parser.add_argument("output", help="a new Parquet table")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.data_dir).write.parquet(arguments.output)
