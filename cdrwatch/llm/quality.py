@@ -1,7 +1,8 @@
 """Quality rules for single documents, and verdicts on the hosts that keep breaking them.
 
 A host's failure rate is shrunk towards that of all hosts with a beta prior that is fitted to the corpus, so three
-bad documents don't condemn a small host, and three thousand do condemn a large one. Only DataFrame functions run.
+bad documents don't condemn a small host, and three thousand do condemn a large one. The verdict on the host then
+decides how strictly its documents are held to the rules. Only DataFrame functions run.
 """
 
 from dataclasses import dataclass
@@ -15,6 +16,7 @@ from cdrwatch.sources.scratch import materialise
 
 SYMBOL = "[#*$%&|<>]"
 SIGNALS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
+TRUSTED, WATCHED, REJECTED = "trusted", "watched", "rejected"
 
 # A prior counts as this many documents at least and at most.
 PRIOR_STRENGTHS = (2.0, 1_000.0)
@@ -22,15 +24,16 @@ PRIOR_STRENGTHS = (2.0, 1_000.0)
 
 @dataclass(frozen=True)
 class Rules:
-    """The two base rules reject a document by themselves. The others only count against its host."""
+    """The two base rules reject a document by themselves. What the others cost it depends on its host."""
 
     min_words: int = 20
     max_repeat_percent: int = 30
     window_words: int = 8
     max_symbols_per_word: float = 0.1
-    max_dup_line_share: float = 0.3
+    max_dup_line_share: float = 0.5
     mean_word_lengths: tuple[float, float] = (3.0, 10.0)
-    max_host_failure_rate: float = 0.5
+    trusted_below_rate: float = 0.05
+    rejected_above_rate: float = 0.5
     host_margin_deviations: float = 2.0
 
     def base(self) -> dict[str, Column]:
@@ -117,32 +120,37 @@ def fit_prior(hosts: DataFrame) -> tuple[float, float]:
 
 
 def host_verdicts(hosts: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """Add the shrunk `host_failure_rate` and `host_rejected` to stored `n_docs, n_failed` rows.
+    """Add the shrunk `host_failure_rate` and `host_verdict` to stored `n_docs, n_failed` rows.
 
-    A host is rejected if its rate exceeds the limit by the given number of posterior standard deviations.
+    A host is trusted or rejected if its rate clears that limit by the given number of posterior standard
+    deviations. Any other is watched.
     """
     alpha, beta = fit_prior(hosts)
     evidence = F.col("n_docs") + alpha + beta
     rate = (F.col("n_failed") + alpha) / evidence
     margin = rules.host_margin_deviations * F.sqrt(F.greatest(rate * (1 - rate), F.lit(0.0)) / (evidence + 1))
-    return hosts.withColumns(
-        {"host_failure_rate": F.round(rate, 9), "host_rejected": rate - margin > rules.max_host_failure_rate}
+    verdict = (
+        F.when(rate - margin > rules.rejected_above_rate, REJECTED)
+        .when(rate + margin < rules.trusted_below_rate, TRUSTED)
+        .otherwise(WATCHED)
     )
+    return hosts.withColumns({"host_failure_rate": F.round(rate, 9), "host_verdict": verdict})
 
 
 def judge_by_host(checked: DataFrame, rules: Rules = Rules(), host: str = "source") -> DataFrame:
-    """Add `host_failure_rate`, `host_rejected` and `kept` to the result of `check_documents`.
+    """Add `host_failure_rate`, `host_verdict` and `kept` to the result of `check_documents`.
 
-    A document is kept unless it fails a base rule or its host is rejected. A null host is no host: its documents
-    get a null rate and stand alone. Repeated rows each count. The rows are stored once, so that their texts aren't
-    measured twice; leave out the columns that you don't need.
+    A trusted host's documents need pass only the base rules, a watched host's must pass all, and a rejected host's
+    all go. A null host is no host: its documents get a null rate and are watched. Repeated rows each count. The rows
+    are stored once, so that their texts aren't measured twice; leave out the columns that you don't need.
     """
     rows = materialise(pack(checked, host=digest(column(host).cast("string"))))
-    failures = F.count_if(F.size("row.failed_rules") > 0).alias("n_failed")
-    hosts = materialise(rows.where("host IS NOT NULL").groupBy("host").agg(F.count("*").alias("n_docs"), failures))
-    judged = join_lookup(rows, host_verdicts(hosts, rules), ["host"], "left").fillna({"host_rejected": False})
-    decided = judged.withColumn("kept", ~F.col("row.base_failed") & ~F.col("host_rejected"))
-    return unpack(decided, "host_failure_rate", "host_rejected", "kept")
+    failed, verdict = F.size("row.failed_rules") > 0, F.col("host_verdict")
+    counts = F.count("*").alias("n_docs"), F.count_if(failed).alias("n_failed")
+    hosts = materialise(rows.where("host IS NOT NULL").groupBy("host").agg(*counts))
+    judged = join_lookup(rows, host_verdicts(hosts, rules), ["host"], "left").fillna({"host_verdict": WATCHED})
+    kept = F.when(verdict == TRUSTED, ~F.col("row.base_failed")).otherwise((verdict == WATCHED) & ~failed)
+    return unpack(judged.withColumn("kept", kept), "host_failure_rate", "host_verdict", "kept")
 
 
 def keep_good_documents(docs: DataFrame, rules: Rules = Rules(), text: str = "text", host: str = "source") -> DataFrame:

@@ -62,7 +62,7 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = quality.check_documents(read_table(spark, data_dir, "documents").select("doc_id", "source", "text"))
     base = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
     judged = quality.judge_by_host(checked.drop("text"))
-    return judged.select("doc_id", *base, "kept", "failed_rules", "host_failure_rate", "host_rejected")
+    return judged.select("doc_id", *base, "kept", "failed_rules", "host_failure_rate", "host_verdict")
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:

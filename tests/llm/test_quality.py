@@ -37,17 +37,26 @@ def test_the_query_matches_sql(spark, larger_folder):
     expected = run_sql(queries_sql.QUALITY_SIGNALS, larger_folder)
     judged = queries.judge_quality(spark, larger_folder)
     assert_same_rows(judged.select(*expected.column_names), expected)
-    assert judged.where("kept = base_failed").isEmpty()
+    assert judged.where("kept AND base_failed").isEmpty()
 
 
-def test_a_host_is_rejected_only_on_enough_evidence(spark):
+def test_the_query_drops_what_is_labelled_junk_and_keeps_the_rest(spark, largest_folder):
+    labels = queries.read_table(spark, largest_folder, "labels")
+    judged = queries.judge_quality(spark, largest_folder).where("NOT base_failed").join(labels, "doc_id")
+    shares_kept = dict(judged.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect())
+    assert shares_kept[0] < 0.05 and shares_kept[1] > 0.998
+
+
+def test_a_host_is_trusted_or_rejected_only_on_enough_evidence(spark):
     spam = " ".join(f"{word}$$$" for word in split_words(prose(0)))
     hosts = {f"site{no}": (40, 2 + no % 5) for no in range(20)} | {"farm": (300, 270), "tiny": (3, 2), None: (90, 89)}
+    hosts |= {"journal": (400, 2), "new": (5, 0)}
     rows = [(host, spam if no < n_bad else prose(no)) for host, (n, n_bad) in hosts.items() for no in range(n)]
     docs = documents(spark, ((no, text, host) for no, (host, text) in enumerate(rows)))
     judged = quality.judge_by_host(quality.check_documents(docs)).collect()
-    assert {row.source for row in judged if not row.kept} == {"farm"}
-    assert not any(row.kept for row in judged if row.source == "farm")
+    decided = {(row.source, row.host_verdict) for row in judged if row.host_verdict != quality.WATCHED}
+    assert decided == {("farm", quality.REJECTED), ("journal", quality.TRUSTED)}
+    assert all(row.kept == (row.source == "journal" or (row.source != "farm" and row.text != spam)) for row in judged)
     rates = {row.source: row.host_failure_rate for row in judged}
     assert rates[None] is None and 0.15 < rates["tiny"] < 0.6 and rates["farm"] == pytest.approx(0.9, abs=0.02)
 
