@@ -15,7 +15,7 @@ from cdrwatch.sources.scratch import materialise
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail a base rule, null and empty ones among them, and those of rejected sources."""
+    """Drop the documents that the rules and their source's verdict reject, null and empty ones among them."""
     return quality.keep_good_documents(docs)
 
 
