@@ -236,9 +236,11 @@ def link_fingerprints(
 def group_fingerprints(prints: DataFrame, max_distance: int = 3, **search) -> DataFrame:
     """Add `component_id` to `id, node, ...` rows. Copies become one node first, however many they are."""
     prints = materialise(prints)
-    nodes = materialise(prints.groupBy("node").agg(F.min("id").alias("first_id")))
+    nodes = materialise(prints.groupBy("node").agg(F.min("id").alias("first_id"), F.count("*").alias("copies")))
     groups = lowest_ids(nodes, link_fingerprints(nodes, max_distance, **search))
-    return join_lookup(prints, materialise(groups.select("node", "component_id")), ["node"])
+    # Most rows name their own component, and need no lookup.
+    shared = materialise(groups.where("copies > 1 OR NOT component_id <=> first_id").select("node", "component_id"))
+    return join_lookup(prints, shared, ["node"], "left").withColumn("component_id", F.coalesce("component_id", "id"))
 
 
 def near_duplicate_groups(
