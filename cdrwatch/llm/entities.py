@@ -10,17 +10,32 @@ TITLES = "Mr|Mrs|Ms|Dr|Prof|Mme|Mlle|Sra|Srta|Sr|Herr|Frau|Monsieur|Madame|Seño
 SECRET_NAMES = "token|secret|password|passwd|(?:api|access|secret|private)[_-]?key"
 OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 CAPITALISED = r"(?:\p{Lu}['’]|Ma?c)?\p{Lu}\p{Ll}{1,40}(?:-\p{Lu}\p{Ll}{1,40})?"
+NAME_WORD = rf"(?:{CAPITALISED}|\p{{Lu}}{{3,40}})"
+PARTICLE = "(?:(?:v[ao]n(?: de[nr])?|de(?: l(?:a|os|as))?|del|du|di|da|bin) )?"
+
+# The words that make a name a street: after it in English, before it in French and Spanish, joined to it in German.
+STREET_AFTER = "Street|Road|Avenue|Lane|Drive|Boulevard"
+STREET_BEFORE = "[Rr]ue|[Aa]venue|[Bb]oulevard|[Cc]alle|[Aa]venida"
+STREET_JOINED = "straße|strasse|gasse|allee"
+STREET_NAME = rf"{CAPITALISED}(?: {CAPITALISED}){{0,2}}"
+HOUSE = "[1-9][0-9]{0,4}[A-Za-z]?"
 
 # The group `value` is what gets replaced. Where matches overlap, the kind that is listed first wins.
 PATTERNS = {
     kind: regex.compile(pattern)
     for kind, pattern in {
         "secret": rf"""(?i:{SECRET_NAMES})["']?\s{{0,3}}[=:]\s{{0,3}}"""
-        r"""(?:["'](?P<value>[^\s"']{6,256})["']|(?=[\w+/-]{0,255}[0-9])(?P<value>[\w+/-]{8,256}))""",
+        r"""(?:["'](?P<value>[^\s"']{6,256})["']|(?=[\w+/-]{0,255}[0-9])(?P<value>[\w+/-]{8,256}))"""
+        r"|://[^\s/:@]{1,64}:(?P<value>[^\s/@]{1,256})@",
+        # Key blocks and signed tokens have any length, so each match takes a piece and the next goes on from its end.
+        "key_block": r"(?:PRIVATE KEY-----|\G(?!\A))(?:\r?\n|\\n)?"
+        r"(?P<value>[A-Za-z0-9+/]{16,256}|[A-Za-z0-9+/]{1,15}(?==*(?:\r?\n|\\n)?-----END))",
+        "web_token": r"(?:\beyJ[\w-]{8,512}+\.(?=eyJ)|\G(?!\A)(?:\.(?=[\w-]{16}))?)(?P<value>[\w-]{1,256})",
         "key": r"\bA[KS]IA(?P<value>[0-9A-Z]{16})\b"
         r"|\b(?:gh[pousr]_|xox[abp]-|sk-(?=[\w-]{0,255}[0-9]))(?P<value>[0-9A-Za-z][\w-]{15,255})",
         "email": r"(?<![\w.%+-])[.%+-]*+(?P<value>\w[\w.%+-]{0,127}+@(?:[\w-]{1,63}+\.){1,8}\p{L}{2,24})",
         "iban": r"\b(?P<value>[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9]{1,3})?)\b",
+        "mac": r"(?<![\w:-])(?P<value>[0-9A-Fa-f]{2}([:-])(?:[0-9A-Fa-f]{2}\2){4}[0-9A-Fa-f]{2})(?![:-]?\w)",
         "ipv6": r"(?<![\w:])(?P<value>(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4})(?![\w:])",
         "ipv4": rf"(?<![0-9]\.?)(?P<value>(?:{OCTET}\.){{3}}{OCTET})(?!\.?[0-9])",
         "card": r"(?<!\w|[0-9]\.)(?P<value>[0-9]{4}([ -]?)[0-9]{4}\2[0-9]{4}\2[0-9]{4}"
@@ -29,21 +44,38 @@ PATTERNS = {
         "phone": r"(?:(?<![\w+])(?:\+?1[ .-]?)?(?P<value>(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4})"
         r"|(?<![\w+])\+(?:[17]|[0-9]{2,3}(?=[ .(-])|[0-9]{2})[ .-]?"
         r"(?P<value>\(?[0-9](?:[ .()-]{0,2}[0-9]){6,11}))(?![0-9])",
+        "street": rf"\b(?P<value>{HOUSE} {STREET_NAME} (?:{STREET_AFTER})"
+        rf"|{HOUSE},? (?:{STREET_BEFORE}) {PARTICLE}{STREET_NAME}"
+        rf"|(?:(?:{STREET_BEFORE}) {PARTICLE}{STREET_NAME},?|{CAPITALISED}(?:{STREET_JOINED})) {HOUSE})\b",
     }.items()
 }
 NAME = regex.compile(
-    rf"\b(?:(?P<title>{TITLES})\.? )?(?P<first>{CAPITALISED})(?:(?: \p{{Lu}}\.)? (?P<second>{CAPITALISED}))?\b"
+    rf"\b(?:(?P<title>{TITLES})\.? {PARTICLE})?(?P<first>{NAME_WORD})"
+    rf"(?:(?: \p{{Lu}}\.)? {PARTICLE}(?P<second>{NAME_WORD}))?\b"
 )
-CAPITALISED_WORD = regex.compile(rf"\b{CAPITALISED}\b")
+POSSIBLE_NAME = regex.compile(rf"\b{NAME_WORD}\b")
+# What stays of an address, so that its stand-in still reads as one.
+STREET_WORD = regex.compile(rf"(?i)(\b(?:{STREET_BEFORE}) {PARTICLE}|(?:\b(?:{STREET_AFTER})|{STREET_JOINED})\b)")
 
 # A text that holds none of this holds no entity. The pattern also suits Arrow, which tries it on whole batches.
-TRIGGER = rf"[0-9@=:]|A[KS]IA|gh[pousr]_|xox[abp]-|\p{{Lu}}\p{{Ll}}+ \p{{Lu}}|(?:{TITLES})\. \p{{Lu}}"
+TRIGGER = (
+    r"[0-9@=:]|A[KS]IA|gh[pousr]_|xox[abp]-|PRIVATE KEY|eyJ"
+    rf"|(?:\p{{Lu}}\p{{Ll}}+|(?:{TITLES})\.) {PARTICLE}\p{{Lu}}"
+)
+
+# A quick look for what a kind can't do without spares most texts its slower pattern.
+SIGNS = {
+    "key_block": regex.compile("PRIVATE KEY-----"),
+    "web_token": regex.compile("eyJ"),
+    "email": regex.compile("@"),
+    "street": regex.compile(f"{STREET_AFTER}|(?:{STREET_BEFORE}|{STREET_JOINED}) "),
+}
 
 # Endings that show a surname's gender. They stay, so that relatives keep one stem.
-GENDERED_ENDING = regex.compile(r"(?<=\p{L}{2})(?:[оеё]ва?|ина?|[сц]к(?:ий|ая)|sk[ia]|ov[aá]?|ο[ςυ]|ης?|ας?)$")
+GENDERED_ENDING = regex.compile(r"(?i)(?<=\p{L}{2})(?:[оеё]ва?|ина?|[сц]к(?:ий|ая)|sk[ia]|ov[aá]?|ο[ςυ]|ης?|ας?)$")
 
 # Kinds whose punctuation is only layout: with or without it, a value is the same.
-LAYOUT_FREE = frozenset({"phone", "card", "ssn", "iban"})
+LAYOUT_FREE = frozenset({"phone", "card", "ssn", "iban", "mac"})
 
 
 class Mention(NamedTuple):
@@ -76,7 +108,10 @@ CHECKS = {
     "ipv6": _is_ipv6,
     # A mistyped card number still identifies its owner, so sixteen digits need no valid check digit.
     "card": lambda value: len(value) == 16 or (value[0] == "3" and luhn_remainder(value) == 0),
+    "mac": lambda value: any(map(str.isdigit, value)),
     "secret": lambda value: any(map(str.isalnum, value)),
+    "key_block": lambda value: any(map(str.isalnum, value)),
+    "web_token": lambda value: any(map(str.isalnum, value)),
 }
 
 
@@ -87,7 +122,7 @@ def _mention(text: str, start: int, end: int, kind: str) -> Mention:
 
 def _formatted_values(text: str) -> Iterator[Mention]:
     for kind, pattern in PATTERNS.items():
-        if kind != "email" or "@" in text:
+        if kind not in SIGNS or SIGNS[kind].search(text):
             for match in pattern.finditer(text):
                 found = _mention(text, *match.span("value"), kind)
                 if kind not in CHECKS or CHECKS[kind](found.value):
@@ -100,13 +135,13 @@ def _names(text: str, given_names: Collection[str]) -> Iterator[Mention]:
     for match in NAME.finditer(text, overlapped=True):
         title, first, second = match.group("title", "first", "second")
         if first in given_names and (title or second not in (None, first)):
-            kinds[first] = "given_name"
+            kinds[first.lower()] = "given_name"
             if second:
-                kinds[second] = "given_name" if second in given_names else "surname"
+                kinds[second.lower()] = "given_name" if second in given_names else "surname"
         elif title:
-            kinds |= dict.fromkeys(filter(None, (first, second)), "surname")
-    for match in CAPITALISED_WORD.finditer(text) if kinds else ():
-        if kind := kinds.get(match[0]):
+            kinds |= {name.lower(): "surname" for name in (first, second) if name}
+    for match in POSSIBLE_NAME.finditer(text) if kinds else ():
+        if kind := kinds.get(match[0].lower()):
             ending = GENDERED_ENDING.search(match[0]) if kind == "surname" else None
             yield _mention(text, match.start(), match.start() + ending.start() if ending else match.end(), kind)
 

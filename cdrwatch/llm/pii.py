@@ -1,10 +1,12 @@
 """Replacing personal data with stand-ins, consistently over a whole corpus.
 
-E-mail addresses, phone, card, account and social security numbers, IP addresses, secrets and the names of persons
-are replaced by keyed values of the same kind, script, gender and format. A first pass lists the corpus's entities.
-Joins then check each proposed stand-in against all real values and all other stand-ins, and those that collide
-propose again. So one entity has one stand-in everywhere, two entities never share one, and none is another's real
-value. Given names are the exception to the last: they are swapped within their list, and a surname tells them apart.
+Street, e-mail, IP and hardware addresses, phone, card, account and social security numbers, passwords, keys, signed
+tokens and the names of persons are replaced by keyed values of the same kind, script, gender and format.
+
+A first pass lists the corpus's entities. Joins then check each proposed stand-in against all real values and all other
+stand-ins, and those that collide propose again. So one entity has one stand-in everywhere, two entities never share
+one, and none is another's real value. Given names are the exception to the last: they are swapped within their list,
+and a surname tells them apart.
 """
 
 import itertools

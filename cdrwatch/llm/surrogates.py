@@ -2,11 +2,12 @@
 
 import hmac
 import random
+import re
 import string
 import unicodedata
 from collections.abc import Mapping, Sequence
 
-from cdrwatch.llm.entities import iban_remainder, luhn_remainder
+from cdrwatch.llm.entities import STREET_WORD, iban_remainder, luhn_remainder
 
 # A character is replaced by another of its group, so scripts and the rhythm of a word survive.
 VOWELS = ("aeiou", "аеиоуыэюя", "αεηιουω")
@@ -50,7 +51,11 @@ def _same_format(kind: str, value: str, draw: random.Random) -> str:
     if kind == "iban":
         account = _scramble(value[4:], draw)
         return f"{value[:2]}{98 - iban_remainder(f'{value[:2]}00{account}'):02}{account}"
-    is_hex = kind == "ipv6" or (kind == "secret" and set(value) <= set(string.hexdigits))
+    if kind == "street":
+        parts = STREET_WORD.split(value)
+        parts[::2] = (_scramble(part, draw) for part in parts[::2])
+        return re.sub(r"\b0", str(draw.randint(1, 9)), "".join(parts))
+    is_hex = kind in ("ipv6", "mac") or (kind == "secret" and set(value) <= set(string.hexdigits))
     return _scramble(value, draw, HEX_GROUPS if is_hex else GROUPS)
 
 
@@ -85,7 +90,7 @@ class Surrogates:
 def in_layout_of(mention: str, kind: str, surrogate: str) -> str:
     """Write a stand-in with the punctuation and capitals of the mention that it replaces."""
     if kind == "given_name":
-        return surrogate.title()
+        return surrogate.upper() if mention.isupper() else surrogate.title()
     supply = filter(str.isalnum, surrogate)
 
     def replace(old: str) -> str:
