@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cdrwatch.llm.columns import WORD, column, digest, let, pack, unpack, whole_text, words
+from cdrwatch.llm.columns import WORD, ascii_lower, column, digest, let, pack, unpack, whole_text, words
 from cdrwatch.operators.joins import join_lookup
 from cdrwatch.sources.scratch import materialise
 
@@ -18,6 +18,10 @@ SYMBOL = "[#*$%&|<>]"
 SIGNALS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 TRUSTED, WATCHED, REJECTED = "trusted", "watched", "rejected"
 
+URL_HOST = r"://(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*?)\.?(?:[/?#:]|\z)"
+# A domain has two labels, or three where a country sells names under one of these. A numeric address has no domain.
+DOMAIN = r"(?<![^.])[^.]++\.(?:(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|[^.0-9][^.\]]*+)\z"
+
 # A prior counts as this many documents at least and at most.
 PRIOR_STRENGTHS = (2.0, 1_000.0)
 
@@ -105,6 +109,13 @@ def check_documents(docs: DataFrame, rules: Rules = Rules(), text: str = "text")
     return unpack(measured.withColumns(verdicts), *SIGNALS, *verdicts)
 
 
+def domain_of(host: Column) -> Column:
+    """An address's domain, which all its subdomains share; null if it has no host. Other values stay as they are."""
+    name = ascii_lower(F.regexp_extract(host, URL_HOST, 1))
+    domain = F.coalesce(F.regexp_substr(name, F.lit(DOMAIN)), F.nullif(name, F.lit("")))
+    return F.when(host.contains("://"), domain).otherwise(host)
+
+
 def fit_prior(hosts: DataFrame) -> tuple[float, float]:
     """The beta prior's (alpha, beta) for `n_docs, n_failed` rows, by the method of moments.
 
@@ -141,10 +152,11 @@ def judge_by_host(checked: DataFrame, rules: Rules = Rules(), host: str = "sourc
     """Add `host_failure_rate`, `host_verdict` and `kept` to the result of `check_documents`.
 
     A trusted host's documents need pass only the base rules, a watched host's must pass all, and a rejected host's
-    all go. A null host is no host: its documents get a null rate and are watched. Repeated rows each count. The rows
-    are stored once, so that their texts aren't measured twice; leave out the columns that you don't need.
+    all go. The `host` column holds names or addresses, and addresses are judged together by `domain_of`. A null host
+    is no host: its documents get a null rate and are watched. Repeated rows each count. The rows are stored once,
+    so that their texts aren't measured twice; leave out the columns that you don't need.
     """
-    rows = materialise(pack(checked, host=digest(column(host).cast("string"))))
+    rows = materialise(pack(checked, host=digest(domain_of(column(host).cast("string")))))
     failed, verdict = F.size("row.failed_rules") > 0, F.col("host_verdict")
     counts = F.count("*").alias("n_docs"), F.count_if(failed).alias("n_failed")
     hosts = materialise(rows.where("host IS NOT NULL").groupBy("host").agg(*counts))

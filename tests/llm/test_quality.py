@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cdrwatch.llm import quality, queries, queries_sql
 from tests.helpers import assert_same_rows
@@ -61,6 +62,27 @@ def test_a_host_is_trusted_or_rejected_only_on_enough_evidence(spark):
     assert rates[None] is None and 0.15 < rates["tiny"] < 0.6 and rates["farm"] == pytest.approx(0.9, abs=0.02)
 
 
+def test_addresses_belong_to_their_domains(spark):
+    domains = {
+        "https://jo:x@A.b.Example.COM.:8080/a.b?c=d.e": "example.com",
+        "http://shop.example.co.uk#a.b": "example.co.uk",
+        "http://192.0.2.7/a": "192.0.2.7",
+        "http://[::ffff:192.0.2.7]:80": "[::ffff:192.0.2.7]",
+        "http://intranet": "intranet",
+        "file:///a.b": None,
+        "Books.a.b": "Books.a.b",
+        None: None,
+    }
+    addresses = table(spark, zip(domains), "url string")
+    assert dict(addresses.select("url", quality.domain_of(F.col("url"))).collect()) == domains
+
+
+def test_a_farm_cannot_hide_behind_its_subdomains(spark):
+    rows = [(no, prose(no), f"https://site{no % 10}.example/{no}") for no in range(300)]
+    rows += [(no, "buy now" if no % 10 else prose(no), f"http://n{no}.farm.example/") for no in range(300, 500)]
+    assert set(by_id(quality.keep_good_documents(documents(spark, rows)))) == set(range(300))
+
+
 def test_the_prior_recovers_the_distribution_of_rates(spark):
     rng = np.random.default_rng(0)
     sizes = rng.integers(5, 200, 4_000)
