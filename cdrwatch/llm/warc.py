@@ -2,7 +2,8 @@
 
 A record that is larger than a segment continues in further records, which may lie in other files. The reader groups
 those by their origin's identifier, orders them by segment number, checks that none is missing and that their lengths
-add up to the declared total, and only then removes the chunked transfer framing. Only segments are shuffled.
+add up to the declared total, and only then removes the chunked transfer framing. Of compressed archives,
+only segments are shuffled.
 """
 
 import gzip
@@ -164,6 +165,20 @@ def _finish(record: Record, n_segments: int = 1) -> tuple:
     return *names, fields.get("warc-refers-to"), payload, payload_digest, n_segments, problem
 
 
+def _origin(record: Record) -> str | None:
+    """The identifier of the record that a sound segment is part of; None for all else."""
+    if record.problem or record.number("warc-segment-number") is None:
+        return None
+    continues = record.fields.get("warc-type") == "continuation"
+    return record.fields.get("warc-segment-origin-id" if continues else "warc-record-id") or None
+
+
+def _finish_alone(record: Record) -> tuple:
+    """A record without an origin. If it is a segment all the same, nothing tells which others belong with it."""
+    is_segment = "warc-segment-number" in record.fields or record.fields.get("warc-type") == "continuation"
+    return _finish(record._replace(problem=record.problem or "segment can't be placed") if is_segment else record)
+
+
 def _reassemble(origin: str, segments: Iterator[tuple]) -> tuple:
     """Join one record's segments, which arrive in order of number. Of segments with the same number, one counts."""
     parts = {number: Record(json.loads(fields), block) for _, number, fields, block in segments}
@@ -180,13 +195,20 @@ def _reassemble(origin: str, segments: Iterator[tuple]) -> tuple:
 def _archive_pieces(spark: SparkSession, path: str) -> DataFrame:
     """The `archive, piece` bytes of all archives, each archive in order and within one task.
 
-    A compressed archive can't be split, so Spark streams it in pieces whatever its size. A plain one is read whole.
+    A compressed archive can't be split, so Spark streams it in pieces whatever its size. A plain one is split with no
+    regard to its records, so its lines are brought together again by a sort, which spills where they are many.
     """
-    compressed = spark.read.text(path, lineSep=BLANK_LINE.decode(), pathGlobFilter="*.warc.gz").select(
-        "_metadata.file_path", F.concat(F.col("value").cast("binary"), F.lit(BLANK_LINE))
-    )
-    plain = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc").select("path", "content")
-    return compressed.union(plain).toDF("archive", "piece")
+
+    def pieces(pattern: str, end: bytes) -> DataFrame:
+        return spark.read.text(path, lineSep=end.decode(), pathGlobFilter=pattern).select(
+            F.col("_metadata.file_path").alias("archive"),
+            F.concat(F.col("value").cast("binary"), F.lit(end)).alias("piece"),
+            F.col("_metadata.file_block_start").alias("block"),
+        )
+
+    lines = pieces("*.warc", b"\n").withColumn("line", F.monotonically_increasing_id())
+    plain = lines.repartition("archive").sortWithinPartitions("archive", "block", "line").drop("line")
+    return pieces("*.warc.gz", BLANK_LINE).union(plain).drop("block")
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -200,18 +222,17 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     def records(rows: Iterator[tuple], segmented: bool) -> Iterator[Record]:
         for _, archive in itertools.groupby(rows, itemgetter(0)):
             for record in warc_records.read_records(piece for _, piece in archive):
-                if segmented == (record.number("warc-segment-number") is not None and not record.problem):
+                if segmented == (_origin(record) is not None):
                     yield record
 
     def segments(rows: Iterator[tuple]) -> Iterator[tuple]:
         for record in records(rows, True):
-            origin = record.fields.get("warc-segment-origin-id") or record.fields.get("warc-record-id")
-            yield origin, record.number("warc-segment-number"), json.dumps(record.fields), record.block
+            yield _origin(record), record.number("warc-segment-number"), json.dumps(record.fields), record.block
 
     def reassembled(rows: Iterator[tuple]) -> Iterator[tuple]:
         return itertools.starmap(_reassemble, itertools.groupby(rows, itemgetter(0)))
 
-    whole = _map_rows(pieces, lambda rows: map(_finish, records(rows, False)), RECORDS)
+    whole = _map_rows(pieces, lambda rows: map(_finish_alone, records(rows, False)), RECORDS)
     ordered = _map_rows(pieces, segments, SEGMENTS).repartition("origin").sortWithinPartitions("origin", "number")
     return whole.union(_map_rows(ordered, reassembled, RECORDS))
 
