@@ -1,6 +1,8 @@
 """Finding personal data in one text."""
 
 import ipaddress
+import itertools
+import math
 from collections.abc import Collection, Iterator
 from typing import NamedTuple
 
@@ -25,14 +27,16 @@ PATTERNS = {
     kind: regex.compile(pattern)
     for kind, pattern in {
         "secret": rf"""(?i:{SECRET_NAMES})["']?\s{{0,3}}[=:]\s{{0,3}}"""
-        r"""(?:["'](?P<value>[^\s"']{6,256})["']|(?=[\w+/-]{0,255}[0-9])(?P<value>[\w+/-]{8,256}))"""
-        r"|://[^\s/:@]{1,64}:(?P<value>[^\s/@]{1,256})@",
+        r"""(?:["'](?P<value>[^\s"']{6,}+)["']|(?=[\w+/-]*?[0-9])(?P<value>[\w+/-]{8,}+))"""
+        r"|://[^\s/:@]++:(?P<value>[^\s/@]++)@",
         # Key blocks and signed tokens have any length, so each match takes a piece and the next goes on from its end.
         "key_block": r"(?:PRIVATE KEY-----|\G(?!\A))(?:\r?\n|\\n)?"
         r"(?P<value>[A-Za-z0-9+/]{16,256}|[A-Za-z0-9+/]{1,15}(?==*(?:\r?\n|\\n)?-----END))",
         "web_token": r"(?:\beyJ[\w-]{8,512}+\.(?=eyJ)|\G(?!\A)(?:\.(?=[\w-]{16}))?)(?P<value>[\w-]{1,256})",
+        # Only the first `sk-` of a word looks for a digit, so that a word full of them is still read once.
         "key": r"\bA[KS]IA(?P<value>[0-9A-Z]{16})\b"
-        r"|\b(?:gh[pousr]_|xox[abp]-|sk-(?=[\w-]{0,255}[0-9]))(?P<value>[0-9A-Za-z][\w-]{15,255})",
+        r"|\b(?:gh[pousr]_|xox[abp]-|sk-(?=[0-9A-Za-z])(?<!\bsk-(?=[0-9A-Za-z])[\w-]*?sk-)(?=[\w-]*?[0-9]))"
+        r"(?P<value>[0-9A-Za-z][\w-]{15,}+)",
         "email": r"(?<![\w.%+-])[.%+-]*+(?P<value>\w[\w.%+-]{0,127}+@(?:[\w-]{1,63}+\.){1,8}\p{L}{2,24})",
         "iban": r"\b(?P<value>[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9]{1,3})?)\b",
         "mac": r"(?<![\w:-])(?P<value>[0-9A-Fa-f]{2}([:-])(?:[0-9A-Fa-f]{2}\2){4}[0-9A-Fa-f]{2})(?![:-]?\w)",
@@ -77,6 +81,10 @@ GENDERED_ENDING = regex.compile(r"(?i)(?<=\p{L}{2})(?:[оеё]ва?|ина?|[с
 # Kinds whose punctuation is only layout: with or without it, a value is the same.
 LAYOUT_FREE = frozenset({"phone", "card", "ssn", "iban", "mac"})
 
+# Kinds that are matched to their ends however long they are, and then cut into entities of a bounded size.
+ANY_LENGTH = frozenset({"secret", "key"})
+PIECE_CHARS = 256
+
 
 class Mention(NamedTuple):
     """A place in a text, and the spelling-independent `value` that all mentions of its entity share."""
@@ -110,6 +118,7 @@ CHECKS = {
     "card": lambda value: len(value) == 16 or (value[0] == "3" and luhn_remainder(value) == 0),
     "mac": lambda value: any(map(str.isdigit, value)),
     "secret": lambda value: any(map(str.isalnum, value)),
+    "key": lambda value: any(map(str.isalnum, value)),
     "key_block": lambda value: any(map(str.isalnum, value)),
     "web_token": lambda value: any(map(str.isalnum, value)),
 }
@@ -120,13 +129,20 @@ def _mention(text: str, start: int, end: int, kind: str) -> Mention:
     return Mention(start, end, kind, "".join(character.lower()[0] for character in kept))
 
 
+def _pieces(start: int, end: int, kind: str) -> Iterator[tuple[int, int]]:
+    """Spans that cover a value. They are of even length, as a short last one would have few possible stand-ins."""
+    count = math.ceil((end - start) / PIECE_CHARS) if kind in ANY_LENGTH else 1
+    return itertools.pairwise(start + (end - start) * piece // count for piece in range(count + 1))
+
+
 def _formatted_values(text: str) -> Iterator[Mention]:
     for kind, pattern in PATTERNS.items():
         if kind not in SIGNS or SIGNS[kind].search(text):
             for match in pattern.finditer(text):
-                found = _mention(text, *match.span("value"), kind)
-                if kind not in CHECKS or CHECKS[kind](found.value):
-                    yield found
+                for start, end in _pieces(*match.span("value"), kind):
+                    found = _mention(text, start, end, kind)
+                    if kind not in CHECKS or CHECKS[kind](found.value):
+                        yield found
 
 
 def _names(text: str, given_names: Collection[str]) -> Iterator[Mention]:

@@ -28,7 +28,7 @@ from cdrwatch.operators.joins import join_lookup
 from cdrwatch.sources.scratch import materialise
 
 ENTITY = ["kind", "value"]
-# A value has some hundred characters at most, so this also bounds the bytes of a broadcast.
+# Long values come in pieces of some hundred characters at most, so this also bounds the bytes of a broadcast.
 MAX_BROADCAST_ENTITIES = 50_000
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 
@@ -112,7 +112,8 @@ def replace_personal_data(
     Positions count code points from 0, and no real value is returned. Give a secret `key` to get the same stand-ins
     in other corpora too; without one it is derived from this corpus's entities, so reruns agree. A text without
     entities, null included, stays as it is. Ids may be null or repeated; they only spread copies of a text over tasks.
-    Names are found in scripts that have capitals, after a title or one of `given_names`.
+    Names are found in scripts that have capitals, after a title or one of `given_names`. A secret or key of any
+    length is replaced to its end; a long one is listed as several adjoining replacements.
     """
     names = frozenset(name for pool in given_names.values() for name in pool)
     rows = pack(docs, text=whole_text(text), row_key=F.xxhash64(column(doc_id), whole_text(text)))
