@@ -59,25 +59,36 @@ def winnow(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return hashes[places], places
 
 
-def align(template: Sequence[str], words: Sequence[str], diagonals: range) -> Alignment:
-    """The best local alignment in which a word's index less its template word's index stays in `diagonals`."""
-    best = empty = Alignment(0, 0, 0, 0)
-    above = {}
+def align(template: Sequence[str], words: Sequence[str], diagonals: range, stretch: range) -> list[Alignment]:
+    """The local alignments in a `stretch` of the words that no better one overlaps, in order.
+
+    A word's index less its template word's index stays in `diagonals`.
+    """
+    empty = Alignment(0, 0, 0, 0)
+    above, ending_at = {}, {}
     for i, wanted in enumerate(template):
         row = {}
-        for j in range(max(i + diagonals.start, 0), min(i + diagonals.stop, len(words))):
+        for j in range(max(i + diagonals.start, stretch.start), min(i + diagonals.stop, stretch.stop)):
             before = above.get(j - 1, empty)
             if words[j] == wanted:
                 first = before.first_word if before.score else j
                 row[j] = Alignment(before.score + MATCH, before.matched_words + 1, first, j)
-                best = max(best, row[j], key=lambda found: found.score)
+                if row[j].score > ending_at.get(j, empty).score:
+                    ending_at[j] = row[j]
                 continue
             steps = ((before, MISMATCH), (above.get(j, empty), GAP), (row.get(j - 1, empty), GAP))
             source, cost = max(steps, key=lambda step: step[0].score + step[1])
             if source.score + cost > 0:
                 row[j] = source._replace(score=source.score + cost)
         above = row
-    return best
+
+    overlapped, peaks = set(), []
+    for found in sorted(ending_at.values(), key=lambda found: (-found.score, found.last_word)):
+        span = range(found.first_word, found.last_word + 1)
+        if overlapped.isdisjoint(span):
+            peaks.append(found)
+        overlapped.update(span)
+    return sorted(peaks, key=lambda found: found.first_word)
 
 
 class Template:
@@ -110,6 +121,15 @@ class TemplateIndex:
     def _needed_coverage(self, template: Template) -> float:
         return 1.0 if len(template.words) <= NOTICE_WORDS else self.min_coverage
 
+    def _votes(self, template: Template) -> float:
+        return len(template.hashes) * self._needed_coverage(template) / 2
+
+    def _runs(self, template: Template, hits: np.ndarray) -> list[np.ndarray]:
+        """Sorted hits, cut where their diagonals lie far apart, less the runs with too few distinct fingerprints."""
+        gaps = np.diff(hits[:, 0]) > min(MAX_DIAGONAL_GAP_CHARS, template.word_ends[-1] // 2)
+        runs = np.split(hits, np.flatnonzero(gaps) + 1)
+        return [run for run in runs if len(run) and len(set(run[:, 1].tolist())) >= self._votes(template)]
+
     def _candidates(self, text: bytes) -> Iterator[tuple[Template, np.ndarray]]:
         """Runs of `diagonal, place in the template` hits that hold enough of their template's fingerprints."""
         hashes, places = winnow(text)
@@ -120,12 +140,31 @@ class TemplateIndex:
                 hits[number].append((place - template_place, template_place))
         for number, found in hits.items():
             template = self.templates[number]
-            votes = len(template.hashes) * self._needed_coverage(template) / 2
-            if len(found) >= votes:
-                found = np.array(sorted(found))
-                gaps = np.diff(found[:, 0]) > min(MAX_DIAGONAL_GAP_CHARS, template.word_ends[-1] // 2)
-                runs = np.split(found, np.flatnonzero(gaps) + 1)
-                yield from ((template, run) for run in runs if len(set(run[:, 1].tolist())) >= votes)
+            if len(found) >= self._votes(template):
+                yield from ((template, run) for run in self._runs(template, np.array(sorted(found))))
+
+    def _copies(
+        self, template: Template, run: np.ndarray, words: Sequence[str], word_ends: np.ndarray
+    ) -> Iterator[Alignment]:
+        """Every copy of the template in a run. Phrases that recur in a template chain neighbouring copies into one.
+
+        A copy can hide a poorer one beside it, so the hits between the copies found are aligned again.
+        """
+        band, needed = min(BAND_WORDS, len(template.words) // 2), self._needed_coverage(template) * len(template.words)
+        pending = [(run, range(len(words)))]
+        while pending:
+            hits, stretch = pending.pop()
+            in_text = word_ends.searchsorted(hits.sum(axis=1), "right")
+            offsets = in_text - template.word_ends.searchsorted(hits[:, 1], "right")
+            peaks = align(template.words, words, range(offsets.min() - band, offsets.max() + band + 1), stretch)
+            if not (copies := [found for found in peaks if found.matched_words >= needed]):
+                continue
+            yield from copies
+            starts = [stretch.start, *(found.last_word + 1 for found in copies)]
+            for start, stop in zip(starts, [*(found.first_word for found in copies), stretch.stop]):
+                if stop - start >= needed:
+                    between = hits[(start <= in_text) & (in_text < stop)]
+                    pending += ((rest, range(start, stop)) for rest in self._runs(template, between))
 
     def scan(self, text: bytes) -> list[dict]:
         """The matches in a text, in order. Where they overlap, the one that explains the words best stays."""
@@ -134,14 +173,11 @@ class TemplateIndex:
         tokens = list(WORD.finditer(text.decode()))
         words = [token[0].lower() for token in tokens]
         word_ends = np.cumsum([len(word) for word in words])
-        aligned = []
-        for template, hits in candidates:
-            in_text = word_ends.searchsorted(hits.sum(axis=1), "right")
-            offsets = in_text - template.word_ends.searchsorted(hits[:, 1], "right")
-            band = min(BAND_WORDS, len(template.words) // 2)
-            found = align(template.words, words, range(offsets.min() - band, offsets.max() + band + 1))
-            if found.matched_words >= self._needed_coverage(template) * len(template.words):
-                aligned.append((found.matched_words - len(template.words) + found.score, found, template))
+        aligned = [
+            (found.matched_words - len(template.words) + found.score, found, template)
+            for template, run in candidates
+            for found in self._copies(template, run, words, word_ends)
+        ]
 
         claimed, matches = np.zeros(len(words), bool), []
         for _, found, template in sorted(aligned, key=lambda match: (-match[0], match[2].license_id, match[1])):

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from cdrwatch.llm import licenses, queries
-from cdrwatch.llm.license_templates import BSD_TWO_CLAUSES, MIT, standard_templates
+from cdrwatch.llm.license_templates import APACHE_HEADER, BSD_TWO_CLAUSES, MIT, standard_templates
 from tests.llm.helpers import by_id, numbered, prose, stored_rows, with_clashes
 
 INDEX = licenses.TemplateIndex(standard_templates(), 0.5)
@@ -44,6 +44,23 @@ def test_a_notice_needs_all_its_words_and_each_occurrence_is_reported():
     assert [match[0] for match in scan(f"{BSD_TWO_CLAUSES} or {MIT}")] == ["BSD-2-Clause", "MIT"]
 
 
+@pytest.mark.parametrize("license_id", ["MIT", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause"])
+@pytest.mark.parametrize("words_between", [0, 6, 90])
+def test_each_of_ten_consecutive_copies_is_reported(license_id, words_between):
+    text = standard_templates()[license_id][0]
+    notices = "".join(f"{prose(no, words_between)}\n{text}\n" for no in range(10))
+    assert scan(notices) == [(license_id, text.rstrip("."), 1.0)] * 10
+
+
+@pytest.mark.parametrize("text", [MIT, APACHE_HEADER], ids=["MIT", "Apache-2.0"])
+def test_partial_copies_between_whole_ones_are_reported(text):
+    words = licenses.WORD.findall(text)
+    part = len(words) * 3 // 5
+    copies = [words, words[-part:], words, words[:part], words]
+    found = scan(" | ".join(map(" ".join, copies)))
+    assert [match[1:] for match in found] == [(" ".join(copy), len(copy) / len(words)) for copy in copies]
+
+
 def test_odd_rows(spark):
     docs = with_clashes(numbered(spark, [None, "", "日本語", f"{prose(1, 300_000)} {MIT}"]))
     rows = licenses.scan_licenses(docs.union(docs).selectExpr("*", "1 AS matches")).orderBy("doc_id").collect()
