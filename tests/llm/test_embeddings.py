@@ -38,6 +38,18 @@ def test_deep_trees_find_nearly_all_pairs_at_the_threshold_and_none_below(spark)
     assert (n_links <= expected).all() and n_links.sum() >= 0.99 * expected.sum() > 1_000
 
 
+@pytest.mark.parametrize("n_outliers", [0, 300])
+def test_deep_trees_over_clustered_vectors_reach_the_recall(spark, n_outliers):
+    rng = np.random.default_rng(2)
+    centre, offsets = np.eye(256)[0], unit(rng.standard_normal((1_500, 256)))
+    # Any two vectors have a cosine of about 0.85, and the two of a pair about 0.932.
+    pairs = [np.sqrt(0.082) * offsets + np.sqrt(0.068) * unit(rng.standard_normal((1_500, 256))) for _ in range(2)]
+    vectors = np.vstack([np.sqrt(0.85) * centre + np.vstack(pairs), rng.standard_normal((n_outliers, 256))])
+    labels = np.zeros(len(vectors), int)
+    n_links, expected = search(spark, vectors, labels, Forest(leaf_rows=32))[0], brute_force(vectors, labels)[0]
+    assert (n_links <= expected).all() and n_links.sum() >= 0.998 * expected.sum() > 1_000
+
+
 def test_a_crowd_of_near_and_exact_copies_is_counted_exactly_across_tiles(spark):
     rng = np.random.default_rng(1)
     centres = unit(rng.standard_normal((2, 32)))
