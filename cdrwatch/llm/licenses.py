@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cdrwatch.llm.batches import objects, text_function
 from cdrwatch.llm.columns import whole_text
-from cdrwatch.llm.license_templates import standard_templates
+from cdrwatch.llm.license_templates import OPENINGS, standard_templates
 
 GRAM_CHARS, WINDOW_GRAMS = 8, 4
 SHORTEST_RUN = GRAM_CHARS + WINDOW_GRAMS - 1
@@ -39,6 +39,7 @@ MATCHES = "array<struct<license: string, start: int, end: int, matched_words: in
 class Alignment(NamedTuple):
     score: int
     matched_words: int
+    opening_words: int
     first_word: int
     last_word: int
 
@@ -59,12 +60,15 @@ def winnow(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return hashes[places], places
 
 
-def align(template: Sequence[str], words: Sequence[str], diagonals: range, stretch: range) -> list[Alignment]:
+def align(
+    template: Sequence[str], opening: int, words: Sequence[str], diagonals: range, stretch: range
+) -> list[Alignment]:
     """The local alignments in a `stretch` of the words that no better one overlaps, in order.
 
-    A word's index less its template word's index stays in `diagonals`.
+    A word's index less its template word's index stays in `diagonals`. Matches among the template's first `opening`
+    words are also counted apart.
     """
-    empty = Alignment(0, 0, 0, 0)
+    empty = Alignment(0, 0, 0, 0, 0)
     above, ending_at = {}, {}
     for i, wanted in enumerate(template):
         row = {}
@@ -72,7 +76,8 @@ def align(template: Sequence[str], words: Sequence[str], diagonals: range, stret
             before = above.get(j - 1, empty)
             if words[j] == wanted:
                 first = before.first_word if before.score else j
-                row[j] = Alignment(before.score + MATCH, before.matched_words + 1, first, j)
+                in_opening = before.opening_words + (i < opening)
+                row[j] = Alignment(before.score + MATCH, before.matched_words + 1, in_opening, first, j)
                 if row[j].score > ending_at.get(j, empty).score:
                     ending_at[j] = row[j]
                 continue
@@ -99,6 +104,8 @@ class Template:
         self.hashes, self.places = winnow(text.encode())
         if not len(self.hashes):
             raise ValueError(f"A template of {license_id} has fewer than {SHORTEST_RUN} letters and digits")
+        self.opening_words = len(WORD.findall(OPENINGS.get(text, text)))
+        self.opening_hashes = len(winnow(OPENINGS.get(text, text).encode())[0])
 
 
 class TemplateIndex:
@@ -122,7 +129,7 @@ class TemplateIndex:
         return 1.0 if len(template.words) <= NOTICE_WORDS else self.min_coverage
 
     def _votes(self, template: Template) -> float:
-        return len(template.hashes) * self._needed_coverage(template) / 2
+        return template.opening_hashes * self._needed_coverage(template) / 2
 
     def _runs(self, template: Template, hits: np.ndarray) -> list[np.ndarray]:
         """Sorted hits, cut where their diagonals lie far apart, less the runs with too few distinct fingerprints."""
@@ -150,14 +157,16 @@ class TemplateIndex:
 
         A copy can hide a poorer one beside it, so the hits between the copies found are aligned again.
         """
-        band, needed = min(BAND_WORDS, len(template.words) // 2), self._needed_coverage(template) * len(template.words)
+        band = min(BAND_WORDS, len(template.words) // 2)
+        needed = self._needed_coverage(template) * template.opening_words
         pending = [(run, range(len(words)))]
         while pending:
             hits, stretch = pending.pop()
             in_text = word_ends.searchsorted(hits.sum(axis=1), "right")
             offsets = in_text - template.word_ends.searchsorted(hits[:, 1], "right")
-            peaks = align(template.words, words, range(offsets.min() - band, offsets.max() + band + 1), stretch)
-            if not (copies := [found for found in peaks if found.matched_words >= needed]):
+            diagonals = range(offsets.min() - band, offsets.max() + band + 1)
+            peaks = align(template.words, template.opening_words, words, diagonals, stretch)
+            if not (copies := [found for found in peaks if found.opening_words >= needed]):
                 continue
             yield from copies
             starts = [stretch.start, *(found.last_word + 1 for found in copies)]
@@ -198,6 +207,7 @@ def scan_licenses(
     A match has its license, its `start` and `end` in code points from 0, and the number and the share (`coverage`) of
     its template's words that it holds. A long template needs `min_coverage`, a short notice all its words. Of equally
     good matches, the first license by name wins. Null and empty texts have none; repeated rows are scanned one by one.
+    The BSD, ISC and Unlicense texts need `min_coverage` of their opening, and report their coverage of the whole text.
     """
     index = TemplateIndex(templates or standard_templates(), min_coverage)
 

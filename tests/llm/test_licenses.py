@@ -61,6 +61,25 @@ def test_partial_copies_between_whole_ones_are_reported(text):
     assert [match[1:] for match in found] == [(" ".join(copy), len(copy) / len(words)) for copy in copies]
 
 
+@pytest.mark.parametrize(
+    "license_id, opening_ends, ends",
+    [
+        ("ISC", "AND FITNESS", "PERFORMANCE OF THIS SOFTWARE"),
+        ("BSD-2-Clause", "with the distribution", "POSSIBILITY OF SUCH DAMAGE"),
+        ("BSD-3-Clause", "written permission", "POSSIBILITY OF SUCH DAMAGE"),
+        ("Unlicense", "by any means", "unlicense.org"),
+    ],
+)
+def test_short_licenses_are_matched_to_their_ends_and_their_openings_count_as_a_part(license_id, opening_ends, ends):
+    whole = standard_templates()[license_id][0].rstrip("./")
+    opening, rest = whole.split(f"{opening_ends}.")
+    opening += opening_ends
+    assert whole.endswith(ends) and scan(f"{prose(1)} {whole} {prose(2)}") == [(license_id, whole, 1.0)]
+    share = len(licenses.WORD.findall(opening)) / len(licenses.WORD.findall(whole))
+    assert scan(f"{opening} {prose(2)} " * 10) == [(license_id, opening, share)] * 10 and share < 0.6
+    assert license_id not in [match[0] for match in scan(rest)]
+
+
 def test_odd_rows(spark):
     docs = with_clashes(numbered(spark, [None, "", "日本語", f"{prose(1, 300_000)} {MIT}"]))
     rows = licenses.scan_licenses(docs.union(docs).selectExpr("*", "1 AS matches")).orderBy("doc_id").collect()
