@@ -1,51 +1,13 @@
-"""Connected components by repeated contraction, with DataFrame operations only."""
+"""Naming each connected component by its least id."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cdrwatch.operators.components import connected_components
 from cdrwatch.operators.joins import join_lookup
 from cdrwatch.sources.scratch import materialise
 
 
-def _simple(edges: DataFrame) -> DataFrame:
-    """Each edge once, without loops and null ends."""
-    ends = edges.where("source != target")
-    return ends.selectExpr("least(source, target) AS source", "greatest(source, target) AS target").distinct()
-
-
-def _leaders(edges: DataFrame, order: int) -> DataFrame:
-    """For each node, the first among itself and its neighbours in a random order of all nodes."""
-    pairs = edges.selectExpr("stack(4, source, source, source, target, target, source, target, target) AS (node, near)")
-    return pairs.groupBy("node").agg(F.expr(f"min_by(near, xxhash64({order}, near)) AS component"))
-
-
-def _relabel(rows: DataFrame, name: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in the column `name` by their labels, where they have one."""
-    renamed = labels.selectExpr(f"node AS {name}", "component AS label")
-    return join_lookup(rows, renamed, [name], "left").withColumn(name, F.coalesce("label", name)).drop("label")
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Label the nodes of `source, target` edges as `node, component`, a component being one of its nodes.
-
-    Nodes are values of a fixed width. Each step merges every node into its leader, which shrinks the graph by a
-    constant factor on average however long its chains are. An order serves two steps, because two steps in the
-    same order collapse a star of any size. Joins salt their frequent keys, so a giant component is no hot key.
-    """
-    edges = materialise(_simple(edges))
-    steps = []
-    while not edges.isEmpty():
-        steps.append(materialise(_leaders(edges, len(steps) // 2)))
-        edges = materialise(_simple(_relabel(_relabel(edges, "source", steps[-1]), "target", steps[-1])))
-    if not steps:
-        return edges.selectExpr("source AS node", "target AS component")
-
-    labels = steps.pop()
-    for step in reversed(steps):
-        labels = materialise(_relabel(step, "component", labels).select("node", "component"))
-    return labels
-
-
 def lowest_ids(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add `component_id` to unique `node, first_id` rows: the least `first_id` that the edges lead to."""
     labels = connected_components(edges)

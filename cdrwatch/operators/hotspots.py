@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from cdrwatch.functions.clock import floor_time_sql
 from cdrwatch.functions.sql import list_sql, named, struct_sql
-from cdrwatch.operators.components import MAX_TASK_EDGES, connected_components
+from cdrwatch.operators.components import connected_components
 from cdrwatch.schema import SLOT_MS
 from cdrwatch.sources.scratch import materialise
 
@@ -15,7 +15,7 @@ CELL = ["x", "y", "slot"]
 FORWARD_STEPS = [step for step in itertools.product((-1, 0, 1), repeat=len(CELL)) if step > (0, 0, 0)]
 
 
-def hotspots(scored: DataFrame, grid: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
+def hotspots(scored: DataFrame, grid: DataFrame) -> DataFrame:
     """The maximal sets of flagged records linked by steps of at most 1 in grid column, row and 10-minute slot.
 
     Records are first reduced to cells, so a cell has at most 26 edges however many records it holds.
@@ -39,7 +39,7 @@ def hotspots(scored: DataFrame, grid: DataFrame, max_task_edges: int = MAX_TASK_
     neighbours = [struct_sql(x=f"x + {dx}", y=f"y + {dy}", slot=f"slot + {dt}") for dx, dy, dt in FORWARD_STEPS]
     probes = cells.selectExpr("node AS source", f"inline(array({list_sql(neighbours)}))")
     edges = probes.join(cells.withColumnRenamed("node", "target"), CELL)
-    labelled = cells.join(connected_components(edges, max_task_edges), "node", "left")
+    labelled = cells.join(connected_components(edges), "node", "left")
     return (
         parts.join(labelled, CELL)
         .groupBy(*named(hotspot="coalesce(component, node)"))

@@ -9,6 +9,7 @@ from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 
 from cdrwatch.operators import contrast, sampling
+from cdrwatch.operators import components
 from cdrwatch.operators.components import connected_components
 from cdrwatch.operators.hotspots import hotspots
 from cdrwatch.operators.joins import join_lookup
@@ -16,7 +17,7 @@ from cdrwatch.operators.numbering import number_rows
 from cdrwatch.operators.quantiles import exact_quantiles
 from cdrwatch.plans import live, live_sql, review_sql
 from cdrwatch.schema import CHANNELS
-from cdrwatch.sources.scratch import collect_bounded
+from cdrwatch.sources.scratch import collect_bounded, materialise
 from cdrwatch.streaming import feed
 from tests.helpers import assert_same_rows, run_sql, session_settings
 
@@ -87,18 +88,30 @@ def test_quantiles_are_exact_for_crowded_and_repeated_values(spark):
     assert exact_quantiles(spark.createDataFrame(table), "x", levels, "group") == expected
 
 
-@pytest.mark.parametrize("max_task_edges", [0, 200, 10_000])
-def test_components_of_a_long_chain_a_star_and_pairs(spark, max_task_edges):
+def test_components_of_a_long_chain_a_star_and_pairs(spark):
     order = np.random.default_rng(2).permutation(1_000)
     chain, star, pairs = order[:600], order[600:900], order[900:].reshape(-1, 2)
     edges = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star[1:]), *pairs, *pairs[:, ::-1]]
     frame = spark.createDataFrame(pa.table(dict(zip(["source", "target"], np.array(edges).T))))
-    found = connected_components(frame, max_task_edges).toPandas().groupby("component").node.apply(sorted)
+    found = connected_components(frame).toPandas().groupby("component").node.apply(sorted)
     assert sorted(found) == sorted(sorted(members) for members in [chain, star, *pairs])
 
 
+def test_no_task_is_handed_a_whole_graph(spark, monkeypatch):
+    plans = []
+
+    def recorded(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return materialise(rows)
+
+    monkeypatch.setattr(components, "materialise", recorded)
+    labels = recorded(connected_components(spark.range(40).selectExpr("id AS source", "id div 4 AS target")))
+    assert labels.count() == 40 and labels.select("component").distinct().count() == 1
+    assert not any("SinglePartition" in plan or "InArrow" in plan for plan in plans)
+
+
 def test_hotspots_by_contraction_alone(odd, odd_folder):
-    found = hotspots(odd.scored(), odd.table("grid_squares"), max_task_edges=0)
+    found = hotspots(odd.scored(), odd.table("grid_squares"))
     assert_same_rows(found, run_sql(review_sql.ANOMALY_HOTSPOTS, odd_folder))
 
 
