@@ -1,9 +1,9 @@
 """Cutting a column's range into intervals, and locating values among the cuts."""
 
+import json
 from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +12,6 @@ from cdrwatch.functions.numbers import log_bin
 from cdrwatch.functions.sql import double_sql, list_sql, named
 
 MAX_COMPARED_CUTS = 32
-# Bucketizer stays in the JVM but is sent its cuts one call at a time, which takes seconds for thousands.
-MAX_BUCKETIZER_CUTS = 1_000
 # The histogram behind the cuts has this many bins for each interval and factor of e, down to values of this size.
 BINS_PER_INTERVAL = 0.5
 MIN_BINS_PER_E = 256
@@ -40,6 +38,14 @@ def quantile_cuts(rows: DataFrame, columns: Sequence[str], intervals: int) -> di
     return {name: cuts(place) for place, name in enumerate(columns)}
 
 
+def _bucketizer(value: str, cuts: np.ndarray) -> Bucketizer:
+    """PySpark would send the JVM one split per call, which takes seconds for thousands; as JSON they take one."""
+    bucketizer = Bucketizer(inputCol=value, outputCol="_bucket")
+    splits = json.dumps(["-Inf", *np.nextafter(cuts, np.inf).tolist(), "Inf"])
+    bucketizer._java_obj.setSplits(bucketizer._java_obj.splits().jsonDecode(splits))
+    return bucketizer
+
+
 def with_interval(rows: DataFrame, value: str, cuts: np.ndarray, name: str) -> DataFrame:
     """Add `name`: how many of the finite, distinct, ascending `cuts` lie below the value.
 
@@ -47,14 +53,5 @@ def with_interval(rows: DataFrame, value: str, cuts: np.ndarray, name: str) -> D
     """
     if len(cuts) <= MAX_COMPARED_CUTS:
         return rows.withColumn(name, F.expr(" + ".join(["0", *(f"int({value} > {double_sql(cut)})" for cut in cuts)])))
-    if len(cuts) <= MAX_BUCKETIZER_CUTS:
-        splits = [-np.inf, *np.nextafter(cuts, np.inf), np.inf]
-        bucketed = Bucketizer(splits=splits, inputCol=value, outputCol="_bucket").transform(rows)
-        return bucketed.withColumn(name, F.expr("int(_bucket)")).drop("_bucket")
-
-    @F.arrow_udf("int")
-    def locate(values: pa.Array) -> pa.Array:
-        places = cuts.searchsorted(values.to_numpy(zero_copy_only=False))
-        return pa.array(places, pa.int32(), mask=values.is_null().to_numpy(zero_copy_only=False))
-
-    return rows.withColumn(name, locate(value))
+    bucketed = _bucketizer(value, cuts).transform(rows)
+    return bucketed.withColumn(name, F.expr("int(_bucket)")).drop("_bucket")

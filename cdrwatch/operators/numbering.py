@@ -1,6 +1,7 @@
 """Gapless row numbers without sending all rows through one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,7 @@ from cdrwatch.sources.scratch import materialise
 
 # monotonically_increasing_id() is documented to hold a row's place in its partition in these low bits.
 PLACE_BITS = 33
+_RANGE_NO = f"int(shiftright(_place, {PLACE_BITS}))"
 
 
 class Numbered(NamedTuple):
@@ -18,6 +20,17 @@ class Numbered(NamedTuple):
     n_rows: int
 
 
+def _in_ranges(rows: DataFrame, order: Sequence[Column | str], path: str | None = None) -> DataFrame:
+    ordered = rows.orderBy(*order) if order else rows
+    return materialise(ordered.withColumn("_place", F.monotonically_increasing_id()), path)
+
+
+def _totals_before(ordered: DataFrame, amount: str) -> list[int]:
+    """The summed amounts before each range, followed by that of all ranges."""
+    sums = dict(ordered.groupBy(F.expr(_RANGE_NO)).agg(F.expr(f"sum({amount})")).collect())
+    return list(accumulate((sums.get(number, 0) for number in range(max(sums, default=-1) + 1)), initial=0))
+
+
 def number_rows(
     rows: DataFrame, order: Sequence[Column | str], name: str = "row_no", start: int = 0, path: str | None = None
 ) -> Numbered:
@@ -25,13 +38,18 @@ def number_rows(
 
     The rows are range-sorted and written once, to `path` or a scratch folder, so that every later
     read sees the same ranges. Each range is then offset by the sizes of those before it.
+    Without an order, the rows are numbered as they come and nothing is shuffled.
     """
-    ordered = materialise(rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()), path)
-    range_no = f"int(shiftright(_place, {PLACE_BITS}))"
-    sizes = dict(ordered.groupBy(F.expr(range_no)).count().collect())
-    shifts, following = [], start
-    for number in range(max(sizes, default=-1) + 1):
-        shifts.append(following - (number << PLACE_BITS))
-        following += sizes.get(number, 0)
-    numbered = ordered.withColumn(name, F.expr(f"_place + {array_sql(shifts, 'bigint')}[{range_no}]"))
-    return Numbered(numbered.drop("_place"), following - start)
+    ordered = _in_ranges(rows, order, path)
+    before = _totals_before(ordered, "1L")
+    shifts = [start + total - (number << PLACE_BITS) for number, total in enumerate(before)]
+    numbered = ordered.withColumn(name, F.expr(f"_place + {array_sql(shifts, 'bigint')}[{_RANGE_NO}]"))
+    return Numbered(numbered.drop("_place"), before[-1])
+
+
+def with_total_before(rows: DataFrame, order: Sequence[Column | str], amount: str, name: str) -> DataFrame:
+    """Add `name`, the sum of the whole number `amount` over all earlier rows. A window sees only one range."""
+    ordered = _in_ranges(rows, order)
+    earlier_ranges = f"{array_sql(_totals_before(ordered, amount), 'bigint')}[{_RANGE_NO}]"
+    own_range = f"sum({amount}) OVER (PARTITION BY {_RANGE_NO} ORDER BY _place) - {amount}"
+    return ordered.withColumn(name, F.expr(f"{earlier_ranges} + {own_range}")).drop("_place")

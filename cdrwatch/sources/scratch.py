@@ -5,7 +5,8 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -49,6 +50,13 @@ def materialise(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialise_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The same with the number of rows, which the write itself counts."""
+    written = Observation()
+    stored = materialise(rows.observe(written, F.expr("count(*) AS n_rows")))
+    return stored, written.get["n_rows"]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows cached for the block. Their lineage stays, so lost partitions are recomputed."""
