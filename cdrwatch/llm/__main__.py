@@ -19,7 +19,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     commands = parser.add_subparsers(dest="query", required=True, metavar="QUERY")
     for name, function in QUERIES.items():
         command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
-        command.add_argument("data_dir", help="the folder with documents.parquet, pages.parquet or embeddings.parquet")
+        command.add_argument("data_dir", help="the folder with the table that the query reads, as <name>.parquet")
         command.add_argument("output", help="a new Parquet table")
     arguments = parser.parse_args(argv)
     QUERIES[arguments.query](build_session(), arguments.data_dir).write.parquet(arguments.output)

@@ -5,8 +5,22 @@ import itertools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdrwatch.llm import embeddings, licenses, mixing, pieces, pii, quality, simhash, url_filters, warc
+from cdrwatch.llm import (
+    conversations,
+    embeddings,
+    licenses,
+    mixing,
+    pieces,
+    pii,
+    quality,
+    simhash,
+    url_filters,
+    warc,
+    whitening,
+)
+from cdrwatch.llm.extraction import BlockClassifier, labelled_blocks
 from cdrwatch.llm.language import LanguageModel
+from cdrwatch.llm.page_layouts import labelled_pages
 from cdrwatch.llm.piece_model import PieceModel
 from cdrwatch.sources.scratch import scratch_folder
 
@@ -102,3 +116,21 @@ def replace_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text with stand-ins for its personal data, and where they are."""
     replaced = pii.replace_personal_data(read_table(spark, data_dir, "documents"))
     return replaced.select("doc_id", "text", F.size("replacements").cast("long").alias("n_replaced"), "replacements")
+
+
+def extract_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article as plain text, a line per block, without menus, adverts, comments and other boilerplate."""
+    classifier = BlockClassifier.fit(labelled_blocks(labelled_pages(spark)))
+    pages = classifier.extract(read_table(spark, data_dir, "pages"))
+    return pages.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "n_blocks", "n_kept_blocks")
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding on all principal components of the table, each scaled to variance 1."""
+    _, whitened = whitening.whiten(read_table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
+    return whitened.drop("embedding")
+
+
+def repair_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turns of each conversation after the cheapest edits that make the user and the assistant alternate."""
+    return conversations.repair_conversations(read_table(spark, data_dir, "conversations")).turns()

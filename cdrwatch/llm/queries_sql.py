@@ -36,3 +36,18 @@ GROUP BY ALL
 SOURCE_SIZES = f"""
 SELECT doc_id, len({WORDS}) AS size, (sum(size) OVER (PARTITION BY source))::BIGINT AS source_size FROM documents
 """
+
+# Right only for pages whose one `article` element holds all of the main text and nothing else.
+ARTICLE_TEXTS = r"""
+WITH articles AS (
+    SELECT page_id, regexp_extract(coalesce(html, ''), '(?s)<article>(.*)</article>', 1) AS html FROM pages),
+cut AS (
+    SELECT page_id, [trim(regexp_replace(block, '(\s|<b>|<br>)+', ' ', 'g'))
+                     FOR block IN regexp_split_to_array(html, '</?(p|h1)>')] AS blocks
+    FROM articles)
+SELECT page_id, coalesce(array_to_string([block FOR block IN blocks IF block != ''], chr(10)), '')
+                    .replace('&lt;', '<').replace('&gt;', '>').replace('&quot;', '"')
+                    .regexp_replace('&amp;?', '&', 'g') AS text,
+       length(text) AS n_chars
+FROM cut
+"""
