@@ -28,7 +28,7 @@ from cdrwatch.llm.batches import objects, text_function
 from cdrwatch.llm.columns import column, digest, whole_text
 from cdrwatch.operators.joins import join_lookup
 from cdrwatch.operators.numbering import number_rows
-from cdrwatch.sources.scratch import materialise, materialise_counted
+from cdrwatch.sources.scratch import materialise
 
 SEGMENT_TURNS = 32
 CHAINED_AT_ONCE = 256
@@ -201,10 +201,10 @@ def repair_conversations(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) -
         *(whole_text(name).alias(name) for name in ("role", "text")),
     )
     sizes = turns.groupBy("conv_id").count().where(F.col("count") > segment_turns)
-    long, n_long = materialise_counted(sizes.select(F.struct("conv_id").alias("conversation")))
+    long = materialise(sizes.select(F.struct("conv_id").alias("conversation")))
     short = _aligned_segments(_place_short(join_lookup(keyed, long, ["conversation"], "left_anti")), segment_turns)
     whole = _edited(short.withColumn("way", F.col("ways")[0]))
-    if not n_long:
+    if long.isEmpty():
         return Repairs(whole, whole.limit(0))
     placed = _place_long(join_lookup(keyed, long, ["conversation"], "left_semi"))
     return Repairs(whole, _edited(_with_chosen_way(materialise(_aligned_segments(placed, segment_turns)))))
