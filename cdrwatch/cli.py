@@ -13,11 +13,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cdrwatch.jobs import exports, intake, promotion, training
+from cdrwatch.ml.forest import load_forest
 from cdrwatch.operators import kmeans
-from cdrwatch.operators.contrast import ContrastModel
 from cdrwatch.operators.dashboard import CITY_POOL, WIDE_POOL, Placeholders
 from cdrwatch.operators.distance import DistanceModel
-from cdrwatch.operators.forest import ForestModel, ForestSettings
+from cdrwatch.operators.forest import ForestSettings
 from cdrwatch.operators.kmeans import DEFAULT_CENTRES, MAX_ITERATIONS, RESTARTS
 from cdrwatch.operators.lloyd import Fit
 from cdrwatch.plans.catalog import named_queries
@@ -148,14 +148,15 @@ def train_forest(
     max_bins=ForestSettings.max_bins,
     min_leaf_rows=ForestSettings.min_leaf_rows,
     fraction=ForestSettings.fraction,
-    min_leaf_share=ForestSettings.min_leaf_share,
+    tried_features=ForestSettings.tried_features,
+    subtree_rows=ForestSettings.subtree_rows,
     seed=DEFAULT_SEED,
 ):
     """Train the forest detector on daily text files into FOLDER/model.
 
     On total and hour, it then classifies the files and counts each class. --features lists other columns to use.
     """
-    settings = ForestSettings(trees, max_depth, max_bins, min_leaf_rows, fraction, min_leaf_share)
+    settings = ForestSettings(trees, max_depth, max_bins, min_leaf_rows, fraction, tried_features, subtree_rows)
     lines = read_line_files(spark, files)
     if features:
         paths = f"{folder}/model", f"{folder}/rejects"
@@ -236,7 +237,7 @@ def score_archive(spark, data_dir, model, table, *, where="true"):
 def classify_archive(spark, data_dir, forest, table, *, where="true"):
     """Classify the archive, or the records that match --where, with a saved forest. Covered dates are replaced."""
     records = Inputs(spark, data_dir).table("cdr_records").where(where)
-    exports.classify_archive(records, ForestModel.load(spark, forest), table)
+    exports.classify_archive(records, load_forest(spark, forest), table)
 
 
 @command
@@ -268,7 +269,7 @@ def score(spark, run, source, sink, model, rejects):
 @command
 def score_forest(spark, run, source, sink, forest, rejects):
     """Score live messages with a saved forest and publish each as JSON."""
-    loaded = (ContrastModel if ContrastModel.is_saved(spark, forest) else ForestModel).load(spark, forest)
+    loaded = load_forest(spark, forest)
     return scoring.score_live_with_forest(_messages(spark, source), loaded, Topic.parse(sink), rejects, run)
 
 

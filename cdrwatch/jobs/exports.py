@@ -11,6 +11,7 @@ from cdrwatch.operators import dashboard, quality, sampling, thresholds
 from cdrwatch.operators.distance import DistanceModel
 from cdrwatch.operators.features import usable_records, with_point
 from cdrwatch.operators.forest import ForestModel
+from cdrwatch.operators.trees import NodeForest
 from cdrwatch.schema import DEFAULT_SEED, POINT
 from cdrwatch.sources.results import distinct_results
 from cdrwatch.sources.scratch import materialise
@@ -30,7 +31,7 @@ def score_archive(records: DataFrame, model: DistanceModel, path: str) -> DataFr
     return _store_by_date(scored.select(*columns), path).select(*columns)
 
 
-def classify_archive(records: DataFrame, forest: ForestModel, path: str) -> DataFrame:
+def classify_archive(records: DataFrame, forest: ForestModel | NodeForest, path: str) -> DataFrame:
     """Classify the usable records into a table stored by UTC date, and return that table; class 0 is an anomaly."""
     classified = forest.score(with_point(usable_records(records)))
     return _store_by_date(classified.select("record_id", *POINT, "score", "prediction", "utc_date"), path)

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from cdrwatch.functions.sql import named
 from cdrwatch.jobs.intake import accepted_lines, line_points
-from cdrwatch.operators.contrast import ContrastModel
+from cdrwatch.ml.forest import ForestDetector, ForestDetectorModel
+from cdrwatch.ml.stages import read_metadata
 from cdrwatch.operators.distance import DistanceModel, score_by_model
-from cdrwatch.operators.forest import ForestModel, ForestSettings, feature_forest, grow_forest
+from cdrwatch.operators.forest import ForestModel, ForestSettings, grow_forest
 from cdrwatch.operators.kmeans import DEFAULT_CENTRES, MAX_MODELS, fit_each, fit_kmeans
 from cdrwatch.operators.lloyd import Fit, measure
 from cdrwatch.schema import CHANNELS, DEFAULT_SEED, POINT
@@ -109,13 +110,13 @@ def train_feature_forest(
     features: Sequence[str] = CHANNELS,
     settings: ForestSettings = ForestSettings(),
     seed: int = DEFAULT_SEED,
-) -> ContrastModel:
+) -> ForestDetectorModel:
     """Train a forest to tell these features of the valid lines from synthetic ones, and save it with their names."""
-    if ContrastModel.is_saved(lines.sparkSession, model_path):
+    if read_metadata(lines.sparkSession, model_path):
         raise FileExistsError(f"{model_path} already holds a model")
     with accepted_lines(line_points(lines), features, rejects_path) as points:
-        model = feature_forest(features, settings, seed).fit(points)
-    model.save(lines.sparkSession, model_path)
+        model = ForestDetector(features, settings, seed=seed).fit(points)
+    model.save(model_path)
     return model
 
 

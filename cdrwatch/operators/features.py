@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from cdrwatch.functions.activity import total_activity
 from cdrwatch.functions.clock import utc_date, utc_hour
@@ -12,6 +13,9 @@ from cdrwatch.functions.numbers import is_finite_sql
 from cdrwatch.functions.sql import list_sql
 from cdrwatch.schema import ACTIVITIES, FIELDS, POINT
 
+# For each feature, the length of its arrays, or None if it is a single number.
+Widths = Sequence[int | None]
+
 
 def fill_missing(records: DataFrame) -> DataFrame:
     """Read a missing square, country or activity as 0. A missing time stays missing."""
@@ -34,6 +38,34 @@ def with_point(records: DataFrame) -> DataFrame:
     return records.withColumns({"total": total_activity(), "utc_hour": utc_hour(), "utc_date": utc_date()})
 
 
+def feature_widths(rows: DataFrame, features: Sequence[str]) -> Widths:
+    """An array feature's width is its commonest length, the shortest on ties. Only array features are read."""
+    kinds = [field.dataType for field in rows.selectExpr(*features).schema]
+    lengths = [
+        f"coalesce(mode(nullif(array_size({feature}), 0), true), 1)" if isinstance(kind, ArrayType) else "NULL"
+        for feature, kind in zip(features, kinds)
+    ]
+    return (None,) * len(features) if set(lengths) == {"NULL"} else tuple(rows.selectExpr(*lengths).first())
+
+
+def elements_sql(features: Sequence[str], widths: Widths | None) -> list[str]:
+    """Each number among the features. Those of an array that is null or hasn't its feature's width are null."""
+    return [
+        feature if width is None else f"IF(array_size({feature}) = {width}, double({feature}[{place}]), NULL)"
+        for feature, width in zip(features, widths or [None] * len(features))
+        for place in range(width or 1)
+    ]
+
+
+def element_names(features: Sequence[str], widths: Widths) -> list[str]:
+    """A name for each of those numbers."""
+    return [
+        feature if width is None else f"{feature}_{place}"
+        for feature, width in zip(features, widths)
+        for place in range(width or 1)
+    ]
+
+
 def feature_array(features: Sequence[str] = POINT) -> Column:
     """The features, which are column names or SQL, as one array of doubles."""
     return F.expr(f"array({list_sql(f'double({feature})' for feature in features)})")

@@ -5,28 +5,29 @@ on the total and the 24 hours form. Scoring is one lookup in that grid instead o
 and training needs only the number of rows in each cell.
 """
 
+import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdrwatch.functions.sql import double_sql, quoted
 from cdrwatch.kernels.trees import grown_tree_surface, stored_tree_surface
-from cdrwatch.operators.contrast import ANOMALY_CUTOFF, ContrastDetector, contrast_cells
+from cdrwatch.operators.contrast import ANOMALY_CUTOFF, contrast_cells
 from cdrwatch.operators.intervals import quantile_cuts, with_interval
+from cdrwatch.operators.trees import VOTE_DECIMALS, NodeForest
 from cdrwatch.schema import DEFAULT_SEED, HOURS_PER_DAY, POINT
 from cdrwatch.sources.scratch import collect_bounded
 
 MAX_STORED_NODES = 2_000_000
 MAX_INTERVALS = 100_000
 MAX_GROWING_TASKS = 64
-# Votes are kept to this many decimals, which removes the noise of adding up leaves.
-VOTE_DECIMALS = 9
+# Node numbers double with each level and must fit a long.
+MAX_DEPTH = 61
 
 
 @dataclass(frozen=True)
@@ -34,8 +35,9 @@ class ForestSettings:
     """The forest scores the rows that it was trained on. Leaves of single rows would learn those by
     heart, the rare ones first, and then call them normal; `min_leaf_rows` prevents that.
 
-    There are `fraction` synthetic rows for each real one. Only `feature_forest` uses `min_leaf_share`,
-    the least share of all rows in a leaf, which bounds the size of its trees for any number of rows.
+    There are `fraction` synthetic rows for each real one. The last two settings are for forests on any features: each
+    node tries `tried_features` of them, by default the square root, and a task grows a subtree from at most
+    `subtree_rows`, which bounds its memory and doesn't change the trees.
     """
 
     trees: int = 50
@@ -43,13 +45,17 @@ class ForestSettings:
     max_bins: int = 10_000
     min_leaf_rows: int = 20
     fraction: float = 1.0
-    min_leaf_share: float = 0.005
+    tried_features: int = 0
+    subtree_rows: int = 1_000_000
 
     def __post_init__(self):
-        if self.trees < 1 or self.max_depth < 0 or not 2 <= self.max_bins <= MAX_INTERVALS:
-            raise ValueError(f"A forest needs trees, a depth from 0, and 2 to {MAX_INTERVALS:,} bins: {self}")
-        if self.fraction <= 0 or not 0 < self.min_leaf_share < 0.5:
-            raise ValueError(f"A forest needs synthetic rows, and leaves of under half the rows: {self}")
+        if self.trees < 1 or not 0 <= self.max_depth <= MAX_DEPTH or not 2 <= self.max_bins <= MAX_INTERVALS:
+            raise ValueError(f"A forest needs trees, a depth to {MAX_DEPTH}, and 2 to {MAX_INTERVALS:,} bins: {self}")
+        if self.fraction <= 0 or min(self.min_leaf_rows, self.subtree_rows) < 1 or self.tried_features < 0:
+            raise ValueError(f"A forest needs synthetic rows, rows in its leaves and features to try: {self}")
+
+    def features_tried(self, n_features: int) -> int:
+        return min(n_features, self.tried_features or math.ceil(math.sqrt(n_features)))
 
 
 @dataclass(frozen=True, eq=False)
@@ -112,25 +118,11 @@ class ForestModel:
         return cls(np.array(upper_totals), np.array(votes_0), n_trees[0])
 
 
-def feature_forest(
-    features: Sequence[str], settings: ForestSettings = ForestSettings(), seed: int = DEFAULT_SEED
-) -> ContrastDetector:
-    """A detector that trains MLlib's Gini forest on any features, each tree on its own bootstrap of all the rows.
-
-    No split can set fewer rows apart than a leaf holds, so features get no finer bins than that: with the
-    default settings 200, which keeps all 24 hours and the last half percent of each tail apart.
-    """
-    bins = min(settings.max_bins, round(1 / settings.min_leaf_share))
-    forest = RandomForestClassifier(
-        numTrees=settings.trees,
-        impurity="gini",
-        maxDepth=settings.max_depth,
-        maxBins=bins,
-        minInstancesPerNode=settings.min_leaf_rows,
-        minWeightFractionPerNode=settings.min_leaf_share,
-        seed=seed,
-    )
-    return ContrastDetector(forest, tuple(features), bins, seed=seed, fraction=settings.fraction, weighted=False)
+def stored_forest(nodes: DataFrame) -> ForestModel | NodeForest:
+    """A table of nodes in the form that scores fastest: as a grid if it has one of a bounded size."""
+    forest = NodeForest(nodes)
+    has_grid = set(forest.outline.features) <= set(POINT) and forest.outline.n_nodes <= MAX_INTERVALS
+    return ForestModel.from_nodes(nodes) if has_grid else forest
 
 
 def grow_forest(

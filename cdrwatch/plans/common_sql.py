@@ -87,26 +87,32 @@ def scored(name: str, points: str, model_name: str = "v1") -> str:
 )"""
 
 
-def voted(name: str, points: str) -> str:
-    """`points` with `votes_0`, `score` and `prediction`, by walking every stored tree. Needs `WITH RECURSIVE`."""
+def walked(name: str, points: str, features: str = "total, utc_hour") -> str:
+    """The `node_no` and `vote` at which each distinct point ends in each stored tree. Needs `WITH RECURSIVE`."""
+    own = [f"w.{feature}" for feature in features.split(", ")]
+    value = " ".join(f"WHEN '{column.removeprefix('w.')}' THEN {column}" for column in own)
     return f"""
-{name}_walk AS (
-    SELECT total, utc_hour, tree_no, node_no, feature, split_at, vote
-    FROM (SELECT DISTINCT total, utc_hour FROM {points}), forest_nodes WHERE node_no = 1
+{name}_steps AS (
+    SELECT {features}, tree_no, node_no, feature, split_at, vote
+    FROM (SELECT DISTINCT {features} FROM {points}), forest_nodes WHERE node_no = 1
     UNION ALL
-    SELECT w.total, w.utc_hour, n.*
-    FROM {name}_walk w JOIN forest_nodes n
-      ON n.tree_no = w.tree_no
-     AND n.node_no = 2 * w.node_no
-         + (CASE w.feature WHEN 'total' THEN w.total WHEN 'utc_hour' THEN w.utc_hour END > w.split_at)::INT
+    SELECT {", ".join(own)}, n.tree_no, n.node_no, n.feature, n.split_at, n.vote
+    FROM {name}_steps w JOIN forest_nodes n
+      ON n.tree_no = w.tree_no AND n.node_no = 2 * w.node_no + (CASE w.feature {value} END > w.split_at)::INT
 ),
+{name} AS (
+    SELECT {features}, tree_no, max(node_no) AS node_no, arg_max(vote, node_no) AS vote FROM {name}_steps GROUP BY ALL
+)"""
+
+
+def voted(name: str, points: str, features: str = "total, utc_hour") -> str:
+    """`points` with `votes_0`, `score` and `prediction`, by walking every stored tree. Needs `WITH RECURSIVE`."""
+    return f"""{walked(f"{name}_ends", points, features)},
 {name} AS (
     SELECT p.*, votes_0, votes_0 / n_trees AS score, (2 * votes_0 < n_trees)::INT AS prediction
     FROM {points} p JOIN (
-        SELECT total, utc_hour, count(*) FILTER (vote = 0)::INT AS votes_0, count(*) AS n_trees
-        FROM (SELECT total, utc_hour, tree_no, arg_max(vote, node_no) AS vote FROM {name}_walk GROUP BY ALL)
-        GROUP BY ALL
-    ) USING (total, utc_hour)
+        SELECT {features}, count(*) FILTER (vote = 0)::INT AS votes_0, count(*) AS n_trees FROM {name}_ends GROUP BY ALL
+    ) USING ({features})
 )"""
 
 

@@ -1,6 +1,6 @@
 """What the queries on the stored forest return, in DuckDB SQL."""
 
-from cdrwatch.plans.common_sql import RECORDS, SCORED_RECORDS, voted
+from cdrwatch.plans.common_sql import RECORDS, SCORED_RECORDS, voted, walked
 
 FOREST_PREDICT = f"""
 WITH RECURSIVE {RECORDS}, {voted("classified", "records")}
@@ -23,3 +23,24 @@ SELECT utc_hour, count(*) AS n_records,
        count(*) FILTER (NOT is_anomaly AND prediction = 1) AS n_neither
 FROM classified GROUP BY utc_hour
 """
+
+# Compares every two sets of ends, as the definition of proximity does.
+FOREST_PROXIMITY_OUTLIERS = f"""
+WITH RECURSIVE {RECORDS}, {walked("ends", "records")},
+placed AS MATERIALIZED (
+    SELECT record_id, min(record_id) OVER (PARTITION BY nodes) AS kind, nodes
+    FROM records JOIN (SELECT total, utc_hour, list(node_no ORDER BY tree_no) AS nodes FROM ends GROUP BY ALL)
+    USING (total, utc_hour)
+),
+kinds AS MATERIALIZED (
+    SELECT kind, n, len(nodes) AS n_trees, unnest(nodes) AS node_no, generate_subscripts(nodes, 1) AS tree
+    FROM (SELECT kind, nodes, count(*) AS n FROM placed GROUP BY ALL)
+),
+pairs AS (
+    SELECT a.kind, a.n_trees, b.kind AS other, b.n, count(*) AS n_same
+    FROM kinds a JOIN kinds b USING (tree, node_no) GROUP BY ALL
+)
+SELECT record_id, shared / (n_trees * n_trees) AS closeness, count(*) OVER () / closeness AS outlier_score,
+       rank() OVER (ORDER BY shared) AS place
+FROM placed JOIN (SELECT kind, n_trees, sum(n * n_same * n_same) AS shared FROM pairs GROUP BY ALL) USING (kind)
+"""

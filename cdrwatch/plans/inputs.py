@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 
 from cdrwatch.operators.distance import DistanceModel
 from cdrwatch.operators.features import usable_records, with_point
-from cdrwatch.operators.forest import ForestModel
+from cdrwatch.operators.forest import ForestModel, stored_forest
 from cdrwatch.operators.registry import Registry
+from cdrwatch.operators.trees import NodeForest
 from cdrwatch.sources.results import distinct_results
 from cdrwatch.sources.warehouse import Warehouse
 from cdrwatch.streaming.scoring import message_points
@@ -53,8 +54,8 @@ class Inputs(Warehouse):
     def holdout_start_ms(self) -> int:
         return round(utc_time(self.option("holdout_start")).timestamp() * 1000)
 
-    def forest(self) -> ForestModel:
-        return ForestModel.from_nodes(self.table("forest_nodes"))
+    def forest(self) -> ForestModel | NodeForest:
+        return stored_forest(self.table("forest_nodes"))
 
     def records(self) -> DataFrame:
         """The archive's usable records, filled."""

@@ -6,7 +6,7 @@ Jobs that don't depend on order read a table's files directly. The others get it
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdrwatch.operators.contrast import ContrastModel
+from cdrwatch.ml.stages import read_metadata
 from cdrwatch.operators.dashboard import Placeholders
 from cdrwatch.operators.distance import VERDICT, DistanceModel
 from cdrwatch.operators.novelty import centres_sql
@@ -45,7 +45,7 @@ def forest_detect_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, messages = inputs.table("cdr_lines"), inputs.stream("cdr_messages")
     finish(learning.train_forest_and_score(lines, messages, out.model, out.results, out.rejects, out.run))
     flagged = out.published("message_id", *CHANNELS, "score", "is_anomaly")
-    return flagged.withColumn("n_trained", F.lit(ContrastModel.rows_trained_on(spark, out.model)).cast("long"))
+    return flagged.withColumn("n_trained", F.lit(read_metadata(spark, out.model)["n_real"]).cast("long"))
 
 
 def backfill_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Each single step of the detectors as a query of its own, to see what the data looks like after it."""
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +9,11 @@ from pyspark.sql import functions as F
 from cdrwatch.functions import activity, clock, numbers
 from cdrwatch.functions.messages import result_json
 from cdrwatch.functions.sql import double_sql, named
+from cdrwatch.ml.contrast import ContrastDetector
+from cdrwatch.ml.forest import ForestDetector
 from cdrwatch.operators import dashboard, features, kmeans, lloyd, sampling
-from cdrwatch.operators.contrast import ContrastDetector, contrast_set
+from cdrwatch.operators.contrast import contrast_set
 from cdrwatch.operators.distance import DistanceModel
-from cdrwatch.operators.forest import grow_forest
 from cdrwatch.operators.numbering import number_rows
 from cdrwatch.plans.clustering import CENTRE_COLUMNS
 from cdrwatch.plans.inputs import Inputs
@@ -149,15 +151,16 @@ def union_real_synthetic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contrast_detector(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive scored by a classifier trained on the labelled rows themselves, without binning them first."""
-    points = Inputs(spark, data_dir).points().select("record_id", *POINT)
+    """The archive scored by a saved and reloaded pipeline, whose classifier saw the labelled rows without binning."""
+    points, folder = Inputs(spark, data_dir).points().select("record_id", *POINT), Outputs(spark).model
     tree = DecisionTreeClassifier(maxDepth=8, minInstancesPerNode=25, seed=DEFAULT_SEED)
-    return ContrastDetector(tree).fit(points).score(points)
+    Pipeline(stages=[ContrastDetector(tree)]).fit(points).save(folder)
+    return PipelineModel.load(folder).transform(points)
 
 
 def forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A forest of 50 trees grown on the archive, as its votes for each interval of total and each hour."""
-    return grow_forest(Inputs(spark, data_dir).points()).intervals(spark)
+    """The nodes of 50 trees of depth 30, grown on 10,000 bins of each of the archive's channels and on the hour."""
+    return ForestDetector(CHANNELS).fit(Inputs(spark, data_dir).points()).forest.nodes
 
 
 def count_scored(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,17 +1,33 @@
-"""K-means models in the format in which MLlib saves and loads them."""
+"""K-means models and forests in the formats in which MLlib saves and loads them."""
 
 import json
 import time
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from cdrwatch.functions.sql import array_sql, struct_sql
 from cdrwatch.operators.distance import DistanceModel
 from cdrwatch.sources.files import Files
 from cdrwatch.sources.scratch import collect_bounded, local_rows
 
 MAX_CENTRES = 1_000_000
 MODEL_CLASS = "org.apache.spark.ml.clustering.KMeansModel"
+MAX_TREES = 100_000
+TREE_CLASS = "org.apache.spark.ml.regression.DecisionTreeRegressionModel"
+FOREST_CLASS = "org.apache.spark.ml.regression.RandomForestRegressionModel"
+
+
+def _metadata(spark: SparkSession, model_class: str, **more: object) -> str:
+    uid = f"{model_class.rpartition('.')[2].removesuffix('Model')}_exported"
+    origin = {"class": model_class, "timestamp": int(time.time() * 1000), "sparkVersion": spark.version, "uid": uid}
+    return json.dumps({**origin, "paramMap": {}, "defaultParamMap": {}, **more})
+
+
+def _write_metadata(spark: SparkSession, folder: str, model_class: str, **more: object) -> None:
+    Files(spark).write_text(f"{folder}/metadata/part-00000", _metadata(spark, model_class, **more))
 
 
 def read_mllib_centres(spark: SparkSession, folder: str) -> list[list[float]]:
@@ -32,13 +48,60 @@ def write_mllib_model(spark: SparkSession, model: DistanceModel, folder: str) ->
     centres = local_rows(spark, enumerate(model.centres.tolist()), "clusterIdx int, centre array<double>")
     vectors = centres.select("clusterIdx", array_to_vector("centre").alias("clusterCenter"))
     vectors.coalesce(1).write.parquet(f"{folder}/data")
-    metadata = {
-        "class": MODEL_CLASS,
-        "timestamp": int(time.time() * 1000),
-        "sparkVersion": spark.version,
-        "uid": "KMeans_exported",
-        "paramMap": {"k": max(len(model.centres), 2)},
-        "defaultParamMap": {"featuresCol": "features", "predictionCol": "prediction", "distanceMeasure": "euclidean"},
-    }
-    Files(spark).write_text(f"{folder}/metadata/part-00000", json.dumps(metadata))
+    defaults = {"featuresCol": "features", "predictionCol": "prediction", "distanceMeasure": "euclidean"}
+    _write_metadata(spark, folder, MODEL_CLASS, paramMap={"k": max(len(model.centres), 2)}, defaultParamMap=defaults)
     model.save(spark, folder)
+
+
+def _link_nodes(tree: pa.Table) -> pa.Table:
+    """Give a tree's nodes ids from 0 and their children's ids, -1 at a leaf. Children come after their parents.
+
+    MLlib's nodes have both children or none, so a lone child gets a sibling: a leaf with its parent's value.
+    """
+    tree = tree.sort_by("node_no")
+    numbers = tree["node_no"].to_numpy()
+    wanted = 2 * numbers + np.array([[0], [1]])
+    children = numbers.searchsorted(wanted)
+    exists = numbers.take(children, mode="clip") == wanted
+    splits = exists.any(axis=0) & tree["axis"].is_valid().to_numpy() & tree["split_at"].is_valid().to_numpy()
+    sides, parents = np.nonzero(splits & ~exists)
+    children[sides, parents] = len(numbers) + np.arange(len(parents))
+    left, right = np.pad(np.where(splits, children, -1), [(0, 0), (0, len(parents))], constant_values=-1)
+    whole = pa.concat_tables([tree, tree.take(parents)]).drop_columns("node_no")
+    for name, values in {"id": np.arange(len(whole)), "left": left, "right": right}.items():
+        whole = whole.append_column(name, pa.array(values, pa.int32()))
+    return whole
+
+
+def write_mllib_forest(nodes: DataFrame, n_features: int, folder: str) -> None:
+    """Write a new folder that `RandomForestRegressionModel.load` reads; it predicts the mean `value` of the ends.
+
+    The nodes are `tree_no, node_no, axis, split_at, value`, node n having the children 2n and 2n + 1. One task
+    links each tree, which is no limit, as MLlib holds all of them in each JVM.
+    """
+    spark = nodes.sparkSession
+    tree_nos = sorted(row.tree_no for row in collect_bounded(nodes.where("node_no = 1"), MAX_TREES, "trees"))
+    tree_id = f"int(array_position({array_sql(tree_nos, 'int')}, tree_no)) - 1"
+    numbered = nodes.selectExpr(f"{tree_id} AS treeID", "node_no", "axis", "split_at", "value").where("treeID >= 0")
+    linked = numbered.repartition(min(len(tree_nos), spark.sparkContext.defaultParallelism), "treeID").groupBy("treeID")
+    # Spark orders NaN above every number, so all points go left at such a split.
+    threshold = "array(nanvl(coalesce(split_at, 0), double('inf')))"
+    node = struct_sql(
+        id="id",
+        prediction="value",
+        impurity="0D",
+        impurityStats="array(0D, 0D, 0D)",
+        rawCount="0L",
+        gain="0D",
+        leftChild="left",
+        rightChild="right",
+        split=struct_sql(featureIndex="coalesce(axis, -1)", leftCategoriesOrThreshold=threshold, numCategories=-1),
+    )
+    schema = "treeID int, axis int, split_at double, value double, id int, left int, right int"
+    data = linked.applyInArrow(_link_nodes, schema).selectExpr("treeID", f"{node} AS nodeData")
+    data.write.parquet(f"{folder}/data")
+    trees = ((number, _metadata(spark, TREE_CLASS), 1.0) for number in range(len(tree_nos)))
+    about_trees = local_rows(spark, trees, "treeID int, metadata string, weights double")
+    about_trees.coalesce(1).write.parquet(f"{folder}/treesMetadata")
+    size = {"numFeatures": n_features, "numTrees": len(tree_nos)}
+    _write_metadata(spark, folder, FOREST_CLASS, paramMap={"impurity": "variance", "numTrees": len(tree_nos)}, **size)

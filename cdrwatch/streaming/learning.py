@@ -12,7 +12,8 @@ from cdrwatch.functions.clock import floor_time
 from cdrwatch.functions.messages import result_json
 from cdrwatch.jobs.training import train_distance_detector, train_feature_forest
 from cdrwatch.kernels.centres import move_to_means
-from cdrwatch.operators.contrast import ContrastModel
+from cdrwatch.ml.forest import ForestDetectorModel
+from cdrwatch.ml.stages import read_metadata
 from cdrwatch.operators.distance import VERDICT, DistanceModel
 from cdrwatch.operators.kmeans import fit_kmeans
 from cdrwatch.operators.lloyd import measure
@@ -53,10 +54,10 @@ def train_forest_and_score(
 ) -> list[StreamingQuery]:
     """The same with a forest on all channels and the hour. Without valid lines there is none, and nothing starts."""
     spark = messages.sparkSession
-    if not ContrastModel.is_saved(spark, model_path):
+    if not read_metadata(spark, model_path):
         train_feature_forest(lines, model_path, f"{rejects_folder}/lines")
-    forest = ContrastModel.load(spark, model_path)
-    if forest.classifier is None:
+    forest = ForestDetectorModel.load(model_path)
+    if forest.n_real == 0:
         return []
     return score_live_with_forest(messages, forest, results, f"{rejects_folder}/messages", run)
 

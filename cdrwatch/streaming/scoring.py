@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cdrwatch.functions.messages import result_json
-from cdrwatch.operators.contrast import ANOMALY_CUTOFF, ContrastModel
+from cdrwatch.ml.forest import AnyForest
+from cdrwatch.operators.contrast import ANOMALY_CUTOFF
 from cdrwatch.operators.distance import DistanceModel
 from cdrwatch.operators.features import valid_records, with_point
-from cdrwatch.operators.forest import ForestModel
 from cdrwatch.operators.registry import Registry
 from cdrwatch.sources.lines import (
     BLOCK_COLUMNS,
@@ -55,7 +55,7 @@ def score_live(
 
 
 def score_live_with_forest(
-    messages: DataFrame, forest: ForestModel | ContrastModel, results: Topic, rejects_path: str, run: Run
+    messages: DataFrame, forest: AnyForest, results: Topic, rejects_path: str, run: Run
 ) -> list[StreamingQuery]:
     """Publish every valid message as JSON with the forest's score and flag."""
     run.claim(messages.sparkSession, scores=results.folders, rejects=[rejects_path])

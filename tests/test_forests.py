@@ -6,8 +6,11 @@ import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 
 from cdrwatch.kernels.trees import grown_tree_surface
-from cdrwatch.operators.contrast import ContrastDetector, ContrastModel, contrast_cells, holdout_check
-from cdrwatch.operators.forest import ForestModel, ForestSettings, feature_forest, grow_forest
+from cdrwatch.ml.contrast import ContrastDetector
+from cdrwatch.ml.forest import ForestDetector, ForestDetectorModel
+from cdrwatch.ml.validation import holdout_check
+from cdrwatch.operators.contrast import contrast_cells
+from cdrwatch.operators.forest import ForestModel, ForestSettings, grow_forest
 from cdrwatch.operators.intervals import quantile_cuts
 from cdrwatch.plans import forests, live, steps
 from cdrwatch.plans.inputs import Inputs
@@ -108,8 +111,8 @@ def test_a_forest_with_thousands_of_splits_keeps_ties_on_the_left(spark):
     assert [row.votes_0 for row in forest.score(points).orderBy("total").collect()] == [0, 0, 7, 8, 3_000]
 
 
-def test_forest_of_the_archive(spark, odd_folder):
-    intervals = steps.forest_fit(spark, odd_folder).orderBy("interval_no").toPandas()
+def test_forest_of_the_archive(spark, odd):
+    intervals = grow_forest(odd.points()).intervals(spark).orderBy("interval_no").toPandas()
     votes = np.stack(intervals.hourly_votes_0)
     assert intervals.upper_total.is_monotonic_increasing and set(intervals.n_trees) == {50}
     daytime_loads = votes[intervals.upper_total.between(40, 120)]
@@ -181,12 +184,14 @@ def test_the_synthetic_fraction_sets_the_number_of_synthetic_rows(odd):
 
 def test_a_feature_forest_keeps_hours_and_tails_ignores_noise_and_survives_saving(spark, larger_folder, tmp_path):
     points = Inputs(spark, larger_folder).points().selectExpr("*", "double(pmod(xxhash64(record_id), 1000)) AS noise")
-    model = feature_forest(("noise", *CHANNELS), ForestSettings(trees=8, max_depth=8)).fit(points)
-    assert model.classifier.featureImportances.toArray().argmin() == 0
-    assert model.cuts["utc_hour"].tolist() == list(range(23))
-    assert 0 < points.where(f"internet > {model.cuts['internet'][-1]}").count() <= 0.005 * model.n_real
-    model.save(spark, str(tmp_path))
-    assert_same_rows(ContrastModel.load(spark, str(tmp_path)).score(points), model.score(points))
+    model = ForestDetector(("noise", *CHANNELS), numTrees=8).fit(points)
+    importances = model.importances()
+    assert min(importances, key=importances.get) == "noise"
+    splits = model.forest.nodes.toPandas().groupby("feature").split_at.unique()
+    assert sorted(splits["utc_hour"]) == list(range(23)) and len(splits["internet"]) > 500
+    assert 0 < points.where(f"internet > {splits['internet'].max()}").count() <= 0.005 * model.n_real
+    model.save(str(tmp_path))
+    assert_same_rows(ForestDetectorModel.load(str(tmp_path)).score(points), model.score(points))
 
 
 def test_the_saved_channel_forest_flags_busy_messages_without_internet(spark, larger_folder):

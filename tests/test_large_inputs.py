@@ -8,8 +8,8 @@ import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 
-from cdrwatch.operators import contrast, sampling
-from cdrwatch.operators import components
+from cdrwatch.ml import contrast
+from cdrwatch.operators import components, sampling
 from cdrwatch.operators.components import connected_components
 from cdrwatch.operators.hotspots import hotspots
 from cdrwatch.operators.joins import join_lookup

@@ -4,6 +4,7 @@ import pytest
 from pyspark import TaskContext
 
 from cdrwatch.jobs import exports, intake
+from cdrwatch.ml.forest import ForestDetector
 from cdrwatch.operators import kmeans, sampling
 from cdrwatch.operators.contrast import contrast_set
 from cdrwatch.operators.numbering import number_rows
@@ -15,6 +16,7 @@ JOBS = {
     "resampling": lambda points, folder: sampling.marginal_resample(points, CHANNELS, ["record_id"]),
     "contrast set": lambda points, folder: contrast_set(points, trace=True).rows,
     "sample": lambda points, folder: exports.draw_sample(points, folder).sparkSession.read.parquet(folder),
+    "forest": lambda points, folder: ForestDetector(CHANNELS, numTrees=3).fit(points).forest.nodes,
     "k-means": lambda points, folder: kmeans.fit_kmeans(points, 9).clusters(points.sparkSession).drop("centre"),
 }
 

@@ -38,4 +38,4 @@ def test_without_rows(spark, empty_folder, name):
         assert_same_rows(rows, run_sql(sql_of(name), empty_folder))
     else:
         n_centres = run_sql("SELECT * FROM model_centres", empty_folder).num_rows
-        assert rows.num_rows == {"kmeans_elbow": 5, "forest_fit": 1, "export_kmeans_models": n_centres}.get(name, 0)
+        assert rows.num_rows == {"kmeans_elbow": 5, "export_kmeans_models": n_centres}.get(name, 0)
