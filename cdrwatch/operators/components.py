@@ -7,22 +7,23 @@ from cdrwatch.operators.joins import join_lookup
 from cdrwatch.sources.scratch import materialise
 
 
-def _simple(edges: DataFrame) -> DataFrame:
+def simple_edges(edges: DataFrame) -> DataFrame:
     """Each edge once, without loops and null ends."""
     ends = edges.where("source != target")
     return ends.selectExpr("least(source, target) AS source", "greatest(source, target) AS target").distinct()
 
 
-def _leaders(edges: DataFrame, order: int) -> DataFrame:
+def choose_leaders(edges: DataFrame, order: int) -> DataFrame:
     """For each node, the first among itself and its neighbours in a random order of all nodes."""
     pairs = edges.selectExpr("stack(4, source, source, source, target, target, source, target, target) AS (node, near)")
     return pairs.groupBy("node").agg(F.expr(f"min_by(near, xxhash64({order}, near)) AS component"))
 
 
-def _relabel(rows: DataFrame, name: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in the column `name` by their labels, where they have one."""
+def relabel(rows: DataFrame, name: str, labels: DataFrame, n_edges: int) -> DataFrame:
+    """Replace the nodes in the column `name` by their labels, which only the ends of so many edges have."""
     renamed = labels.selectExpr(f"node AS {name}", "component AS label")
-    return join_lookup(rows, renamed, [name], "left").withColumn(name, F.coalesce("label", name)).drop("label")
+    joined = join_lookup(rows, renamed, [name], "left", at_most=2 * n_edges)
+    return joined.selectExpr(f"* EXCEPT ({name}, label)", f"coalesce(label, {name}) AS {name}")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -32,15 +33,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     constant factor on average however long its chains are. An order serves two steps, because two steps in the
     same order collapse a star of any size. Joins salt their frequent keys, so a giant component is no hot key.
     """
-    edges = materialise(_simple(edges))
+    edges = materialise(simple_edges(edges))
     steps = []
-    while not edges.isEmpty():
-        steps.append(materialise(_leaders(edges, len(steps) // 2)))
-        edges = materialise(_simple(_relabel(_relabel(edges, "source", steps[-1]), "target", steps[-1])))
+    while n_edges := edges.count():
+        steps.append((materialise(choose_leaders(edges, len(steps) // 2)), n_edges))
+        edges = materialise(simple_edges(relabel(relabel(edges, "source", *steps[-1]), "target", *steps[-1])))
     if not steps:
         return edges.selectExpr("source AS node", "target AS component")
 
-    labels = steps.pop()
-    for step in reversed(steps):
-        labels = materialise(_relabel(step, "component", labels).select("node", "component"))
-    return labels
+    labels, n_edges = steps.pop()
+    for leaders, n_earlier_edges in reversed(steps):
+        labels, n_edges = relabel(leaders, "component", labels, n_edges), n_earlier_edges
+    return materialise(labels) if steps else labels

@@ -19,15 +19,18 @@ def join_lookup(
     keys: Sequence[str],
     how: str = "inner",
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    *,
+    at_most: int | None = None,
 ) -> DataFrame:
     """An inner, left, left_semi or left_anti join with a `lookup` that has one narrow row per key.
 
     The lookup is counted first, so it should be stored or cached. A small one is broadcast. With a
     large one the most frequent keys are salted: their rows spread over all tasks, each of which gets
     a copy of those keys' lookup rows. Sampling only decides which keys are salted; every row is joined.
+    A caller who has already counted the lookup, or what bounds it, saves a job by giving that as `at_most`.
     """
     keys = list(keys)
-    if lookup.count() <= max_broadcast_rows:
+    if (lookup.count() if at_most is None else at_most) <= max_broadcast_rows:
         return rows.join(F.broadcast(lookup), keys, how)
 
     digest = f"xxhash64({list_sql(keys)})"
