@@ -7,10 +7,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cdrwatch.functions.sql import list_sql
 from cdrwatch.jobs.intake import accepted_lines, line_points
-from cdrwatch.jobs.training import register_detector
+from cdrwatch.jobs.training import model_tables, register_detector, stored_centres
 from cdrwatch.operators.distance import DistanceModel
 from cdrwatch.operators.kmeans import DEFAULT_CENTRES, MAX_ITERATIONS, fit_kmeans
+from cdrwatch.operators.lloyd import measure
 from cdrwatch.operators.registry import Registry
 from cdrwatch.schema import DEFAULT_SEED, POINT
 from cdrwatch.sources.lines import file_names
@@ -36,6 +38,13 @@ def _try(role: str, name: str, model: DistanceModel, holdout: DataFrame) -> Tria
     return Trial(role, name, model, *outcome)
 
 
+def _candidate_name(training: DataFrame, *settings: int) -> str:
+    """A name that changes with any training point or setting, but not with the order of the points."""
+    sums = [f"sum(cast(xxhash64({salt}, {list_sql(POINT)}) AS decimal(38)))" for salt in range(2)]
+    recipe = repr((*training.selectExpr("count(*)", *sums).first(), *settings))
+    return f"retrained-{hashlib.sha256(recipe.encode()).hexdigest()[:12]}"
+
+
 def promote_if_better(
     lines: DataFrame,
     warehouse: Warehouse,
@@ -46,24 +55,29 @@ def promote_if_better(
 ) -> list[Trial]:
     """Train a candidate on all files but the newest, and try it and the newest stored model on that file.
 
-    The lower cost is chosen, the current model on a tie. A chosen candidate is registered and takes over
-    live scoring. Its name follows from the files and the settings, so a rerun registers no second copy.
-    With fewer than two files that have valid lines, there is nothing to try.
+    The lower cost is chosen, the current model on a tie, and the candidate if no model is stored. A chosen candidate is
+    registered and takes over live scoring. It is named after its training points and settings, so a mended file gives
+    a new one, while a rerun reuses the stored centres and registers no second copy. With fewer than two files that
+    have valid lines, there is nothing to try.
     """
-    registry = Registry.load(warehouse.table("kmeans_models"), warehouse.table("model_centres"))
+    registry = Registry.load(*(table.read() for table in model_tables(warehouse)))
+    newest = registry.newest_first()[:1]
     with accepted_lines(line_points(lines), POINT, rejects_path) as points:
         files = file_names(points)
         if len(files) < 2:
             return []
         is_held_out = F.col("file_name") == files[-1]
-        fit = fit_kmeans(points.where(~is_held_out), k, max_iterations=max_iterations, seed=seed, is_cached=True)
-        recipe = repr((files, fit.n_rows, k, max_iterations, seed)).encode()
-        name, newest = f"retrained-{hashlib.sha256(recipe).hexdigest()[:12]}", registry.newest_first()[0]
-        current = _try("current", newest, registry[newest], points.where(is_held_out))
-        candidate = _try("candidate", name, registry.models.get(name) or fit.detector(), points.where(is_held_out))
+        training, holdout = points.where(~is_held_out), points.where(is_held_out)
+        name = _candidate_name(training, k, max_iterations, seed)
+        if stored := stored_centres(warehouse, name):
+            fit = measure(training, DistanceModel.from_centres([centre for _, *centre in stored]))
+        else:
+            fit = fit_kmeans(training, k, max_iterations=max_iterations, seed=seed, is_cached=True)
+        trials = [_try("current", current, registry[current], holdout) for current in newest]
+        candidate = _try("candidate", name, fit.detector(), holdout)
 
-    is_better = name != newest and candidate.holdout_cost < current.holdout_cost
+    is_better = all(name != current.name and candidate.holdout_cost < current.holdout_cost for current in trials)
     if is_better and name not in registry.models:
-        after_current = UNIX_EPOCH + datetime.timedelta(microseconds=registry.valid_from[newest] + 1)
-        register_detector(warehouse, name, candidate.model, max(datetime.datetime.now(datetime.UTC), after_current))
-    return [current._replace(chosen=not is_better), candidate._replace(chosen=is_better)]
+        after_all = UNIX_EPOCH + datetime.timedelta(microseconds=max(registry.valid_from.values(), default=0) + 1)
+        register_detector(warehouse, name, candidate.model, max(datetime.datetime.now(datetime.UTC), after_all))
+    return [*(current._replace(chosen=not is_better) for current in trials), candidate._replace(chosen=is_better)]

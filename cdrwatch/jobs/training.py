@@ -16,6 +16,7 @@ from cdrwatch.operators.distance import DistanceModel, score_by_model
 from cdrwatch.operators.forest import ForestModel, ForestSettings, grow_forest
 from cdrwatch.operators.kmeans import DEFAULT_CENTRES, MAX_MODELS, fit_each, fit_kmeans
 from cdrwatch.operators.lloyd import Fit, measure
+from cdrwatch.operators.registry import MAX_REGISTRY_ROWS
 from cdrwatch.schema import CHANNELS, DEFAULT_SEED, POINT
 from cdrwatch.sources.files import Files
 from cdrwatch.sources.scratch import cached, collect_bounded, local_rows, materialise
@@ -63,19 +64,31 @@ def calibrate_detector(lines: DataFrame, model: DistanceModel, model_path: str,
     return fit
 
 
+def model_tables(warehouse: Warehouse) -> tuple[Table, Table]:
+    """The tables of models and of their centres, which need not exist yet."""
+    return tuple(Table(warehouse.spark, warehouse.path(t), SCHEMAS[t]) for t in ("kmeans_models", "model_centres"))
+
+
+def stored_centres(warehouse: Warehouse, name: str) -> list[tuple[int, float, float]]:
+    """The `cluster_no, centre_total, centre_hour` under a name, even if its registration was cut off."""
+    rows = model_tables(warehouse)[1].read().where(F.col("model_name") == name).drop("model_name")
+    return sorted(map(tuple, collect_bounded(rows, MAX_REGISTRY_ROWS, "centres")))
+
+
 def register_detector(warehouse: Warehouse, name: str, model: DistanceModel, valid_from: datetime.datetime) -> None:
     """Add a model to the stored tables under a new name, for the reports and for live scoring from `valid_from` on.
 
-    Its centres are written first, and readers only see a model once its own row follows.
+    Its centres are written first, and readers only see a model once its own row follows. If the job stops in
+    between, registering the same model again completes it.
     """
     if model.features != POINT or model.scaling or not math.isfinite(model.threshold) or not len(model.centres):
         raise ValueError("The stored tables hold only models with a threshold and unscaled (total, hour) centres")
-    spark = warehouse.spark
-    centres, models = (Table(spark, warehouse.path(t), SCHEMAS[t]) for t in ("model_centres", "kmeans_models"))
-    if centres.read().where(F.col("model_name") == name).take(1):
+    spark, (models, centres), stored = warehouse.spark, model_tables(warehouse), stored_centres(warehouse, name)
+    rows = [(number, *centre) for number, centre in zip(model.cluster_nos.tolist(), model.centres.tolist())]
+    if stored not in ([], rows) or models.read().where(F.col("model_name") == name).take(1):
         raise ValueError(f"The name {name!r} is taken")
-    rows = [(name, number, *centre) for number, centre in zip(model.cluster_nos.tolist(), model.centres.tolist())]
-    centres.append(local_rows(spark, rows, centres.schema).coalesce(1))
+    if not stored:
+        centres.append(local_rows(spark, ((name, *row) for row in rows), centres.schema).coalesce(1))
     models.append(local_rows(spark, [(name, valid_from, model.threshold)], models.schema))
 
 

@@ -1,5 +1,7 @@
 """Training the distance detector, in all its variants."""
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cdrwatch.functions.sql import double_sql
@@ -63,8 +65,8 @@ def export_kmeans_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored model exported for MLlib, and its centres and cost on the archive as MLlib reads them back."""
     inputs, out, rows = Inputs(spark, data_dir), Outputs(spark), []
     with cached(inputs.points().select(*POINT)) as points:
-        for number, (name, model) in enumerate(inputs.registry.models.items()):
-            write_mllib_model(spark, model, folder := f"{out.model}/{number}")
+        for name, model in inputs.registry.models.items():
+            write_mllib_model(spark, model, folder := f"{out.model}/kmeans-{quote(name, safe='')}")
             fit = lloyd.measure_exported(points, folder)
             centres = zip(fit.model.cluster_nos.tolist(), fit.model.centres.tolist(), fit.sizes.tolist())
             rows += [
