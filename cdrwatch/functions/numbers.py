@@ -47,6 +47,15 @@ def squared_distance_sql(point: Sequence[str], centre: Sequence[str]) -> str:
     return " + ".join(f"({a} - {b}) * ({a} - {b})" for a, b in zip(point, centre, strict=True))
 
 
+def array_distance_sql(point: str, centre: str) -> str:
+    """The same between two arrays of numbers, in double precision, however long they are.
+
+    It is null if an array is null or holds a null, or if their lengths differ; between two empty arrays it is 0.
+    """
+    gaps = f"zip_with({point}, {centre}, (_a, _b) -> double(_a) - _b)"
+    return f"aggregate({gaps}, 0D, (_sum, _gap) -> _sum + _gap * _gap)"
+
+
 def log_bin(value: str, bins_per_e: int, unit: float = 1.0) -> Column:
     """A bin number that never falls as the value rises.
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from cdrwatch.functions.sql import double_sql
 from cdrwatch.kernels.centres import nearest
-from cdrwatch.operators.features import feature_array
+from cdrwatch.operators.features import Widths, elements_sql, feature_array
+from cdrwatch.operators.neighbourhoods import Neighbourhoods
 from cdrwatch.operators.shortlists import Centres, Shortlists
 from cdrwatch.schema import POINT
 from cdrwatch.sources.files import Files
@@ -28,7 +29,7 @@ def coordinates_sql(features: Sequence[str], scaling: Scaling | None) -> list[st
     if scaling is None:
         return list(features)
     return [
-        f"({feature} - {double_sql(mean)}) / {double_sql(spread)}" if spread else "0D"
+        f"({feature} - {double_sql(mean)}) / {double_sql(spread)}" if spread else f"abs({feature}) * 0D"
         for feature, (mean, spread) in zip(features, scaling)
     ]
 
@@ -37,7 +38,8 @@ def coordinates_sql(features: Sequence[str], scaling: Scaling | None) -> list[st
 class DistanceModel:
     """Centres in ascending order of their cluster numbers, and the error above which a record is flagged.
 
-    `scaling` holds a (mean, standard deviation) per feature if the centres are in standard units.
+    A feature is a number, or an array of as many coordinates as `widths` says. `scaling` holds a (mean, standard
+    deviation) per coordinate if the centres are in standard units.
     """
 
     centres: np.ndarray
@@ -45,6 +47,7 @@ class DistanceModel:
     threshold: float = math.inf
     features: tuple[str, ...] = POINT
     scaling: Scaling | None = None
+    widths: Widths | None = None
 
     @classmethod
     def from_centres(
@@ -53,17 +56,24 @@ class DistanceModel:
         threshold: float = math.inf,
         features: Sequence[str] = POINT,
         scaling: Scaling | None = None,
+        widths: Widths | None = None,
     ) -> "DistanceModel":
-        """A model whose clusters are numbered from 0 in the order given."""
-        if any(len(centre) != len(features) for centre in centres):
-            raise ValueError(f"Each centre needs one coordinate for each of {', '.join(features)}")
-        positions = np.array(centres, dtype=float).reshape(-1, len(features))
-        return cls(positions, np.arange(len(positions), dtype=np.int32), threshold, tuple(features), scaling)
+        """A model whose clusters are numbered from 0 in the order given. A lone feature has the centres' width."""
+        if widths is None and len(features) == 1 and len(centres) and len(centres[0]) > 1:
+            widths = [len(centres[0])]
+        width = len(elements_sql(features, widths))
+        if any(len(centre) != width for centre in centres):
+            raise ValueError(f"Each centre needs {width} coordinates for {', '.join(features)}")
+        positions, numbers = np.array(centres, dtype=float).reshape(-1, width), np.arange(len(centres), dtype=np.int32)
+        return cls(positions, numbers, threshold, tuple(features), scaling, widths and tuple(widths))
 
     @property
     def coordinates(self) -> list[str]:
         """SQL for a row's position among the centres."""
-        return coordinates_sql(self.features, self.scaling)
+        return coordinates_sql(elements_sql(self.features, self.widths), self.scaling)
+
+    def with_centres(self, centres: Sequence[Sequence[float]]) -> "DistanceModel":
+        return self.from_centres(centres, self.threshold, self.features, self.scaling, self.widths)
 
     def with_threshold(self, threshold: float) -> "DistanceModel":
         return replace(self, threshold=threshold)
@@ -76,6 +86,7 @@ class DistanceModel:
         """Write the model into a folder that doesn't hold one yet."""
         document = {
             "features": self.features,
+            "widths": self.widths,
             "scaling": self.scaling,
             "threshold": self.threshold if math.isfinite(self.threshold) else None,
             "cluster_nos": self.cluster_nos.tolist(),
@@ -89,7 +100,7 @@ class DistanceModel:
         document = json.loads(Files(spark).read_text(f"{folder}/{MODEL_FILE}"))
         threshold = math.inf if document["threshold"] is None else document["threshold"]
         scaling = document["scaling"] and tuple(map(tuple, document["scaling"]))
-        model = cls.from_centres(document["centres"], threshold, document["features"], scaling)
+        model = cls.from_centres(document["centres"], threshold, document["features"], scaling, document.get("widths"))
         return replace(model, cluster_nos=np.array(document["cluster_nos"], dtype=np.int32))
 
     @staticmethod
@@ -101,8 +112,8 @@ def score_by_model(points: DataFrame, models: Mapping[int, DistanceModel], model
     """Score each row with the model that its `model_no` names, without a shuffle.
 
     Adds `cluster_no` (the nearest centre, lowest on ties), `error`, the model's `threshold`, and
-    `is_anomaly`, which needs an error strictly above it. A row without a model gets nulls and isn't
-    flagged. All models must share their features and scaling.
+    `is_anomaly`, which needs an error strictly above it. A row without a model, with a null coordinate or with an array
+    of the wrong length gets nulls and isn't flagged. All models must share their features and scaling.
     """
     centres = {
         number: Centres(model.centres, model.cluster_nos, model.threshold)
@@ -113,6 +124,8 @@ def score_by_model(points: DataFrame, models: Mapping[int, DistanceModel], model
         coordinates = next(iter(models.values())).coordinates
         if tuple(coordinates) == POINT and (shortlists := Shortlists.build(centres)):
             scored = shortlists.score(points, model_no)
+        elif neighbourhoods := Neighbourhoods.build(centres):
+            scored = neighbourhoods.score(points, coordinates, model_no)
         else:
             scored = _score_against_all_centres(points, coordinates, centres, model_no)
     else:
@@ -130,7 +143,7 @@ def with_verdicts(points: DataFrame, models: Mapping[object, DistanceModel]) ->
 def _score_against_all_centres(
     points: DataFrame, coordinates: Sequence[str], models: Mapping[int, Centres], model_no: str
 ) -> DataFrame:
-    """Compare Arrow batches with every centre, which works for any features and any number of models."""
+    """Compare Arrow batches with every centre by matrix products, which suit very long points and very many centres."""
 
     @F.arrow_udf("cluster_no int, error double, threshold double")
     def verdict(model_nos: pa.Array, vectors: pa.Array) -> pa.Array:

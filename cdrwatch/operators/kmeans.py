@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cdrwatch.functions.draws import draw_uniform
-from cdrwatch.functions.numbers import log_bin
+from cdrwatch.functions.numbers import is_finite_sql, log_bin
 from cdrwatch.functions.sql import list_sql, named
 from cdrwatch.kernels.centres import weighted_kmeans
 from cdrwatch.operators.distance import DistanceModel
-from cdrwatch.operators.features import feature_array
+from cdrwatch.operators.features import elements_sql, feature_array, feature_widths
 from cdrwatch.operators.lloyd import Fit, measure, settle
+from cdrwatch.operators.partitions import for_iteration
 from cdrwatch.schema import DEFAULT_SEED, POINT
 from cdrwatch.sources.scratch import cached, collect_bounded, local_rows
 
@@ -115,8 +116,7 @@ def _candidate_summary(points: DataFrame, at_mean: DistanceModel, k: int, seed:
             runners = model.score(distinct).where("error > 0")
             timed = runners.select(-F.log1p(-luck) / F.expr("count * error"), feature_array(model.coordinates))
             winners = timed.toDF("time", "position").orderBy("time").take(CANDIDATES_PER_CENTRE * k)
-            candidates = [*model.centres.tolist(), *(row.position for row in winners)]
-            model = DistanceModel.from_centres(candidates, features=model.features, scaling=model.scaling)
+            model = model.with_centres([*model.centres.tolist(), *(row.position for row in winners)])
     fit = measure(points, model)
     cells = zip(fit.moved().centres.tolist(), fit.sizes.tolist(), fit.costs.tolist())
     rows = [(0, position, size, cost / size) for position, size, cost in cells if size]
@@ -153,18 +153,26 @@ def fit_each(
 def _fit_any_features(
     points: DataFrame, features: Sequence[str], standardise: bool, k: int, max_iterations: int, restarts: int, seed: int
 ) -> dict[int, Fit]:
-    moments = [f"{moment}({feature})" for moment in ("avg", "stddev_pop") for feature in features]
-    n_rows, *values = points.selectExpr("count(*)", *moments).first()
+    widths = feature_widths(points, features)
+    values = elements_sql(features, widths)
+    sound = [
+        f"array_size({name}) = {width} AND forall({name}, _x -> {is_finite_sql('_x')})" if width else is_finite_sql(name)
+        for name, width in zip(features, widths)
+    ]
+    usable = points.where(" AND ".join(sound))
+    moments = [f"{moment}({value})" for moment in ("avg", "stddev_pop")[: 1 + standardise] for value in values]
+    n_rows, *statistics = usable.selectExpr("count(*)", *moments).first()
     if n_rows == 0:
         return {}
-    mean, spread = np.reshape(values, (2, -1)).tolist()
-    scaling = tuple(zip(mean, spread)) if standardise else None
-    at_mean = DistanceModel.from_centres([[0.0] * len(mean) if scaling else mean], features=features, scaling=scaling)
+    mean, spread = statistics[: len(values)], statistics[len(values) :]
+    scaling, middle = (tuple(zip(mean, spread)), [0.0] * len(mean)) if standardise else (None, mean)
+    at_mean = DistanceModel.from_centres([middle], features=features, scaling=scaling, widths=widths)
 
-    summary = _candidate_summary(points, at_mean, k, seed)
-    start = _cluster_summaries(summary, lambda _: k, max_iterations, restarts, seed)[0]
-    model = DistanceModel.from_centres(start.centres, features=features, scaling=scaling)
-    return settle(points, {0: model}, max_iterations - start.iterations, {0: TIGHT_ROWS_TOLERANCE})
+    with cached(for_iteration(usable, n_rows)) as spread_out:
+        summary = _candidate_summary(spread_out, at_mean, k, seed)
+        start = _cluster_summaries(summary, lambda _: k, max_iterations, restarts, seed)[0]
+        models = {0: at_mean.with_centres(start.centres)}
+        return settle(spread_out, models, max_iterations - start.iterations, {0: TIGHT_ROWS_TOLERANCE})
 
 
 def fit_kmeans(
@@ -179,6 +187,9 @@ def fit_kmeans(
 ) -> Fit:
     """Fit up to `k` centres to all points; fewer result from fewer distinct points, none from no points.
 
+    A feature may be an array. Rows whose array hasn't its column's commonest length take no part, and nor do those
+    with a null or non-finite value in features other than the default ones.
+
     With `standardise`, each feature is scaled to mean 0 and standard deviation 1, and the model
     remembers how. The summary is clustered `restarts` times, and the rows go on from the best outcome.
     The points are cached for the fit unless the caller says that they are.

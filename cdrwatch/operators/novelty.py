@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cdrwatch.functions.sql import array_sql, named
+from cdrwatch.functions.sql import array_sql, list_sql, named
 from cdrwatch.operators.distance import DistanceModel
-from cdrwatch.operators.features import feature_array
 from cdrwatch.operators.kmeans import DEFAULT_CENTRES, fit_kmeans
 from cdrwatch.schema import DEFAULT_SEED, HOURS_PER_DAY
 from cdrwatch.sources.scratch import materialise
@@ -29,23 +28,23 @@ def most_novel(
 
 
 def daily_rhythms(points: DataFrame) -> DataFrame:
-    """For each square with a positive summed total, the share of it that falls in each hour of the day."""
+    """For each square with a positive summed total, its `profile`: the share that falls in each hour of the day."""
     hourly = {share: f"sum(IF(utc_hour = {hour}, total, 0))" for hour, share in enumerate(HOURLY_SHARES)}
     return (
         points.groupBy("square_id")
         .agg(*named(activity="sum(total)", **hourly))
         .where("activity > 0")
-        .selectExpr("square_id", *(f"{share} / activity AS {share}" for share in HOURLY_SHARES))
+        .selectExpr("square_id", f"array({list_sql(f'{share} / activity' for share in HOURLY_SHARES)}) AS profile")
     )
 
 
 def cluster_rhythms(points: DataFrame, k: int = 8, seed: int = DEFAULT_SEED, restarts: int = 10) -> DataFrame:
     """Group squares by daily rhythm; `error` is how far a square's `profile` lies from its group's `centre`."""
     rhythms = materialise(daily_rhythms(points))
-    model = fit_kmeans(rhythms, k, HOURLY_SHARES, seed=seed, restarts=restarts).model
+    model = fit_kmeans(rhythms, k, ["profile"], seed=seed, restarts=restarts).model
     return model.score(rhythms).select(
         "square_id",
-        feature_array(HOURLY_SHARES).alias("profile"),
+        "profile",
         "cluster_no",
         F.expr(f"get({centres_sql(model)}, cluster_no) AS centre"),
         "error",

@@ -57,6 +57,10 @@ class NodeForest:
         n_trees, n_nodes, last_node, features = self.nodes.selectExpr(*facts).first()
         return Outline(n_trees, n_nodes, last_node.bit_length() - 1, features)
 
+    @property
+    def fits_in_memory(self) -> bool:
+        return self.outline.n_nodes <= MAX_BROADCAST_NODES
+
     def score(self, points: DataFrame, cutoff: float = ANOMALY_CUTOFF) -> DataFrame:
         """Add `votes_0`, its share `score`, and `prediction`: 0 (an anomaly) from `cutoff` up, else 1.
 
@@ -89,7 +93,7 @@ class NodeForest:
         # The last coordinate keeps the vector from being empty when no tree splits.
         values = [f"double({name})" for name in quoted(self.outline.features)] + ["0D"]
         located = points.selectExpr("*", f"array({list_sql(f'coalesce({value}, 0)' for value in values)}) AS _point")
-        walk = self._walk_in_memory if self.outline.n_nodes <= MAX_BROADCAST_NODES else self._walk_by_joins
+        walk = self._walk_in_memory if self.fits_in_memory else self._walk_by_joins
         is_known = F.expr(" AND ".join(f"{value} IS NOT NULL" for value in values))
         results = ["_votes_0", "_leaves"][: 1 + with_leaves]
         return walk(located, with_leaves).withColumns({name: F.when(is_known, F.col(name)) for name in results})

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cdrwatch.functions import activity, clock, numbers
 from cdrwatch.functions.messages import result_json
-from cdrwatch.functions.sql import double_sql, named
+from cdrwatch.functions.sql import array_sql, double_sql, named
 from cdrwatch.ml.contrast import ContrastDetector
 from cdrwatch.ml.forest import ForestDetector
 from cdrwatch.operators import dashboard, features, kmeans, lloyd, sampling
@@ -70,10 +70,15 @@ def feature_vector(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def squared_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each usable record's squared distance to the mean point: its error if there were only one centre."""
-    points = Inputs(spark, data_dir).points()
-    mean = [double_sql(value or 0.0) for value in points.agg(*map(F.avg, POINT)).first()]
-    return points.selectExpr("record_id", f"{numbers.squared_distance_sql(POINT, mean)} AS squared_distance")
+    """Each usable record's squared distance to the mean point, and that of its array of channels to the mean array."""
+    points = Inputs(spark, data_dir).points().withColumn("channels", features.feature_array(CHANNELS))
+    means = [value or 0.0 for value in points.agg(*map(F.avg, POINT + CHANNELS)).first()]
+    mean_point, mean_channels = list(map(double_sql, means[: len(POINT)])), array_sql(means[len(POINT) :], "double")
+    return points.selectExpr(
+        "record_id",
+        f"{numbers.squared_distance_sql(POINT, mean_point)} AS squared_distance",
+        f"{numbers.array_distance_sql('channels', mean_channels)} AS channel_distance",
+    )
 
 
 def kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:

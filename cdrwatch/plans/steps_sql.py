@@ -32,8 +32,12 @@ FEATURE_VECTOR = f"WITH {RECORDS} SELECT record_id, [{ACTIVITIES}, utc_hour] AS
 
 SQUARED_DISTANCE = f"""
 WITH {RECORDS}
-SELECT record_id, {ERROR} AS squared_distance
-FROM records, (SELECT avg(total) AS centre_total, avg(utc_hour) AS centre_hour FROM records)
+SELECT record_id, {ERROR} AS squared_distance, list_distance([{ACTIVITIES}, utc_hour], means) ** 2 AS channel_distance
+FROM records, (
+    SELECT avg(total) AS centre_total, avg(utc_hour) AS centre_hour,
+           [avg(sms_in), avg(sms_out), avg(call_in), avg(call_out), avg(internet), centre_hour] AS means
+    FROM records
+)
 """
 
 KMEANS_ASSIGN = f"WITH {SCORED_RECORDS} SELECT record_id, cluster_no FROM scored"

@@ -4,10 +4,15 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from cdrwatch.functions.numbers import array_distance_sql
 from cdrwatch.operators.distance import DistanceModel, score_by_model
 from cdrwatch.operators.features import with_point
+from cdrwatch.schema import CHANNELS
 from cdrwatch.sources.scratch import local_rows
-from tests.helpers import brute_force_nearest
+from cdrwatch.streaming import scoring
+from cdrwatch.streaming.runs import Run, finish
+from cdrwatch.streaming.topics import Topic
+from tests.helpers import brute_force_nearest, expected_rows
 
 RNG = np.random.default_rng(5)
 CENTRES = {
@@ -63,6 +68,65 @@ def test_each_row_meets_its_own_model(spark, n_models):
         assert (row.cluster_no, row.error, row.threshold, row.is_anomaly) == expected
 
 
+WIDER_CENTRES = {
+    "heavy tails": RNG.lognormal(0, 2, (100, 6)),
+    "lattice with ties": RNG.integers(0, 3, (120, 4)) * 2.0,
+    "more than the tree has leaves": RNG.normal(size=(700, 3)),
+    "all alike": np.ones((40, 5)),
+    "one feature": np.array([[4.0], [0.0], [2.0]]),
+    "compared as arrays": RNG.integers(0, 2, (20, 24)) * 2.0,
+}
+
+
+@pytest.mark.parametrize("name", WIDER_CENTRES)
+def test_any_features_are_scored_exactly_in_the_jvm_without_a_shuffle(spark, name, capsys):
+    centres = WIDER_CENTRES[name]
+    near = [centres, *((centres + np.roll(centres, step, axis=0)) / 2 for step in range(1, 6))]
+    points = np.vstack([*near, centres + RNG.integers(-2, 3, centres.shape) / 4, -1e6 * centres[:9]])
+    features = [f"x{axis}" for axis in range(centres.shape[1])]
+    rows = spark.createDataFrame(pa.table({"place": np.arange(len(points)), **dict(zip(features, points.T))}))
+    scored = DistanceModel.from_centres(centres, features=features).score(rows)
+    found = scored.toPandas().sort_values("place")
+    np.testing.assert_array_equal(found[["cluster_no", "error"]].T, brute_force_nearest(points, centres))
+    scored.where("error > 0").explain("formatted")
+    plan = capsys.readouterr().out
+    assert not any(node in plan for node in (") Exchange", "Python", "NestedLoop")) and len(plan) < 30_000
+
+
+def test_odd_coordinates_keep_their_one_row(spark):
+    model = DistanceModel.from_centres(RNG.normal(size=(50, 2)), 9.0, ("x", "y"))
+    rows = local_rows(spark, [(x, 0.0) for x in (None, np.nan, np.inf, 1e200)], "x double, y double")
+    assert [row[2:] for row in model.score(rows).collect()] == [(None, None, None, False)] * 2 + [(0, np.inf, 9, True)] * 2
+
+
+def test_a_channel_model_scores_the_live_topic(spark, odd, tmp_path):
+    messages, topic = expected_rows("messages", odd.folder), Topic("parquet", f"{tmp_path}/results")
+    model = DistanceModel.from_centres(messages[list(CHANNELS)].to_numpy()[::9] + 0.5, features=CHANNELS)
+    run = Run(f"{tmp_path}/checkpoint", until_caught_up=True)
+    finish(scoring.score_live(odd.stream("cdr_messages"), model, topic, f"{tmp_path}/rejects", run))
+    found = topic.published(spark, "message_id", "cluster_no", "error").orderBy("message_id").toPandas()
+    np.testing.assert_array_equal(found.T[1:], brute_force_nearest(messages[list(CHANNELS)], model.centres))
+
+
+def test_the_distance_between_wide_arrays(spark):
+    a, b = RNG.normal(size=(2, 20, 256)).astype(np.float32).astype(float)
+    odd = [(None, [1.0]), ([1.0], None), ([1.0, None], [1.0, 2.0]), ([1.0, 2.0], [1.0]), ([], [0.0]), ([], [])]
+    rows = local_rows(spark, [*zip(a.tolist(), b.tolist()), *odd], "a array<float>, b array<float>")
+    found = [row[0] for row in rows.selectExpr(array_distance_sql("a", "b")).collect()]
+    assert found[:20] == pytest.approx(((a - b) ** 2).sum(axis=1), rel=1e-13) and found[20:] == [None] * 5 + [0]
+
+
+@pytest.mark.parametrize(("width", "k"), [(3, 40), (256, 4), (256, 40)])
+def test_an_array_column_is_a_feature(spark, tmp_path, width, k):
+    centres, points = RNG.normal(size=(k, width)), RNG.normal(size=(30, width))
+    DistanceModel.from_centres(centres, 1e9, ["point"]).save(spark, str(tmp_path))
+    odd = [None, [], [0.0] * (width - 1), [0.0] * (width + 1), [None, *[0.0] * (width - 1)]]
+    rows = local_rows(spark, enumerate([*points.tolist(), *odd]), "place int, point array<double>")
+    found = DistanceModel.load(spark, str(tmp_path)).score(rows).toPandas().sort_values("place")
+    np.testing.assert_allclose(found[["cluster_no", "error"]][:30].T, brute_force_nearest(points, centres), rtol=1e-13)
+    assert len(found) == 35 and found.error[30:].isna().all() and not found.is_anomaly.any()
+
+
 def test_the_threshold_itself_is_no_anomaly(spark):
     model = DistanceModel.from_centres([(0, 0), (10, 0), (100, 12)], threshold=25)
     points = np.array([(0.0, 0), (5, 0), (9, 2), (100, 17), (110, 12)])

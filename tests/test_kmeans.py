@@ -12,6 +12,8 @@ from cdrwatch.plans import clustering, clustering_sql, live, steps
 from cdrwatch.plans.inputs import Inputs
 from cdrwatch.schema import CHANNELS, POINT
 from cdrwatch.sources.mllib import write_mllib_model
+from cdrwatch.sources.scratch import local_rows
+from cdrwatch.sources.table import Table
 from tests.helpers import (
     HOLDOUT_START_MS,
     assert_same_rows,
@@ -238,6 +240,41 @@ def test_only_a_better_candidate_is_registered_and_only_once(spark, tmp_path):
     assert registry[better.name].threshold == better.model.threshold
 
 
+def promote_between(inputs: Inputs, trained_total: float, newest_total: float) -> list[promotion.Trial]:
+    """Promote from two files whose totals lie around these."""
+    files = {"a.txt": trained_total, "b.txt": newest_total}
+    rows = [(no, name, f"1\t0\t1\t\t\t\t\t{total + no}") for name, total in files.items() for no in range(30)]
+    lines = local_rows(inputs.spark, rows, "line_id bigint, file_name string, line_text string")
+    return promotion.promote_if_better(lines, inputs, f"{inputs.folder}/rejects", k=2)
+
+
+def test_an_empty_registry_takes_the_first_candidate_and_a_mended_file_gives_a_new_one(spark, tmp_path):
+    inputs = Inputs(spark, str(tmp_path))
+    (first,), (current, mended) = promote_between(inputs, 5e5, 9e5), promote_between(inputs, 9e5, 9e5)
+    assert first.chosen and mended.chosen and current.name == first.name != mended.name
+    assert mended.model.centres[:, 0].min() >= 9e5 and inputs.registry.newest_first() == [mended.name, first.name]
+
+
+def test_a_promotion_that_stopped_between_its_two_appends_is_completed(spark, tmp_path, monkeypatch):
+    inputs, append = Inputs(spark, str(tmp_path)), Table.append
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(Table, "append", lambda table, rows: 1 / ("centres" in table.path) and append(table, rows))
+        promote_between(inputs, 10, 10)
+    assert not inputs.table("model_centres").isEmpty()
+    (candidate,) = promote_between(inputs, 10, 10)
+    assert inputs.registry[candidate.name].threshold == candidate.model.threshold
+    assert inputs.table("model_centres").count() == 2
+
+
+def test_an_array_column_fits_like_its_elements_and_leaves_odd_rows_out(spark):
+    rng = np.random.default_rng(4)
+    points = rng.normal(size=(300, 3)) + 50 * np.eye(3)[rng.integers(0, 3, 300)]
+    odd = [None, [], [1e6, 0.0], [1e6, 0.0, 0.0, 0.0], [None, 1e6, 0.0], [np.nan, 0.0, 0.0]]
+    rows = local_rows(spark, ((point,) for point in [*points.tolist(), *odd]), "point array<double>")
+    fit = kmeans.fit_kmeans(rows, 3, ["point"])
+    assert fit.n_rows == 300 and fit.cost == pytest.approx(plain_kmeans_cost(points, 3))
+
+
 def test_mllib_loads_exported_models(spark, odd, tmp_path):
     write_mllib_model(spark, odd.model, f"{tmp_path}/exported")
     np.testing.assert_array_equal(KMeansModel.load(f"{tmp_path}/exported").clusterCenters(), odd.model.centres)
