@@ -26,10 +26,11 @@ from cdrwatch.plans.inputs import Inputs, option_key, utc_time
 from cdrwatch.schema import DEFAULT_SEED, MINUTE_MS
 from cdrwatch.session import build_session
 from cdrwatch.sources.coordinates import parse_coordinates, read_coordinate_files
-from cdrwatch.sources.lines import read_line_files, stream_line_files
+from cdrwatch.sources.lines import BLOCK_COLUMNS, read_line_files, stream_line_files
 from cdrwatch.sources.mllib import read_mllib_centres, write_mllib_model
-from cdrwatch.streaming import feed, learning, monitoring, scoring
+from cdrwatch.streaming import feed, learning, live_view, monitoring, scoring
 from cdrwatch.streaming.runs import Run, finish
+from cdrwatch.streaming.sequence import number_messages
 from cdrwatch.streaming.topics import Topic
 
 COMMANDS: dict[str, Callable] = {}
@@ -46,14 +47,11 @@ def _report(fit: Fit) -> None:
 
 
 def _messages(spark: SparkSession, source: str) -> DataFrame:
-    return Topic.parse(source).read(spark)
+    return Topic.parse(source).read(spark).drop(*BLOCK_COLUMNS)
 
 
 def _messages_with_ids(spark: SparkSession, source: str, id_column: str = "message_id") -> DataFrame:
-    topic = Topic.parse(source)
-    if topic.format == "text":
-        raise SystemExit("This job needs message ids, which text files lack; use a kafka:// or parquet: source")
-    return topic.read(spark, id_column)
+    return Topic.parse(source).read(spark, id_column)
 
 
 @command
@@ -287,6 +285,23 @@ def detect(spark, run, files, source, sink, model, rejects):
     return learning.train_and_score(lines, messages, model, Topic.parse(sink), rejects, run)
 
 
+@command
+def live(spark, run, source, results, model, data_dir, folder, *, side="both"):
+    """Score live messages into RESULTS, and from there build the dashboard's table and map in FOLDER.
+
+    Squares lie where DATA_DIR's grid has them. With --side scoring or --side dashboard, the other runs elsewhere.
+    """
+    topic, grid = Topic.parse(results), Inputs(spark, data_dir).table("grid_squares")
+    if side == "dashboard":
+        return live_view.show_results(topic.from_start().read(spark, "result_id"), grid, folder, run)
+    messages, loaded = _messages_with_ids(spark, source), DistanceModel.load(spark, model)
+    if side == "scoring":
+        return scoring.score_live(messages, loaded, topic, f"{folder}/rejects", run, with_ids=True)
+    if side != "both":
+        raise SystemExit("--side is scoring, dashboard or both")
+    return live_view.score_and_show(messages, loaded, topic, grid, folder, run)
+
+
 @command
 def retrain(spark, run, source, model, folder, *, sink="", every_minutes=60, history_periods=24):
     """Score live messages, starting with MODEL and retraining on recent ones as the stream runs."""
@@ -324,7 +339,7 @@ def quarantine(spark, run, source, table):
 @command
 def sequence(spark, run, source, table):
     """Number the valid live messages without gaps."""
-    return feed.number_messages(_messages_with_ids(spark, source), table, run)
+    return number_messages(_messages_with_ids(spark, source), table, run)
 
 
 @command
@@ -369,7 +384,9 @@ def incidents(spark, run, source, model, table):
 @command
 def square_status(spark, run, source, model, table, *, buckets=monitoring.SQUARE_BUCKETS):
     """Keep each square's latest state."""
-    messages = _messages_with_ids(spark, source)
+    messages = _messages(spark, source)
+    if "message_id" not in messages.columns:
+        raise SystemExit("This job needs message ids on the stream itself; use a kafka:// or parquet: source")
     return monitoring.square_status(messages, DistanceModel.load(spark, model), table, run, buckets)
 
 

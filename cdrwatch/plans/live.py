@@ -15,9 +15,10 @@ from cdrwatch.plans.outputs import Outputs
 from cdrwatch.schema import CHANNELS, DAY_MS, FIELDS, POINT, ddl
 from cdrwatch.sources.coordinates import parse_coordinates
 from cdrwatch.sources.table import Table
-from cdrwatch.streaming import feed, learning, monitoring, scoring
+from cdrwatch.streaming import feed, learning, live_view, monitoring, scoring, sequence
 from cdrwatch.streaming.replay import as_file_stream, by_arrival, by_file, by_position, replay
 from cdrwatch.streaming.runs import finish
+from cdrwatch.streaming.topics import Topic
 
 
 def score_live_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +49,15 @@ def forest_detect_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.withColumn("n_trained", F.lit(read_metadata(spark, out.model)["n_real"]).cast("long"))
 
 
+def live_dashboard_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every live message, either rejected or as the dashboard shows it after reading it from the result topic."""
+    inputs, out = Inputs(spark, data_dir), Outputs(spark)
+    results, grid = Topic("text", out.results.location), inputs.table("grid_squares")
+    messages = by_position(inputs.table("cdr_messages"), "message_id")
+    replay(messages, lambda stream: live_view.score_and_show(stream, inputs.model, results, grid, out.folder, out.run))
+    return live_view.outcomes(spark, out.folder)
+
+
 def backfill_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid line of the daily files, fed through live scoring in batches of a bounded number of files."""
     inputs, out = Inputs(spark, data_dir), Outputs(spark)
@@ -91,8 +101,8 @@ def stream_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid live messages, numbered without gaps across batches and restarts."""
     out = Outputs(spark)
     messages = by_position(Inputs(spark, data_dir).table("cdr_messages"), "message_id")
-    replay(messages, lambda stream: feed.number_messages(stream, out.table, out.run))
-    return feed.sequence_table(spark, out.table).read().select("message_id", "seq", "square_id", "time_ms")
+    replay(messages, lambda stream: sequence.number_messages(stream, out.table, out.run))
+    return sequence.sequence_table(spark, out.table).read().select("message_id", "seq", "square_id", "time_ms")
 
 
 def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,27 @@
 """What the streaming jobs have written once they have caught up, in DuckDB SQL."""
 
-from cdrwatch.plans.common_sql import ERROR, FIELDS, LINES, MESSAGES, RESULTS, SCORED_LINES, SCORED_MESSAGES, voted
+from cdrwatch.plans.common_sql import (
+    ERROR,
+    FIELDS,
+    LINES,
+    MESSAGES,
+    RESULTS,
+    SCORED_LINES,
+    SCORED_MESSAGES,
+    significant,
+    voted,
+)
+
+LIVE_DASHBOARD_END_TO_END = f"""
+WITH {SCORED_MESSAGES}
+SELECT message_id, 'shown' AS outcome, row_number() OVER (ORDER BY message_id) - 1 AS seq, square_id,
+       (time_ms // 3600000 % 24) || ':' || (time_ms // 60000 % 60) AS clock,
+       {significant("(sms_in + sms_out)")} AS sms, {significant("(call_in + call_out)")} AS calls,
+       {significant("internet")} AS internet, error, IF(is_anomaly, '#ef0404', '#007cbf') AS color, lat, lon
+FROM live LEFT JOIN grid_squares USING (square_id)
+UNION ALL BY NAME
+SELECT message_id, 'rejected' AS outcome FROM parsed_messages WHERE reason IS NOT NULL
+"""
 
 BACKFILL_ARCHIVE_STREAM = f"""
 WITH {SCORED_LINES}

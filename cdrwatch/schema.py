@@ -30,11 +30,11 @@ DEFAULT_SEED = 42
 # A column has the same type in every table that holds it.
 _COLUMNS_BY_TYPE = {
     "bigint": """record_id line_id message_id result_id origin_id batch_id seq weight hour_ms start_ms first_ms last_ms
-                 last_flagged_ms max_delay_ms n_messages n_flagged n_squares n_invalid n_late n_early""",
-    "int": "utc_hour cluster_no row_no n_fields bucket view_no",
+                 last_flagged_ms max_delay_ms n_messages n_flagged n_squares n_invalid n_late n_early partition_seq""",
+    "int": "utc_hour cluster_no row_no n_fields bucket view_no partition_no",
     "double": "total sms calls activity error max_error threshold score centre_total centre_hour lat lon",
-    "boolean": "is_anomaly in_table",
-    "string": "file_name payload reason model_name district pool",
+    "boolean": "is_anomaly in_table in_order",
+    "string": "file_name payload reason model_name district pool clock color",
     "date": "utc_date",
 }
 COLUMN_TYPES = FIELD_TYPES | {name: kind for kind, names in _COLUMNS_BY_TYPE.items() for name in names.split()}

@@ -19,12 +19,8 @@ _SURELY_VALID = rf"\A[0-9]{{0,18}}+\t[0-9]{{1,18}}+\t[0-9]{{0,9}}+(?:\t(?:{_SHOR
 
 # Large files are read in blocks; these columns tell which part of which file a line is from.
 BLOCK_COLUMNS = ("block_file", "block_start")
-_FILE_COLUMNS = (
-    "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-    "_metadata.file_path AS block_file",
-    "_metadata.file_block_start AS block_start",
-    "value AS line_text",
-)
+BLOCK_SQL = ("_metadata.file_path AS block_file", "_metadata.file_block_start AS block_start")
+_FILE_COLUMNS = ("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name", *BLOCK_SQL, "value AS line_text")
 
 
 def read_line_files(spark: SparkSession, path: str) -> DataFrame:
@@ -42,6 +38,11 @@ def stream_line_files(spark: SparkSession, path: str, files_per_batch: int = 1)
 
 
 def number_file_lines(lines: DataFrame, blocks_path: str | None = None) -> DataFrame:
+    """Scanned lines as `line_id, file_name, line_text`."""
+    return with_line_numbers(lines, blocks_path).select("line_id", "file_name", "line_text")
+
+
+def with_line_numbers(lines: DataFrame, blocks_path: str | None = None) -> DataFrame:
     """Replace the block columns with `line_id`, counted from 1 in each file.
 
     The blocks' sizes are stored, at `blocks_path` if given. Unless they are too many to broadcast, no line is shuffled.
@@ -60,7 +61,7 @@ def number_file_lines(lines: DataFrame, blocks_path: str | None = None) -> DataF
     line_id = """IF(_place - first_place BETWEEN 0 AND n_lines - 1, lines_before + _place - first_place + 1,
                     raise_error('The files were cut into blocks differently by two scans'))"""
     numbered = join_lookup(placed, materialise(blocks, blocks_path), BLOCK_COLUMNS, "left")
-    return numbered.selectExpr(f"{line_id} AS line_id", "file_name", "line_text")
+    return numbered.selectExpr(*quoted(lines.drop(*BLOCK_COLUMNS).columns), f"{line_id} AS line_id")
 
 
 def file_names(lines: DataFrame) -> list[str]:

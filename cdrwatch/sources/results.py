@@ -50,16 +50,18 @@ def _last_value_sql(key: str) -> str:
     return f"substring_index(substring_index(_members, ',{key}:', -1), ',', 1)"
 
 
-def decode_results(messages: DataFrame) -> DataFrame:
+def decode_results(messages: DataFrame, id_key: str | None = None) -> DataFrame:
     """Replace `payload` with `readable`, a record's eight fields, `error`, `is_anomaly` and `whole`.
 
     A payload that isn't one complete JSON object yields no values. Top-level keys match in any case
     and the last duplicate wins. Numbers may be quoted, and are null if missing, unreadable or not
     finite. Square, time and country are floored; `whole` tells that none of them lost a fraction.
     `is_anomaly` needs JSON true under the key `is_anomaly` or `IsAnomaly`.
+    With an `id_key`, the integer under that key is added too, or null if there is none.
     """
     kept = [name for name in messages.columns if name != "payload"]
-    texts = {f"_{name}": _last_value_sql(json_key(name)) for name in _NUMBERS}
+    ids = {id_key: f"try_cast({_last_value_sql(id_key)} AS bigint)"} if id_key else {}
+    texts = {f"_{name}": _last_value_sql(json_key(name)) for name in _NUMBERS} | ids
     flagged = " OR ".join(f"{_last_value_sql(key)} <=> 'true'" for key in _FLAG_KEYS)
     numbers = {name: f"IF(_{name} IN ('', 'true', 'false'), NULL, double(_{name}))" for name in _NUMBERS}
     return (
@@ -73,7 +75,7 @@ def decode_results(messages: DataFrame) -> DataFrame:
                 "whole": F.expr(" AND ".join(f"{name} = rint({name})" for name in IDENTITY)),
             }
         )
-        .select(*kept, "readable", *_NUMBERS, "is_anomaly", "whole")
+        .select(*kept, "readable", *_NUMBERS, "is_anomaly", "whole", *ids)
     )
 
 

@@ -1,10 +1,8 @@
-"""Jobs that depend on the order of a topic: numbering, first occurrences and the dashboard's views.
+"""Jobs that depend on the order of a topic: first occurrences and the dashboard's views.
 
-Batches are taken to arrive in order of their ids, as they do from one Kafka partition or a replay.
+The order is that of the batches, and within a batch that of the ids.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,9 +19,10 @@ from cdrwatch.operators.quality import drop_repeats
 from cdrwatch.schema import ACTIVITIES, FIELDS, HOUR_MS, ddl
 from cdrwatch.sources.lines import parse_messages
 from cdrwatch.sources.results import decode_results
-from cdrwatch.sources.scratch import cached, collect_bounded, temporary_folder
+from cdrwatch.sources.scratch import collect_bounded, temporary_folder
 from cdrwatch.sources.table import MAX_TOUCHED_PARTITIONS, Table
-from cdrwatch.streaming.runs import Handler, Run
+from cdrwatch.streaming.identity import each_identified_batch
+from cdrwatch.streaming.runs import Run
 from cdrwatch.streaming.topics import Topic
 
 # The dashboard keeps this many of the newest results on the map, and fewer of them in its table.
@@ -34,10 +33,6 @@ _FEED_VALUES = ("result_id", "square_id", "time_ms", *ACTIVITIES, "is_anomaly")
 _VIEW_VALUES = ("result_id", "time_ms", "sms", "calls", "internet", "is_anomaly")
 
 
-def sequence_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, ddl("message_id", "seq", *FIELDS, "batch_id"), ("batch_id",))
-
-
 def feed_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, ddl("seq", *_FEED_VALUES, "pool", "lat", "lon", "payload", "batch_id"), ("batch_id",))
 
@@ -50,60 +45,32 @@ def first_occurrences_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, ddl("message_id", *FIELDS, "hour_ms", "batch_id"), ("hour_ms", "batch_id"))
 
 
-def _valid_messages(messages: DataFrame) -> DataFrame:
-    return valid_records(parse_messages(messages)).select("message_id", *FIELDS)
-
-
-def _numbering(table: Table, order: str, complete: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> Handler:
-    """A batch handler that numbers rows by `seq` and stores `complete(numbered rows)` under the batch's id.
+def dashboard_feed(
+    results: DataFrame, placeholders: Placeholders, table_path: str, run: Run, topic: Topic | None = None
+) -> list[StreamingQuery]:
+    """Decode, number and place every result message, and keep it with its dashboard JSON as `payload`.
 
-    On start the next number follows the last earlier batch's, so a replay gets the same numbers.
+    With a topic, each batch's JSON is also published there. On start the next number follows the last earlier
+    batch's, so a replay gets the same numbers.
     """
-    next_seq = None
+    table, next_seq = feed_table(results.sparkSession, table_path), None
+    run.claim(table.spark, feed=[table_path, *(topic.folders if topic else ())])
 
     def append(batch: DataFrame, batch_id: int) -> None:
         nonlocal next_seq
         if next_seq is None:
             (next_seq,) = table.read_last_before(batch_id).selectExpr("coalesce(max(seq) + 1, 0)").first()
-        with cached(batch), temporary_folder(table.spark, "numbering") as folder:
+        with temporary_folder(table.spark, "numbering") as folder:
             # Copies of a redelivered message may take their numbers in any order, so many tasks can share them.
-            rows = batch.withColumn("_task", F.spark_partition_id())
-            numbered, n_rows = number_rows(rows, [order, "_task"], "seq", next_seq, f"{folder}/rows")
-            table.replace_partitions(complete(numbered.drop("_task")).withColumn("batch_id", F.lit(batch_id)))
+            rows = batch.select(*_FEED_VALUES).withColumn("_task", F.spark_partition_id())
+            numbered, n_rows = number_rows(rows, ["result_id", "_task"], "seq", next_seq, f"{folder}/rows")
+            placed = placeholders.locate(numbered.drop("_task"))
+            table.replace_partitions(placed.withColumns({"payload": dashboard_json(), "batch_id": F.lit(batch_id)}))
         next_seq += n_rows
-
-    return append
-
-
-def number_messages(messages: DataFrame, table_path: str, run: Run) -> list[StreamingQuery]:
-    """Append the valid messages to a table with `seq`, which counts from 0 across batches and restarts."""
-    table = sequence_table(messages.sparkSession, table_path)
-    run.claim(table.spark, sequence=[table_path])
-    return [run.each_batch("sequence", _valid_messages(messages), _numbering(table, "message_id"))]
-
-
-def dashboard_feed(
-    results: DataFrame, placeholders: Placeholders, table_path: str, run: Run, topic: Topic | None = None
-) -> list[StreamingQuery]:
-    """Decode, number and place every result message, and keep it with its dashboard JSON as `payload`.
-
-    With a topic, each batch's JSON is also published there.
-    """
-    table = feed_table(results.sparkSession, table_path)
-    run.claim(table.spark, feed=[table_path, *(topic.folders if topic else ())])
-    decoded = decode_results(results).select(*_FEED_VALUES)
-
-    def place(numbered: DataFrame) -> DataFrame:
-        return placeholders.locate(numbered).withColumn("payload", dashboard_json())
-
-    append = _numbering(table, "result_id", place)
-
-    def append_and_publish(batch: DataFrame, batch_id: int) -> None:
-        append(batch, batch_id)
         if topic:
             topic.publish_batch(table.read_partitions([batch_id]), batch_id)
 
-    return [run.each_batch("feed", decoded, append_and_publish)]
+    return [each_identified_batch(run, "feed", decode_results(results), append, "result_id")]
 
 
 def latest_results(results: DataFrame, table_path: str, run: Run) -> list[StreamingQuery]:
@@ -131,7 +98,7 @@ def latest_results(results: DataFrame, table_path: str, run: Run) -> list[Stream
 
         table.merge_batch(changes, batch_id, push)
 
-    return [run.each_batch("latest", results.select("result_id", "payload"), merge)]
+    return [each_identified_batch(run, "latest", results, merge, "result_id")]
 
 
 def first_occurrences(messages: DataFrame, table_path: str, run: Run) -> list[StreamingQuery]:
@@ -144,20 +111,21 @@ def first_occurrences(messages: DataFrame, table_path: str, run: Run) -> list[St
     run.claim(table.spark, first_occurrences=[table_path])
     hour = floor_time("time_ms", HOUR_MS)
 
-    def append_new(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            extent = named(n_rows="count(*)", first_ms="min(time_ms)", last_ms="max(time_ms)")
-            touched = collect_bounded(batch.groupBy(hour).agg(*extent), MAX_TOUCHED_PARTITIONS, "hours in a batch")
-            if not touched:
-                return
-            hours, sizes, firsts, lasts = zip(*touched)
-            seen = table.read_partitions(hours)
-            seen = seen.where(f"batch_id < {batch_id} AND time_ms BETWEEN {min(firsts)} AND {max(lasts)}")
-            if sum(sizes) <= MAX_BROADCAST_ROWS:
-                # The usual case: the history is only scanned, and just its few matches are shuffled.
-                seen = seen.join(F.broadcast(batch), list(FIELDS), "left_semi")
-            new = drop_repeats(batch, "message_id").drop("copies").join(seen, list(FIELDS), "left_anti")
-            placed = new.withColumns({"hour_ms": hour, "batch_id": F.lit(batch_id)})
-            table.replace_partitions(placed.hint("rebalance", "hour_ms"))
-
-    return [run.each_batch("first_occurrences", _valid_messages(messages), append_new)]
+    def append_new(parsed: DataFrame, batch_id: int) -> None:
+        batch = valid_records(parsed).select("message_id", *FIELDS)
+        extent = named(n_rows="count(*)", first_ms="min(time_ms)", last_ms="max(time_ms)")
+        touched = collect_bounded(batch.groupBy(hour).agg(*extent), MAX_TOUCHED_PARTITIONS, "hours in a batch")
+        if not touched:
+            return
+        hours, sizes, firsts, lasts = zip(*touched)
+        seen = table.read_partitions(hours)
+        seen = seen.where(f"batch_id < {batch_id} AND time_ms BETWEEN {min(firsts)} AND {max(lasts)}")
+        if sum(sizes) <= MAX_BROADCAST_ROWS:
+            # The usual case: the history is only scanned, and just its few matches are shuffled.
+            seen = seen.join(F.broadcast(batch), list(FIELDS), "left_semi")
+        new = drop_repeats(batch, "message_id").drop("copies").join(seen, list(FIELDS), "left_anti")
+        placed = new.withColumns({"hour_ms": hour, "batch_id": F.lit(batch_id)})
+        table.replace_partitions(placed.hint("rebalance", "hour_ms"))
+
+    parsed_messages = parse_messages(messages).drop("payload", "message_key")
+    return [each_identified_batch(run, "first_occurrences", parsed_messages, append_new)]

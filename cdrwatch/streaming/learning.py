@@ -19,11 +19,12 @@ from cdrwatch.operators.kmeans import fit_kmeans
 from cdrwatch.operators.lloyd import measure
 from cdrwatch.schema import DEFAULT_SEED, HOUR_MS, HOURS_PER_DAY, POINT, ddl
 from cdrwatch.sources.files import Files
-from cdrwatch.sources.lines import file_names
+from cdrwatch.sources.lines import file_names, first_line_sql, invalid_lines
 from cdrwatch.sources.scratch import cached, local_rows
 from cdrwatch.sources.table import Table
+from cdrwatch.streaming.identity import each_identified_batch
 from cdrwatch.streaming.runs import Run
-from cdrwatch.streaming.scoring import file_points, message_points, quarantine, score_live, score_live_with_forest
+from cdrwatch.streaming.scoring import file_points, message_points, score_live, score_live_with_forest
 from cdrwatch.streaming.topics import Topic
 
 INITIAL_MODEL = "initial"
@@ -56,10 +57,10 @@ def train_forest_and_score(
     spark = messages.sparkSession
     if not read_metadata(spark, model_path):
         train_feature_forest(lines, model_path, f"{rejects_folder}/lines")
-    forest = ForestDetectorModel.load(model_path)
-    if forest.n_real == 0:
+    model = ForestDetectorModel.load(model_path)
+    if model.n_real == 0:
         return []
-    return score_live_with_forest(messages, forest, results, f"{rejects_folder}/messages", run)
+    return score_live_with_forest(messages, model.forest, results, f"{rejects_folder}/messages", run)
 
 
 def _centres_before(table: Table, batch_id: int, start: DistanceModel) -> tuple[DistanceModel, np.ndarray]:
@@ -116,7 +117,8 @@ def retrain_and_swap(
     """
     spark = messages.sparkSession
     table, models = retrained_scores_table(spark, folder), f"{folder}/models"
-    run.claim(spark, scores=[table.path, models, *(topic.folders if topic else ())], rejects=[f"{folder}/rejects"])
+    rejects = Topic("parquet", f"{folder}/rejects")
+    run.claim(spark, scores=[table.path, models, rejects.location, *(topic.folders if topic else ())])
     k = len(initial.centres)
 
     @lru_cache(maxsize=2)
@@ -131,8 +133,10 @@ def retrain_and_swap(
                 return saved, DistanceModel.load(spark, f"{models}/{saved}")
         return INITIAL_MODEL, initial
 
-    def score(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+    def score(received: DataFrame, batch_id: int) -> None:
+        rejects.publish_batch(invalid_lines(received, first_line_sql("payload")), batch_id)
+        period = floor_time("unix_millis(arrived_at)", period_ms)
+        with cached(message_points(received).withColumn("start_ms", period)) as batch:
             periods = sorted(map(int, table.partitions_of(batch)))
             for start_ms in periods:
                 name, model = model_of(start_ms)
@@ -143,5 +147,4 @@ def retrain_and_swap(
         if topic:
             topic.publish_batch(table.read_partitions((start_ms, batch_id) for start_ms in periods), batch_id)
 
-    points = message_points(messages).withColumn("start_ms", floor_time("unix_millis(arrived_at)", period_ms))
-    return [run.each_batch("scores", points, score), *quarantine(messages, f"{folder}/rejects", run)]
+    return [each_identified_batch(run, "scores", messages, score)]

@@ -58,7 +58,24 @@ class Run:
         return self.start(name, stream.writeStream.outputMode(mode).foreachBatch(handle))
 
 
-def finish(queries: Sequence[StreamingQuery]) -> None:
+@dataclass(frozen=True)
+class Follower:
+    """A query that reads what its `leader` writes, and ends once the leader has and nothing is left."""
+
+    query: StreamingQuery
+    leader: StreamingQuery
+
+    def awaitTermination(self, timeout: float) -> bool:
+        if not self.leader.isActive:
+            self.query.processAllAvailable()
+            self.query.stop()
+        return self.query.awaitTermination(timeout)
+
+    def stop(self) -> None:
+        self.query.stop()
+
+
+def finish(queries: Sequence[StreamingQuery | Follower]) -> None:
     """Wait until all of a job's queries have ended. If one fails, stop the others and raise its error."""
     try:
         running = list(queries)

@@ -1,4 +1,8 @@
-"""Scoring live messages and archived files as they arrive. Nothing here keeps state or shuffles a batch."""
+"""Scoring live messages and archived files as they arrive. Nothing here keeps state or shuffles a batch.
+
+A job subscribes once and parses each line once. Its results and its rejects come from the same batch and share
+one commit, so whenever it stops, each message ends up in exactly one of them.
+"""
 
 from collections.abc import Callable
 
@@ -7,11 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cdrwatch.functions.messages import result_json
-from cdrwatch.ml.forest import AnyForest
 from cdrwatch.operators.contrast import ANOMALY_CUTOFF
 from cdrwatch.operators.distance import DistanceModel
-from cdrwatch.operators.features import valid_records, with_point
+from cdrwatch.operators.features import fill_missing, valid_records, with_point
+from cdrwatch.operators.forest import ForestModel
 from cdrwatch.operators.registry import Registry
+from cdrwatch.operators.trees import NodeForest
+from cdrwatch.schema import FIELDS
 from cdrwatch.sources.lines import (
     BLOCK_COLUMNS,
     first_line_sql,
@@ -21,9 +27,13 @@ from cdrwatch.sources.lines import (
     parse_messages,
 )
 from cdrwatch.sources.scratch import temporary_folder
+from cdrwatch.streaming.commits import publish_together
+from cdrwatch.streaming.identity import each_identified_batch
 from cdrwatch.streaming.runs import Handler, Run
 from cdrwatch.streaming.topics import PREVIEW_ROWS, Topic
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 def message_points(messages: DataFrame) -> DataFrame:
     """The valid messages, from a batch or a stream, as filled records with their point."""
@@ -35,33 +45,62 @@ def file_points(lines: DataFrame) -> DataFrame:
     return with_point(valid_records(parse_lines(lines).drop("line_text")))
 
 
-def _keep_rejects(rejects: DataFrame, path: str, run: Run) -> StreamingQuery:
-    return run.start("rejects", rejects.writeStream.format("parquet").option("path", path))
-
-
 def quarantine(messages: DataFrame, rejects_path: str, run: Run) -> list[StreamingQuery]:
     """Append each message that can't be scored to a rejects table, whole, with `reason` and `n_fields`."""
     run.claim(messages.sparkSession, rejects=[rejects_path])
-    return [_keep_rejects(invalid_lines(messages, first_line_sql("payload")), rejects_path, run)]
+    rejects = invalid_lines(messages.drop(*BLOCK_COLUMNS), first_line_sql("payload"))
+    return [run.start("rejects", rejects.writeStream.format("parquet").option("path", rejects_path))]
+
+
+def _as_json(*verdict: str) -> Step:
+    return lambda scored: scored.withColumn("payload", result_json(*verdict))
+
+
+def _publish_or_reject(
+    source: DataFrame, text: str, on_stream: Step, on_batch: Step, results: Topic, rejects_path: str, run: Run
+) -> list[StreamingQuery]:
+    """Score the first line of each row's `text` and publish it, or keep the row among the rejects as it came.
+
+    `on_stream` is planned once and sees all rows, the invalid ones as empty records. `on_batch` is planned for
+    each batch and sees only the valid ones.
+    """
+    run.claim(source.sparkSession, scores=[*results.folders, rejects_path])
+    parsed = parse_lines(source, first_line_sql(text))
+    either = {name: F.expr(f"IF(reason IS NULL, {name}, NULL)") for name in FIELDS}
+    points = with_point(fill_missing(parsed.withColumns({**either, text: F.expr(f"IF(reason IS NULL, NULL, {text})")})))
+
+    def route(batch: DataFrame, batch_id: int) -> None:
+        as_received = [name for name in batch.columns if name in (*source.columns, "message_id")]
+        rejects = batch.where("reason IS NOT NULL").select(*as_received, "reason", "n_fields")
+        scored = on_batch(batch.where("reason IS NULL").drop(text, "message_key", "reason", "n_fields"))
+        publish_together([(Topic("parquet", rejects_path), rejects), (results, scored)], batch_id)
+
+    return [each_identified_batch(run, "scores", on_stream(points), route)]
 
 
 def score_live(
-    messages: DataFrame, model: DistanceModel, results: Topic, rejects_path: str, run: Run
+    messages: DataFrame, model: DistanceModel, results: Topic, rejects_path: str, run: Run, with_ids: bool = False
 ) -> list[StreamingQuery]:
-    """Publish every valid message, anomalous or not, as JSON with its error and flag."""
-    run.claim(messages.sparkSession, scores=results.folders, rejects=[rejects_path])
-    scored = model.score(message_points(messages)).withColumn("payload", result_json())
-    return [results.publish_stream(scored, run, "scores"), *quarantine(messages, rejects_path, run)]
+    """Publish every valid message, anomalous or not, as JSON with its error and flag, and its id if asked."""
+    encode = _as_json("error", "is_anomaly", *["message_id"] * with_ids)
+    return _publish_or_reject(messages, "payload", model.score, encode, results, rejects_path, run)
 
 
 def score_live_with_forest(
-    messages: DataFrame, forest: AnyForest, results: Topic, rejects_path: str, run: Run
+    messages: DataFrame, forest: ForestModel | NodeForest, results: Topic, rejects_path: str, run: Run
 ) -> list[StreamingQuery]:
-    """Publish every valid message as JSON with the forest's score and flag."""
-    run.claim(messages.sparkSession, scores=results.folders, rejects=[rejects_path])
-    scored = forest.score(message_points(messages)).withColumn("is_anomaly", F.col("score") >= ANOMALY_CUTOFF)
-    published = scored.withColumn("payload", result_json("score", "is_anomaly"))
-    return [results.publish_stream(published, run, "scores"), *quarantine(messages, rejects_path, run)]
+    """Publish every valid message as JSON with the forest's score and flag.
+
+    The forest is broadcast once, unless it is too large for that; then each batch is joined to it.
+    """
+    is_joined = isinstance(forest, NodeForest) and not forest.fits_in_memory
+
+    def flag(points: DataFrame) -> DataFrame:
+        scored = forest.score(points) if is_joined else points
+        return _as_json("score", "is_anomaly")(scored.withColumn("is_anomaly", F.col("score") >= ANOMALY_CUTOFF))
+
+    on_stream = (lambda points: points) if is_joined else forest.score
+    return _publish_or_reject(messages, "payload", on_stream, flag, results, rejects_path, run)
 
 
 def score_live_with_rollover(
@@ -71,23 +110,19 @@ def score_live_with_rollover(
 
     The registry is read for every batch, so a model added to it takes over without a stop.
     """
-    run.claim(messages.sparkSession, scores=results.folders, rejects=[rejects_path])
 
-    def publish(points: DataFrame, batch_id: int) -> None:
-        scored = load_registry().score_in_force(points)
-        results.publish_batch(scored.withColumn("payload", result_json("error", "is_anomaly", "model_name")), batch_id)
+    def score(points: DataFrame) -> DataFrame:
+        return _as_json("error", "is_anomaly", "model_name")(load_registry().score_in_force(points))
 
-    return [run.each_batch("scores", message_points(messages), publish), *quarantine(messages, rejects_path, run)]
+    return _publish_or_reject(messages, "payload", lambda points: points, score, results, rejects_path, run)
 
 
 def backfill(
     lines: DataFrame, model: DistanceModel, results: Topic, rejects_path: str, run: Run
 ) -> list[StreamingQuery]:
     """Score a stream of archived files like live messages. The checkpoint remembers which files are done."""
-    run.claim(lines.sparkSession, scores=results.folders, rejects=[rejects_path])
-    lines = lines.drop(*BLOCK_COLUMNS)
-    scored = model.score(file_points(lines)).withColumn("payload", result_json())
-    return [results.publish_stream(scored, run, "scores"), _keep_rejects(invalid_lines(lines), rejects_path, run)]
+    source = lines.drop(*BLOCK_COLUMNS)
+    return _publish_or_reject(source, "line_text", model.score, _as_json(), results, rejects_path, run)
 
 
 def preview(

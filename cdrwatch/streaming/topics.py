@@ -1,6 +1,6 @@
 """Where messages come from and go to: a Kafka topic, a folder of text or Parquet files, or the console."""
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cdrwatch.schema import ddl
+from cdrwatch.sources.lines import BLOCK_SQL
 from cdrwatch.sources.table import Table
 from cdrwatch.streaming.runs import Run
 
@@ -22,6 +23,7 @@ def from_kafka(records: DataFrame, id_column: str = "message_id") -> DataFrame:
         f"shiftleft(offset, {KAFKA_PARTITION_BITS}) + partition AS {id_column}",
         "timestamp AS arrived_at",
         "string(value) AS payload",
+        "partition AS partition_no",
     )
 
 
@@ -53,15 +55,25 @@ class Topic:
         """The folder that holds the messages, if one does."""
         return [] if self.format in ("kafka", "console") else [self.location]
 
+    def from_start(self) -> "Topic":
+        """The topic as read from its oldest message, as folders always are. Kafka would begin with the next new one."""
+        oldest = {"startingOffsets": "earliest"} if self.format == "kafka" else {}
+        return replace(self, options=oldest | self.options)
+
     def read(self, spark: SparkSession, id_column: str = "message_id") -> DataFrame:
-        """The stream of `id_column, arrived_at, payload`. Lines of text files have no id."""
-        reader = spark.readStream.format(self.format).options(**self.options)
+        """The stream of `id_column, arrived_at, payload, partition_no`, including the files in subfolders.
+
+        Lines of text have no partition, and for an id only the block columns that `streaming.identity` needs.
+        """
+        reader = spark.readStream.format(self.format)
         if self.format == "kafka":
-            return from_kafka(reader.option("subscribe", self.location).load(), id_column)
+            return from_kafka(reader.load(**self.options, subscribe=self.location), id_column)
+        reader = reader.option("recursiveFileLookup", True).options(**self.options)
         if self.format == "text":
             lines = reader.load(self.location)
-            return lines.selectExpr("_metadata.file_modification_time AS arrived_at", "value AS payload")
-        return reader.schema(f"{id_column} bigint, arrived_at timestamp, payload string").load(self.location)
+            return lines.selectExpr("_metadata.file_modification_time AS arrived_at", "value AS payload", *BLOCK_SQL)
+        schema = f"{id_column} bigint, arrived_at timestamp, payload string, partition_no int"
+        return reader.schema(schema).load(self.location)
 
     def publish_stream(self, messages: DataFrame, run: Run, name: str) -> StreamingQuery:
         """Start publishing a stream that has a `payload` column."""
@@ -83,6 +95,10 @@ class Topic:
             writer = carried.withColumn("batch_id", F.lit(batch_id)).write.partitionBy("batch_id")
             writer.save(self.location, self.format, "overwrite", partitionOverwriteMode="dynamic", **self.options)
 
+    def write_files(self, messages: DataFrame, folder: str) -> None:
+        """Add the messages to a folder, as files of this topic's kind."""
+        self._carried(messages).write.save(folder, self.format, "append", **self.options)
+
     def published(self, spark: SparkSession, *columns: str) -> DataFrame:
         """Read these columns of everything published to a Parquet folder."""
         return Table(spark, self.location, ddl(*columns)).read().select(*columns)

@@ -78,9 +78,9 @@ def test_set_threshold(spark, model, tmp_path):
     assert (old.threshold, new.threshold, new.centres.tolist()) == (2_500, 12.5, old.centres.tolist())
 
 
-def test_a_job_that_needs_ids_refuses_text_files(days, tmp_path, once):
+def test_a_job_that_needs_ids_on_the_stream_refuses_text_files(days, model, tmp_path, once):
     with pytest.raises(SystemExit, match="needs message ids"):
-        run("sequence", days, tmp_path / "table", *once)
+        run("square-status", days, model, tmp_path / "table", *once)
 
 
 def test_train_forest_and_score_with_it(spark, days, odd_folder, tmp_path, once, capsys):

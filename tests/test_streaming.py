@@ -19,7 +19,7 @@ from cdrwatch.sources.coordinates import parse_coordinates
 from cdrwatch.sources.files import Files
 from cdrwatch.sources.scratch import local_rows
 from cdrwatch.sources.warehouse import SCHEMAS
-from cdrwatch.streaming import feed, learning, monitoring, scoring
+from cdrwatch.streaming import feed, learning, monitoring, scoring, sequence
 from cdrwatch.streaming.replay import by_file, by_position, replay
 from cdrwatch.streaming.runs import Run, finish
 from cdrwatch.streaming.topics import Topic, from_kafka
@@ -80,7 +80,7 @@ def test_scored_tables_survive_replays_and_late_messages(spark, odd, run, path,
     ("job", "table", "sql"),
     [
         (monitoring.feed_health, monitoring.health_table, live_sql.STREAM_FEED_HEALTH),
-        (feed.number_messages, feed.sequence_table, live_sql.STREAM_SEQUENCE),
+        (sequence.number_messages, sequence.sequence_table, live_sql.STREAM_SEQUENCE),
         (feed.first_occurrences, feed.first_occurrences_table, live_sql.STREAM_DROP_REPEATS),
     ],
     ids=["health", "sequence", "first occurrences"],
@@ -201,7 +201,7 @@ def table_jobs(odd, path):
     placeholders = Placeholders.load(parse_coordinates(odd.table("coordinate_lines")))
     model, grid, topic, rejects = odd.model, odd.table("grid_squares"), Topic("parquet", path), f"{path}-rejects"
     scored = (monitoring.hourly_anomalies, monitoring.incidents, monitoring.square_status, learning.retrain_and_swap)
-    plain = (monitoring.feed_health, feed.number_messages, feed.first_occurrences, scoring.quarantine)
+    plain = (monitoring.feed_health, sequence.number_messages, feed.first_occurrences, scoring.quarantine)
     return [
         *(("cdr_messages", job, (model, path)) for job in scored),
         *(("cdr_messages", job, (path,)) for job in plain),
@@ -238,14 +238,14 @@ def test_another_checkpoint_is_refused_and_leaves_the_table_alone(spark, odd, ru
         (monitoring.hourly_anomalies, "hour_ms={}", live_sql.STREAM_HOURLY_ANOMALIES),
         (monitoring.incidents, "utc_date={}-01-01", live_sql.STREAM_ALERT_SESSIONS),
         (feed.first_occurrences, "hour_ms={}/batch_id=0", live_sql.STREAM_DROP_REPEATS),
-        (feed.number_messages, "batch_id={}", live_sql.STREAM_SEQUENCE),
+        (sequence.number_messages, "batch_id={}", live_sql.STREAM_SEQUENCE),
     ],
     ids=["hourly", "incidents", "first occurrences", "sequence"],
 )
 def test_a_batch_neither_lists_nor_reads_nor_rewrites_history(spark, odd, run, path, monkeypatch, job, history, sql):
     # The history's files are deliberately no Parquet, so that reading any of them fails the job.
     old_files = [Path(path, history.format(number), "old.parquet") for number in range(3_000, 6_000)]
-    arguments = (path, run) if job.__module__ == feed.__name__ else (odd.model, path, run)
+    arguments = (odd.model, path, run) if job.__module__ == monitoring.__name__ else (path, run)
     listed, names = [], Files.names
 
     def start_with_history(stream):
