@@ -73,12 +73,23 @@ to https://unlicense.org/"""
 OPENINGS = {ISC: ISC_OPENING, BSD_TWO: BSD_TWO_CLAUSES, BSD_THREE: BSD_THREE_CLAUSES, UNLICENSE: UNLICENSE_OPENING}
 
 GNU_LICENSES = {
+    "GPL-1.0": ("GNU General Public License", "1"),
     "GPL-2.0": ("GNU General Public License", "2"),
     "GPL-3.0": ("GNU General Public License", "3"),
+    "LGPL-2.0": ("GNU Library General Public License", "2"),
     "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
     "LGPL-3.0": ("GNU Lesser General Public License", "3"),
     "AGPL-3.0": ("GNU Affero General Public License", "3"),
 }
+# Other licenses and versions share nearly all of these headers. A match's words, joined by spaces, must fit the pattern.
+TELLTALES = {
+    APACHE_HEADER: "Apache License Version 2.0|licenses LICENSE 2.0",
+    MOZILLA_HEADER: "Mozilla Public License v 2.0|MPL 2.0",
+    **{
+        GNU_HEADER.format(name=name, version=version): rf"^(?=.*{name}).*version {version}\b"
+        for name, version in GNU_LICENSES.values()
+    },
+}
 COMMONS_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
 COMMONS_LICENSES = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
 
@@ -109,7 +120,8 @@ def standard_templates() -> dict[str, list[str]]:
         "BSD-2-Clause": [BSD_TWO, "BSD 2-Clause License"],
         "BSD-3-Clause": [BSD_THREE, "BSD 3-Clause License"],
         "Apache-2.0": [APACHE_HEADER, "Apache License, Version 2.0", "Apache License 2.0"],
-        "MPL-2.0": [MOZILLA_HEADER, "Mozilla Public License 2.0"],
+        "MPL-1.1": ["Mozilla Public License Version 1.1"],
+        "MPL-2.0": [MOZILLA_HEADER, "Mozilla Public License 2.0", "Mozilla Public License Version 2.0"],
         "Unlicense": [UNLICENSE],
         "CC0-1.0": ["CC0 1.0 Universal", "creativecommons.org/publicdomain/zero/1.0"],
         **_gnu_templates(),

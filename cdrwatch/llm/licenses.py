@@ -3,13 +3,14 @@
 Templates and texts are reduced to their ASCII letters and digits, so comment marks, line breaks and case don't matter.
 Winnowing (Schleimer, Wilkerson and Aiken, 2003) keeps the least hash of every few character grams, which guarantees a
 shared fingerprint for every shared run of `SHORTEST_RUN` characters. An inverted index turns a text's fingerprints into
-hits, hits along one diagonal make a candidate, and only candidates are aligned word by word, in a band around them.
+hits, and hits that advance together through a template and the text are chained into one candidate for each copy.
+Only candidates are aligned word by word, in a narrow band that follows their chain. A short notice allows no edit.
 """
 
 import re
 import string
-from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cdrwatch.llm.batches import objects, text_function
 from cdrwatch.llm.columns import whole_text
-from cdrwatch.llm.license_templates import OPENINGS, standard_templates
+from cdrwatch.llm.license_templates import OPENINGS, TELLTALES, standard_templates
 
 GRAM_CHARS, WINDOW_GRAMS = 8, 4
 SHORTEST_RUN = GRAM_CHARS + WINDOW_GRAMS - 1
@@ -33,6 +34,10 @@ BAND_WORDS = 8
 MATCH, MISMATCH, GAP = 2, -1, -1
 # In a template of this many words or fewer, one word can be the whole difference between two licenses.
 NOTICE_WORDS = 20
+# Stands in for a word that a better match has taken.
+CLAIMED = "#"
+# An SPDX tag names what it says, even where it begins like a known one. `-only` and `-or-later` name no other text.
+SPDX_TAG = re.compile(r"(?i)SPDX\W+License\W+Identifier\W+([0-9a-z.-]*?)(?:-only|-or-later)?[.-]*(?![0-9a-z.-])")
 MATCHES = "array<struct<license: string, start: int, end: int, matched_words: int, coverage: double>>"
 
 
@@ -60,40 +65,47 @@ def winnow(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return hashes[places], places
 
 
-def align(
-    template: Sequence[str], opening: int, words: Sequence[str], diagonals: range, stretch: range
-) -> list[Alignment]:
-    """The local alignments in a `stretch` of the words that no better one overlaps, in order.
+def align(template: Sequence[str], opening: int, words: Sequence[str], bands: Iterable[range]) -> Alignment:
+    """The best local alignment in which each template word meets only the words in its band, the first on ties.
 
-    A word's index less its template word's index stays in `diagonals`. Matches among the template's first `opening`
-    words are also counted apart.
+    Matches among the template's first `opening` words are also counted apart.
     """
-    empty = Alignment(0, 0, 0, 0, 0)
-    above, ending_at = {}, {}
-    for i, wanted in enumerate(template):
-        row = {}
-        for j in range(max(i + diagonals.start, stretch.start), min(i + diagonals.stop, stretch.stop)):
-            before = above.get(j - 1, empty)
+    best = empty = (0, 0, 0, 0, 0)
+    above = {}
+    for i, (wanted, band) in enumerate(zip(template, bands)):
+        row, left = {}, empty
+        for j in band:
+            before, up = above.get(j - 1, empty), above.get(j, empty)
             if words[j] == wanted:
-                first = before.first_word if before.score else j
-                in_opening = before.opening_words + (i < opening)
-                row[j] = Alignment(before.score + MATCH, before.matched_words + 1, in_opening, first, j)
-                if row[j].score > ending_at.get(j, empty).score:
-                    ending_at[j] = row[j]
-                continue
-            steps = ((before, MISMATCH), (above.get(j, empty), GAP), (row.get(j - 1, empty), GAP))
-            source, cost = max(steps, key=lambda step: step[0].score + step[1])
-            if source.score + cost > 0:
-                row[j] = source._replace(score=source.score + cost)
+                score, matched, in_opening, first, _ = before
+                left = score + MATCH, matched + 1, in_opening + (i < opening), first if score else j, j
+                best = left if left[0] > best[0] else best
+            else:
+                source = up if up[0] >= left[0] else left
+                score, source = max((before[0] + MISMATCH, before), (source[0] + GAP, source))
+                left = (score, *source[1:]) if score > 0 else empty
+            row[j] = left
         above = row
+    return Alignment(*best)
+
 
-    overlapped, peaks = set(), []
-    for found in sorted(ending_at.values(), key=lambda found: (-found.score, found.last_word)):
-        span = range(found.first_word, found.last_word + 1)
-        if overlapped.isdisjoint(span):
-            peaks.append(found)
-        overlapped.update(span)
-    return sorted(peaks, key=lambda found: found.first_word)
+def chains(hits: Iterable[tuple[int, int]], max_drift: int) -> list[list[tuple[int, int]]]:
+    """Deal `diagonal, place in the template` hits, which come in the text's order, into chains that move forwards.
+
+    A hit joins the chain whose diagonal is nearest to its own, within `max_drift`, or else starts one.
+    """
+    started, by_diagonal = [], {}
+    drifts = sorted(range(-max_drift, max_drift + 1), key=abs)
+    for diagonal, place in hits:
+        for drift in drifts:
+            if (chain := by_diagonal.get(diagonal + drift)) and chain[-1][1] < place:
+                del by_diagonal[diagonal + drift]
+                break
+        else:
+            started.append(chain := [])
+        chain.append((diagonal, place))
+        by_diagonal[diagonal] = chain
+    return started
 
 
 class Template:
@@ -101,11 +113,18 @@ class Template:
         self.license_id = license_id
         self.words = [word.lower() for word in WORD.findall(text)]
         self.word_ends = np.cumsum([len(word) for word in self.words])
-        self.hashes, self.places = winnow(text.encode())
-        if not len(self.hashes):
+        self.is_notice = len(self.words) <= NOTICE_WORDS
+        self.telltale = re.compile(TELLTALES.get(text, ""), re.IGNORECASE)
+        hashes, places = winnow(text.encode())
+        if not len(hashes):
             raise ValueError(f"A template of {license_id} has fewer than {SHORTEST_RUN} letters and digits")
+        # A phrase that recurs within the template doesn't tell where in it a text is.
+        counts = Counter(hashes.tolist())
+        is_rarest = np.array([counts[fingerprint] for fingerprint in hashes.tolist()]) == min(counts.values())
+        self.hashes, self.places = hashes[is_rarest], places[is_rarest]
         self.opening_words = len(WORD.findall(OPENINGS.get(text, text)))
-        self.opening_hashes = len(winnow(OPENINGS.get(text, text).encode())[0])
+        self.opening_end = int(self.word_ends[self.opening_words - 1])
+        self.opening_hashes = np.count_nonzero(self.places < self.opening_end)
 
 
 class TemplateIndex:
@@ -126,19 +145,13 @@ class TemplateIndex:
         return (hashes >> np.uint64(32)).view(np.int64) & (FILTER_SLOTS - 1)
 
     def _needed_coverage(self, template: Template) -> float:
-        return 1.0 if len(template.words) <= NOTICE_WORDS else self.min_coverage
+        return 1.0 if template.is_notice else self.min_coverage
 
     def _votes(self, template: Template) -> float:
         return template.opening_hashes * self._needed_coverage(template) / 2
 
-    def _runs(self, template: Template, hits: np.ndarray) -> list[np.ndarray]:
-        """Sorted hits, cut where their diagonals lie far apart, less the runs with too few distinct fingerprints."""
-        gaps = np.diff(hits[:, 0]) > min(MAX_DIAGONAL_GAP_CHARS, template.word_ends[-1] // 2)
-        runs = np.split(hits, np.flatnonzero(gaps) + 1)
-        return [run for run in runs if len(run) and len(set(run[:, 1].tolist())) >= self._votes(template)]
-
     def _candidates(self, text: bytes) -> Iterator[tuple[Template, np.ndarray]]:
-        """Runs of `diagonal, place in the template` hits that hold enough of their template's fingerprints."""
+        """Chains of `diagonal, place in the template` hits that hold enough of their template's fingerprints."""
         hashes, places = winnow(text)
         maybe = self.may_be_listed[self._slots(hashes)]
         hits = defaultdict(list)
@@ -147,55 +160,59 @@ class TemplateIndex:
                 hits[number].append((place - template_place, template_place))
         for number, found in hits.items():
             template = self.templates[number]
-            if len(found) >= self._votes(template):
-                yield from ((template, run) for run in self._runs(template, np.array(sorted(found))))
-
-    def _copies(
-        self, template: Template, run: np.ndarray, words: Sequence[str], word_ends: np.ndarray
-    ) -> Iterator[Alignment]:
-        """Every copy of the template in a run. Phrases that recur in a template chain neighbouring copies into one.
-
-        A copy can hide a poorer one beside it, so the hits between the copies found are aligned again.
-        """
-        band = min(BAND_WORDS, len(template.words) // 2)
-        needed = self._needed_coverage(template) * template.opening_words
-        pending = [(run, range(len(words)))]
-        while pending:
-            hits, stretch = pending.pop()
-            in_text = word_ends.searchsorted(hits.sum(axis=1), "right")
-            offsets = in_text - template.word_ends.searchsorted(hits[:, 1], "right")
-            diagonals = range(offsets.min() - band, offsets.max() + band + 1)
-            peaks = align(template.words, template.opening_words, words, diagonals, stretch)
-            if not (copies := [found for found in peaks if found.opening_words >= needed]):
-                continue
-            yield from copies
-            starts = [stretch.start, *(found.last_word + 1 for found in copies)]
-            for start, stop in zip(starts, [*(found.first_word for found in copies), stretch.stop]):
-                if stop - start >= needed:
-                    between = hits[(start <= in_text) & (in_text < stop)]
-                    pending += ((rest, range(start, stop)) for rest in self._runs(template, between))
+            if len(found) >= (votes := self._votes(template)):
+                for chain in chains(found, 0 if template.is_notice else MAX_DIAGONAL_GAP_CHARS):
+                    if sum(place < template.opening_end for _, place in chain) >= votes:
+                        yield template, np.array(chain)
+
+    def _verify(
+        self, template: Template, chain: np.ndarray, words: Sequence[str], word_ends: np.ndarray
+    ) -> Alignment | None:
+        """The chain's alignment, if it covers enough of the template and holds the words that tell it from others."""
+        size = len(template.words)
+        if template.is_notice:
+            first, last = word_ends.searchsorted(chain[0, 0] + [0, template.word_ends[-1] - 1], "right").tolist()
+            is_there = "".join(words[first : last + 1]) == "".join(template.words)
+            return Alignment(MATCH * size, size, size, first, last) if is_there else None
+
+        anchors = template.word_ends.searchsorted(chain[:, 1], "right")
+        offsets = word_ends.searchsorted(chain.sum(axis=1), "right") - anchors
+        if words[(first := int(offsets[0])) : first + size] == template.words and first >= 0:
+            return Alignment(MATCH * size, size, template.opening_words, first, first + size - 1)
+        nearest = offsets.take(anchors.searchsorted(np.arange(size)) - [[1], [0]], mode="clip") + np.arange(size)
+        ends = np.clip([nearest.min(axis=0) - BAND_WORDS, nearest.max(axis=0) + BAND_WORDS + 1], 0, len(words))
+        found = align(template.words, template.opening_words, words, map(range, *ends.tolist()))
+        is_enough = found.opening_words >= max(1, self.min_coverage * template.opening_words)
+        passage = " ".join(words[found.first_word : found.last_word + 1])
+        return found if is_enough and template.telltale.search(passage) else None
 
     def scan(self, text: bytes) -> list[dict]:
-        """The matches in a text, in order. Where they overlap, the one that explains the words best stays."""
+        """The matches in a text, in order. Where two overlap, the poorer is aligned again with what is left."""
         if not (candidates := list(self._candidates(text))):
             return []
         tokens = list(WORD.finditer(text.decode()))
         words = [token[0].lower() for token in tokens]
         word_ends = np.cumsum([len(word) for word in words])
         aligned = [
-            (found.matched_words - len(template.words) + found.score, found, template)
-            for template, run in candidates
-            for found in self._copies(template, run, words, word_ends)
+            (found.matched_words - len(template.words) + found.score, found, template, chain)
+            for template, chain in candidates
+            if (found := self._verify(template, chain, words, word_ends))
         ]
 
-        claimed, matches = np.zeros(len(words), bool), []
-        for _, found, template in sorted(aligned, key=lambda match: (-match[0], match[2].license_id, match[1])):
-            span = slice(found.first_word, found.last_word + 1)
-            if claimed[span].mean() < 0.5:
-                claimed[span] = True
-                place = {"start": tokens[found.first_word].start(), "end": tokens[found.last_word].end()}
-                extent = {"matched_words": found.matched_words, "coverage": found.matched_words / len(template.words)}
-                matches.append({"license": template.license_id, **place, **extent})
+        aligned.sort(key=lambda match: (-match[0], match[2].license_id, match[1]))
+        matches = []
+        for _, found, template, chain in aligned:
+            passage = words[found.first_word : found.last_word + 1]
+            if n_claimed := passage.count(CLAIMED):
+                found = 2 * n_claimed < len(passage) and self._verify(template, chain, words, word_ends)
+            if not found:
+                continue
+            words[found.first_word : found.last_word + 1] = [CLAIMED] * (found.last_word + 1 - found.first_word)
+            name, start, end = template.license_id, tokens[found.first_word].start(), tokens[found.last_word].end()
+            if (tag := SPDX_TAG.match(tokens[0].string, start)) and tag.end(1) > end:
+                name, end = tag[1], tag.end(1)
+            extent = {"matched_words": found.matched_words, "coverage": found.matched_words / len(template.words)}
+            matches.append({"license": name, "start": start, "end": end, **extent})
         return sorted(matches, key=lambda match: match["start"])
 
 
@@ -205,8 +222,9 @@ def scan_licenses(
     """Add the `matches` in each whole text, and their distinct `licenses` in order of name, without a shuffle.
 
     A match has its license, its `start` and `end` in code points from 0, and the number and the share (`coverage`) of
-    its template's words that it holds. A long template needs `min_coverage`, a short notice all its words. Of equally
-    good matches, the first license by name wins. Null and empty texts have none; repeated rows are scanned one by one.
+    its template's words that it holds. A long template needs `min_coverage` and, if it is a header, its license's name
+    and version. A short notice needs all its letters with nothing between them. Of equally good matches, the first
+    license by name wins. Null and empty texts have none; repeated rows are scanned one by one.
     The BSD, ISC and Unlicense texts need `min_coverage` of their opening, and report their coverage of the whole text.
     """
     index = TemplateIndex(templates or standard_templates(), min_coverage)

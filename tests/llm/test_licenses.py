@@ -1,11 +1,12 @@
 """License scans find templates however they are laid out, and report how much of them is there."""
 
 import random
+import time
 
 import pytest
 
 from cdrwatch.llm import licenses, queries
-from cdrwatch.llm.license_templates import APACHE_HEADER, BSD_TWO_CLAUSES, MIT, standard_templates
+from cdrwatch.llm.license_templates import APACHE_HEADER, BSD_TWO_CLAUSES, GNU_HEADER, MIT, standard_templates
 from tests.llm.helpers import by_id, numbered, prose, stored_rows, with_clashes
 
 INDEX = licenses.TemplateIndex(standard_templates(), 0.5)
@@ -80,6 +81,60 @@ def test_short_licenses_are_matched_to_their_ends_and_their_openings_count_as_a_
     assert license_id not in [match[0] for match in scan(rest)]
 
 
+def edited(words: list[str], draw: random.Random) -> list[str]:
+    return [new for word in words for new in draw.choices([[word], [], ["changed"], [word, "added"]], [30, 1, 1, 1])[0]]
+
+
+def unbanded(template: list[str], words: list[str]) -> tuple[int, int, int]:
+    """The matched words, first word and last word of the best local alignment, traced back through a full table."""
+    table = [[0] * (len(words) + 1) for _ in range(len(template) + 1)]
+
+    def steps(i, j):
+        diagonal = table[i - 1][j - 1] + (2 if template[i - 1] == words[j - 1] else -1)
+        return [(diagonal, i - 1, j - 1), (table[i - 1][j] - 1, i - 1, j), (table[i][j - 1] - 1, i, j - 1)]
+
+    cells = [(i, j) for i in range(1, len(template) + 1) for j in range(1, len(words) + 1)]
+    for i, j in cells:
+        table[i][j] = max(0, max(steps(i, j))[0])
+    (i, j), matched = max(cells, key=lambda cell: table[cell[0]][cell[1]]), []
+    while table[i][j]:
+        matched += [j - 1] * (template[i - 1] == words[j - 1])
+        _, i, j = max(steps(i, j), key=lambda step: step[0])
+    return len(matched), matched[-1], matched[0]
+
+
+@pytest.mark.parametrize("seed", range(15))
+def test_spans_and_coverage_are_those_of_an_alignment_without_a_band(seed):
+    template = licenses.WORD.findall(MIT.lower())
+    words = [*prose(seed, 30).split(), *edited(template, random.Random(seed)), *prose(-seed, 30).split()]
+    matched, first, last = unbanded(template, words)
+    assert scan(" ".join(words)) == [("MIT", " ".join(words[first : last + 1]), matched / len(template))]
+
+
+def test_hundreds_of_edited_copies_take_time_in_proportion():
+    draw, start = random.Random(0), time.process_time()
+    found = scan("\n".join(" ".join(edited(MIT.split(), draw)) for _ in range(400)))
+    assert [match[0] for match in found] == ["MIT"] * 400 and time.process_time() - start < 10
+
+
+@pytest.mark.parametrize(
+    ("text", "names"),
+    [
+        ("GNU LIBRARY GENERAL PUBLIC LICENSE\nVersion 2, June 1991", ["LGPL-2.0"]),
+        ("Creative Commons Attribution-Share Alike 3.0", ["CC-BY-SA-3.0"]),
+        (GNU_HEADER.format(name="GNU General Public License", version="1").replace(" of the License", ""), ["GPL-1.0"]),
+        (APACHE_HEADER.replace("2.0", "1.1").replace("Apache", "Mozilla Public").replace("apache", "x"), ["MPL-1.1"]),
+        ("SPDX-License-Identifier: MIT-0.\nSPDX-License-Identifier: GPL-2.0-or-later */", ["MIT-0", "GPL-2.0"]),
+        # These licenses are made up for the test.
+        (GNU_HEADER.format(name="GNU Greater General Public License", version="2"), []),
+        (GNU_HEADER.format(name="GNU General Public License", version="7"), []),
+        ("the MIT Media License, or bathe MIT Licensees", []),
+    ],
+)
+def test_a_similar_license_is_not_given_a_known_ones_name(text, names):
+    assert [match[0] for match in scan(text)] == names
+
+
 def test_odd_rows(spark):
     docs = with_clashes(numbered(spark, [None, "", "日本語", f"{prose(1, 300_000)} {MIT}"]))
     rows = licenses.scan_licenses(docs.union(docs).selectExpr("*", "1 AS matches")).orderBy("doc_id").collect()
