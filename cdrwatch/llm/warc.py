@@ -38,6 +38,13 @@ RECORDS = (
     "record_id string, record_type string, url string, page_id bigint, refers_to_record string, "
     "payload binary, payload_digest string, n_segments int, problem string"
 )
+# Hadoop would inflate a `.gz` file itself, and fail the whole read at the first damaged byte. Its shaded client,
+# which PySpark ships, knows the second setting by the name of the third.
+AS_STORED = {
+    "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
+    "io.compress.passthrough.extension": ".gz",
+    "org.apache.hadoop.shaded.io.compress.passthrough.extension": ".gz",
+}
 SEGMENTS = "origin string, number bigint, fields string, block binary"
 
 
@@ -200,7 +207,7 @@ def _archive_pieces(spark: SparkSession, path: str) -> DataFrame:
     """
 
     def pieces(pattern: str, end: bytes) -> DataFrame:
-        return spark.read.text(path, lineSep=end.decode(), pathGlobFilter=pattern).select(
+        return spark.read.options(**AS_STORED).text(path, lineSep=end.decode(), pathGlobFilter=pattern).select(
             F.col("_metadata.file_path").alias("archive"),
             F.concat(F.col("value").cast("binary"), F.lit(end)).alias("piece"),
             F.col("_metadata.file_block_start").alias("block"),
@@ -208,20 +215,23 @@ def _archive_pieces(spark: SparkSession, path: str) -> DataFrame:
 
     lines = pieces("*.warc", b"\n").withColumn("line", F.monotonically_increasing_id())
     plain = lines.repartition("archive").sortWithinPartitions("archive", "block", "line").drop("line")
-    return pieces("*.warc.gz", BLANK_LINE).union(plain).drop("block")
+    # Compressed data holds two zero bytes every 64 KB or so, and a pair too many at its end is only padding.
+    return pieces("*.warc.gz", b"\0\0").union(plain).drop("block")
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """One row of `RECORDS` for each record in a folder's `.warc.gz` and `.warc` files, continuations joined to it.
 
     A damaged record is kept, and says what is wrong in `problem`; its payload is null unless only the digest differs.
+    An archive that is cut off or corrupted gives its sound records, and such a row for each gap.
     A revisit has no payload, and gives the digest that it declares. One record must fit in a task's memory.
     """
     pieces = _archive_pieces(spark, path)
 
     def records(rows: Iterator[tuple], segmented: bool) -> Iterator[Record]:
-        for _, archive in itertools.groupby(rows, itemgetter(0)):
-            for record in warc_records.read_records(piece for _, piece in archive):
+        for name, archive in itertools.groupby(rows, itemgetter(0)):
+            read = warc_records.read_compressed_records if name.endswith(".gz") else warc_records.read_records
+            for record in read(piece for _, piece in archive):
                 if segmented == (_origin(record) is not None):
                     yield record
 

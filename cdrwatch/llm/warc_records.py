@@ -3,7 +3,9 @@
 import base64
 import gzip
 import hashlib
+import itertools
 import re
+import zlib
 from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
@@ -14,6 +16,9 @@ HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTrans
 HEAD = re.compile(rb"(?:\r\n)*+WARC/1\.[01]\r\n(.*?)\r\n\r\n", re.DOTALL)
 CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[^\r\n]*\r\n")
 COMPRESSION_LEVEL = 3
+GZIP_START, GZIP_WINDOW = b"\x1f\x8b\x08", 16 + zlib.MAX_WBITS
+# Inflating multiplies bytes by a thousand at most.
+INFLATED_AT_ONCE = 16_384
 
 
 class Record(NamedTuple):
@@ -95,3 +100,46 @@ def read_records(chunks: Iterable[bytes]) -> Iterator[Record]:
     if data.strip() and not (skipping and not wanted):
         head = HEAD.match(data)
         yield Record(header_fields(head[1]) if head else {}, b"", "archive ends inside the record")
+
+
+def _inflate(chunks: Iterable[bytes]) -> Iterator[bytes | None]:
+    """The content of consecutive gzip members, and None wherever one is damaged or cut off."""
+    member, data, is_lost = None, b"", False
+    for chunk in chunks:
+        data += chunk
+        while data:
+            if member is None:
+                skipped, start, rest = data.partition(GZIP_START)
+                if not start:
+                    # The last bytes may be the first of a member.
+                    skipped, rest = data[: 1 - len(GZIP_START)], data[1 - len(GZIP_START) :]
+                if skipped.strip(b"\0") and not is_lost:
+                    is_lost = True
+                    yield None
+                data = start + rest
+                if not start:
+                    break
+                member = zlib.decompressobj(GZIP_WINDOW)
+            try:
+                yield member.decompress(data[:INFLATED_AT_ONCE])
+            except zlib.error:
+                yield from [None] * (not is_lost)
+                member, data, is_lost = None, data[1:], True
+                continue
+            data = member.unused_data + data[INFLATED_AT_ONCE:]
+            if member.eof:
+                member, is_lost = None, False
+    if (member or data.strip(b"\0")) and not is_lost:
+        yield None
+
+
+def read_compressed_records(chunks: Iterable[bytes]) -> Iterator[Record]:
+    """The same for gzip members. Damage is reported once, and reading goes on at the next sound member."""
+    is_reported = False
+    for is_damage, pieces in itertools.groupby(_inflate(chunks), lambda piece: piece is None):
+        if is_damage and not is_reported:
+            yield Record({}, b"", "compressed data is damaged or cut off")
+        is_reported = False
+        for record in () if is_damage else read_records(pieces):
+            is_reported = record.problem is not None
+            yield record
