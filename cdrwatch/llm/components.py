@@ -1,9 +1,9 @@
-"""Naming each connected component by its least id."""
+"""What the members of a connected component share: their least id, or the least mark that any of them bears."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cdrwatch.operators.components import connected_components
+from cdrwatch.operators.components import choose_leaders, connected_components, relabel, simple_edges
 from cdrwatch.operators.joins import join_lookup
 from cdrwatch.sources.scratch import materialise
 
@@ -15,3 +15,22 @@ def lowest_ids(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     lowest = materialise(linked.groupBy("component").agg(F.min("first_id").alias("component_id")))
     ids = join_lookup(labels, lowest, ["component"]).select("node", "component_id")
     return nodes.join(ids, "node", "left").withColumn("component_id", F.coalesce("component_id", "first_id"))
+
+
+def spread_marks(edges: DataFrame, marks: DataFrame, max_broadcast_marks: int) -> DataFrame:
+    """The least `mark` in each `node`'s component, for the components of `source, target` edges that hold one.
+
+    The graph is contracted as for its components, and each leader takes the least mark of the nodes that merge into it.
+    On the way back only marks are handed down, so components without one cost nothing more.
+    """
+    edges, steps = materialise(simple_edges(edges)), []
+    while n_edges := edges.count():
+        steps.append(leaders := materialise(choose_leaders(edges, len(steps) // 2)))
+        marks = materialise(relabel(marks, "node", leaders, n_edges).groupBy("node").agg(F.min("mark").alias("mark")))
+        merged = relabel(relabel(edges, "source", leaders, n_edges), "target", leaders, n_edges)
+        edges = materialise(simple_edges(merged))
+    for leaders in reversed(steps):
+        of_leaders = marks.withColumnRenamed("node", "component")
+        inherited = join_lookup(leaders, of_leaders, ["component"], max_broadcast_rows=max_broadcast_marks)
+        marks = materialise(marks.join(leaders, "node", "left_anti").unionByName(inherited.drop("component")))
+    return marks

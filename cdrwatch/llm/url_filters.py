@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdrwatch.llm.columns import ascii_lower, column, digest, let, literal_rows, pack, unpack, whole_text
-from cdrwatch.operators.components import connected_components
+from cdrwatch.llm.components import spread_marks
 from cdrwatch.operators.joins import join_lookup
 from cdrwatch.sources.scratch import materialise
 
@@ -24,8 +24,6 @@ REFRESH = r"""(?is)^<meta(?=.*\shttp-equiv\s*=\s*["']?refresh\b).*?[;,]\s*url\s*
 HOST_DRESSING = r"^(?:[^@]*@)?(?:(?:www|m)\.(?=[^.]+\.[^.]))?|\.?(?::80|:443)?\z"
 INDEX_PAGE = r"(?<=/)index\.html?\z"
 TRACKING_PARAMETER = r"^(?:(?:utm_\w+|fbclid|gclid)=|\z)"
-# Names in the domain name system are no longer than this, and have no more labels.
-MAX_HOST_LABELS = 127
 MAX_BROADCAST_RULES = 50_000
 
 
@@ -99,7 +97,8 @@ def _matching_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
         F.coalesce("path", F.lit("")).alias("prefix"),
         (F.col("verdict") == ALLOW).alias("allows"),
     )
-    depths = F.sequence(F.lit(1), F.least(F.size(F.split("host", r"\.")), F.lit(MAX_HOST_LABELS)))
+    (most_labels,) = listed.agg(F.max(F.size(F.split("domain", r"\.")))).first()
+    depths = F.sequence(F.lit(1), F.least(F.size(F.split("host", r"\.")), F.lit(most_labels or 1)))
     levels = addresses.withColumn("depth", F.explode(depths))
     domains = levels.selectExpr("node", "path", "substring_index(host, '.', -depth) AS domain")
     fitting = join_lookup(domains, listed, ["domain"], max_broadcast_rows=MAX_BROADCAST_RULES)
@@ -124,10 +123,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, aliases: DataFrame, url: str
     addresses = rows.drop("row").union(links.select("source.*")).union(links.select("target.*"))
     ruled = materialise(_matching_rules(addresses.where("node IS NOT NULL"), rules))
 
-    classes = connected_components(links.selectExpr("source.node AS source", "target.node AS target"))
-    blocks = classes.join(ruled.where("NOT allows"), "node").groupBy("component")
-    blocked = materialise(blocks.agg(F.min("rule").alias("blocked_alias_rule")))
-    inherited = join_lookup(classes, blocked, ["component"], max_broadcast_rows=MAX_BROADCAST_RULES).drop("component")
+    edges = links.selectExpr("source.node AS source", "target.node AS target")
+    blocks = ruled.where("NOT allows").selectExpr("node", "rule AS mark")
+    inherited = spread_marks(edges, blocks, MAX_BROADCAST_RULES).withColumnRenamed("mark", "blocked_alias_rule")
     decisions = ruled.unionByName(inherited.join(ruled, "node", "left_anti"), allowMissingColumns=True)
 
     judged = join_lookup(rows, materialise(decisions), ["node"], "left", MAX_BROADCAST_RULES)
