@@ -86,12 +86,12 @@ class Mixer:
             sums = cells.groupBy("source_no").agg(_exact_sum(taken), _exact_sum(curvature)).collect()
             unsettled = [row for row in sums if abs(row[1] - targets[row[0]]) > TOLERANCE * targets[row[0]]]
             if not unsettled:
-                break
+                return tilts
             for no, total, slope in unsettled:
                 bounds[no][total > targets[no]] = tilts[no]
                 step = tilts[no] - math.log(total / targets[no]) * total / slope if total and slope else math.nan
                 tilts[no] = step if bounds[no][0] < step < bounds[no][1] else sum(bounds[no]) / 2
-        return tilts
+        raise ArithmeticError(f"{len(unsettled)} sources miss their targets after {MAX_NEWTON_STEPS} Newton steps")
 
     def _rated(self, rows: DataFrame, tilts: Sequence[float]) -> DataFrame:
         """A row gets its rate's whole part, and queues for one more copy with the luck of the fraction."""

@@ -40,6 +40,29 @@ def test_sources_meet_their_targets_with_tilted_rates(docs):
     assert (plan.copies - np.floor(plan.rate)).isin([0, 1]).all()
 
 
+def test_targets_and_rates_are_those_that_bisection_finds(docs):
+    def solve(rising, wanted, low, high):
+        for _ in range(100):
+            middle = (low + high) / 2
+            low, high = (middle, high) if rising(middle).sum() < wanted else (low, middle)
+        return rising(high)
+
+    plan = mixing.plan_mix(docs, queries.MIXER).toPandas().fillna({"source": "\U0010ffff"})
+    sizes = plan.groupby("source")["size"].sum()
+    targets = solve(lambda level: np.minimum(3 * sizes, level * np.array([1, 2, 3] * 2)), sizes.sum(), 0, sizes.sum())
+    for name, rows in plan[plan["size"] > 0].groupby("source"):
+        size = rows["size"].to_numpy()
+        words = solve(lambda tilt: size * np.exp(np.minimum(tilt * size, np.log(3))), targets[name], -50, 2)
+        np.testing.assert_allclose(rows.target, targets[name])
+        np.testing.assert_allclose(rows.rate, words / size, atol=2e-3)
+
+
+def test_tilts_that_have_not_settled_are_an_error(docs, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_NEWTON_STEPS", 1)
+    with pytest.raises(ArithmeticError, match="miss their targets"):
+        mixing.plan_mix(docs, queries.MIXER)
+
+
 def test_copies_follow_the_plan_under_any_partitioning(docs):
     planned = {no: row.copies for no, row in by_id(mixing.plan_mix(docs, queries.MIXER)).items() if row.copies}
     mixed = mixing.mix_documents(with_clashes(docs).repartition(7), queries.MIXER)
