@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cdrwatch.functions.sql import named
-from cdrwatch.kernels.graphs import lowest_connected
 from cdrwatch.llm.columns import column, pack
 from cdrwatch.llm.components import lowest_ids
+from cdrwatch.llm.graphs import lowest_connected
 from cdrwatch.llm.tiles import compare_in_tiles
 from cdrwatch.operators.joins import join_lookup
 from cdrwatch.schema import DEFAULT_SEED

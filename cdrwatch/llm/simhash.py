@@ -17,10 +17,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cdrwatch.kernels.graphs import lowest_connected
 from cdrwatch.llm.batches import objects, runs, text_function
 from cdrwatch.llm.columns import column, pack, whole_text
 from cdrwatch.llm.components import lowest_ids
+from cdrwatch.llm.graphs import lowest_connected
+from cdrwatch.llm.sparse_join import join_few
 from cdrwatch.llm.tiles import compare_in_tiles
 from cdrwatch.operators.joins import join_lookup
 from cdrwatch.sources.scratch import materialise
@@ -263,16 +264,17 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One document of each group of `near_duplicate_groups`, the one with the smallest id, with its own columns.
 
-    Rows that share that id are told apart by their text, and of rows that repeat both, one stays.
+    Rows that share that id are told apart by their text, and of rows that repeat both, one stays. Only texts that
+    may have to go are ever shuffled.
     """
     identity = F.struct(column(doc_id).isNull().alias("unnamed"), column(doc_id), F.xxhash64(whole_text(text)))
     prints = docs.select(identity.alias("id"), fingerprint(whole_text(text), shingle_words).alias("node"))
-    rows = pack(docs, id=identity)
-    keepers = materialise(group_fingerprints(prints, max_distance).where("id = component_id").groupBy("id").count())
-    kept = join_lookup(rows, keepers.where("count = 1").drop("count"), ["id"], "left_semi").select("row.*")
-    if (repeated := keepers.where("count > 1").drop("count")).isEmpty():
+    ids = group_fingerprints(prints, max_distance).groupBy("id", F.expr("id = component_id AS leads")).count()
+    doubtful = materialise(ids.where("count > 1 OR NOT leads").drop("count"))
+    rows = join_few(pack(docs, id=identity), doubtful, "id")
+    kept = rows.where("leads IS NULL").select("row.*")
+    if doubtful.where("leads").isEmpty():
         return kept
     # Spark cuts each task's rows down to the first of each id before this window's shuffle.
     place = F.row_number().over(Window.partitionBy("id").orderBy(F.xxhash64(F.to_json("row"))))
-    firsts = join_lookup(rows, repeated, ["id"], "left_semi").withColumn("place", place).where("place = 1")
-    return kept.union(firsts.select("row.*"))
+    return kept.union(rows.where("leads").withColumn("place", place).where("place = 1").select("row.*"))
