@@ -8,12 +8,11 @@ from typing import NamedTuple
 
 import regex
 
-TITLES = "Mr|Mrs|Ms|Dr|Prof|Mme|Mlle|Sra|Srta|Sr|Herr|Frau|Monsieur|Madame|Señor|Señora"
-SECRET_NAMES = "token|secret|password|passwd|(?:api|access|secret|private)[_-]?key"
+from cdrwatch.llm.persons import CAPITALISED, PARTICLE, POSSIBLE_NAME, TITLES, name_roles
+
+SECRET_NAMES = "token|secret|password|passwd|passphrase|(?:api|access|secret|private)[_-]?key"
 OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
-CAPITALISED = r"(?:\p{Lu}['’]|Ma?c)?\p{Lu}\p{Ll}{1,40}(?:-\p{Lu}\p{Ll}{1,40})?"
-NAME_WORD = rf"(?:{CAPITALISED}|\p{{Lu}}{{3,40}})"
-PARTICLE = "(?:(?:v[ao]n(?: de[nr])?|de(?: l(?:a|os|as))?|del|du|di|da|bin) )?"
+SECRET_LABEL = rf"""(?i:{SECRET_NAMES})["']?\s*+[=:]"""
 
 # The words that make a name a street: after it in English, before it in French and Spanish, joined to it in German.
 STREET_AFTER = "Street|Road|Avenue|Lane|Drive|Boulevard"
@@ -26,18 +25,16 @@ HOUSE = "[1-9][0-9]{0,4}[A-Za-z]?"
 PATTERNS = {
     kind: regex.compile(pattern)
     for kind, pattern in {
-        "secret": rf"""(?i:{SECRET_NAMES})["']?\s{{0,3}}[=:]\s{{0,3}}"""
-        r"""(?:["'](?P<value>[^\s"']{6,}+)["']|(?=[\w+/-]*?[0-9])(?P<value>[\w+/-]{8,}+))"""
+        "secret": rf"""{SECRET_LABEL}\s*+(?:(?P<quote>["'])(?P<value>(?:\\.|(?!(?P=quote)).){{6,}}+)(?P=quote)"""
+        rf"""|["']?(?P<value>(?P<bare>(?:(?!{SECRET_LABEL})[^\s"']){{6,}}+)))"""
         r"|://[^\s/:@]++:(?P<value>[^\s/@]++)@",
-        # Key blocks and signed tokens have any length, so each match takes a piece and the next goes on from its end.
-        "key_block": r"(?:PRIVATE KEY-----|\G(?!\A))(?:\r?\n|\\n)?"
-        r"(?P<value>[A-Za-z0-9+/]{16,256}|[A-Za-z0-9+/]{1,15}(?==*(?:\r?\n|\\n)?-----END))",
-        "web_token": r"(?:\beyJ[\w-]{8,512}+\.(?=eyJ)|\G(?!\A)(?:\.(?=[\w-]{16}))?)(?P<value>[\w-]{1,256})",
+        "web_token": r"(?:\beyJ[\w-]{8,}+(*SKIP)\.(?=eyJ)|\G(?!\A)\.(?=[\w-]{16}))(?P<value>[\w-]++)",
         # Only the first `sk-` of a word looks for a digit, so that a word full of them is still read once.
         "key": r"\bA[KS]IA(?P<value>[0-9A-Z]{16})\b"
         r"|\b(?:gh[pousr]_|xox[abp]-|sk-(?=[0-9A-Za-z])(?<!\bsk-(?=[0-9A-Za-z])[\w-]*?sk-)(?=[\w-]*?[0-9]))"
-        r"(?P<value>[0-9A-Za-z][\w-]{15,}+)",
-        "email": r"(?<![\w.%+-])[.%+-]*+(?P<value>\w[\w.%+-]{0,127}+@(?:[\w-]{1,63}+\.){1,8}\p{L}{2,24})",
+        r"(?P<value>[0-9A-Za-z][\w-]{15,}+)"
+        r"|(?:\bBearer|: Basic) ++(?P<value>[\w.~+/-]{15,}\w)",
+        "email": r"(?<![\w.%+-])[.%+-]*+(?P<value>\w[\w.%+-]*+@(?:[\w-]++\.)+\p{L}{2,})",
         "iban": r"\b(?P<value>[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9]{1,3})?)\b",
         "mac": r"(?<![\w:-])(?P<value>[0-9A-Fa-f]{2}([:-])(?:[0-9A-Fa-f]{2}\2){4}[0-9A-Fa-f]{2})(?![:-]?\w)",
         "ipv6": r"(?<![\w:])(?P<value>(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4})(?![\w:])",
@@ -45,7 +42,8 @@ PATTERNS = {
         "card": r"(?<!\w|[0-9]\.)(?P<value>[0-9]{4}([ -]?)[0-9]{4}\2[0-9]{4}\2[0-9]{4}"
         r"|[0-9]{4}[ -]?[0-9]{6}[ -]?[0-9]{4,5})(?!\w)",
         "ssn": r"(?<![\w-])(?P<value>[0-9]{3}-[0-9]{2}-[0-9]{4})(?!-?\w)",
-        "phone": r"(?:(?<![\w+])(?:\+?1[ .-]?)?(?P<value>(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4})"
+        "phone": r"(?:(?<![\w+])(?:\+?1[ .-]?)?(?P<value>(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4})"
+        r"|(?<![\w+]|[0-9][.,-])0(?P<value>[1-9][0-9]{1,3}\)?[ -][0-9]{3,4}[ -]?[0-9]{3,4}|[1-9](?:[ .][0-9]{2}){4})"
         r"|(?<![\w+])\+(?:[17]|[0-9]{2,3}(?=[ .(-])|[0-9]{2})[ .-]?"
         r"(?P<value>\(?[0-9](?:[ .()-]{0,2}[0-9]){6,11}))(?![0-9])",
         "street": rf"\b(?P<value>{HOUSE} {STREET_NAME} (?:{STREET_AFTER})"
@@ -53,23 +51,24 @@ PATTERNS = {
         rf"|(?:(?:{STREET_BEFORE}) {PARTICLE}{STREET_NAME},?|{CAPITALISED}(?:{STREET_JOINED})) {HOUSE})\b",
     }.items()
 }
-NAME = regex.compile(
-    rf"\b(?:(?P<title>{TITLES})\.? {PARTICLE})?(?P<first>{NAME_WORD})"
-    rf"(?:(?: \p{{Lu}}\.)? {PARTICLE}(?P<second>{NAME_WORD}))?\b"
-)
-POSSIBLE_NAME = regex.compile(rf"\b{NAME_WORD}\b")
+# A key's body reaches to the next marker. Whatever indents, quotes or escapes its lines, it consists of base64 runs.
+KEY_BLOCK = regex.compile(r"(?s)BEGIN [A-Z0-9 ]{0,30}PRIVATE KEY(?: BLOCK)? ?----(.*?)(?=---- ?(?:(END)|BEGIN) |\Z)")
+BASE64_RUN = regex.compile(r"\\[nrt](*SKIP)(*FAIL)|[A-Za-z0-9+/]+")
+MIN_KEY_LINE = 16
+# Without quotes, a value after a secret's name must have what ordinary words and identifiers lack.
+UNWORDLIKE = regex.compile(r"[0-9@#%^&*~]|\w[!$?]\w")
 # What stays of an address, so that its stand-in still reads as one.
 STREET_WORD = regex.compile(rf"(?i)(\b(?:{STREET_BEFORE}) {PARTICLE}|(?:\b(?:{STREET_AFTER})|{STREET_JOINED})\b)")
 
 # A text that holds none of this holds no entity. The pattern also suits Arrow, which tries it on whole batches.
 TRIGGER = (
-    r"[0-9@=:]|A[KS]IA|gh[pousr]_|xox[abp]-|PRIVATE KEY|eyJ"
+    r"[0-9@=:]|A[KS]IA|gh[pousr]_|xox[abp]-|PRIVATE KEY|eyJ|Bearer "
     rf"|(?:\p{{Lu}}\p{{Ll}}+|(?:{TITLES})\.) {PARTICLE}\p{{Lu}}"
 )
 
 # A quick look for what a kind can't do without spares most texts its slower pattern.
 SIGNS = {
-    "key_block": regex.compile("PRIVATE KEY-----"),
+    "secret": regex.compile("[=:]"),
     "web_token": regex.compile("eyJ"),
     "email": regex.compile("@"),
     "street": regex.compile(f"{STREET_AFTER}|(?:{STREET_BEFORE}|{STREET_JOINED}) "),
@@ -81,18 +80,22 @@ GENDERED_ENDING = regex.compile(r"(?i)(?<=\p{L}{2})(?:[оеё]ва?|ина?|[с
 # Kinds whose punctuation is only layout: with or without it, a value is the same.
 LAYOUT_FREE = frozenset({"phone", "card", "ssn", "iban", "mac"})
 
-# Kinds that are matched to their ends however long they are, and then cut into entities of a bounded size.
-ANY_LENGTH = frozenset({"secret", "key"})
+# Values are matched to their ends however long they are, and then cut into entities of a bounded size.
 PIECE_CHARS = 256
+OPAQUE = frozenset({"secret", "key", "key_block", "web_token"})
 
 
 class Mention(NamedTuple):
-    """A place in a text, and the spelling-independent `value` that all mentions of its entity share."""
+    """A place in a text, and the spelling-independent `value` that all mentions of its entity share.
+
+    `gender` is what a title says about a `rare_name`, a given name that isn't listed: its place in `GENDERS`.
+    """
 
     start: int
     end: int
     kind: str
     value: str
+    gender: int = 0
 
 
 def luhn_remainder(digits: str) -> int:
@@ -117,55 +120,56 @@ CHECKS = {
     # A mistyped card number still identifies its owner, so sixteen digits need no valid check digit.
     "card": lambda value: len(value) == 16 or (value[0] == "3" and luhn_remainder(value) == 0),
     "mac": lambda value: any(map(str.isdigit, value)),
-    "secret": lambda value: any(map(str.isalnum, value)),
-    "key": lambda value: any(map(str.isalnum, value)),
-    "key_block": lambda value: any(map(str.isalnum, value)),
-    "web_token": lambda value: any(map(str.isalnum, value)),
+    **dict.fromkeys(OPAQUE, lambda value: any(map(str.isalnum, value))),
 }
 
 
-def _mention(text: str, start: int, end: int, kind: str) -> Mention:
-    kept = filter(str.isalnum, text[start:end]) if kind in LAYOUT_FREE else text[start:end]
-    return Mention(start, end, kind, "".join(character.lower()[0] for character in kept))
+def _mentions(text: str, start: int, end: int, kind: str, gender: int = 0) -> Iterator[Mention]:
+    """A value as one mention, or as opaque pieces if it is long. A short last piece would have few stand-ins."""
+    count = math.ceil((end - start) / PIECE_CHARS)
+    kind = kind if count == 1 or kind in OPAQUE else "secret"
+    for first, last in itertools.pairwise(start + (end - start) * piece // count for piece in range(count + 1)):
+        kept = filter(str.isalnum, text[first:last]) if kind in LAYOUT_FREE else text[first:last]
+        value = "".join(character.lower()[0] for character in kept)
+        if kind not in CHECKS or CHECKS[kind](value):
+            yield Mention(first, last, kind, value, gender)
 
 
-def _pieces(start: int, end: int, kind: str) -> Iterator[tuple[int, int]]:
-    """Spans that cover a value. They are of even length, as a short last one would have few possible stand-ins."""
-    count = math.ceil((end - start) / PIECE_CHARS) if kind in ANY_LENGTH else 1
-    return itertools.pairwise(start + (end - start) * piece // count for piece in range(count + 1))
+def _key_blocks(text: str) -> Iterator[Mention]:
+    """All runs from a key's first line on, which leaves its headers. If its end is cut off, only the long runs."""
+    for block in KEY_BLOCK.finditer(text) if "PRIVATE KEY" in text else ():
+        has_begun = False
+        for run in BASE64_RUN.finditer(text, *block.span(1)):
+            if len(run[0]) >= MIN_KEY_LINE or (has_begun and block[2]):
+                has_begun = True
+                yield from _mentions(text, *run.span(), "key_block")
 
 
 def _formatted_values(text: str) -> Iterator[Mention]:
     for kind, pattern in PATTERNS.items():
         if kind not in SIGNS or SIGNS[kind].search(text):
             for match in pattern.finditer(text):
-                for start, end in _pieces(*match.span("value"), kind):
-                    found = _mention(text, start, end, kind)
-                    if kind not in CHECKS or CHECKS[kind](found.value):
-                        yield found
+                start, end = match.span("value")
+                if kind == "secret" and (bare := match["bare"]):
+                    if not UNWORDLIKE.search(bare):
+                        continue
+                    end = start + len(bare.rstrip(".,;:!?)]}>"))
+                yield from _mentions(text, start, end, kind)
 
 
 def _names(text: str, given_names: Collection[str]) -> Iterator[Mention]:
-    """A title or a known given name before a surname marks a person. Their names then count all over the text."""
-    kinds = {}
-    for match in NAME.finditer(text, overlapped=True):
-        title, first, second = match.group("title", "first", "second")
-        if first in given_names and (title or second not in (None, first)):
-            kinds[first.lower()] = "given_name"
-            if second:
-                kinds[second.lower()] = "given_name" if second in given_names else "surname"
-        elif title:
-            kinds |= {name.lower(): "surname" for name in (first, second) if name}
-    for match in POSSIBLE_NAME.finditer(text) if kinds else ():
-        if kind := kinds.get(match[0].lower()):
-            ending = GENDERED_ENDING.search(match[0]) if kind == "surname" else None
-            yield _mention(text, match.start(), match.start() + ending.start() if ending else match.end(), kind)
+    """Once a person is recognised, their names count all over the text."""
+    roles = name_roles(text, given_names)
+    for match in POSSIBLE_NAME.finditer(text) if roles else ():
+        if role := roles.get(match[0].lower()):
+            ending = GENDERED_ENDING.search(match[0]) if role.kind == "surname" else None
+            yield from _mentions(text, match.start(), match.start() + ending.start() if ending else match.end(), *role)
 
 
 def find_mentions(text: str, given_names: Collection[str]) -> list[Mention]:
     """The mentions in a text, in order and without overlaps."""
     claimed, mentions = bytearray(len(text)), []
-    for found in (*_formatted_values(text), *_names(text, given_names)):
+    for found in (*_key_blocks(text), *_formatted_values(text), *_names(text, given_names)):
         if not any(claimed[found.start : found.end]):
             claimed[found.start : found.end] = b"\1" * (found.end - found.start)
             mentions.append(found)

@@ -5,11 +5,10 @@ tokens and the names of persons are replaced by keyed values of the same kind, s
 
 A first pass lists the corpus's entities. Joins then check each proposed stand-in against all real values and all other
 stand-ins, and those that collide propose again. So one entity has one stand-in everywhere, two entities never share
-one, and none is another's real value. Given names are the exception to the last: they are swapped within their list,
-and a surname tells them apart.
+one, and none is another's real value. Listed given names are the exception to the last: they are swapped within their
+list, and a surname tells them apart. The few characters that end a key block are no entity, and aren't checked.
 """
 
-import itertools
 from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 
@@ -21,8 +20,10 @@ from pyspark.sql import functions as F
 from cdrwatch.functions.sql import named
 from cdrwatch.llm.batches import text_function
 from cdrwatch.llm.columns import column, pack, unpack, whole_text
-from cdrwatch.llm.entities import TRIGGER, Mention, find_mentions
+from cdrwatch.llm.entities import MIN_KEY_LINE, TRIGGER, Mention, find_mentions
 from cdrwatch.llm.given_names import GIVEN_NAMES
+from cdrwatch.llm.persons import GENDERS
+from cdrwatch.llm.sparse_join import join_few
 from cdrwatch.llm.surrogates import Surrogates, in_layout_of
 from cdrwatch.operators.joins import join_lookup
 from cdrwatch.sources.scratch import materialise
@@ -30,6 +31,8 @@ from cdrwatch.sources.scratch import materialise
 ENTITY = ["kind", "value"]
 # Long values come in pieces of some hundred characters at most, so this also bounds the bytes of a broadcast.
 MAX_BROADCAST_ENTITIES = 50_000
+# An entity that finds no free stand-in in so many doublings of its tries shows that its kind has none left.
+MAX_DOUBLINGS = 10
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 
 
@@ -41,19 +44,19 @@ def _texts_with_mentions(texts: pa.Array, names: frozenset[str]) -> Iterator[tup
 
 
 def _list_entities(rows: DataFrame, names: frozenset[str]) -> DataFrame:
-    """The distinct `kind, value` entities of each `text`, beside its `row_key`."""
+    """The distinct `kind, value, gender` entities of each `text`, beside its `row_key`."""
 
     def entities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema({"row_key": pa.int64(), "kind": pa.string(), "value": pa.string()})
+        schema = pa.schema({"row_key": pa.int64(), "kind": pa.string(), "value": pa.string(), "gender": pa.int32()})
         for batch in batches:
             found = [
-                {"row_key": batch["row_key"][at].as_py(), "kind": kind, "value": value}
+                {"row_key": batch["row_key"][at].as_py(), "kind": kind, "value": value, "gender": gender}
                 for at, _, mentions in _texts_with_mentions(batch["text"], names)
-                for kind, value in {(mention.kind, mention.value) for mention in mentions}
+                for kind, value, gender in {mention[2:] for mention in mentions}
             ]
             yield pa.RecordBatch.from_pylist(found, schema)
 
-    return rows.select("row_key", "text").mapInArrow(entities, "row_key bigint, kind string, value string")
+    return rows.mapInArrow(entities, "row_key bigint, kind string, value string, gender int")
 
 
 def _corpus_key(entities: DataFrame) -> bytes:
@@ -70,14 +73,15 @@ def _propose(surrogates: Surrogates, attempt: Column) -> Column:
 
 
 def assign_surrogates(entities: DataFrame, surrogates: Surrogates) -> DataFrame:
-    """Add a free `surrogate`, and the `attempt` that gave it, to stored and distinct `kind, value` rows.
+    """Add a free `surrogate`, and the `attempt` that gave it, to stored and distinct `kind, value, gender` rows.
 
     Each entity claims its first proposal that is neither a real value nor given away, and the least of the entities
     that claim the same one gets it. The others try again with twice as many proposals.
     """
     waiting, taken, settled = entities, entities.selectExpr("kind", "value AS surrogate"), []
-    for step in itertools.count():
-        attempts = waiting.withColumn("attempt", F.explode(F.sequence(F.lit(2**step - 1), F.lit(2 ** (step + 1) - 2))))
+    for step in range(MAX_DOUBLINGS):
+        first, last = (F.col("gender") + len(GENDERS) * tries for tries in (2**step - 1, 2 ** (step + 1) - 2))
+        attempts = waiting.withColumn("attempt", F.explode(F.sequence(first, last, F.lit(len(GENDERS)))))
         proposed = attempts.withColumn("surrogate", _propose(surrogates, F.col("attempt")))
         free = proposed.join(taken, ["kind", "surrogate"], "left_anti")
         claims = free.groupBy(*ENTITY).agg(*named(attempt="min(attempt)", surrogate="min_by(surrogate, attempt)"))
@@ -87,11 +91,12 @@ def assign_surrogates(entities: DataFrame, surrogates: Surrogates) -> DataFrame:
         if waiting.isEmpty():
             return reduce(DataFrame.union, settled)
         taken = taken.union(settled[-1].select("kind", "surrogate"))
+    raise ValueError(f"The corpus holds so many values of the kind {waiting.first().kind} that no stand-ins are left")
 
 
 def _rewrite(text: str, mentions: list[Mention], attempts: dict[str, int], surrogates: Surrogates) -> tuple[str, list]:
     parts, spans, read, written = [], [], 0, 0
-    for start, end, kind, value in mentions:
+    for start, end, kind, value, _ in mentions:
         new = in_layout_of(text[start:end], kind, surrogates.propose(kind, value, attempts.get(f"{kind}:{value}", 0)))
         written += start - read
         spans.append({"kind": kind, "start": written, "end": written + len(new)})
@@ -112,13 +117,15 @@ def replace_personal_data(
     Positions count code points from 0, and no real value is returned. Give a secret `key` to get the same stand-ins
     in other corpora too; without one it is derived from this corpus's entities, so reruns agree. A text without
     entities, null included, stays as it is. Ids may be null or repeated; they only spread copies of a text over tasks.
-    Names are found in scripts that have capitals, after a title or one of `given_names`. A secret or key of any
-    length is replaced to its end; a long one is listed as several adjoining replacements.
+    Names are found in scripts that have capitals, as `persons.name_roles` describes. A value of any length is replaced
+    to its end; a long one is listed as several adjoining replacements. Where a shape is crowded, stand-ins take other
+    valid shapes of their kind, and a kind that has none left is an error.
     """
     names = frozenset(name for pool in given_names.values() for name in pool)
-    rows = pack(docs, text=whole_text(text), row_key=F.xxhash64(column(doc_id), whole_text(text)))
-    listed = materialise(_list_entities(rows, names))
-    entities = materialise(listed.where("kind != 'given_name'").select(*ENTITY).distinct())
+    row_key = F.xxhash64(column(doc_id), whole_text(text))
+    listed = materialise(_list_entities(docs.select(row_key, whole_text(text)).toDF("row_key", "text"), names))
+    checked = listed.where(f"kind != 'given_name' AND (kind != 'key_block' OR length(value) >= {MIN_KEY_LINE})")
+    entities = materialise(checked.groupBy(*ENTITY).agg(*named(gender="coalesce(min(nullif(gender, 0)), 0)")))
     surrogates = Surrogates(key or _corpus_key(entities), given_names)
 
     # A task can work out a first attempt by itself, so only the rare later ones travel to their documents.
@@ -135,8 +142,9 @@ def replace_personal_data(
             results[at] = {"text": new, "spans": spans}
         return results
 
-    changes = text_function(lambda: rewrite, f"text string, spans {SPANS}")("text", "attempts")
-    changed = join_lookup(rows, attempts, ["row_key"], "left", limit).select("row", changes.alias("change"))
+    changes = text_function(lambda: rewrite, f"text string, spans {SPANS}")(whole_text("text"), "attempts")
+    rows = join_few(pack(docs, row_key=row_key), attempts, "row_key", limit).withColumn("text", F.col("row")[text])
+    changed = rows.select("row", changes.alias("change"))
     results = changed.select(
         F.col("row").withField(f"`{text}`", F.coalesce("change.text", F.col("row")[text])).alias("row"),
         F.coalesce("change.spans", F.array().cast(SPANS)).alias("replacements"),

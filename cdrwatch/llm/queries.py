@@ -36,12 +36,19 @@ SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 3
 MIN_COSINE = 0.93
 SEGMENT_BYTES = 8_192
 FOLDS = 5
+# Spark hides settings with "secret" in their name from its logs.
+SURROGATE_KEY_SETTING = "spark.cdrwatch.surrogate_secret"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def surrogate_key(spark: SparkSession) -> bytes | None:
+    """The session's key for stand-ins. With one, an entity's stand-in outlasts changes to the rest of the corpus."""
+    return spark.conf.get(SURROGATE_KEY_SETTING, "").encode() or None
+
+
 def token_digests(docs: DataFrame, *more: str) -> DataFrame:
     """Encode and decode each document. Keeps digests of both results, and any `more` columns of `round_trip`."""
     return pieces.round_trip(docs, PieceModel.load(TOKENIZER)).select(
@@ -114,7 +121,7 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replace_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text with stand-ins for its personal data, and where they are."""
-    replaced = pii.replace_personal_data(read_table(spark, data_dir, "documents"))
+    replaced = pii.replace_personal_data(read_table(spark, data_dir, "documents"), surrogate_key(spark))
     return replaced.select("doc_id", "text", F.size("replacements").cast("long").alias("n_replaced"), "replacements")
 
 

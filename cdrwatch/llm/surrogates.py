@@ -7,7 +7,8 @@ import string
 import unicodedata
 from collections.abc import Mapping, Sequence
 
-from cdrwatch.llm.entities import STREET_WORD, iban_remainder, luhn_remainder
+from cdrwatch.llm.entities import LAYOUT_FREE, STREET_WORD, iban_remainder, luhn_remainder
+from cdrwatch.llm.persons import GENDERS
 
 # A character is replaced by another of its group, so scripts and the rhythm of a word survive.
 VOWELS = ("aeiou", "аеиоуыэюя", "αεηιουω")
@@ -16,8 +17,10 @@ GROUPS = (string.digits, *VOWELS, *CONSONANTS)
 HEX_GROUPS = (string.digits, "abcdef")
 OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 
-# From this attempt on, a format counts as full and its stand-ins grow longer.
-FIRST_WIDER_ATTEMPT = 15
+# After so many tries, a value's exact shape counts as crowded, and other shapes of its kind are tried.
+SAME_SHAPE_TRIES = 15
+# What given names that no title explains are taken to be women's by.
+FEMALE_ENDINGS = ("a", "e", "y", "а", "я", "α", "η")
 
 
 def _peers(character: str, groups: Sequence[str]) -> str:
@@ -55,16 +58,35 @@ def _same_format(kind: str, value: str, draw: random.Random) -> str:
         parts = STREET_WORD.split(value)
         parts[::2] = (_scramble(part, draw) for part in parts[::2])
         return re.sub(r"\b0", str(draw.randint(1, 9)), "".join(parts))
+    if kind == "phone" and value[0] != "0":
+        return str(draw.randint(1, 9)) + _scramble(value[1:], draw)
     is_hex = kind in ("ipv6", "mac") or (kind == "secret" and set(value) <= set(string.hexdigits))
     return _scramble(value, draw, HEX_GROUPS if is_hex else GROUPS)
 
 
+def _same_kind(kind: str, value: str, draw: random.Random, spare: int) -> str:
+    """A valid value of any shape. Kinds without a fixed length get `spare` more characters."""
+    if kind == "ipv4":
+        return ".".join(str(draw.randrange(256)) for _ in range(4))
+    if kind in ("ipv6", "mac"):
+        return _scramble(value, draw, ["".join(HEX_GROUPS)])
+    if kind in ("phone", "card", "ssn", "iban"):
+        return _same_format(kind, value, draw)
+    at = next(place for place, old in enumerate(value) if (old.isdigit() if kind == "street" else old.isalnum()))
+    return _same_format(kind, value[:at] + value[at] * spare + value[at:], draw)
+
+
+def _script(word: str) -> str:
+    return unicodedata.name(word[0], "?").split()[0]
+
+
 class Surrogates:
     """Stand-ins that depend only on the key, the entity and the number of the attempt."""
 
     def __init__(self, key: bytes, given_names: Mapping[tuple[str, str], Sequence[str]]):
         self.key = key
         self.next_name = {}
+        self.pools = {(_script(pool[0]), gender): pool for (_, gender), pool in given_names.items() if pool}
         # Each pool of one script and gender forms a keyed ring, in which no two names can get the same successor.
         for pool in given_names.values():
             ring = sorted({name.lower() for name in pool} - self.next_name.keys(), key=self._digest)
@@ -75,26 +97,36 @@ class Surrogates:
     def _digest(self, message: str) -> bytes:
         return hmac.digest(self.key, message.encode(), "sha256")
 
+    def _blend(self, name: str, gender: str | None, draw: random.Random, spare: int) -> str:
+        """A new given name, from the beginnings and one ending of listed ones of the same script and gender."""
+        pool = self.pools.get((_script(name), gender or ("female" if name.endswith(FEMALE_ENDINGS) else "male")))
+        if not pool:
+            return _same_kind("surname", name, draw, spare)
+        blend = "".join(draw.choice(pool)[: draw.randint(2, 4)] for _ in range(1 + spare)) + draw.choice(pool)[-3:]
+        return self._blend(name, gender, draw, spare + 1) if blend.lower() in self.next_name else blend.lower()
+
     def propose(self, kind: str, value: str, attempt: int = 0) -> str:
-        """A value of the same kind and shape. Card numbers and accounts keep the state of their check digits."""
+        """A value of the same kind and shape. Card numbers and accounts keep the state of their check digits.
+
+        Attempts rise in steps of the number of `GENDERS`, from the one that the corpus gives the entity.
+        """
         if kind == "given_name":
             return self.next_name[value]
-        draw = random.Random(self._digest(f"{kind}:{attempt}:{value}"))
-        proposal = _same_format(kind, value, draw)
-        if attempt < FIRST_WIDER_ATTEMPT:
-            return proposal
-        filler = value[-2:] if kind in ("surname", "email") else "00"
-        return proposal + _scramble(filler * (attempt // FIRST_WIDER_ATTEMPT), draw)
+        tries, gender = divmod(attempt, len(GENDERS))
+        draw, spare = random.Random(self._digest(f"{kind}:{tries}:{value}")), tries // SAME_SHAPE_TRIES
+        if kind == "rare_name":
+            return self._blend(value, GENDERS[gender], draw, spare)
+        return _same_kind(kind, value, draw, spare) if spare else _same_format(kind, value, draw)
 
 
 def in_layout_of(mention: str, kind: str, surrogate: str) -> str:
-    """Write a stand-in with the punctuation and capitals of the mention that it replaces."""
-    if kind == "given_name":
-        return surrogate.upper() if mention.isupper() else surrogate.title()
+    """Write a stand-in with the punctuation and capitals of the mention that it replaces, as far as its shape allows."""
+    if kind not in LAYOUT_FREE and list(map(str.isalnum, mention)) != list(map(str.isalnum, surrogate)):
+        return surrogate.upper() if mention.isupper() else surrogate if mention.islower() else surrogate.title()
     supply = filter(str.isalnum, surrogate)
 
     def replace(old: str) -> str:
-        new = next(supply, "") if old.isalnum() else old
+        new = next(supply) if old.isalnum() else old
         return new.upper() if old.isupper() else new
 
-    return "".join(map(replace, mention)) + "".join(supply)
+    return "".join(map(replace, mention))

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
-from cdrwatch.llm import queries
+from cdrwatch.llm import pii, queries, sparse_join
 from cdrwatch.sources.scratch import materialise
 from tests.llm.helpers import documents, prose, with_clashes
 
@@ -30,6 +30,39 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark):
     assert sorted(map(str, tokenized)) == sorted(map(str, mixed))
 
 
+@pytest.mark.parametrize(
+    ("stage_no", "kept"),
+    enumerate([[3, 4, 4, 5, None], [1, 3, 4, None], *[[1, 2, 3, 4, 4, 5, None]] * 3]),
+    ids=[name for name, _ in corpus_pipeline.STAGES],
+)
+def test_each_stage_alone_on_odd_rows_without_broadcasts(spark, monkeypatch, stage_no, kept):
+    monkeypatch.setattr(sparse_join.join_few, "__defaults__", (-1,))
+    monkeypatch.setattr(pii, "MAX_BROADCAST_ENTITIES", -1)
+    texts = [(1, None), (2, ""), (3, prose(3, 60_000)), (4, prose(4)), (4, prose(4)), (5, prose(4)), (None, prose(6))]
+    docs = with_clashes(documents(spark, [(no, text, None) for no, text in texts]))
+    _, stage = corpus_pipeline.STAGES[stage_no]
+    assert sorted((row.doc_id for row in stage(spark, docs, "").collect()), key=str) == kept
+
+
+def test_a_large_lookup_shuffles_little_more_than_the_rows_that_it_concerns(spark):
+    rows, lookup = spark.range(50_000), spark.range(0, 50_000, 10).selectExpr("id", "-id AS value")
+    shuffled, _ = sparse_join.split_by_filter(rows, lookup, "id", 5_000)
+    assert 5_000 <= shuffled.count() < 5_700
+    joined = sparse_join.join_few(rows, lookup, "id", max_broadcast_rows=0)
+    assert sorted(joined.collect()) == [(no, None if no % 10 else -no) for no in range(50_000)]
+
+
+def test_with_a_key_a_new_entity_leaves_other_stand_ins_alone(spark):
+    # The key and the addresses are made up for the test.
+    rows = [(1, "jo@example.org", "web"), (2, "al@example.org", "web")]
+    spark.conf.set(queries.SURROGATE_KEY_SETTING, "made up")
+    try:
+        few, more = (corpus_pipeline.replace_personal_data(spark, documents(spark, rows[:n]), "") for n in (1, 2))
+    finally:
+        spark.conf.unset(queries.SURROGATE_KEY_SETTING)
+    assert set(few.collect()) < set(more.collect())
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))
