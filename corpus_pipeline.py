@@ -1,6 +1,10 @@
 """From raw documents to training tokens, in five stages that each hand a stored table to the next.
 
-Run it as `python corpus_pipeline.py DATA_DIR OUTPUT`, or the same through spark-submit.
+Run it as `python corpus_pipeline.py DATA_DIR OUTPUT`, or the same through spark-submit. The session setting
+`spark.cdrwatch.surrogate_secret` keys the stand-ins for personal data.
+
+Every stage reads texts whole however long they are, takes a null in any column, and turns an empty table into an empty
+one. All but the last pass further columns through unchanged, whatever their names.
 """
 
 import argparse
@@ -11,7 +15,8 @@ from pyspark.sql import functions as F
 from cdrwatch.llm import mixing, pii, quality, queries, simhash
 from cdrwatch.llm.columns import pack
 from cdrwatch.session import build_session
-from cdrwatch.sources.scratch import materialise
+from cdrwatch.sources.files import Files
+from cdrwatch.sources.scratch import materialise, shared_folder
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,18 +30,25 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put stand-ins in the place of personal data and bring `n_chars` up to date. Other rows pass unchanged."""
+    """Put stand-ins in the place of personal data and bring `n_chars` up to date.
+
+    Other rows pass unchanged, null and empty texts among them, and repeated rows stay repeated.
+    """
     apart = pack(docs, doc_id=F.col("doc_id"), text=F.col("text")).withColumnRenamed("row", "document")
     document = F.col("document").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         updated = F.when(F.size("replacements") > 0, length).otherwise(F.col("document.n_chars"))
         document = document.withField("n_chars", updated)
-    return pii.replace_personal_data(apart).select(document.alias("document")).select("document.*")
+    replaced = pii.replace_personal_data(apart, queries.surrogate_key(spark))
+    return replaced.select(document.alias("document")).select("document.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until the sources have their weights. Copies keep their document's id."""
+    """Repeat or leave out documents until the sources have their weights. Copies keep their document's id.
+
+    A null or empty text has no words, counts towards no target and stays once. Rows without a source form one source.
+    """
     return mixing.mix_documents(docs, queries.MIXER)
 
 
@@ -55,10 +67,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`. Each result is written as Parquet and read again."""
-    docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir))
+    """Apply the stages to the folder's `documents`.
+
+    Each result is written as Parquet and read again, and is removed once the next is written.
+    """
+    docs, previous = queries.read_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        folder = Files(spark).new_folder(shared_folder(spark), name)
+        folder.remove_at_exit()
+        docs = materialise(stage(spark, docs, sf_dir), f"{folder.path}/rows")
+        if previous:
+            previous.remove()
+        previous = folder
     return docs
 
 
