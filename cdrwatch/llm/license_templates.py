@@ -81,7 +81,7 @@ GNU_LICENSES = {
     "LGPL-3.0": ("GNU Lesser General Public License", "3"),
     "AGPL-3.0": ("GNU Affero General Public License", "3"),
 }
-# Other licenses and versions share nearly all of these headers. A match's words, joined by spaces, must fit the pattern.
+# Other licenses and versions share most of these headers. A match's words, joined by spaces, must fit the pattern.
 TELLTALES = {
     APACHE_HEADER: "Apache License Version 2.0|licenses LICENSE 2.0",
     MOZILLA_HEADER: "Mozilla Public License v 2.0|MPL 2.0",

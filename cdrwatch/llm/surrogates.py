@@ -120,7 +120,7 @@ class Surrogates:
 
 
 def in_layout_of(mention: str, kind: str, surrogate: str) -> str:
-    """Write a stand-in with the punctuation and capitals of the mention that it replaces, as far as its shape allows."""
+    """Write a stand-in with the punctuation and capitals of its mention, as far as its shape allows."""
     if kind not in LAYOUT_FREE and list(map(str.isalnum, mention)) != list(map(str.isalnum, surrogate)):
         return surrogate.upper() if mention.isupper() else surrogate if mention.islower() else surrogate.title()
     supply = filter(str.isalnum, surrogate)

@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from cdrwatch.llm import warc_records
 from cdrwatch.llm.batches import SLICE_BYTES, objects
 from cdrwatch.llm.columns import column, digest, whole_text
-from cdrwatch.llm.warc_records import BLANK_LINE, HTTP_HEAD, Record
+from cdrwatch.llm.warc_records import HTTP_HEAD, Record
 from cdrwatch.operators.joins import join_lookup
 from cdrwatch.sources.files import Files
 from cdrwatch.sources.scratch import materialise

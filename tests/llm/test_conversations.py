@@ -6,8 +6,6 @@ import random
 import re
 from collections import defaultdict
 
-import pytest
-
 from cdrwatch.llm import conversations, queries
 from cdrwatch.llm.alignment import FIRST_CHOICE, chain, ways_through
 from cdrwatch.llm.conversations import repair_conversations
@@ -41,7 +39,8 @@ def plain_repair(turns: list[tuple]) -> tuple[tuple, list[str]]:
     faults, seen = [], set()
     for _, role, text in turns:
         last = text.rstrip(" \t\n\v\f\r")[-1:]
-        faults.append("blank" if not last else "duplicate" if (role, text) in seen else "truncated" * (last not in ".!?"))
+        fault = "duplicate" if (role, text) in seen else "truncated" * (last not in ".!?")
+        faults.append(fault if last else "blank")
         seen.add((role, text))
 
     follows = {"": "su", "s": "u", "u": "a", "a": "u"}

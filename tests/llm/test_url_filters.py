@@ -66,12 +66,14 @@ def test_verdicts_on_a_random_graph_are_those_of_a_plain_search(spark):
     draw, deep = random.Random(0), "a." * 200 + "io"
     rules = [("block", "a.io", "/"), ("block", "b.io", "/"), ("allow", "c.io", "/"), ("allow", deep, "/")]
     hosts = draw.choices(["a.io", "b.io", "c.io", deep, "d.io"], [1, 1, 2, 1, 20], k=300)
-    urls, links = [f"http://{host}/{no}" for no, host in enumerate(hosts)], [draw.sample(range(300), 2) for _ in range(160)]
+    urls = [f"http://{host}/{no}" for no, host in enumerate(hosts)]
+    links = [draw.sample(range(300), 2) for _ in range(160)]
     classes, verdicts = lowest_reachable(range(300), links), {host: verdict for verdict, host, _ in rules}
     pages = [(no, url, "<p>long</p>" * 100_000 * (no == 0)) for no, url in enumerate(urls)]
     found = by_id(judged(spark, pages, rules, [(urls[a], urls[b]) for a, b in links]), "page_id")
     for no, host in enumerate(hosts):
-        blocks = [f"{h}/" for other, h in enumerate(hosts) if classes[other] == classes[no] and verdicts.get(h) == "block"]
+        aliases = [hosts[other] for other in classes if classes[other] == classes[no]]
+        blocks = [f"{alias}/" for alias in aliases if verdicts.get(alias) == "block"]
         inherited = None if host in verdicts else min(blocks, default=None)
         assert found[no][-2:] == (verdicts.get(host, "block" if inherited else "allow"), inherited)
 
