@@ -155,11 +155,10 @@ def _fit_any_features(
 ) -> dict[int, Fit]:
     widths = feature_widths(points, features)
     values = elements_sql(features, widths)
-    sound = [
-        f"array_size({name}) = {width} AND forall({name}, _x -> {is_finite_sql('_x')})" if width else is_finite_sql(name)
-        for name, width in zip(features, widths)
-    ]
-    usable = points.where(" AND ".join(sound))
+    usable = points
+    for name, width in zip(features, widths):
+        is_whole = f"array_size({name}) = {width} AND forall({name}, _x -> {is_finite_sql('_x')})"
+        usable = usable.where(is_whole if width else is_finite_sql(name))
     moments = [f"{moment}({value})" for moment in ("avg", "stddev_pop")[: 1 + standardise] for value in values]
     n_rows, *statistics = usable.selectExpr("count(*)", *moments).first()
     if n_rows == 0:

@@ -96,7 +96,8 @@ def test_any_features_are_scored_exactly_in_the_jvm_without_a_shuffle(spark, nam
 def test_odd_coordinates_keep_their_one_row(spark):
     model = DistanceModel.from_centres(RNG.normal(size=(50, 2)), 9.0, ("x", "y"))
     rows = local_rows(spark, [(x, 0.0) for x in (None, np.nan, np.inf, 1e200)], "x double, y double")
-    assert [row[2:] for row in model.score(rows).collect()] == [(None, None, None, False)] * 2 + [(0, np.inf, 9, True)] * 2
+    verdicts = [row[2:] for row in model.score(rows).collect()]
+    assert verdicts == [(None, None, None, False)] * 2 + [(0, np.inf, 9, True)] * 2
 
 
 def test_a_channel_model_scores_the_live_topic(spark, odd, tmp_path):

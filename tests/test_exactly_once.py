@@ -53,7 +53,7 @@ def test_one_query_reads_each_message_once_for_both_outputs(spark, odd, run, tmp
 
 
 @pytest.mark.parametrize(("step", "n_visible"), [("_commit", 0), ("rejects/batch_id", 0), ("results/batch_id", 1)])
-def test_after_a_stop_at_any_step_each_message_is_in_one_output(spark, odd, run, tmp_path, monkeypatch, step, n_visible):
+def test_after_any_stop_each_message_is_in_one_output(spark, odd, run, tmp_path, monkeypatch, step, n_visible):
     results, rejects = Topic("parquet", f"{tmp_path}/results"), Topic("parquet", f"{tmp_path}/rejects")
 
     def score(threshold):
@@ -66,7 +66,7 @@ def test_after_a_stop_at_any_step_each_message_is_in_one_output(spark, odd, run,
     assert len(list(tmp_path.glob("*/batch_id=*"))) == n_visible
     score(2.0)
     published, rejected = results.published(spark, "message_id", "threshold"), rejects.published(spark, "message_id")
-    assert sorted(row.message_id for row in published.collect()) == list(expected_rows("messages", odd.folder).message_id)
+    assert sorted(published.toPandas().message_id) == list(expected_rows("messages", odd.folder).message_id)
     assert_same_rows(rejected.union(published.drop("threshold")), odd.table("cdr_messages").select("message_id"))
     assert published.select("threshold").distinct().collect() == [(1.0 if n_visible else 2.0,)]
 
@@ -92,7 +92,7 @@ def test_text_files_keep_their_ids_across_restarts_however_they_are_cut(spark, t
             os.utime(inbox / name, (next(ages),) * 2)
         with session_settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
             for job in ("sequence", "drop-repeats"):
-                main([job, str(inbox), f"{tmp_path}/{job}", "--checkpoint", f"{tmp_path}/progress", "--until-caught-up"])
+                main([job, str(inbox), f"{tmp_path}/{job}", f"--checkpoint={tmp_path}/progress", "--until-caught-up"])
 
     deliver(files, 2_000)
     forget_last_commit(f"{tmp_path}/progress")
@@ -146,8 +146,8 @@ def assert_whole_dashboard(spark, odd, folder: str):
 
 
 def test_the_dashboard_follows_the_running_scorer_and_either_side_may_be_stopped(spark, odd, tmp_path, monkeypatch):
-    inbox, folder, messages = tmp_path / "inbox", f"{tmp_path}/view", arrow_table("cdr_messages", build()["cdr_messages"])
-    messages, results = messages.sort_by("message_id"), Topic("text", f"{tmp_path}/results")
+    inbox, folder, results = tmp_path / "inbox", f"{tmp_path}/view", Topic("text", f"{tmp_path}/results")
+    messages = arrow_table("cdr_messages", build()["cdr_messages"]).sort_by("message_id")
     inbox.mkdir()
     odd.model.save(spark, f"{tmp_path}/model")
     pq.write_table(messages[:100], inbox / "0.parquet")

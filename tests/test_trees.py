@@ -71,11 +71,13 @@ def test_a_batch_is_walked_in_the_jvm_without_a_shuffle(spark, wide, capsys):
     scored = forests.forest_predict(spark, wide.folder)
     assert_same_rows(scored, classified(wide.folder, RECORDS, "records", "record_id, votes_0, score, prediction"))
     scored.explain()
-    assert not any(node in capsys.readouterr().out for node in ("Exchange", "Python", "Arrow"))
+    plan = capsys.readouterr().out
+    assert not any(node in plan for node in ("Exchange", "Python", "Arrow"))
 
 
 def test_a_stream_is_walked_alike(spark, wide, tmp_path):
-    expected, topic = classified(wide.folder, MESSAGES, "messages", "message_id, score"), Topic("parquet", f"{tmp_path}/t")
+    expected = classified(wide.folder, MESSAGES, "messages", "message_id, score")
+    topic = Topic("parquet", f"{tmp_path}/results")
     assert_same_rows(live.stream_forest_score(spark, wide.folder).select("message_id", "score"), expected)
     stream = wide.forest().score(message_points(wide.stream("cdr_messages")))
     finish([topic.publish_stream(stream, Run(f"{tmp_path}/checkpoint", until_caught_up=True), "scores")])
@@ -96,7 +98,8 @@ def test_a_forest_too_large_to_broadcast_is_walked_by_salted_joins(spark, odd, r
     nodes = random_nodes(records, 4, 3)
     forest, (ends, votes) = NodeForest(local_rows(spark, nodes, SCHEMAS["forest_nodes"])), plain_ends(nodes, records)
     assert forest.score(odd.points()).orderBy("record_id").toPandas().votes_0.tolist() == list((votes == 0).sum(axis=1))
-    np.testing.assert_array_equal(np.stack(forest.with_leaves(odd.points()).orderBy("record_id").toPandas().leaves), ends)
+    leaves = forest.with_leaves(odd.points()).orderBy("record_id").toPandas().leaves
+    np.testing.assert_array_equal(np.stack(leaves), ends)
 
 
 def test_odd_points_and_splits(spark):
