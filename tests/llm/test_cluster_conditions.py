@@ -18,7 +18,7 @@ from tests.test_lost_tasks import with_lost_tasks
 def crowded_folder(spark, sample_folder, tmp_path_factory):
     """The smallest sample tables, each with a third of its rows made copies of one."""
     folder = tmp_path_factory.mktemp("crowded")
-    for name in ("documents", "pages", "embeddings"):
+    for name in ("documents", "pages", "embeddings", "conversations"):
         rows = queries.read_table(spark, sample_folder, name)
         key, *others = rows.columns
         copies = rows.orderBy(key).limit(1).selectExpr(f"explode(sequence(-{rows.count() // 2}L, -1L))", *others)
@@ -26,14 +26,21 @@ def crowded_folder(spark, sample_folder, tmp_path_factory):
     return str(folder)
 
 
+def comparable(rows):
+    """Coordinates get a row each, away from 0, so that the order of a sum is only relative noise."""
+    if "whitened" not in rows.columns:
+        return rows
+    return rows.selectExpr("vec_id", "posexplode(transform(whitened, x -> x + 100))")
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_lost_tasks_and_salted_joins_change_nothing(spark, crowded_folder, name, monkeypatch):
-    undisturbed, read_table = QUERIES[name](spark, crowded_folder).toArrow(), queries.read_table
+    undisturbed, read_table = comparable(QUERIES[name](spark, crowded_folder)).toArrow(), queries.read_table
     monkeypatch.setattr(queries, "read_table", lambda *table: with_lost_tasks(read_table(*table)))
     monkeypatch.setattr(joins.join_lookup, "__defaults__", ("inner", -1))
     monkeypatch.setattr(joins, "HOT_KEY_SAMPLE", 1.0)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert_same_rows(QUERIES[name](spark, crowded_folder), undisturbed)
+        assert_same_rows(comparable(QUERIES[name](spark, crowded_folder)), undisturbed)
 
 
 def test_the_command_line_writes_a_query(spark, sample_folder, tmp_path):
