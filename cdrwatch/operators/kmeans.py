@@ -201,7 +201,7 @@ def fit_kmeans(
             fits = fit_each(training, lambda _: k, max_iterations, seed, restarts)
         else:
             fits = _fit_any_features(training, features, standardise, k, max_iterations, restarts, seed)
-        return fits.get(0) or measure(narrow, DistanceModel.from_centres([], features=features))
+        return fits.get(0) or Fit.without_rows(DistanceModel.from_centres([], features=features))
 
 
 def elbow(

@@ -236,4 +236,4 @@ def stream_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, out = Inputs(spark, data_dir), Outputs(spark)
     topic = Topic("text", out.table)
     finish(scoring.score_live(inputs.stream("cdr_messages"), inputs.model, topic, out.rejects, out.run))
-    return decode_results(spark.read.text(topic.location).toDF("payload")).select(*FIELDS, "error", "is_anomaly")
+    return decode_results(topic.published(spark, "payload")).select(*FIELDS, "error", "is_anomaly")

@@ -100,7 +100,9 @@ class Topic:
         self._carried(messages).write.save(folder, self.format, "append", **self.options)
 
     def published(self, spark: SparkSession, *columns: str) -> DataFrame:
-        """Read these columns of everything published to a Parquet folder."""
+        """Read these columns of everything published to a folder. Text files have only `payload`."""
+        if self.format == "text":
+            return spark.read.text(self.location).selectExpr("value AS payload").select(*columns)
         return Table(spark, self.location, ddl(*columns)).read().select(*columns)
 
     def _carried(self, messages: DataFrame) -> DataFrame:
