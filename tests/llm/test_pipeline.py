@@ -32,7 +32,7 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark):
 
 @pytest.mark.parametrize(
     ("stage_no", "kept"),
-    enumerate([[3, 4, 4, 5, None], [1, 3, 4, None], *[[1, 2, 3, 4, 4, 5, None]] * 3]),
+    list(enumerate([[3, 4, 4, 5, None], [1, 3, 4, None], *[[1, 2, 3, 4, 4, 5, None]] * 3])),
     ids=[name for name, _ in corpus_pipeline.STAGES],
 )
 def test_each_stage_alone_on_odd_rows_without_broadcasts(spark, monkeypatch, stage_no, kept):
