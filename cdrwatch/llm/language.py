@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -95,10 +96,13 @@ def _trigram_counts(labelled: DataFrame) -> DataFrame:
             for part in runs(text_sizes(batch["text"]), 4 * PROFILE_BYTES):
                 labels = batch["lang"][part].dictionary_encode()
                 grams, owners = _trigrams(objects(batch["text"][part]))
-                grams, counts = _count(grams, labels.indices.to_numpy()[owners], len(labels.dictionary))
-                rows, places = np.nonzero(counts)
-                langs = labels.dictionary.take(rows)
-                yield pa.record_batch({"lang": langs, "gram": grams[places], "n": counts[rows, places]})
+                distinct = pa.array(grams).dictionary_encode()
+                shape = len(labels.dictionary), len(distinct.dictionary)
+                cells = np.ravel_multi_index((labels.indices.to_numpy()[owners], distinct.indices.to_numpy()), shape)
+                found, counts = pa.array(cells).value_counts().flatten()
+                rows, places = np.unravel_index(found.to_numpy(), shape)
+                keys = {"lang": labels.dictionary.take(rows), "gram": distinct.dictionary.take(places)}
+                yield pa.record_batch({**keys, "n": counts})
 
     counted = labelled.mapInArrow(count, "lang string, gram bigint, n bigint")
     return counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
@@ -114,17 +118,18 @@ class LanguageModel:
 
     @classmethod
     def fit(cls, docs: DataFrame, space: Space = Space(), text: str = "text", lang: str = "lang") -> "LanguageModel":
-        """Bundle every whole text into its language's prototype. Nulls teach nothing, and repeated rows count."""
+        """Bundle every whole text into its language's prototype.
+
+        Nulls and texts without letters teach nothing, and repeated rows count. Over `MAX_LANGUAGES` are an error.
+        """
 
         def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                labels = batch["lang"].dictionary_encode()
-                counts = np.zeros((len(labels.dictionary), len(batch)))
-                counts[labels.indices.to_numpy(), np.arange(len(batch))] = batch["n"].to_numpy()
-                profiles = space.bundle(batch["gram"].to_numpy(), counts, float).astype(np.int64)
-                rows, places = np.indices(profiles.shape).reshape(2, -1)
-                langs = labels.dictionary.take(rows)
-                yield pa.record_batch({"lang": langs, "place": places, "value": profiles.ravel()})
+                for name in batch["lang"].unique():
+                    own = batch.filter(pc.equal(batch["lang"], name))
+                    (profile,) = space.bundle(own["gram"].to_numpy(), own["n"].to_numpy()[None], float)
+                    keys = {"lang": pa.repeat(name, len(profile)), "place": np.arange(len(profile))}
+                    yield pa.record_batch({**keys, "value": profile.astype(np.int64)})
 
         labelled = docs.select(column(lang).cast("string").alias("lang"), whole_text(text).alias("text")).dropna()
         parts = _trigram_counts(labelled).mapInArrow(bundle, "lang string, place bigint, value bigint")

@@ -1,8 +1,13 @@
-"""Language profiles: their algebra, their accuracy on held-out documents, and odd rows."""
+"""Language profiles: their algebra, a trigram-by-trigram version, their accuracy on held-out documents, and odd rows."""
 
+import hashlib
+import math
 import zlib
+from collections import Counter
 
 import numpy as np
+import pytest
+import regex
 
 from cdrwatch.llm import language, queries
 from cdrwatch.llm.language import LanguageModel, Space
@@ -23,6 +28,40 @@ def profiles(*texts: str) -> np.ndarray:
     return Space().bundle(*language._count(grams, owners, len(texts)))
 
 
+def plain_trigrams(text: str | None) -> Counter:
+    spaced = " ".join(["", *regex.findall(r"[\p{L}\p{M}]+", (text or "").lower()), ""])
+    return Counter(zip(spaced, spaced[1:], spaced[2:]))
+
+
+def plain_profile(trigrams: Counter, space: Space = Space()) -> np.ndarray:
+    """The weighted sum of products of rotated vectors of +1 and -1, scaled to length 1."""
+
+    def signs(letter: str) -> np.ndarray:
+        drawn = hashlib.shake_128(f"{space.seed}:{ord(letter)}".encode()).digest(space.dimensions // 8)
+        return 1 - 2.0 * np.unpackbits(np.frombuffer(drawn, np.uint8))
+
+    total = np.zeros(space.dimensions)
+    for (first, second, third), n in trigrams.items():
+        bound = np.roll(signs(first), 16) * np.roll(signs(second), 8) * signs(third)
+        total += round(language.WEIGHT_STEPS * math.sqrt(n)) * bound
+    return total / np.linalg.norm(total)
+
+
+def test_prototypes_and_predictions_equal_a_trigram_by_trigram_version(spark):
+    lessons = [*LESSONS, LESSONS[0], ("en", ""), ("de", "über den Wald " * 100_000 + "zum Schluss")]
+    model = LanguageModel.fit(table(spark, lessons, "lang string, text string"))
+    taught = {name: [text for lang, text in lessons if lang == name] for name in ("de", "en", "ru")}
+    prototypes = np.array([plain_profile(sum(map(plain_trigrams, texts), Counter())) for texts in taught.values()])
+    assert model.languages == list(taught) and np.allclose(model.prototypes, prototypes, rtol=0, atol=1e-12)
+
+    texts = ["The lazy fox", "The lazy fox", "läuft, 42 mal: ÜBER", "лес и the Wald", "x", "woods " * 60_000 + "лиса"]
+    found = by_id(model.predict(numbered(spark, texts)))
+    for no, text in enumerate(texts):
+        cosines = prototypes @ plain_profile(plain_trigrams(text))
+        assert found[no].lang_pred == model.languages[cosines.argmax()]
+        assert found[no].score == pytest.approx(max(cosines.max(), 0), abs=1e-8)
+
+
 def test_trigrams_are_nearly_orthogonal_and_a_profile_is_their_sum():
     single, other, both, respelled = profiles("a", "b", "ab ba", "  AB,1 BA!")
     assert set(np.abs(single)) == {language.WEIGHT_STEPS} and abs(np.corrcoef(single, other)[0, 1]) < 0.1
