@@ -1,16 +1,11 @@
-"""Near-duplicate embeddings, found with a forest of random-projection spill trees (Liu et al., 2004).
+"""Near-duplicate embeddings, found with a forest of random-projection spill trees.
 
-Each tree splits a group's vectors again and again at the mean of a random projection. Vectors near a split go to both
-sides, so a close pair is seldom parted, and it is lost only if every tree parts it. Within the leaves all cosines are
-computed exactly. Spark grows all trees together, a level at a time, from statistics over all vectors, and adds
-trees for the groups in which too many pairs would be lost.
+Close vectors meet in a leaf of some tree, where all cosines are computed exactly. A pair is counted in the lowest
+leaf that it shares, and the links of all leaves are united into components without ever being listed.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import reduce
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -22,144 +17,15 @@ from cdrwatch.functions.sql import named
 from cdrwatch.llm.columns import column, pack
 from cdrwatch.llm.components import lowest_ids
 from cdrwatch.llm.graphs import lowest_connected
+from cdrwatch.llm.spill_trees import Forest, unit_rows
 from cdrwatch.llm.tiles import compare_in_tiles
 from cdrwatch.operators.joins import join_lookup
-from cdrwatch.schema import DEFAULT_SEED
 from cdrwatch.sources.scratch import materialise
 
-# Projections are whole numbers of this many steps, so that their sums are exact in any order.
-STEPS = 1_024
-# A node whose projections spread less than this many margins would send most vectors to both sides.
-MIN_SPREAD_MARGINS = 2.5
-# A split that parts more of the pairs at the threshold costs more in further trees than it saves.
-MAX_PARTING_CHANCE = 0.25
-# Vectors within this share of the distance of a pair at the threshold tell how crowded a cut is.
-NEAR_CUT = 1 / 3
-CHILD_SHARE = 0.6
 
-
-def _unit_rows(vectors: pa.Array) -> np.ndarray:
-    """Vectors of one length, scaled to length 1 in double precision without overflow."""
-    matrix = vectors.flatten().to_numpy().astype(float).reshape(len(vectors), -1)
-    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
-@dataclass(frozen=True)
-class Forest:
-    """`spill` is the margin on each side of a split, as a share of the distance of a pair at the threshold.
-
-    A split parts about 4.5% of the pairs at the threshold among evenly spread vectors, and up to 18% among clustered
-    ones. So every group starts with `n_trees` trees and gets more until such a pair shares a leaf with a chance of
-    `recall`, even if it takes each tree's riskiest path. The chances are estimated from each split's own vectors.
-    Closer pairs fare better.
-    """
-
-    n_trees: int = 8
-    leaf_rows: int = 1_024
-    spill: float = 1 / 3
-    seed: int = DEFAULT_SEED
-    recall: float = 0.999
-
-    def __post_init__(self):
-        if not 0 < self.recall < 1:
-            raise ValueError(f"The recall lies between 0 and 1, not at {self.recall}")
-
-    def _projections(self, vectors: DataFrame, trees: range, depth: int) -> DataFrame:
-        """A `node, space, tree, projections` row for each vector and tree. A tree has one direction for each level."""
-
-        def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                lengths = pc.list_value_length(batch["vector"]).to_numpy()
-                for length in np.unique(lengths).tolist():
-                    rows = batch.filter(lengths == length)
-                    units = _unit_rows(rows["vector"])
-                    for tree in trees:
-                        directions = np.random.default_rng([self.seed, tree]).standard_normal((depth, length))
-                        values = np.rint(STEPS * units @ directions.T).astype(np.int32).ravel()
-                        lists = pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * depth, values)
-                        keys = {"node": rows["node"], "space": rows["space"], "tree": np.full(len(rows), tree)}
-                        yield pa.record_batch({**keys, "projections": lists})
-
-        schema = "node bigint, space bigint, tree bigint, projections array<int>"
-        return vectors.select("node", "space", "vector").mapInArrow(project, schema)
-
-    def _parting_chance(self, variance: Column, distance: float) -> Column:
-        """The chance that a split parts a pair `distance` apart, where projections are normal with this variance.
-
-        The pair's projections differ by a normal amount of deviation `distance`. It is parted if its midpoint is nearer
-        to the cut than half of what that amount exceeds both margins by, and midpoints are densest at the cut.
-        """
-        normal, gap = NormalDist(), 2 * self.spill
-        excess = 2 * distance * (normal.pdf(gap) - gap * normal.cdf(-gap))
-        return excess / F.sqrt(math.tau * F.greatest(variance - distance**2 / 4, F.lit(1)))
-
-    def _splits(self, growing: DataFrame, value: Column, distance: float) -> DataFrame:
-        """The tree nodes to split: their `cut`, and the chance that a pair at the threshold is still `together`."""
-        moments = named(n="count(*)", cut="sum(value) / count(*)", squares="sum(value * value)")
-        sums = growing.withColumn("value", value).groupBy("bucket").agg(*moments).where(F.col("n") > self.leaf_rows)
-        cuts = materialise(sums.selectExpr("bucket", "cut", "squares / n - cut * cut AS variance"))
-
-        # Outliers hide a crowd at the cut from the variance, so the share of vectors near the cut implies a second one.
-        # This inverts Pólya's approximation of the normal distribution.
-        window = NEAR_CUT * distance
-        nodes = join_lookup(growing, cuts, ["bucket"]).groupBy("bucket", "space", "tree", "together", "cut", "variance")
-        shares = nodes.agg(F.avg((F.abs(value - F.col("cut")) < window).cast("int")).alias("near"))
-        variance = F.least("variance", F.try_divide(F.lit(window**2), -math.pi / 2 * F.log(1 - F.col("near") ** 2)))
-        chance = self._parting_chance(variance, distance)
-        wide = (variance >= (MIN_SPREAD_MARGINS * self.spill * distance) ** 2) & (chance <= MAX_PARTING_CHANCE)
-        together = F.col("together") * (1 - chance)
-        return materialise(shares.where(wide).select("bucket", "space", "tree", "cut", together.alias("together")))
-
-    def _grow(
-        self, vectors: DataFrame, threshold: float, trees: range, depth: int
-    ) -> tuple[list[DataFrame], list[DataFrame]]:
-        """The members of these trees' leaves, and their splits, both by level."""
-        distance = STEPS * math.sqrt(2 - 2 * threshold)
-        margin = self.spill * distance
-        roots = self._projections(vectors, trees, depth).selectExpr("*", "space ^ tree AS bucket", "1D AS together")
-        growing, finished, levels = materialise(roots), [], []
-        for level in range(depth):
-            value = F.col("projections")[level].cast("long")
-            splits = self._splits(growing, value, distance)
-            if splits.isEmpty():
-                break
-            levels.append(splits)
-            finished.append(join_lookup(growing, splits.select("bucket"), ["bucket"], "left_anti"))
-            sides = F.array(F.when(value <= F.col("cut") + margin, 0), F.when(value > F.col("cut") - margin, 1))
-            parents = join_lookup(growing.drop("together"), splits.drop("space", "tree"), ["bucket"])
-            children = parents.withColumn("side", F.explode(F.array_compact(sides)))
-            growing = materialise(children.withColumn("bucket", F.xxhash64("bucket", "side")).drop("cut", "side"))
-        return [rows.select("node", "bucket") for rows in [*finished, growing]], levels
-
-    def _short_of_recall(self, splits: list[DataFrame], n_trees: int) -> DataFrame:
-        """The `space, missed` of groups whose trees all part a pair too often. A tree without splits parts none."""
-        riskiest = reduce(DataFrame.union, splits).groupBy("space", "tree").agg(F.min("together").alias("together"))
-        missed = F.product(1 - F.col("together")).alias("missed")
-        groups = riskiest.groupBy("space").agg(F.count("*").alias("n"), missed)
-        return materialise(groups.where((F.col("n") == n_trees) & (F.col("missed") > 1 - self.recall)).drop("n"))
-
-    def leaves(self, vectors: DataFrame, threshold: float) -> DataFrame:
-        """The `node, bucket` memberships of stored `node, space, vector` rows in all trees' leaves.
-
-        A tree node that is too tight or too deep to split stays a leaf of any size, and is compared in tiles.
-        """
-        depth = 2 + math.ceil(math.log(max(vectors.count() / self.leaf_rows, 1), 1 / CHILD_SHARE))
-        trees = range(self.n_trees)
-        members, splits = self._grow(vectors, threshold, trees, depth)
-        while splits and not (short := self._short_of_recall(splits, trees.stop)).isEmpty():
-            missed = short.agg(F.max("missed")).first()[0]
-            trees = range(trees.stop, math.floor(trees.stop * math.log(1 - self.recall, missed)) + 1)
-            wanting = join_lookup(vectors, short, ["space"], "left_semi")
-            more_members, more_splits = self._grow(wanting, threshold, trees, depth)
-            members, splits = members + more_members, splits + more_splits
-        return reduce(DataFrame.union, members)
-
-
-def _met_earlier(leaves: pa.Array, leaf: int) -> np.ndarray:
-    """For every two vectors, whether they also share a leaf with a lower number, where their link is counted."""
+def _met_earlier(leaves: pa.Array) -> np.ndarray:
+    """For every two vectors, whether they share one of their leaves with lower numbers, where their link counts."""
     owners, others = pc.list_parent_indices(leaves).to_numpy(), leaves.flatten().to_numpy()
-    owners, others = owners[others < leaf], others[others < leaf]
     distinct, places = np.unique(others, return_inverse=True)
     members = np.zeros((len(distinct), len(leaves)), bool)
     members[places, owners] = True
@@ -172,15 +38,14 @@ def _met_earlier(leaves: pa.Array, leaf: int) -> np.ndarray:
 
 def _link_tile(tile: pa.RecordBatch, threshold: float) -> Iterator[pa.RecordBatch]:
     """For each vector with new links here: how many, and one vector of the set that they join up."""
-    units, blocks = _unit_rows(tile["vector"]), tile["block"].to_numpy()
+    units, blocks = unit_rows(tile["vector"]), tile["block"].to_numpy()
     linked = np.triu(units @ units.T >= threshold, 1)
     if tile["low_block"][0] != tile["high_block"][0]:
         linked &= blocks[:, None] != blocks
-    linked |= linked.T
-    if not len(involved := np.flatnonzero(linked.any(axis=1))):
+    if not len(involved := np.flatnonzero(linked.any(axis=0) | linked.any(axis=1))):
         return
-    tile = tile.take(involved)
-    linked = linked[np.ix_(involved, involved)] & ~_met_earlier(tile["leaves"], tile["bucket"][0].as_py())
+    tile, linked = tile.take(involved), linked[np.ix_(involved, involved)]
+    linked = (linked | linked.T) & ~_met_earlier(tile["lower_leaves"])
     places, lowest = lowest_connected(*np.nonzero(np.triu(linked)))
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
     n_links = np.einsum("ij,j->i", linked[places], copies)
@@ -194,10 +59,12 @@ def _links(vectors: DataFrame, threshold: float, forest: Forest) -> DataFrame:
         for start, stop in zip(bounds, bounds[1:]):
             yield from _link_tile(rows[start:stop].combine_chunks().to_batches()[0], threshold)
 
-    homes = forest.leaves(vectors, threshold).groupBy("node").agg(F.collect_list("bucket").alias("leaves"))
+    homes = forest.leaves(vectors, threshold).groupBy("node").agg(*named(leaves="sort_array(collect_list(bucket))"))
     housed = materialise(vectors.select("node", "copies", "vector").join(homes, "node"))
-    members = housed.withColumn("bucket", F.explode("leaves"))
-    return compare_in_tiles(members, compare, "source bigint, target bigint, n_links bigint", forest.leaf_rows)
+    members = housed.selectExpr("*", "posexplode(leaves) AS (n_lower, bucket)").selectExpr(
+        "bucket", "node", "copies", "vector", "slice(leaves, 1, n_lower) AS lower_leaves"
+    )
+    return compare_in_tiles(members, compare, "source bigint, target bigint, n_links bigint", forest.max_leaf_rows)
 
 
 def _copy_key(group: Column, vector: Column) -> Column:
