@@ -192,7 +192,8 @@ class Forest:
     def leaves(self, vectors: DataFrame, threshold: float) -> DataFrame:
         """The `node, tree, bucket` memberships of stored `node, space, vector` rows in all trees' leaves.
 
-        A tree node that is too tight to split stays a leaf of any size, to be compared in tiles.
+        The vectors of a space must be distinct, since they are sampled by their hashes. A tree node that is too tight
+        to split stays a leaf of any size, to be compared in tiles.
         """
         # Cuts are kept in single precision, and mustn't part vectors that differ only by rounding.
         distance = max(math.sqrt(2 - 2 * threshold), 1e-4)
