@@ -1,24 +1,21 @@
 """Anomalies that touch in space and time, joined into one event."""
 
-import itertools
-
 from pyspark.sql import DataFrame
 
 from cdrwatch.functions.clock import floor_time_sql
-from cdrwatch.functions.sql import list_sql, named, struct_sql
-from cdrwatch.operators.components import connected_components
+from cdrwatch.functions.sql import named
+from cdrwatch.operators.regions import label_regions
 from cdrwatch.schema import SLOT_MS
 from cdrwatch.sources.scratch import materialise
 
-CELL = ["x", "y", "slot"]
-# Half of a cell's 26 neighbours; the other half reach it from their side.
-FORWARD_STEPS = [step for step in itertools.product((-1, 0, 1), repeat=len(CELL)) if step > (0, 0, 0)]
+# With its overlap, a tile holds at most 33 * 33 * 257 cells.
+TILE = {"x": 32, "y": 32, "slot": 256}
 
 
 def hotspots(scored: DataFrame, grid: DataFrame) -> DataFrame:
     """The maximal sets of flagged records linked by steps of at most 1 in grid column, row and 10-minute slot.
 
-    Records are first reduced to cells, so a cell has at most 26 edges however many records it holds.
+    Records are first reduced to cells, so a task's share is bounded however many records a place holds.
     `hotspot_id` is the set's lowest record id.
     """
     parts = materialise(
@@ -35,14 +32,10 @@ def hotspots(scored: DataFrame, grid: DataFrame) -> DataFrame:
         )
         .join(grid.selectExpr("square_id", "bigint(grid_x) AS x", "bigint(grid_y) AS y"), "square_id")
     )
-    cells = parts.groupBy(*CELL).agg(*named(node="min(first_record_id)"))
-    neighbours = [struct_sql(x=f"x + {dx}", y=f"y + {dy}", slot=f"slot + {dt}") for dx, dy, dt in FORWARD_STEPS]
-    probes = cells.selectExpr("node AS source", f"inline(array({list_sql(neighbours)}))")
-    edges = probes.join(cells.withColumnRenamed("node", "target"), CELL)
-    labelled = cells.join(connected_components(edges), "node", "left")
+    cells = parts.groupBy(*TILE).agg(*named(node="min(first_record_id)"))
     return (
-        parts.join(labelled, CELL)
-        .groupBy(*named(hotspot="coalesce(component, node)"))
+        parts.join(label_regions(cells, TILE), list(TILE))
+        .groupBy("region")
         .agg(
             *named(
                 hotspot_id="min(first_record_id)",
@@ -53,5 +46,5 @@ def hotspots(scored: DataFrame, grid: DataFrame) -> DataFrame:
                 max_error="max(max_error)",
             )
         )
-        .drop("hotspot")
+        .drop("region")
     )

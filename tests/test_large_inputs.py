@@ -110,7 +110,7 @@ def test_no_task_is_handed_a_whole_graph(spark, monkeypatch):
     assert not any("SinglePartition" in plan or "InArrow" in plan for plan in plans)
 
 
-def test_hotspots_by_contraction_alone(odd, odd_folder):
+def test_hotspots_by_tiles_and_contraction(odd, odd_folder):
     found = hotspots(odd.scored(), odd.table("grid_squares"))
     assert_same_rows(found, run_sql(review_sql.ANOMALY_HOTSPOTS, odd_folder))
 
