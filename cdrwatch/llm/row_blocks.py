@@ -80,15 +80,25 @@ class RowBlocks:
         return cls(_store(gathered.withColumn("entries", entries), len(mean)), n_rows, height, len(mean))
 
     def scatter(self) -> np.ndarray:
-        """The matrix's transpose times itself, with the long inner dimension split between tasks."""
-        total = np.zeros((self.width, self.width))
+        """The matrix's transpose times itself, with the long inner dimension split between tasks.
+
+        One task adds up all that the others found for a block of the product, and for long vectors that is as much as
+        the rows themselves. So the left factor is laid out as stairs, each of which gives the scatter of its own rows,
+        and those few are then summed entry by entry.
+        """
+        total, shape = np.zeros(self.width**2), (self.height, self.width)
         for _, n_blocks, blocks in self._parts():
-            tall = _block_matrix(blocks, "block_no, 0L", (n_blocks, 1), (self.height, self.width))
+            tall, n_tasks = _block_matrix(blocks, "block_no, 0L", (n_blocks, 1), shape), self._tasks(n_blocks)
+            # MLlib shares a column of blocks among only the square root of its factors' partitions.
+            n_stairs = math.isqrt(min(n_tasks, _java(tall).blocks().getNumPartitions()))
+            position = f"block_no, block_no * {n_stairs} div {n_blocks}"
+            stairs = _block_matrix(blocks, position, (n_blocks, n_stairs), shape)
             # Only the JVM's `multiply` takes the number of splits.
-            product = _java(tall.transpose()).multiply(_java(tall), self._tasks(n_blocks))
-            (block,) = _entries(BlockMatrix(product, *total.shape)).toArrow()["entries"]
-            total += block.values.to_numpy().reshape(total.shape)
-        return total
+            product = _java(stairs.transpose()).multiply(_java(tall), math.ceil(n_tasks / n_stairs))
+            entries = _entries(BlockMatrix(product, self.width, self.width)).select(F.posexplode("entries"))
+            places, sums = (values.to_numpy() for values in entries.groupBy("pos").sum("col").toArrow().columns)
+            total[places] += sums
+        return total.reshape(self.width, self.width)
 
     def times(self, factor: np.ndarray) -> DataFrame:
         """Each row times a small matrix, as `row_no, product`.

@@ -5,6 +5,7 @@ import pytest
 
 from cdrwatch.llm import queries, row_blocks
 from cdrwatch.llm.whitening import identity_error, whiten
+from tests.helpers import session_settings
 from tests.llm.helpers import CLASHING, by_id, stored_rows, table, with_clashes
 
 RNG = np.random.default_rng(3)
@@ -41,13 +42,17 @@ def test_any_blocking_equals_numpy_far_from_the_origin(spark, monkeypatch, block
     assert fit.n_rows == 203 and identity_error(rows, 4) < 1e-9 < identity_error(rows, 4, "embedding")
 
 
-def test_no_task_multiplies_more_than_its_share_of_the_blocks(spark, monkeypatch):
+def test_no_task_multiplies_or_sums_more_than_its_share_of_the_blocks(spark, monkeypatch):
     products, entries = [], row_blocks._entries
     monkeypatch.setattr(row_blocks, "BLOCKS_PER_TASK", 4)
     monkeypatch.setattr(row_blocks, "_entries", lambda product: products.append(product) or entries(product))
-    whiten(vectors(spark, RNG.normal(size=(200, 3))), block_entries=6)
+    # As with blocks of full size, each file is a partition.
+    with session_settings(spark, {"spark.sql.files.openCostInBytes": 2**30}):
+        whiten(vectors(spark, RNG.normal(size=(200, 3))), block_entries=6)
     for product in products:
         assert product._java_matrix_wrapper._java_model.blocks().toDebugString().count("(25) MapPartitionsRDD") >= 1
+    summing_tasks = entries(products[0]).selectExpr("spark_partition_id()").collect()
+    assert len(set(summing_tasks)) == len(summing_tasks) == 5
 
 
 def test_odd_rows_get_null_and_take_no_part(spark):
