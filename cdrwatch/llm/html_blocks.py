@@ -1,4 +1,4 @@
-"""Cutting HTML into a flat list of text blocks, in one pass that no broken markup can stop or slow down."""
+"""Cutting HTML into a flat list of text blocks, in linear passes that no broken markup can stop or slow down."""
 
 import re
 from collections import Counter
@@ -49,8 +49,8 @@ _UNSPACED_WORD = re.compile(r"[฀-๿぀-ヿ㐀-鿿]{2}")
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
-def _context_inside(outer: int, name: str, attributes: str) -> int:
-    """The flags that hold inside an element, given those around it."""
+def _context_inside(outer: int, name: str, attributes: str, is_wrapper: bool) -> int:
+    """The flags that hold inside an element, given those around it. Only its tag or role makes a wrapper furniture."""
     values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
     if name in UNSHOWN or "hidden" in values or _INVISIBLE_STYLE.search(values.get("style", "")):
         return outer if name in ("html", "body") else outer | HIDDEN
@@ -62,7 +62,8 @@ def _context_inside(outer: int, name: str, attributes: str) -> int:
         return outer | HEADING
     names = " ".join([name, *(values.get(key, "") for key in ("role", "class", "id", "itemprop"))])
     words = set(re.findall("[a-z]+", _DESCRIPTION.sub("", names)))
-    if words & FURNITURE_WORDS or ("header" in words and not outer & (MAIN | ARTICLE)):
+    telling = {name, values.get("role")} if is_wrapper else words
+    if telling & FURNITURE_WORDS or ("header" in telling and not outer & (MAIN | ARTICLE)):
         return outer | FURNITURE
     if name == "form":
         return outer | FORM
@@ -82,10 +83,23 @@ class BlockCutter:
 
         Any tag that isn't inline ends a block, and so do two line breaks in a row. `mark` is 2 in an element
         that calls itself an article, 1 in one that calls itself the main content, and else 0.
+
+        An element that holds an `<h1>` and most of the page's unlinked text wraps the page, whatever a class such as
+        `sidebar-left` or `comments-open` suggests. If no text outside furniture is marked, the page is cut again in
+        that knowledge.
         """
+        blocks = self._read(html, set())
+        wrappers = {number for number, n_chars in self._titled_furniture if 2 * n_chars > self._n_chars}
+        if wrappers and not any(mark and not furniture for *_, furniture, _, mark in blocks):
+            return self._read(html, wrappers)
+        return blocks
+
+    def _read(self, html: str, wrappers: set[int]) -> list[tuple]:
+        """One pass over the page. `wrappers` are numbers of elements, in the order in which they open."""
         self._blocks, self._runs, self._after_break = [], [], False
         self._open, self._n_open = [("", 0, "")], Counter()
-        at = 0
+        self._wrappers, self._titled_furniture = wrappers, []
+        at = self._n_elements = self._n_titles = self._n_chars = 0
         while markup := _MARKUP.search(html, at):
             self._text(html[at : markup.start()])
             at, (is_end, name, attributes) = markup.end(), markup.groups()
@@ -101,6 +115,8 @@ class BlockCutter:
                 self._start(name, attributes, is_empty)
         self._text(html[at:])
         self._end_block()
+        while len(self._open) > 1:
+            self._close(self._open[-1][0])
         return self._blocks
 
     def _text(self, text: str) -> None:
@@ -108,6 +124,8 @@ class BlockCutter:
         if text and not context & HIDDEN:
             self._runs.append((unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text, context))
             self._after_break &= text.isspace()
+            if not context & LINK:
+                self._n_chars += len(text.strip())
 
     def _start(self, name: str, attributes: str, is_empty: bool) -> None:
         if name == "br":
@@ -123,10 +141,13 @@ class BlockCutter:
                 self._close(self._open[-1][2])
             self._end_block()
         if not is_empty:
-            _, outer, container = self._open[-1]
-            context = self._context_inside(outer, name, attributes)
-            self._open.append((name, context, container if name in INLINE else name))
+            outer, container = self._open[-1][1:3]
+            context = self._context_inside(outer, name, attributes, self._n_elements in self._wrappers)
+            counts_before = self._n_elements, self._n_titles, self._n_chars
+            self._open.append((name, context, container if name in INLINE else name, counts_before))
             self._n_open[name] += 1
+            self._n_elements += 1
+            self._n_titles += name == "h1"
 
     def _end(self, name: str) -> None:
         self._close(name)
@@ -137,8 +158,10 @@ class BlockCutter:
         """Close the innermost open element of that name, if there is one, and all that were left open inside it."""
         closed = None
         while self._n_open[name] and closed != name:
-            closed = self._open.pop()[0]
+            closed, context, _, (number, n_titles, n_chars) = self._open.pop()
             self._n_open[closed] -= 1
+            if context & FURNITURE and self._n_titles > n_titles:
+                self._titled_furniture.append((number, self._n_chars - n_chars))
 
     def _end_block(self) -> None:
         runs, self._runs = self._runs, []

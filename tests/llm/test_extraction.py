@@ -27,6 +27,9 @@ LAYOUTS = {
     "tables": f"<table><tr><td>{MENU}<td>{STORY}<td>{MENU}<tr><td>Written by us in 2020</table>",
     "inside a form": f"<form><nav>{MENU}</nav><div id=content>{STORY}</div><footer>{NOISE}</footer></form>",
     "form inside": f"<article>{STORY}<form><p>{NOISE}</p><button>Send</button></form>{MENU}</article>",
+    "wrapped": f"""<div class="layout sidebar-left"><nav>{MENU}</nav><article class="post comments-open">{STORY}
+                   </article><div class="sidebar"><h1>About</h1><p>{NOISE}""",
+    "long comments": f"<article>{STORY}</article><div id=comments><h1>Replies</h1>{f'<p>{NOISE}' * 9}</div>",
 }
 
 
@@ -96,6 +99,26 @@ def test_word_counts_and_link_densities():
     assert [block[1:3] for block in blocks] == [(2, 4 / 9), (2, 0), (5, 0)]
 
 
+@pytest.mark.parametrize(
+    ("html", "is_furniture"),
+    [
+        (f"<div class=menu-closed>{STORY}</div>", False),
+        (f"<div class=menu-closed><p>{FIRST}</div>", True),
+        (f"<aside>{STORY}</aside>", True),
+        (f"<div role=dialog>{STORY}</div>", True),
+    ],
+    ids=["class with a title", "class without one", "tag", "role"],
+)
+def test_only_a_class_around_the_title_and_most_text_is_overruled(html, is_furniture):
+    assert {furniture for *_, furniture, _, _ in BlockCutter().cut(html)} == {is_furniture}
+
+
+def test_nested_wrappers_take_linear_time():
+    start = time.process_time()
+    assert len(BlockCutter().cut("<div class=nav><h1>x" * 30_000)) == 30_000
+    assert time.process_time() - start < 5
+
+
 @pytest.mark.parametrize("piece", ["<", "<a ", '<a b="', "<!--", "<div>", "<b></i>", "<li><b>", "&#", "<p><i>x"])
 def test_hostile_markup_takes_linear_time(piece):
     start = time.process_time()
