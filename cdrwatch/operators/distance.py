@@ -108,6 +108,14 @@ class DistanceModel:
         return Files(spark).exists(f"{folder}/{MODEL_FILE}")
 
 
+def _centres_of(models: Mapping[int, DistanceModel]) -> dict[int, Centres]:
+    return {
+        number: Centres(model.centres, model.cluster_nos, model.threshold)
+        for number, model in models.items()
+        if len(model.centres)
+    }
+
+
 def score_by_model(points: DataFrame, models: Mapping[int, DistanceModel], model_no: str = "model_no") -> DataFrame:
     """Score each row with the model that its `model_no` names, without a shuffle.
 
@@ -115,19 +123,14 @@ def score_by_model(points: DataFrame, models: Mapping[int, DistanceModel], model
     `is_anomaly`, which needs an error strictly above it. A row without a model, with a null coordinate or with an array
     of the wrong length gets nulls and isn't flagged. All models must share their features and scaling.
     """
-    centres = {
-        number: Centres(model.centres, model.cluster_nos, model.threshold)
-        for number, model in models.items()
-        if len(model.centres)
-    }
-    if centres:
+    if centres := _centres_of(models):
         coordinates = next(iter(models.values())).coordinates
         if tuple(coordinates) == POINT and (shortlists := Shortlists.build(centres)):
             scored = shortlists.score(points, model_no)
         elif neighbourhoods := Neighbourhoods.build(centres):
             scored = neighbourhoods.score(points, coordinates, model_no)
         else:
-            scored = _score_against_all_centres(points, coordinates, centres, model_no)
+            scored = assign_by_products(points, models, model_no)
     else:
         scored = points.selectExpr("*", "int(NULL) AS cluster_no", "double(NULL) AS error", "double(NULL) AS threshold")
     return scored.withColumn("is_anomaly", F.expr("coalesce(error > threshold, false)"))
@@ -140,10 +143,12 @@ def with_verdicts(points: DataFrame, models: Mapping[object, DistanceModel]) ->
     return points
 
 
-def _score_against_all_centres(
-    points: DataFrame, coordinates: Sequence[str], models: Mapping[int, Centres], model_no: str
-) -> DataFrame:
-    """Compare Arrow batches with every centre by matrix products, which suit very long points and very many centres."""
+def assign_by_products(points: DataFrame, models: Mapping[int, DistanceModel], model_no: str = "model_no") -> DataFrame:
+    """Add `cluster_no`, `error` and `threshold` by comparing Arrow batches with every centre in matrix products.
+
+    Nothing is prepared or broadcast, which suits centres that serve one pass only, and very long or very many ones.
+    """
+    coordinates, centres = next(iter(models.values())).coordinates, _centres_of(models)
 
     @F.arrow_udf("cluster_no int, error double, threshold double")
     def verdict(model_nos: pa.Array, vectors: pa.Array) -> pa.Array:
@@ -151,8 +156,8 @@ def _score_against_all_centres(
         positions = vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(coordinates))
         cluster_nos = np.zeros(len(positions), dtype=np.int32)
         errors, thresholds = np.full((2, len(positions)), np.nan)
-        for number in models.keys() & set(np.unique(numbers)):
-            model, rows = models[number], numbers == number
+        for number in centres.keys() & set(np.unique(numbers)):
+            model, rows = centres[number], numbers == number
             chosen, errors[rows] = nearest(positions[rows], model.positions)
             cluster_nos[rows], thresholds[rows] = model.cluster_nos[chosen], model.threshold
         columns = [pa.array(column, mask=np.isnan(errors)) for column in (cluster_nos, errors, thresholds)]

@@ -19,7 +19,7 @@ from cdrwatch.functions.draws import draw_uniform
 from cdrwatch.functions.numbers import is_finite_sql, log_bin
 from cdrwatch.functions.sql import list_sql, named
 from cdrwatch.kernels.centres import weighted_kmeans
-from cdrwatch.operators.distance import DistanceModel
+from cdrwatch.operators.distance import DistanceModel, assign_by_products
 from cdrwatch.operators.features import elements_sql, feature_array, feature_widths
 from cdrwatch.operators.lloyd import Fit, measure, settle
 from cdrwatch.operators.partitions import for_iteration
@@ -113,11 +113,11 @@ def _candidate_summary(points: DataFrame, at_mean: DistanceModel, k: int, seed:
     with cached(points.groupBy(*model.features).count()) as distinct:
         for number in range(CANDIDATE_ROUNDS):
             luck = draw_uniform(list_sql(model.features), seed, f"candidates {number}")
-            runners = model.score(distinct).where("error > 0")
+            runners = assign_by_products(distinct, {0: model}, "0").where("error > 0")
             timed = runners.select(-F.log1p(-luck) / F.expr("count * error"), feature_array(model.coordinates))
             winners = timed.toDF("time", "position").orderBy("time").take(CANDIDATES_PER_CENTRE * k)
             model = model.with_centres([*model.centres.tolist(), *(row.position for row in winners)])
-    fit = measure(points, model)
+    fit = measure(points, model, assign_by_products)
     cells = zip(fit.moved().centres.tolist(), fit.sizes.tolist(), fit.costs.tolist())
     rows = [(0, position, size, cost / size) for position, size, cost in cells if size]
     return local_rows(points.sparkSession, rows, "model_no int, position array<double>, weight double, variance double")
@@ -171,7 +171,10 @@ def _fit_any_features(
         summary = _candidate_summary(spread_out, at_mean, k, seed)
         start = _cluster_summaries(summary, lambda _: k, max_iterations, restarts, seed)[0]
         models = {0: at_mean.with_centres(start.centres)}
-        return settle(spread_out, models, max_iterations - start.iterations, {0: TIGHT_ROWS_TOLERANCE})
+        iterations_left = max_iterations - start.iterations
+        settled = settle(spread_out, models, iterations_left, {0: TIGHT_ROWS_TOLERANCE}, assign_by_products)[0]
+        # The threshold comes from the search that will score with it, so rounding can't flag a training row.
+        return {0: measure(spread_out, settled.model)}
 
 
 def fit_kmeans(

@@ -3,7 +3,7 @@
 An iteration is one pass that shuffles and collects a single row per centre.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -23,6 +23,8 @@ from cdrwatch.sources.scratch import cached
 # A move that saves less than this share of the cost is only the noise of adding doubles in another order.
 MOTIONLESS = 1e-24
 
+Assign = Callable[[DataFrame, Mapping[int, DistanceModel], str], DataFrame]
+
 
 @dataclass(frozen=True, eq=False)
 class Fit:
@@ -91,9 +93,9 @@ def _summarise(scored: DataFrame, models: Mapping[int, DistanceModel], model_no:
     return fits
 
 
-def measure(points: DataFrame, model: DistanceModel) -> Fit:
+def measure(points: DataFrame, model: DistanceModel, assign: Assign = score_by_model) -> Fit:
     """Assign all points to the model's centres, without moving them."""
-    return _summarise(model.score(points), {0: model}, "0")[0]
+    return _summarise(assign(points, {0: model}, "0"), {0: model}, "0")[0]
 
 
 def measure_exported(points: DataFrame, folder: str) -> Fit:
@@ -112,7 +114,11 @@ def measure_exported(points: DataFrame, folder: str) -> Fit:
 
 
 def settle(
-    points: DataFrame, models: Mapping[int, DistanceModel], max_iterations: int, tolerances: Mapping[int, float]
+    points: DataFrame,
+    models: Mapping[int, DistanceModel],
+    max_iterations: int,
+    tolerances: Mapping[int, float],
+    assign: Assign = score_by_model,
 ) -> dict[int, Fit]:
     """Iterate several models at once, each on the points with its `model_no`, until each has settled.
 
@@ -123,7 +129,7 @@ def settle(
         if not models:
             break
         own_points = points.where(f"model_no IN ({list_sql(models)})") if fits else points
-        latest = _summarise(score_by_model(own_points, models), models, "model_no")
+        latest = _summarise(assign(own_points, models, "model_no"), models, "model_no")
         fits.update(latest)
         models = {no: fit.moved() for no, fit in latest.items() if not fit.has_settled(tolerances.get(no, MOTIONLESS))}
     return fits

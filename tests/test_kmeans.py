@@ -8,6 +8,7 @@ from pyspark.ml.clustering import KMeansModel
 from cdrwatch.jobs import promotion, training
 from cdrwatch.operators import districts, kmeans, lloyd
 from cdrwatch.operators.distance import DistanceModel
+from cdrwatch.operators.neighbourhoods import Neighbourhoods
 from cdrwatch.plans import clustering, clustering_sql, live, steps
 from cdrwatch.plans.inputs import Inputs
 from cdrwatch.schema import CHANNELS, POINT
@@ -285,3 +286,16 @@ def test_mllib_loads_exported_models(spark, odd, tmp_path):
         assert rows.n_assigned.sum() == rows.n_records.max() == len(points)
         assert set(rows.threshold) == {stored.threshold}
         assert rows.wssse.unique() == pytest.approx([brute_force_nearest(points, stored.centres)[1].sum()])
+
+
+def test_a_fit_on_other_features_prepares_one_search_and_flags_none_of_its_rows(spark, monkeypatch):
+    searches, build = [], Neighbourhoods.build
+    monkeypatch.setattr(Neighbourhoods, "build", lambda models: searches.append(models) or build(models))
+    values = np.random.default_rng(11).lognormal(size=(400, 3))
+    points = local_rows(spark, values.tolist(), "a double, b double, c double")
+    fit = kmeans.fit_kmeans(points, 6, points.columns)
+    assert len(searches) == 1
+
+    chosen, errors = brute_force_nearest(values, fit.model.centres)
+    assert fit.sizes.tolist() == np.bincount(chosen).tolist() and fit.cost == pytest.approx(errors.sum())
+    assert fit.has_settled(kmeans.TIGHT_ROWS_TOLERANCE) and fit.detector().score(points).where("is_anomaly").isEmpty()
