@@ -1,7 +1,7 @@
 """Tables that follow the live topic, in which a message counts however late it comes.
 
-That rules out watermarks. Where keys are few (squares, hours of arrival), Spark's state store holds
-the running values. Where they keep growing with traffic, each batch is summed up and merged into the
+That rules out watermarks. Where keys are few (hours of arrival), Spark's state store holds the
+running values. Where they grow with traffic or the network, each batch is summed up and merged into the
 partitions of the table that it touches, so old periods cost nothing until a late message returns to them.
 """
 
@@ -20,6 +20,7 @@ from cdrwatch.sources.files import Files
 from cdrwatch.sources.lines import parse_messages
 from cdrwatch.sources.scratch import cached
 from cdrwatch.sources.table import Combine, Table
+from cdrwatch.streaming.identity import each_identified_batch
 from cdrwatch.streaming.runs import Run
 from cdrwatch.streaming.scoring import message_points
 
@@ -53,7 +54,7 @@ def incidents_table(spark: SparkSession, path: str) -> Table:
 
 def status_table(spark: SparkSession, path: str) -> Table:
     latest = ("message_id", "time_ms", "error", "is_anomaly")
-    schema = ddl("square_id", *latest, "n_messages", "n_flagged", "last_flagged_ms", "bucket")
+    schema = ddl("square_id", *latest, "n_messages", "n_flagged", "last_flagged_ms", "batch_id", "bucket")
     return Table(spark, path, schema, ("bucket",))
 
 
@@ -164,31 +165,37 @@ def incidents(messages: DataFrame, model: DistanceModel, table_path: str, run: R
     return [run.each_batch("incidents", _flagged(messages, model), merge)]
 
 
+def _status_of_squares(states: DataFrame) -> DataFrame:
+    """One state for each square out of several, in whatever order and grouping they are put together."""
+    measures = {"latest": "max", "n_messages": "sum", "n_flagged": "sum", "last_flagged_ms": "max"}
+    ranked = states.selectExpr("*", "struct(time_ms, message_id, error, is_anomaly) AS latest")
+    return _totals(ranked, ("square_id", "bucket"), measures).selectExpr("* EXCEPT (latest)", "latest.*")
+
+
 def square_status(
     messages: DataFrame, model: DistanceModel, table_path: str, run: Run, buckets: int = SQUARE_BUCKETS
 ) -> list[StreamingQuery]:
     """Keep each square's latest message by record time, then id, with its running counts.
 
-    A batch rewrites the `buckets` of squares that it touches. A table keeps the number that it began with.
+    The table is the job's only state. A batch rewrites the `buckets` of squares that it touches, and a table keeps
+    the number that it began with. Lines of text files get the ids of `streaming.identity`.
     """
     table = status_table(messages.sparkSession, table_path)
     run.claim(table.spark, square_status=[table_path])
     buckets = int(Files(table.spark).pin_text(f"{table_path}/_buckets", str(buckets)))
-    status = (
-        model.score(message_points(messages))
-        .groupBy("square_id")
-        .agg(
-            *named(
-                latest="max(struct(time_ms, message_id, error, is_anomaly))",
-                n_messages="count(*)",
-                n_flagged="count_if(is_anomaly)",
-                last_flagged_ms="max(IF(is_anomaly, time_ms, NULL))",
-            )
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        states = model.score(message_points(batch)).selectExpr(
+            "*",
+            "1L AS n_messages",
+            "bigint(is_anomaly) AS n_flagged",
+            "IF(is_anomaly, time_ms, NULL) AS last_flagged_ms",
+            f"int(pmod(xxhash64(square_id), {buckets})) AS bucket",
         )
-        .selectExpr("*", "latest.*", f"int(pmod(xxhash64(square_id), {buckets})) AS bucket")
-        .drop("latest")
-    )
-    return [run.each_batch("square_status", status, lambda changed, _: table.upsert(changed, ["square_id"]), "update")]
+        changes = _status_of_squares(states)
+        table.merge_batch(changes, batch_id, lambda stored, new: _status_of_squares(stored.unionByName(new)))
+
+    return [each_identified_batch(run, "square_status", messages, merge)]
 
 
 def feed_health(messages: DataFrame, table_path: str, run: Run) -> list[StreamingQuery]:

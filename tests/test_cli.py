@@ -78,9 +78,13 @@ def test_set_threshold(spark, model, tmp_path):
     assert (old.threshold, new.threshold, new.centres.tolist()) == (2_500, 12.5, old.centres.tolist())
 
 
-def test_a_job_that_needs_ids_on_the_stream_refuses_text_files(days, model, tmp_path, once):
-    with pytest.raises(SystemExit, match="needs message ids"):
-        run("square-status", days, model, tmp_path / "table", *once)
+def test_square_status_on_text_files_prefers_the_later_line_and_ignores_an_older_one(spark, model, tmp_path, once):
+    (inbox := tmp_path / "inbox").mkdir()
+    for name, visits in {"z.txt": [(1, 50), (1, 50), (2, 50), (3, 50)], "a.txt": [(2, 40), (3, 50)]}.items():
+        (inbox / name).write_text("".join(f"{square}\t{time_ms}\t28\t1\t\t\t\t\n" for square, time_ms in visits))
+        run("square-status", inbox, model, tmp_path / "table", *once)
+    status = spark.read.parquet(f"{tmp_path}/table").select("square_id", "message_id", "time_ms", "n_messages")
+    assert sorted(status.collect()) == [(1, 2, 50, 2), (2, 3, 50, 2), (3, 2**32 + 2, 50, 2)]
 
 
 def test_train_forest_and_score_with_it(spark, days, odd_folder, tmp_path, once, capsys):
