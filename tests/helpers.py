@@ -1,6 +1,7 @@
 """Comparing DataFrames with DuckDB, and building small tables."""
 
 import os
+import time
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -44,6 +45,20 @@ def session_settings(spark, settings: dict):
             spark.conf.set(key, value)
 
 
+def shuffles_on_disk(spark) -> set[int]:
+    """The numbers of the shuffles whose files a local session still holds."""
+    blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().getAllBlocks().mkString(" ")
+    return {int(name.split("_")[1]) for name in blocks.split() if name.startswith("shuffle_")}
+
+
+def eventually(condition, seconds: float = 20) -> bool:
+    """Whether something that Spark does in the background comes about."""
+    deadline = time.monotonic() + seconds
+    while not (is_met := condition()) and time.monotonic() < deadline:
+        time.sleep(0.1)
+    return is_met
+
+
 def arrow_table(name: str, rows: list[tuple]) -> pa.Table:
     """Rows with the schema of the stored table of that name."""
     schema = pa.schema((column, ARROW_TYPES[kind]) for column, kind in map(str.split, SCHEMAS[name].split(",")))
