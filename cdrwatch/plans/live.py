@@ -157,7 +157,7 @@ def stream_square_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each square's latest live message and running counts, for the live map."""
     inputs, out = Inputs(spark, data_dir), Outputs(spark)
     finish(monitoring.square_status(inputs.stream("cdr_messages"), inputs.model, out.table, out.run))
-    return monitoring.status_table(spark, out.table).read().drop("bucket")
+    return monitoring.status_table(spark, out.table).read().drop("batch_id", "bucket")
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
