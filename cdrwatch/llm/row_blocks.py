@@ -60,6 +60,11 @@ def _entries(product: BlockMatrix) -> DataFrame:
     return plain.selectExpr("row", "col", "matrix.numRows AS n_rows", "matrix.values AS entries")
 
 
+def _release(product: BlockMatrix) -> None:
+    """Free the shuffled factors of a product that has been read. Spark would keep them until the driver's next GC."""
+    _java(product).blocks().cleanShuffleDependencies(False)
+
+
 @dataclass(frozen=True)
 class RowBlocks:
     """`n_rows` centred rows of `width` numbers, in blocks of `height` consecutive rows."""
@@ -94,10 +99,12 @@ class RowBlocks:
             position = f"block_no, block_no * {n_stairs} div {n_blocks}"
             stairs = _block_matrix(blocks, position, (n_blocks, n_stairs), shape)
             # Only the JVM's `multiply` takes the number of splits.
-            product = _java(stairs.transpose()).multiply(_java(tall), math.ceil(n_tasks / n_stairs))
-            entries = _entries(BlockMatrix(product, self.width, self.width)).select(F.posexplode("entries"))
-            places, sums = (values.to_numpy() for values in entries.groupBy("pos").sum("col").toArrow().columns)
+            stacked = _java(stairs.transpose()).multiply(_java(tall), math.ceil(n_tasks / n_stairs))
+            product = BlockMatrix(stacked, self.width, self.width)
+            summed = _entries(product).select(F.posexplode("entries")).groupBy("pos").sum("col")
+            places, sums = (values.to_numpy() for values in summed.toArrow().columns)
             total[places] += sums
+            _release(product)
         return total.reshape(self.width, self.width)
 
     def times(self, factor: np.ndarray) -> DataFrame:
@@ -116,11 +123,13 @@ class RowBlocks:
             diagonal = _block_matrix(copies.repartition(self._tasks(n_blocks)), "no, no", (side, side), factor.shape)
             position = f"block_no div {side}, block_no % {side}"
             folded = _block_matrix(blocks, position, (side, side), (self.height, self.width))
-            rows = _entries(folded.multiply(diagonal)).selectExpr(
+            product = folded.multiply(diagonal)
+            rows = _entries(product).selectExpr(
                 f"({first}L + row * {side} + col) * {self.height} AS first_row_no",
                 f"posexplode(transform(sequence(0, n_rows - 1), r -> {row})) AS (place, product)",
             )
             rows.selectExpr("first_row_no + place AS row_no", "product").write.parquet(path, "append")
+            _release(product)
         return spark.read.schema("row_no bigint, product array<double>").parquet(path)
 
     def _parts(self) -> Iterator[tuple[int, int, DataFrame]]:

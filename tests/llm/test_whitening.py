@@ -5,7 +5,7 @@ import pytest
 
 from cdrwatch.llm import queries, row_blocks
 from cdrwatch.llm.whitening import identity_error, whiten
-from tests.helpers import session_settings
+from tests.helpers import eventually, session_settings, shuffles_on_disk
 from tests.llm.helpers import CLASHING, by_id, stored_rows, table, with_clashes
 
 RNG = np.random.default_rng(3)
@@ -55,6 +55,15 @@ def test_no_task_multiplies_or_sums_more_than_its_share_of_the_blocks(spark, mon
     assert len(set(summing_tasks)) == len(summing_tasks) == 5
 
 
+def test_a_stored_product_leaves_no_shuffle_behind(spark):
+    values, factor = RNG.normal(size=(20, 3)), RNG.normal(size=(3, 2))
+    blocks = row_blocks.RowBlocks.centred(vectors(spark, values).toDF("row_no", "vector"), 20, np.zeros(3), 6)
+    held_before = shuffles_on_disk(spark)
+    product = blocks.times(factor)
+    assert eventually(lambda: shuffles_on_disk(spark) <= held_before)
+    np.testing.assert_allclose([row.product for row in sorted(product.collect())], values @ factor, atol=1e-12)
+
+
 def test_odd_rows_get_null_and_take_no_part(spark):
     values = RNG.normal(size=(20, 3))
     odd = [None, [], [1.0, None, 2.0], [np.nan, 0.0, 0.0], [np.inf, 0.0, 0.0], [1e300, 0.0, 0.0], [1.0, 2.0]]
