@@ -4,9 +4,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark import SparkConf
 
 from cdrwatch.cli import main
-from cdrwatch.operators import joins, trees
+from cdrwatch.operators import bundles, joins, trees
 from cdrwatch.operators.numbering import with_total_before
 from cdrwatch.operators.proximity import proximity_outliers
 from cdrwatch.operators.trees import NodeForest
@@ -102,6 +103,47 @@ def test_a_forest_too_large_to_broadcast_is_walked_by_salted_joins(spark, odd, r
     np.testing.assert_array_equal(np.stack(leaves), ends)
 
 
+@pytest.fixture
+def bundled(monkeypatch):
+    """Every forest is too large to broadcast, and no tree is too large to pack."""
+    monkeypatch.setattr(NodeForest, "fits_in_memory", False)
+    monkeypatch.setattr(bundles, "BUNDLE_NODES", 1_500)
+    monkeypatch.setattr(bundles, "TASK_NODES", 3_000)
+    monkeypatch.setattr(bundles, "BLOCK_VALUES", 2_000)
+
+
+def test_a_large_forest_scores_in_one_pass_whatever_its_depth(spark, odd, records, bundled, monkeypatch):
+    joined = []
+
+    def recording(rows, lookup, keys, *args, **options):
+        joined.append(keys)
+        return joins.join_lookup(rows, lookup, keys, *args, **options)
+
+    monkeypatch.setattr(trees, "join_lookup", recording)
+    nodes = random_nodes(records, 6, 9)
+    forest, (_, votes) = NodeForest(local_rows(spark, nodes, SCHEMAS["forest_nodes"])), plain_ends(nodes, records)
+    assert forest.score(odd.points()).orderBy("record_id").toPandas().votes_0.tolist() == list((votes == 0).sum(axis=1))
+    assert joined == [["_point"]]
+    assert forest.score(odd.points().limit(0)).collect() == []
+
+
+def test_bundles_take_odd_points_and_splits_as_the_jvm_does(spark, request):
+    splits = [(no, 1, "x", at, 1) for no, at in enumerate([0.0, np.inf, -np.inf, np.nan])]
+    leaves = [(no, child, None, None, child - 2) for no in range(4) for child in (2, 3)]
+    nodes = local_rows(spark, [*splits, *leaves, (7, 2, None, None, 0)], SCHEMAS["forest_nodes"])
+    points = local_rows(spark, enumerate([-0.0, 0.0, 1e-300, 1e-300, None, np.inf, -np.inf]), "id int, x double")
+    in_the_jvm = sorted(NodeForest(nodes).score(points).collect())
+    request.getfixturevalue("bundled")
+    assert sorted(NodeForest(nodes).score(points).collect()) == in_the_jvm
+
+
+@pytest.mark.parametrize(("heap", "fits"), [("750m", False), ("750", False), ("1G", False), ("4gb", True)])
+def test_a_forest_is_broadcast_only_if_the_heap_has_room_for_it(spark, monkeypatch, heap, fits):
+    monkeypatch.setattr(spark.sparkContext, "getConf", lambda: SparkConf(False).set("spark.driver.memory", heap))
+    nodes = spark.range(1_900_000).selectExpr("int(id % 50) AS tree_no", "id div 50 + 1 AS node_no", "'x' AS feature")
+    assert NodeForest(nodes).fits_in_memory == fits
+
+
 def test_odd_points_and_splits(spark):
     splits = [(no, 1, "x", at, 1) for no, at in enumerate([0.0, np.inf, -np.inf, np.nan])]
     leaves = [(no, child, None, None, child - 2) for no in range(4) for child in (2, 3)]
