@@ -7,6 +7,8 @@ import pytest
 from pyspark import SparkConf
 
 from cdrwatch.cli import main
+from cdrwatch.ml.forest import ForestDetector
+from cdrwatch.ml.validation import holdout_check
 from cdrwatch.operators import bundles, joins, trees
 from cdrwatch.operators.numbering import with_total_before
 from cdrwatch.operators.proximity import proximity_outliers
@@ -144,6 +146,15 @@ def test_a_forest_is_broadcast_only_if_the_heap_has_room_for_it(spark, monkeypat
     assert NodeForest(nodes).fits_in_memory == fits
 
 
+def test_a_holdout_check_scores_alike_with_a_large_forest_and_joins_no_levels(spark, monkeypatch):
+    rows = spark.range(600).selectExpr("id AS record_id", "double(id % 29) AS x", "double(id % 29 div 3 + id % 4) AS y")
+    detector, periods = ForestDetector(["x", "y"], numTrees=3), (rows.where("id < 400"), rows.where("id >= 400"))
+    in_the_jvm = holdout_check(detector, *periods)
+    monkeypatch.setattr(NodeForest, "fits_in_memory", False)
+    monkeypatch.delattr(NodeForest, "_walk_by_levels")
+    assert_same_rows(holdout_check(detector, *periods), in_the_jvm)
+
+
 def test_odd_points_and_splits(spark):
     splits = [(no, 1, "x", at, 1) for no, at in enumerate([0.0, np.inf, -np.inf, np.nan])]
     leaves = [(no, child, None, None, child - 2) for no in range(4) for child in (2, 3)]
