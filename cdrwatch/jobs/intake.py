Pass over fewer rows in merge_corrected_files

Symptom: Merging daily files into the archive kept and went over the same rows several times, although few of them can be replaced.
Evidence: On 3.0 million records and 0.9 million lines, the whole archive was cached to fill an empty table, valid lines were cached twice, and 797,684 keys were stored, counted and joined where only 27,583 had several sources.
Fix: Do merge work only where sources can compete: write the archive straight into a new table, reuse the parsed lines' cache, and look up only groups with several sources.
Effect: at 1 GB of input CPU 557 -> 463 s, shuffle 0.67 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 9.52 -> 3.82 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 2273 -> 2002 s, shuffle 3.97 -> 3.57 GB, spill 5.18 -> 2.22 GB, read 55.27 -> 26.40 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 805 -> 738 MB; with hot keys, at 1 GB of input CPU 594 -> 504 s, shuffle 0.66 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 9.47 -> 3.83 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -92,10 +92,14 @@ def store_archive(records: DataFrame, table_path: str) -> None:
     files, marker = Files(spark), f"{table_path}/_archive_stored"
     if not files.exists(marker):
         rows = usable_records(records).selectExpr("string(NULL) AS file_name", "record_id AS origin_id", *FIELDS)
-        merged_table(spark, table_path).merge(
-            rows.withColumn("utc_date", utc_date()),
-            lambda stored, new: keep_newest_source(stored.where("file_name IS NOT NULL").unionByName(new)),
-        )
+        table, dated = merged_table(spark, table_path), rows.withColumn("utc_date", utc_date())
+        if table.has_partitions():
+            table.merge(
+                dated, lambda stored, new: keep_newest_source(stored.where("file_name IS NOT NULL").unionByName(new))
+            )
+        else:
+            # Nothing can be newer than the archive yet, so it is written as it is read.
+            table.replace_partitions(dated)
         files.write_text(marker, "")
 
 
@@ -109,5 +113,9 @@ def merge_files(lines: DataFrame, table_path: str, rejects_path: str) -> DataFra
     with accepted_lines(fill_missing(parse_lines(lines)), FIELDS, rejects_path) as valid:
         incoming = valid.withColumnRenamed("line_id", "origin_id").withColumn("utc_date", utc_date())
         from_other_source = F.isnull("file_name") | ~F.col("file_name").isin(file_names(valid))
-        table.merge(incoming, lambda stored, new: keep_newest_source(stored.where(from_other_source).unionByName(new)))
+        table.merge(
+            incoming,
+            lambda stored, new: keep_newest_source(stored.where(from_other_source).unionByName(new)),
+            from_cache=True,
+        )
     return table.read().selectExpr("coalesce(file_name, 'archive') AS origin", "origin_id", *FIELDS)

@@ -41,10 +41,18 @@ def drop_repeats(records: DataFrame, key: str = "record_id") -> DataFrame:
 
 
 def keep_newest_source(rows: DataFrame) -> DataFrame:
-    """Of each (square, time, country), keep the rows with the greatest `file_name`; null is the oldest."""
-    newest = rows.where("file_name IS NOT NULL").groupBy(*IDENTITY).agg(*named(_newest="max(file_name)"))
-    joined = join_lookup(rows, materialise(newest), IDENTITY, "left")
-    return joined.where("file_name <=> _newest").select(*rows.columns)
+    """Of each (square, time, country), keep the rows with the greatest `file_name`; null is the oldest.
+
+    Only groups with several sources can lose rows, so only those are stored and looked up.
+    A file's row with a null among the three belongs to no group and is dropped.
+    """
+    keyed = rows.where(f"file_name IS NULL OR ({' AND '.join(f'{name} IS NOT NULL' for name in IDENTITY)})")
+    sources = keyed.groupBy(*IDENTITY).agg(
+        *named(_newest="max(file_name)", oldest="min(file_name)", in_archive="any(file_name IS NULL)")
+    )
+    corrected = sources.where("_newest IS NOT NULL AND (in_archive OR oldest != _newest)").select(*IDENTITY, "_newest")
+    joined = join_lookup(keyed, materialise(corrected), IDENTITY, "left")
+    return joined.where("_newest IS NULL OR file_name = _newest").select(*rows.columns)
 
 
 def slot_activity(records: DataFrame) -> DataFrame:

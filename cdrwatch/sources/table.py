@@ -3,6 +3,7 @@
 import json
 import re
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,6 +61,11 @@ class Table:
         values = rows.selectExpr(f"string({self.partition_by[0]})").distinct()
         return [row[0] for row in collect_bounded(values, MAX_TOUCHED_PARTITIONS, "partitions to change")]
 
+    def has_partitions(self) -> bool:
+        """Whether any partition is stored, once a merge that was cut off has been finished."""
+        self._finish_interrupted_merge()
+        return any(name.startswith(f"{self.partition_by[0]}=") for name in Files(self.spark).names(self.path))
+
     def append(self, rows: DataFrame) -> None:
         rows.write.mode("append").partitionBy(*self.partition_by).parquet(self.path)
 
@@ -81,14 +87,15 @@ class Table:
             self._empty(map(tuple, collect_bounded(left_behind, MAX_TOUCHED_PARTITIONS, "partitions to empty")))
         self.replace_partitions(rows)
 
-    def merge(self, changes: DataFrame, combine: Combine) -> list[str | None]:
+    def merge(self, changes: DataFrame, combine: Combine, *, from_cache: bool = False) -> list[str | None]:
         """Rewrite the partitions that the changes touch as `combine(stored rows, changes)`, and name them.
 
         Spark replaces a partition by deleting it and moving the new one in. The merged rows are
         therefore staged first, and a merge that was cut off is finished by the next one.
+        The changes are read several times, so they are cached unless they already come `from_cache`.
         """
         self._finish_interrupted_merge()
-        with cached(changes):
+        with nullcontext() if from_cache else cached(changes):
             touched = self.partitions_of(changes)
             if stored := self._stored_folders(touched):
                 self._stage_and_publish(combine(self._read(stored), changes))

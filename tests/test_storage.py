@@ -8,8 +8,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from cdrwatch.jobs import exports, intake
-from cdrwatch.plans import archive_sql, results_sql
-from cdrwatch.schema import DAY_MS
+from cdrwatch.operators import quality
+from cdrwatch.operators.joins import join_lookup
+from cdrwatch.plans import archive, archive_sql, results_sql
+from cdrwatch.schema import DAY_MS, IDENTITY, ddl
 from cdrwatch.sources.scratch import local_rows, shared_folder, temporary_folder
 from cdrwatch.sources.table import Table
 from cdrwatch.sources.warehouse import SCHEMAS
@@ -112,6 +114,46 @@ def test_the_archive_can_be_stored_after_a_merge(spark, odd, tmp_path):
     assert_same_rows(merged, run_sql(archive_sql.MERGE_CORRECTED_FILES, odd.folder))
 
 
+def test_a_merge_into_a_new_table_caches_only_the_parsed_lines(spark, odd, monkeypatch):
+    frame, kept = type(spark.range(0)), []
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda rows: kept.append(rows.columns) or persist(rows))
+    merged = archive.merge_corrected_files(spark, odd.folder)
+    assert_same_rows(merged, run_sql(archive_sql.MERGE_CORRECTED_FILES, odd.folder))
+    assert len(kept) == 1 and "reason" in kept[0]
+
+
+@pytest.mark.parametrize("max_broadcast_rows", [0, 100])
+def test_only_groups_with_several_sources_are_looked_up(spark, monkeypatch, max_broadcast_rows):
+    def recording(rows, lookup, keys, how):
+        looked_up.extend(row.square_id for row in lookup.collect())
+        return join_lookup(rows, lookup, keys, how, max_broadcast_rows)
+
+    looked_up = []
+    monkeypatch.setattr(quality, "join_lookup", recording)
+    kept = [(None, 1), (None, 1), ("a", 2), ("a", 2), ("", 3), ("b", 4), ("b", 4), ("b", 5)]
+    replaced = [(None, 3), ("a", 4), (None, 5), ("a", 5)]
+    rows = local_rows(spark, [(*row, 0, 39) for row in kept + replaced], ddl("file_name", *IDENTITY))
+    assert quality.keep_newest_source(rows).orderBy("square_id").select("file_name", "square_id").collect() == kept
+    assert sorted(looked_up) == [3, 4, 5]
+
+
+def test_of_rows_with_null_keys_only_the_archived_ones_stay(spark):
+    keys = [(None, 0, 39), (1, None, 39), (1, 0, None)] * 2
+    rows = local_rows(spark, [(name, *key) for name in (None, "a", "b") for key in keys], ddl("file_name", *IDENTITY))
+    assert_same_rows(quality.keep_newest_source(rows), rows.where("file_name IS NULL"))
+    assert quality.keep_newest_source(rows.where("file_name = 'a'")).isEmpty()
+    assert quality.keep_newest_source(rows.limit(0)).isEmpty()
+
+
+def test_a_table_whose_only_partition_is_still_staged_is_not_taken_for_new(spark, tmp_path):
+    table = Table(spark, str(tmp_path), COUNTS, ("part",))
+    counts(spark, 1).write.parquet(f"{tmp_path}/_staged/merge/rows")
+    assert not table.has_partitions()
+    (tmp_path / "_staged/merge/ready").write_text("[]")
+    assert table.has_partitions() and table.read().count() == 1
+
+
 def test_scoring_a_date_again_replaces_that_date_only(odd, tmp_path):
     records, path = odd.table("cdr_records"), f"{tmp_path}/scored"
     before = exports.score_archive(records, odd.model, path).toPandas()
