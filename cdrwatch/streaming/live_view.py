@@ -11,7 +11,7 @@ from cdrwatch.operators.dashboard import activity_table
 from cdrwatch.operators.distance import DistanceModel
 from cdrwatch.operators.joins import join_lookup
 from cdrwatch.operators.numbering import number_rows
-from cdrwatch.schema import ddl
+from cdrwatch.schema import ACTIVITIES, ddl
 from cdrwatch.sources.results import decode_results
 from cdrwatch.sources.scratch import cached, temporary_folder
 from cdrwatch.sources.table import Table
@@ -21,6 +21,7 @@ from cdrwatch.streaming.scoring import score_live
 from cdrwatch.streaming.topics import Topic
 
 SHOWN = ("message_id", "seq", "square_id", "clock", "sms", "calls", "internet", "error", "color", "lat", "lon")
+_DECODED = ("message_id", "square_id", "time_ms", *ACTIVITIES, "error", "is_anomaly")
 
 
 def shown_table(spark: SparkSession, folder: str) -> Table:
@@ -34,6 +35,13 @@ def outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return shown.unionByName(rejects.selectExpr("message_id", "'rejected' AS outcome"), allowMissingColumns=True)
 
 
+def _each_once(results: DataFrame) -> DataFrame:
+    """One row for each `message_id`, in sorted ranges of ids, which can be numbered without another shuffle or sort."""
+    ranges = results.repartitionByRange("message_id")
+    copies = ranges.selectExpr("*", "row_number() OVER (PARTITION BY message_id ORDER BY message_id) AS _copy")
+    return copies.where("_copy = 1").drop("_copy")
+
+
 def show_results(results: DataFrame, grid: DataFrame, folder: str, run: Run) -> list[StreamingQuery]:
     """Turn published results into the rows of `folder/table`, and those with a position into GeoJSON in `folder/map`.
 
@@ -51,7 +59,7 @@ def show_results(results: DataFrame, grid: DataFrame, folder: str, run: Run) ->
         with cached(batch), temporary_folder(spark, "numbering") as scratch:
             extent = "min(message_id)", "max(message_id)", "count_if(message_id IS NULL)"
             low, high, n_unreadable = batch.selectExpr(*extent).first()
-            new = batch.where("message_id IS NOT NULL").drop("payload").dropDuplicates(["message_id"])
+            new = _each_once(batch.where("message_id IS NOT NULL").drop("payload"))
             if None not in (low, last_id) and low <= last_id:
                 earlier = table.read().where(f"batch_id < {batch_id} AND message_id BETWEEN {low} AND {high}")
                 new = new.join(earlier, "message_id", "left_anti")
@@ -66,7 +74,7 @@ def show_results(results: DataFrame, grid: DataFrame, folder: str, run: Run) ->
         ledger.record(batch_id, [n_shown + n_new, max({last_id, high} - {None}, default=None)])
 
     decoded = decode_results(results.selectExpr("payload", "payload AS original"), id_key="message_id")
-    narrow = decoded.selectExpr("* EXCEPT (original)", "IF(message_id IS NULL, original, NULL) AS payload")
+    narrow = decoded.selectExpr(*_DECODED, "IF(message_id IS NULL, original, NULL) AS payload")
     return [run.each_batch("dashboard", narrow, show)]
 
 

@@ -10,9 +10,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cdrwatch.cli import main
+from cdrwatch.operators import numbering
 from cdrwatch.plans import live_sql
 from cdrwatch.sources.files import Files
-from cdrwatch.sources.scratch import local_rows
+from cdrwatch.sources.scratch import local_rows, materialise
 from cdrwatch.streaming import feed, live_view, scoring, sequence
 from cdrwatch.streaming.commits import Ledger, publish_together
 from cdrwatch.streaming.identity import LINE_BITS, files_table
@@ -182,3 +183,24 @@ def test_results_published_again_are_shown_once_and_foreign_ones_are_set_aside(s
     shown = live_view.shown_table(spark, str(tmp_path)).read().select("seq", "message_id")
     assert sorted(shown.collect()) == list(enumerate([3, 2**62 + 1, 1, 2**62 + 2]))
     assert spark.read.parquet(f"{tmp_path}/unreadable").collect() == rows[:1]
+
+
+def test_one_shuffle_drops_repeated_results_and_orders_the_rest(spark, run, tmp_path, monkeypatch, capsys):
+    def explaining(rows, path):
+        rows.explain("formatted")
+        return materialise(rows, path)
+
+    monkeypatch.setattr(numbering, "materialise", explaining)
+    # Made-up results: repeated, at a square that is unlisted, null or listed twice, without an id, and without a text.
+    squares = [(9, 1), (-4, None), (2, 7), (None, 1)] * 3
+    payloads = [*(json.dumps({"message_id": no, "square_id": square}) for no, square in squares), None, ""]
+    results = local_rows(spark, [(payload, 0) for payload in payloads], "payload string, delivery int")
+    grid = local_rows(spark, [(1, 45.0, 9.0)] * 2 + [(None, 0.0, 0.0)], "square_id bigint, lat double, lon double")
+    replay(results, lambda stream: live_view.show_results(stream, grid, str(tmp_path), run))
+
+    shown = live_view.shown_table(spark, str(tmp_path)).read().select("seq", "message_id", "lat")
+    assert sorted(shown.collect()) == [(0, -4, None), (1, 2, None), (2, 9, 45.0), (2, 9, 45.0)]
+    assert spark.read.text(f"{tmp_path}/map").count() == 2
+    assert spark.read.parquet(f"{tmp_path}/unreadable").count() == 5
+    plan = capsys.readouterr().out
+    assert plan.count(") Exchange") == 1 and plan.count(") Sort") == 1
