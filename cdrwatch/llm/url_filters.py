@@ -17,9 +17,10 @@ from cdrwatch.sources.scratch import materialise
 ALLOW, BLOCK = "allow", "block"
 ADDRESS = r"://([^/?#]*)([^?#]*)([^#]*)"
 # Comments and scripts match too, with an empty group, so that tags inside them are passed over.
-HEAD_TAG = r"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script|\z)|(<(?:link|meta)\b[^>]*)"
-CANONICAL = r"""(?is)^<link(?=.*\srel\s*=\s*["']?canonical\b).*?\shref\s*=\s*["']?\s*([^\s"']+)"""
-REFRESH = r"""(?is)^<meta(?=.*\shttp-equiv\s*=\s*["']?refresh\b).*?[;,]\s*url\s*=\s*["']?([^\s"']+)"""
+# The `<` stands before the alternatives, or Java would try each of them at every character of a page.
+HEAD_TAG = r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|((?:link|meta)\b[^>]*))"
+CANONICAL = r"""(?is)^link(?=.*\srel\s*=\s*["']?canonical\b).*?\shref\s*=\s*["']?\s*([^\s"']+)"""
+REFRESH = r"""(?is)^meta(?=.*\shttp-equiv\s*=\s*["']?refresh\b).*?[;,]\s*url\s*=\s*["']?([^\s"']+)"""
 # Parts of an address that don't change which page it leads to.
 HOST_DRESSING = r"^(?:[^@]*@)?(?:(?:www|m)\.(?=[^.]+\.[^.]))?|\.?(?::80|:443)?\z"
 INDEX_PAGE = r"(?<=/)index\.html?\z"

@@ -1,6 +1,7 @@
 """URL rules, and blocks that reach a page's aliases."""
 
 import random
+from collections import Counter
 from urllib.parse import urljoin
 
 from cdrwatch.llm import queries, queries_sql, url_filters
@@ -91,6 +92,30 @@ def test_links_resolve_as_in_a_browser(spark):
     assert sorted(url_filters.declared_aliases(pages).collect()) == sorted(expected)
 
 
+def test_markup_is_searched_once_and_only_where_a_tag_opens(spark, tmp_path, capsys):
+    table(spark, [(1, "http://a.io/", canonical("/x"))], PAGES).write.parquet(f"{tmp_path}/pages")
+    url_filters.declared_aliases(spark.read.parquet(f"{tmp_path}/pages")).explain()
+    _, search = capsys.readouterr().out.split("regexp_extract_all(")
+    assert "(?is)<(?:" in search and "|<script" not in search
+
+
+def test_aliases_are_found_anywhere_in_odd_markup(spark):
+    # Made-up pages, several of them deliberately broken.
+    link = canonical("/x")
+    declaring = [
+        f"<body>{'é < text ' * 20_000}</body>{link}",
+        f"<!-- a --><SCRIPT>\n'<!--'</ScRiPt><<scripts>{link}",
+        "<link\nrel=canonical title='<b' href=/x",
+        "<META HTTP-EQUIV=refresh content='0;url=/x'>",
+    ]
+    silent = [None, "", "<", f"<!-- {link}", f"<!-->{link}", f"<script>{link}", f"<meta {link}".replace("<head>", "")]
+    silent += [link.replace("<LINK", spelling) for spelling in ("<LINKS", "< LINK", "LINK")]
+    pages = [(0, f"http://{no}.io/", html) for no, html in enumerate(declaring + silent)] + [(0, None, link)]
+    expected = [(f"http://{no}.io/", f"http://{no}.io/x") for no in range(len(declaring))] + [(None, None)]
+    found = url_filters.declared_aliases(table(spark, pages * 2, PAGES))
+    assert Counter(found.collect()) == Counter(expected * 2)
+
+
 def test_other_spellings_of_a_blocked_address_are_its_aliases(spark, tmp_path):
     plain = {
         "http://A.net": "https://a.net/",
